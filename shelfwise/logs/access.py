@@ -95,10 +95,8 @@ def ingest_requests(lines: DataFrame, location: str) -> Ingest:
         F.count("*").alias("read"), F.count_if(good).alias("good"), F.count_if(~good).alias("bad")
     )
     with snapshots.new_version(spark, location) as folder:
-        requests.write.partitionBy("day").parquet(f"{folder}/requests")
-        stored = spark.read.schema(requests.schema).parquet(f"{folder}/requests")
         return Ingest(
-            requests=stored.select(*requests.columns),
+            requests=store(requests, folder, "requests", partition_by=["day"]),
             quarantine=store(typed.where(~good).select(*lines.columns, "reason"), folder, "quarantine"),
             counts=store(counts, folder, "counts"),
         )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import cast_if_matches, fully_matches
+from shelfwise.sources import snapshots
 from shelfwise.workspace import materialize, store
 
 CSV_COLUMNS = ("configuration", "operation", "stamp", "cores", "memory", "seconds")
@@ -55,17 +56,17 @@ def _number_in_piece(configuration: Column, position: int) -> Column:
 
 
 def combine_timings(lines: DataFrame, output: str) -> DataFrame:
-    """Write the good lines as the quoted CSV table `output`/combined-FIRST-LAST.csv and return them.
+    """Publish the good lines as the quoted CSV table combined-FIRST-LAST.csv and return them.
 
-    FIRST and LAST are the times of the earliest and latest run. Bad lines go to `output`/combined-rejects.
-    `output` may be the log folder itself, since a rerun skips whatever is named "combined".
+    FIRST and LAST are the times of the earliest and latest run. The table and a quarantine of bad lines
+    form one version of `output`/combined. `output` may be the log folder itself: a rerun skips them.
     """
     parsed = materialize(parse_timings(lines), "timings")
     name = _combined_name(parsed)
-    good = parsed.where(F.col("problem").isNull())
-    good.select(*CSV_COLUMNS).write.csv(f"{output}/{name}", mode="overwrite", header=True, quoteAll=True)
-    rejects = parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line", "problem")
-    store(rejects, output, "combined-rejects")
+    good, bad = parsed.where(F.col("problem").isNull()), parsed.where(F.col("problem").isNotNull())
+    with snapshots.new_version(lines.sparkSession, f"{output}/combined") as folder:
+        good.select(*CSV_COLUMNS).write.csv(f"{folder}/{name}", header=True, quoteAll=True)
+        store(bad.select("file_name", "line_no", "line", "problem"), folder, "quarantine")
     return good.select("file_name", "line_no", *CSV_COLUMNS, F.lit(name).alias("output_name"))
 
 

@@ -48,6 +48,14 @@ class HotKeys:
             types=tuple(frame.schema[key].dataType for key in keys),
         )
 
+    def join(self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """`facts.join(lookup, on, how)`, with the hot keys of `facts` spread over many tasks."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
+        if not self.hashes:
+            return facts.join(lookup, list(on), how)
+        return self.scatter(facts, on).join(self.replicate(lookup, on), [*on, SALT], how).drop(SALT)
+
     def scatter(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Give each row one salt. It follows from the row's values, so a retried task repeats it."""
         plain = [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
@@ -62,15 +70,12 @@ class HotKeys:
         return F.when(key_hash.isin(*self.hashes), self.salts).otherwise(1)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join `facts`, whose keys may be very uneven, to `lookup`, which has few rows per key.
 
-    Neither side has to be small. The result equals `facts.join(lookup, on, how)`; the key columns of
-    `facts` are read once more to find the hot keys.
+    Neither side has to be small, and the result equals `facts.join(lookup, on, how)`. Finding the hot keys
+    takes one more pass over `facts`, or over `keys_from`, a cheaper table with the same spread of keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
-    hot = HotKeys.find(facts, on)
-    if not hot.hashes:
-        return facts.join(lookup, list(on), how)
-    return hot.scatter(facts, on).join(hot.replicate(lookup, on), [*on, SALT], how).drop(SALT)
+    return HotKeys.find(facts if keys_from is None else keys_from, on).join(facts, lookup, on, how)

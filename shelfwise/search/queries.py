@@ -12,10 +12,9 @@ from shelfwise.search.evaluation import check_judgements, query_metrics, relevan
 from shelfwise.search.index import InvertedIndex, build_index, publish_index
 from shelfwise.search.ranking import rank_articles
 from shelfwise.session import use_all_cores
-from shelfwise.sources import snapshots
 from shelfwise.sources.jdbc import Database, embedded_database
 from shelfwise.sources.tables import read_table
-from shelfwise.workspace import new_folder
+from shelfwise.workspace import new_folder, publishing
 
 
 def read_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
@@ -84,5 +83,5 @@ def search_query_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_relevance_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the usable relevance pairs, quarantine the others, and return every pair's verdict."""
-    with snapshots.new_version(spark, output or new_folder(spark, "relevance")) as folder:
+    with publishing(spark, output, "relevance") as folder:
         return write_judgements(_checked_judgements(spark, data_dir), folder)

@@ -33,11 +33,22 @@ def new_version(spark: SparkSession, location: str) -> Iterator[str]:
     filesystem.write_text(spark, f"{folder}/{_MARKER}", "")
 
 
-def current_version(spark: SparkSession, location: str) -> str:
-    """The folder of the newest committed version."""
+def committed_versions(spark: SparkSession, location: str) -> Iterator[str]:
+    """The folders of the committed versions, newest first."""
     for name in reversed(_versions(spark, location)):
         if filesystem.exists(spark, f"{location}/{name}/{_MARKER}"):
-            return f"{location}/{name}"
+            yield f"{location}/{name}"
+
+
+def is_published(spark: SparkSession, location: str) -> bool:
+    """Whether any version has been committed."""
+    return any(committed_versions(spark, location))
+
+
+def current_version(spark: SparkSession, location: str) -> str:
+    """The folder of the newest committed version."""
+    for folder in committed_versions(spark, location):
+        return folder
     raise FileNotFoundError(f"nothing has been published at {location}")
 
 

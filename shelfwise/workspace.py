@@ -9,11 +9,13 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources import filesystem
+from shelfwise.sources import filesystem, snapshots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,11 +41,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfwise-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def store(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write `frame` as the Parquet table `name` of an output folder and return the stored table."""
+def publishing(spark: SparkSession, output: str | None, purpose: str) -> AbstractContextManager[str]:
+    """A folder for a job's outputs, published as the next version of `output` when the block ends.
+
+    Without an `output`, they go to scratch space.
+    """
+    return snapshots.new_version(spark, output or new_folder(spark, purpose))
+
+
+def store(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `frame` as the new Parquet table `name` inside `folder` and return the stored table."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
