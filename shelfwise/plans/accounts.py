@@ -70,3 +70,9 @@ def reader_lists_and_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("settings.key").alias("setting_keys"),
         F.col("settings.value").alias("setting_values"),
     )
+
+
+def profile_xml_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level, bio and badges in each reader's XML profile, with a flag for malformed ones."""
+    readers = read_table(spark, data_dir, "readers")
+    return readers.select("user_id", parse_profile("profile").alias("parsed")).select("user_id", "parsed.*")

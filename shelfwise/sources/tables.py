@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.functions.arrays import is_finite_vector
+
+N_FEATURES = 10
+EMBEDDING_SIZE = 64
+
 SCHEMAS = {
     "articles": "doc_id bigint, text string, category string, featured int",
     "article_changes": (
@@ -59,3 +64,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `data_dir`/`name`.parquet, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_complete_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled points whose features are exactly `N_FEATURES` finite numbers."""
+    return read_table(spark, data_dir, "labeled_points").where(is_finite_vector("features", N_FEATURES))
