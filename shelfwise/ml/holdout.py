@@ -1,0 +1,71 @@
+"""Training several MLlib models on part of a table and scoring the rest."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.workspace import new_folder
+
+
+def is_training_row(key: str, tenths: int = 7) -> Column:
+    """Whether a row trains, by the last digit of its id. A row stays on its side as the table grows."""
+    return F.pmod(key, F.lit(10)) < tenths
+
+
+def as_vectors(points: DataFrame) -> DataFrame:
+    """Turn `features` into MLlib's vector type."""
+    return points.withColumn("features", array_to_vector(F.col("features")))
+
+
+def for_training(rows: DataFrame) -> DataFrame:
+    """Store training rows once, and read them through a session of their own.
+
+    A fitted classifier keeps hold of its session. In Spark 4.1 it then cannot be sent to executors if
+    that session has ever used an `Observation`, which the caller's may have.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "training-rows")
+    rows.write.parquet(folder)
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own.read.schema(rows.schema).parquet(folder)
+
+
+def train_and_test(points: DataFrame, tenths: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Labelled points as MLlib vectors, split by `point_id`."""
+    vectors, trains = as_vectors(points), is_training_row("point_id", tenths)
+    return for_training(vectors.where(trains)), vectors.where(~trains)
+
+
+def fit_and_save(tasks: Mapping[str, tuple[Estimator, DataFrame]], folder: str) -> dict[str, Model]:
+    """Fit each named estimator on its rows and save it as `folder`/models/NAME.
+
+    The fits run side by side, since an iterative one leaves the cluster idle between its passes.
+    """
+
+    def fit(name: str) -> Model:
+        estimator, rows = tasks[name]
+        model = estimator.fit(rows)
+        model.save(f"{folder}/models/{name}")
+        return model
+
+    spark = next(iter(tasks.values()))[1].sparkSession
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(fit), name) for name in tasks}
+        return {name: future.result() for name, future in running.items()}
+
+
+def stack_by_model(models: Mapping[str, Model], score: Callable[[Model], DataFrame]) -> DataFrame:
+    """The rows that `score` gives for each model, under a leading column with the `model`'s name."""
+    scored = [score(model).select(F.lit(name).alias("model"), "*") for name, model in models.items()]
+    return functools.reduce(DataFrame.union, scored)

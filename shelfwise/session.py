@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Results depend on none of these settings; they only make the jobs faster.
 DEFAULT_SETTINGS = {
@@ -55,3 +58,10 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as a model's weights, as a table. Built through Arrow, it needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -1,0 +1,76 @@
+"""Feeding a stored table to a streaming job in the order in which it arrived, as for a backfill."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfwise.functions.temporal import epoch_micros
+from shelfwise.sources import filesystem
+from shelfwise.streaming.jobs import StreamJob
+from shelfwise.workspace import new_folder
+
+_PART = "delivery"
+
+
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The stream of the Parquet files that appear anywhere under a folder."""
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+class Replay:
+    """A table cut into deliveries, which are moved one at a time into a watched folder.
+
+    A delivery is written and read by as many tasks as its size calls for.
+    """
+
+    def __init__(self, table: DataFrame, delivery_no: Column):
+        self._spark, self._schema = table.sparkSession, table.schema
+        root = new_folder(self._spark, "replay")
+        self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
+        table.withColumn(_PART, delivery_no).write.partitionBy(_PART).parquet(self._waiting)
+        filesystem.make_folder(self._spark, self._inbox)
+        names = [name for name in filesystem.list_names(self._spark, self._waiting) if name.startswith(_PART)]
+        self._pending = sorted(names, key=lambda name: int(name.partition("=")[2]))
+
+    @classmethod
+    def in_order(cls, table: DataFrame, position: Column, deliveries: int) -> Replay:
+        """Deliveries of similar size by an ascending number; rows with equal numbers stay together."""
+        shares = [part / deliveries for part in range(1, deliveries + 1)]
+        cuts = table.agg(F.percentile_approx(position, shares, 1000)).first()[0] or []
+        return cls(table, sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0)))
+
+    @classmethod
+    def by_arrival(cls, table: DataFrame, deliveries: int = 3) -> Replay:
+        """Deliveries in order of `arrived_at`."""
+        return cls.in_order(table, epoch_micros("arrived_at"), deliveries)
+
+    def stream(self) -> DataFrame:
+        """The delivered rows, as a streaming DataFrame."""
+        return watch_folder(self._spark, self._inbox, self._schema)
+
+    def deliver(self) -> bool:
+        """Release the next delivery; false if there is none left."""
+        if not self._pending:
+            return False
+        name = self._pending.pop(0)
+        filesystem.rename(self._spark, f"{self._waiting}/{name}", f"{self._inbox}/{name}")
+        return True
+
+
+def run_replay(job: StreamJob, *sources: Replay) -> DataFrame:
+    """Run `job` over all deliveries and return its results. It stops after each and resumes from its checkpoint."""
+    # The next delivery advances the watermark anyway, so an empty batch for that purpose would be wasted.
+    job = replace(job, settings={**job.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    _deliver_all(sources)
+    job.run_available()
+    while _deliver_all(sources):
+        job.run_available()
+    return job.results()
+
+
+def _deliver_all(sources: tuple[Replay, ...]) -> bool:
+    return sum(source.deliver() for source in sources) > 0

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.session import small_table
 from shelfwise.workspace import new_folder
 
 
@@ -57,7 +58,7 @@ class Namespace:
             for column in catalog.listColumns(self.table(table.name))
         ]
         schema = "object_name string, object_type string, column_name string, data_type string"
-        return self.spark.createDataFrame(rows, schema)
+        return small_table(self.spark, rows, schema)
 
 
 def gather_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:

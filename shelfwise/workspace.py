@@ -12,8 +12,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwise.sources import filesystem, snapshots
 
@@ -82,7 +81,6 @@ class LoopState:
         return saved
 
     def save_counting(self, frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-        """Store the next version and count, in the same pass, its rows that meet `condition`."""
-        observation = Observation()
-        saved = self.save(frame.observe(observation, F.count_if(condition).alias("rows")))
-        return saved, observation.get["rows"]
+        """Store the next version and count its rows that meet `condition`."""
+        saved = self.save(frame)
+        return saved, saved.where(condition).count()
