@@ -17,3 +17,8 @@ def expected_sql(name: str) -> str:
     """The statement in `name`.sql; `{{other}}` inside it stands for the statement `other` as a subquery."""
     (path,) = _PACKAGE.glob(f"**/sql/{name}.sql")
     return _INCLUDE.sub(lambda match: f"(\n{expected_sql(match[1])})", path.read_text(encoding="utf-8"))
+
+
+def has_expected_sql(name: str) -> bool:
+    """Whether SQL can state this query's result; sampled and trained ones are tested by their properties."""
+    return any(_PACKAGE.glob(f"**/sql/{name}.sql"))

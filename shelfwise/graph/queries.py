@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.graph import communities, components, pagerank, paths
 from shelfwise.graph.edges import degrees, neighbour_counts, triplets, vertices
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_follows, read_table
 from shelfwise.workspace import materialize, publishing, store
 
 
-def read_follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follower edges that have both ends."""
-    return read_table(spark, data_dir, "follow_edges").dropna(subset=["src", "dst"])
-
-
 def publish_neighbours(edges: DataFrame, output: str | None = None) -> DataFrame:
     """Store each vertex's neighbour ids, a row for each so that hubs stay splittable; return its degrees."""
     with publishing(edges.sparkSession, output, "neighbours") as folder:

@@ -9,9 +9,16 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shelfwise.expected import expected_sql
+from shelfwise.sources.snapshots import current_version
 from shelfwise.sources.tables import SCHEMAS
 
 
@@ -29,10 +36,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def write_tables(spark: SparkSession, folder: Path, **tables: list[dict]) -> str:
+def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write small input tables from dictionaries; columns left out are null."""
     for name, rows in tables.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -89,3 +97,30 @@ def assert_matches_sql(frame: DataFrame | pa.Table, data_dir: str, statement: st
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables of a folder."""
+    return database(data_dir).sql(statement).fetchall()
+
+
+def complete_points(data_dir: str, condition: str = "true") -> tuple[pd.DataFrame, np.ndarray]:
+    """The labelled points with ten finite features that meet a condition, by id, and their feature matrix."""
+    statement = f"FROM ({expected_sql('complete_points')}) WHERE {condition} ORDER BY point_id"
+    points = database(data_dir).sql(statement).to_arrow_table().to_pandas()
+    return points, np.stack(points["features"])
+
+
+def table_of(frame: DataFrame, *order: str) -> pd.DataFrame:
+    """A result as a pandas table, sorted by the given columns."""
+    table = frame.toArrow()
+    return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pandas()
+
+
+def published(spark: SparkSession, output: Path, name: str) -> DataFrame:
+    """A table of the version that a job last published at its output."""
+    return spark.read.parquet(f"{current_version(spark, str(output))}/{name}")
+
+
+def r_squared(actual: pd.Series, predicted: pd.Series) -> float:
+    return 1 - ((actual - predicted) ** 2).mean() / actual.var(ddof=0)
