@@ -143,7 +143,7 @@ def scan(frame: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Sca
     return (
         blocks.attach(local, summaries.select(*by, BLOCK, *passed_on))
         .withColumns(results)
-        .drop(*within.values(), *received.values())
+        .drop(BLOCK, *within.values(), *received.values())
     )
 
 

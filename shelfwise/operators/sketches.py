@@ -103,7 +103,7 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], support: float) ->
         frame.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
         .select("n_rows", F.inline("sketches"))
         .select("n_rows", "column_name", F.inline("frequent"))
-        .where(F.col("count") > F.col("n_rows") * support / 2)
+        .where(F.col("item").isNotNull() & (F.col("count") > F.col("n_rows") * support / 2))
     )
     heaviest = top_per_group(candidates, ["column_name"], [F.desc("count"), "item"], limit)
     return heaviest.select("column_name", F.col("item").alias("value"))

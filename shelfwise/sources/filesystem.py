@@ -19,7 +19,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as a full URI, which means the same to every process."""
     system, path = _resolve(spark, location)
-    return system.makeQualified(path).toString()
+    return system.makeQualified(path).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.index import LENGTHS_SCHEMA, PACKED_SCHEMA, InvertedIndex, build_index, pack_postings, unpack_postings
 from shelfwise.session import small_table
+from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob
 from shelfwise.warehouse.changes import CHANGE_ORDER, invalid_changes, winning_changes
 from shelfwise.workspace import LoopState
@@ -33,7 +34,11 @@ class LiveIndex:
 
     @property
     def _segments(self) -> BatchLog:
-        return BatchLog(self.spark, self.folders.output)
+        return BatchLog(self.spark, f"{self.folders.output}/segments")
+
+    @property
+    def _rejects(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folders.output}/quarantine")
 
     def start_from(self, articles: DataFrame) -> None:
         """Index the collection that the changes apply to, unless an earlier run has."""
@@ -50,11 +55,11 @@ class LiveIndex:
             segment = _BASE_SEGMENT + 1 + batch_id
             if self._segments.has(segment):
                 return
+            self._rejects.append(invalid_changes(batch), batch_id)
             applied = scratch.save(self.analyzer.count_terms(self._newer_than_stored(winning_changes(batch))))
             index = InvertedIndex.from_term_counts(applied.where(F.col("op") == "upsert"))
             with self._segments.commit(segment) as folder:
                 _write_segment(folder, segment, index, applied.select("doc_id", *CHANGE_ORDER))
-                invalid_changes(batch).write.parquet(f"{folder}/quarantine")
 
         writer = changes.writeStream.foreachBatch(add_segment)
         return StreamJob(self.spark, self.folders, writer, self._postings)
@@ -64,6 +69,10 @@ class LiveIndex:
         lengths = self._current(self._read("lengths", LENGTHS_SCHEMA))
         return InvertedIndex.from_tables(self._postings(), lengths)
 
+    def quarantine(self) -> DataFrame:
+        """The changes that could not be applied, with the `reason`."""
+        return self._rejects.read(f"{SCHEMAS['article_changes']}, reason string")
+
     def _postings(self) -> DataFrame:
         return self._current(unpack_postings(self._read("postings", PACKED_SCHEMA))).select("term", "doc_id", "tf")
 
