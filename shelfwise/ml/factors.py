@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
+from shelfwise.ml.holdout import require_rows
 from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import HotKeys
@@ -53,7 +54,7 @@ def factorize(
     user_numbers, article_numbers = _numbered(ratings, "user_id", "user"), _numbered(ratings, "doc_id", "item")
     blocks = shuffle_partitions(ratings.sparkSession)
     solver = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks)
-    model = solver.fit(materialize(joins.attach(ratings, user_numbers, article_numbers), "numbered-ratings"))
+    model = solver.fit(require_rows(materialize(joins.attach(ratings, user_numbers, article_numbers), "ratings")))
 
     def by_id(factors: DataFrame, numbers: DataFrame) -> DataFrame:
         key, number = numbers.columns

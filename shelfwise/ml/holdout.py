@@ -3,18 +3,48 @@
 from __future__ import annotations
 
 import functools
+import warnings
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.session import small_table
 from shelfwise.workspace import new_folder
 
 
+class NothingToLearn(ValueError):
+    """A model was to be fitted on no rows."""
+
+
+def require_rows(rows: DataFrame) -> DataFrame:
+    """Return `rows` if there are any; MLlib's own errors for empty input don't name the cause."""
+    if rows.isEmpty():
+        raise NothingToLearn("there are no usable training rows")
+    return rows
+
+
+def empty_if_untrainable(schema: str) -> Callable:
+    """Let a query warn and return no rows of its `schema` when it has nothing to learn from."""
+
+    def decorate(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(query)
+        def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+            try:
+                return query(spark, *args, **kwargs)
+            except NothingToLearn as problem:
+                warnings.warn(f"{query.__name__}: {problem}", stacklevel=2)
+                return small_table(spark, [], schema)
+
+        return run
+
+    return decorate
+
+
 def is_training_row(key: str, tenths: int = 7) -> Column:
     """Whether a row trains, by the last digit of its id. A row stays on its side as the table grows."""
     return F.pmod(key, F.lit(10)) < tenths
@@ -38,7 +68,7 @@ def for_training(rows: DataFrame) -> DataFrame:
     for name, value in spark.conf.getAll.items():
         if own.conf.isModifiable(name):
             own.conf.set(name, value)
-    return own.read.schema(rows.schema).parquet(folder)
+    return require_rows(own.read.schema(rows.schema).parquet(folder))
 
 
 def train_and_test(points: DataFrame, tenths: int = 7) -> tuple[DataFrame, DataFrame]:

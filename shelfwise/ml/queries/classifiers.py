@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ml.descent import descend_logistic
-from shelfwise.ml.holdout import fit_and_save, stack_by_model, train_and_test
+from shelfwise.ml.holdout import empty_if_untrainable, fit_and_save, stack_by_model, train_and_test
 from shelfwise.ml.metrics import class_report
 from shelfwise.session import small_table
 from shelfwise.sources.tables import N_FEATURES, read_complete_points
@@ -37,6 +37,7 @@ def logistic_gradient_descent(spark: SparkSession, data_dir: str, iterations: in
     return small_table(spark, enumerate(weights.tolist(), start=1), "feature int, weight double")
 
 
+@empty_if_untrainable("model string, point_id bigint, label int, margin double, prediction int")
 def linear_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Margins and predictions of an elastic-net logistic regression and a linear support vector machine."""
     train, test = train_and_test(_labelled(spark, data_dir, "label", 2))
@@ -56,6 +57,7 @@ def linear_classifiers(spark: SparkSession, data_dir: str, output: str | None =
     return stack_by_model(models, score)
 
 
+@empty_if_untrainable("model string, point_id bigint, class_label int, prediction int")
 def multiclass_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classes predicted by a softmax regression, one-versus-rest regressions and a small neural network."""
     label = "class_label"
@@ -81,6 +83,7 @@ def multiclass_classifiers(spark: SparkSession, data_dir: str, output: str | Non
     return stack_by_model(models, lambda model: predict(model, test))
 
 
+@empty_if_untrainable("model string, point_id bigint, label int, prediction int")
 def tree_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Labels predicted by a decision tree, a random forest and boosted trees; their test errors are stored."""
     train, test = train_and_test(_labelled(spark, data_dir, "label", 2))

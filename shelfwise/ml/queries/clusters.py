@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ml.clustering import assign_clusters, fit_kmeans
-from shelfwise.ml.holdout import as_vectors
+from shelfwise.ml.holdout import as_vectors, empty_if_untrainable, require_rows
 from shelfwise.session import small_table
 from shelfwise.sources.tables import read_complete_points
 from shelfwise.workspace import publishing, store
 
+_ASSIGNMENTS = "point_id bigint, cluster int, center array<double>, squared_distance double"
+_COMPONENTS = "component int, weight double, mean array<double>, covariance array<double>"
+
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_complete_points(spark, data_dir).select("point_id", "features")
+    return require_rows(read_complete_points(spark, data_dir).select("point_id", "features"))
 
 
+@empty_if_untrainable(_ASSIGNMENTS)
 def kmeans_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, stop_distance: float = 0.001, seed: int = 1
 ) -> DataFrame:
@@ -29,6 +33,7 @@ def kmeans_clusters(
     return assign_clusters(points, model)
 
 
+@empty_if_untrainable(_ASSIGNMENTS)
 def bisecting_clusters(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 4, seed: int = 1) -> DataFrame:
     """Every point with its cluster after splitting clusters in two until there are `k`."""
     points = _vectors(spark, data_dir)
@@ -38,6 +43,7 @@ def bisecting_clusters(spark: SparkSession, data_dir: str, output: str | None =
     return assign_clusters(points, model)
 
 
+@empty_if_untrainable(_COMPONENTS)
 def gaussian_mixture(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, seed: int = 1) -> DataFrame:
     """A mixture of Gaussians over the first three features; each point's memberships are stored."""
     points = as_vectors(_vectors(spark, data_dir).withColumn("features", F.slice("features", 1, 3)))
@@ -46,8 +52,7 @@ def gaussian_mixture(spark: SparkSession, data_dir: str, output: str | None = No
         (number, weight, gaussian.mean.tolist(), gaussian.cov.toArray().ravel().tolist())
         for number, (weight, gaussian) in enumerate(zip(model.weights, model.gaussians, strict=True))
     ]
-    schema = "component int, weight double, mean array<double>, covariance array<double>"
     with publishing(spark, output, "gaussian-mixture") as folder:
         memberships = vector_to_array(F.col("probability")).alias("memberships")
         store(model.transform(points).select("point_id", memberships), folder, "memberships")
-        return store(small_table(spark, components, schema), folder, "components")
+        return store(small_table(spark, components, _COMPONENTS), folder, "components")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
 from shelfwise.ml.factors import RatingJoins, factorize, recommend
+from shelfwise.ml.holdout import empty_if_untrainable
 from shelfwise.ml.ratings import RatingModel
 from shelfwise.operators.topk import latest_per_key
 from shelfwise.sources.tables import read_table
@@ -22,6 +23,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(latest_per_key(valid, _PAIR, ["review_id"]).select(*reviews.columns), "ratings")
 
 
+@empty_if_untrainable("user_id bigint, doc_id bigint, rating int, score double, rank int")
 def article_recommendations(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
     """The score of every rated pair, and each reader's best-scoring articles with their rank.
 
@@ -39,6 +41,7 @@ def article_recommendations(spark: SparkSession, data_dir: str, output: str | No
     return rated.join(recommended, _PAIR, "full").select(*_PAIR, "rating", F.coalesce("score", "fit").alias("score"), "rank")
 
 
+@empty_if_untrainable("review_id bigint, user_id bigint, doc_id bigint, rating int, prediction double")
 def rating_prediction_implicit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A held-out fifth of the ratings, predicted by a model that also uses what each reader chose to rate."""
     ratings, held_out = _ratings(spark, data_dir), F.col("review_id") % 5 == 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_finite, is_positive
-from shelfwise.ml.holdout import as_vectors, fit_and_save, for_training, stack_by_model, train_and_test
+from shelfwise.ml.holdout import as_vectors, empty_if_untrainable, fit_and_save, for_training, stack_by_model, train_and_test
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
 from shelfwise.ml.queries.classifiers import with_categories
 from shelfwise.session import small_table
@@ -24,6 +24,7 @@ def _with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_complete_points(spark, data_dir).where(is_finite("target")).select("point_id", "features", "target")
 
 
+@empty_if_untrainable("model string, point_id bigint, target double, prediction double")
 def tree_regressors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Held-out targets predicted by a tree, a random forest and boosted trees; their errors are stored."""
     train, test = train_and_test(_with_target(spark, data_dir))
@@ -42,6 +43,7 @@ def tree_regressors(spark: SparkSession, data_dir: str, output: str | None = Non
     return predictions
 
 
+@empty_if_untrainable("model string, point_id bigint, actual double, prediction double")
 def factorization_machines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Held-out labels and targets predicted by factorisation machines on features rescaled to 0..1."""
     points = read_complete_points(spark, data_dir)
@@ -62,6 +64,7 @@ def factorization_machines(spark: SparkSession, data_dir: str, output: str | Non
     return classified.union(regressed)
 
 
+@empty_if_untrainable("point_id bigint, target double, prediction double, penalty double, has_intercept boolean, l1_share double")
 def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Held-out targets predicted by the best of twelve elastic-net settings, chosen on a validation split."""
     train, test = train_and_test(_with_target(spark, data_dir), tenths=9)
@@ -89,6 +92,7 @@ def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
+@empty_if_untrainable("term int, coefficient double, deviance double, null_deviance double")
 def generalized_linear_model(
     spark: SparkSession, data_dir: str, output: str | None = None, family: str = "gaussian", link: str = "identity", penalty: float = 0.3
 ) -> DataFrame:
@@ -110,13 +114,14 @@ def generalized_linear_model(
         return store(report, folder, "report").select("term", "coefficient", "deviance", "null_deviance")
 
 
+@empty_if_untrainable("point_id bigint, prediction double, q30 double, q60 double, scale double")
 def survival_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each point's characteristic lifetime and two quantiles under a Weibull model of the censored durations."""
     points = read_complete_points(spark, data_dir).where(is_positive("duration") & F.col("observed").isNotNull())
     lifetimes = as_vectors(points).select("point_id", "features", "duration", F.col("observed").cast("double"))
     model = regression.AFTSurvivalRegression(
         labelCol="duration", censorCol="observed", quantileProbabilities=[0.3, 0.6], quantilesCol="quantiles"
-    ).fit(lifetimes)
+    ).fit(for_training(lifetimes))
     with publishing(spark, output, "survival-model") as folder:
         model.save(f"{folder}/model")
     quantiles = vector_to_array(F.col("quantiles"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.ml import topics
 from shelfwise.ml.bayes import NaiveBayes
 from shelfwise.ml.embeddings import learn_word_vectors
-from shelfwise.ml.holdout import for_training, is_training_row
+from shelfwise.ml.holdout import empty_if_untrainable, for_training, is_training_row
 from shelfwise.ml.preprocessing import number_by_frequency
 from shelfwise.ml.similarity import similar_pairs
 from shelfwise.operators.skew import salted_join
@@ -52,6 +52,7 @@ def word_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
         return store(learn_word_vectors(documents), folder, "vectors")
 
 
+@empty_if_untrainable("doc_id bigint, topic int, share double, top_terms array<string>")
 def article_topics(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
     """Each article's share of every learned topic, beside that topic's three top terms."""
     documents = materialize(_article_terms(spark, data_dir), "terms")
@@ -76,6 +77,7 @@ def article_category_bayes(spark: SparkSession, data_dir: str, output: str | Non
     return predictions
 
 
+@empty_if_untrainable("doc_id bigint, featured int, probability double, prediction int, slots int, penalty double")
 def text_classifier_cross_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each unseen article is featured, by the best of six hashed-word logistic models.
 

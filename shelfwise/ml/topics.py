@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.ml.holdout import require_rows
 from shelfwise.session import small_table
 
 # The model has a weight per topic and term and travels with every task, so its width is fixed.
@@ -20,7 +21,7 @@ def fit_topics(documents: DataFrame, k: int, iterations: int = 20, seed: int = 1
     counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=VOCABULARY_SIZE)
     # MLlib's default offset and batch share suit thousands of iterations; with a few, they learn nothing.
     allocation = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0)
-    return Pipeline(stages=[counter, allocation]).fit(documents)
+    return Pipeline(stages=[counter, allocation]).fit(require_rows(documents.where(F.size("terms") > 0)))
 
 
 def describe_topics(model: PipelineModel, n_terms: int) -> DataFrame:

@@ -31,7 +31,12 @@ _WRITE_OPTIONS = {
     "json": {"compression": "gzip"},
     "csv": {"compression": "gzip", **_CSV_DIALECT},
 }
-_SEQUENCE_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
+_SEQUENCE_FILE = {
+    "outputFormatClass": "org.apache.hadoop.mapred.SequenceFileOutputFormat",
+    "keyClass": "org.apache.hadoop.io.Text",
+    "valueClass": "org.apache.hadoop.io.Text",
+    "compressionCodecClass": "org.apache.hadoop.io.compress.DefaultCodec",
+}
 
 
 def export_table(frame: DataFrame, location: str, file_format: str, mode: SaveMode = "fail") -> None:
@@ -55,7 +60,7 @@ def _add_load(frame: DataFrame, version: str, file_format: str) -> None:
         if file_format == "sequence":
             # Spark offers this format on RDDs only. Keys are text, as Python's integers have no fixed width.
             pairs = frame.select(frame[0].cast("string"), F.to_json(F.struct("*"))).rdd.map(tuple)
-            pairs.saveAsSequenceFile(f"{load}/files", _SEQUENCE_CODEC)
+            pairs.saveAsHadoopFile(f"{load}/files", **_SEQUENCE_FILE)
         else:
             frame.write.save(f"{load}/files", file_format, **_WRITE_OPTIONS[file_format])
 

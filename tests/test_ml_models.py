@@ -203,3 +203,11 @@ def test_rating_prediction_beats_the_mean(spark, data_dir):
     baseline = ((rows.rating - np.mean([row[3] for row in training])) ** 2).mean()
     assert np.sqrt(((rows.rating - rows.prediction) ** 2).mean() / baseline) <= 0.9
     assert rows.prediction.between(0, 5).all()
+
+
+@pytest.mark.parametrize(
+    "query", [classifiers.tree_classifiers, clusters.kmeans_clusters, regressors.generalized_linear_model]
+)
+def test_nothing_to_learn_gives_a_warning_and_no_rows(spark, empty_dir, query):
+    with pytest.warns(UserWarning, match="no usable training rows"):
+        assert_rows(query(spark, empty_dir), [])
