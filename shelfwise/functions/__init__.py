@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +14,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def not_null(*names: str) -> Column:
+    """Whether all the named columns have a value. Unlike `dropna`, this filter is pushed down to the scan."""
+    return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in names))

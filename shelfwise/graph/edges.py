@@ -70,7 +70,7 @@ def triplets(edges: DataFrame, attributes: DataFrame) -> DataFrame:
 
     `attributes` has one row per `vertex`. The edges of hubs are spread over many tasks.
     """
-    hubs = HotKeys.find(both_directions(edges), ["src"])
+    hubs = HotKeys.for_join(both_directions(edges), ["src"], attributes)
     for end in ("src", "dst"):
         names = [end if name == "vertex" else f"{end}_{name}" for name in attributes.columns]
         edges = hubs.join(edges, attributes.toDF(*names), [end])

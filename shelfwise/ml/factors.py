@@ -15,7 +15,7 @@ from shelfwise.functions.arrays import dot
 from shelfwise.ml.holdout import require_rows
 from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.operators.ordered import row_number, scan
-from shelfwise.operators.skew import HotKeys
+from shelfwise.operators.skew import HotKeys, salted_join
 from shelfwise.operators.topk import top_per_group
 from shelfwise.session import shuffle_partitions, use_all_cores
 from shelfwise.workspace import LoopState, materialize
@@ -123,6 +123,6 @@ def recommend(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The pairs of `best_matches` with their `score` and their `rank` from 1."""
     seeker, candidate = seekers.columns[0], candidates.columns[0]
     pairs = best_matches(seekers, candidates, k)
-    offered = HotKeys.find(pairs, [candidate]).join(pairs, candidates.toDF(candidate, "offered"), [candidate])
+    offered = salted_join(pairs, candidates.toDF(candidate, "offered"), [candidate])
     scored = offered.join(seekers, seeker).select(seeker, candidate, dot("factors", "offered").alias("score"))
     return top_per_group(scored, [seeker], [F.desc("score"), candidate], k)

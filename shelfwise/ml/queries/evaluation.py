@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_finite
 from shelfwise.ml import metrics
 from shelfwise.plans.accounts import with_inviter_interests
@@ -43,5 +44,5 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How compact and well separated the classes are, judged as a clustering."""
-    points = read_complete_points(spark, data_dir).dropna(subset=["class_label"])
+    points = read_complete_points(spark, data_dir).where(not_null("class_label"))
     return metrics.silhouette_report(points, "class_label", N_FEATURES)

@@ -8,6 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.arrays import is_finite_vector, total
 from shelfwise.functions.numeric import finite_or_null
 from shelfwise.ml import decomposition, preprocessing
@@ -66,7 +67,7 @@ def category_design_matrix(
 ) -> DataFrame:
     """The columns of a formula as one vector per complete point, with categories one-hot encoded."""
     columns = preprocessing.Formula.parse(formula)
-    points = read_complete_points(spark, data_dir).select("point_id", columns.label, *columns.terms).dropna(subset=columns.terms)
+    points = read_complete_points(spark, data_dir).select("point_id", columns.label, *columns.terms).where(not_null(*columns.terms))
     with publishing(spark, output, "categories") as folder:
         numberings = {name: store(preprocessing.fit_categories(points, name), folder, name) for name in columns.categories(points)}
     encoded = [column for name in numberings for column in (f"{name}_index", name)]
@@ -93,10 +94,10 @@ def feature_selection(
     spark: SparkSession, data_dir: str, output: str | None = None, min_variance: float = 8, max_categories: int = 10
 ) -> DataFrame:
     """Score each feature, and store the vectors reduced to those that vary most or separate the classes best."""
-    points = read_complete_points(spark, data_dir).dropna(subset=["class_label"])
+    points = read_complete_points(spark, data_dir).where(not_null("class_label"))
     with publishing(spark, output, "feature-selection") as folder:
         scores = store(score_features(points, "class_label"), folder, "scores")
-        best = scores.dropna(subset=["f_value"]).agg(F.min_by("feature", F.struct(-F.col("f_value"), "feature")))
+        best = scores.where(not_null("f_value")).agg(F.min_by("feature", F.struct(-F.col("f_value"), "feature")))
         flagged = scores.select(
             "feature",
             "variance",

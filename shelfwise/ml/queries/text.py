@@ -60,7 +60,9 @@ def article_topics(spark: SparkSession, data_dir: str, output: str | None = None
     with publishing(spark, output, "topics") as folder:
         model.save(f"{folder}/model")
         described = store(topics.describe_topics(model, 3), folder, "topics")
-    return topics.topic_shares(model, documents, "doc_id").join(described, "topic").select("doc_id", "topic", "share", "top_terms")
+    # There is one description per topic.
+    shares = topics.topic_shares(model, documents, "doc_id").join(F.broadcast(described), "topic")
+    return shares.select("doc_id", "topic", "share", "top_terms")
 
 
 def article_category_bayes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

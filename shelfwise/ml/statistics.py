@@ -13,6 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.distributions import chi_square_tail, normal_cdf
 from shelfwise.ml.linalg import Moments
 from shelfwise.ml.preprocessing import by_feature
@@ -112,7 +113,7 @@ def chi_square(frame: DataFrame, features: Sequence[str], label: str) -> DataFra
 
 
 def _chi_square_statistics(frame: DataFrame, feature: str, label: str) -> DataFrame:
-    cells = frame.where(F.col(feature).isNotNull() & F.col(label).isNotNull()).groupBy(feature, label).count()
+    cells = frame.where(not_null(feature, label)).groupBy(feature, label).count()
     cells = materialize(cells, "contingency")
     classes = cells.groupBy(label).agg(F.sum("count").alias("in_class"))
     n, n_values, n_classes = cells.agg(F.zeroifnull(F.sum("count")), F.count_distinct(feature), F.count_distinct(label)).first()

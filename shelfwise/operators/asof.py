@@ -14,6 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.operators.ordered import Scan, fill_backward, fill_forward, scan
 
 # At one moment, the timeline holds a copy of the right side, then the left rows, then another copy.
@@ -24,7 +25,7 @@ _BEFORE, _LEFT, _AFTER = 0, 1, 2
 class Match:
     """Where to look for a match; a `strict` match cannot have the same time as the row.
 
-    Among equal times, 'backward' takes the greatest value and 'forward' the least. 'nearest' takes the
+    Among equal times, 'backward' takes the highest id and 'forward' the lowest. 'nearest' takes the
     closer of those two, the backward one on a tie.
     """
 
@@ -57,33 +58,32 @@ def asof_join(
     by: Sequence[str],
     on: str,
     left_id: str,
-    value: str,
+    right_id: str,
+    value: str | None = None,
     tolerance: timedelta | float | None = None,
     **matches: Match,
 ) -> DataFrame:
-    """Add to every left row one column per named match: the matched right row's `value`, or null.
+    """Add to every left row one column per named match: the matched right row's id or `value`, or null.
 
     Rows match if their `by` columns are equal and their `on` columns at most `tolerance` apart; nulls
-    never match. `left_id` tells left rows of one moment apart. For several values, pass a struct.
+    never match. The ids tell the rows of one moment apart. For several values, pass a struct.
     """
     searches = list(dict.fromkeys(side for match in matches.values() for side in match.one_sided))
     copies = sorted({search.visible_copy for search in searches})
-    moments = (
-        right.dropna(subset=[*by, on])
-        .groupBy(*by, on)
-        .agg(F.min(value).alias("_least"), F.max(value).alias("_greatest"))
-        .withColumn("_place", F.explode(F.lit(copies)))
+    offers = right.where(not_null(*by, on)).select(
+        *by, on, F.col(right_id).alias("_id"), F.col(value or right_id).alias("_value"), F.explode(F.lit(copies)).alias("_place")
     )
-    timeline = left.withColumn("_place", F.lit(_LEFT)).unionByName(moments, allowMissingColumns=True)
-    carried = scan(timeline, by, [on, "_place", left_id], **{s.column: _carry(s, on) for s in searches})
+    probes = left.withColumns({"_id": F.col(left_id), "_place": F.lit(_LEFT)})
+    timeline = probes.unionByName(offers, allowMissingColumns=True)
+    carried = scan(timeline, by, [on, "_place", "_id"], **{search.column: _carry(search, on) for search in searches})
     return carried.where(F.col("_place") == _LEFT).select(
         *left.columns, *(_closest(match, on, tolerance).alias(name) for name, match in matches.items())
     )
 
 
 def _carry(search: Match, on: str) -> Scan:
-    fill, value = (fill_forward, "_greatest") if search.direction == "backward" else (fill_backward, "_least")
-    offered = F.struct(F.col(on).alias("at"), F.col(value).alias("value"))
+    fill = fill_forward if search.direction == "backward" else fill_backward
+    offered = F.struct(F.col(on).alias("at"), F.col("_value").alias("value"))
     return fill(F.when(F.col("_place") == search.visible_copy, offered))
 
 

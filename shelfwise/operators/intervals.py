@@ -12,8 +12,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import time_slot
 from shelfwise.operators.ordered import fill_backward, running_sum, scan
+from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import materialize
 
 # The order of sweep events at one moment.
@@ -79,7 +81,8 @@ def activity_after(
     Adds `points`, their number; `actors`, their exact distinct non-null `actor`; and `first_point`.
     Seen from a point, the triggers that cover it are those starting in (ts - span, ts].
     """
-    points = points.dropna(subset=[*by, ts])
+    timed = points.where(not_null(*by, ts)).select(*by, ts, actor)
+    points = salted_join(timed, triggers.select(*by).distinct(), by, "left_semi")
     per_moment = points.groupBy(*by, ts).agg(F.count("*").alias("n"))
     covered = F.array(
         _event(F.col(ts) - F.lit(span), _AFTER, _points=F.col("n")), _event(F.col(ts), _AFTER, _points=-F.col("n"))

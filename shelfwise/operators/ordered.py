@@ -84,23 +84,22 @@ def cut_into_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -
     )
     cut_type = ArrayType(positions.schema["position"].dataType)
     cut_points = F.sort_array(F.from_json(F.lit(cuts_json), cut_type, _EXACT_JSON))
-    block = _count_at_or_below(cut_points, len(split_hashes), F.struct(*by, *order))
+    numbered = _count_cuts_passed(frame, F.struct(*by, *order), cut_points, len(split_hashes))
     is_split = _group_hash([F.col(name) for name in by]).isin(*set(split_hashes))
-    return Blocks(frame.withColumn(BLOCK, block), by, order, is_split)
+    return Blocks(numbered, by, order, is_split)
 
 
 def _group_hash(keys: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in a literal list."""
-    steps = [2**power for power in reversed(range(max(1, length.bit_length())))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: found + F.when(F.get(ascending, found + step - 1) <= value, step).otherwise(0),
-    )
+def _count_cuts_passed(frame: DataFrame, position: Column, cut_points: Column, n_cuts: int) -> DataFrame:
+    """A binary search with one projection per step; unlike a lambda, those compile into a single loop."""
+    searched = frame.withColumns({"_position": position, BLOCK: F.lit(0)})
+    for step in (2**power for power in reversed(range(n_cuts.bit_length()))):
+        passed = F.get(cut_points, F.col(BLOCK) + (step - 1)) <= F.col("_position")
+        searched = searched.withColumn(BLOCK, F.col(BLOCK) + F.when(passed, step).otherwise(0))
+    return searched.drop("_position")
 
 
 @dataclass(frozen=True)
@@ -123,7 +122,12 @@ class Scan:
 
 def scan(frame: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per named scan. With an empty `by`, the whole table is one group."""
-    blocks = cut_into_blocks(frame, by, order)
+    return scan_blocks(cut_into_blocks(frame, by, order), **scans).drop(BLOCK)
+
+
+def scan_blocks(blocks: Blocks, **scans: Scan) -> DataFrame:
+    """`scan` for rows that have been cut already; they keep their `BLOCK`."""
+    by, order = blocks.by, blocks.order
     within = {name: f"_within_{name}" for name in scans}
     received = {name: f"_received_{name}" for name in scans}
 
@@ -143,7 +147,7 @@ def scan(frame: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Sca
     return (
         blocks.attach(local, summaries.select(*by, BLOCK, *passed_on))
         .withColumns(results)
-        .drop(BLOCK, *within.values(), *received.values())
+        .drop(*within.values(), *received.values())
     )
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType
 
-from shelfwise.session import shuffle_partitions
+from shelfwise.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
-# At most this many keys can each hold a thousandth of the rows; rarer keys need no salt.
+# At most this many keys can each hold a thousandth of the rows; rarer keys get no salt.
 _MAX_HOT_KEYS = 1000
 _SKETCH_SIZE = 10_000
 # A hot key is cut into pieces of about a quarter of a task's fair share.
@@ -28,19 +28,18 @@ _PIECES_PER_TASK = 4
 class HotKeys:
     """The hashes of a table's heaviest keys, and into how many pieces each is cut."""
 
-    hashes: tuple[int, ...]
-    salts: int
-    types: tuple[DataType, ...]
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
+    types: tuple[DataType, ...] = ()
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the keys above half a task's fair share, in one pass with a fixed-size sketch."""
         tasks = shuffle_partitions(frame.sparkSession)
-        sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
-        counted = frame.agg(F.count("*").alias("rows"), sketch.alias("frequent"))
-        rows, hot = counted.select(
-            "rows", F.filter("frequent", lambda key: key["count"] * (2 * tasks) > F.col("rows"))
-        ).first()
+        sketch = F.call_function("approx_top_k", F.col("key"), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
+        counted = frame.select(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("rows"), sketch.alias("top"))
+        heavy = F.filter("top", lambda key: key["count"] * (2 * tasks) > F.col("rows"))
+        rows, hot = counted.select("rows", heavy).first()
         heaviest_share = max((key["count"] / rows for key in hot), default=0.0)
         return cls(
             hashes=tuple(key["item"] for key in hot),
@@ -48,34 +47,54 @@ class HotKeys:
             types=tuple(frame.schema[key].dataType for key in keys),
         )
 
-    def join(self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    @classmethod
+    def for_join(cls, facts: DataFrame, keys: Sequence[str], lookup: DataFrame) -> HotKeys:
+        """`find`, skipped when `lookup` is small enough for Spark to broadcast, which shuffles no facts."""
+        return cls() if fits_broadcast(lookup) else cls.find(facts, keys)
+
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """`facts.join(lookup, on, how)`, with the hot keys of `facts` spread over many tasks."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how}")
         if not self.hashes:
             return facts.join(lookup, list(on), how)
-        return self.scatter(facts, on).join(self.replicate(lookup, on), [*on, SALT], how).drop(SALT)
+        return self.scatter(facts, on, spread_by).join(self.replicate(lookup, on), [*on, SALT], how).drop(SALT)
 
-    def scatter(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each row one salt. It follows from the row's values, so a retried task repeats it."""
-        plain = [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
-        return frame.withColumn(SALT, F.pmod(F.xxhash64(*plain), self._pieces(keys)).cast("int"))
+    def scatter(self, frame: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one salt, a hash of the `spread_by` columns or else of all plain ones.
+
+        It follows from the row's values, so a retried task gives the same salts.
+        """
+        hashed = spread_by or [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
+        return frame.withColumn(SALT, F.pmod(F.xxhash64(*hashed), self._pieces(keys)).cast("int"))
 
     def replicate(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""
         return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces(keys) - 1)))
 
     def _pieces(self, keys: Sequence[str]) -> Column:
+        if not self.hashes:
+            return F.lit(1)
         key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, self.types, strict=True)))
         return F.when(key_hash.isin(*self.hashes), self.salts).otherwise(1)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `facts`, whose keys may be very uneven, to `lookup`, which has few rows per key.
 
-    Neither side has to be small, and the result equals `facts.join(lookup, on, how)`. Finding the hot keys
-    takes one more pass over `facts`, or over `keys_from`, a cheaper table with the same spread of keys.
+    The result equals `facts.join(lookup, on, how)`. A lookup within Spark's broadcast limit is broadcast.
+    For a larger one, the hot keys are found in one more pass over `facts`, or over `keys_from`, a cheaper
+    table with the same spread of keys, and their rows are spread by the `spread_by` columns.
     """
-    return HotKeys.find(facts if keys_from is None else keys_from, on).join(facts, lookup, on, how)
+    hot = HotKeys.for_join(facts if keys_from is None else keys_from, on, lookup)
+    return hot.join(facts, lookup, on, how, spread_by)

@@ -88,8 +88,9 @@ def fit_trends(frame: DataFrame, by: Sequence[str], ts: str, value: str) -> Data
     Time is measured from the key's own first row, which keeps precision when rows are moments apart.
     If all of a key's times are equal, its line is flat at the mean.
     """
-    hot = HotKeys.find(frame, by)
-    started = hot.join(frame, frame.groupBy(*by).agg(F.min(ts).alias("_start")), by)
+    starts = frame.groupBy(*by).agg(F.min(ts).alias("_start"))
+    hot = HotKeys.for_join(frame, by, starts)
+    started = hot.join(frame, starts, by)
     timed = started.withColumn("_days", micros_between("_start", ts) / (timedelta(days=1) / MICROSECOND))
     lines = timed.groupBy(*by).agg(
         F.count("*").alias("n"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import known_zone, millis_between
 from shelfwise.functions.urls import is_web_address, query_value, url_parts
 from shelfwise.operators.skew import salted_join
@@ -24,7 +25,7 @@ def local_time_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews").select("review_id", "user_id", "ts", "arrived_at")
     zones = read_table(spark, data_dir, "readers").select("user_id", known_zone("home.time_zone").alias("zone"))
     local = (
-        salted_join(reviews.dropna(subset=["ts"]), zones, ["user_id"], "left")
+        salted_join(reviews.where(not_null("ts")), zones, ["user_id"], "left")
         .fillna("UTC", ["zone"])
         .withColumn("local_ts", F.convert_timezone(F.lit("UTC"), F.col("zone"), "ts"))
     )

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_finite, is_measurement
 from shelfwise.operators import sampling, sketches
 from shelfwise.operators.deadline import totals_within
@@ -16,7 +17,7 @@ from shelfwise.workspace import publishing, store
 
 def approx_distinct_readers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct readers per day and zip code, per day and overall, all from one stored sketch per cell."""
-    views = read_table(spark, data_dir, "page_views").dropna(subset=["user_id", "zip_code"])
+    views = read_table(spark, data_dir, "page_views").where(not_null("user_id", "zip_code"))
     cell = ["day", "zip_code"]
     summaries = sketches.distinct_sketches(views.withColumn("day", F.col("arrived_at").cast("date")), cell, "user_id")
     with publishing(spark, output, "distinct-readers") as folder:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_measurement
 from shelfwise.functions.temporal import millis_between
 from shelfwise.operators import ordered
@@ -21,7 +22,7 @@ _IN_TIME_ORDER = ["ts", "msg_id"]
 def _histories(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The page views that have a reader and a time."""
     views = read_table(spark, data_dir, "page_views")
-    return views.dropna(subset=["user_id", "ts"]).select("msg_id", "user_id", "ts", *columns)
+    return views.where(not_null("user_id", "ts")).select("msg_id", "user_id", "ts", *columns)
 
 
 def _timed_url() -> Column:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_measurement
 from shelfwise.operators.asof import Match, asof_join
 from shelfwise.operators.compare import is_among, reconcile, set_algebra, with_match_count
@@ -20,7 +21,7 @@ _PAIR = ["user_id", "doc_id"]
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest review of each article by each reader, and how many reviews it stands for."""
-    reviews = read_table(spark, data_dir, "reviews").dropna(subset=_PAIR)
+    reviews = read_table(spark, data_dir, "reviews").where(not_null(*_PAIR))
     return latest_per_key(reviews.select(*_PAIR, "review_id", "ts", "rating"), _PAIR, ["ts", "review_id"])
 
 
@@ -73,7 +74,7 @@ def asof_join_reviews_views(spark: SparkSession, data_dir: str, tolerance_minute
         by=["user_id"],
         on="ts",
         left_id="review_id",
-        value="msg_id",
+        right_id="msg_id",
         tolerance=timedelta(minutes=tolerance_minutes),
         backward_id=Match("backward"),
         strict_backward_id=Match("backward", strict=True),
@@ -104,7 +105,7 @@ def interval_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     on_page = F.lit(timedelta(milliseconds=1)) * F.round(F.col("dwell") * 1000).cast("bigint")
     views = (
         read_table(spark, data_dir, "page_views")
-        .dropna(subset=["doc_id", "ts"])
+        .where(not_null("doc_id", "ts"))
         .where(F.col("dwell").between(0.001, timedelta(days=1).total_seconds()))
         .select("msg_id", "doc_id", "ts", (F.col("ts") + on_page).alias("ends_at"))
     )

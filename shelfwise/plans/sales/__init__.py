@@ -1,6 +1,5 @@
 """Decision-support reports over the order tables.
 
 Order lines are summed to the grain of a join before it wherever that is possible, so a best-selling part
-or a bulk order reaches the join as one row. The other joins run between plain scans, which adaptive
-execution can split or broadcast by their measured sizes.
+or a bulk order reaches the join as one row. Where it isn't, the join is salted.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import in_years
 from shelfwise.plans.sales.star import CHANNEL_FLAGS, Star, revenue, ship_month, sold_through
 
@@ -22,7 +23,7 @@ def channel_growth_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines_of(star, *_STORE_AND_WEB)
         .groupBy("l_orderkey")
         .agg(*(F.sum(F.when(sold_through(channel), revenue())).alias(channel) for channel in _STORE_AND_WEB))
-        .join(star.orders().dropna(subset=["o_custkey", "o_orderdate"]), "l_orderkey")
+        .join(star.orders().where(not_null("o_custkey", "o_orderdate")), "l_orderkey")
         .groupBy("o_custkey", F.year("o_orderdate").alias("first_year"))
         .agg(*(F.sum(channel).alias(channel) for channel in _STORE_AND_WEB))
     )
@@ -44,7 +45,7 @@ def channel_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines_of(star, *CHANNEL_FLAGS)
         .groupBy("l_orderkey")
         .agg(*(F.bool_or(sold).alias(name) for name, sold in flags.items()))
-        .join(star.orders().dropna(subset=["o_custkey", "o_orderdate"]), "l_orderkey")
+        .join(star.orders().where(not_null("o_custkey", "o_orderdate")), "l_orderkey")
         .groupBy("o_custkey", F.col("o_orderdate").cast("date"))
         .agg(*(F.bool_or(name).alias(name) for name in flags))
         .groupBy(*flags)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import in_years, moment
 from shelfwise.operators.compare import with_match_count
 from shelfwise.operators.skew import salted_join
@@ -18,7 +19,7 @@ def top_unshipped_orders(
     """The ten orders of a market segment, placed before a day, with the most revenue shipped after it."""
     star = Star(spark, data_dir)
     customers = star.customers().where(F.col("c_mktsegment") == segment)
-    orders = star.orders().where(F.col("o_orderdate") < moment(day)).join(customers, "o_custkey")
+    orders = star.join_orders(star.orders().where(F.col("o_orderdate") < moment(day)), customers)
     unshipped = star.lines().where(F.col("l_shipdate") >= moment(day) + F.expr("INTERVAL 1 DAY"))
     return (
         unshipped.groupBy("l_orderkey")
@@ -33,13 +34,15 @@ def top_unshipped_orders(
 def large_orders(spark: SparkSession, data_dir: str, quantity: float = 300) -> DataFrame:
     """The hundred most expensive orders among those for more than `quantity` units."""
     star = Star(spark, data_dir)
-    return (
+    orders = (
         star.lines()
         .groupBy("l_orderkey")
         .agg(F.sum("l_quantity").alias("total_quantity"), F.count("*").alias("n_lines"))
         .where(F.col("total_quantity") > quantity)
         .join(star.orders(), "l_orderkey")
-        .join(star.customers(), "o_custkey")
+    )
+    return (
+        star.join_orders(orders, star.customers())
         .select("o_orderkey", "c_custkey", "c_name", "o_orderdate", "o_totalprice", "total_quantity", "n_lines")
         .orderBy(F.desc("o_totalprice"), F.asc_nulls_last("o_orderdate"), "o_orderkey")
         .limit(100)
@@ -101,7 +104,7 @@ def returned_item_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("l_returnflag") == "R")
         .groupBy("l_orderkey")
         .agg(F.sum(revenue()).alias("revenue"))
-        .join(star.orders().dropna(subset=["o_orderdate"]), "l_orderkey")
+        .join(star.orders().where(not_null("o_orderdate")), "l_orderkey")
         .groupBy(F.trunc(F.col("o_orderdate").cast("date"), "quarter").alias("quarter_start"), "o_custkey")
         .agg(F.sum("revenue").alias("revenue"))
         .join(star.customers_with_nation(), "o_custkey")
@@ -126,7 +129,7 @@ def returns_above_group_average(spark: SparkSession, data_dir: str, year: int =
     )
     means = per_customer.groupBy("c_nationkey").agg(F.avg("total_return").alias("nation_mean"))
     return (
-        per_customer.join(means, "c_nationkey")
+        salted_join(per_customer, means, ["c_nationkey"], keys_from=star.customers(), spread_by=["c_custkey"])
         .where(F.col("total_return") > 1.2 * F.col("nation_mean"))
         .select("c_custkey", "c_nationkey", "total_return", "nation_mean")
     )

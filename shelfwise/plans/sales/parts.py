@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import in_years
 from shelfwise.operators.topk import top_per_group
 from shelfwise.plans.sales.star import Star, revenue, ship_month
+from shelfwise.workspace import materialize
 
 _YEARS_OF_HISTORY = 7
 
@@ -17,12 +19,12 @@ def small_quantity_revenue(spark: SparkSession, data_dir: str, brand: str = "Bra
     star = Star(spark, data_dir)
     quantity = F.col("l_quantity")
     per_quantity = (
-        star.lines()
+        star.join_lines(star.lines(), "left_semi", l_partkey=star.parts().where(F.col("p_brand") == brand))
         .where(quantity.isNotNull())
-        .join(star.parts().where(F.col("p_brand") == brand), "l_partkey", "left_semi")
         .groupBy("l_partkey", quantity)
         .agg(F.count("*").alias("n"), F.sum("l_extendedprice").alias("price"))
     )
+    per_quantity = materialize(per_quantity, "quantities")
     usual = per_quantity.groupBy("l_partkey").agg((F.sum(quantity * F.col("n")) / F.sum("n")).alias("usual"))
     return (
         per_quantity.join(usual, "l_partkey")
@@ -37,7 +39,7 @@ def volatile_demand_months(spark: SparkSession, data_dir: str) -> DataFrame:
     volatile = (
         Star(spark, data_dir)
         .lines()
-        .dropna(subset=["l_partkey", "l_shipdate"])
+        .where(not_null("l_partkey", "l_shipdate"))
         .groupBy("l_partkey", ship_month().alias("month_start"))
         .agg(F.avg(quantity).alias("mean_quantity"), F.try_divide(F.std(quantity), F.avg(quantity)).alias("variation"))
         .where(F.round("variation", 9) > 1)
@@ -56,9 +58,8 @@ def monthly_sales_deviation(spark: SparkSession, data_dir: str, year: int = 1999
     star = Star(spark, data_dir)
     product_line = ["p_type", "p_brand"]
     monthly = (
-        star.lines()
-        .where(F.col("l_shipdate").isNotNull() & F.col("l_extendedprice").isNotNull())
-        .join(star.parts().dropna(subset=product_line), "l_partkey")
+        star.join_lines(star.lines(), l_partkey=star.parts().where(not_null(*product_line)))
+        .where(not_null("l_shipdate", "l_extendedprice"))
         .groupBy(*product_line, ship_month().alias("month_start"))
         .agg(F.sum("l_extendedprice").alias("month_sales"))
     )

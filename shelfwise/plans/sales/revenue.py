@@ -8,6 +8,7 @@ import operator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import moment
 from shelfwise.plans.sales.star import Star, revenue, ship_month
 
@@ -61,7 +62,7 @@ def brand_size_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("p_brand") == brand) & F.col("p_size").between(1, size) & F.col("l_quantity").between(least, most)
         for brand, size, least, most in _BRAND_OFFERS
     ]
-    lines = star.lines().join(star.parts(), "l_partkey").where(functools.reduce(operator.or_, offers))
+    lines = star.join_lines(star.lines(), l_partkey=star.parts()).where(functools.reduce(operator.or_, offers))
     return lines.agg(F.count("*").alias("n_lines"), F.sum(revenue()).alias("revenue"))
 
 
@@ -70,9 +71,7 @@ def promotion_share(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(spark, data_dir)
     parts = star.parts().select("l_partkey", F.col("p_type").startswith("PROMO").alias("promoted"))
     return (
-        star.lines()
-        .dropna(subset=["l_shipdate"])
-        .join(parts, "l_partkey")
+        star.join_lines(star.lines().where(not_null("l_shipdate")), l_partkey=parts)
         .groupBy(ship_month().alias("ship_month"))
         .agg(
             F.sum(revenue()).alias("revenue"),
@@ -86,13 +85,11 @@ def nation_trade_volume(spark: SparkSession, data_dir: str, region: str = "ASIA"
     """Yearly revenue between the supplier and customer nations of one region, from 1992 to 1997."""
     star = Star(spark, data_dir)
     domestic = (F.col("supplier_nation") == F.col("customer_nation")).alias("domestic")
-    return (
-        star.lines()
-        .join(star.supplier_nations(region), "l_suppkey")
-        .join(star.regional_orders(region, 1992, 1997), "l_orderkey")
-        .groupBy("supplier_nation", "customer_nation", "order_year", domestic)
-        .agg(F.sum(revenue()).alias("revenue"))
+    lines = star.join_lines(
+        star.lines(), l_suppkey=star.supplier_nations(region), l_orderkey=star.regional_orders(region, 1992, 1997)
     )
+    routes = lines.groupBy("supplier_nation", "customer_nation", "order_year", domestic)
+    return routes.agg(F.sum(revenue()).alias("revenue"))
 
 
 def supplier_nation_market_share(
@@ -100,14 +97,13 @@ def supplier_nation_market_share(
 ) -> DataFrame:
     """Each supplier nation's share of one region's market for one type of part, in 1995 and 1996."""
     star = Star(spark, data_dir)
-    per_nation = (
-        star.lines()
-        .join(star.parts().where(F.col("p_type") == part_type), "l_partkey")
-        .join(star.regional_orders(region, 1995, 1996), "l_orderkey")
-        .join(star.supplier_nations(), "l_suppkey")
-        .groupBy("order_year", "supplier_nation")
-        .agg(F.sum(revenue()).alias("revenue"))
+    lines = star.join_lines(
+        star.lines(),
+        l_partkey=star.parts().where(F.col("p_type") == part_type),
+        l_orderkey=star.regional_orders(region, 1995, 1996),
+        l_suppkey=star.supplier_nations(),
     )
+    per_nation = lines.groupBy("order_year", "supplier_nation").agg(F.sum(revenue()).alias("revenue"))
     market = F.sum("revenue").over(Window.partitionBy("order_year"))
     return per_nation.withColumn("market_share", F.try_divide(F.col("revenue"), market))
 
@@ -119,10 +115,10 @@ def profit_by_nation_and_brand(spark: SparkSession, data_dir: str, region: str =
     """
     star = Star(spark, data_dir)
     offer, quantity = ["l_partkey", "l_suppkey"], F.col("l_quantity")
-    lines = star.lines().join(star.supplier_nations(region), "l_suppkey")
+    lines = star.join_lines(star.lines(), l_suppkey=star.supplier_nations(region))
     costs = lines.where(quantity > 0).groupBy(*offer).agg(F.min(F.col("l_extendedprice") / quantity).alias("cost"))
     sales = (
-        lines.join(star.regional_orders(region, 1997, 1998), "l_orderkey")
+        star.join_lines(lines, l_orderkey=star.regional_orders(region, 1997, 1998))
         .groupBy(*offer, "order_year", "supplier_nation")
         .agg(
             F.sum(revenue()).alias("revenue"),

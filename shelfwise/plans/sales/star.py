@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.temporal import in_years
+from shelfwise.operators.skew import salted_join
 from shelfwise.sources.tables import read_table
 
 # The sales channel that each value of l_returnflag stands for.
@@ -81,6 +82,16 @@ class Star:
     def regional_orders(self, region: str, first_year: int, last_year: int) -> DataFrame:
         """(l_orderkey, order_year, customer_nation) for what a region's customers ordered in those years."""
         orders = self.orders().where(in_years("o_orderdate", first_year, last_year))
-        return orders.join(self.customers_with_nation(region), "o_custkey").select(
+        return self.join_orders(orders, self.customers_with_nation(region)).select(
             "l_orderkey", F.year("o_orderdate").alias("order_year"), F.col("n_name").alias("customer_nation")
         )
+
+    def join_lines(self, lines: DataFrame, how: str = "inner", **lookups: DataFrame) -> DataFrame:
+        """Join order lines to each lookup in turn, on the key that names it, spreading hot keys."""
+        for key, lookup in lookups.items():
+            lines = salted_join(lines, lookup, [key], how, keys_from=self.lines(), spread_by=["l_orderkey", "l_extendedprice"])
+        return lines
+
+    def join_orders(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
+        """Join rows that stand for orders to their customers, spreading the busiest customers."""
+        return salted_join(orders, customers, ["o_custkey"], keys_from=self.orders(), spread_by=["o_orderkey"])

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import in_years, moment
+from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import top_per_group
 from shelfwise.plans.sales.star import Star, revenue
 
@@ -15,14 +17,14 @@ _STOCKED_SIZES = (3, 9, 14, 19, 23, 36, 45, 49)
 
 def _offers(lines: DataFrame) -> DataFrame:
     """Per offer, its lowest line price as `cost` and its summed quantity as `stock`."""
-    grouped = lines.dropna(subset=_OFFER).groupBy(*_OFFER)
+    grouped = lines.where(not_null(*_OFFER)).groupBy(*_OFFER)
     return grouped.agg(F.min("l_extendedprice").alias("cost"), F.sum("l_quantity").alias("stock"))
 
 
 def cheapest_supplier(spark: SparkSession, data_dir: str, region: str = "EUROPE", size: int = 15) -> DataFrame:
     """A region's cheapest suppliers for each part of one size; the hundred with the highest balance."""
     star = Star(spark, data_dir)
-    lines = star.lines().join(star.parts().where(F.col("p_size") == size), "l_partkey", "left_semi")
+    lines = star.join_lines(star.lines(), "left_semi", l_partkey=star.parts().where(F.col("p_size") == size))
     offers = _offers(lines).where(F.col("cost").isNotNull()).join(star.suppliers_with_nation(region), "l_suppkey")
     return (
         top_per_group(offers, ["l_partkey"], ["cost"], 1, keep_ties=True)
@@ -58,17 +60,17 @@ def important_stock_parts(spark: SparkSession, data_dir: str, share: float = 0.0
         .agg(F.sum(F.col("cost") * F.col("stock")).alias("stock_value"))
     )
     thresholds = per_part.groupBy("n_name").agg((F.sum("stock_value") * share).alias("threshold"))
-    return per_part.join(thresholds, "n_name").where(F.col("stock_value") > F.col("threshold")).drop("threshold")
+    compared = salted_join(per_part, thresholds, ["n_name"], keys_from=star.suppliers_with_nation(), spread_by=["l_partkey"])
+    return compared.where(F.col("stock_value") > F.col("threshold")).drop("threshold")
 
 
 def supplier_counts_by_part_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct suppliers of each brand, type and stocked size, leaving out those known to be in debt."""
     star = Star(spark, data_dir)
+    stocked = star.parts().where(F.col("p_size").isin(*_STOCKED_SIZES))
+    lines = star.join_lines(star.lines().where(not_null("l_suppkey")), l_partkey=stocked)
     return (
-        star.lines()
-        .dropna(subset=["l_suppkey"])
-        .join(star.parts().where(F.col("p_size").isin(*_STOCKED_SIZES)), "l_partkey")
-        .join(star.suppliers().where(F.col("s_acctbal") < 0), "l_suppkey", "left_anti")
+        star.join_lines(lines, "left_anti", l_suppkey=star.suppliers().where(F.col("s_acctbal") < 0))
         .groupBy("p_brand", "p_type", "p_size")
         .agg(F.count_distinct("l_suppkey").alias("suppliers"))
     )
@@ -79,8 +81,7 @@ def overstocked_suppliers(spark: SparkSession, data_dir: str, prefix: str = "red
     star = Star(spark, data_dir)
     quantity = F.col("l_quantity")
     return (
-        star.lines()
-        .join(star.parts().where(F.col("p_name").startswith(prefix)), "l_partkey", "left_semi")
+        star.join_lines(star.lines(), "left_semi", l_partkey=star.parts().where(F.col("p_name").startswith(prefix)))
         .groupBy(*_OFFER)
         .agg(
             F.zeroifnull(F.sum(F.when(F.col("l_linestatus") == "O", quantity))).alias("stock"),

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_finite, is_measurement
 from shelfwise.operators import quantiles
 from shelfwise.operators.reshape import crosstab
@@ -19,7 +20,7 @@ _COMMON_STATUSES = (200, 301, 403, 404, 500, 503)
 
 def top_articles_per_zip(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The most viewed articles of every zip code, with their share of its article views."""
-    views = read_table(spark, data_dir, "page_views").dropna(subset=["zip_code", "doc_id"])
+    views = read_table(spark, data_dir, "page_views").where(not_null("zip_code", "doc_id"))
     per_article = views.groupBy("zip_code", "doc_id").agg(F.count("*").alias("views"))
     per_zip = views.groupBy("zip_code").agg(F.count("*").alias("zip_views"))
     return (
@@ -82,7 +83,7 @@ def window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly series per zip code without gaps; quiet hours carry the last known time on page."""
     hourly = resample(
-        read_table(spark, data_dir, "page_views").dropna(subset=["zip_code", "ts"]),
+        read_table(spark, data_dir, "page_views").where(not_null("zip_code", "ts")),
         ["zip_code"],
         "ts",
         timedelta(hours=1),

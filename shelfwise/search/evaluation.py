@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import materialize
 
 
@@ -21,13 +22,10 @@ def check_judgements(qrels: DataFrame, articles: DataFrame, queries: DataFrame)
         .when(F.col("query_exists").isNull(), "unknown_query")
         .otherwise("ok")
     )
-    return (
-        qrels.groupBy("doc_id", "query_id")
-        .agg(F.count("*").alias("copies"))
-        .join(known_articles, "doc_id", "left")
-        .join(known_queries, "query_id", "left")
-        .select("doc_id", "query_id", "copies", verdict.alias("verdict"))
-    )
+    pairs = qrels.groupBy("doc_id", "query_id").agg(F.count("*").alias("copies"))
+    pairs = salted_join(pairs, known_articles, ["doc_id"], "left", keys_from=qrels)
+    pairs = salted_join(pairs, known_queries, ["query_id"], "left", keys_from=qrels)
+    return pairs.select("doc_id", "query_id", "copies", verdict.alias("verdict"))
 
 
 def relevant_pairs(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.session import use_all_cores
 from shelfwise.sources import codecs, formats, whole_files
 from shelfwise.sources.json_records import parse_records
@@ -84,7 +85,7 @@ def whole_file_inventory(spark: SparkSession, data_dir: str, output: str | None
 def sparse_vector_text_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the labelled points as sparse text; total each feature per label from what loads again."""
     with publishing(spark, output, "sparse-text") as folder:
-        write_sparse_text(read_complete_points(spark, data_dir).dropna(subset=["label"]), f"{folder}/points")
+        write_sparse_text(read_complete_points(spark, data_dir).where(not_null("label")), f"{folder}/points")
     loaded = read_sparse_text(spark, f"{folder}/points", N_FEATURES)
     return (
         loaded.select(F.col("label").cast("int"), F.posexplode("features").alias("at", "value"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.functions import not_null
 from shelfwise.functions.arrays import is_finite_vector
 
 N_FEATURES = 10
@@ -73,4 +74,4 @@ def read_complete_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower edges that have both ends."""
-    return read_table(spark, data_dir, "follow_edges").dropna(subset=["src", "dst"])
+    return read_table(spark, data_dir, "follow_edges").where(not_null("src", "dst"))

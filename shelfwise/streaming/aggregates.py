@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import MICROSECOND, as_instant, as_utc_clock
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob, read_state
 
@@ -24,7 +25,7 @@ def interval(length: timedelta) -> str:
 
 def with_event_time(rows: DataFrame, ts: str, lateness: timedelta | None) -> DataFrame:
     """Drop rows without `ts` and add it as `EVENT_TIME`. Without a `lateness`, no row is ever too late."""
-    timed = rows.dropna(subset=[ts]).withColumn(EVENT_TIME, as_instant(ts))
+    timed = rows.where(not_null(ts)).withColumn(EVENT_TIME, as_instant(ts))
     return timed if lateness is None else timed.withWatermark(EVENT_TIME, interval(lateness))
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import millis_between, time_slot
 from shelfwise.streaming.aggregates import EVENT_TIME, IN_ORDER, with_event_time
 from shelfwise.streaming.jobs import Folders, StreamJob, read_state
@@ -25,7 +26,7 @@ def attribute_reviews(
     """
     spark = reviews.sparkSession
     reviews, views = (_plausible(rows, clock_tolerance) for rows in (reviews, views))
-    can_match = F.col("user_id").isNotNull() & F.col("doc_id").isNotNull()
+    can_match = not_null("user_id", "doc_id")
     slot = time_slot("ts", within)
     # The time slot in the join key splits a busy pair, and spares each row a scan of the pair's history.
     left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, slot.alias("slot"))

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.streaming.aggregates import IN_ORDER, Windows, count_in_windows, with_event_time
 from shelfwise.streaming.jobs import Folders, StreamJob
 
@@ -17,7 +18,7 @@ def page_counts(views: DataFrame, windows: Windows, folders: Folders) -> StreamJ
     def report(counts: DataFrame) -> DataFrame:
         return counts.select("window_start", "url", F.col("count").alias("views"))
 
-    events = with_event_time(views.dropna(subset=["url"]), "arrived_at", IN_ORDER)
+    events = with_event_time(views.where(not_null("url")), "arrived_at", IN_ORDER)
     return count_in_windows(events, windows, ["url"], report, folders)
 
 
@@ -32,7 +33,7 @@ def error_rates(views: DataFrame, windows: Windows, alert_above: float, folders:
             .withColumns({"error_rate": rate, "alert": rate > alert_above})
         )
 
-    outcomes = views.dropna(subset=["zip_code", "status"]).withColumn("failed", F.col("status") != 200)
+    outcomes = views.where(not_null("zip_code", "status")).withColumn("failed", F.col("status") != 200)
     events = with_event_time(outcomes, "arrived_at", IN_ORDER)
     return count_in_windows(events, windows, ["zip_code", "failed"], report, folders)
 
@@ -49,7 +50,7 @@ def active_users(views: DataFrame, accounts: DataFrame, windows: Windows, folder
             F.count("*").alias("active_users"), F.count("known").alias("known_users")
         )
 
-    events = with_event_time(views.dropna(subset=["user_id"]), "arrived_at", IN_ORDER)
+    events = with_event_time(views.where(not_null("user_id")), "arrived_at", IN_ORDER)
     return count_in_windows(events, windows, ["user_id"], report, folders)
 
 

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.temporal import time_slot
 from shelfwise.operators.sessions import number_sessions
 from shelfwise.operators.skew import salted_join
@@ -49,7 +50,7 @@ def track_sessions(views: DataFrame, gap: timedelta, folders: Folders) -> Stream
     def results() -> DataFrame:
         return log.read(_SUMMARY_SCHEMA, "finished").union(_summarize(log.read_last(_OPEN_SCHEMA, "open")))
 
-    return StreamJob(spark, folders, views.dropna(subset=["user_id"]).writeStream.foreachBatch(advance), results)
+    return StreamJob(spark, folders, views.where(not_null("user_id")).writeStream.foreachBatch(advance), results)
 
 
 def _pieces(views: DataFrame, gap: timedelta) -> DataFrame:

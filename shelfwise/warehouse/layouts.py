@@ -9,21 +9,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.temporal import moment
-from shelfwise.operators.ordered import Scan, row_number, scan
+from shelfwise.operators.ordered import BLOCK, Scan, cut_into_blocks, row_number, scan_blocks
 from shelfwise.operators.skew import HotKeys
 from shelfwise.sources import snapshots
+from shelfwise.workspace import store
 
 
 def publish_sorted(frame: DataFrame, order: Sequence[str], location: str, **scans: Scan) -> DataFrame:
     """Publish `frame` as sorted files whose ranges don't overlap, nulls last, and return the stored table.
 
-    Rows get their `position` from 0, and a column for each further scan along the same order.
+    Rows get their `position` from 0, and a column for each further scan along the same order. Each block
+    of the scan is written as the folder of one `range_no`, so the rows are shuffled only once.
     """
     flags = {f"_no_{name}": F.col(name).isNull() for name in order}
     nulls_last = [name for pair in zip(flags, order, strict=True) for name in pair]
-    numbered = scan(frame.withColumns(flags), [], nulls_last, position=row_number(), **scans)
-    positioned = numbered.select(*frame.columns, (F.col("position") - 1).alias("position"), *scans)
-    return snapshots.publish(positioned.orderBy("position"), location)
+    numbered = scan_blocks(cut_into_blocks(frame.withColumns(flags), [], nulls_last), position=row_number(), **scans)
+    ranges = numbered.sortWithinPartitions(BLOCK, *nulls_last).select(
+        *frame.columns, (F.col("position") - 1).alias("position"), *scans, F.col(BLOCK).alias("range_no")
+    )
+    with snapshots.new_version(frame.sparkSession, location) as folder:
+        return store(ranges, folder, "rows", partition_by=["range_no"])
 
 
 def read_page(spark: SparkSession, location: str, offset: int, limit: int) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.text import cast_if_matches
 from shelfwise.operators.ordered import leading
 from shelfwise.operators.skew import salted_join
@@ -66,7 +67,7 @@ def review_delete_update(spark: SparkSession, data_dir: str, output: str | None
 
 def partition_overwrite(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load timely views by day, backfill the last two days with late views, and expire the first day."""
-    views = read_table(spark, data_dir, "page_views").dropna(subset=["ts"])
+    views = read_table(spark, data_dir, "page_views").where(not_null("ts"))
     views = views.withColumns(
         {"late": F.col("arrived_at") > F.col("ts") + F.lit(LATE_AFTER), "day": F.col("ts").cast("date")}
     )
@@ -114,7 +115,7 @@ def multi_table_insert(spark: SparkSession, data_dir: str, database: str | None
         F.when(condition, F.struct(F.lit(name).alias("target"), F.col(key).cast("bigint").alias("group_key")))
         for name, (key, condition) in targets.items()
     ]
-    routed = read_table(spark, data_dir, "page_views").select(F.inline(F.array(*routes))).dropna(subset=["target"])
+    routed = read_table(spark, data_dir, "page_views").select(F.inline(F.array(*routes))).where(not_null("target"))
     counts = materialize(routed.groupBy("target", "group_key").agg(F.count("*").alias("n_rows")), "view-counts")
     spark.sql(
         f"""FROM {{counts}}

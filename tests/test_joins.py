@@ -52,7 +52,7 @@ def test_asof_join_ties_tolerance_and_nulls(spark):
         by=["key"],
         on="at",
         left_id="id",
-        value="id",
+        right_id="id",
         tolerance=5,
         before=Match("backward"),
         strictly_before=Match("backward", strict=True),

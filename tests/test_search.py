@@ -40,11 +40,12 @@ def test_pruned_ranking_equals_scoring_everything(spark, common_terms_dir, witho
 
 
 def test_long_posting_lists_span_ordered_rows(spark):
-    articles = small_table(spark, [(at, "x x" if at == 1 else "x") for at in (2**40, 3, 1, -1)], ARTICLES)
-    lists = [json.loads(text) for _, text in rows_of(pack_postings(build_index(articles, Analyzer()).postings, ids_per_row=4))]
+    articles = small_table(spark, [(at, "x x" if at == 1 else "x") for at in (2**40, 4, 3, 1, -1)], ARTICLES)
+    lists = [json.loads(text) for _, text in rows_of(pack_postings(build_index(articles, Analyzer()).postings, max_entries=2))]
     assert sorted(lists, key=lambda entries: entries[0]["doc_id"]) == [
         [{"doc_id": -1, "tf": 1}],
         [{"doc_id": 1, "tf": 2}, {"doc_id": 3, "tf": 1}],
+        [{"doc_id": 4, "tf": 1}],
         [{"doc_id": 2**40, "tf": 1}],
     ]
 
