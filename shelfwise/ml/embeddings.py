@@ -15,7 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import dot
+from shelfwise.functions.arrays import bind, dot
 from shelfwise.ml.linalg import gram_matrix, leading_eigenvectors, project, to_lists
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import materialize
@@ -27,39 +27,45 @@ _SKETCH_COLUMNS_PER_DIMENSION = 4
 def learn_word_vectors(documents: DataFrame, size: int = 100, window: int = 5, min_count: int = 5) -> DataFrame:
     """(term, occurrences, vector) for the terms that occur at least `min_count` times in lists of `terms`."""
     counts = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
-    vocabulary = materialize(counts.where(F.col("occurrences") >= min_count), "vocabulary")
+    # Pairs are by far the largest table, so terms go through it as 64-bit hashes.
+    frequent = counts.where(F.col("occurrences") >= min_count).withColumn("word", F.xxhash64("term"))
+    vocabulary = materialize(frequent, "vocabulary")
     # Every term is a context of itself, so one that always stands alone still gets a direction.
-    itself = vocabulary.select("term", F.col("term").alias("context"), F.lit(1.0).alias("association"))
+    itself = vocabulary.select("word", F.col("word").alias("context"), F.lit(1.0).alias("association"))
     width = size * _SKETCH_COLUMNS_PER_DIMENSION
     sketches = materialize(_sketch(_associations(documents, vocabulary, window).union(itself), width), "contexts")
     _, directions = leading_eigenvectors(gram_matrix(sketches, "sketch", width), size)
-    return vocabulary.join(sketches.select("term", project("sketch", directions).alias("vector")), "term")
+    return vocabulary.join(sketches.select("word", project("sketch", directions).alias("vector")), "word").drop("word")
 
 
 def _associations(documents: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """(term, context, association): the positive pointwise mutual information of terms that stand close."""
-    following = F.transform(
-        "terms", lambda term, at: F.struct(term.alias("one"), F.slice("terms", at + 2, window).alias("others"))
-    )
+    """(word, context, association): the positive pointwise mutual information of terms that stand close."""
+
+    def with_followers(words: Column) -> Column:
+        return F.transform(
+            words, lambda word, at: F.struct(word.alias("one"), F.slice(words, at + 2, window).alias("others"))
+        )
+
     pairs = (
-        documents.select(F.inline(following))
+        documents.select(F.inline(bind(F.transform("terms", lambda term: F.xxhash64(term)), with_followers)))
         .select("one", F.explode("others").alias("other"))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .count()
     )
+    occurrences = vocabulary.select("word", "occurrences")
     n_occurrences = vocabulary.agg(F.sum("occurrences")).first()[0] or 0
     by_chance = F.col("of_a") * (F.col("of_b") * (2 * window / max(n_occurrences, 1)))
-    both_ways = [F.struct(F.col(one).alias("term"), F.col(other).alias("context")) for one, other in ("ab", "ba")]
+    both_ways = [F.struct(F.col(one).alias("word"), F.col(other).alias("context")) for one, other in ("ab", "ba")]
     return (
-        pairs.join(vocabulary.toDF("a", "of_a"), "a")
-        .join(vocabulary.toDF("b", "of_b"), "b")
+        pairs.join(occurrences.toDF("a", "of_a"), "a")
+        .join(occurrences.toDF("b", "of_b"), "b")
         .where(F.col("count") > by_chance)
         .select(F.inline(F.array(*both_ways)), F.log(F.col("count") / by_chance).alias("association"))
     )
 
 
 def _sketch(associations: DataFrame, width: int) -> DataFrame:
-    """(term, sketch): each term's associations as a unit vector of `width` numbers."""
+    """(word, sketch): each term's associations as a unit vector of `width` numbers."""
 
     def densify(cells: pa.Array) -> pa.Array:
         rows, entries = np.zeros((len(cells), width)), cells.flatten()
@@ -69,11 +75,11 @@ def _sketch(associations: DataFrame, width: int) -> DataFrame:
 
     hashed = F.xxhash64("context")
     return (
-        associations.groupBy("term", F.pmod(hashed, F.lit(width)).alias("column"))
+        associations.groupBy("word", F.pmod(hashed, F.lit(width)).alias("column"))
         .agg(F.sum(F.when(hashed < 0, -1).otherwise(1) * F.col("association")).alias("value"))
-        .groupBy("term")
+        .groupBy("word")
         .agg(F.collect_list(F.struct("column", "value")).alias("cells"))
-        .select("term", F.arrow_udf(densify, "array<double>")("cells").alias("sketch"))
+        .select("word", F.arrow_udf(densify, "array<double>")("cells").alias("sketch"))
     )
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import warnings
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +102,18 @@ def stack_by_model(models: Mapping[str, Model], score: Callable[[Model], DataFra
     """The rows that `score` gives for each model, under a leading column with the `model`'s name."""
     scored = [score(model).select(F.lit(name).alias("model"), "*") for name, model in models.items()]
     return functools.reduce(DataFrame.union, scored)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The values to try for some parameters of an estimator, in every combination."""
+
+    options: Mapping[Param, Sequence]
+
+    def settings(self) -> list[dict[Param, object]]:
+        return [dict(zip(self.options, values, strict=True)) for values in itertools.product(*self.options.values())]
+
+    def report(self, spark: SparkSession, scores: Sequence[float], schema: str) -> DataFrame:
+        """One row per combination: its values, followed by its score."""
+        rows = [(*setting.values(), score) for setting, score in zip(self.settings(), scores, strict=True)]
+        return small_table(spark, rows, schema)

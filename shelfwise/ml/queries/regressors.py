@@ -7,12 +7,12 @@ from pyspark.ml.classification import FMClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_finite, is_positive
-from shelfwise.ml.holdout import as_vectors, empty_if_untrainable, fit_and_save, for_training, stack_by_model, train_and_test
+from shelfwise.ml.holdout import Grid, as_vectors, empty_if_untrainable, fit_and_save, for_training, stack_by_model, train_and_test
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
 from shelfwise.ml.queries.classifiers import with_categories
 from shelfwise.session import small_table
@@ -69,18 +69,22 @@ def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | No
     """Held-out targets predicted by the best of twelve elastic-net settings, chosen on a validation split."""
     train, test = train_and_test(_with_target(spark, data_dir), tenths=9)
     learner = regression.LinearRegression(labelCol="target")
-    options = {learner.regParam: [0.1, 0.01], learner.fitIntercept: [False, True], learner.elasticNetParam: [0.0, 0.5, 1.0]}
-    builder = ParamGridBuilder()
-    for setting, values in options.items():
-        builder.addGrid(setting, values)
-    grid = builder.build()
-    evaluator = RegressionEvaluator(labelCol="target", metricName="mse")
-    search = TrainValidationSplit(estimator=learner, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, parallelism=6, seed=1).fit(train)
+    grid = Grid(
+        {learner.regParam: [0.1, 0.01], learner.fitIntercept: [False, True], learner.elasticNetParam: [0.0, 0.5, 1.0]}
+    )
+    search = TrainValidationSplit(
+        estimator=learner,
+        estimatorParamMaps=grid.settings(),
+        evaluator=RegressionEvaluator(labelCol="target", metricName="mse"),
+        trainRatio=0.8,
+        parallelism=6,
+        seed=1,
+    ).fit(train)
 
     best = search.bestModel
     with publishing(spark, output, "tuned-regression") as folder:
-        errors = [(*(tried[setting] for setting in options), error) for tried, error in zip(grid, search.validationMetrics, strict=True)]
-        store(small_table(spark, errors, "penalty double, has_intercept boolean, l1_share double, mse double"), folder, "settings")
+        columns = "penalty double, has_intercept boolean, l1_share double, mse double"
+        store(grid.report(spark, search.validationMetrics, columns), folder, "settings")
         best.save(f"{folder}/model")
     return best.transform(test).select(
         "point_id",

@@ -7,19 +7,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ml import topics
 from shelfwise.ml.bayes import NaiveBayes
-from shelfwise.ml.embeddings import learn_word_vectors
-from shelfwise.ml.holdout import empty_if_untrainable, for_training, is_training_row
+from shelfwise.ml.embeddings import article_vectors, learn_word_vectors
+from shelfwise.ml.holdout import Grid, empty_if_untrainable, for_training, is_training_row
 from shelfwise.ml.preprocessing import number_by_frequency
 from shelfwise.ml.similarity import similar_pairs
 from shelfwise.operators.skew import salted_join
 from shelfwise.search.queries import index_articles, read_analyzer
-from shelfwise.session import small_table, use_all_cores
+from shelfwise.session import use_all_cores
 from shelfwise.sources.tables import read_table
 from shelfwise.workspace import materialize, publishing, store
 
@@ -52,6 +52,11 @@ def word_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
         return store(learn_word_vectors(documents), folder, "vectors")
 
 
+def article_mean_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each article as the mean of the word vectors of its terms; those without a frequent term are left out."""
+    return article_vectors(index_articles(spark, data_dir).postings, word_vectors(spark, data_dir, output))
+
+
 @empty_if_untrainable("doc_id bigint, topic int, share double, top_terms array<string>")
 def article_topics(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
     """Each article's share of every learned topic, beside that topic's three top terms."""
@@ -85,23 +90,27 @@ def text_classifier_cross_validated(spark: SparkSession, data_dir: str, output:
 
     Text preparation and model are saved together, and the predictions come from the reloaded copy.
     """
-    articles = use_all_cores(read_table(spark, data_dir, "articles").drop("category")).fillna("", ["text"])
+    articles = read_table(spark, data_dir, "articles").fillna("", ["text"])
     trains = F.col("featured").isin(0, 1).eqNullSafe(True) & is_training_row("doc_id")
-    hashing, regression = HashingTF(inputCol="words", outputCol="features"), LogisticRegression(labelCol="featured", maxIter=20)
-    grid = ParamGridBuilder().addGrid(hashing.numFeatures, [10, 100, 1000]).addGrid(regression.regParam, [0.1, 0.01]).build()
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words")
+    hashing = HashingTF(inputCol="words", outputCol="features")
+    regression = LogisticRegression(labelCol="featured", maxIter=20)
+    grid = Grid({hashing.numFeatures: [10, 100, 1000], regression.regParam: [0.1, 0.01]})
+
+    fold = F.pmod(F.hash("doc_id"), F.lit(2)).alias("fold")
     search = CrossValidator(
-        estimator=Pipeline(stages=[RegexTokenizer(inputCol="text", outputCol="words"), hashing, regression]),
-        estimatorParamMaps=grid,
+        estimator=Pipeline(stages=[hashing, regression]),
+        estimatorParamMaps=grid.settings(),
         evaluator=BinaryClassificationEvaluator(labelCol="featured"),
         numFolds=2,
         foldCol="fold",
-        parallelism=len(grid),
-    ).fit(for_training(articles.where(trains).withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(2)))))
+        parallelism=6,
+    ).fit(for_training(tokenizer.transform(articles.where(trains)).select("words", "featured", fold)))
 
     with publishing(spark, output, "text-classifier") as folder:
-        scores = [(tried[hashing.numFeatures], tried[regression.regParam], area) for tried, area in zip(grid, search.avgMetrics, strict=True)]
-        store(small_table(spark, scores, "slots int, penalty double, mean_roc_area double"), folder, "settings")
-        search.bestModel.save(f"{folder}/model")
+        scores = grid.report(spark, search.avgMetrics, "slots int, penalty double, mean_roc_area double")
+        store(scores, folder, "settings")
+        PipelineModel([tokenizer, *search.bestModel.stages]).save(f"{folder}/model")
     model = PipelineModel.load(f"{folder}/model")
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(articles.where(~trains)).select(

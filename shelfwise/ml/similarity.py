@@ -19,12 +19,11 @@ from shelfwise.workspace import materialize
 _MEMBERS_PER_STEP = 4096
 
 
-def similar_pairs(sets: DataFrame, max_distance: float, rows_per_band: int = 5, recall: float = 0.95, seed: int = 1) -> DataFrame:
+def similar_pairs(sets: DataFrame, max_distance: float, recall: float = 0.95, seed: int = 1) -> DataFrame:
     """(id_a, id_b, distance) for rows of (id, members) whose Jaccard distance is below `max_distance`.
 
     Distances are exact and equal sets are always found. A pair right at the limit is found with
-    probability `recall`, and closer pairs almost surely. More `rows_per_band` cost more hashing and let
-    fewer unrelated pairs through, which pays as the table grows.
+    probability `recall`, and closer pairs almost surely.
 
     Equal sets are compared once, as one set. Their copies come back only in the result itself.
     """
@@ -36,6 +35,7 @@ def similar_pairs(sets: DataFrame, max_distance: float, rows_per_band: int = 5,
     distinct = rows.groupBy("set").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     originals = materialize(rows.join(distinct.select(F.col("first_id").alias("id"), "copies"), "id"), "distinct-sets")
 
+    rows_per_band = _rows_per_band(originals.count())
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - (1 - max_distance) ** rows_per_band))
     candidates = _sharing_a_bucket(_buckets(originals, n_bands, rows_per_band, seed))
     sides = [originals.select("id", "set", "members").toDF(f"id_{s}", f"set_{s}", f"members_{s}") for s in "ab"]
@@ -50,6 +50,14 @@ def similar_pairs(sets: DataFrame, max_distance: float, rows_per_band: int = 5,
     return _for_every_copy(materialize(different.union(equal), "set-pairs"), rows.select("set", "id"))
 
 
+def _rows_per_band(n_sets: int) -> int:
+    """The band length that keeps chance meetings per set from growing with the table.
+
+    Unrelated sets are taken to agree on one hash in twelve.
+    """
+    return max(3, round(math.log(max(n_sets, 1), 12)))
+
+
 def _buckets(sets: DataFrame, n_bands: int, rows_per_band: int, seed: int) -> DataFrame:
     """(id, bucket): for each band, a hash of the set's least values under the band's hash functions."""
     random = np.random.default_rng(seed)

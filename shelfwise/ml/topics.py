@@ -13,7 +13,7 @@ from shelfwise.ml.holdout import require_rows
 from shelfwise.session import small_table
 
 # The model has a weight per topic and term and travels with every task, so its width is fixed.
-VOCABULARY_SIZE = 2**18
+VOCABULARY_SIZE = 2**16
 
 
 def fit_topics(documents: DataFrame, k: int, iterations: int = 20, seed: int = 1) -> PipelineModel:

@@ -28,6 +28,21 @@ def _event(at: Column, phase: int, **amounts: Column) -> Column:
     )
 
 
+def range_join(
+    points: DataFrame, intervals: DataFrame, *, by: Sequence[str], ts: str, start: str, end: str, slot: timedelta
+) -> DataFrame:
+    """Join each point to the intervals [start, end] of its key that hold it.
+
+    An interval is listed under every `slot` that it touches, which turns the range condition into an
+    equi-join and spreads a busy key over time. Choose a slot about as long as a usual interval.
+    """
+    listed = intervals.where(F.col(start) <= F.col(end)).withColumn(
+        "_slot", F.explode(F.sequence(time_slot(start, slot), time_slot(end, slot)))
+    )
+    joined = points.withColumn("_slot", time_slot(ts, slot)).join(listed, [*by, "_slot"])
+    return joined.where(F.col(ts).between(F.col(start), F.col(end))).drop("_slot")
+
+
 def count_overlaps(intervals: DataFrame, by: Sequence[str], row_id: str, start: str, end: str) -> DataFrame:
     """Add `overlapping`: the other intervals [start, end) of the same key that share time with this one.
 

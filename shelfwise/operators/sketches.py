@@ -1,4 +1,4 @@
-"""Summaries of bounded size that answer questions about a table approximately."""
+"""Small, mergeable summaries that answer questions about a table, most of them approximately."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.operators.topk import top_per_group
 
 # 2^14 registers give distinct counts a standard error below 1%, in at most 16 KB.
@@ -34,6 +35,21 @@ def roll_up_distinct(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def distinct_bitmaps(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group and `bucket` of 32,768 ids, a `bitmap` of those that occur: exact, and mergeable like a sketch.
+
+    A bitmap takes 4 KB however few bits are set, so this suits ids that lie close together.
+    """
+    buckets = frame.where(not_null(value)).groupBy(*by, F.bitmap_bucket_number(value).alias("bucket"))
+    return buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bitmap"))
+
+
+def count_bitmaps(bitmaps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge `distinct_bitmaps` into coarser groups, and give the exact `count` of ids in each."""
+    merged = bitmaps.groupBy(*by, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("count"))
+    return merged.groupBy(*by).agg(F.sum("count").alias("count"))
+
+
 def approximate_quantiles(
     frame: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:

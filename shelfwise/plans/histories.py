@@ -11,7 +11,7 @@ from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_measurement
 from shelfwise.functions.temporal import millis_between
 from shelfwise.operators import ordered
-from shelfwise.operators.intervals import trailing_counts
+from shelfwise.operators.intervals import range_join, trailing_counts
 from shelfwise.operators.sessions import session_pieces
 from shelfwise.operators.timeseries import exponential_mean, fit_trends, rolling_summary
 from shelfwise.sources.tables import read_table
@@ -115,6 +115,16 @@ def visit_sessions(spark: SparkSession, data_dir: str, idle_minutes: float = 10)
     )
 
 
+def reviews_within_visits(spark: SparkSession, data_dir: str, idle_minutes: float = 10) -> DataFrame:
+    """The visit during which each review was written, counting the idle time that ends a visit."""
+    idle = timedelta(minutes=idle_minutes)
+    visits = visit_sessions(spark, data_dir, idle_minutes).withColumn("ends_at", F.col("last_ts") + F.lit(idle))
+    reviews = read_table(spark, data_dir, "reviews")
+    matched = range_join(reviews, visits, by=["user_id"], ts="ts", start="first_ts", end="ends_at", slot=2 * idle)
+    into_visit = millis_between("first_ts", "ts").alias("into_visit_ms")
+    return matched.select("review_id", "user_id", "session_no", "entry_url", into_visit)
+
+
 def group_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating beside its reader's own least-squares trend, in stars per day."""
     reviews = read_table(spark, data_dir, "reviews").select("review_id", "user_id", "ts", "rating")

@@ -92,3 +92,21 @@ def cross_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bit_count(F.grouping_id()).alias("level"), *totals)
         .select("level", *hierarchy, "total_sales", "n_lines")
     )
+
+
+def store_and_remote_customers(spark: SparkSession, data_dir: str, year: int = 2000) -> DataFrame:
+    """Per market segment, the customers who in one year bought in a store and also by web or catalog."""
+    star = Star(spark, data_dir)
+    return (
+        _lines_of(star, *CHANNEL_FLAGS)
+        .where(in_years("l_shipdate", year, year))
+        .groupBy("l_orderkey")
+        .agg(F.bool_or(sold_through("store")).alias("in_store"), F.bool_or(~sold_through("store")).alias("remote"))
+        .join(star.orders(), "l_orderkey")
+        .groupBy("o_custkey")
+        .agg((F.bool_or("in_store") & F.bool_or("remote")).alias("uses_both"))
+        .where("uses_both")
+        .join(star.customers(), "o_custkey")
+        .groupBy("c_mktsegment")
+        .agg(F.count("*").alias("customers"), F.avg("c_acctbal").alias("mean_balance"))
+    )

@@ -133,3 +133,34 @@ def returns_above_group_average(spark: SparkSession, data_dir: str, year: int =
         .where(F.col("total_return") > 1.2 * F.col("nation_mean"))
         .select("c_custkey", "c_nationkey", "total_return", "nation_mean")
     )
+
+
+def big_basket_customers(spark: SparkSession, data_dir: str, least_lines: int = 8, most_lines: int = 12) -> DataFrame:
+    """The customers who placed orders with a number of lines in a band, and how many such orders."""
+    star = Star(spark, data_dir)
+    return (
+        star.lines()
+        .groupBy("l_orderkey")
+        .agg(F.count("*").alias("n_lines"))
+        .where(F.col("n_lines").between(least_lines, most_lines))
+        .join(star.orders(), "l_orderkey")
+        .groupBy("o_custkey")
+        .agg(F.count("*").alias("baskets"), F.max("n_lines").alias("largest_basket"))
+        .join(star.customers(), "o_custkey")
+        .select("c_custkey", "c_name", "baskets", "largest_basket")
+    )
+
+
+def split_orders_without_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the orders that several suppliers filled without a single return, and their revenue."""
+    star = Star(spark, data_dir)
+    clean_split = (F.min("l_suppkey") < F.max("l_suppkey")) & (F.count_if(F.col("l_returnflag") == "R") == 0)
+    return (
+        star.lines()
+        .groupBy("l_orderkey")
+        .agg(clean_split.alias("clean_split"), F.sum(revenue()).alias("revenue"))
+        .where("clean_split")
+        .join(star.orders(), "l_orderkey")
+        .groupBy(F.year("o_orderdate").alias("order_year"))
+        .agg(F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue"))
+    )

@@ -112,3 +112,19 @@ def ranked_sales_rollup(spark: SparkSession, data_dir: str, year: int = 2000) ->
     best_first = [F.round("total_sales", 2).desc()]
     ranked = top_per_group(totals.withColumns(parent), ["level", *parent], best_first, 100, keep_ties=True)
     return ranked.select("level", *hierarchy, "total_sales", "rank")
+
+
+def part_share_of_type(spark: SparkSession, data_dir: str, year: int = 1999) -> DataFrame:
+    """Each part's revenue in a year as a percentage of that of all parts of its type."""
+    star = Star(spark, data_dir)
+    per_part = (
+        star.lines()
+        .where(in_years("l_shipdate", year, year))
+        .groupBy("l_partkey")
+        .agg(F.sum(revenue()).alias("revenue"))
+        .join(star.parts().where(not_null("p_type")), "l_partkey")
+        .select("p_type", "p_partkey", "revenue")
+    )
+    per_type = per_part.groupBy("p_type").agg(F.sum("revenue").alias("of_type"))
+    percent = F.try_divide(100 * F.col("revenue"), F.col("of_type")).alias("percent_of_type")
+    return salted_join(per_part, per_type, ["p_type"], keys_from=star.parts()).select(*per_part.columns, percent)

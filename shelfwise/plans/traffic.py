@@ -11,9 +11,11 @@ from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_finite, is_measurement
 from shelfwise.operators import quantiles
 from shelfwise.operators.reshape import crosstab
+from shelfwise.operators.sketches import count_bitmaps, distinct_bitmaps
 from shelfwise.operators.timeseries import resample
 from shelfwise.operators.topk import top_per_group
 from shelfwise.sources.tables import read_table
+from shelfwise.workspace import publishing, store
 
 _COMMON_STATUSES = (200, 301, 403, 404, 500, 503)
 
@@ -49,6 +51,27 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("grouping_id", *dimensions, "views", "test_views", "users")
 
 
+def daily_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The exact distinct readers of each day and of the week up to it, from one stored bitmap per day."""
+    views = read_table(spark, data_dir, "page_views").withColumn("day", F.col("arrived_at").cast("date"))
+    with publishing(spark, output, "daily-readers") as folder:
+        bitmaps = store(distinct_bitmaps(views, ["day"], "user_id"), folder, "bitmaps")
+    in_later_weeks = bitmaps.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
+    daily, weekly = count_bitmaps(bitmaps, ["day"]), count_bitmaps(in_later_weeks, ["day"])
+    return daily.toDF("day", "readers").join(weekly.toDF("day", "readers_last_7_days"), "day")
+
+
+def morning_evening_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zip code, the views from 8:00 to 10:00 UTC against those from 19:00 to 21:00."""
+    hour = F.hour("ts")
+    return (
+        read_table(spark, data_dir, "page_views")
+        .groupBy("zip_code")
+        .agg(F.count_if(hour.between(8, 9)).alias("morning"), F.count_if(hour.between(19, 20)).alias("evening"))
+        .withColumn("ratio", F.try_divide("morning", "evening"))
+    )
+
+
 def status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views by hour of the day, with a column for each common HTTP status."""
     views = read_table(spark, data_dir, "page_views").withColumn("hour_of_day", F.hour("ts"))

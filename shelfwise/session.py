@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -21,6 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# Streaming state is kept on the executors' disks instead of their heaps, so it can outgrow their memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -34,19 +42,17 @@ def build_session(
 
     The master "local" runs on this machine; without a master, the one given to spark-submit applies.
     """
-    chosen = dict(DEFAULT_SETTINGS)
+    memory = memory_mb and f"{memory_mb}m"
     if master == "local":
-        chosen["spark.master"] = f"local[{cores or '*'}]"
-        cores_setting, memory_setting = "spark.sql.shuffle.partitions", "spark.driver.memory"
+        sizing = {
+            "spark.master": f"local[{cores or '*'}]",
+            "spark.sql.shuffle.partitions": cores or os.cpu_count(),
+            "spark.driver.memory": memory,
+        }
     else:
-        if master:
-            chosen["spark.master"] = master
-        cores_setting, memory_setting = "spark.cores.max", "spark.executor.memory"
-    if cores:
-        chosen[cores_setting] = str(cores)
-    if memory_mb:
-        chosen[memory_setting] = f"{memory_mb}m"
-    return SparkSession.builder.appName(name).config(map={**chosen, **(settings or {})}).getOrCreate()
+        sizing = {"spark.master": master, "spark.cores.max": cores, "spark.executor.memory": memory, **CLUSTER_SETTINGS}
+    given = {key: str(value) for key, value in sizing.items() if value}
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **given, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

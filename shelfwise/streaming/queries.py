@@ -27,6 +27,7 @@ from shelfwise.streaming.live_index import LiveIndex
 from shelfwise.streaming.monitoring import read_progress, recording_progress
 from shelfwise.streaming.replay import Replay, run_replay
 from shelfwise.streaming.sessions import track_sessions
+from shelfwise.streaming.silence import alert_on_silence
 from shelfwise.warehouse.catalog import Namespace
 
 _DASHBOARD_REFRESH = timedelta(seconds=2)
@@ -130,6 +131,13 @@ def stream_reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_replay(track_sessions(views.stream(), timedelta(seconds=10), Folders.scratch(spark, "sessions")), views)
 
 
+def stream_silent_zip_codes(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """An alert for every time a zip code sent no view for too long, which may mean a regional outage."""
+    views = _replay(spark, data_dir, "page_views", "zip_code")
+    job = alert_on_silence(views.stream(), "zip_code", timedelta(minutes=minutes), Folders.scratch(spark, "silence"))
+    return run_replay(job, views)
+
+
 def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of the collection after following its stream of changes."""
     changes = Replay.by_arrival(read_table(spark, data_dir, "article_changes"))

@@ -84,4 +84,5 @@ def test_database_loads_are_repeatable_and_all_or_nothing(spark):
         database.load_index(target, index, qrels)
     with pytest.raises(Exception, match="duplicate key"):
         target.replace_tables({database.RELEVANCE: qrels.limit(0), database.LENGTHS: index.lengths.withColumn("doc_id", F.lit(1))})
+    assert_rows(database.open_database_index(target).postings, rows_of(index.postings))
     assert_rows(database.audit_index(target), [(2**62, 3, 2, 1), (-(2**62), 1, 1, 0)])
