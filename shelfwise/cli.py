@@ -22,6 +22,7 @@ from shelfwise.search.job import search_job_end_to_end
 from shelfwise.search.ranking import rank_articles
 from shelfwise.session import build_session, small_table
 from shelfwise.sources import snapshots
+from shelfwise.streaming.feeds import LiveFeed
 from shelfwise.streaming.jobs import Folders
 from shelfwise.streaming.words import count_words
 
@@ -49,6 +50,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return find_queries()[options.query](spark, options.tables, **dict(options.set))
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a named streaming query on the files that arrive in the table folders, resuming from a checkpoint."""
+    feed = LiveFeed(spark, options.tables, Folders(options.checkpoint, options.output), options.every)
+    return find_queries()[options.query](spark, options.tables, feed, **dict(options.set))
+
+
 def _search_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Index the articles, rank all queries and report retrieval quality."""
     return search_job_end_to_end(spark, options.tables, options.output)
@@ -128,10 +135,20 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    run = add("run", _run)
-    run.add_argument("query", choices=find_queries(), metavar="query")
-    run.add_argument("tables")
-    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a query parameter")
+    def add_named(name: str, command: Command, prefix: str, *positional: str) -> argparse.ArgumentParser:
+        added = add(name, command)
+        added.add_argument(
+            "query", choices=[query for query in find_queries() if query.startswith(prefix)], metavar="query"
+        )
+        added.add_argument("--set", type=_setting, action="append", default=[], help="a query parameter, as NAME=VALUE")
+        for argument in positional:
+            added.add_argument(argument)
+        return added
+
+    interval_help = 'an interval such as "10 seconds"; without it, stop when the input is done'
+    add_named("run", _run, "", "tables")
+    follow = add_named("follow", _follow, "stream_", "tables", "checkpoint", "output")
+    follow.add_argument("--every", help=interval_help)
     add("search-job", _search_job, "tables", "output")
     add("search", _search, "index", "text")
     add("combine-timings", _combine_timings, "folder")
@@ -141,6 +158,6 @@ def _parser() -> argparse.ArgumentParser:
     add("degrees", _degrees, "edges", "output").add_argument("--from-lower-id", action="store_true")
     add("pagerank", _pagerank, "edges").add_argument("--iterations", type=int, default=10)
     stream = add("stream-words", _stream_words, "source", "checkpoint", "output")
-    stream.add_argument("--every", help='an interval such as "10 seconds"; without it, stop when the input is done')
+    stream.add_argument("--every", help=interval_help)
     stream.add_argument("--exclude", nargs="*", default=[], help="words to leave out")
     return parser

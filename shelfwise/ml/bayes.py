@@ -24,7 +24,9 @@ class NaiveBayes:
         counted = documents.select("category", F.inline("term_counts")).groupBy("term", "category")
         terms = store(counted.agg(F.sum("tf").alias("occurrences")), folder, "terms")
         n_terms = terms.agg(F.count_distinct("term")).scalar()
-        sizes = documents.groupBy("category").agg((F.count("*") + 1).alias("weight"), F.sum("doc_length").alias("total"))
+        sizes = documents.groupBy("category").agg(
+            (F.count("*") + 1).alias("weight"), F.sum("doc_length").alias("total")
+        )
         categories = sizes.select(
             "category",
             F.log(F.col("weight") / sizes.agg(F.sum("weight")).scalar()).alias("log_prior"),
@@ -56,7 +58,9 @@ class NaiveBayes:
         def option(model: Column) -> Column:
             support = F.zeroifnull(F.col("support")[model["category"]])
             score = model["log_prior"] + support - F.zeroifnull("known_length") * model["log_total"]
-            return F.struct(F.round(-score, 9).alias("order"), model["category"].alias("prediction"), score.alias("log_score"))
+            return F.struct(
+                F.round(-score, 9).alias("order"), model["category"].alias("prediction"), score.alias("log_score")
+            )
 
         others = [name for name in documents.columns if name not in ("doc_length", "term_counts")]
         return (

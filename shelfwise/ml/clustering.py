@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import squared_distance
-from shelfwise.ml.holdout import as_vectors
+from shelfwise.ml.training import as_vectors
 
 
-def fit_kmeans(points: DataFrame, k: int, stop_distance: float = 1e-3, seed: int = 1, max_iterations: int = 200) -> KMeansModel:
+def fit_kmeans(
+    points: DataFrame, k: int, stop_distance: float = 1e-3, seed: int = 1, max_iterations: int = 200
+) -> KMeansModel:
     """Run k-means until no centre moves by more than `stop_distance`."""
     return KMeans(k=k, tol=stop_distance, seed=seed, maxIter=max_iterations).fit(as_vectors(points.select("features")))
 

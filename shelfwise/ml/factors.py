@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
-from shelfwise.ml.holdout import require_rows
 from shelfwise.ml.linalg import to_lists, to_numpy
+from shelfwise.ml.training import require_rows
 from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import HotKeys, salted_join
 from shelfwise.operators.topk import top_per_group
@@ -87,7 +87,8 @@ def best_matches(seekers: DataFrame, candidates: DataFrame, k: int, per_pass: in
         if not tried.num_rows:
             break
         shortest, its_id = tried["length"][-1].as_py(), tried[candidate][-1].as_py()
-        untried = untried.where((F.col("length") < shortest) | ((F.col("length") == shortest) & (F.col(candidate) < its_id)))
+        next_among_equals = (F.col("length") == shortest) & (F.col(candidate) < its_id)
+        untried = untried.where((F.col("length") < shortest) | next_among_equals)
         improved = _keep_best(searching, to_numpy(tried[candidate]), to_numpy(tried["factors"]), k)
         may_improve = (F.size("scores") < k) | (F.array_min("scores") < length * shortest)
         everyone, n_searching = state.save_counting(improved if done is None else improved.union(done), may_improve)

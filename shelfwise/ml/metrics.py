@@ -73,10 +73,13 @@ def class_report(frame: DataFrame, actual: str, predicted: str, n_classes: int)
 
     def weighted_by_support(metric: str) -> Column:
         described = [F.col("classes")[label] for label in classes]
-        return ratio_or_zero(sum(one[metric] * one["support"] for one in described), sum(one["support"] for one in described))
+        weighted = sum(one[metric] * one["support"] for one in described)
+        return ratio_or_zero(weighted, sum(one["support"] for one in described))
 
     return counts.select(F.array(*map(describe, classes)).alias("classes")).select(
-        F.inline("classes"), weighted_by_support("recall").alias("accuracy"), weighted_by_support("f1").alias("weighted_f1")
+        F.inline("classes"),
+        weighted_by_support("recall").alias("accuracy"),
+        weighted_by_support("f1").alias("weighted_f1"),
     )
 
 
@@ -102,7 +105,7 @@ def label_set_report(frame: DataFrame, actual: str, predicted: str) -> DataFrame
 
 def regression_report(frame: DataFrame, actual: str, predicted: str, copies: Column | int = 1) -> DataFrame:
     """One row of error measures, where each input row stands for `copies` rows; undefined ones are null."""
-    rows = frame.select(F.col(actual).alias("actual"), F.col(predicted).alias("predicted"), F.lit(copies).alias("copies"))
+    rows = frame.select(actual, predicted, F.lit(copies)).toDF("actual", "predicted", "copies")
 
     def mean(value: Column) -> Column:
         return F.try_divide(F.sum(value * F.col("copies")), F.sum("copies"))
@@ -126,7 +129,9 @@ def silhouette_report(points: DataFrame, cluster: str, size: int) -> DataFrame:
     """
     entries = [F.col("features")[at] for at in range(size)]
     clusters = points.groupBy(F.col(cluster).alias("cluster")).agg(
-        F.count("*").alias("n"), F.array(*map(F.avg, entries)).alias("mean"), sum(map(F.var_pop, entries)).alias("spread")
+        F.count("*").alias("n"),
+        F.array(*map(F.avg, entries)).alias("mean"),
+        sum(map(F.var_pop, entries)).alias("spread"),
     )
     summaries = [tuple(row) for row in clusters.take(MAX_CLUSTERS + 1)]
     if len(summaries) > MAX_CLUSTERS:
@@ -135,11 +140,12 @@ def silhouette_report(points: DataFrame, cluster: str, size: int) -> DataFrame:
     def silhouettes(labels: pa.Array, features: pa.Array) -> pa.Array:
         return pa.array(_silhouettes(to_numpy(labels), to_numpy(features), summaries), from_pandas=True)
 
-    scored = points.select(F.col(cluster).alias("cluster"), F.arrow_udf(silhouettes, "double")(cluster, "features").alias("s"))
-    report = materialize(clusters.join(scored.groupBy("cluster").agg(F.avg("s").alias("silhouette")), "cluster"), "silhouette")
-    n = F.col("n")
-    overall = report.agg(F.sum(n * F.col("silhouette")) / F.sum(n)).scalar()
-    return report.select("cluster", "n", "silhouette", (n * F.col("spread")).alias("cost"), overall.alias("overall_silhouette"))
+    scored = points.select(cluster, F.arrow_udf(silhouettes, "double")(cluster, "features")).toDF("cluster", "score")
+    means = scored.groupBy("cluster").agg(F.avg("score").alias("silhouette"))
+    report = materialize(clusters.join(means, "cluster"), "silhouette")
+    overall = report.agg(F.sum(F.col("n") * F.col("silhouette")) / F.sum("n")).scalar()
+    cost = F.col("n") * F.col("spread")
+    return report.select("cluster", "n", "silhouette", cost.alias("cost"), overall.alias("overall_silhouette"))
 
 
 def _silhouettes(labels: np.ndarray, points: np.ndarray, clusters: list[tuple]) -> np.ndarray:

@@ -73,9 +73,11 @@ def _search_forest(locations: DataFrame, k: int, radius: float, n_trees: int, se
         cell_random = np.random.default_rng([seed, cell["cell"][0].as_py()])
         _, leaves = _Tree.grow(vectors, max(0, math.ceil(math.log2(len(ids) / LEAF_SIZE))), cell_random)
         found = [_search_leaf(ids[leaf], vectors[leaf], k, radius) for leaf in map(np.sort, leaves)]
-        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["location", "other", "distance"])
+        columns = [np.concatenate(pieces) for pieces in zip(*found, strict=True)]
+        return pa.table(columns, ["location", "other", "distance"])
 
-    routed = locations.select("location", "features", F.explode(F.arrow_udf(cells, "array<bigint>")("features")).alias("cell"))
+    cell_per_tree = F.arrow_udf(cells, "array<bigint>")("features")
+    routed = locations.select("location", "features", F.explode(cell_per_tree).alias("cell"))
     found = routed.groupBy("cell").applyInArrow(search_cell, "location bigint, other bigint, distance double")
     return found.groupBy("location", "other").agg(F.min("distance").alias("distance"))
 

@@ -15,7 +15,7 @@ from shelfwise.workspace import materialize
 
 
 def _safe_support(min_support: float, n: int) -> float:
-    """A share that MLlib turns into the right least count. It rounds share * n up, and 0.07 * 100 is above 7."""
+    """A share that MLlib turns into the right least count. It takes ceil(share * n), and 0.07 * 100 exceeds 7."""
     least = math.ceil(Fraction(str(min_support)) * n)
     return max(least - 0.5, 0) / max(n, 1)
 
@@ -42,7 +42,8 @@ def find_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
         .join(antecedents, "antecedent")
         .join(consequents, "consequent")
         .where(confidence >= min_confidence)
-        .select("antecedent", "consequent", "support", confidence.alias("confidence"), (confidence / F.col("base_rate")).alias("lift"))
+        .withColumns({"confidence": confidence, "lift": confidence / F.col("base_rate")})
+        .select("antecedent", "consequent", "support", "confidence", "lift")
     )
 
 
@@ -57,7 +58,9 @@ def suggest_items(baskets: DataFrame, key: str, items: str, rules: DataFrame) ->
     return matched.groupBy(key, "consequent").agg(F.max("confidence").alias("confidence"))
 
 
-def find_sequences(events: DataFrame, actor: str, period: str, item: str, min_support: float, max_items: int) -> DataFrame:
+def find_sequences(
+    events: DataFrame, actor: str, period: str, item: str, min_support: float, max_items: int
+) -> DataFrame:
     """(pattern, actors): the lists of item sets that `min_support` of the actors go through, period after period.
 
     An actor's sequence has one set per period, however many events they have.

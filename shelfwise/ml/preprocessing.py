@@ -45,7 +45,7 @@ def scale_features(points: DataFrame, fitted: DataFrame) -> DataFrame:
     """
     scalers: dict[str, Callable[[Column, Column], Column]] = {
         "standard": lambda x, fit: ratio_or_zero(x, fit["deviation"]),
-        "min_max": lambda x, fit: F.coalesce(F.try_divide(x - fit["least"], fit["greatest"] - fit["least"]), F.lit(0.5)),
+        "min_max": _position_in_range,
         "max_abs": lambda x, fit: ratio_or_zero(x, F.greatest(-fit["least"], fit["greatest"])),
         "robust": lambda x, fit: ratio_or_zero(x, fit["quartile_range"]),
     }
@@ -54,6 +54,10 @@ def scale_features(points: DataFrame, fitted: DataFrame) -> DataFrame:
     return points.withColumn("_fitted", per_position).withColumns(scaled).drop("_fitted")
 
 
+def _position_in_range(x: Column, fit: Column) -> Column:
+    return F.coalesce(F.try_divide(x - fit["least"], fit["greatest"] - fit["least"]), F.lit(0.5))
+
+
 def fit_quantile_cuts(frame: DataFrame, value: str, bins: int) -> DataFrame:
     """One row with the distinct `cuts` that divide the non-null values into `bins` of similar size."""
     cuts = F.percentile_approx(value, [part / bins for part in range(1, bins)], QUANTILE_ACCURACY)

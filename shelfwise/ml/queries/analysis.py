@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_finite, is_positive
 from shelfwise.ml import patterns, statistics
 from shelfwise.sources.tables import N_FEATURES, read_complete_points, read_table
@@ -23,10 +24,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlate_features(read_complete_points(spark, data_dir), "point_id", N_FEATURES)
 
 
-def chi_square_tests(spark: SparkSession, data_dir: str, features: Sequence[str] = ("segment", "hour_of_day")) -> DataFrame:
+def chi_square_tests(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ("segment", "hour_of_day")
+) -> DataFrame:
     """Chi-square tests of the categorical features, selecting the first that depends most surely on the class."""
     tests = statistics.chi_square(read_table(spark, data_dir, "labeled_points"), features, "class_label")
-    surest_first = Window.partitionBy("test").orderBy("p_value", F.array_position(F.lit(list(features)), F.col("feature")))
+    as_listed = F.array_position(F.lit(list(features)), F.col("feature"))
+    surest_first = Window.partitionBy("test").orderBy("p_value", as_listed)
     return tests.withColumn("selected", (F.col("test") == "independence") & (F.row_number().over(surest_first) == 1))
 
 
@@ -35,7 +39,9 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.kolmogorov_smirnov(read_complete_points(spark, data_dir))
 
 
-def kernel_density(spark: SparkSession, data_dir: str, bandwidth: float = 3.0, at: Sequence[float] = range(-20, 31)) -> DataFrame:
+def kernel_density(
+    spark: SparkSession, data_dir: str, bandwidth: float = 3.0, at: Sequence[float] = range(-20, 31)
+) -> DataFrame:
     """The smoothed density of the regression target at the given points."""
     points = read_table(spark, data_dir, "labeled_points").where(is_finite("target"))
     return statistics.gaussian_density(points, "target", bandwidth, at)
@@ -61,6 +67,7 @@ def association_rules(
 
 def frequent_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.5, max_items: int = 5) -> DataFrame:
     """The patterns of event types, day after day, that many users go through."""
-    events = read_table(spark, data_dir, "events").select("user_id", F.col("ts").cast("date").alias("day"), "event_type")
-    found = patterns.find_sequences(events.dropna(), "user_id", "day", "event_type", min_support, max_items)
+    events = read_table(spark, data_dir, "events").where(not_null("user_id", "ts", "event_type"))
+    dated = events.withColumn("day", F.col("ts").cast("date"))
+    found = patterns.find_sequences(dated, "user_id", "day", "event_type", min_support, max_items)
     return found.withColumnRenamed("actors", "users")

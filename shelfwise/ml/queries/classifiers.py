@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Model, Pipeline, classification
-from pyspark.ml.feature import StandardScaler, VectorIndexer
+from pyspark.ml import Model, Pipeline, classification
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ml.descent import descend_logistic
-from shelfwise.ml.holdout import empty_if_untrainable, fit_and_save, stack_by_model, train_and_test
 from shelfwise.ml.metrics import class_report
+from shelfwise.ml.training import empty_if_untrainable, fit_and_save, stack_by_model, train_and_test, with_categories
 from shelfwise.session import small_table
 from shelfwise.sources.tables import N_FEATURES, read_complete_points
 from shelfwise.workspace import publishing, store
@@ -25,10 +25,8 @@ def _labelled(spark: SparkSession, data_dir: str, label: str, n_classes: int) ->
     return points.select("point_id", "features", label).withMetadata(label, declared)
 
 
-def with_categories(tree: Estimator, max_categories: int = 4) -> Pipeline:
-    """A tree learner that takes features with few distinct values as categories instead of numbers."""
-    indexer = VectorIndexer(maxCategories=max_categories, inputCol="features", outputCol="indexed", handleInvalid="keep")
-    return Pipeline(stages=[indexer, tree.setFeaturesCol("indexed")])
+def _predict(model: Model, points: DataFrame, label: str) -> DataFrame:
+    return model.transform(points).select("point_id", label, F.col("prediction").cast("int"))
 
 
 def logistic_gradient_descent(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
@@ -52,7 +50,8 @@ def linear_classifiers(spark: SparkSession, data_dir: str, output: str | None =
 
     def score(model: Model) -> DataFrame:
         margin = vector_to_array(F.col("rawPrediction"))[1]
-        return model.transform(test).select("point_id", "label", margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
+        prediction = (margin > 0).cast("int").alias("prediction")
+        return model.transform(test).select("point_id", "label", margin.alias("margin"), prediction)
 
     return stack_by_model(models, score)
 
@@ -66,21 +65,24 @@ def multiclass_classifiers(spark: SparkSession, data_dir: str, output: str | Non
         featuresCol="scaled", labelCol=label, layers=[N_FEATURES, 5, 4, _N_CLASSES], maxIter=40, seed=1
     )
     estimators = {
-        "multinomial": classification.LogisticRegression(labelCol=label, family="multinomial", regParam=0.3, elasticNetParam=0.8),
+        "multinomial": classification.LogisticRegression(
+            labelCol=label, family="multinomial", regParam=0.3, elasticNetParam=0.8
+        ),
         "one_vs_rest": classification.OneVsRest(
             labelCol=label, classifier=classification.LogisticRegression(maxIter=20), parallelism=_N_CLASSES
         ),
-        "perceptron": Pipeline(stages=[StandardScaler(withMean=True, inputCol="features", outputCol="scaled"), network]),
+        "perceptron": Pipeline(
+            stages=[StandardScaler(withMean=True, inputCol="features", outputCol="scaled"), network]
+        ),
     }
 
-    def predict(model: Model, points: DataFrame) -> DataFrame:
-        return model.transform(points).select("point_id", label, F.col("prediction").cast("int"))
+    def training_report(model: Model) -> DataFrame:
+        return class_report(_predict(model, train, label), label, "prediction", _N_CLASSES)
 
     with publishing(spark, output, "multiclass-classifiers") as folder:
         models = fit_and_save({name: (estimator, train) for name, estimator in estimators.items()}, folder)
-        reports = stack_by_model(models, lambda model: class_report(predict(model, train), label, "prediction", _N_CLASSES))
-        store(reports, folder, "training_report")
-    return stack_by_model(models, lambda model: predict(model, test))
+        store(stack_by_model(models, training_report), folder, "training_report")
+    return stack_by_model(models, lambda model: _predict(model, test, label))
 
 
 @empty_if_untrainable("model string, point_id bigint, label int, prediction int")
@@ -94,8 +96,7 @@ def tree_classifiers(spark: SparkSession, data_dir: str, output: str | None = No
     }
     with publishing(spark, output, "tree-classifiers") as folder:
         models = fit_and_save({name: (with_categories(learner), train) for name, learner in learners.items()}, folder)
-        scored = stack_by_model(models, lambda model: model.transform(test).select("point_id", "label", F.col("prediction").cast("int")))
-        predictions = store(scored, folder, "predictions")
+        predictions = store(stack_by_model(models, lambda model: _predict(model, test, "label")), folder, "predictions")
         error = F.avg((F.col("prediction") != F.col("label")).cast("int")).alias("test_error")
         store(predictions.groupBy("model").agg(error), folder, "test_errors")
     return predictions

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ml.clustering import assign_clusters, fit_kmeans
-from shelfwise.ml.holdout import as_vectors, empty_if_untrainable, require_rows
+from shelfwise.ml.training import as_vectors, empty_if_untrainable, require_rows
 from shelfwise.session import small_table
 from shelfwise.sources.tables import read_complete_points
 from shelfwise.workspace import publishing, store
@@ -23,7 +23,12 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_if_untrainable(_ASSIGNMENTS)
 def kmeans_clusters(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, stop_distance: float = 0.001, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 2,
+    stop_distance: float = 0.001,
+    seed: int = 1,
 ) -> DataFrame:
     """Every point with its k-means cluster, that cluster's centre and the squared distance to it."""
     points = _vectors(spark, data_dir)
@@ -34,7 +39,9 @@ def kmeans_clusters(
 
 
 @empty_if_untrainable(_ASSIGNMENTS)
-def bisecting_clusters(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 4, seed: int = 1) -> DataFrame:
+def bisecting_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 4, seed: int = 1
+) -> DataFrame:
     """Every point with its cluster after splitting clusters in two until there are `k`."""
     points = _vectors(spark, data_dir)
     model = BisectingKMeans(k=k, seed=seed).fit(as_vectors(points))
@@ -44,7 +51,9 @@ def bisecting_clusters(spark: SparkSession, data_dir: str, output: str | None =
 
 
 @empty_if_untrainable(_COMPONENTS)
-def gaussian_mixture(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, seed: int = 1) -> DataFrame:
+def gaussian_mixture(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 2, seed: int = 1
+) -> DataFrame:
     """A mixture of Gaussians over the first three features; each point's memberships are stored."""
     points = as_vectors(_vectors(spark, data_dir).withColumn("features", F.slice("features", 1, 3)))
     model = GaussianMixture(k=k, seed=seed).fit(points)

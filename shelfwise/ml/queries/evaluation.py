@@ -15,7 +15,8 @@ from shelfwise.sources.tables import N_FEATURES, read_complete_points, read_tabl
 def binary_score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the fourth feature alone predicts the label, at every threshold."""
     points = read_table(spark, data_dir, "labeled_points").withColumn("score", F.get("features", 3))
-    return metrics.threshold_curves(points.where(is_finite("score") & F.col("label").isin(0, 1)), "score", F.col("label") == 1)
+    scored = points.where(is_finite("score") & F.col("label").isin(0, 1))
+    return metrics.threshold_curves(scored, "score", positive=F.col("label") == 1)
 
 
 def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

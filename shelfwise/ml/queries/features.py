@@ -12,10 +12,10 @@ from shelfwise.functions import not_null
 from shelfwise.functions.arrays import is_finite_vector, total
 from shelfwise.functions.numeric import finite_or_null
 from shelfwise.ml import decomposition, preprocessing
-from shelfwise.ml.holdout import as_vectors
 from shelfwise.ml.linalg import project
 from shelfwise.ml.neighbours import nearest_neighbours
 from shelfwise.ml.statistics import score_features
+from shelfwise.ml.training import as_vectors
 from shelfwise.sources.tables import EMBEDDING_SIZE, N_FEATURES, read_complete_points, read_table
 from shelfwise.workspace import publishing, store
 
@@ -23,11 +23,16 @@ from shelfwise.workspace import publishing, store
 def hashed_features(spark: SparkSession, data_dir: str, width: int = 2**18) -> DataFrame:
     """Each point's categories and weight as a sparse vector of fixed width, without a dictionary."""
     categories = ["segment", "hour_of_day", "observed"]
-    hasher = feature.FeatureHasher(numFeatures=width, inputCols=[*categories, "weight"], categoricalCols=categories, outputCol="hashed")
+    hasher = feature.FeatureHasher(
+        numFeatures=width, inputCols=[*categories, "weight"], categoricalCols=categories, outputCol="hashed"
+    )
     points = read_table(spark, data_dir, "labeled_points").withColumn("weight", F.nullifzero(finite_or_null("weight")))
     sparse = F.unwrap_udt("hashed")
     return hasher.transform(points).select(
-        "point_id", sparse["indices"].alias("slots"), sparse["values"].alias("amounts"), total(sparse["values"]).alias("total")
+        "point_id",
+        sparse["indices"].alias("slots"),
+        sparse["values"].alias("amounts"),
+        total(sparse["values"]).alias("total"),
     )
 
 
@@ -63,22 +68,31 @@ def feature_imputation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def category_design_matrix(
-    spark: SparkSession, data_dir: str, output: str | None = None, formula: str = "label ~ segment + hour_of_day + features"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    formula: str = "label ~ segment + hour_of_day + features",
 ) -> DataFrame:
     """The columns of a formula as one vector per complete point, with categories one-hot encoded."""
     columns = preprocessing.Formula.parse(formula)
-    points = read_complete_points(spark, data_dir).select("point_id", columns.label, *columns.terms).where(not_null(*columns.terms))
+    complete = read_complete_points(spark, data_dir).where(not_null(*columns.terms))
+    points = complete.select("point_id", columns.label, *columns.terms)
     with publishing(spark, output, "categories") as folder:
-        numberings = {name: store(preprocessing.fit_categories(points, name), folder, name) for name in columns.categories(points)}
+        numberings = {
+            name: store(preprocessing.fit_categories(points, name), folder, name) for name in columns.categories(points)
+        }
     encoded = [column for name in numberings for column in (f"{name}_index", name)]
-    return preprocessing.design_matrix(points, columns, numberings).select("point_id", *encoded, columns.label, "design")
+    designed = preprocessing.design_matrix(points, columns, numberings)
+    return designed.select("point_id", *encoded, columns.label, "design")
 
 
 def vector_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector normalised, weighted by position, cosine-transformed, expanded to cubics and crossed."""
     steps = [
         feature.Normalizer(p=1.0, inputCol="features", outputCol="unit_l1"),
-        feature.ElementwiseProduct(scalingVec=Vectors.dense(range(N_FEATURES)), inputCol="features", outputCol="weighted"),
+        feature.ElementwiseProduct(
+            scalingVec=Vectors.dense(range(N_FEATURES)), inputCol="features", outputCol="weighted"
+        ),
         feature.DCT(inputCol="features", outputCol="cosine"),
         feature.VectorSlicer(indices=[0, 1], inputCol="features", outputCol="first_two"),
         feature.PolynomialExpansion(degree=3, inputCol="first_two", outputCol="polynomial"),
@@ -120,11 +134,15 @@ def principal_components(spark: SparkSession, data_dir: str, output: str | None
     with publishing(spark, output, "principal-components") as folder:
         store(components.to_table(spark, "explained", "direction"), folder, "components")
     return points.where(F.lit(len(components.strengths) > 0)).select(
-        "point_id", project("features", components.directions).alias("projection"), F.lit(components.strengths).alias("explained")
+        "point_id",
+        project("features", components.directions).alias("projection"),
+        F.lit(components.strengths).alias("explained"),
     )
 
 
-def singular_value_decomposition(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
+def singular_value_decomposition(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5
+) -> DataFrame:
     """The leading singular values and right vectors of the embeddings; the left vectors are stored."""
     rows = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding", EMBEDDING_SIZE))
     singular = decomposition.fit_singular_vectors(rows, "embedding", EMBEDDING_SIZE, k)

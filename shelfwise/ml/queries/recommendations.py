@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
 from shelfwise.ml.factors import RatingJoins, factorize, recommend
-from shelfwise.ml.holdout import empty_if_untrainable
 from shelfwise.ml.ratings import RatingModel
+from shelfwise.ml.training import empty_if_untrainable
 from shelfwise.operators.topk import latest_per_key
 from shelfwise.sources.tables import read_table
 from shelfwise.workspace import materialize, publishing, store
@@ -37,8 +37,9 @@ def article_recommendations(spark: SparkSession, data_dir: str, output: str | No
         store(articles, folder, "article_factors")
         store(recommend(articles, users, k), folder, "readers_per_article")
         recommended = store(recommend(users, articles, k), folder, "articles_per_reader")
-    rated = joins.attach(ratings, users.toDF("user_id", "taste"), articles).select(*_PAIR, "rating", dot("taste", "factors").alias("fit"))
-    return rated.join(recommended, _PAIR, "full").select(*_PAIR, "rating", F.coalesce("score", "fit").alias("score"), "rank")
+    rated = joins.attach(ratings, users.toDF("user_id", "taste"), articles).withColumn("fit", dot("taste", "factors"))
+    pairs = rated.join(recommended, _PAIR, "full")
+    return pairs.select(*_PAIR, "rating", F.coalesce("score", "fit").alias("score"), "rank")
 
 
 @empty_if_untrainable("review_id bigint, user_id bigint, doc_id bigint, rating int, prediction double")

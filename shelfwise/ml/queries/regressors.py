@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_finite, is_positive
-from shelfwise.ml.holdout import Grid, as_vectors, empty_if_untrainable, fit_and_save, for_training, stack_by_model, train_and_test
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
-from shelfwise.ml.queries.classifiers import with_categories
+from shelfwise.ml.training import (
+    Grid,
+    as_vectors,
+    empty_if_untrainable,
+    fit_and_save,
+    for_training,
+    stack_by_model,
+    train_and_test,
+    with_categories,
+)
 from shelfwise.session import small_table
 from shelfwise.sources.tables import read_complete_points, read_table
 from shelfwise.workspace import materialize, publishing, store
@@ -54,17 +62,21 @@ def factorization_machines(spark: SparkSession, data_dir: str, output: str | Non
     }
     tasks, tests = {}, {}
     for name, (machine, usable, outcome) in problems.items():
-        train, tests[name] = train_and_test(points.where(usable).select("point_id", "features", F.col(outcome).cast("double").alias("actual")))
+        examples = points.where(usable).select("point_id", "features", F.col(outcome).cast("double").alias("actual"))
+        train, tests[name] = train_and_test(examples)
         tasks[name] = Pipeline(stages=[MinMaxScaler(inputCol="features", outputCol="scaled"), machine]), train
     with publishing(spark, output, "factorization-machines") as folder:
         models = fit_and_save(tasks, folder)
     classified, regressed = (
-        model.transform(tests[name]).select(F.lit(name).alias("model"), "point_id", "actual", "prediction") for name, model in models.items()
+        model.transform(tests[name]).select(F.lit(name).alias("model"), "point_id", "actual", "prediction")
+        for name, model in models.items()
     )
     return classified.union(regressed)
 
 
-@empty_if_untrainable("point_id bigint, target double, prediction double, penalty double, has_intercept boolean, l1_share double")
+@empty_if_untrainable(
+    "point_id bigint, target double, prediction double, penalty double, has_intercept boolean, l1_share double"
+)
 def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Held-out targets predicted by the best of twelve elastic-net settings, chosen on a validation split."""
     train, test = train_and_test(_with_target(spark, data_dir), tenths=9)
@@ -98,7 +110,12 @@ def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | No
 
 @empty_if_untrainable("term int, coefficient double, deviance double, null_deviance double")
 def generalized_linear_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, family: str = "gaussian", link: str = "identity", penalty: float = 0.3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    family: str = "gaussian",
+    link: str = "identity",
+    penalty: float = 0.3,
 ) -> DataFrame:
     """The coefficients and deviance of a ridge-penalised generalised linear model; term 0 is the intercept.
 
@@ -109,10 +126,14 @@ def generalized_linear_model(
     fit = model.summary
     # MLlib lists the intercept last.
     terms = [*range(1, model.numFeatures + 1), 0]
-    per_term = zip(terms, [*model.coefficients, model.intercept], fit.coefficientStandardErrors, fit.tValues, fit.pValues, strict=True)
-    report = small_table(spark, per_term, "term int, coefficient double, standard_error double, t_value double, p_value double").withColumns(
-        {"deviance": F.lit(fit.deviance), "null_deviance": F.lit(fit.nullDeviance), "aic": F.lit(fit.aic)}
+    coefficients = [*model.coefficients, model.intercept]
+    per_term = small_table(
+        spark,
+        zip(terms, coefficients, fit.coefficientStandardErrors, fit.tValues, fit.pValues, strict=True),
+        "term int, coefficient double, standard_error double, t_value double, p_value double",
     )
+    overall = {"deviance": fit.deviance, "null_deviance": fit.nullDeviance, "aic": fit.aic}
+    report = per_term.withColumns({name: F.lit(value) for name, value in overall.items()})
     with publishing(spark, output, "linear-model") as folder:
         model.save(f"{folder}/model")
         return store(report, folder, "report").select("term", "coefficient", "deviance", "null_deviance")
@@ -130,7 +151,11 @@ def survival_regression(spark: SparkSession, data_dir: str, output: str | None =
         model.save(f"{folder}/model")
     quantiles = vector_to_array(F.col("quantiles"))
     return model.transform(lifetimes).select(
-        "point_id", "prediction", quantiles[0].alias("q30"), quantiles[1].alias("q60"), F.lit(model.scale).alias("scale")
+        "point_id",
+        "prediction",
+        quantiles[0].alias("q30"),
+        quantiles[1].alias("q60"),
+        F.lit(model.scale).alias("scale"),
     )
 
 

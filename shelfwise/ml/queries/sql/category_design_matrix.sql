@@ -1,7 +1,8 @@
 WITH used AS (
     FROM {{complete_points}} WHERE segment IS NOT NULL AND hour_of_day IS NOT NULL
 ), numbered AS (
-    SELECT segment, (row_number() OVER (ORDER BY count(*) DESC, segment) - 1)::INT AS segment_index, count(*) OVER () AS k
+    SELECT segment, (row_number() OVER (ORDER BY count(*) DESC, segment) - 1)::INT AS segment_index,
+           count(*) OVER () AS k
     FROM used
     GROUP BY segment
 )

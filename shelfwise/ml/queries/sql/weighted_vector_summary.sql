@@ -1,5 +1,6 @@
 WITH weighted AS (
-    SELECT feature, x, weight AS w, sum(w * x) OVER (PARTITION BY feature) / sum(w) OVER (PARTITION BY feature) AS center
+    SELECT feature, x, weight AS w,
+           sum(w * x) OVER (PARTITION BY feature) / sum(w) OVER (PARTITION BY feature) AS center
     FROM {{feature_values}}
     WHERE isfinite(weight) AND weight > 0
 )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shelfwise.ml import topics
 from shelfwise.ml.bayes import NaiveBayes
 from shelfwise.ml.embeddings import article_vectors, learn_word_vectors
-from shelfwise.ml.holdout import Grid, empty_if_untrainable, for_training, is_training_row
 from shelfwise.ml.preprocessing import number_by_frequency
 from shelfwise.ml.similarity import similar_pairs
+from shelfwise.ml.training import Grid, empty_if_untrainable, for_training, is_training_row
 from shelfwise.operators.skew import salted_join
 from shelfwise.search.queries import index_articles, read_analyzer
 from shelfwise.session import use_all_cores
@@ -36,7 +36,9 @@ def tf_idf_weights(spark: SparkSession, data_dir: str, output: str | None = None
     with publishing(spark, output, "vocabulary") as folder:
         vocabulary = store(number_by_frequency(common, "term", "total_freq", "term_index"), folder, "vocabulary")
     weight = F.col("tf") * F.log((index.statistics().n_articles + 1) / (F.col("doc_freq") + 1))
-    return salted_join(index.postings, vocabulary, ["term"]).select("doc_id", "term", "term_index", "tf", weight.alias("weight"))
+    return salted_join(index.postings, vocabulary, ["term"]).select(
+        "doc_id", "term", "term_index", "tf", weight.alias("weight")
+    )
 
 
 def similar_article_pairs(spark: SparkSession, data_dir: str, max_distance: float = 0.6) -> DataFrame:

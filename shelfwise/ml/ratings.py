@@ -40,18 +40,20 @@ class RatingModel:
         joins = RatingJoins.of(ratings)
         users, articles = _fit_biases(ratings, joins)
         unexplained = F.col("rating") - F.col("baseline") - F.col("article_bias")
-        residuals = materialize(joins.attach(ratings, users, articles).select("user_id", "doc_id", unexplained.alias("rating")), "residuals")
+        explained = joins.attach(ratings, users, articles)
+        residuals = materialize(explained.select("user_id", "doc_id", unexplained.alias("rating")), "residuals")
         own_taste, factors = factorize(residuals, joins, rank, _FACTOR_PENALTY, iterations=5)
         own_taste = own_taste.withColumnRenamed("factors", "own")
         signals = _fit_signals(joins.attach(residuals, own_taste, factors), joins, rank)
-        implied = joins.attach(residuals, articles=signals).groupBy("user_id").agg(
-            _vector_sum("signal", rank, divisor=F.sqrt(F.count("*"))).alias("implied")
+        implied = (
+            joins.attach(residuals, articles=signals)
+            .groupBy("user_id")
+            .agg(_vector_sum("signal", rank, divisor=F.sqrt(F.count("*"))).alias("implied"))
         )
         taste = F.zip_with("own", "implied", lambda own, added: own + added).alias("taste")
-        return cls(
-            store(users.join(own_taste, "user_id").join(implied, "user_id").select("user_id", "baseline", taste), folder, "users"),
-            store(articles.join(factors, "doc_id").join(signals, "doc_id"), folder, "articles"),
-        )
+        users = users.join(own_taste, "user_id").join(implied, "user_id").select("user_id", "baseline", taste)
+        articles = articles.join(factors, "doc_id").join(signals, "doc_id")
+        return cls(store(users, folder, "users"), store(articles, folder, "articles"))
 
     def predict(self, pairs: DataFrame, lowest: float = 1, highest: float = 5) -> DataFrame:
         """Add a `prediction` within the rating scale to the rows whose user and article the model knows."""
@@ -69,7 +71,8 @@ def _fit_biases(ratings: DataFrame, joins: RatingJoins) -> tuple[DataFrame, Data
 
     with_baseline = ratings.withColumn("baseline", F.lit(mean))
     for _ in range(_BIAS_PASSES):
-        articles = with_baseline.groupBy("doc_id").agg(shrunk_mean(F.col("rating") - F.col("baseline")).alias("article_bias"))
+        article_bias = shrunk_mean(F.col("rating") - F.col("baseline"))
+        articles = with_baseline.groupBy("doc_id").agg(article_bias.alias("article_bias"))
         user_bias = shrunk_mean(F.col("rating") - mean - F.col("article_bias"))
         users = joins.attach(ratings, articles=articles).groupBy("user_id").agg((user_bias + mean).alias("baseline"))
         users = materialize(users, "user-biases")
@@ -79,14 +82,15 @@ def _fit_biases(ratings: DataFrame, joins: RatingJoins) -> tuple[DataFrame, Data
 
 def _fit_signals(fitted: DataFrame, joins: RatingJoins, rank: int) -> DataFrame:
     """One damped Newton step from zero for each article's signal, on the errors left by the factors."""
-    error = F.col("rating") - dot("own", "factors")
-    per_user = fitted.withColumn("error", error).groupBy("user_id").agg(
+    errors = fitted.withColumn("error", F.col("rating") - dot("own", "factors"))
+    per_user = errors.groupBy("user_id").agg(
         _vector_sum("factors", rank, weight=F.col("error"), divisor=F.sqrt(F.count("*"))).alias("pull"),
         # All of a user's articles move at once, so each counts the user's whole curvature.
         F.sum(dot("factors", "factors")).alias("curvature"),
     )
     signal = _vector_sum("pull", rank, divisor=F.sum("curvature") + _SIGNAL_SHRINKAGE).alias("signal")
-    return materialize(joins.attach(fitted.select("user_id", "doc_id"), per_user).groupBy("doc_id").agg(signal), "signals")
+    pulled = joins.attach(fitted.select("user_id", "doc_id"), per_user)
+    return materialize(pulled.groupBy("doc_id").agg(signal), "signals")
 
 
 def _vector_sum(vectors: str, size: int, divisor: Column, weight: Column | float = 1.0) -> Column:

@@ -29,11 +29,10 @@ _KOLMOGOROV_CRITICAL = 1.358
 def summarize_vectors(points: DataFrame, weight: str) -> DataFrame:
     """Per feature: its mean and unbiased variance under positive row weights, and its unweighted summary."""
     vectors = array_to_vector(F.col("features"))
+    weighted = Summarizer.metrics("mean", "variance").summary(vectors, F.col(weight))
+    plain = Summarizer.metrics("count", "mean", "numNonZeros", "min", "max", "normL1", "normL2").summary(vectors)
     # Grouping by a constant gives no row, instead of an error, for an empty table.
-    summary = points.groupBy(F.lit(True)).agg(
-        Summarizer.metrics("mean", "variance").summary(vectors, F.col(weight)).alias("weighted"),
-        Summarizer.metrics("count", "mean", "numNonZeros", "min", "max", "normL1", "normL2").summary(vectors).alias("plain"),
-    )
+    summary = points.groupBy(F.lit(True)).agg(weighted.alias("weighted"), plain.alias("plain"))
     metrics = {
         "weighted_mean": "weighted.mean",
         "weighted_variance": "weighted.variance",
@@ -88,13 +87,16 @@ def score_features(points: DataFrame, label: str) -> DataFrame:
     )
     n, feature = F.col("n"), Window.partitionBy("feature")
     overall_mean = F.sum(n * F.col("mean")).over(feature) / F.sum(n).over(feature)
-    between, within = F.try_divide(F.sum("between"), F.count("*") - 1), F.try_divide(F.sum("within"), F.sum(n) - F.count("*"))
+    between = F.try_divide(F.sum("between"), F.count("*") - 1)
+    within = F.try_divide(F.sum("within"), F.sum(n) - F.count("*"))
     anova = (
         classes.withColumn("between", n * (F.col("mean") - overall_mean) ** 2)
         .groupBy("feature")
         .agg(F.try_divide(between, within).alias("f_value"))
     )
-    spread = entries.groupBy("feature").agg(F.var_samp("x").alias("variance"), F.count_distinct("x").alias("distinct_values"))
+    spread = entries.groupBy("feature").agg(
+        F.var_samp("x").alias("variance"), F.count_distinct("x").alias("distinct_values")
+    )
     return spread.join(anova, "feature")
 
 
@@ -116,7 +118,8 @@ def _chi_square_statistics(frame: DataFrame, feature: str, label: str) -> DataFr
     cells = frame.where(not_null(feature, label)).groupBy(feature, label).count()
     cells = materialize(cells, "contingency")
     classes = cells.groupBy(label).agg(F.sum("count").alias("in_class"))
-    n, n_values, n_classes = cells.agg(F.zeroifnull(F.sum("count")), F.count_distinct(feature), F.count_distinct(label)).first()
+    sizes = cells.agg(F.zeroifnull(F.sum("count")), F.count_distinct(feature), F.count_distinct(label))
+    n, n_values, n_classes = sizes.first()
     in_value, class_share = F.col("in_value"), F.col("in_class") / n
     expected, even_share = in_value * class_share, n / max(n_values, 1)
     # A cell without rows adds exactly its expected count.

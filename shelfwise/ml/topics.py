@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.ml.holdout import require_rows
+from shelfwise.ml.training import require_rows
 from shelfwise.session import small_table
 
 # The model has a weight per topic and term and travels with every task, so its width is fixed.

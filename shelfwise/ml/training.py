@@ -1,4 +1,4 @@
-"""Training several MLlib models on part of a table and scoring the rest."""
+"""Training MLlib models on part of a table, trying settings, and scoring the rest."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +81,12 @@ def train_and_test(points: DataFrame, tenths: int = 7) -> tuple[DataFrame, DataF
     return for_training(vectors.where(trains)), vectors.where(~trains)
 
 
+def with_categories(tree: Estimator, max_values: int = 4) -> Pipeline:
+    """A tree learner that takes features with few distinct values as categories instead of numbers."""
+    indexer = VectorIndexer(maxCategories=max_values, inputCol="features", outputCol="indexed", handleInvalid="keep")
+    return Pipeline(stages=[indexer, tree.setFeaturesCol("indexed")])
+
+
 def fit_and_save(tasks: Mapping[str, tuple[Estimator, DataFrame]], folder: str) -> dict[str, Model]:
     """Fit each named estimator on its rows and save it as `folder`/models/NAME.
 

@@ -71,7 +71,11 @@ def asof_join(
     searches = list(dict.fromkeys(side for match in matches.values() for side in match.one_sided))
     copies = sorted({search.visible_copy for search in searches})
     offers = right.where(not_null(*by, on)).select(
-        *by, on, F.col(right_id).alias("_id"), F.col(value or right_id).alias("_value"), F.explode(F.lit(copies)).alias("_place")
+        *by,
+        on,
+        F.col(right_id).alias("_id"),
+        F.col(value or right_id).alias("_value"),
+        F.explode(F.lit(copies)).alias("_place"),
     )
     probes = left.withColumns({"_id": F.col(left_id), "_place": F.lit(_LEFT)})
     timeline = probes.unionByName(offers, allowMissingColumns=True)

@@ -73,9 +73,9 @@ def decimal_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quotient_to_four_places(dividend: Column, divisor: Column) -> Column:
-    """Divide two-place decimals and round once, halves away from zero.
+    """Divide two-place decimals with a single rounding, halves away from zero.
 
-    Spark rounds a decimal quotient to fit its type, and rounding that again can be off by one. Removing
+    A decimal quotient is rounded to fit its type, and rounding that again can be off by one. Removing
     the remainder beyond the fifth place first makes the division exact.
     """
     remainder = dividend % (divisor * F.lit("0.00001").cast("decimal(5,5)"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
 from shelfwise.functions.temporal import in_years
+from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import top_per_group
 from shelfwise.plans.sales.star import Star, revenue, ship_month
 from shelfwise.workspace import materialize
@@ -50,7 +51,8 @@ def volatile_demand_months(spark: SparkSession, data_dir: str) -> DataFrame:
         "next_mean": F.lead("mean_quantity").over(months),
         "next_variation": F.lead("variation").over(months),
     }
-    return volatile.withColumns(following).where(F.col("next_month") == F.add_months("month_start", 1)).drop("next_month")
+    consecutive = F.col("next_month") == F.add_months("month_start", 1)
+    return volatile.withColumns(following).where(consecutive).drop("next_month")
 
 
 def monthly_sales_deviation(spark: SparkSession, data_dir: str, year: int = 1999) -> DataFrame:
@@ -85,10 +87,15 @@ def best_and_worst_parts(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     )
 
     def leaders(side: str, order: Column) -> DataFrame:
-        first_k = means.select(order.alias("order"), "p_partkey", "p_name", "mean").orderBy("order", "p_partkey").limit(k)
-        ranked = first_k.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("parts")).select(F.posexplode("parts"))
-        return ranked.select(F.col("pos") + 1, "col.p_partkey", "col.p_name", "col.mean").toDF(
-            "rank", f"{side}_partkey", f"{side}_name", f"{side}_mean"
+        first_k = means.orderBy(order, "p_partkey").limit(k)
+        listed = first_k.agg(
+            F.sort_array(F.collect_list(F.struct(order, "p_partkey", "p_name", "mean"))).alias("parts")
+        )
+        return listed.select(F.posexplode("parts").alias("at", "part")).select(
+            (F.col("at") + 1).alias("rank"),
+            F.col("part.p_partkey").alias(f"{side}_partkey"),
+            F.col("part.p_name").alias(f"{side}_name"),
+            F.col("part.mean").alias(f"{side}_mean"),
         )
 
     return leaders("best", -F.round("mean", 8)).join(leaders("worst", F.round("mean", 8)), "rank")

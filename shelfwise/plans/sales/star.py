@@ -89,7 +89,9 @@ class Star:
     def join_lines(self, lines: DataFrame, how: str = "inner", **lookups: DataFrame) -> DataFrame:
         """Join order lines to each lookup in turn, on the key that names it, spreading hot keys."""
         for key, lookup in lookups.items():
-            lines = salted_join(lines, lookup, [key], how, keys_from=self.lines(), spread_by=["l_orderkey", "l_extendedprice"])
+            lines = salted_join(
+                lines, lookup, [key], how, keys_from=self.lines(), spread_by=["l_orderkey", "l_extendedprice"]
+            )
         return lines
 
     def join_orders(self, orders: DataFrame, customers: DataFrame) -> DataFrame:

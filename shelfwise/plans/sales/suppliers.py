@@ -60,7 +60,9 @@ def important_stock_parts(spark: SparkSession, data_dir: str, share: float = 0.0
         .agg(F.sum(F.col("cost") * F.col("stock")).alias("stock_value"))
     )
     thresholds = per_part.groupBy("n_name").agg((F.sum("stock_value") * share).alias("threshold"))
-    compared = salted_join(per_part, thresholds, ["n_name"], keys_from=star.suppliers_with_nation(), spread_by=["l_partkey"])
+    compared = salted_join(
+        per_part, thresholds, ["n_name"], keys_from=star.suppliers_with_nation(), spread_by=["l_partkey"]
+    )
     return compared.where(F.col("stock_value") > F.col("threshold")).drop("threshold")
 
 

@@ -52,7 +52,8 @@ def build_session(
     else:
         sizing = {"spark.master": master, "spark.cores.max": cores, "spark.executor.memory": memory, **CLUSTER_SETTINGS}
     given = {key: str(value) for key, value in sizing.items() if value}
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **given, **(settings or {})}).getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **given, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -30,7 +30,8 @@ def attribute_reviews(
     slot = time_slot("ts", within)
     # The time slot in the join key splits a busy pair, and spares each row a scan of the pair's history.
     left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, slot.alias("slot"))
-    right = views.where(can_match).select("msg_id", *_PAIR, "ts", EVENT_TIME, F.explode(F.array(slot, slot + 1)).alias("slot"))
+    this_and_next = F.explode(F.array(slot, slot + 1)).alias("slot")
+    right = views.where(can_match).select("msg_id", *_PAIR, "ts", EVENT_TIME, this_and_next)
     right = right.toDF(*(f"view_{name}" for name in right.columns))
 
     reviewed, viewed = F.col(EVENT_TIME), F.col(f"view_{EVENT_TIME}")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.streaming.jobs import Folders, TableJob
 
 
-def append_once(messages: DataFrame, key: str, message_id: str, table: str, folders: Folders, salts: int = 64) -> TableJob:
+def append_once(
+    messages: DataFrame, key: str, message_id: str, table: str, folders: Folders, salts: int = 64
+) -> TableJob:
     """Append one message per `key` to a named table, however far apart its copies arrive.
 
     The table's files are kept at the job's output with a commit log, so readers see whole batches only and

@@ -48,7 +48,9 @@ def _pool_days(daily: DataFrame) -> DataFrame:
     shift = F.try_divide(F.sum(n * offset).over(to_date), total)
     squares = F.sum(F.col("squares") + n * offset**2).over(to_date) - total * shift**2
     pooled = F.struct(
-        total.alias("n"), (F.col("origin") + shift).alias("mean"), F.try_divide(squares, total * (total - 1.0)).alias("error")
+        total.alias("n"),
+        (F.col("origin") + shift).alias("mean"),
+        F.try_divide(squares, total * (total - 1.0)).alias("error"),
     )
     return days.select("day", "group", pooled.alias("pooled"))
 
@@ -58,8 +60,10 @@ def _test_to_date(daily: DataFrame) -> DataFrame:
     control, test = F.col("control"), F.col("test")
     error = F.nullifzero(control["error"] + test["error"])
     t = (test["mean"] - control["mean"]) / F.sqrt(error)
-    freedom = F.try_divide(error**2, sum(F.try_divide(group["error"] ** 2, group["n"] - 1) for group in (control, test)))
-    tested = _pool_days(daily).groupBy("day").agg(*groups).select(
+    uncertainty = sum(F.try_divide(group["error"] ** 2, group["n"] - 1) for group in (control, test))
+    freedom = F.try_divide(error**2, uncertainty)
+    side_by_side = _pool_days(daily).groupBy("day").agg(*groups)
+    tested = side_by_side.select(
         "day",
         control["n"].alias("n_control"),
         control["mean"].alias("mean_control"),

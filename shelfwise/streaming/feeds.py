@@ -1,8 +1,9 @@
-"""Feeding a stored table to a streaming job in the order in which it arrived, as for a backfill."""
+"""Feeding streaming jobs: live from folders that receive new files, or by replaying stored tables."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from shelfwise.functions.temporal import epoch_micros
 from shelfwise.sources import filesystem
-from shelfwise.streaming.jobs import StreamJob
+from shelfwise.sources.tables import SCHEMAS, read_table
+from shelfwise.streaming.jobs import Folders, StreamJob
 from shelfwise.workspace import new_folder
 
 _PART = "delivery"
@@ -74,3 +76,51 @@ def run_replay(job: StreamJob, *sources: Replay) -> DataFrame:
 
 def _deliver_all(sources: tuple[Replay, ...]) -> bool:
     return sum(source.deliver() for source in sources) > 0
+
+
+@dataclass(frozen=True)
+class LiveFeed:
+    """Follows the table folders under `data_dir`, whose files must appear in order of arrival.
+
+    With `every`, such as "10 seconds", a job runs until it is stopped; without it, until it has caught up.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    folders: Folders
+    every: str | None = None
+
+    def stream(self, table: str, *columns: str, cut: Callable[[DataFrame], Replay] | None = None) -> DataFrame:
+        """Some columns of a table's new files. `cut` concerns replays only."""
+        return watch_folder(self.spark, f"{self.data_dir}/{table}.parquet", SCHEMAS[table]).select(*columns)
+
+    def run(self, job: StreamJob) -> DataFrame:
+        job.start(self.every).awaitTermination()
+        return job.results()
+
+
+@dataclass(frozen=True)
+class ReplayFeed:
+    """Replays the tables under `data_dir` from their beginning, as for a backfill."""
+
+    spark: SparkSession
+    data_dir: str
+    folders: Folders
+    _replays: list[Replay] = field(default_factory=list)
+
+    def stream(self, table: str, *columns: str, cut: Callable[[DataFrame], Replay] | None = None) -> DataFrame:
+        """Some columns of a table, in the deliveries that `cut` makes; by default, in order of arrival."""
+        replay = (cut or Replay.by_arrival)(read_table(self.spark, self.data_dir, table).select(*columns))
+        self._replays.append(replay)
+        return replay.stream()
+
+    def run(self, job: StreamJob) -> DataFrame:
+        return run_replay(job, *self._replays)
+
+
+Feed = LiveFeed | ReplayFeed
+
+
+def replay_feed(spark: SparkSession, data_dir: str) -> ReplayFeed:
+    """A replay whose checkpoint and output are in scratch space."""
+    return ReplayFeed(spark, data_dir, Folders.scratch(spark, "stream"))

@@ -93,10 +93,15 @@ def online_regression(points: DataFrame, outcomes: Mapping[str, Outcome], size:
             updated = {name: _absorb(batch, outcomes[name], *model) for name, model in saved_models().items()}
             log.append(as_table(updated), batch_id)
 
-    return StreamJob(spark, folders, points.writeStream.foreachBatch(update), lambda: as_table(saved_models()).drop("curvature"))
+    def results() -> DataFrame:
+        return as_table(saved_models()).drop("curvature")
 
+    return StreamJob(spark, folders, points.writeStream.foreachBatch(update), results)
 
-def _absorb(batch: DataFrame, outcome: Outcome, start: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _absorb(
+    batch: DataFrame, outcome: Outcome, start: np.ndarray, curvature: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Newton steps on the batch's loss plus the remembered one; a linear model needs just one."""
     examples = batch.select("features", outcome.value.cast("double")).dropna()
     weights = start

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.search.analyzer import Analyzer
-from shelfwise.search.index import LENGTHS_SCHEMA, PACKED_SCHEMA, InvertedIndex, build_index, pack_postings, unpack_postings
+from shelfwise.search.index import (
+    LENGTHS_SCHEMA,
+    PACKED_SCHEMA,
+    InvertedIndex,
+    build_index,
+    pack_postings,
+    unpack_postings,
+)
 from shelfwise.session import small_table
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob

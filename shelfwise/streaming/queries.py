@@ -1,4 +1,9 @@
-"""The streaming jobs run over the stored tables, replayed in arrival order with a restart between batches."""
+"""The streaming jobs, bound to the input tables.
+
+Given a `LiveFeed`, a query follows the table folders and resumes from its checkpoint. Without a feed, it
+replays the stored tables in arrival order, with a restart between batches. Either way it returns all the
+results so far.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +16,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import is_finite_vector
 from shelfwise.functions.numeric import finite_or_null, is_measurement
-from shelfwise.ml.holdout import is_training_row
+from shelfwise.ml.training import is_training_row
 from shelfwise.search.queries import read_analyzer
 from shelfwise.session import small_table
 from shelfwise.sources.tables import N_FEATURES, read_complete_points, read_table
@@ -21,177 +27,202 @@ from shelfwise.streaming.aggregates import Windows, publish_updates
 from shelfwise.streaming.attribution import attribute_reviews
 from shelfwise.streaming.dedup import append_once
 from shelfwise.streaming.experiments import running_welch_test
-from shelfwise.streaming.jobs import Folders
+from shelfwise.streaming.feeds import Feed, Replay, replay_feed
 from shelfwise.streaming.learning import Outcome, online_kmeans, online_regression
 from shelfwise.streaming.live_index import LiveIndex
 from shelfwise.streaming.monitoring import read_progress, recording_progress
-from shelfwise.streaming.replay import Replay, run_replay
 from shelfwise.streaming.sessions import track_sessions
 from shelfwise.streaming.silence import alert_on_silence
 from shelfwise.warehouse.catalog import Namespace
 
 _DASHBOARD_REFRESH = timedelta(seconds=2)
-_TRAINING_BATCHES = 5
-
+_INITIAL_WORD_COUNTS = {"hello": 1, "world": 1}
 
-def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Replay:
-    return Replay.by_arrival(read_table(spark, data_dir, table).select("arrived_at", *columns))
 
-
-def stream_word_count_recoverable(spark: SparkSession, data_dir: str, excluded: Sequence[str] = ("a", "b", "c")) -> DataFrame:
+def stream_word_count_recoverable(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, excluded: Sequence[str] = ("a", "b", "c")
+) -> DataFrame:
     """Word counts of the review stream that survive restarts, with a tally of the excluded words."""
-    reviews = _replay(spark, data_dir, "reviews", "text")
-    return run_replay(words.count_words(reviews.stream(), Folders.scratch(spark, "word-counts"), excluded), reviews)
+    feed = feed or replay_feed(spark, data_dir)
+    return feed.run(words.count_words(feed.stream("reviews", "arrived_at", "text"), feed.folders, excluded))
 
 
-def stream_word_count_seeded(spark: SparkSession, data_dir: str, initial: Mapping[str, int] | None = None) -> DataFrame:
+def stream_word_count_seeded(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, initial: Mapping[str, int] = _INITIAL_WORD_COUNTS
+) -> DataFrame:
     """A running count per word of the review stream, starting from given counts."""
-    reviews = _replay(spark, data_dir, "reviews", "text")
-    seeds = small_table(spark, ({"hello": 1, "world": 1} if initial is None else initial).items(), "word string, count bigint")
-    return run_replay(words.running_word_counts(reviews.stream(), seeds, Folders.scratch(spark, "running-counts")), reviews)
+    feed = feed or replay_feed(spark, data_dir)
+    seeds = small_table(spark, initial.items(), "word string, count bigint")
+    return feed.run(words.running_word_counts(feed.stream("reviews", "arrived_at", "text"), seeds, feed.folders))
 
 
-def stream_word_windows(spark: SparkSession, data_dir: str, seconds: float = 10, slide_seconds: float = 5) -> DataFrame:
+def stream_word_windows(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, seconds: float = 10, slide_seconds: float = 5
+) -> DataFrame:
     """Word counts of the review stream in sliding windows of event time."""
+    feed = feed or replay_feed(spark, data_dir)
     windows = Windows(timedelta(seconds=seconds), timedelta(seconds=slide_seconds))
-    reviews = _replay(spark, data_dir, "reviews", "ts", "text")
-    return run_replay(words.windowed_word_counts(reviews.stream(), windows, Folders.scratch(spark, "word-windows")), reviews)
+    reviews = feed.stream("reviews", "arrived_at", "ts", "text")
+    return feed.run(words.windowed_word_counts(reviews, windows, feed.folders))
 
 
-def stream_word_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_sessions(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The bursts of each word in the review stream, closed by ten seconds of silence."""
-    reviews = _replay(spark, data_dir, "reviews", "ts", "text")
-    job = words.word_sessions(reviews.stream(), timedelta(seconds=10), Folders.scratch(spark, "word-sessions"))
-    return run_replay(job, reviews)
+    feed = feed or replay_feed(spark, data_dir)
+    reviews = feed.stream("reviews", "arrived_at", "ts", "text")
+    return feed.run(words.word_sessions(reviews, timedelta(seconds=10), feed.folders))
 
 
-def stream_happiest_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_happiest_words(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The five most positive words of the review stream, every five seconds."""
-    reviews, lexicon = _replay(spark, data_dir, "reviews", "text"), read_table(spark, data_dir, "lexicon")
-    job = words.happiest_words(reviews.stream(), lexicon, timedelta(seconds=5), 5, Folders.scratch(spark, "happiest-words"))
-    return run_replay(job, reviews)
+    feed = feed or replay_feed(spark, data_dir)
+    reviews, lexicon = feed.stream("reviews", "arrived_at", "text"), read_table(spark, data_dir, "lexicon")
+    return feed.run(words.happiest_words(reviews, lexicon, timedelta(seconds=5), 5, feed.folders))
 
 
 def stream_log_grep(
-    spark: SparkSession, data_dir: str, needle: str = "the", on_row: Callable[[Row], None] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed | None = None,
+    needle: str = "the",
+    on_row: Callable[[Row], None] | None = None,
 ) -> DataFrame:
     """Per minute, the access log lines and reviews that hold a string; `on_row` is handed every update."""
-    log, reviews = _replay(spark, data_dir, "access_log", "line"), _replay(spark, data_dir, "reviews", "text")
-    sources = {"log_lines": log.stream().withColumnRenamed("line", "text"), "review_lines": reviews.stream()}
-    return run_replay(words.count_matching_lines(sources, needle, Folders.scratch(spark, "grep"), on_row), log, reviews)
+    feed = feed or replay_feed(spark, data_dir)
+    sources = {
+        "log_lines": feed.stream("access_log", "arrived_at", "line").withColumnRenamed("line", "text"),
+        "review_lines": feed.stream("reviews", "arrived_at", "text"),
+    }
+    return feed.run(words.count_matching_lines(sources, needle, feed.folders, on_row))
 
 
-def stream_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_counts(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Views per page over the last ten seconds, every two seconds."""
-    views, windows = _replay(spark, data_dir, "page_views", "url"), Windows(timedelta(seconds=10), _DASHBOARD_REFRESH)
-    return run_replay(clicks.page_counts(views.stream(), windows, Folders.scratch(spark, "page-counts")), views)
+    feed = feed or replay_feed(spark, data_dir)
+    windows = Windows(timedelta(seconds=10), _DASHBOARD_REFRESH)
+    return feed.run(clicks.page_counts(feed.stream("page_views", "arrived_at", "url"), windows, feed.folders))
 
 
-def stream_error_rate_by_zip(spark: SparkSession, data_dir: str, alert_above: float = 0.05) -> DataFrame:
+def stream_error_rate_by_zip(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, alert_above: float = 0.05
+) -> DataFrame:
     """The share of failed views per zip code over the last thirty seconds, with an alert on high rates."""
-    views = _replay(spark, data_dir, "page_views", "zip_code", "status")
+    feed = feed or replay_feed(spark, data_dir)
+    views = feed.stream("page_views", "arrived_at", "zip_code", "status")
     windows = Windows(timedelta(seconds=30), _DASHBOARD_REFRESH)
-    return run_replay(clicks.error_rates(views.stream(), windows, alert_above, Folders.scratch(spark, "error-rates")), views)
+    return feed.run(clicks.error_rates(views, windows, alert_above, feed.folders))
 
 
-def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_active_users(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The distinct users of the last fifteen seconds, and how many of them have an account."""
-    views, readers = _replay(spark, data_dir, "page_views", "user_id"), read_table(spark, data_dir, "readers")
+    feed = feed or replay_feed(spark, data_dir)
+    views, readers = feed.stream("page_views", "arrived_at", "user_id"), read_table(spark, data_dir, "readers")
     windows = Windows(timedelta(seconds=15), _DASHBOARD_REFRESH)
-    return run_replay(clicks.active_users(views.stream(), readers, windows, Folders.scratch(spark, "active-users")), views)
+    return feed.run(clicks.active_users(views, readers, windows, feed.folders))
 
 
-def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watermark_counts(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Views per ten minutes of event time, waiting ten minutes for late ones."""
-    views, ten_minutes = _replay(spark, data_dir, "page_views", "ts"), timedelta(minutes=10)
-    job = clicks.view_counts(views.stream(), Windows(ten_minutes), ten_minutes, Folders.scratch(spark, "view-counts"))
-    return run_replay(job, views)
+    feed = feed or replay_feed(spark, data_dir)
+    views, ten_minutes = feed.stream("page_views", "arrived_at", "ts"), timedelta(minutes=10)
+    return feed.run(clicks.view_counts(views, Windows(ten_minutes), ten_minutes, feed.folders))
 
 
-def stream_dedup_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_to_table(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, database: str | None = None
+) -> DataFrame:
     """A table with each page view exactly once, filled from a stream that redelivers some."""
-    views = _replay(spark, data_dir, "page_views", "view_id", "msg_id", "ts", "user_id", "doc_id", "url", "status")
-    table, folders = Namespace.open(spark).table("unique_views"), Folders.scratch(spark, "unique-views")
-    return run_replay(append_once(views.stream().drop("arrived_at"), "view_id", "msg_id", table, folders), views)
+    feed = feed or replay_feed(spark, data_dir)
+    views = feed.stream("page_views", "arrived_at", "view_id", "msg_id", "ts", "user_id", "doc_id", "url", "status")
+    table = Namespace.open(spark, database).table("unique_views")
+    return feed.run(append_once(views.drop("arrived_at"), "view_id", "msg_id", table, feed.folders))
 
 
-def stream_view_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_review_join(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Each review with its reader's views of the article in the ten minutes before it."""
-    reviews = _replay(spark, data_dir, "reviews", "review_id", "ts", "user_id", "doc_id")
-    views = _replay(spark, data_dir, "page_views", "msg_id", "ts", "user_id", "doc_id")
-    job = attribute_reviews(
-        reviews.stream(), views.stream(), timedelta(minutes=10), timedelta(hours=1), Folders.scratch(spark, "attribution")
-    )
-    return run_replay(job, reviews, views)
+    feed = feed or replay_feed(spark, data_dir)
+    reviews = feed.stream("reviews", "arrived_at", "review_id", "ts", "user_id", "doc_id")
+    views = feed.stream("page_views", "arrived_at", "msg_id", "ts", "user_id", "doc_id")
+    return feed.run(attribute_reviews(reviews, views, timedelta(minutes=10), timedelta(hours=1), feed.folders))
 
 
-def stream_reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reader_sessions(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """A summary of each reader's session, emitted once they have been idle for ten seconds."""
-    views = _replay(spark, data_dir, "page_views", "ts", "user_id", "doc_id")
-    return run_replay(track_sessions(views.stream(), timedelta(seconds=10), Folders.scratch(spark, "sessions")), views)
+    feed = feed or replay_feed(spark, data_dir)
+    views = feed.stream("page_views", "arrived_at", "ts", "user_id", "doc_id")
+    return feed.run(track_sessions(views, timedelta(seconds=10), feed.folders))
 
 
-def stream_silent_zip_codes(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+def stream_silent_zip_codes(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, minutes: int = 30
+) -> DataFrame:
     """An alert for every time a zip code sent no view for too long, which may mean a regional outage."""
-    views = _replay(spark, data_dir, "page_views", "zip_code")
-    job = alert_on_silence(views.stream(), "zip_code", timedelta(minutes=minutes), Folders.scratch(spark, "silence"))
-    return run_replay(job, views)
+    feed = feed or replay_feed(spark, data_dir)
+    views = feed.stream("page_views", "arrived_at", "zip_code")
+    return feed.run(alert_on_silence(views, "zip_code", timedelta(minutes=minutes), feed.folders))
 
 
-def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_update(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """The postings of the collection after following its stream of changes."""
-    changes = Replay.by_arrival(read_table(spark, data_dir, "article_changes"))
-    index = LiveIndex(spark, Folders.scratch(spark, "live-index"), read_analyzer(spark, data_dir))
+    feed = feed or replay_feed(spark, data_dir)
+    index = LiveIndex(spark, feed.folders, read_analyzer(spark, data_dir))
     index.start_from(read_table(spark, data_dir, "articles"))
-    return run_replay(index.follow(changes.stream()), changes)
+    return feed.run(index.follow(feed.stream("article_changes", "*")))
 
 
-def stream_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ab_test(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Whether time on page differs between the experiment groups, as of the end of each day."""
-    views = _replay(spark, data_dir, "page_views", "in_test", "dwell")
+    feed = feed or replay_feed(spark, data_dir)
     observations = (
-        views.stream()
+        feed.stream("page_views", "arrived_at", "in_test", "dwell")
         .where(F.col("in_test").isNotNull() & is_measurement("dwell"))
         .select(F.col("arrived_at").cast("date").alias("day"), "in_test", F.col("dwell").alias("value"))
     )
-    return run_replay(running_welch_test(observations, Folders.scratch(spark, "ab-test")), views)
+    return feed.run(running_welch_test(observations, feed.folders))
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input and state figures of a running count per reader that receives one day per batch."""
-    arrivals = read_table(spark, data_dir, "page_views").select("arrived_at", "user_id")
-    views = Replay(arrivals, F.unix_date(F.col("arrived_at").cast("date")))
-    name, folders = f"views_per_reader_{uuid.uuid4().hex}", Folders.scratch(spark, "views-per-reader")
-    job = publish_updates(views.stream().groupBy("user_id").count(), ["user_id"], folders)
-    progress = f"{folders.output}-progress"
+def stream_progress_report(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
+    """The input and state figures of every batch of a running count per reader; a replay has a batch per day."""
+    feed = feed or replay_feed(spark, data_dir)
+    day_no = F.unix_date(F.col("arrived_at").cast("date"))
+    views = feed.stream("page_views", "arrived_at", "user_id", cut=lambda table: Replay(table, day_no))
+    job = publish_updates(views.groupBy("user_id").count(), ["user_id"], feed.folders)
+    name, progress = f"views_per_reader_{uuid.uuid4().hex}", f"{feed.folders.output}/progress"
     with recording_progress(spark, name, progress):
-        run_replay(replace(job, writer=job.writer.queryName(name)), views)
+        feed.run(replace(job, writer=job.writer.queryName(name)))
     return read_progress(spark, progress)
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def _point_stream(feed: Feed, *columns: str) -> DataFrame:
+    """The complete labelled points; a replay delivers them in five batches by id."""
+    by_id = functools.partial(Replay.in_order, position=F.col("point_id"), deliveries=5)
+    points = feed.stream("labeled_points", "point_id", "features", *columns, cut=by_id)
+    return points.where(is_finite_vector("features", N_FEATURES))
+
+
+def stream_kmeans(spark: SparkSession, data_dir: str, feed: Feed | None = None, k: int = 2) -> DataFrame:
     """Cluster centres of the feature vectors, updated batch by batch."""
-    vectors = read_complete_points(spark, data_dir).select("point_id", "features")
-    points = Replay.in_order(vectors, F.col("point_id"), _TRAINING_BATCHES)
-    return run_replay(online_kmeans(points.stream(), k, N_FEATURES, Folders.scratch(spark, "online-kmeans")), points)
+    feed = feed or replay_feed(spark, data_dir)
+    return feed.run(online_kmeans(_point_stream(feed), k, N_FEATURES, feed.folders))
 
 
-def stream_online_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_regression(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Predictions for held-out points by a linear and a logistic model that were trained batch by batch."""
-    points = read_complete_points(spark, data_dir).select("point_id", "features", "target", "label")
+    feed = feed or replay_feed(spark, data_dir)
     outcomes = {
         "linear": Outcome(finite_or_null("target")),
         "logistic": Outcome(F.when(F.col("label").isin(0, 1), F.col("label").cast("double")), logistic=True),
     }
-    training = Replay.in_order(points.where(is_training_row("point_id")), F.col("point_id"), _TRAINING_BATCHES)
-    job = online_regression(training.stream(), outcomes, N_FEATURES, Folders.scratch(spark, "online-regression"))
+    training = _point_stream(feed, "target", "label").where(is_training_row("point_id"))
+    models = feed.run(online_regression(training, outcomes, N_FEATURES, feed.folders)).collect()
+    held_out = read_complete_points(spark, data_dir).where(~is_training_row("point_id"))
     predictions = [
-        points.where(~is_training_row("point_id") & outcomes[name].value.isNotNull()).select(
+        held_out.where(outcomes[name].value.isNotNull()).select(
             F.lit(name).alias("model"),
             "point_id",
             outcomes[name].value.alias("actual"),
             outcomes[name].predict(weights).alias("prediction"),
         )
-        for name, weights in run_replay(job, training).collect()
+        for name, weights in models
     ]
     return functools.reduce(DataFrame.union, predictions)

@@ -62,13 +62,16 @@ def _pieces(views: DataFrame, gap: timedelta) -> DataFrame:
 def _merge_into_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """One row per session and article, each with the first and last arrival of the whole session."""
     slotted = pieces.withColumn("slot", time_slot("last_arrival", gap))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("first_arrival").alias("from"), F.max("last_arrival").alias("to"))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("first_arrival").alias("from"), F.max("last_arrival").alias("to")
+    )
     session = Window.partitionBy("user_id", "session_no")
     spans = number_sessions(slots, ["user_id"], "from", "to", gap).select(
         "user_id", "slot", F.min("from").over(session).alias("from"), F.max("to").over(session).alias("to")
     )
     located = salted_join(slotted, spans, ["user_id", "slot"])
-    return located.groupBy("user_id", "from", "doc_id").agg(*_span("from", "to", "n_events", "first_ts", "last_ts")).drop("from")
+    measures = _span("from", "to", "n_events", "first_ts", "last_ts")
+    return located.groupBy("user_id", "from", "doc_id").agg(*measures).drop("from")
 
 
 def _summarize(per_article: DataFrame) -> DataFrame:

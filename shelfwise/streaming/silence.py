@@ -53,7 +53,9 @@ def alert_on_silence(events: DataFrame, key: str, limit: timedelta, folders: Fol
         if state is not None:
             # The timeouts that the last batch made due will only fire with the next one.
             watched = state.select("key.*", "value.groupState.second")
-            raised = raised.union(watched.where(F.col("second") + limit_seconds < watched.agg(F.max("second")).scalar()))
+            raised = raised.union(
+                watched.where(F.col("second") + limit_seconds < watched.agg(F.max("second")).scalar())
+            )
         return raised.select(key, slot_start("second", _SECOND).alias("silent_since"))
 
     return StreamJob(spark, folders, alerts.writeStream.foreachBatch(log.append), results)

@@ -23,8 +23,8 @@ from shelfwise.streaming.aggregates import (
     unpack_window,
     with_event_time,
 )
+from shelfwise.streaming.feeds import watch_folder
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob
-from shelfwise.streaming.replay import watch_folder
 
 
 def _with_words(lines: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def partition_overwrite(spark: SparkSession, data_dir: str, database: str | None
     if days:
         table.replace_days(views.where(F.col("day") >= min(days[-2:])))
         table.drop_day(days[0])
-    return table.read().groupBy("day").agg(
+    stored = table.read()
+    return stored.groupBy("day").agg(
         F.count("*").alias("n_rows"), F.count_if("late").alias("late_rows"), F.count_distinct("user_id").alias("users")
     )
 

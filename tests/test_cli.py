@@ -1,5 +1,6 @@
 """The command line and the shared workspace."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -23,7 +24,9 @@ def test_a_query_runs_with_parameters(spark, tmp_path):
 
 
 def test_a_published_index_can_be_searched(spark, tmp_path):
-    tables = write_tables(tmp_path, articles=[{"doc_id": 1, "text": "red fox"}, {"doc_id": 2, "text": "fox"}], lexicon=[])
+    tables = write_tables(
+        tmp_path, articles=[{"doc_id": 1, "text": "red fox"}, {"doc_id": 2, "text": "fox"}], lexicon=[]
+    )
     main(["run", "search_index_build", tables, "--set", f"output={tmp_path}/index"])
     main(["search", f"{tmp_path}/index", "the Red fox", "--save", f"{tmp_path}/result"])
     assert_rows(read_published(spark, f"{tmp_path}/result").drop("score"), [(1, 1), (2, 2)])
@@ -39,10 +42,29 @@ def test_a_word_stream_resumes_with_the_new_files_only(spark, tmp_path):
     (tmp_path / "source").mkdir()
     for number in range(2):
         (tmp_path / "source" / f"{number}.txt").write_text("x a\n")
-        main(["stream-words", *(f"{tmp_path}/{name}" for name in ("source", "checkpoint", "output")), "--exclude", "a", "--save", f"{tmp_path}/result"])
+        main(
+            [
+                "stream-words",
+                *(f"{tmp_path}/{name}" for name in ("source", "checkpoint", "output")),
+                "--exclude",
+                "a",
+                "--save",
+                f"{tmp_path}/result",
+            ]
+        )
     assert_rows(read_published(spark, f"{tmp_path}/result"), [("x", 2, 2)])
 
 
+def test_a_streaming_query_follows_a_table_folder(spark, tmp_path):
+    arriving = tmp_path / "tables" / "page_views.parquet"
+    for minute in (0, 5):
+        (arriving / str(minute)).mkdir(parents=True)
+        write_tables(arriving / str(minute), page_views=[{"ts": datetime(2024, 3, 10, 2, minute)}])
+        folders = [f"{tmp_path}/{name}" for name in ("tables", "checkpoint", "output")]
+        main(["follow", "stream_watermark_counts", *folders, "--save", f"{tmp_path}/result"])
+    assert_rows(read_published(spark, f"{tmp_path}/result").select("views"), [(2,)])
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in name for name in materialize(spark.range(3), "test").inputFiles())
 

@@ -23,7 +23,10 @@ def test_distinct_readers_are_close_at_every_level(spark, data_dir):
         "SELECT arrived_at::DATE AS day, zip_code, count(*), count(DISTINCT user_id) FROM page_views "
         "WHERE user_id IS NOT NULL AND zip_code IS NOT NULL GROUP BY ROLLUP (day, zip_code)",
     )
-    estimated = {(day, code): (level, n, users) for level, day, code, n, users in rows_of(estimates.approx_distinct_readers(spark, data_dir))}
+    estimated = {
+        (day, code): (level, n, users)
+        for level, day, code, n, users in rows_of(estimates.approx_distinct_readers(spark, data_dir))
+    }
     assert len(estimated) == len(exact)
     for day, code, n_rows, users in exact:
         level = "all" if day is None else "day" if code is None else "day_zip"
@@ -31,7 +34,9 @@ def test_distinct_readers_are_close_at_every_level(spark, data_dir):
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
-    values = dict(select(data_dir, f"SELECT zip_code, list(dwell ORDER BY dwell) FROM page_views WHERE {MEASURED} GROUP BY 1"))
+    values = dict(
+        select(data_dir, f"SELECT zip_code, list(dwell ORDER BY dwell) FROM page_views WHERE {MEASURED} GROUP BY 1")
+    )
     rows = rows_of(estimates.approx_dwell_quantiles(spark, data_dir))
     assert len(rows) == 5 * len(values)
     for code, percent, n, estimate in rows:
@@ -51,9 +56,13 @@ def test_view_frequencies_are_never_low_and_rarely_far_off(spark, data_dir):
 def test_all_heavy_values_are_reported(spark, awkward_dir):
     reported = rows_of(estimates.approx_frequent_values(spark, awkward_dir))
     for column in ("user_id", "doc_id", "zip_code"):
-        shares = dict(select(awkward_dir, f"SELECT {column}, count(*) / sum(count(*)) OVER () FROM page_views GROUP BY 1"))
+        shares = dict(
+            select(awkward_dir, f"SELECT {column}, count(*) / sum(count(*)) OVER () FROM page_views GROUP BY 1")
+        )
         values = [value for name, value in reported if name == column]
-        assert {value for value, share in shares.items() if share > 0.01} - {None} <= set(values) <= shares.keys() - {None}
+        assert {
+            value for value, share in shares.items() if share > 0.01
+        } - {None} <= set(values) <= shares.keys() - {None}
         assert len(values) == len(set(values)) <= 100
 
 
@@ -97,7 +106,9 @@ def test_stratified_sample_takes_each_class_at_its_rate(spark, data_dir):
 
 @pytest.mark.parametrize("fraction", [0.1, 3.0])
 def test_copies_follow_a_poisson_distribution(spark, fraction):
-    copies = dict(rows_of(sampling.resample_rows(spark.range(50_000), ["id"], fraction, seed=3).groupBy("copies").count()))
+    copies = dict(
+        rows_of(sampling.resample_rows(spark.range(50_000), ["id"], fraction, seed=3).groupBy("copies").count())
+    )
     for number in (1, 2, 3):
         expected = 50_000 * math.exp(-fraction) * fraction**number / math.factorial(number)
         assert abs(copies[number] - expected) <= 4 * math.sqrt(expected)
@@ -105,12 +116,16 @@ def test_copies_follow_a_poisson_distribution(spark, fraction):
 
 def test_page_views_are_drawn_at_the_given_rate(spark, data_dir):
     expected = 0.1 * select(data_dir, "SELECT count(*) FROM page_views")[0][0]
-    assert abs(table_of(estimates.sample_with_replacement(spark, data_dir)).copies.sum() - expected) <= 4 * math.sqrt(expected)
+    assert abs(
+        table_of(estimates.sample_with_replacement(spark, data_dir)).copies.sum() - expected
+    ) <= 4 * math.sqrt(expected)
 
 
 def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark):
     def assigned(partitions, seed):
-        return sorted(rows_of(sampling.assign_split(spark.range(0, 500, 1, partitions), ["id"], {"a": 1, "b": 2}, seed)))
+        return sorted(
+            rows_of(sampling.assign_split(spark.range(0, 500, 1, partitions), ["id"], {"a": 1, "b": 2}, seed))
+        )
 
     assert assigned(1, seed=1) == assigned(7, seed=1) != assigned(1, seed=2)
 

@@ -1,4 +1,7 @@
-"""Every query that SQL can state, compared with that statement on tables with hot keys and odd rows."""
+"""Every query that SQL can state, compared with that statement on tables with hot keys and odd rows.
+
+Broadcast joins are switched off, so the plans under test are those that large tables get.
+"""
 
 import pytest
 
@@ -27,7 +30,7 @@ DELICATE_WHEN_EMPTY = (
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, awkward_dir, name):
+def test_query_matches_its_sql(spark, awkward_dir, without_broadcast, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, expected_sql(name))
 
 

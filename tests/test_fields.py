@@ -55,8 +55,12 @@ def test_url_breakdown(spark, data_dir, tmp_path):
 def test_profiles(spark, tmp_path):
     malformed = (False, None, None, None, None)
     cases = {
-        '<profile level="07"><bio>a &amp; b</bio><bio>c</bio><badge points="4">x</badge></profile>': (True, 7, "a & b", ["x"], 4),
-        '<profile level="high"><bio/><badge points="2"/><badge points="-1">y</badge><badge>y</badge></profile>': (True, None, None, ["y", "y"], 2),
+        '<profile level="07"><bio>a &amp; b</bio><bio>c</bio><badge points="4">x</badge></profile>': (
+            True, 7, "a & b", ["x"], 4
+        ),
+        '<profile level="high"><bio/><badge points="2"/><badge points="-1">y</badge><badge>y</badge></profile>': (
+            True, None, None, ["y", "y"], 2
+        ),
         '<?xml version="1.0"?><profile><x><badge points="9">deep</badge></x></profile>': (True, None, None, [], 0),
         "<Profile/>": malformed,
         "<profile><bio>cut": malformed,
@@ -65,18 +69,24 @@ def test_profiles(spark, tmp_path):
         None: malformed,
     }
     folder = write_tables(tmp_path, readers=[{"user_id": at, "profile": xml} for at, xml in enumerate(cases)])
-    assert_rows(accounts.profile_xml_extract(spark, folder), [(at, *fields) for at, fields in enumerate(cases.values())])
+    assert_rows(
+        accounts.profile_xml_extract(spark, folder), [(at, *fields) for at, fields in enumerate(cases.values())]
+    )
 
 
 def test_masks_digests_and_encryption(spark, tmp_path):
     # Addresses made up for the test.
     emails = ["Ann.Léa7@mail.example", "Ann.Léa7@mail.example", "", "x" * 200]
-    folder = write_tables(tmp_path, readers=[{"user_id": at, "email": email} for at, email in enumerate([*emails, None])])
+    folder = write_tables(
+        tmp_path, readers=[{"user_id": at, "email": email} for at, email in enumerate([*emails, None])]
+    )
     *rows, missing = sorted(rows_of(accounts.reader_masks_and_digests(spark, folder)))
     assert missing == (4, *[None] * 6) and rows[0][1] == "Xxx.Xxxn@xxxx.xxxxxxx" and rows[0][5] != rows[1][5]
     for email, (_, _, md5, sha256, crc32, sealed, opened) in zip(emails, rows, strict=True):
         raw = email.encode()
-        assert (md5, sha256, crc32, opened) == (hashlib.md5(raw).hexdigest(), hashlib.sha256(raw).hexdigest(), zlib.crc32(raw), email)
+        assert (md5, sha256, crc32, opened) == (
+            hashlib.md5(raw).hexdigest(), hashlib.sha256(raw).hexdigest(), zlib.crc32(raw), email
+        )
         assert len(base64.b64decode(sealed, validate=True)) == 12 + len(raw) + 16
 
 
@@ -89,14 +99,18 @@ def test_a_wrong_key_opens_nothing(spark):
 
 def test_an_external_program_rewrites_every_row(spark, tmp_path):
     cases = {"  two  spaces é  ": "  TWO  SPACES é  ", "a\tb\r\nc\\N": "A B  C N", "": "", None: ""}
-    folder = write_tables(tmp_path, reviews=[{"review_id": 2**40 + at, "text": given} for at, given in enumerate(cases)])
+    folder = write_tables(
+        tmp_path, reviews=[{"review_id": 2**40 + at, "text": given} for at, given in enumerate(cases)]
+    )
     assert_rows(prose.external_program_transform(spark, folder), enumerate(cases.values(), start=2**40))
     with pytest.raises(Exception, match="status 3"):
         prose.external_program_transform(spark, folder, command="cat; exit 3").collect()
 
 
 def test_text_functions(spark):
-    assert evaluate(spark, text.tokens("value"), ["Ça-va, l'ÉTÉ 2024 мир", None]) == [["ça", "va", "l", "été", "2024"], []]
+    assert evaluate(spark, text.tokens("value"), ["Ça-va, l'ÉTÉ 2024 мир", None]) == [
+        ["ça", "va", "l", "été", "2024"], []
+    ]
     assert evaluate(spark, text.ngrams(text.tokens("value"), 3), ["a b c d", "a b"]) == [["a b c", "b c d"], []]
     assert evaluate(spark, text.sentences("value"), [" Hi!\r\n. v1.2? ", "\t"]) == [["Hi!", ".", "v1.2?"], []]
     assert evaluate(spark, text.clean_name("value"), [" éVA \t o'NEIL-x ", " ", None]) == ["Éva O'neil-x", None, None]
@@ -107,7 +121,9 @@ def test_array_functions(spark):
     counted = evaluate(spark, value_counts(F.col("value")), [[3, None, 1, 3], [], None], "array<int>")
     assert counted == [[{"value": 1, "count": 1}, {"value": 3, "count": 2}], [], None]
     settings = F.map_from_entries(parse_settings("value", {"theme": "light"}))
-    assert evaluate(spark, settings, ["b=1;=2;x;theme=;b=a=c", None]) == [[("b", "a=c"), ("theme", "")], [("theme", "light")]]
+    assert evaluate(spark, settings, ["b=1;=2;x;theme=;b=a=c", None]) == [
+        [("b", "a=c"), ("theme", "")], [("theme", "light")]
+    ]
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
@@ -120,8 +136,15 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 
 def test_money_is_rounded_as_stated(spark, tmp_path):
     names = ("l_orderkey", "l_extendedprice", "l_discount", "l_tax", "l_quantity")
-    lines = [(1, 0.25, 0.5, 0.125, 3.0), (2, -1.005, 0.0, 0.5, 0.0), (2, float("nan"), 0.0, 0.0, 1.0), (3, 1e10, 0.0, 0.0, 1.0)]
-    totals = measures.decimal_order_totals(spark, write_tables(tmp_path, lineitem=[dict(zip(names, line)) for line in lines]))
+    lines = [
+        (1, 0.25, 0.5, 0.125, 3.0),
+        (2, -1.005, 0.0, 0.5, 0.0),
+        (2, float("nan"), 0.0, 0.0, 1.0),
+        (3, 1e10, 0.0, 0.0, 1.0),
+    ]
+    totals = measures.decimal_order_totals(
+        spark, write_tables(tmp_path, lineitem=[dict(zip(names, line)) for line in lines])
+    )
     assert_rows(
         totals,
         [

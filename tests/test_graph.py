@@ -53,7 +53,10 @@ def mutually_reachable(edges):
 
 def test_connected_components(spark, awkward_dir):
     pairs = [edge[:2] for edge in follows(awkward_dir)]
-    assert_rows(queries.graph_connected_components(spark, awkward_dir), mutually_reachable(pairs + [pair[::-1] for pair in pairs]))
+    assert_rows(
+        queries.graph_connected_components(spark, awkward_dir),
+        mutually_reachable(pairs + [pair[::-1] for pair in pairs]),
+    )
 
 
 def test_a_long_chain_is_one_component(spark, without_broadcast):
@@ -62,7 +65,10 @@ def test_a_long_chain_is_one_component(spark, without_broadcast):
 
 
 def test_strong_components(spark, awkward_dir):
-    assert_rows(queries.graph_strong_components(spark, awkward_dir), mutually_reachable([edge[:2] for edge in follows(awkward_dir)]))
+    assert_rows(
+        queries.graph_strong_components(spark, awkward_dir),
+        mutually_reachable([edge[:2] for edge in follows(awkward_dir)]),
+    )
 
 
 def test_cycles_in_a_row_stay_apart(spark):
@@ -74,29 +80,43 @@ def test_cycles_in_a_row_stay_apart(spark):
 def test_hops_to_landmarks(spark, awkward_dir):
     edges = follows(awkward_dir)
     backward = successors([(dst, src) for src, dst, _ in edges])
-    expected = [(vertex, mark, hops) for mark in {1, 4} & ends(edges) for vertex, hops in distances(backward, mark).items()]
+    expected = [
+        (vertex, mark, hops) for mark in {1, 4} & ends(edges) for vertex, hops in distances(backward, mark).items()
+    ]
     assert_rows(queries.graph_landmark_hops(spark, awkward_dir, landmarks=(1, 4, 2**50)), expected)
 
 
 def test_weighted_distances(spark, data_dir):
     edges = follows(data_dir)
     reached = distances(successors([edge for edge in edges if edge[2] is not None and 0 <= edge[2] < math.inf]), 42)
-    assert_rows(queries.graph_weighted_distances(spark, data_dir), [(vertex, reached.get(vertex)) for vertex in ends(edges)])
+    assert_rows(
+        queries.graph_weighted_distances(spark, data_dir), [(vertex, reached.get(vertex)) for vertex in ends(edges)]
+    )
 
 
 def test_no_distances_from_an_unknown_source(spark):
-    assert_rows(paths.distances_from(small_table(spark, [(1, 2, 1.0)], f"{SCHEMA}, weight double"), 42), [(1, None), (2, None)])
+    assert_rows(
+        paths.distances_from(small_table(spark, [(1, 2, 1.0)], f"{SCHEMA}, weight double"), 42), [(1, None), (2, None)]
+    )
 
 
 def test_closure_of_a_long_cycle_with_a_tail(spark):
     edges = [(vertex, (vertex + 1) % 21) for vertex in range(21)] + [(0, 50)]
     around = [(src, dst, (dst - src - 1) % 21 + 1) for src in range(21) for dst in range(21)]
-    assert_rows(paths.transitive_closure(small_table(spark, edges, SCHEMA)), around + [(src, 50, -src % 21 + 1) for src in range(21)])
+    assert_rows(
+        paths.transitive_closure(small_table(spark, edges, SCHEMA)),
+        around + [(src, 50, -src % 21 + 1) for src in range(21)],
+    )
 
 
 def test_converged_ranks_are_within_their_tolerance(spark, data_dir):
     edges = follows(data_dir)
-    named = {reader for (reader,) in select(data_dir, "SELECT user_id FROM readers WHERE handle IS NOT NULL AND full_name IS NOT NULL")}
+    named = {
+        reader
+        for (reader,) in select(
+            data_dir, "SELECT user_id FROM readers WHERE handle IS NOT NULL AND full_name IS NOT NULL"
+        )
+    }
     place = {reader: at for at, reader in enumerate(sorted(named & ends(edges)))}
     src, dst = np.array([(place[src], place[dst]) for src, dst, _ in edges if src in place and dst in place]).T
     exact = np.ones(len(place))
@@ -115,14 +135,19 @@ def test_label_propagation_needs_an_iteration(spark):
 
 def test_power_iteration_separates_two_cliques(spark):
     cliques = [range(6), range(10, 22)]
-    edges = [(a, b, 1.0) for clique in cliques for a in clique for b in clique if a < b] + [(0, 10, 0.01), (1, 11, -4.0)]
+    edges = [
+        (a, b, 1.0) for clique in cliques for a in clique for b in clique if a < b
+    ] + [(0, 10, 0.01), (1, 11, -4.0)]
     clusters = table_of(communities.power_iteration_clusters(small_table(spark, edges, f"{SCHEMA}, weight double")))
     assert sorted(map(sorted, clusters.groupby("cluster").vertex.agg(list))) == [list(clique) for clique in cliques]
 
 
 def test_edge_lists_skip_comments_and_count_loops_twice(spark, tmp_path):
     (tmp_path / "edges.txt").write_text("# from to\n\n2 1\n 2\t1 extra\n3   3\n")
-    assert_rows(degrees(neighbour_counts(read_edge_list(spark, str(tmp_path)))), [(1, 0, 2, 2, 1), (2, 2, 0, 2, 1), (3, 1, 1, 2, 0)])
+    assert_rows(
+        degrees(neighbour_counts(read_edge_list(spark, str(tmp_path)))),
+        [(1, 0, 2, 2, 1), (2, 2, 0, 2, 1), (3, 1, 1, 2, 0)],
+    )
     assert_rows(read_edge_list(spark, str(tmp_path), from_lower_id=True), [(1, 2), (1, 2), (3, 3)])
 
 

@@ -45,7 +45,9 @@ def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 def test_asof_join_ties_tolerance_and_nulls(spark):
     schema = "id bigint, key int, at int"
     left = small_table(spark, [(1, 1, 10), (2, 1, 15), (3, 1, 26), (4, None, 10), (5, 1, None), (6, 2, 10)], schema)
-    right = small_table(spark, [(70, 1, 5), (81, 1, 10), (80, 1, 10), (90, 1, 20), (60, None, 10), (61, 1, None)], schema)
+    right = small_table(
+        spark, [(70, 1, 5), (81, 1, 10), (80, 1, 10), (90, 1, 20), (60, None, 10), (61, 1, None)], schema
+    )
     joined = asof_join(
         left,
         right,
@@ -73,7 +75,9 @@ def test_intervals_that_only_touch_do_not_overlap(spark):
 
 def test_a_trailing_span_includes_both_ends(spark):
     rows = small_table(spark, enumerate(map(minute, [0, 60, 60, 60.5])), "id int, ts timestamp_ntz")
-    assert_rows(trailing_counts(rows, [], "ts", "id", HOUR, {"n": F.lit(True)}).drop("ts"), [(0, 1), (1, 3), (2, 3), (3, 3)])
+    assert_rows(
+        trailing_counts(rows, [], "ts", "id", HOUR, {"n": F.lit(True)}).drop("ts"), [(0, 1), (1, 3), (2, 3), (3, 3)]
+    )
 
 
 def test_activity_after_a_trigger_counts_each_actor_once(spark):
@@ -92,7 +96,9 @@ def test_activity_after_a_trigger_counts_each_actor_once(spark):
     expected = []
     for start in starts:
         inside = [(at, who) for at, who in visits if start <= at < start + 60]
-        expected.append((start, len(inside), len({who for _, who in inside} - {None}), minute(inside[0][0]) if inside else None))
+        expected.append(
+            (start, len(inside), len({who for _, who in inside} - {None}), minute(inside[0][0]) if inside else None)
+        )
     assert_rows(summarized.drop("key", "start"), expected)
 
 
@@ -102,7 +108,9 @@ def test_a_gap_of_exactly_the_limit_keeps_the_session(spark):
     assert_rows(pieces, [(minute(55), 1), (minute(65), 1), (minute(75.001), 2)])
 
 
-@pytest.mark.parametrize(("values", "expected"), [([1], [True, False]), ([1, None], [True, None]), ([], [False, False])])
+@pytest.mark.parametrize(
+    ("values", "expected"), [([1], [True, False]), ([1, None], [True, None]), ([], [False, False])]
+)
 def test_membership_is_three_valued(spark, values, expected):
     other = small_table(spark, [(value,) for value in values], "member bigint")
     counted = with_match_count(spark.range(1, 3), "id", other, "member", "n")

@@ -58,7 +58,9 @@ def access_lines(spark):
 
 def test_anonymous_and_malformed_lines_share_a_row(access_lines):
     request = 'GET /"x" $1'
-    expected = [("10.0.0.1", '"ann"', request, 1, 5_000_000_000), ("10.0.0.1", "-", request, 1, 0), (None, None, None, 3, 7)]
+    expected = [
+        ("10.0.0.1", '"ann"', request, 1, 5_000_000_000), ("10.0.0.1", "-", request, 1, 0), (None, None, None, 3, 7)
+    ]
     assert_rows(rollup_requests(access_lines), expected)
 
 

@@ -31,7 +31,9 @@ def test_hashed_features_depend_on_the_named_features_alone(spark, data_dir):
     for point, *categories, weight in points:
         slots, amounts, total = hashed[point]
         assert slots == sorted(set(slots)) and all(0 <= slot < 2**18 for slot in slots)
-        assert sorted(amounts) == sorted([1.0 for value in categories if value is not None] + ([weight] if weight else []))
+        assert sorted(amounts) == sorted(
+            [1.0 for value in categories if value is not None] + ([weight] if weight else [])
+        )
         assert total == pytest.approx(sum(amounts))
         slots_of[*categories, bool(weight)].add(tuple(slots))
     assert all(len(seen) == 1 for seen in slots_of.values())
@@ -88,10 +90,15 @@ def test_principal_components(spark, data_dir):
 
 def test_singular_value_decomposition(spark, data_dir, tmp_path):
     complete = "len([x FOR x IN embedding IF isfinite(x)]) = 64 AND len(embedding) = 64"
-    matrix = np.array([row[0] for row in select(data_dir, f"SELECT embedding FROM embeddings WHERE {complete} ORDER BY vec_id")])
+    matrix = np.array(
+        [row[0] for row in select(data_dir, f"SELECT embedding FROM embeddings WHERE {complete} ORDER BY vec_id")]
+    )
     _, singular, right = np.linalg.svd(matrix, full_matrices=False)
     right = with_largest_entry_positive(right[:5])
-    assert_rows(features.singular_value_decomposition(spark, data_dir, str(tmp_path)), zip(range(1, 6), singular, right.tolist()))
+    assert_rows(
+        features.singular_value_decomposition(spark, data_dir, str(tmp_path)),
+        zip(range(1, 6), singular, right.tolist()),
+    )
     left = np.stack(table_of(published(spark, tmp_path, "left_vectors"), "vec_id").left_vector)
     np.testing.assert_allclose(left * singular[:5], matrix @ right.T, atol=1e-9)
 
@@ -134,7 +141,12 @@ def test_chi_square_tests(spark, data_dir):
         cells = pd.crosstab(pairs[0], pairs[1]).to_numpy()
         totals = cells.sum(axis=1)
         for test, seen, even, freedom in (
-            ("independence", cells, np.outer(totals, cells.sum(axis=0)) / len(pairs), (len(totals) - 1) * (cells.shape[1] - 1)),
+            (
+                "independence",
+                cells,
+                np.outer(totals, cells.sum(axis=0)) / len(pairs),
+                (len(totals) - 1) * (cells.shape[1] - 1),
+            ),
             ("uniform", totals, totals.mean(), len(totals) - 1),
         ):
             statistic = ((seen - even) ** 2 / even).sum()
@@ -163,7 +175,9 @@ def test_silhouette_matches_all_pairwise_distances(spark, tmp_path):
     labels = np.array([0] * 20 + [5] * 12 + [-3] + [7] * 3)
     x = np.random.default_rng(0).normal(size=(len(labels), 10)) + labels[:, None] / 4
     x[-3:] = 0.0
-    points = [{"point_id": at, "features": x[at].tolist(), "class_label": int(label)} for at, label in enumerate(labels)]
+    points = [
+        {"point_id": at, "features": x[at].tolist(), "class_label": int(label)} for at, label in enumerate(labels)
+    ]
     unusable = [{"point_id": 100, "features": [0.0] * 10}, {"point_id": 101, "features": [1.0], "class_label": 0}]
     distances, scores = ((x[:, None] - x) ** 2).sum(axis=2), np.zeros(len(x))
     for at, label in enumerate(labels):
@@ -175,7 +189,9 @@ def test_silhouette_matches_all_pairwise_distances(spark, tmp_path):
         (label, inside.sum(), scores[inside].mean(), x[inside].var(axis=0).sum() * inside.sum(), scores.mean())
         for label, inside in ((label, labels == label) for label in set(labels))
     ]
-    assert_rows(evaluation.cluster_silhouette(spark, write_tables(tmp_path, labeled_points=points + unusable)), expected)
+    assert_rows(
+        evaluation.cluster_silhouette(spark, write_tables(tmp_path, labeled_points=points + unusable)), expected
+    )
 
 
 def test_silhouette_of_a_single_cluster_is_null(spark, tmp_path):

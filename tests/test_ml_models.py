@@ -89,7 +89,9 @@ def test_tuned_regression_uses_the_setting_with_the_lowest_validation_error(spar
 def test_generalized_linear_model_is_the_ridge_solution(spark, data_dir, tmp_path):
     points, x = complete_points(data_dir, "isfinite(target)")
     y, centred = points.target.to_numpy(), x - x.mean(axis=0)
-    slopes = np.linalg.solve(centred.T @ centred / len(y) + 0.3 / y.std() * np.diag(x.var(axis=0)), centred.T @ y / len(y))
+    slopes = np.linalg.solve(
+        centred.T @ centred / len(y) + 0.3 / y.std() * np.diag(x.var(axis=0)), centred.T @ y / len(y)
+    )
     intercept = y.mean() - x.mean(axis=0) @ slopes
     deviances = ((y - x @ slopes - intercept) ** 2).sum(), ((y - y.mean()) ** 2).sum()
     expected = [(term, value, *deviances) for term, value in enumerate([intercept, *slopes])]
@@ -158,7 +160,9 @@ def gaussian_density(x, mean, covariance):
 def test_gaussian_mixture_beats_a_single_gaussian(spark, data_dir, tmp_path):
     x = complete_points(data_dir)[1][:, :3]
     parts = table_of(clusters.gaussian_mixture(spark, data_dir, str(tmp_path)))
-    mixed = sum(part.weight * gaussian_density(x, part.mean, part.covariance.reshape(3, 3)) for part in parts.itertuples())
+    mixed = sum(
+        part.weight * gaussian_density(x, part.mean, part.covariance.reshape(3, 3)) for part in parts.itertuples()
+    )
     single = gaussian_density(x, x.mean(axis=0), np.cov(x.T, ddof=0))
     assert np.log(mixed).mean() - np.log(single).mean() >= 0.25
     np.testing.assert_allclose(parts.weight @ np.stack(parts["mean"]), x.mean(axis=0), atol=1e-6)
@@ -169,7 +173,9 @@ def test_gaussian_mixture_beats_a_single_gaussian(spark, data_dir, tmp_path):
 def test_recommendations_are_the_best_scores_of_the_saved_factors(spark, data_dir, tmp_path):
     rows = table_of(recommendations.article_recommendations(spark, data_dir, str(tmp_path)), "user_id", "rank")
     rated = rows.dropna(subset="rating")
-    assert sorted(zip(rated.user_id, rated.doc_id, rated.rating)) == sorted((u, d, r) for u, d, _, r in select(data_dir, RATINGS))
+    assert sorted(zip(rated.user_id, rated.doc_id, rated.rating)) == sorted(
+        (u, d, r) for u, d, _, r in select(data_dir, RATINGS)
+    )
     assert np.sqrt(((rated.score - rated.rating) ** 2).mean()) <= rated.rating.std() / 2
 
     users = table_of(published(spark, tmp_path, "user_factors"), "user_id")

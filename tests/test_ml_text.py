@@ -61,10 +61,14 @@ def test_word_vectors_bring_the_terms_of_a_category_together(spark, data_dir):
 
 
 def test_vector_lookups(spark):
-    vectors = small_table(spark, [("a", [1.0, 0.0]), ("b", [2.0, 2.0]), ("c", [-1.0, 0.0])], "term string, vector array<double>")
+    vectors = small_table(
+        spark, [("a", [1.0, 0.0]), ("b", [2.0, 2.0]), ("c", [-1.0, 0.0])], "term string, vector array<double>"
+    )
     assert_rows(nearest_terms(vectors, "a", k=1), [("b", 0.5**0.5)])
     assert_rows(nearest_terms(vectors, "unknown"), [])
-    postings = small_table(spark, [(1, "a", 3), (1, "b", 1), (1, "unknown", 9)], "doc_id bigint, term string, tf bigint")
+    postings = small_table(
+        spark, [(1, "a", 3), (1, "b", 1), (1, "unknown", 9)], "doc_id bigint, term string, tf bigint"
+    )
     assert_rows(article_vectors(postings, vectors), [(1, [1.25, 0.5])])
 
 

@@ -63,7 +63,9 @@ def test_scans_equal_plain_windows(rows, by):
 
 
 def test_a_hot_group_with_one_time_is_still_split(spark):
-    same_moment = spark.range(30_000).select("id", F.greatest(F.col("id") - 15_000, F.lit(0)).alias("key"), F.lit(5).alias("at"))
+    same_moment = spark.range(30_000).select(
+        "id", F.greatest(F.col("id") - 15_000, F.lit(0)).alias("key"), F.lit(5).alias("at")
+    )
     blocks = ordered.cut_into_blocks(same_moment, ["key"], ["at", "id"]).rows
     assert blocks.groupBy("key", ordered.BLOCK).count().agg(F.max("count")).first()[0] < 30_000 / 8
 

@@ -28,7 +28,9 @@ def common_terms_dir(tmp_path):
 
     return write_tables(
         tmp_path,
-        articles=[{"doc_id": at - 50, "text": "w1 w2 w3" if at % 3 == 0 else text(draw.randrange(40))} for at in range(900)],
+        articles=[
+            {"doc_id": at - 50, "text": "w1 w2 w3" if at % 3 == 0 else text(draw.randrange(40))} for at in range(900)
+        ],
         search_queries=[{"query_id": at, "text": text(at % 9)} for at in range(150)],
         qrels=[{"doc_id": draw.randrange(-60, 900), "query_id": draw.randrange(160)} for _ in range(9000)],
         lexicon=[{"word": "w4", "is_stop": True}],
@@ -36,12 +38,17 @@ def common_terms_dir(tmp_path):
 
 
 def test_pruned_ranking_equals_scoring_everything(spark, common_terms_dir, without_broadcast):
-    assert_matches_sql(queries.search_bm25_top10(spark, common_terms_dir), common_terms_dir, expected_sql("search_bm25_top10"))
+    assert_matches_sql(
+        queries.search_bm25_top10(spark, common_terms_dir), common_terms_dir, expected_sql("search_bm25_top10")
+    )
 
 
 def test_long_posting_lists_span_ordered_rows(spark):
     articles = small_table(spark, [(at, "x x" if at == 1 else "x") for at in (2**40, 4, 3, 1, -1)], ARTICLES)
-    lists = [json.loads(text) for _, text in rows_of(pack_postings(build_index(articles, Analyzer()).postings, max_entries=2))]
+    lists = [
+        json.loads(text)
+        for _, text in rows_of(pack_postings(build_index(articles, Analyzer()).postings, max_entries=2))
+    ]
     assert sorted(lists, key=lambda entries: entries[0]["doc_id"]) == [
         [{"doc_id": -1, "tf": 1}],
         [{"doc_id": 1, "tf": 2}, {"doc_id": 3, "tf": 1}],
@@ -70,10 +77,15 @@ def test_a_stopped_job_leaves_the_last_results(spark, common_terms_dir, tmp_path
         job.search_job_end_to_end(spark, common_terms_dir, str(output))
     assert_rows(published(spark, output / "results", "summary"), summary)
     assert published(spark, output / "results", "lengths").count() == 900
-    assert_rows(published(spark, output / "results", "relevance_quarantine").select("verdict").distinct(), [("unknown_article",), ("unknown_query",)])
+    assert_rows(
+        published(spark, output / "results", "relevance_quarantine").select("verdict").distinct(),
+        [("unknown_article",), ("unknown_query",)],
+    )
 
     timed = scaling_report(read_log_folder(spark, str(output / "timings"))).select("operation", "runs")
-    assert_rows(timed, [(step, 1) for step in ("build_index", "store_index", "store_relevance", "rank_queries", "evaluate")])
+    assert_rows(
+        timed, [(step, 1) for step in ("build_index", "store_index", "store_relevance", "rank_queries", "evaluate")]
+    )
 
 
 def test_database_loads_are_repeatable_and_all_or_nothing(spark):
@@ -83,6 +95,8 @@ def test_database_loads_are_repeatable_and_all_or_nothing(spark):
     for _ in range(2):
         database.load_index(target, index, qrels)
     with pytest.raises(Exception, match="duplicate key"):
-        target.replace_tables({database.RELEVANCE: qrels.limit(0), database.LENGTHS: index.lengths.withColumn("doc_id", F.lit(1))})
+        target.replace_tables(
+            {database.RELEVANCE: qrels.limit(0), database.LENGTHS: index.lengths.withColumn("doc_id", F.lit(1))}
+        )
     assert_rows(database.open_database_index(target).postings, rows_of(index.postings))
     assert_rows(database.audit_index(target), [(2**62, 3, 2, 1), (-(2**62), 1, 1, 0)])

@@ -37,7 +37,9 @@ def test_a_stopped_write_leaves_the_published_table(spark, tmp_path):
     location = str(tmp_path)
     snapshots.publish(spark.range(2), location)
     with pytest.raises(Exception, match="stopped"):
-        snapshots.publish(spark.range(9).withColumn("id", F.when(F.col("id") < 8, 0).otherwise(F.raise_error("stopped"))), location)
+        snapshots.publish(
+            spark.range(9).withColumn("id", F.when(F.col("id") < 8, 0).otherwise(F.raise_error("stopped"))), location
+        )
     assert_rows(snapshots.read_published(spark, location), [(0,), (1,)])
     snapshots.publish(spark.range(1), location)
     assert_rows(snapshots.read_published(spark, location), [(0,)])
@@ -45,7 +47,9 @@ def test_a_stopped_write_leaves_the_published_table(spark, tmp_path):
 
 # Records made up for the test, most of them deliberately corrupt.
 GOOD_JSON = {
-    ' {"tags":["x",1,null],"screen":{"h":2,"w":1},"scroll":-0,"device":"t\\u00e9"}\n': ("té", 0, 1, 2, ["x", "1", None]),
+    ' {"tags":["x",1,null],"screen":{"h":2,"w":1},"scroll":-0,"device":"t\\u00e9"}\n': (
+        "té", 0, 1, 2, ["x", "1", None]
+    ),
     '{"device":{"a": [1]},"Scroll":"far","scroll":1,"scroll":2,"screen":null}': ('{"a":[1]}', 2, None, None, None),
     '{"_corrupt_record":"x"}': (None,) * 5,
 }
@@ -115,15 +119,21 @@ def proto_message(review_id, rating, text):
 
 def test_binary_messages(spark, data_dir, tmp_path):
     # The examples of the two specifications.
-    assert avro_message(-64, 64, "foo").hex() == "7f" + "028001" + "0206666f6f" and proto_message(150, None, None).hex() == "089601"
+    assert avro_message(-64, 64, "foo").hex() == "7f" + "028001" + "0206666f6f" and proto_message(
+        150, None, None
+    ).hex() == "089601"
     extremes = [(-(2**63), -(2**31), "\0"), (2**63 - 1, 2**31 - 1, None), (0, 0, ""), (-1, None, "é" * 9000)]
     records = extremes + select(data_dir, "SELECT review_id, rating, text FROM reviews")
     folder = write_tables(tmp_path, reviews=[dict(zip(("review_id", "rating", "text"), record)) for record in records])
-    expected = [(record[0], avro_message(*record).hex(), proto_message(*record).hex(), *record[1:]) for record in records]
+    expected = [
+        (record[0], avro_message(*record).hex(), proto_message(*record).hex(), *record[1:]) for record in records
+    ]
     assert_rows(queries.binary_record_codec(spark, folder), expected)
 
 
-@pytest.mark.parametrize(("codec", "digits"), [(codecs.Avro, "0200020666"), (codecs.Avro, "80"), (codecs.ProtocolBuffers, "08012001")])
+@pytest.mark.parametrize(
+    ("codec", "digits"), [(codecs.Avro, "0200020666"), (codecs.Avro, "80"), (codecs.ProtocolBuffers, "08012001")]
+)
 def test_a_message_that_does_not_fit_fails_the_job(spark, codec, digits):
     messages = small_table(spark, [(bytes.fromhex(digits),)], "message binary")
     with pytest.raises(Exception, match="doesn't fit the schema"):

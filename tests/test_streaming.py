@@ -15,9 +15,9 @@ from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming import clicks, queries, words
 from shelfwise.streaming.aggregates import Windows
 from shelfwise.streaming.dedup import append_once
+from shelfwise.streaming.feeds import Replay, run_replay
 from shelfwise.streaming.jobs import BatchLog, Folders, read_state
 from shelfwise.streaming.live_index import LiveIndex
-from shelfwise.streaming.replay import Replay, run_replay
 from shelfwise.warehouse.catalog import Namespace
 from tests.support import assert_rows, complete_points, r_squared, rows_of, select, table_of, write_tables
 
@@ -75,8 +75,13 @@ def test_a_slide_cannot_exceed_the_window():
 
 
 def test_a_late_word_joins_two_sessions(spark, folders):
-    source = replay_of(spark, "ts timestamp_ntz, text string", [(second(0), "w"), (second(20), "w w")], [(second(10), "w")])
-    assert_rows(run_replay(words.word_sessions(source.stream(), TEN_SECONDS, folders), source), [("w", second(0), second(30), 30_000, 4)])
+    source = replay_of(
+        spark, "ts timestamp_ntz, text string", [(second(0), "w"), (second(20), "w w")], [(second(10), "w")]
+    )
+    assert_rows(
+        run_replay(words.word_sessions(source.stream(), TEN_SECONDS, folders), source),
+        [("w", second(0), second(30), 30_000, 4)],
+    )
 
 
 def test_closed_windows_are_written_once_and_forgotten(spark, folders):
@@ -103,9 +108,16 @@ def test_every_view_that_is_on_time_is_counted(spark, data_dir):
 
 
 def test_result_rows_reach_the_callers_writer(spark, folders):
-    source = replay_of(spark, "arrived_at timestamp_ntz, text string", [(second(0), "other"), (second(61), "the the"), (second(62), "The")])
+    source = replay_of(
+        spark,
+        "arrived_at timestamp_ntz, text string",
+        [(second(0), "other"), (second(61), "the the"), (second(62), "The")],
+    )
     handed = spark.sparkContext.accumulator(0)
-    run_replay(words.count_matching_lines({"lines": source.stream()}, "the", folders, lambda row: handed.add(row.matches)), source)
+    run_replay(
+        words.count_matching_lines({"lines": source.stream()}, "the", folders, lambda row: handed.add(row.matches)),
+        source,
+    )
     assert handed.value == 2
 
 
@@ -120,7 +132,9 @@ def test_the_deduplicated_table_can_be_followed_as_a_stream(spark, folders, tmp_
     source = replay_of(spark, "key int, id int, text string", [(1, copy, "x") for copy in range(50)] + [(2, 50, "x")])
     table = Namespace.open(spark).table("unique_rows")
     run_replay(append_once(source.stream(), "key", "id", table, folders), source)
-    follower = words.count_words(spark.readStream.table(table), Folders(str(tmp_path / "follow"), str(tmp_path / "counts")))
+    follower = words.count_words(
+        spark.readStream.table(table), Folders(str(tmp_path / "follow"), str(tmp_path / "counts"))
+    )
     follower.run_available()
     assert_rows(follower.results(), [("x", 2, 0)])
 
@@ -130,7 +144,9 @@ def test_late_changes_never_bring_back_older_text(spark, folders):
         return change_id, doc_id, op, second(at), second(99), text, None
 
     newer = [change(1, 1, "delete", 5), change(2, 2, "upsert", 5, "new new the"), change(3, 2, "upsrt", 9, "typo")]
-    older = [change(4, 1, "upsert", 4, "ghost"), change(0, 2, "upsert", 5, "stale"), newer[1], change(5, 4, "upsert", 0)]
+    older = [
+        change(4, 1, "upsert", 4, "ghost"), change(0, 2, "upsert", 5, "stale"), newer[1], change(5, 4, "upsert", 0)
+    ]
     source = replay_of(spark, SCHEMAS["article_changes"], newer, older)
     index = LiveIndex(spark, folders, Analyzer(("the",)))
     index.start_from(small_table(spark, [(1, "one"), (2, "two"), (3, "three")], "doc_id bigint, text string"))
@@ -147,10 +163,16 @@ def student_two_sided(t, freedom):
 
 
 def test_the_running_test_matches_a_direct_one(spark, data_dir):
-    rows = select(data_dir, "SELECT arrived_at::DATE, in_test, dwell FROM page_views WHERE in_test IS NOT NULL AND isfinite(dwell) AND dwell >= 0")
+    rows = select(
+        data_dir,
+        "SELECT arrived_at::DATE, in_test, dwell FROM page_views "
+        "WHERE in_test IS NOT NULL AND isfinite(dwell) AND dwell >= 0",
+    )
     expected = []
     for today in {day for day, _, _ in rows}:
-        control, test = (np.array([dwell for day, group, dwell in rows if day <= today and group == side]) for side in (False, True))
+        control, test = (
+            np.array([dwell for day, group, dwell in rows if day <= today and group == side]) for side in (False, True)
+        )
         errors = [group.var(ddof=1) / len(group) for group in (control, test)]
         t = (test.mean() - control.mean()) / math.sqrt(sum(errors))
         freedom = sum(errors) ** 2 / (errors[0] ** 2 / (len(control) - 1) + errors[1] ** 2 / (len(test) - 1))
@@ -171,7 +193,9 @@ def test_the_running_test_is_undefined_without_spread(spark, tmp_path):
 
 def test_progress_is_recorded_for_every_day(spark, data_dir):
     seen, expected = set(), []
-    for number, (users,) in enumerate(select(data_dir, "SELECT list(user_id) FROM page_views GROUP BY arrived_at::DATE ORDER BY arrived_at::DATE")):
+    for number, (users,) in enumerate(
+        select(data_dir, "SELECT list(user_id) FROM page_views GROUP BY arrived_at::DATE ORDER BY arrived_at::DATE")
+    ):
         seen.update(users)
         expected.append((number, len(users), len(set(users)), len(seen)))
     assert_rows(queries.stream_progress_report(spark, data_dir).where("duration_ms >= 0").drop("duration_ms"), expected)
@@ -189,6 +213,8 @@ def test_online_kmeans_forgets_no_point(spark, data_dir):
 def test_online_models_predict_held_out_points(spark, data_dir):
     models = dict(list(table_of(queries.stream_online_regression(spark, data_dir), "point_id").groupby("model")))
     for name, usable in {"linear": "isfinite(target)", "logistic": "label IN (0, 1)"}.items():
-        assert list(models[name].point_id) == list(complete_points(data_dir, f"point_id % 10 >= 7 AND {usable}")[0].point_id)
+        assert list(models[name].point_id) == list(
+            complete_points(data_dir, f"point_id % 10 >= 7 AND {usable}")[0].point_id
+        )
     assert r_squared(models["linear"].actual, models["linear"].prediction) >= 0.7
     assert (models["logistic"].actual == models["logistic"].prediction).mean() >= 0.75

@@ -69,7 +69,9 @@ def test_replacing_days_leaves_the_other_files_alone(spark, namespace):
 def test_accepted_and_rejected_accounts_add_up(spark, data_dir, namespace):
     accepted = queries.constrained_table_load(spark, data_dir, namespace.name)
     rejected = snapshots.read_published(spark, namespace.folder("accounts_quarantine"))
-    assert_rows(accepted.select("user_id").union(rejected.select("user_id")), select(data_dir, "SELECT user_id FROM readers"))
+    assert_rows(
+        accepted.select("user_id").union(rejected.select("user_id")), select(data_dir, "SELECT user_id FROM readers")
+    )
     assert {reason for (reason,) in rows_of(rejected.select("reason"))} <= {"no_handle", "too_few_details"}
 
     table = namespace.table("accounts")
@@ -82,9 +84,14 @@ def test_catalog_statistics(spark, awkward_dir, namespace):
     rows = rows_of(queries.catalog_table_statistics(spark, awkward_dir, namespace.name))
     assert len(rows) == 5
     for name, *reported in rows:
-        ((n_rows, nulls, distinct),) = select(awkward_dir, f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM orders")
+        ((n_rows, nulls, distinct),) = select(
+            awkward_dir, f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM orders"
+        )
         assert reported == [n_rows, nulls, pytest.approx(distinct, rel=0.2)]
-    assert_rows(namespace.describe().select("object_name", "object_type").distinct(), [("orders", "MANAGED"), ("order_totals", "VIEW")])
+    assert_rows(
+        namespace.describe().select("object_name", "object_type").distinct(),
+        [("orders", "MANAGED"), ("order_totals", "VIEW")],
+    )
 
 
 def test_names_cannot_smuggle_sql(spark):
@@ -95,12 +102,19 @@ def test_names_cannot_smuggle_sql(spark):
 def test_sorted_files_do_not_overlap_and_can_be_paged(spark, data_dir, tmp_path):
     location = str(tmp_path)
     queries.global_sort(spark, data_dir, location)
-    per_file = snapshots.read_published(spark, location).groupBy("_metadata.file_name").agg(F.min("position"), F.max("position"))
+    per_file = (
+        snapshots.read_published(spark, location)
+        .groupBy("_metadata.file_name")
+        .agg(F.min("position"), F.max("position"))
+    )
     assert all(earlier[2] < later[1] for earlier, later in pairwise(sorted(rows_of(per_file))))
     page = select(data_dir, "SELECT msg_id FROM page_views ORDER BY ts NULLS LAST, msg_id LIMIT 5 OFFSET 100")
     assert_rows(layouts.read_page(spark, location, offset=100, limit=5).select("msg_id"), page)
     hour = select(data_dir, "SELECT msg_id FROM page_views WHERE date_trunc('hour', ts) = '2024-03-10 02:00'")
-    assert_rows(layouts.read_period(spark, location, "ts", datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3)).select("msg_id"), hour)
+    assert_rows(
+        layouts.read_period(spark, location, "ts", datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3)).select("msg_id"),
+        hour,
+    )
 
 
 def test_bucketed_tables_join_without_a_shuffle(spark, namespace, without_broadcast):
