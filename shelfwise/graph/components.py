@@ -5,20 +5,15 @@ from __future__ import annotations
 import functools
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.graph.edges import both_directions, simple_undirected, triplets, vertices
-from shelfwise.graph.messages import adjacency, spread_minimum
+from shelfwise.graph.edges import both_directions, priority, simple_undirected, triplets, vertices
+from shelfwise.graph.relaxation import spread_minimum
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import LoopState, materialize
 
 
-def _priority(vertex: str, iteration: int) -> Column:
-    """A fresh random order for each iteration. The hash of one bigint is one-to-one, so there are no ties."""
-    return F.xxhash64(F.lit(iteration), F.col(vertex).cast("bigint"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components with direction ignored, each named by its lowest vertex.
 
@@ -28,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = LoopState(edges.sparkSession, "contracted-edges")
     remaining, merges = edges.select("src", "dst"), []
     for iteration in itertools.count():
-        own, other = _priority("src", iteration), _priority("dst", iteration)
+        own, other = priority("src", iteration), priority("dst", iteration)
         # The winning priority is unique, so it serves as the id of the merged vertex.
         merged = both_directions(remaining).groupBy(F.col("src").alias("vertex"))
         merges.append(materialize(merged.agg(F.min(F.least(own, other)).alias("group")), "merged-vertices"))
@@ -81,10 +76,9 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
 def _first_in_both_directions(edges: DataFrame, iteration: int) -> DataFrame:
     """Per vertex, the least priority `upstream` and `downstream` of it, its own included."""
     seeds = vertices(edges).select(
-        "vertex", F.explode(F.lit([True, False])).alias("forward"), _priority("vertex", iteration).alias("value")
+        "vertex", F.explode(F.lit([True, False])).alias("forward"), priority("vertex", iteration).alias("value")
     )
-    with adjacency(both_directions(edges), lanes=["forward"]) as graph:
-        least = spread_minimum(graph, seeds, F.col("value"))
+    least = spread_minimum(edges.withColumn("weight", F.lit(0)), seeds, both_ways=True)
     return least.groupBy("vertex").agg(
         F.min(F.when(F.col("forward"), F.col("value"))).alias("upstream"),
         F.min(F.when(~F.col("forward"), F.col("value"))).alias("downstream"),

@@ -46,6 +46,11 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
 
 
+def priority(vertex: str, iteration: int) -> Column:
+    """A fresh random order of the vertices for each iteration. One bigint hashes one-to-one, so nothing ties."""
+    return F.xxhash64(F.lit(iteration), F.col(vertex).cast("bigint"))
+
+
 def neighbour_counts(edges: DataFrame) -> DataFrame:
     """One row per vertex and vertex joined to it, itself included, with the edges `leaving` and `entering`."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_measurement
 from shelfwise.graph.edges import vertices
-from shelfwise.graph.messages import adjacency, spread_minimum
+from shelfwise.graph.relaxation import spread_minimum
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import LoopState
 
@@ -18,8 +18,8 @@ def hops_to_landmarks(edges: DataFrame, landmarks: Sequence[int]) -> DataFrame:
     """(vertex, landmark, hops) for every vertex and each landmark that it can reach."""
     present = vertices(edges).where(F.col("vertex").isin(*landmarks))
     seeds = present.withColumns({"landmark": F.col("vertex"), "value": F.lit(0)})
-    with adjacency(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()) as backward:
-        return spread_minimum(backward, seeds, F.col("value") + 1).withColumnRenamed("value", "hops")
+    backward = edges.select("dst", "src", F.lit(1)).toDF("src", "dst", "weight").distinct()
+    return spread_minimum(backward, seeds).withColumnRenamed("value", "hops")
 
 
 def distances_from(edges: DataFrame, source: int) -> DataFrame:
@@ -30,8 +30,7 @@ def distances_from(edges: DataFrame, source: int) -> DataFrame:
     all_vertices = vertices(edges)
     seeds = all_vertices.where(F.col("vertex") == source).withColumn("value", F.lit(0.0))
     lightest = edges.where(is_measurement("weight")).groupBy("src", "dst").agg(F.min("weight").alias("weight"))
-    with adjacency(lightest) as graph:
-        reached = spread_minimum(graph, seeds, F.col("value") + F.col("weight"))
+    reached = spread_minimum(lightest, seeds)
     return all_vertices.join(reached.withColumnRenamed("value", "distance"), "vertex", "left")
 
 

@@ -27,6 +27,14 @@ def by_feature(points: DataFrame, *others: str) -> DataFrame:
     return entries.withColumn("feature", F.col("feature") + 1)
 
 
+def without_constant_features(points: DataFrame) -> DataFrame:
+    """Set features that never vary to 0, since solvers can take the rounding error in their variance for signal."""
+    varies = by_feature(points).groupBy("feature").agg((F.min("x") < F.max("x")).cast("double").alias("factor"))
+    factors = varies.agg(F.sort_array(F.collect_list(F.struct("feature", "factor")))["factor"]).scalar()
+    masked = F.zip_with("features", "_factors", lambda x, factor: x * factor)
+    return points.withColumn("_factors", factors).withColumn("features", masked).drop("_factors")
+
+
 def fit_scalers(points: DataFrame) -> DataFrame:
     """Per feature, all that the four scalers need, from one pass."""
     quartiles = F.percentile_approx("x", [0.25, 0.75], QUANTILE_ACCURACY)

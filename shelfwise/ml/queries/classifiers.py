@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.ml.descent import descend_logistic
 from shelfwise.ml.metrics import class_report
-from shelfwise.ml.training import empty_if_untrainable, fit_and_save, stack_by_model, train_and_test, with_categories
+from shelfwise.ml.training import (
+    empty_if_untrainable,
+    fit_and_save,
+    stack_by_model,
+    train_and_test,
+    with_categories,
+    with_classes,
+)
 from shelfwise.session import small_table
 from shelfwise.sources.tables import N_FEATURES, read_complete_points
 from shelfwise.workspace import publishing, store
@@ -20,9 +27,7 @@ _N_CLASSES = 3
 
 def _labelled(spark: SparkSession, data_dir: str, label: str, n_classes: int) -> DataFrame:
     points = read_complete_points(spark, data_dir).where(F.col(label).between(0, n_classes - 1))
-    # Declaring the classes spares MLlib a pass, and keeps one that no training row happens to have.
-    declared = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    return points.select("point_id", "features", label).withMetadata(label, declared)
+    return with_classes(points.select("point_id", "features", label), label, n_classes)
 
 
 def _predict(model: Model, points: DataFrame, label: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.ml import Pipeline, regression
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import is_finite, is_positive
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
+from shelfwise.ml.preprocessing import without_constant_features
 from shelfwise.ml.training import (
     Grid,
     as_vectors,
     empty_if_untrainable,
     fit_and_save,
     for_training,
+    require_rows,
     stack_by_model,
     train_and_test,
     with_categories,
@@ -91,7 +94,7 @@ def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | No
         trainRatio=0.8,
         parallelism=6,
         seed=1,
-    ).fit(train)
+    ).fit(require_rows(train, at_least=10))
 
     best = search.bestModel
     with publishing(spark, output, "tuned-regression") as folder:
@@ -122,14 +125,14 @@ def generalized_linear_model(
     The stored report adds each term's standard error, t value and p value, and the model's AIC.
     """
     learner = regression.GeneralizedLinearRegression(labelCol="target", family=family, link=link, regParam=penalty)
-    model = learner.fit(for_training(as_vectors(_with_target(spark, data_dir))))
+    model = learner.fit(for_training(as_vectors(without_constant_features(_with_target(spark, data_dir)))))
     fit = model.summary
     # MLlib lists the intercept last.
     terms = [*range(1, model.numFeatures + 1), 0]
     coefficients = [*model.coefficients, model.intercept]
     per_term = small_table(
         spark,
-        zip(terms, coefficients, fit.coefficientStandardErrors, fit.tValues, fit.pValues, strict=True),
+        zip(terms, coefficients, *_significance(fit, len(terms)), strict=True),
         "term int, coefficient double, standard_error double, t_value double, p_value double",
     )
     overall = {"deviance": fit.deviance, "null_deviance": fit.nullDeviance, "aic": fit.aic}
@@ -139,6 +142,14 @@ def generalized_linear_model(
         return store(report, folder, "report").select("term", "coefficient", "deviance", "null_deviance")
 
 
+def _significance(fit: regression.GeneralizedLinearRegressionTrainingSummary, n_terms: int) -> list[list]:
+    """Standard errors, t values and p values; null where too few or dependent rows leave them undefined."""
+    try:
+        return [fit.coefficientStandardErrors, fit.tValues, fit.pValues]
+    except (IllegalArgumentException, UnsupportedOperationException):
+        return [[None] * n_terms] * 3
+
+
 @empty_if_untrainable("point_id bigint, prediction double, q30 double, q60 double, scale double")
 def survival_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each point's characteristic lifetime and two quantiles under a Weibull model of the censored durations."""

@@ -16,7 +16,7 @@ from shelfwise.ml.bayes import NaiveBayes
 from shelfwise.ml.embeddings import article_vectors, learn_word_vectors
 from shelfwise.ml.preprocessing import number_by_frequency
 from shelfwise.ml.similarity import similar_pairs
-from shelfwise.ml.training import Grid, empty_if_untrainable, for_training, is_training_row
+from shelfwise.ml.training import Grid, empty_if_untrainable, for_training, is_training_row, require_rows, with_classes
 from shelfwise.operators.skew import salted_join
 from shelfwise.search.queries import index_articles, read_analyzer
 from shelfwise.session import use_all_cores
@@ -100,6 +100,9 @@ def text_classifier_cross_validated(spark: SparkSession, data_dir: str, output:
     grid = Grid({hashing.numFeatures: [10, 100, 1000], regression.regParam: [0.1, 0.01]})
 
     fold = F.pmod(F.hash("doc_id"), F.lit(2)).alias("fold")
+    examples = tokenizer.transform(articles.where(trains)).select("words", "featured", fold)
+    examples = for_training(with_classes(examples, "featured", 2))
+    require_rows(examples.select("fold").distinct(), at_least=2)
     search = CrossValidator(
         estimator=Pipeline(stages=[hashing, regression]),
         estimatorParamMaps=grid.settings(),
@@ -107,7 +110,7 @@ def text_classifier_cross_validated(spark: SparkSession, data_dir: str, output:
         numFolds=2,
         foldCol="fold",
         parallelism=6,
-    ).fit(for_training(tokenizer.transform(articles.where(trains)).select("words", "featured", fold)))
+    ).fit(examples)
 
     with publishing(spark, output, "text-classifier") as folder:
         scores = grid.report(spark, search.avgMetrics, "slots int, penalty double, mean_roc_area double")

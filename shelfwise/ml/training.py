@@ -22,16 +22,21 @@ from shelfwise.workspace import new_folder
 
 
 class NothingToLearn(ValueError):
-    """A model was to be fitted on no rows."""
+    """A model was to be fitted on too few rows."""
 
 
-def require_rows(rows: DataFrame) -> DataFrame:
-    """Return `rows` if there are any; MLlib's own errors for empty input don't name the cause."""
-    if rows.isEmpty():
-        raise NothingToLearn("there are no usable training rows")
+def require_rows(rows: DataFrame, at_least: int = 1) -> DataFrame:
+    """Return `rows` if there are enough to learn from; MLlib's own errors don't name the cause."""
+    if len(rows.select(F.lit(1)).take(at_least)) < at_least:
+        raise NothingToLearn("there are too few usable training rows")
     return rows
 
 
+def with_classes(rows: DataFrame, label: str, n_classes: int) -> DataFrame:
+    """Declare a label's classes, which spares MLlib a pass and keeps one that no training row has."""
+    return rows.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+
+
 def empty_if_untrainable(schema: str) -> Callable:
     """Let a query warn and return no rows of its `schema` when it has nothing to learn from."""
 

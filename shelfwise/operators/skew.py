@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType
+from pyspark.sql.types import DataType, IntegralType
 
 from shelfwise.session import fits_broadcast, shuffle_partitions
 
@@ -63,12 +63,12 @@ class HotKeys:
         return self.scatter(facts, on, spread_by).join(self.replicate(lookup, on), [*on, SALT], how).drop(SALT)
 
     def scatter(self, frame: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
-        """Give each row one salt, a hash of the `spread_by` columns or else of all plain ones.
+        """Give each row one salt, a hash of the `spread_by` columns or else of all integer ones.
 
-        It follows from the row's values, so a retried task gives the same salts.
+        A retried task must give the same salts, so the columns must not be floating-point aggregates.
         """
-        hashed = spread_by or [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
-        return frame.withColumn(SALT, F.pmod(F.xxhash64(*hashed), self._pieces(keys)).cast("int"))
+        hashed = spread_by or [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
+        return frame.withColumn(SALT, F.pmod(F.xxhash64(*keys, *hashed), self._pieces(keys)).cast("int"))
 
     def replicate(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""

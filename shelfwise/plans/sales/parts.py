@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
@@ -86,11 +86,12 @@ def best_and_worst_parts(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
         .join(star.parts(), "l_partkey")
     )
 
-    def leaders(side: str, order: Column) -> DataFrame:
-        first_k = means.orderBy(order, "p_partkey").limit(k)
-        listed = first_k.agg(
-            F.sort_array(F.collect_list(F.struct(order, "p_partkey", "p_name", "mean"))).alias("parts")
-        )
+    def leaders(side: str, highest: bool) -> DataFrame:
+        # The complement of the key reverses its order, so that ties go to the lowest key either way.
+        order = F.struct(F.round("mean", 8), F.bitwise_not("p_partkey") if highest else "p_partkey")
+        first_k = means.orderBy(order.desc() if highest else order).limit(k)
+        parts = F.collect_list(F.struct(order, "p_partkey", "p_name", "mean"))
+        listed = first_k.agg(F.sort_array(parts, asc=not highest).alias("parts"))
         return listed.select(F.posexplode("parts").alias("at", "part")).select(
             (F.col("at") + 1).alias("rank"),
             F.col("part.p_partkey").alias(f"{side}_partkey"),
@@ -98,7 +99,7 @@ def best_and_worst_parts(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
             F.col("part.mean").alias(f"{side}_mean"),
         )
 
-    return leaders("best", -F.round("mean", 8)).join(leaders("worst", F.round("mean", 8)), "rank")
+    return leaders("best", highest=True).join(leaders("worst", highest=False), "rank")
 
 
 def ranked_sales_rollup(spark: SparkSession, data_dir: str, year: int = 2000) -> DataFrame:

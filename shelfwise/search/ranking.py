@@ -1,9 +1,9 @@
 """Exact BM25 top-k for a whole table of queries.
 
-Joining every query to every posting of its terms costs (queries x articles) for a common term. Instead,
-score bounds decide which postings could lift an article into a query's top k, as in the MaxScore method
-of Turtle and Flood (1995). Only the articles of those postings are scored, each on all the query's terms,
-so the result is that of the full join.
+Joining every query to every posting of its terms costs (queries x articles) for a common term. When that
+join would be large, score bounds decide which postings could lift an article into a query's top k, as in
+the MaxScore method of Turtle and Flood (1995). Only the articles of those postings are scored, each on all
+the query's terms, so the result is that of the full join.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import top_per_group
 from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.index import CollectionStatistics, InvertedIndex
@@ -20,6 +21,8 @@ from shelfwise.workspace import materialize
 
 # Scores are compared at this precision, so that the order of a floating-point sum cannot break a tie.
 SCORE_DECIMALS = 6
+# The full join is used while it meets each posting with no more than this many queries on average.
+MAX_FAN_OUT = 4
 # Postings are binned by strength into this many tiers per unit; the bounds are the edges of tiers.
 _TIERS_PER_UNIT = 32
 
@@ -46,29 +49,33 @@ def rank_articles(
     collection = index.statistics()
     query_terms = queries.select("query_id", F.explode(F.array_distinct(analyzer.terms("text"))).alias("term"))
     strength = model.strength(F.col("tf"), F.col("doc_length"), collection.avg_length)
-    postings = materialize(
-        index.postings.join(query_terms.select("term").distinct(), "term", "left_semi").select(
-            "term", "doc_id", strength.alias("strength"), F.floor(strength * _TIERS_PER_UNIT).alias("tier")
-        ),
-        "query-postings",
-    )
-    bounded_terms = materialize(query_terms.join(_term_bounds(postings, collection, k), "term"), "query-terms")
-
-    candidates = _promising_tiers(bounded_terms).join(postings, ["term", "tier"])
-    scores = (
-        candidates.select("query_id", "doc_id")
-        .distinct()
-        .join(bounded_terms.select("query_id", "term", "idf"), "query_id")
-        .join(postings, ["term", "doc_id"])
-        .groupBy("query_id", "doc_id")
-        .agg(F.sum(F.col("idf") * F.col("strength")).alias("score"))
-    )
+    wanted = index.postings.join(query_terms.select("term").distinct(), "term", "left_semi")
+    tier = F.floor(strength * _TIERS_PER_UNIT)
+    postings = materialize(wanted.select("term", "doc_id", strength.alias("strength"), tier.alias("tier")), "postings")
+    terms = materialize(salted_join(query_terms, _term_bounds(postings, collection, k), ["term"]), "query-terms")
+
+    n_pairs, n_postings = terms.agg(F.zeroifnull(F.sum("doc_freq"))).first()[0], postings.count()
+    if n_pairs <= MAX_FAN_OUT * n_postings:
+        matches = salted_join(postings, terms, ["term"])
+    else:
+        candidates = _promising_tiers(terms).join(_without_surplus_twins(postings, k), ["term", "tier"])
+        pairs = candidates.select("query_id", "doc_id").distinct()
+        matches = pairs.join(terms, "query_id").join(postings, ["term", "doc_id"])
+
+    scores = matches.groupBy("query_id", "doc_id").agg(F.sum(F.col("idf") * F.col("strength")).alias("score"))
     best_first = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
     return top_per_group(scores, ["query_id"], best_first, k).select("query_id", "rank", "doc_id", "score")
 
 
+def _without_surplus_twins(postings: DataFrame, k: int) -> DataFrame:
+    """Articles with the same postings tie in every query, so only the first k of them can ever be ranked."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "term", "strength")) for half in range(2)]
+    fingerprints = postings.groupBy("doc_id").agg(F.struct(*halves).alias("fingerprint"))
+    return postings.join(top_per_group(fingerprints, ["fingerprint"], ["doc_id"], k), "doc_id", "left_semi")
+
+
 def _term_bounds(postings: DataFrame, collection: CollectionStatistics, k: int) -> DataFrame:
-    """Per term: its idf, its tiers, the most it adds to any score, and what it adds to at least k scores."""
+    """Per term: its frequency, idf and tiers, the most it adds to any score, and what it adds to at least k."""
     histogram = postings.groupBy("term", "tier").agg(F.count("*").alias("articles"))
     at_or_above = F.sum("articles").over(Window.partitionBy("term").orderBy(F.desc("tier")))
     idf = collection.idf(F.sum("articles"))
@@ -77,6 +84,7 @@ def _term_bounds(postings: DataFrame, collection: CollectionStatistics, k: int)
         histogram.withColumn("at_or_above", at_or_above)
         .groupBy("term")
         .agg(
+            F.sum("articles").alias("doc_freq"),
             idf.alias("idf"),
             F.collect_list("tier").alias("tiers"),
             (idf * (F.max("tier") + 1) / _TIERS_PER_UNIT).alias("at_most"),

@@ -1,8 +1,8 @@
 """An inverted index that a stream of article changes keeps current.
 
 Each batch adds a segment with the postings and lengths of the articles it changed, so its cost follows the
-batch and not the collection. An article is read from the last segment that changed it. To compact, pass
-`LiveIndex.read()` to `publish_index`.
+batch and not the collection. An article is read from the last segment that changed it. Every so often a
+batch writes a complete segment instead, which makes all earlier ones obsolete and keeps reads short.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.topk import latest_per_key
 from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.index import (
     LENGTHS_SCHEMA,
@@ -22,12 +23,13 @@ from shelfwise.search.index import (
     unpack_postings,
 )
 from shelfwise.session import small_table
+from shelfwise.sources import filesystem
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob
 from shelfwise.warehouse.changes import CHANGE_ORDER, invalid_changes, winning_changes
 from shelfwise.workspace import LoopState
 
-_BASE_SEGMENT = 0
+_COMPLETE = "_COMPLETE"
 _VERSIONS_SCHEMA = "doc_id bigint, changed_at timestamp_ntz, change_id bigint"
 
 
@@ -49,27 +51,27 @@ class LiveIndex:
 
     def start_from(self, articles: DataFrame) -> None:
         """Index the collection that the changes apply to, unless an earlier run has."""
-        if not self._segments.has(_BASE_SEGMENT):
-            with self._segments.commit(_BASE_SEGMENT) as folder:
-                index = build_index(articles, self.analyzer)
-                _write_segment(folder, _BASE_SEGMENT, index, small_table(self.spark, [], _VERSIONS_SCHEMA))
+        if not self._segments.has(0):
+            no_versions = small_table(self.spark, [], _VERSIONS_SCHEMA)
+            self._write(0, build_index(articles, self.analyzer), no_versions, complete=True)
 
-    def follow(self, changes: DataFrame) -> StreamJob:
+    def follow(self, changes: DataFrame, compact_every: int = 100) -> StreamJob:
         """The job that applies a stream of changes; its results are the postings (term, doc_id, tf)."""
         scratch = LoopState(self.spark, "changed-articles")
 
         def add_segment(batch: DataFrame, batch_id: int) -> None:
-            segment = _BASE_SEGMENT + 1 + batch_id
+            segment = batch_id + 1
             if self._segments.has(segment):
                 return
             self._rejects.append(invalid_changes(batch), batch_id)
             applied = scratch.save(self.analyzer.count_terms(self._newer_than_stored(winning_changes(batch))))
             index = InvertedIndex.from_term_counts(applied.where(F.col("op") == "upsert"))
-            with self._segments.commit(segment) as folder:
-                _write_segment(folder, segment, index, applied.select("doc_id", *CHANGE_ORDER))
+            versions, complete = applied.select("doc_id", *CHANGE_ORDER), segment % compact_every == 0
+            if complete:
+                index, versions = self._with_unchanged(index, versions)
+            self._write(segment, index, versions, complete)
 
-        writer = changes.writeStream.foreachBatch(add_segment)
-        return StreamJob(self.spark, self.folders, writer, self._postings)
+        return StreamJob(self.spark, self.folders, changes.writeStream.foreachBatch(add_segment), self._postings)
 
     def read(self) -> InvertedIndex:
         """The index of the collection as it now stands."""
@@ -83,23 +85,44 @@ class LiveIndex:
     def _postings(self) -> DataFrame:
         return self._current(unpack_postings(self._read("postings", PACKED_SCHEMA))).select("term", "doc_id", "tf")
 
+    def _write(self, segment: int, index: InvertedIndex, versions: DataFrame, complete: bool) -> None:
+        tables = {"postings": pack_postings(index.postings), "lengths": index.lengths, "versions": versions}
+        with self._segments.commit(segment) as folder:
+            for name, rows in tables.items():
+                rows.withColumn("segment", F.lit(segment).cast("bigint")).write.parquet(f"{folder}/{name}")
+            if complete:
+                filesystem.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self._segments.read(f"{schema}, segment bigint", table)
+        """A table's rows from the last complete segment on."""
+        paths = []
+        for folder in self._segments.folders():
+            paths.append(f"{folder}/{table}")
+            if filesystem.exists(self.spark, f"{folder}/{_COMPLETE}"):
+                break
+        return self.spark.read.schema(f"{schema}, segment bigint").parquet(*paths)
+
+    def _versions(self) -> DataFrame:
+        """The last applied change of every article that has had one, with its `segment`."""
+        return latest_per_key(self._read("versions", _VERSIONS_SCHEMA), ["doc_id"], ["segment"])
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        last_change = self._read("versions", _VERSIONS_SCHEMA).groupBy("doc_id").agg(F.max("segment").alias("last"))
-        is_current = F.col("segment") == F.coalesce("last", F.lit(_BASE_SEGMENT))
+        last_change = self._versions().select("doc_id", F.col("segment").alias("last"))
+        is_current = F.col("last").isNull() | (F.col("last") == F.col("segment"))
         return rows.join(last_change, "doc_id", "left").where(is_current).drop("segment", "last")
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         """Leave out late and repeated changes. Deletes are remembered too, so old text never comes back."""
         version = F.struct(*CHANGE_ORDER)
-        stored = self._read("versions", _VERSIONS_SCHEMA).groupBy("doc_id").agg(F.max(version).alias("stored"))
-        compared = stored.join(changes, "doc_id", "right")
+        compared = self._versions().select("doc_id", version.alias("stored")).join(changes, "doc_id", "right")
         return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 
+    def _with_unchanged(self, changed: InvertedIndex, versions: DataFrame) -> tuple[InvertedIndex, DataFrame]:
+        """Add everything stored about the articles that a batch didn't touch."""
+
+        def completed(new: DataFrame, stored: DataFrame) -> DataFrame:
+            return new.union(stored.join(versions, "doc_id", "left_anti").select(*new.columns))
 
-def _write_segment(folder: str, segment: int, index: InvertedIndex, versions: DataFrame) -> None:
-    tables = {"postings": pack_postings(index.postings), "lengths": index.lengths, "versions": versions}
-    for name, rows in tables.items():
-        rows.withColumn("segment", F.lit(segment).cast("bigint")).write.parquet(f"{folder}/{name}")
+        before = self.read()
+        index = InvertedIndex(completed(changed.postings, before.postings), completed(changed.lengths, before.lengths))
+        return index, completed(versions, self._versions())

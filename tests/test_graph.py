@@ -9,7 +9,9 @@ import pytest
 
 from shelfwise.graph import communities, components, paths, queries
 from shelfwise.graph.edges import degrees, neighbour_counts, read_edge_list
+from shelfwise.graph.relaxation import spread_minimum
 from shelfwise.session import small_table
+from shelfwise.workspace import LoopState
 from tests.support import assert_rows, select, table_of
 
 SCHEMA = "src bigint, dst bigint"
@@ -94,6 +96,17 @@ def test_weighted_distances(spark, data_dir):
     )
 
 
+def test_shortcuts_cross_a_long_chain_in_few_iterations(spark, monkeypatch):
+    ahead = [(vertex, vertex + 1, 1 + vertex % 3) for vertex in range(600)]
+    edges = ahead + [(dst, src, 1) for src, dst, _ in ahead[::2]] + [(100, 400, 50), (7, 7, 0), (700, 0, 1)]
+    saves, save = [], LoopState.save
+    monkeypatch.setattr(LoopState, "save", lambda state, frame: saves.append(1) or save(state, frame))
+    seeds = small_table(spark, [(0, 0)], "vertex bigint, value int")
+    reached = spread_minimum(small_table(spark, edges, f"{SCHEMA}, weight int"), seeds, patience=2)
+    assert_rows(reached, distances(successors(edges), 0).items())
+    assert len(saves) < 60
+
+
 def test_no_distances_from_an_unknown_source(spark):
     assert_rows(
         paths.distances_from(small_table(spark, [(1, 2, 1.0)], f"{SCHEMA}, weight double"), 42), [(1, None), (2, None)]

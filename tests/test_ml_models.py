@@ -9,7 +9,7 @@ from shelfwise.ml.isotonic import apply_steps, fit_isotonic
 from shelfwise.ml.queries import classifiers, clusters, recommendations, regressors
 from shelfwise.session import small_table
 from shelfwise.sources.snapshots import current_version
-from tests.support import assert_rows, complete_points, published, r_squared, select, table_of
+from tests.support import assert_rows, complete_points, published, r_squared, select, table_of, write_tables
 
 HELD_OUT = "point_id % 10 >= 7"
 RATINGS = """
@@ -215,5 +215,14 @@ def test_rating_prediction_beats_the_mean(spark, data_dir):
     "query", [classifiers.tree_classifiers, clusters.kmeans_clusters, regressors.generalized_linear_model]
 )
 def test_nothing_to_learn_gives_a_warning_and_no_rows(spark, empty_dir, query):
-    with pytest.warns(UserWarning, match="no usable training rows"):
+    with pytest.warns(UserWarning, match="too few usable training rows"):
         assert_rows(query(spark, empty_dir), [])
+
+
+@pytest.mark.parametrize(("n_points", "slope"), [(40, 2.0), (40, 0.0), (3, 2.0), (1, 0.0)])
+def test_constant_features_and_targets_get_no_coefficient(spark, tmp_path, n_points, slope):
+    points = [{"features": [float(x)] + [0.1] * 9, "target": 0.7 + slope * x} for x in range(n_points)]
+    fit = table_of(regressors.generalized_linear_model(spark, write_tables(tmp_path, labeled_points=points)), "term")
+    shrunk = slope and slope / (1 + 0.3 / (slope * np.arange(n_points).std()))
+    intercept = 0.7 + (slope - shrunk) * (n_points - 1) / 2
+    np.testing.assert_allclose(fit.coefficient, [intercept, shrunk] + [0] * 9, atol=1e-9)

@@ -13,7 +13,7 @@ from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.index import build_index, open_index, pack_postings, publish_index
 from shelfwise.session import small_table
 from shelfwise.sources.jdbc import embedded_database
-from tests.support import assert_matches_sql, assert_rows, published, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, physical_plan, published, rows_of, write_tables
 
 ARTICLES = "doc_id bigint, text string"
 
@@ -38,9 +38,9 @@ def common_terms_dir(tmp_path):
 
 
 def test_pruned_ranking_equals_scoring_everything(spark, common_terms_dir, without_broadcast):
-    assert_matches_sql(
-        queries.search_bm25_top10(spark, common_terms_dir), common_terms_dir, expected_sql("search_bm25_top10")
-    )
+    ranking = queries.search_bm25_top10(spark, common_terms_dir)
+    assert "fingerprint" in physical_plan(ranking)
+    assert_matches_sql(ranking, common_terms_dir, expected_sql("search_bm25_top10"))
 
 
 def test_long_posting_lists_span_ordered_rows(spark):

@@ -139,7 +139,8 @@ def test_the_deduplicated_table_can_be_followed_as_a_stream(spark, folders, tmp_
     assert_rows(follower.results(), [("x", 2, 0)])
 
 
-def test_late_changes_never_bring_back_older_text(spark, folders):
+@pytest.mark.parametrize("compact_every", [1, 100])
+def test_late_changes_never_bring_back_older_text(spark, folders, compact_every):
     def change(change_id, doc_id, op, at, text=None):
         return change_id, doc_id, op, second(at), second(99), text, None
 
@@ -150,7 +151,7 @@ def test_late_changes_never_bring_back_older_text(spark, folders):
     source = replay_of(spark, SCHEMAS["article_changes"], newer, older)
     index = LiveIndex(spark, folders, Analyzer(("the",)))
     index.start_from(small_table(spark, [(1, "one"), (2, "two"), (3, "three")], "doc_id bigint, text string"))
-    run_replay(index.follow(source.stream()), source)
+    run_replay(index.follow(source.stream(), compact_every), source)
     assert_rows(index.read().postings, [("new", 2, 2, 2), ("three", 3, 1, 1)])
     assert_rows(index.read().lengths, [(2, 2), (3, 1), (4, 0)])
     assert_rows(index.quarantine().select("change_id", "reason"), [(3, "unknown_op")])
