@@ -1,22 +1,29 @@
-"""Helpers around MLlib's clustering of `features` arrays."""
+"""Cluster centres of `features` arrays, and the points' relation to them."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import BisectingKMeansModel, KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import squared_distance
-from shelfwise.ml.training import as_vectors
+from shelfwise.ml.training import as_vectors, best_of_starts
 
 
 def fit_kmeans(
     points: DataFrame, k: int, stop_distance: float = 1e-3, seed: int = 1, max_iterations: int = 200
-) -> KMeansModel:
-    """Run k-means until no centre moves by more than `stop_distance`."""
-    return KMeans(k=k, tol=stop_distance, seed=seed, maxIter=max_iterations).fit(as_vectors(points.select("features")))
+) -> np.ndarray:
+    """The `k` centres, as rows, once none moves by more than `stop_distance` in an iteration."""
+    vectors = points.select("features")
+    # MLlib fails on fewer than k different vectors. The first rows nearly always show that there are enough.
+    for examined in (vectors.limit(100 * k), vectors):
+        different = [row.features for row in examined.distinct().take(k)]
+        if len(different) == k:
+            learner = KMeans(k=k, tol=stop_distance, maxIter=max_iterations)
+            best = best_of_starts(learner, as_vectors(vectors), lambda model: model.summary.trainingCost, seed)
+            return np.array(best.clusterCenters())
+    return np.array([different[number % len(different)] for number in range(k)])
 
 
 def nearest_center(features: str, centers: np.ndarray) -> Column:
@@ -28,9 +35,8 @@ def nearest_center(features: str, centers: np.ndarray) -> Column:
     return F.array_min(F.array(*options))["number"]
 
 
-def assign_clusters(points: DataFrame, model: KMeansModel | BisectingKMeansModel) -> DataFrame:
-    """Replace `features` by the point's `cluster`, that cluster's `center` and the `squared_distance` to it."""
-    center = F.array(*(F.lit(center) for center in model.clusterCenters()))[F.col("cluster")]
-    distance = squared_distance(vector_to_array(F.col("features")), center)
-    assigned = model.transform(as_vectors(points)).withColumnRenamed("prediction", "cluster")
-    return assigned.withColumns({"center": center, "squared_distance": distance}).drop("features")
+def with_centers(assigned: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Replace `features` by the `center` of the row's `cluster` and the `squared_distance` to it."""
+    center = F.array(*map(F.lit, centers))[F.col("cluster")]
+    described = {"center": center, "squared_distance": squared_distance("features", center)}
+    return assigned.withColumns(described).drop("features")

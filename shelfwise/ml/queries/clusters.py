@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.ml.clustering import assign_clusters, fit_kmeans
-from shelfwise.ml.training import as_vectors, empty_if_untrainable, require_rows
+from shelfwise.ml.clustering import fit_kmeans, nearest_center, with_centers
+from shelfwise.ml.training import as_vectors, best_of_starts, empty_if_untrainable, require_rows
 from shelfwise.session import small_table
 from shelfwise.sources.tables import read_complete_points
 from shelfwise.workspace import publishing, store
@@ -32,10 +32,10 @@ def kmeans_clusters(
 ) -> DataFrame:
     """Every point with its k-means cluster, that cluster's centre and the squared distance to it."""
     points = _vectors(spark, data_dir)
-    model = fit_kmeans(points, k, stop_distance, seed)
+    centers = fit_kmeans(points, k, stop_distance, seed)
     with publishing(spark, output, "kmeans") as folder:
-        model.save(f"{folder}/model")
-    return assign_clusters(points, model)
+        store(small_table(spark, enumerate(centers.tolist()), "cluster int, center array<double>"), folder, "centers")
+    return with_centers(points.withColumn("cluster", nearest_center("features", centers)), centers)
 
 
 @empty_if_untrainable(_ASSIGNMENTS)
@@ -43,11 +43,11 @@ def bisecting_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 4, seed: int = 1
 ) -> DataFrame:
     """Every point with its cluster after splitting clusters in two until there are `k`."""
-    points = _vectors(spark, data_dir)
-    model = BisectingKMeans(k=k, seed=seed).fit(as_vectors(points))
+    points = _vectors(spark, data_dir).withColumn("vector", array_to_vector(F.col("features")))
+    model = BisectingKMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster").fit(points)
     with publishing(spark, output, "bisecting-kmeans") as folder:
         model.save(f"{folder}/model")
-    return assign_clusters(points, model)
+    return with_centers(model.transform(points).drop("vector"), model.clusterCenters())
 
 
 @empty_if_untrainable(_COMPONENTS)
@@ -56,7 +56,7 @@ def gaussian_mixture(
 ) -> DataFrame:
     """A mixture of Gaussians over the first three features; each point's memberships are stored."""
     points = as_vectors(_vectors(spark, data_dir).withColumn("features", F.slice("features", 1, 3)))
-    model = GaussianMixture(k=k, seed=seed).fit(points)
+    model = best_of_starts(GaussianMixture(k=k), points, lambda fitted: -fitted.summary.logLikelihood, seed)
     components = [
         (number, weight, gaussian.mean.tolist(), gaussian.cov.toArray().ravel().tolist())
         for number, (weight, gaussian) in enumerate(zip(model.weights, model.gaussians, strict=True))

@@ -92,11 +92,15 @@ def with_categories(tree: Estimator, max_values: int = 4) -> Pipeline:
     return Pipeline(stages=[indexer, tree.setFeaturesCol("indexed")])
 
 
-def fit_and_save(tasks: Mapping[str, tuple[Estimator, DataFrame]], folder: str) -> dict[str, Model]:
-    """Fit each named estimator on its rows and save it as `folder`/models/NAME.
+def _side_by_side(spark: SparkSession, fit: Callable[..., Model], cases: Sequence) -> list[Model]:
+    """Run fits at the same time, since an iterative one leaves the cluster idle between its passes."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit), case) for case in cases]
+        return [future.result() for future in running]
 
-    The fits run side by side, since an iterative one leaves the cluster idle between its passes.
-    """
+
+def fit_and_save(tasks: Mapping[str, tuple[Estimator, DataFrame]], folder: str) -> dict[str, Model]:
+    """Fit each named estimator on its rows and save it as `folder`/models/NAME."""
 
     def fit(name: str) -> Model:
         estimator, rows = tasks[name]
@@ -104,10 +108,19 @@ def fit_and_save(tasks: Mapping[str, tuple[Estimator, DataFrame]], folder: str)
         model.save(f"{folder}/models/{name}")
         return model
 
-    spark = next(iter(tasks.values()))[1].sparkSession
-    with ThreadPoolExecutor(len(tasks)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(fit), name) for name in tasks}
-        return {name: future.result() for name, future in running.items()}
+    _, any_rows = next(iter(tasks.values()))
+    return dict(zip(tasks, _side_by_side(any_rows.sparkSession, fit, list(tasks)), strict=True))
+
+
+def best_of_starts(
+    estimator: Estimator, rows: DataFrame, cost: Callable[[Model], float], seed: int, starts: int = 3
+) -> Model:
+    """Fit from several seeds and keep the model of least `cost`, since one start can end in a poor optimum."""
+
+    def fit(start: int) -> Model:
+        return estimator.fit(rows, {estimator.seed: seed + start})
+
+    return min(_side_by_side(rows.sparkSession, fit, range(starts)), key=cost)
 
 
 def stack_by_model(models: Mapping[str, Model], score: Callable[[Model], DataFrame]) -> DataFrame:

@@ -44,7 +44,7 @@ def online_kmeans(points: DataFrame, k: int, size: int, folders: Folders, seed:
             return
         weights, centers = saved_centers()
         if not weights.any():
-            centers = np.resize(fit_kmeans(batch, k, seed=seed, max_iterations=5).clusterCenters(), (k, size))
+            centers = fit_kmeans(batch, k, seed=seed, max_iterations=5)
         with log.commit(batch_id) as folder:
             assigned = store(batch.withColumn("cluster", nearest_center("features", centers)), folder, "assignments")
             mean = F.array(*(F.avg(F.col("features")[at]) for at in range(size)))

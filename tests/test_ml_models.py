@@ -152,6 +152,12 @@ def test_clusters_are_tight_around_their_means(spark, data_dir, query, k, center
         assert drift <= center_slack * np.sqrt(rows.squared_distance.mean())
 
 
+@pytest.mark.parametrize("query", [clusters.kmeans_clusters, clusters.bisecting_clusters])
+def test_equal_vectors_share_one_cluster(spark, tmp_path, query):
+    folder = write_tables(tmp_path, labeled_points=[{"point_id": at, "features": [0.5] * 10} for at in range(4)])
+    assert_rows(query(spark, folder), [(at, 0, [0.5] * 10, 0.0) for at in range(4)])
+
+
 def gaussian_density(x, mean, covariance):
     distances = np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(covariance), x - mean)
     return np.exp(-distances / 2) / np.sqrt(np.linalg.det(2 * np.pi * covariance))
