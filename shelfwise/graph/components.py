@@ -8,7 +8,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.graph.edges import both_directions, priority, simple_undirected, triplets, vertices
+from shelfwise.graph.edges import both_directions, lower_id_first, priority, simple_undirected, triplets, vertices
 from shelfwise.graph.relaxation import spread_minimum
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import LoopState, materialize
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant factor whatever its diameter.
     """
     state = LoopState(edges.sparkSession, "contracted-edges")
-    remaining, merges = edges.select("src", "dst"), []
+    remaining, merges = state.save(lower_id_first(edges.select("src", "dst")).distinct()), []
     for iteration in itertools.count():
         own, other = priority("src", iteration), priority("dst", iteration)
         # The winning priority is unique, so it serves as the id of the merged vertex.

@@ -31,6 +31,11 @@ def simple_undirected(edges: DataFrame) -> DataFrame:
     return lower_id_first(edges.select("src", "dst")).where(F.col("src") != F.col("dst")).distinct()
 
 
+def merge_repeats(edges: DataFrame) -> DataFrame:
+    """One row per distinct (src, dst), with the number of its `copies`."""
+    return edges.groupBy("src", "dst").agg(F.count("*").alias("copies"))
+
+
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed, told apart by `forward`."""
 
@@ -73,7 +78,7 @@ def degrees(neighbours: DataFrame) -> DataFrame:
 def triplets(edges: DataFrame, attributes: DataFrame) -> DataFrame:
     """The edges whose ends are both in `attributes`, with its other columns as src_NAME and dst_NAME.
 
-    `attributes` has one row per `vertex`. The edges of hubs are spread over many tasks.
+    `attributes` has one row per `vertex`. The edges of hubs are spread over many tasks, provided they differ.
     """
     hubs = HotKeys.for_join(both_directions(edges), ["src"], attributes)
     for end in ("src", "dst"):

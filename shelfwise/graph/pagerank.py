@@ -12,13 +12,11 @@ from shelfwise.workspace import LoopState, materialize
 DAMPING = 0.85
 
 
-def _shares(edges: DataFrame, count_repeats: bool) -> DataFrame:
-    """(src, dst, share): the part of its rank that a vertex sends to each of its targets."""
-    weight = F.count("*") if count_repeats else F.lit(1)
-    links = edges.groupBy("src", "dst").agg(weight.alias("weight"))
-    totals = links.groupBy("src").agg(F.sum("weight").alias("total"))
-    shared = salted_join(links, totals, ["src"], keys_from=edges)
-    return shared.select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
+def _shares(links: DataFrame) -> DataFrame:
+    """(src, dst, share): the part of its rank that a vertex sends along each of its (src, dst, copies) links."""
+    links = materialize(links, "links")
+    totals = links.groupBy("src").agg(F.sum("copies").alias("total"))
+    return salted_join(links, totals, ["src"]).select("src", "dst", (F.col("copies") / F.col("total")).alias("share"))
 
 
 def rank_links(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -27,20 +25,20 @@ def rank_links(edges: DataFrame, iterations: int = 10) -> DataFrame:
     A vertex that receives nothing in an iteration drops out, and ranks are not normalised.
     """
     rank = 1 - DAMPING + DAMPING * F.sum(F.col("rank") * F.col("share"))
-    with adjacency(_shares(edges, count_repeats=False)) as graph:
+    with adjacency(_shares(edges.select("src", "dst", F.lit(1).alias("copies")).distinct())) as graph:
         start = graph.edges.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank")).distinct()
         return repeat(lambda ranks: graph.send(ranks).groupBy("vertex").agg(rank.alias("rank")), start, iterations)
 
 
-def converged_ranks(vertices: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def converged_ranks(vertices: DataFrame, links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """(vertex, rank) for all `vertices`, within a relative `tolerance`, scaled to a mean rank of 1.
 
-    Repeated edges count again. Ranks rise from 0 toward the solution. Once no rank gains more between
+    `links` is (src, dst, copies). Ranks rise from 0 toward the solution. Once no rank gains more between
     two saves than `tolerance` times what it gained before the first, none is short by more than that share.
     """
     unranked = materialize(vertices.select("vertex", F.lit(0.0).alias("received")), "vertices")
-    state = LoopState(edges.sparkSession, "ranks")
-    with adjacency(_shares(edges, count_repeats=True)) as graph:
+    state = LoopState(links.sparkSession, "ranks")
+    with adjacency(_shares(links)) as graph:
 
         def advance(ranks: DataFrame, steps: int) -> DataFrame:
             for _ in range(steps):

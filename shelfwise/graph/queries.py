@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.graph import communities, components, pagerank, paths
-from shelfwise.graph.edges import degrees, neighbour_counts, triplets, vertices
+from shelfwise.graph.edges import degrees, merge_repeats, neighbour_counts, triplets, vertices
 from shelfwise.sources.tables import read_follows, read_table
 from shelfwise.workspace import materialize, publishing, store
 
@@ -26,7 +26,7 @@ def graph_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) ->
 
 def graph_top_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged PageRank among the readers who have a handle and a full name, marking the top five."""
-    follows = read_follows(spark, data_dir).select("src", "dst")
+    follows = materialize(merge_repeats(read_follows(spark, data_dir)), "follows")
     named = read_table(spark, data_dir, "readers").select(F.col("user_id").alias("vertex"), "handle", "full_name")
     kept = materialize(named.dropna().join(vertices(follows), "vertex"), "named-readers")
     ranks = pagerank.converged_ranks(kept, triplets(follows, kept.select("vertex")))
@@ -38,11 +38,13 @@ def graph_top_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_older_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reader with older followers, their number and mean age."""
     readers = read_table(spark, data_dir, "readers").where(F.col("age").between(0, 120))
+    ages = readers.select(F.col("user_id").alias("vertex"), "age")
+    mean_age = F.sum(F.col("src_age") * F.col("copies")) / F.sum("copies")
     return (
-        triplets(read_follows(spark, data_dir), readers.select(F.col("user_id").alias("vertex"), "age"))
+        triplets(merge_repeats(read_follows(spark, data_dir)), ages)
         .where(F.col("src_age") > F.col("dst_age"))
         .groupBy(F.col("dst").alias("user_id"), F.col("dst_age").alias("age"))
-        .agg(F.count("*").alias("older_followers"), F.avg("src_age").alias("mean_follower_age"))
+        .agg(F.sum("copies").alias("older_followers"), mean_age.alias("mean_follower_age"))
     )
 
 

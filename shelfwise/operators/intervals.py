@@ -96,8 +96,7 @@ def activity_after(
     Adds `points`, their number; `actors`, their exact distinct non-null `actor`; and `first_point`.
     Seen from a point, the triggers that cover it are those starting in (ts - span, ts].
     """
-    timed = points.where(not_null(*by, ts)).select(*by, ts, actor)
-    points = salted_join(timed, triggers.select(*by).distinct(), by, "left_semi")
+    points = salted_join(points.where(not_null(*by, ts)), triggers.select(*by).distinct(), by, "left_semi")
     per_moment = points.groupBy(*by, ts).agg(F.count("*").alias("n"))
     covered = F.array(
         _event(F.col(ts) - F.lit(span), _AFTER, _points=F.col("n")), _event(F.col(ts), _AFTER, _points=-F.col("n"))

@@ -89,7 +89,7 @@ def range_join_views_after_change(spark: SparkSession, data_dir: str) -> DataFra
     changes = read_table(spark, data_dir, "article_changes").select("change_id", "doc_id", "changed_at")
     summarized = activity_after(
         changes.dropna().distinct(),
-        read_table(spark, data_dir, "page_views"),
+        read_table(spark, data_dir, "page_views").select("msg_id", *_PAIR, "ts"),
         by=["doc_id"],
         trigger_id="change_id",
         start="changed_at",

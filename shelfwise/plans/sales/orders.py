@@ -62,7 +62,7 @@ def shipping_delay_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
         "over_120": delay > 120,
     }
     shipped = (
-        salted_join(star.lines().select("l_orderkey", "l_shipdate"), orders, ["l_orderkey"])
+        star.join_lines(star.lines(), l_orderkey=orders)
         .groupBy("l_orderkey", "o_orderpriority")
         .agg(
             (F.max(delay) > 60).cast("int").alias("late_orders"),

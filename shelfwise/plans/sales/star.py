@@ -41,7 +41,8 @@ class Star:
         return read_table(self.spark, self.data_dir, name)
 
     def lines(self) -> DataFrame:
-        return self._read("lineitem")
+        """Order lines. They have no key, so their `place_in_file` is what tells exact copies apart."""
+        return self._read("lineitem").withColumn("place_in_file", F.col("_metadata.row_index"))
 
     def orders(self) -> DataFrame:
         """Orders, joinable to lines on `l_orderkey`."""
@@ -69,11 +70,11 @@ class Star:
 
     def suppliers_with_nation(self, region: str | None = None) -> DataFrame:
         """The suppliers of a known nation, optionally within a region."""
-        return self.suppliers().join(self.nations(region), F.col("s_nationkey") == F.col("n_nationkey"))
+        return self._with_nation(self.suppliers(), "s_nationkey", region)
 
     def customers_with_nation(self, region: str | None = None) -> DataFrame:
         """The customers of a known nation, optionally within a region."""
-        return self.customers().join(self.nations(region), F.col("c_nationkey") == F.col("n_nationkey"))
+        return self._with_nation(self.customers(), "c_nationkey", region)
 
     def supplier_nations(self, region: str | None = None) -> DataFrame:
         """(l_suppkey, supplier_nation) for the suppliers of a region."""
@@ -89,11 +90,12 @@ class Star:
     def join_lines(self, lines: DataFrame, how: str = "inner", **lookups: DataFrame) -> DataFrame:
         """Join order lines to each lookup in turn, on the key that names it, spreading hot keys."""
         for key, lookup in lookups.items():
-            lines = salted_join(
-                lines, lookup, [key], how, keys_from=self.lines(), spread_by=["l_orderkey", "l_extendedprice"]
-            )
+            lines = salted_join(lines, lookup, [key], how, keys_from=self.lines(), spread_by=["place_in_file"])
         return lines
 
     def join_orders(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         """Join rows that stand for orders to their customers, spreading the busiest customers."""
         return salted_join(orders, customers, ["o_custkey"], keys_from=self.orders(), spread_by=["o_orderkey"])
+
+    def _with_nation(self, parties: DataFrame, key: str, region: str | None) -> DataFrame:
+        return salted_join(parties, self.nations(region).withColumnRenamed("n_nationkey", key), [key])

@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 from shelfwise.sources import filesystem, snapshots
 from shelfwise.workspace import new_folder
 
+# On a local disk Hadoop keeps checksums of its own, and its default way of renaming starts several
+# processes for every state file.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Folders:
@@ -41,8 +50,10 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run on an interval such as "10 seconds", or without one until the available input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        on_local_disk = filesystem.qualified(self.spark, self.folders.checkpoint).startswith("file:")
+        settings = {**(_LOCAL_CHECKPOINT_SETTINGS if on_local_disk else {}), **self.settings}
         # A query copies the session's settings as it starts, so they can be restored right away.
-        with _changed_settings(self.spark, self.settings):
+        with _changed_settings(self.spark, settings):
             return self._launch(self.writer.option("checkpointLocation", self.folders.checkpoint).trigger(**trigger))
 
     def run_available(self) -> None:
@@ -65,14 +76,17 @@ class TableJob(StreamJob):
 
 @contextmanager
 def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_state(spark: SparkSession, folders: Folders, **options: str) -> DataFrame | None:

@@ -23,7 +23,7 @@ def alert_on_silence(events: DataFrame, key: str, limit: timedelta, folders: Fol
     """(key, silent_since) for every time a key had no arrival for more than `limit`, to the second.
 
     The alert comes from a timeout, so it doesn't wait for the key to return. Arrivals are first thinned to
-    one per key and second, which bounds what the busiest key sends to its state.
+    one per key and second, in each task and then overall, which bounds what the busiest key sends to its state.
     """
     spark = events.sparkSession
     log, limit_seconds = BatchLog(spark, folders.output), limit // _SECOND
@@ -41,6 +41,7 @@ def alert_on_silence(events: DataFrame, key: str, limit: timedelta, folders: Fol
         yield pd.DataFrame({key: group[0], "second": seen[:-1][np.diff(seen) > limit_seconds]})
 
     ticks = events.where(not_null(key)).select(key, time_slot("arrived_at", _SECOND).alias("second"))
+    ticks = ticks.mapInPandas(lambda batches: (batch.drop_duplicates() for batch in batches), schema)
     alerts = (
         with_event_time(ticks.withColumn("tick", slot_start("second", _SECOND)), "tick", IN_ORDER)
         .dropDuplicates([key, EVENT_TIME])

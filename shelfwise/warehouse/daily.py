@@ -17,12 +17,12 @@ class DailyTable:
 
     def load(self, rows: DataFrame) -> None:
         """Create the table from `rows`, in place of any earlier one."""
-        writer = _in_even_files(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.saveAsTable(self.name, "parquet", mode="overwrite", partitionBy="day")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, leaving the files of all other days as they are."""
-        _in_even_files(rows).select(*self.read().columns).write.insertInto(self.name, overwrite=True)
+        rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
 
     def drop_day(self, day: date) -> None:
         """Drop a day's partition if there is one."""
@@ -35,8 +35,3 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
-
-
-def _in_even_files(rows: DataFrame) -> DataFrame:
-    """Gather quiet days into few files and split busy ones over many tasks."""
-    return rows.hint("rebalance", "day")
