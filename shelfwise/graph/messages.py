@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfwise.operators.skew import SALT, HotKeys
-from shelfwise.session import shuffle_partitions
+from shelfwise.session import partitions_for
 from shelfwise.workspace import LoopState, materialize
 
 # Steps planned as one job between two saves: enough to share the cost of a save, few enough to redo.
@@ -42,7 +42,7 @@ def adjacency(edges: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Adjacency
     stored = materialize(edges, "edges")
     hubs = HotKeys.find(stored, ["src"])
     keys = ["src", *lanes, SALT]
-    spread = hubs.scatter(stored, ["src"]).repartition(shuffle_partitions(edges.sparkSession), *keys)
+    spread = hubs.scatter(stored, ["src"]).repartition(partitions_for(stored), *keys)
     cached = spread.sortWithinPartitions(*keys).persist()
     try:
         yield Adjacency(cached, hubs)

@@ -17,7 +17,7 @@ from shelfwise.ml.training import require_rows
 from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import HotKeys, salted_join
 from shelfwise.operators.topk import top_per_group
-from shelfwise.session import shuffle_partitions, use_all_cores
+from shelfwise.session import partitions_for, use_all_cores
 from shelfwise.workspace import LoopState, materialize
 
 # At most this many vectors are broadcast at a time.
@@ -52,9 +52,10 @@ def factorize(
     MLlib takes 32-bit ids only, so users and articles are numbered for it.
     """
     user_numbers, article_numbers = _numbered(ratings, "user_id", "user"), _numbered(ratings, "doc_id", "item")
-    blocks = shuffle_partitions(ratings.sparkSession)
+    numbered = require_rows(materialize(joins.attach(ratings, user_numbers, article_numbers), "ratings"))
+    blocks = partitions_for(numbered)
     solver = ALS(rank=rank, regParam=penalty, maxIter=iterations, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks)
-    model = solver.fit(require_rows(materialize(joins.attach(ratings, user_numbers, article_numbers), "ratings")))
+    model = solver.fit(numbered)
 
     def by_id(factors: DataFrame, numbers: DataFrame) -> DataFrame:
         key, number = numbers.columns

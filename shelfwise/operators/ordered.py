@@ -23,10 +23,11 @@ from shelfwise.functions import ColumnOrName, as_column
 from shelfwise.session import shuffle_partitions
 
 BLOCK = "_block"
-ROWS_PER_BLOCK = 2_000_000
 # Bounds the sample, the cut points and the broadcast summaries, whatever the size of the table.
 MAX_BLOCKS = 50_000
+_MIN_BLOCKS = 16
 _BLOCKS_PER_TASK = 4
+_SMALL_BLOCK, _LARGE_BLOCK = 1000, 2_000_000
 _SAMPLES_PER_BLOCK = 20
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -69,8 +70,7 @@ def cut_into_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -
     """
     positions = frame.select(F.struct(*by, *order).alias("position"))
     n_rows = frame.count()
-    wanted = max(_BLOCKS_PER_TASK * shuffle_partitions(frame.sparkSession), n_rows // ROWS_PER_BLOCK)
-    n_blocks = min(wanted, MAX_BLOCKS)
+    n_blocks = _number_of_blocks(n_rows, shuffle_partitions(frame.sparkSession))
     stride = min(_SAMPLES_PER_BLOCK, max(1, math.ceil(n_rows / n_blocks)))
     sample = positions.sample(min(1.0, n_blocks * stride / max(n_rows, 1)), seed=0)
     cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, at: (at + 1) % stride == 0)
@@ -89,6 +89,12 @@ def cut_into_blocks(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -
     return Blocks(numbered, by, order, is_split)
 
 
+def _number_of_blocks(n_rows: int, n_tasks: int) -> int:
+    """A few per task, unless that would make them tiny or huge."""
+    sized = max(min(_BLOCKS_PER_TASK * n_tasks, n_rows // _SMALL_BLOCK), n_rows // _LARGE_BLOCK)
+    return min(max(sized, _MIN_BLOCKS), MAX_BLOCKS)
+
+
 def _group_hash(keys: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
 from shelfwise.operators.topk import top_per_group
+from shelfwise.session import small_table
 
 # 2^14 registers give distinct counts a standard error below 1%, in at most 16 KB.
 _HLL_PRECISION = 14
@@ -131,9 +133,11 @@ def adaptive_histogram(frame: DataFrame, value: str, bins: int) -> DataFrame:
     A streaming histogram (Ben-Haim and Tom-Tov, 2010) proposes the centres. Its heights depend on the
     order of the rows, so a second pass counts the values nearest to each centre and moves it to their mean.
     """
-    proposed = frame.agg(F.histogram_numeric(value, F.lit(bins))["x"]).first()[0] or []
-    edges = [(low + high) / 2 for low, high in zip(proposed, proposed[1:])]
-    bin_no = sum(((F.col(value) > edge).cast("int") for edge in edges), F.lit(1))
-    return frame.groupBy(bin_no.alias("bin")).agg(
-        F.avg(value).alias("center"), F.count("*").cast("double").alias("height")
-    )
+    proposed = frame.agg(F.histogram_numeric(value, F.lit(bins))).first()[0] or []
+    edges = [(low.x + high.x) / 2 for low, high in pairwise(proposed)]
+    nearest = sum(((F.col(value) > edge).cast("int") for edge in edges), F.lit(0))
+    counted = frame.groupBy(nearest.alias("nearest")).agg(F.avg(value), F.count("*")).drop("nearest").collect()
+    # In the rare case that no value is nearest to some centre, the sketch's own bins are the better answer.
+    chosen = sorted(counted) if len(counted) == len(proposed) else proposed
+    rows = [(number, center, float(height)) for number, (center, height) in enumerate(chosen, start=1)]
+    return small_table(frame.sparkSession, rows, "bin int, center double, height double")

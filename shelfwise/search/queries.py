@@ -14,7 +14,7 @@ from shelfwise.search.ranking import rank_articles
 from shelfwise.session import use_all_cores
 from shelfwise.sources.jdbc import Database, embedded_database
 from shelfwise.sources.tables import read_table
-from shelfwise.workspace import new_folder, publishing
+from shelfwise.workspace import materialize, new_folder, publishing
 
 
 def read_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
@@ -65,7 +65,7 @@ def search_index_database_load(spark: SparkSession, data_dir: str, url: str | No
     """
     database = Database(spark, url) if url else embedded_database(spark, "search")
     load_index(database, index_articles(spark, data_dir), read_table(spark, data_dir, "qrels"))
-    return audit_index(database)
+    return materialize(audit_index(database), "database-audit")
 
 
 def search_bm25_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(stored: DataFrame) -> int:
+    """How many partitions to hold a stored table in: one per split or core, within the session's number.
+
+    This is for layouts that are fixed up front, where adaptive execution cannot merge small partitions.
+    """
+    spark = stored.sparkSession
+    return min(shuffle_partitions(spark), max(stored.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the optimiser's size estimate for `frame` is within spark.sql.autoBroadcastJoinThreshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

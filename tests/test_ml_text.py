@@ -10,7 +10,7 @@ from shelfwise.ml.embeddings import article_vectors, nearest_terms
 from shelfwise.ml.queries import text
 from shelfwise.ml.similarity import similar_pairs
 from shelfwise.session import small_table
-from tests.support import assert_rows, published, rows_of, select, table_of
+from tests.support import assert_rows, published, rows_of, select, table_of, write_tables
 
 POSTINGS = f"({expected_sql('search_index_build')})"
 
@@ -60,6 +60,15 @@ def test_word_vectors_bring_the_terms_of_a_category_together(spark, data_dir):
     assert cosines[alike & ~np.eye(len(terms), dtype=bool)].mean() > cosines[~alike].mean() + 0.05
 
 
+def test_articles_with_the_same_frequent_terms_get_the_same_vector(spark, tmp_path):
+    texts = ["red fox " * 5, "The fox, RED; rare", "lone " * 5, "rare", None]
+    articles = [{"doc_id": at, "text": words} for at, words in enumerate(texts)]
+    folder = write_tables(tmp_path, articles=articles, lexicon=[{"word": "the", "is_stop": True}])
+    vectors = dict(rows_of(text.article_mean_vectors(spark, folder)))
+    assert vectors.keys() == {0, 1, 2} and any(vectors[2])
+    assert vectors[0] == pytest.approx(vectors[1]) and vectors[0] != pytest.approx(vectors[2])
+
+
 def test_vector_lookups(spark):
     vectors = small_table(
         spark, [("a", [1.0, 0.0]), ("b", [2.0, 2.0]), ("c", [-1.0, 0.0])], "term string, vector array<double>"
