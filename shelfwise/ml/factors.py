@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
@@ -77,27 +77,35 @@ def best_matches(seekers: DataFrame, candidates: DataFrame, k: int, per_pass: in
     score exceeds the product of two lengths, so a seeker is done once its `k`th best is out of reach of the
     remaining candidates (Teflioudi, Gemulla and Mykytiuk, 2015). The result is exact.
     """
-    spark, seeker, candidate = seekers.sparkSession, seekers.columns[0], candidates.columns[0]
-    length = F.sqrt(dot("factors", "factors"))
-    untried = candidates.withColumn("length", length)
+    seeker, candidate = seekers.columns[0], candidates.columns[0]
     no_matches = {"ids": F.array().cast("array<bigint>"), "scores": F.array().cast("array<double>")}
-    searching, done = use_all_cores(seekers).withColumns(no_matches), None
-    state = LoopState(spark, "matches")
-    while True:
-        tried = untried.orderBy(F.desc("length"), F.desc(candidate)).limit(per_pass).toArrow()
-        if not tried.num_rows:
-            break
-        shortest, its_id = tried["length"][-1].as_py(), tried[candidate][-1].as_py()
-        next_among_equals = (F.col("length") == shortest) & (F.col(candidate) < its_id)
-        untried = untried.where((F.col("length") < shortest) | next_among_equals)
-        improved = _keep_best(searching, to_numpy(tried[candidate]), to_numpy(tried["factors"]), k)
-        may_improve = (F.size("scores") < k) | (F.array_min("scores") < length * shortest)
-        everyone, n_searching = state.save_counting(improved if done is None else improved.union(done), may_improve)
+    searching = use_all_cores(seekers).withColumns(no_matches)
+    done, state = searching.limit(0), LoopState(seekers.sparkSession, "matches")
+    for tried in _longest_first(candidates, per_pass):
+        ids, vectors = to_numpy(tried[candidate]), to_numpy(tried["factors"])
+        reach = _length() * float(np.linalg.norm(vectors, axis=1).min())
+        may_improve = (F.size("scores") < k) | (F.array_min("scores") < reach)
+        everyone, n_searching = state.save_counting(_keep_best(searching, ids, vectors, k).union(done), may_improve)
         searching, done = everyone.where(may_improve), everyone.where(~may_improve)
-        if not n_searching or tried.num_rows < per_pass:
+        if not n_searching:
             break
-    everyone = searching if done is None else searching.union(done)
-    return everyone.select(seeker, F.explode("ids").alias(candidate))
+    return searching.union(done).select(seeker, F.explode("ids").alias(candidate))
+
+
+def _length() -> Column:
+    return F.sqrt(dot("factors", "factors"))
+
+
+def _longest_first(candidates: DataFrame, per_pass: int) -> Iterator[pa.Table]:
+    """The candidates in slices of at most `per_pass`, each fetched only when it is asked for."""
+    n_candidates = candidates.count()
+    if n_candidates <= per_pass:
+        numbered = candidates.withColumn("place", F.lit(1))
+    else:
+        by_length = candidates.withColumn("shortness", -_length())
+        numbered = materialize(scan(by_length, [], ["shortness", candidates.columns[0]], place=row_number()), "lengths")
+    for start in range(0, n_candidates, per_pass):
+        yield numbered.where(F.col("place").between(start + 1, start + per_pass)).toArrow()
 
 
 def _keep_best(seekers: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:

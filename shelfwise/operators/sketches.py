@@ -16,6 +16,7 @@ from shelfwise.session import small_table
 
 # 2^14 registers give distinct counts a standard error below 1%, in at most 16 KB.
 _HLL_PRECISION = 14
+_MERGE_LANES = 1000
 
 
 def distinct_sketches(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -102,24 +103,32 @@ class CountMin:
         ]
 
 
+def heavy_hitters(frame: DataFrame, k: int, counters: int) -> DataFrame:
+    """One row: `n_rows`, and for each column a list of its `k` most frequent values as (item, count).
+
+    A count is off by a few times n_rows / `counters` at most. The tasks' sketches are merged in two levels,
+    since those of a large table are too many for one task.
+    """
+    partial = [F.call_function("approx_top_k_accumulate", frame[name], F.lit(counters)) for name in frame.columns]
+    lanes = frame.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(F.count("*"), *partial)
+
+    def merged(name: str) -> Column:
+        sketch = F.call_function("approx_top_k_combine", F.col(name), F.lit(counters))
+        return F.call_function("approx_top_k_estimate", sketch, F.lit(k)).alias(name)
+
+    named = lanes.toDF("lane", "n_rows", *frame.columns)
+    return named.agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *map(merged, frame.columns))
+
+
 def frequent_values(frame: DataFrame, columns: Sequence[str], support: float) -> DataFrame:
     """(column_name, value) for every non-null value in more than `support` of the rows, from one pass.
 
     Values down to half that share may be reported too, but never more than 1 / `support` per column.
     """
     limit = math.floor(1 / support)
-    # A sketch of this many counters misjudges a count by less than a twentieth of the threshold.
-    counters = 100 * limit
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), F.lit(2 * limit), F.lit(counters)).alias("frequent"),
-        )
-        for name in columns
-    ]
     candidates = (
-        frame.agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
-        .select("n_rows", F.inline("sketches"))
+        heavy_hitters(frame.select(*columns), k=2 * limit, counters=100 * limit)
+        .unpivot("n_rows", list(columns), "column_name", "frequent")
         .select("n_rows", "column_name", F.inline("frequent"))
         .where(F.col("item").isNotNull() & (F.col("count") > F.col("n_rows") * support / 2))
     )

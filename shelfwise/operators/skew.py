@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
+from shelfwise.operators.sketches import heavy_hitters
 from shelfwise.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
@@ -36,10 +37,9 @@ class HotKeys:
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the keys above half a task's fair share, in one pass with a fixed-size sketch."""
         tasks = shuffle_partitions(frame.sparkSession)
-        sketch = F.call_function("approx_top_k", F.col("key"), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
-        counted = frame.select(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("rows"), sketch.alias("top"))
-        heavy = F.filter("top", lambda key: key["count"] * (2 * tasks) > F.col("rows"))
-        rows, hot = counted.select("rows", heavy).first()
+        counted = heavy_hitters(frame.select(F.xxhash64(*keys).alias("hashes")), _MAX_HOT_KEYS, _SKETCH_SIZE)
+        heavy = F.filter("hashes", lambda key: key["count"] * (2 * tasks) > F.col("n_rows"))
+        rows, hot = counted.select("n_rows", heavy).first()
         heaviest_share = max((key["count"] / rows for key in hot), default=0.0)
         return cls(
             hashes=tuple(key["item"] for key in hot),

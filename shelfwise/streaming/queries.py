@@ -39,6 +39,10 @@ _DASHBOARD_REFRESH = timedelta(seconds=2)
 _INITIAL_WORD_COUNTS = {"hello": 1, "world": 1}
 
 
+def _lateness(minutes: float | None) -> timedelta | None:
+    return None if minutes is None else timedelta(minutes=minutes)
+
+
 def stream_word_count_recoverable(
     spark: SparkSession, data_dir: str, feed: Feed | None = None, excluded: Sequence[str] = ("a", "b", "c")
 ) -> DataFrame:
@@ -57,20 +61,27 @@ def stream_word_count_seeded(
 
 
 def stream_word_windows(
-    spark: SparkSession, data_dir: str, feed: Feed | None = None, seconds: float = 10, slide_seconds: float = 5
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed | None = None,
+    seconds: float = 10,
+    slide_seconds: float = 5,
+    late_minutes: float | None = None,
 ) -> DataFrame:
-    """Word counts of the review stream in sliding windows of event time."""
+    """Word counts of the review stream in sliding windows of event time; by default no row is too late."""
     feed = feed or replay_feed(spark, data_dir)
     windows = Windows(timedelta(seconds=seconds), timedelta(seconds=slide_seconds))
     reviews = feed.stream("reviews", "arrived_at", "ts", "text")
-    return feed.run(words.windowed_word_counts(reviews, windows, feed.folders))
+    return feed.run(words.windowed_word_counts(reviews, windows, feed.folders, _lateness(late_minutes)))
 
 
-def stream_word_sessions(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
-    """The bursts of each word in the review stream, closed by ten seconds of silence."""
+def stream_word_sessions(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None, late_minutes: float | None = None
+) -> DataFrame:
+    """The bursts of each word in the review stream, closed by ten seconds of silence; by default no row is too late."""
     feed = feed or replay_feed(spark, data_dir)
     reviews = feed.stream("reviews", "arrived_at", "ts", "text")
-    return feed.run(words.word_sessions(reviews, timedelta(seconds=10), feed.folders))
+    return feed.run(words.word_sessions(reviews, timedelta(seconds=10), feed.folders, _lateness(late_minutes)))
 
 
 def stream_happiest_words(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:

@@ -64,18 +64,25 @@ def running_word_counts(lines: DataFrame, initial: DataFrame, folders: Folders)
     return publish_updates(counts.groupBy("word").agg(F.sum("count").alias("running_count")), ["word"], folders)
 
 
-def windowed_word_counts(lines: DataFrame, windows: Windows, folders: Folders) -> StreamJob:
-    """Count words per window of `ts`. Rows count however late they are, so no window is ever forgotten."""
-    events = _with_words(with_event_time(lines, "ts", lateness=None))
+def windowed_word_counts(
+    lines: DataFrame, windows: Windows, folders: Folders, lateness: timedelta | None = None
+) -> StreamJob:
+    """Count words per window of `ts`. Without a `lateness` every row counts, so no window is ever forgotten."""
+    events = _with_words(with_event_time(lines, "ts", lateness))
     counts = events.groupBy(windows.column(), "word").agg(F.count("*").alias("occurrences"))
     return publish_updates(unpack_window(counts), ["window_start", "window_end", "word"], folders)
 
 
-def word_sessions(lines: DataFrame, gap: timedelta, folders: Folders) -> StreamJob:
-    """Group each word's occurrences by `ts` into sessions; a row, however late, can join two of them."""
+def word_sessions(lines: DataFrame, gap: timedelta, folders: Folders, lateness: timedelta | None = None) -> StreamJob:
+    """Group each word's occurrences by `ts` into sessions.
+
+    Without a `lateness`, any row can still join two sessions, so all of them are kept and published anew
+    after each batch. With one, each session is published once, when it is final, and then forgotten.
+    """
     spark = lines.sparkSession
     log = BatchLog(spark, folders.output)
-    events = _with_words(with_event_time(lines, "ts", lateness=None))
+    mode, read = ("complete", log.read_last) if lateness is None else ("append", log.read)
+    events = _with_words(with_event_time(lines, "ts", lateness))
     counted = events.groupBy("word", F.session_window(EVENT_TIME, interval(gap))).count()
     sessions = unpack_window(counted.withColumnRenamed("session_window", "session"), "session").select(
         "word",
@@ -87,8 +94,8 @@ def word_sessions(lines: DataFrame, gap: timedelta, folders: Folders) -> StreamJ
     return StreamJob(
         spark,
         folders,
-        sessions.writeStream.outputMode("complete").foreachBatch(log.append),
-        results=lambda: log.read_last(sessions.schema),
+        sessions.writeStream.outputMode(mode).foreachBatch(log.append),
+        results=lambda: read(sessions.schema),
         # Each task merges its own rows first, so the most common word is shuffled as a few sessions.
         settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
     )

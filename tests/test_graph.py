@@ -12,7 +12,7 @@ from shelfwise.graph.edges import degrees, neighbour_counts, read_edge_list
 from shelfwise.graph.relaxation import spread_minimum
 from shelfwise.session import small_table
 from shelfwise.workspace import LoopState
-from tests.support import assert_rows, select, table_of
+from tests.support import assert_rows, select, table_of, write_tables
 
 SCHEMA = "src bigint, dst bigint"
 
@@ -146,12 +146,13 @@ def test_label_propagation_needs_an_iteration(spark):
         communities.propagate_labels(small_table(spark, [(1, 2)], SCHEMA), iterations=0)
 
 
-def test_power_iteration_separates_two_cliques(spark):
+def test_power_iteration_separates_two_cliques(spark, tmp_path):
     cliques = [range(6), range(10, 22)]
     edges = [
         (a, b, 1.0) for clique in cliques for a in clique for b in clique if a < b
     ] + [(0, 10, 0.01), (1, 11, -4.0)]
-    clusters = table_of(communities.power_iteration_clusters(small_table(spark, edges, f"{SCHEMA}, weight double")))
+    folder = write_tables(tmp_path, follow_edges=[dict(zip(("src", "dst", "weight"), edge)) for edge in edges])
+    clusters = table_of(queries.graph_power_iteration_clusters(spark, folder))
     assert sorted(map(sorted, clusters.groupby("cluster").vertex.agg(list))) == [list(clique) for clique in cliques]
 
 

@@ -14,10 +14,12 @@ from shelfwise.session import small_table
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming import clicks, queries, words
 from shelfwise.streaming.aggregates import Windows
+from shelfwise.streaming.attribution import attribute_reviews
 from shelfwise.streaming.dedup import append_once
 from shelfwise.streaming.feeds import Replay, run_replay
 from shelfwise.streaming.jobs import BatchLog, Folders, read_state
 from shelfwise.streaming.live_index import LiveIndex
+from shelfwise.streaming.sessions import track_sessions
 from shelfwise.warehouse.catalog import Namespace
 from tests.support import assert_rows, complete_points, r_squared, rows_of, select, table_of, write_tables
 
@@ -84,6 +86,38 @@ def test_a_late_word_joins_two_sessions(spark, folders):
     )
 
 
+def test_with_a_lateness_only_final_word_sessions_are_published(spark, folders):
+    source = replay_of(spark, "ts timestamp_ntz, text string", *([(second(at), "w")] for at in (0, 100, 101, 5)))
+    job = words.word_sessions(source.stream(), TEN_SECONDS, folders, lateness=TEN_SECONDS)
+    assert_rows(run_replay(job, source), [("w", second(0), second(10), 10_000, 1)])
+
+
+def test_a_reader_session_runs_through_several_batches(spark, folders):
+    batches = [[(0, 1, 7), (1, 2, None)], [(10, 1, 7), (12, 1, 8)], [(22, 1, 8), (32.001, 1, 7)]]
+    schema = "arrived_at timestamp_ntz, user_id bigint, doc_id bigint, ts timestamp_ntz"
+    source = replay_of(spark, schema, *([(second(at), user, doc, None) for at, user, doc in rows] for rows in batches))
+    sessions = run_replay(track_sessions(source.stream(), TEN_SECONDS, folders), source).drop("first_ts", "last_ts")
+    expected = [(1, 0, 22, 4, 2), (2, 1, 1, 1, 0), (1, 32.001, 32.001, 1, 1)]
+    assert_rows(sessions, [(user, second(first), second(last), *counts) for user, first, last, *counts in expected])
+    assert BatchLog(spark, folders.output).read_last("user_id bigint", "open").count() == 1
+
+
+def test_a_review_waits_for_a_view_stream_that_lags_behind(spark, folders):
+    def source(key, *batches):
+        rows = (
+            [(number, second(ts), second(arrival), user, 7) for number, ts, arrival, user in batch] for batch in batches
+        )
+        return replay_of(
+            spark, f"{key} bigint, ts timestamp_ntz, arrived_at timestamp_ntz, user_id bigint, doc_id bigint", *rows
+        )
+
+    reviews = source("review_id", [(1, 10, 10, 1), (2, 10, 10, None), (3, 10, 71, 1), (4, 5000, 5000, 1)])
+    views = source("msg_id", [(10, 120, 60, 2)], [(11, 120, 60, 2)], [(12, 0, 60, 1), (13, 10.001, 60, 1)])
+    job = attribute_reviews(reviews.stream(), views.stream(), TEN_SECONDS, timedelta(minutes=1), folders)
+    joined = run_replay(job, reviews, views).select("review_id", "msg_id", "lag_ms")
+    assert_rows(joined, [(1, 12, 10_000), (2, None, None), (4, None, None)])
+
+
 def test_closed_windows_are_written_once_and_forgotten(spark, folders):
     on_time, far_ahead, too_late = [(second(1),), (second(2),)], [(second(100),)], [(second(3),)]
     source = replay_of(spark, "ts timestamp_ntz", on_time + far_ahead, far_ahead, too_late)
