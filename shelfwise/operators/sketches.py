@@ -16,7 +16,8 @@ from shelfwise.session import small_table
 
 # 2^14 registers give distinct counts a standard error below 1%, in at most 16 KB.
 _HLL_PRECISION = 14
-_MERGE_LANES = 1000
+_COUNTERS_PER_ITEM = 8
+_MERGE_LANES = 200
 
 
 def distinct_sketches(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -103,21 +104,26 @@ class CountMin:
         ]
 
 
-def heavy_hitters(frame: DataFrame, k: int, counters: int) -> DataFrame:
-    """One row: `n_rows`, and for each column a list of its `k` most frequent values as (item, count).
+def heavy_hitters(frame: DataFrame, min_share: float, resolution: int) -> DataFrame:
+    """(column_name, item, share) for the values above `min_share` of the rows, in columns of one type.
 
-    A count is off by a few times n_rows / `counters` at most. The tasks' sketches are merged in two levels,
+    A share is off by about 1 / `resolution` at most. The tasks' sketches are merged in several lanes first,
     since those of a large table are too many for one task.
     """
-    partial = [F.call_function("approx_top_k_accumulate", frame[name], F.lit(counters)) for name in frame.columns]
-    lanes = frame.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(F.count("*"), *partial)
-
-    def merged(name: str) -> Column:
-        sketch = F.call_function("approx_top_k_combine", F.col(name), F.lit(counters))
-        return F.call_function("approx_top_k_estimate", sketch, F.lit(k)).alias(name)
-
-    named = lanes.toDF("lane", "n_rows", *frame.columns)
-    return named.agg(F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *map(merged, frame.columns))
+    k, counters = F.lit(resolution), F.lit(_COUNTERS_PER_ITEM * resolution)
+    lanes = frame.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
+        F.count("*").alias("n_rows"),
+        *(F.call_function("approx_top_k", F.col(name), k, counters).alias(name) for name in frame.columns),
+    )
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in frame.columns]
+    return (
+        lanes.agg(F.sum("n_rows").alias("n_rows"), *gathered)
+        .unpivot("n_rows", frame.columns, "column_name", "frequent")
+        .select("n_rows", "column_name", F.inline("frequent"))
+        .groupBy("column_name", "item")
+        .agg((F.sum("count") / F.max("n_rows")).alias("share"))
+        .where(F.col("item").isNotNull() & (F.col("share") > min_share))
+    )
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], support: float) -> DataFrame:
@@ -126,13 +132,8 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], support: float) ->
     Values down to half that share may be reported too, but never more than 1 / `support` per column.
     """
     limit = math.floor(1 / support)
-    candidates = (
-        heavy_hitters(frame.select(*columns), k=2 * limit, counters=100 * limit)
-        .unpivot("n_rows", list(columns), "column_name", "frequent")
-        .select("n_rows", "column_name", F.inline("frequent"))
-        .where(F.col("item").isNotNull() & (F.col("count") > F.col("n_rows") * support / 2))
-    )
-    heaviest = top_per_group(candidates, ["column_name"], [F.desc("count"), "item"], limit)
+    candidates = heavy_hitters(frame.select(*columns), support / 2, resolution=20 * limit)
+    heaviest = top_per_group(candidates, ["column_name"], [F.desc("share"), "item"], limit)
     return heaviest.select("column_name", F.col("item").alias("value"))
 
 

@@ -20,7 +20,6 @@ from shelfwise.session import fits_broadcast, shuffle_partitions
 SALT = "_salt"
 # At most this many keys can each hold a thousandth of the rows; rarer keys get no salt.
 _MAX_HOT_KEYS = 1000
-_SKETCH_SIZE = 10_000
 # A hot key is cut into pieces of about a quarter of a task's fair share.
 _PIECES_PER_TASK = 4
 
@@ -37,12 +36,11 @@ class HotKeys:
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the keys above half a task's fair share, in one pass with a fixed-size sketch."""
         tasks = shuffle_partitions(frame.sparkSession)
-        counted = heavy_hitters(frame.select(F.xxhash64(*keys).alias("hashes")), _MAX_HOT_KEYS, _SKETCH_SIZE)
-        heavy = F.filter("hashes", lambda key: key["count"] * (2 * tasks) > F.col("n_rows"))
-        rows, hot = counted.select("n_rows", heavy).first()
-        heaviest_share = max((key["count"] / rows for key in hot), default=0.0)
+        min_share = 1 / min(2 * tasks, _MAX_HOT_KEYS)
+        hot = heavy_hitters(frame.select(F.xxhash64(*keys).alias("key")), min_share, 2 * _MAX_HOT_KEYS).collect()
+        heaviest_share = max((key.share for key in hot), default=0.0)
         return cls(
-            hashes=tuple(key["item"] for key in hot),
+            hashes=tuple(key.item for key in hot),
             salts=max(1, math.ceil(heaviest_share * tasks * _PIECES_PER_TASK)),
             types=tuple(frame.schema[key].dataType for key in keys),
         )

@@ -37,6 +37,14 @@ def test_hot_and_null_keys_are_cut_into_pieces(skewed):
     assert pieces.agg(F.max("count")).first()[0] < 6000 / 12
 
 
+def test_hot_keys_are_found_when_most_shuffle_partitions_are_empty(spark):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = uncoalesced.range(0, 900, numPartitions=1).select(F.least("id", F.lit(600)).alias("key"))
+    assert len(HotKeys.find(rows, ["key"]).hashes) == 1
+    assert HotKeys.find(rows.where("key < 0"), ["key"]).hashes == ()
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError):
         salted_join(skewed, skewed, ["key"], "full")
