@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,22 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings within a block, and put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfwise.session import scoped_settings
 from shelfwise.sources import filesystem, snapshots
 from shelfwise.workspace import new_folder
 
@@ -53,7 +54,7 @@ class StreamJob:
         on_local_disk = filesystem.qualified(self.spark, self.folders.checkpoint).startswith("file:")
         settings = {**(_LOCAL_CHECKPOINT_SETTINGS if on_local_disk else {}), **self.settings}
         # A query copies the session's settings as it starts, so they can be restored right away.
-        with _changed_settings(self.spark, settings):
+        with scoped_settings(self.spark, settings):
             return self._launch(self.writer.option("checkpointLocation", self.folders.checkpoint).trigger(**trigger))
 
     def run_available(self) -> None:
@@ -74,21 +75,6 @@ class TableJob(StreamJob):
         return writer.toTable(self.table)
 
 
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def read_state(spark: SparkSession, folders: Folders, **options: str) -> DataFrame | None:
     """The (key, value) rows in a job's state store as of its last batch; None before the first."""
     if not filesystem.list_names(spark, f"{folders.checkpoint}/commits"):

@@ -7,6 +7,7 @@ and gives the optimiser true sizes to choose joins by.
 from __future__ import annotations
 
 import functools
+import itertools
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -14,9 +15,15 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfwise.session import scoped_settings
 from shelfwise.sources import filesystem, snapshots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a step's table is written, nothing reads its shuffle files again, so Spark may drop them right away.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +68,28 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return store(frame, new_folder(frame.sparkSession, purpose), "rows")
 
 
+class Scratch(AbstractContextManager):
+    """The intermediate tables of one job, which are removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._folder = new_folder(spark, purpose)
+        self._names = itertools.count(1)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once, for use within the block."""
+        with scoped_settings(self._spark, _STEP_SETTINGS):
+            return store(frame, self._folder, str(next(self._names)))
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute the job's result, which outlives the block."""
+        with scoped_settings(self._spark, _STEP_SETTINGS):
+            return materialize(frame, self._purpose)
+
+    def __exit__(self, *error) -> None:
+        filesystem.remove_scratch(self._spark, self._folder)
+
+
 class LoopState:
     """The table that an iterative job rewrites in each iteration.
 
