@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.llm.rows import put_back, set_aside, whole_text, word_count
-from shelfwise.operators.skew import salted_join
+from shelfwise.operators.skew import HotKeys
 from shelfwise.workspace import Scratch
 
 # Besides its text, a stored row takes these bytes.
@@ -53,12 +53,13 @@ def assign_shards(
         sized = scratch.store(docs.select(*identity, size, word_count().alias("words")))
         capacity = np.array([max(total or 0, 1) / n_shards for total in sized.agg(*loads).first()])
         share = F.greatest(*(F.col(name) / float(room) for name, room in zip(_LOADS, capacity)))
-        n_parts = F.greatest(F.when(share > 1, 4 * n_shards), F.ceil(F.col("rows") / max_group_rows)).alias("n_parts")
-        texts = sized.groupBy("text_hash").agg(*loads)
-        oversized = scratch.keep(texts.where("rows > 1").select("text_hash", n_parts).where("n_parts > 1"))
+        n_parts = F.greatest(F.when(share > 1, share / _HEAVY_SHARE), F.col("rows") / max_group_rows)
+        texts = sized.groupBy("text_hash").agg(*loads).where((F.col("rows") > 1) & (n_parts > 1))
+        oversized = scratch.keep(texts.select("text_hash", F.ceil(n_parts).alias("n_parts")))
+        hot = HotKeys.for_join(sized, ["text_hash"], oversized)
 
         def grouped(rows: DataFrame) -> DataFrame:
-            joined = salted_join(rows, oversized, ["text_hash"], "left", keys_from=sized)
+            joined = hot.join(rows, oversized, ["text_hash"], "left", spread_by=["doc_id"])
             return joined.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1))))
 
         groups = scratch.store(grouped(sized).groupBy(*_GROUP).agg(*loads))
