@@ -16,6 +16,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
+_WITHIN_BLOCK = _INLINE | _UNSEEN
 
 # Elements, roles, and words of class names and ids by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -59,7 +60,8 @@ class _Scope(NamedTuple):
 def flatten(html: str) -> list[TextBlock]:
     """The visible blocks of a page in order, with character references decoded and white space collapsed."""
     parser = _Flattener()
-    parser.feed(html)
+    # The added comment ends any tag or comment that was cut off, which the parser would take for text.
+    parser.feed(f"{html}<!--'\"-->")
     parser.close()
     parser.end_block()
     return parser.blocks
@@ -101,13 +103,13 @@ class _Flattener(HTMLParser):
         self._runs: list[tuple[str, _Scope]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        around = self._scopes[-1].block_tag
+        if tag == "a" or (tag == around and tag in _SELF_ENDING):
+            self._close(tag)
+        elif around == "p" and tag != "br" and tag not in _WITHIN_BLOCK:
+            self._close(around)
         if self._breaks_block(tag):
             self.end_block()
-            around = self._scopes[-1].block_tag
-            if (around == "p" and tag != "br") or (around == tag and tag in _SELF_ENDING):
-                self._close(around)
-        elif tag == "a":
-            self._close(tag)
         if tag not in _VOID:
             self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs)))
             self._open[tag] += 1
@@ -121,6 +123,9 @@ class _Flattener(HTMLParser):
         if not self._scopes[-1].unseen:
             self._runs.append((data, self._scopes[-1]))
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        return self.parse_bogus_comment(start)
+
     def end_block(self) -> None:
         """Finish the current block, which takes its markings from its longest run of text."""
         runs, self._runs = self._runs, []
@@ -131,7 +136,7 @@ class _Flattener(HTMLParser):
             self.blocks.append(TextBlock(" ".join(words), len(words), min(linked / len(words), 1.0), *flags))
 
     def _breaks_block(self, tag: str) -> bool:
-        return tag not in _INLINE and tag not in _UNSEEN and not self._scopes[-1].unseen
+        return tag not in _WITHIN_BLOCK and not self._scopes[-1].unseen
 
     def _close(self, tag: str) -> None:
         while self._open[tag]:
