@@ -16,9 +16,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import bind
 from shelfwise.llm import ragged
 from shelfwise.llm.exchange import Counts, Keys, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, hash_ranges, mix, split_words
@@ -65,12 +66,11 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     dropped = recurring_lines(docs, tree).groupBy("row").agg(F.collect_set("line_number").alias(name))
     n_dropped = F.coalesce(F.array_size(name), F.lit(0)).cast("bigint")
 
-    def rejoined(lines):
+    def rejoined(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(name))
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    # As a lambda's argument the text is split once, rather than once for each line.
-    cleaned = F.transform(F.array(F.split("text", "\n")), rejoined)[0]
+    cleaned = bind(F.split("text", "\n"), rejoined)
     changes = {"text": F.when(n_dropped > 0, cleaned).otherwise(F.col("text")), "n_dropped_lines": n_dropped}
     return attach(docs, dropped).withColumns(changes).drop(name)
 

@@ -17,9 +17,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arrays import bind
 from shelfwise.llm import ragged
 from shelfwise.llm.html_blocks import TextBlock, flatten
-from shelfwise.llm.rows import let, struct_of, whole_text
+from shelfwise.llm.rows import struct_of, whole_text
 from shelfwise.session import small_table
 
 FEATURES = (
@@ -103,7 +104,7 @@ def _described(page: Column) -> Column:
     def describe(blocks: Column, surest: Column) -> Column:
         return F.transform(blocks, lambda block, at: struct_of(_features(block, blocks, at, surest)))
 
-    return let(page, lambda blocks: let(surest_marking(blocks), lambda surest: describe(blocks, surest)))
+    return bind(page, lambda blocks: bind(surest_marking(blocks), lambda surest: describe(blocks, surest)))
 
 
 def _features(block: Column, blocks: Column, at: Column, surest: Column) -> dict[str, Column]:

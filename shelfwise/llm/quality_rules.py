@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import WORD_PATTERN, let, struct_of, whole_text, with_fields
+from shelfwise.functions.arrays import bind
+from shelfwise.llm.rows import WORD_PATTERN, struct_of, whole_text, with_fields
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -71,8 +72,8 @@ def apply_quality_rules(docs: DataFrame, thresholds: Sequence[Threshold] = THRES
     text = whole_text()
     all_words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    counted = let(all_words, lambda words: let(all_lines, lambda lines: _counts(text, words, lines)))
-    return with_fields(docs, let(counted, judged))
+    counted = bind(all_words, lambda words: bind(all_lines, lambda lines: _counts(text, words, lines)))
+    return with_fields(docs, bind(counted, judged))
 
 
 def _fails(rule: Threshold, counts: Column) -> Column:
@@ -116,11 +117,11 @@ def _repeated_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         ranked = F.sort_array(F.transform(hashes, lambda value, at: struct_of({"hash": value, "start": at})))
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(any_repeat, let(let(ranked, starts_of_repeats), covered)).otherwise(0)
+        return F.when(any_repeat, bind(bind(ranked, starts_of_repeats), covered)).otherwise(0)
 
     def windows(hashed: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(hashed) - (REPEAT_WINDOW - 1))
         return F.transform(starts, lambda start: F.xxhash64(F.slice(hashed, start, REPEAT_WINDOW)))
 
     word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(let(word_hashes, windows), count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, bind(bind(word_hashes, windows), count)).otherwise(0)
