@@ -73,6 +73,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application with the same settings, but its own temporary views and listeners."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,8 +98,21 @@ def partitions_for(stored: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the optimiser's size estimate for `frame` is within spark.sql.autoBroadcastJoinThreshold."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _within_broadcast_limit(frame.sparkSession, [frame._jdf.queryExecution().optimizedPlan()])
+
+
+def inputs_fit_broadcast(frame: DataFrame) -> bool:
+    """Whether the tables that `frame` reads are together within that limit.
+
+    This bounds a join on unique keys, whose size the optimiser takes to be the product of its inputs.
+    """
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return _within_broadcast_limit(frame.sparkSession, [tables.apply(at) for at in range(tables.size())])
+
+
+def _within_broadcast_limit(spark: SparkSession, plans: list) -> bool:
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
 
 
 def use_all_cores(scanned: DataFrame) -> DataFrame:

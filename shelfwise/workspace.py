@@ -10,8 +10,9 @@ import functools
 import itertools
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +44,24 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/shelfwise-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the current job's, or else the application's, part of the shared folder."""
+    parent = _job_folder.get() or f"{shared_folder(spark)}/shelfwise-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Release all scratch space that is taken within the block, so that a long-lived session does not pile it up.
+
+    Results may be backed by scratch tables, so show or save them before the block ends.
+    """
+    folder = new_folder(spark, "job")
+    outer = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        filesystem.remove_scratch(spark, folder)
 
 
 def publishing(spark: SparkSession, output: str | None, purpose: str) -> AbstractContextManager[str]:
