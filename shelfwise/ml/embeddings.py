@@ -56,10 +56,11 @@ def _associations(documents: DataFrame, vocabulary: DataFrame, window: int) -> D
     n_occurrences = vocabulary.agg(F.sum("occurrences")).first()[0] or 0
     by_chance = F.col("of_a") * (F.col("of_b") * (2 * window / max(n_occurrences, 1)))
     both_ways = [F.struct(F.col(one).alias("word"), F.col(other).alias("context")) for one, other in ("ab", "ba")]
+    counted = pairs = materialize(pairs, "word-pairs")
+    for word in "ab":
+        counted = salted_join(counted, occurrences.toDF(word, f"of_{word}"), [word], keys_from=pairs)
     return (
-        pairs.join(occurrences.toDF("a", "of_a"), "a")
-        .join(occurrences.toDF("b", "of_b"), "b")
-        .where(F.col("count") > by_chance)
+        counted.where(F.col("count") > by_chance)
         .select(F.inline(F.array(*both_ways)), F.log(F.col("count") / by_chance).alias("association"))
     )
 

@@ -17,6 +17,8 @@ from shelfwise.session import small_table
 # 2^14 registers give distinct counts a standard error below 1%, in at most 16 KB.
 _HLL_PRECISION = 14
 _COUNTERS_PER_ITEM = 8
+# The most that Spark's frequency sketch accepts.
+_MAX_COUNTERS = 1_000_000
 _MERGE_LANES = 200
 
 
@@ -110,7 +112,7 @@ def heavy_hitters(frame: DataFrame, min_share: float, resolution: int) -> DataFr
     A share is off by about 1 / `resolution` at most. The tasks' sketches are merged in several lanes first,
     since those of a large table are too many for one task.
     """
-    k, counters = F.lit(resolution), F.lit(_COUNTERS_PER_ITEM * resolution)
+    k, counters = (F.lit(min(n * resolution, _MAX_COUNTERS)) for n in (1, _COUNTERS_PER_ITEM))
     lanes = frame.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
         F.count("*").alias("n_rows"),
         *(F.call_function("approx_top_k", F.col(name), k, counters).alias(name) for name in frame.columns),

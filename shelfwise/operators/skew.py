@@ -7,6 +7,7 @@ the common case of joining rows to their own group's aggregate. Salting works fo
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +19,8 @@ from shelfwise.operators.sketches import heavy_hitters
 from shelfwise.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
-# At most this many keys can each hold a thousandth of the rows; rarer keys get no salt.
-_MAX_HOT_KEYS = 1000
+# The sketch tells shares apart to about a quarter of a task's, and to this many parts at least.
+_MIN_RESOLUTION = 2000
 # A hot key is cut into pieces of about a quarter of a task's fair share.
 _PIECES_PER_TASK = 4
 
@@ -29,21 +30,28 @@ class HotKeys:
     """The hashes of a table's heaviest keys, and into how many pieces each is cut."""
 
     hashes: tuple[int, ...] = ()
-    salts: int = 1
+    salts: tuple[int, ...] = ()
     types: tuple[DataType, ...] = ()
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the keys above half a task's fair share, in one pass with a fixed-size sketch."""
+        """Find the keys above half a task's fair share, in one pass with a sketch sized by the number of tasks."""
+        return cls.find_each(frame, [keys])[0]
+
+    @classmethod
+    def find_each(cls, frame: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """`find` for several keys of one table, still in one pass."""
         tasks = shuffle_partitions(frame.sparkSession)
-        min_share = 1 / min(2 * tasks, _MAX_HOT_KEYS)
-        hot = heavy_hitters(frame.select(F.xxhash64(*keys).alias("key")), min_share, 2 * _MAX_HOT_KEYS).collect()
-        heaviest_share = max((key.share for key in hot), default=0.0)
-        return cls(
-            hashes=tuple(key.item for key in hot),
-            salts=max(1, math.ceil(heaviest_share * tasks * _PIECES_PER_TASK)),
-            types=tuple(frame.schema[key].dataType for key in keys),
-        )
+        hashed = frame.select(*(F.xxhash64(*keys).alias(f"key_{at}") for at, keys in enumerate(key_sets)))
+        found = heavy_hitters(hashed, 1 / (2 * tasks), max(4 * tasks, _MIN_RESOLUTION)).collect() if key_sets else []
+
+        def described(column: str, keys: Sequence[str]) -> HotKeys:
+            shares = {key.item: key.share for key in found if key.column_name == column}
+            # Powers of two keep the cases in `_pieces` few.
+            salts = (2 ** math.ceil(math.log2(share * tasks * _PIECES_PER_TASK)) for share in shares.values())
+            return cls(tuple(shares), tuple(salts), tuple(frame.schema[key].dataType for key in keys))
+
+        return [described(column, keys) for column, keys in zip(hashed.columns, key_sets, strict=True)]
 
     @classmethod
     def for_join(cls, facts: DataFrame, keys: Sequence[str], lookup: DataFrame) -> HotKeys:
@@ -76,7 +84,10 @@ class HotKeys:
         if not self.hashes:
             return F.lit(1)
         key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, self.types, strict=True)))
-        return F.when(key_hash.isin(*self.hashes), self.salts).otherwise(1)
+        by_salts = defaultdict(list)
+        for value, salts in zip(self.hashes, self.salts, strict=True):
+            by_salts[salts].append(value)
+        return F.coalesce(*(F.when(key_hash.isin(*values), salts) for salts, values in by_salts.items()), F.lit(1))
 
 
 def salted_join(

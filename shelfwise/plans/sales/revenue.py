@@ -115,10 +115,12 @@ def profit_by_nation_and_brand(spark: SparkSession, data_dir: str, region: str =
     """
     star = Star(spark, data_dir)
     offer, quantity = ["l_partkey", "l_suppkey"], F.col("l_quantity")
-    lines = star.join_lines(star.lines(), l_suppkey=star.supplier_nations(region))
+    suppliers, orders = star.supplier_nations(region), star.regional_orders(region, 1997, 1998)
+    hot = star.hot_line_keys(l_suppkey=suppliers, l_orderkey=orders)
+    lines = star.join_lines(star.lines(), hot=hot, l_suppkey=suppliers)
     costs = lines.where(quantity > 0).groupBy(*offer).agg(F.min(F.col("l_extendedprice") / quantity).alias("cost"))
     sales = (
-        star.join_lines(lines, l_orderkey=star.regional_orders(region, 1997, 1998))
+        star.join_lines(lines, hot=hot, l_orderkey=orders)
         .groupBy(*offer, "order_year", "supplier_nation")
         .agg(
             F.sum(revenue()).alias("revenue"),

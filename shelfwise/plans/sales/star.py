@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.temporal import in_years
-from shelfwise.operators.skew import salted_join
+from shelfwise.operators.skew import HotKeys, salted_join
+from shelfwise.session import fits_broadcast, inputs_fit_broadcast
 from shelfwise.sources.tables import read_table
 
 # The sales channel that each value of l_returnflag stands for.
@@ -87,15 +88,35 @@ class Star:
             "l_orderkey", F.year("o_orderdate").alias("order_year"), F.col("n_name").alias("customer_nation")
         )
 
-    def join_lines(self, lines: DataFrame, how: str = "inner", **lookups: DataFrame) -> DataFrame:
-        """Join order lines to each lookup in turn, on the key that names it, spreading hot keys."""
+    def hot_line_keys(self, **lookups: DataFrame) -> dict[str, HotKeys]:
+        """From one pass over the lines, their hot keys for each lookup that is too large to broadcast."""
+        large = [key for key, lookup in lookups.items() if not _is_small(lookup)]
+        return dict(zip(large, HotKeys.find_each(self.lines(), [[key] for key in large]), strict=True))
+
+    def join_lines(
+        self, lines: DataFrame, how: str = "inner", hot: dict[str, HotKeys] | None = None, **lookups: DataFrame
+    ) -> DataFrame:
+        """Join order lines to each lookup in turn, on the key that names it and is unique in it.
+
+        Lookups made from small tables are broadcast, and for all others the `hot` keys are spread.
+        """
+        hot = self.hot_line_keys(**lookups) if hot is None else hot
         for key, lookup in lookups.items():
-            lines = salted_join(lines, lookup, [key], how, keys_from=self.lines(), spread_by=["place_in_file"])
+            if key in hot:
+                lines = hot[key].join(lines, lookup, [key], how, spread_by=["place_in_file"])
+            else:
+                lines = lines.join(F.broadcast(lookup), key, how)
         return lines
 
     def join_orders(self, orders: DataFrame, customers: DataFrame) -> DataFrame:
         """Join rows that stand for orders to their customers, spreading the busiest customers."""
+        if _is_small(customers):
+            return orders.join(F.broadcast(customers), "o_custkey")
         return salted_join(orders, customers, ["o_custkey"], keys_from=self.orders(), spread_by=["o_orderkey"])
 
     def _with_nation(self, parties: DataFrame, key: str, region: str | None) -> DataFrame:
         return salted_join(parties, self.nations(region).withColumnRenamed("n_nationkey", key), [key])
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    return inputs_fit_broadcast(lookup) or fits_broadcast(lookup)

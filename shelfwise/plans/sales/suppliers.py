@@ -25,7 +25,8 @@ def cheapest_supplier(spark: SparkSession, data_dir: str, region: str = "EUROPE"
     """A region's cheapest suppliers for each part of one size; the hundred with the highest balance."""
     star = Star(spark, data_dir)
     lines = star.join_lines(star.lines(), "left_semi", l_partkey=star.parts().where(F.col("p_size") == size))
-    offers = _offers(lines).where(F.col("cost").isNotNull()).join(star.suppliers_with_nation(region), "l_suppkey")
+    priced = _offers(lines).where(F.col("cost").isNotNull())
+    offers = salted_join(priced, star.suppliers_with_nation(region), ["l_suppkey"], keys_from=star.lines())
     return (
         top_per_group(offers, ["l_partkey"], ["cost"], 1, keep_ties=True)
         .select(F.col("l_partkey").alias("p_partkey"), "s_suppkey", "s_name", "n_name", "s_acctbal", "cost")
@@ -54,8 +55,7 @@ def important_stock_parts(spark: SparkSession, data_dir: str, share: float = 0.0
     """The parts that make up more than `share` of the stock value held by a nation's suppliers."""
     star = Star(spark, data_dir)
     per_part = (
-        _offers(star.lines())
-        .join(star.suppliers_with_nation(), "l_suppkey")
+        salted_join(_offers(star.lines()), star.suppliers_with_nation(), ["l_suppkey"], keys_from=star.lines())
         .groupBy("n_name", "l_partkey")
         .agg(F.sum(F.col("cost") * F.col("stock")).alias("stock_value"))
     )
