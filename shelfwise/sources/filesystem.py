@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def folders_with(spark: SparkSession, parent: str, name: str) -> list[str]:
+    """The sorted folders directly inside `parent` that hold a file called `name`, found with one call."""
+    literal_parent = re.sub(r"[][{}*?\\]", r"\\\g<0>", parent)
+    system, pattern = _resolve(spark, f"{literal_parent}/*/{name}")
+    return sorted(f"{parent}/{status.getPath().getParent().getName()}" for status in system.globStatus(pattern) or ())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents."""
     system, path = _resolve(spark, folder)

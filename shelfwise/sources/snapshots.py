@@ -40,6 +40,11 @@ def committed_versions(spark: SparkSession, location: str) -> Iterator[str]:
             yield f"{location}/{name}"
 
 
+def all_versions(spark: SparkSession, location: str) -> list[str]:
+    """The folders of the committed versions, oldest first, for a reader that needs every one."""
+    return filesystem.folders_with(spark, location, _MARKER)
+
+
 def is_published(spark: SparkSession, location: str) -> bool:
     """Whether any version has been committed."""
     return any(committed_versions(spark, location))

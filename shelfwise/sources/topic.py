@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.temporal import moment
 from shelfwise.operators.ordered import row_number, scan
-from shelfwise.sources import snapshots
+from shelfwise.sources import filesystem, snapshots
 
 # A place in every partition: its start, its end, a given offset, or the first message from a time on.
 Bound = Literal["earliest", "latest"] | Mapping[int, int] | datetime
@@ -37,12 +38,15 @@ class Topic:
     name: str
     partitions: int
 
-    def append(self, messages: DataFrame) -> None:
-        """Publish (key, value, sent_at, message_id) rows.
+    def append(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Publish (key, value, sent_at, message_id) rows, unless an append with this `load_id` has been committed.
 
         The integer key picks the partition, 0 for null. Offsets continue from the partition's end, in
         order of `sent_at` and then `message_id`.
         """
+        marker = f"_LOAD-{hashlib.sha256((load_id or '').encode()).hexdigest()}"
+        if load_id and set(filesystem.folders_with(self.spark, self._folder, marker)) & set(self._segments()):
+            return
         routed = messages.withColumn("partition_no", F.pmod(F.zeroifnull("key"), F.lit(self.partitions)).cast("int"))
         numbered = scan(routed, ["partition_no"], ["sent_at", "message_id"], position=row_number())
         fields = {
@@ -51,7 +55,8 @@ class Topic:
             "message_key": F.col("key").cast("string"),
             "message_value": F.col("value"),
         }
-        with snapshots.new_version(self.spark, f"{self.location}/{self.name}") as segment:
+        with snapshots.new_version(self.spark, self._folder) as segment:
+            filesystem.write_text(self.spark, f"{segment}/{marker}", load_id or "")
             numbered.withColumns(fields).select(*_COLUMNS).write.parquet(f"{segment}/messages")
 
     def read(self, start: Bound = "earliest", end: Bound = "latest") -> DataFrame:
@@ -63,10 +68,16 @@ class Topic:
         """The offset that the next message would get, for each partition that has messages."""
         return dict(self._messages().groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
 
+    @property
+    def _folder(self) -> str:
+        return f"{self.location}/{self.name}"
+
+    def _segments(self) -> list[str]:
+        return snapshots.all_versions(self.spark, self._folder)
+
     def _messages(self) -> DataFrame:
-        segments = snapshots.committed_versions(self.spark, f"{self.location}/{self.name}")
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMNS.items())
-        return self.spark.read.schema(schema).parquet(*(f"{segment}/messages" for segment in segments))
+        return self.spark.read.schema(schema).parquet(*(f"{segment}/messages" for segment in self._segments()))
 
     def _offset(self, bound: Bound) -> Column:
         if isinstance(bound, datetime):

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def _original_name(path: Column) -> Column:
     return F.coalesce(F.try_url_decode(stored), stored)
 
 
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """One (name, content) for each run of a file's pieces in a batch."""
+    runs = pc.run_end_encode(batch["name"])
+    offsets = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+    contents = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["content"]), b"")
+    return zip(runs.values.to_pylist(), (content.as_buffer() for content in contents), strict=True)
+
+
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write one file per `file_name`, joining its binary `content` pieces in order of `position`.
 
@@ -38,12 +47,12 @@ def write_files(pieces: DataFrame, folder: str) -> None:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
-        rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        for name, parts in itertools.groupby(rows, itemgetter("name")):
+        buffers = itertools.chain.from_iterable(map(_joined_pieces, batches))
+        for name, parts in itertools.groupby(buffers, itemgetter(0)):
             unfinished = f"{root}/.{uuid.uuid4().hex}"
             with system.open_output_stream(unfinished, compression=None, buffer_size=2**16) as stream:
-                for part in parts:
-                    stream.write(part["content"])
+                for _, content in parts:
+                    stream.write(content)
             system.move(unfinished, f"{root}/{name}")
         yield from ()
 

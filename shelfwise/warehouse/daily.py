@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import scoped_settings
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -17,12 +19,13 @@ class DailyTable:
 
     def load(self, rows: DataFrame) -> None:
         """Create the table from `rows`, in place of any earlier one."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(self.name, "parquet", mode="overwrite", partitionBy="day")
+        rows.write.saveAsTable(self.name, "parquet", mode="overwrite", partitionBy="day")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, leaving the files of all other days as they are."""
-        rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
+        # In its default mode Spark would first empty the whole table.
+        with scoped_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
 
     def drop_day(self, day: date) -> None:
         """Drop a day's partition if there is one."""

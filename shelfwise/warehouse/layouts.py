@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.temporal import moment
 from shelfwise.operators.ordered import BLOCK, Scan, cut_into_blocks, row_number, scan_blocks
-from shelfwise.operators.skew import HotKeys
+from shelfwise.operators.skew import SALT, HotKeys
 from shelfwise.sources import snapshots
 from shelfwise.workspace import store
 
@@ -44,8 +44,13 @@ def read_period(spark: SparkSession, location: str, column: str, start: datetime
 
 
 def save_bucketed(frame: DataFrame, table: str, key: str, buckets: int) -> None:
-    """Store a named table in sorted buckets. Tables with equal buckets join on `key` without a shuffle."""
-    frame.write.bucketBy(buckets, key).sortBy(key).saveAsTable(table, "parquet", mode="overwrite")
+    """Store a named table in sorted buckets. Tables with equal buckets join on `key` without a shuffle.
+
+    Rows are brought together by bucket first, so a bucket is one file, and only a hot key adds more.
+    """
+    salted = HotKeys.find(frame, [key]).scatter(frame, [key])
+    gathered = salted.repartition(F.pmod(F.hash(key), F.lit(buckets)), SALT).drop(SALT)
+    gathered.write.bucketBy(buckets, key).sortBy(key).saveAsTable(table, "parquet", mode="overwrite")
 
 
 def aggregate_buckets(table: DataFrame, key: str, *measures: Column) -> DataFrame:
