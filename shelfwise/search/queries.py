@@ -37,7 +37,7 @@ def search_term_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every article with its position from 0, and whether it enters the index."""
     articles = use_all_cores(read_table(spark, data_dir, "articles").select("doc_id", "text"))
     positioned = articles.select("doc_id", F.posexplode(tokens("text")).alias("position", "term"))
-    return positioned.withColumn("indexed", read_analyzer(spark, data_dir).is_term(F.col("term")))
+    return read_analyzer(spark, data_dir).mark_terms(positioned)
 
 
 def search_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

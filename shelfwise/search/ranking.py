@@ -47,7 +47,8 @@ def rank_articles(
     A term counts once however often the query repeats it; ties go to the lowest doc_id.
     """
     collection = index.statistics()
-    query_terms = queries.select("query_id", F.explode(F.array_distinct(analyzer.terms("text"))).alias("term"))
+    analyzed = analyzer.analyze(queries, "query_id")
+    query_terms = analyzed.select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
     strength = model.strength(F.col("tf"), F.col("doc_length"), collection.avg_length)
     wanted = index.postings.join(query_terms.select("term").distinct(), "term", "left_semi")
     tier = F.floor(strength * _TIERS_PER_UNIT)
@@ -58,9 +59,10 @@ def rank_articles(
     if n_pairs <= MAX_FAN_OUT * n_postings:
         matches = salted_join(postings, terms, ["term"])
     else:
-        candidates = _promising_tiers(terms).join(_without_surplus_twins(postings, k), ["term", "tier"])
-        pairs = candidates.select("query_id", "doc_id").distinct()
-        matches = pairs.join(terms, "query_id").join(postings, ["term", "doc_id"])
+        contenders = _without_surplus_twins(postings, k)
+        candidates = salted_join(contenders, _promising_tiers(terms), ["term", "tier"], keys_from=postings)
+        pairs = materialize(candidates.select("query_id", "doc_id").distinct(), "candidates")
+        matches = salted_join(pairs, terms, ["query_id"]).join(postings, ["term", "doc_id"])
 
     scores = matches.groupBy("query_id", "doc_id").agg(F.sum(F.col("idf") * F.col("strength")).alias("score"))
     best_first = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
