@@ -50,14 +50,14 @@ class NaiveBayes:
             F.sum(F.col("tf") * F.col("col.log_count")).alias("support"),
             F.sum(F.when(F.col("pos") == 0, F.col("tf"))).alias("known_length"),
         )
-        per_document = per_category.groupBy("doc_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("category", "support"))).alias("support"),
+        rated = salted_join(per_category, self.categories, ["category"], spread_by=["doc_id"])
+        per_document = rated.groupBy("doc_id").agg(
+            F.collect_list(F.struct("category", "log_prior", "log_total", "support")).alias("supported"),
             F.sum("known_length").alias("known_length"),
         )
 
         def option(model: Column) -> Column:
-            support = F.zeroifnull(F.col("support")[model["category"]])
-            score = model["log_prior"] + support - F.zeroifnull("known_length") * model["log_total"]
+            score = model["log_prior"] + model["support"] - F.zeroifnull("known_length") * model["log_total"]
             return F.struct(
                 F.round(-score, 9).alias("order"), model["category"].alias("prediction"), score.alias("log_score")
             )
@@ -66,7 +66,17 @@ class NaiveBayes:
         return (
             documents.select(*others)
             .join(per_document, "doc_id", "left")
-            .withColumn("models", self.categories.agg(F.collect_list(F.struct(*self.categories.columns))).scalar())
+            .withColumn("models", F.concat(self._best_without_support(), F.coalesce("supported", F.array())))
             .withColumn("best", F.array_min(F.transform("models", option)))
             .select(*others, "best.prediction", "best.log_score")
         )
+
+    def _best_without_support(self) -> Column:
+        """The categories that can win with none of a document's terms: two for each size of category.
+
+        n training documents make fewer than sqrt(2n) different sizes, however many categories there are.
+        """
+        model = F.struct("category", "log_prior", "log_total", F.lit(0.0).alias("support"))
+        firsts = F.array(F.min_by(model, F.struct("log_total", "category")), F.min_by(model, "category"))
+        by_size = self.categories.groupBy("log_prior").agg(F.array_distinct(firsts).alias("models"))
+        return by_size.agg(F.flatten(F.collect_list("models"))).scalar()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
@@ -12,16 +14,23 @@ from shelfwise.ml.training import as_vectors, best_of_starts
 
 
 def fit_kmeans(
-    points: DataFrame, k: int, stop_distance: float = 1e-3, seed: int = 1, max_iterations: int = 200
+    points: DataFrame, k: int, stop_distance: float = 1e-3, seed: int = 1, starts: int = 3, max_iterations: int = 200
 ) -> np.ndarray:
-    """The `k` centres, as rows, once none moves by more than `stop_distance` in an iteration."""
+    """The `k` centres, as rows, once none moves by more than `stop_distance` in an iteration; the best of `starts`."""
     vectors = points.select("features")
     # MLlib fails on fewer than k different vectors. The first rows nearly always show that there are enough.
     for examined in (vectors.limit(100 * k), vectors):
         different = [row.features for row in examined.distinct().take(k)]
         if len(different) == k:
             learner = KMeans(k=k, tol=stop_distance, maxIter=max_iterations)
-            best = best_of_starts(learner, as_vectors(vectors), lambda model: model.summary.trainingCost, seed)
+            # MLlib caches a copy of its input for each fit, unless it is cached already.
+            shared = as_vectors(vectors).persist()
+            try:
+                best = best_of_starts(learner, shared, lambda model: model.summary.trainingCost, seed, starts)
+            finally:
+                shared.unpersist()
+            if best.summary.numIter >= max_iterations:
+                warnings.warn(f"k-means had not settled after {max_iterations} iterations", stacklevel=2)
             return np.array(best.clusterCenters())
     return np.array([different[number % len(different)] for number in range(k)])
 

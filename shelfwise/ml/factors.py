@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
+from shelfwise.functions.numeric import whole_quotient
 from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.ml.training import require_rows
 from shelfwise.operators.ordered import row_number, scan
-from shelfwise.operators.skew import HotKeys, salted_join
+from shelfwise.operators.skew import HotKeys
+from shelfwise.operators.tiles import compare_in_tiles
 from shelfwise.operators.topk import top_per_group
-from shelfwise.session import partitions_for, use_all_cores
-from shelfwise.workspace import LoopState, materialize
+from shelfwise.session import partitions_for
+from shelfwise.workspace import materialize
 
-# At most this many vectors are broadcast at a time.
-CANDIDATES_PER_PASS = 50_000
+CANDIDATES_PER_BLOCK = 20_000
 # At most this many scores are held in a task's memory at a time.
 _SCORES_PER_STEP = 4_000_000
 
@@ -70,69 +72,46 @@ def _numbered(ratings: DataFrame, key: str, number: str) -> DataFrame:
     return materialize(numbered.select(key, F.col("place").cast("int").alias(number)), "id-numbers")
 
 
-def best_matches(seekers: DataFrame, candidates: DataFrame, k: int, per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
-    """For each seeker, the `k` candidates with the highest dot product, as rows of the two ids.
+def best_matches(seekers: DataFrame, candidates: DataFrame, k: int, per_block: int = CANDIDATES_PER_BLOCK) -> DataFrame:
+    """For each seeker, the `k` candidates with the highest dot product: the two ids, `score` and `rank` from 1.
 
-    Both tables are (id, factors). Candidates are tried in bounded passes from the longest vector down. No
-    score exceeds the product of two lengths, so a seeker is done once its `k`th best is out of reach of the
-    remaining candidates (Teflioudi, Gemulla and Mykytiuk, 2015). The result is exact.
+    Both are stored tables of (id, factors). Candidates are cut into blocks from the longest vector down, and every
+    seeker tries the first block. No score exceeds the product of two lengths, so in a second and last step it tries
+    only the blocks that can still beat its `k`th best (Teflioudi, Gemulla and Mykytiuk, 2015). The result is exact.
     """
     seeker, candidate = seekers.columns[0], candidates.columns[0]
-    no_matches = {"ids": F.array().cast("array<bigint>"), "scores": F.array().cast("array<double>")}
-    searching = use_all_cores(seekers).withColumns(no_matches)
-    done, state = searching.limit(0), LoopState(seekers.sparkSession, "matches")
-    for tried in _longest_first(candidates, per_pass):
-        ids, vectors = to_numpy(tried[candidate]), to_numpy(tried["factors"])
-        reach = _length() * float(np.linalg.norm(vectors, axis=1).min())
-        may_improve = (F.size("scores") < k) | (F.array_min("scores") < reach)
-        everyone, n_searching = state.save_counting(_keep_best(searching, ids, vectors, k).union(done), may_improve)
-        searching, done = everyone.where(may_improve), everyone.where(~may_improve)
-        if not n_searching:
-            break
-    return searching.union(done).select(seeker, F.explode("ids").alias(candidate))
+    ranked = scan(candidates.withColumn("shortness", -_length()), [], ["shortness", candidate], place=row_number())
+    blocks = materialize(ranked.withColumn("block", whole_quotient(F.col("place") - 1, per_block)), "candidates")
+
+    def tried(askers: DataFrame) -> DataFrame:
+        schema = f"{seeker} bigint, ids array<bigint>, scores array<double>"
+        return compare_in_tiles(askers, seeker, blocks, partial(_best_in_block, seeker, candidate, k), schema)
+
+    first = materialize(tried(seekers.withColumn("wanted", F.array(F.lit(0)))), "first-matches")
+    later = blocks.where("block > 0").groupBy("block").agg((-F.min("shortness")).alias("longest"))
+    to_beat = F.when(F.size("scores") == k, F.array_min("scores")).otherwise(-math.inf)
+    bounded = seekers.join(first, seeker).withColumns(
+        {"length": _length(), "to_beat": to_beat, "later": later.agg(F.collect_list(F.struct("*"))).scalar()}
+    )
+    promising = F.filter("later", lambda block: block["longest"] * F.col("length") > F.col("to_beat"))["block"]
+    hopeful = bounded.select(seeker, "factors", promising.alias("wanted")).where(F.size("wanted") > 0)
+
+    found = first.union(tried(materialize(hopeful, "hopeful"))).select(seeker, F.inline(F.arrays_zip("ids", "scores")))
+    return top_per_group(found.toDF(seeker, candidate, "score"), [seeker], [F.desc("score"), candidate], k)
 
 
 def _length() -> Column:
     return F.sqrt(dot("factors", "factors"))
 
 
-def _longest_first(candidates: DataFrame, per_pass: int) -> Iterator[pa.Table]:
-    """The candidates in slices of at most `per_pass`, each fetched only when it is asked for."""
-    n_candidates = candidates.count()
-    if n_candidates <= per_pass:
-        numbered = candidates.withColumn("place", F.lit(1))
-    else:
-        by_length = candidates.withColumn("shortness", -_length())
-        numbered = materialize(scan(by_length, [], ["shortness", candidates.columns[0]], place=row_number()), "lengths")
-    for start in range(0, n_candidates, per_pass):
-        yield numbered.where(F.col("place").between(start + 1, start + per_pass)).toArrow()
-
-
-def _keep_best(seekers: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:
-    """Merge more candidates into each seeker's best `ids` and `scores`."""
-    shared = seekers.sparkSession.sparkContext.broadcast((ids, vectors))
-
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        new_ids, new_vectors = shared.value
-        step, n_new = max(1, _SCORES_PER_STEP // len(new_ids)), min(k, len(new_ids))
-        for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                rows = batch.slice(start, step)
-                all_scores = to_numpy(rows["factors"]) @ new_vectors.T
-                top = np.argpartition(all_scores, -n_new, axis=1)[:, -n_new:]
-                found = np.hstack([rows["ids"].flatten().to_numpy().reshape(len(rows), -1), new_ids[top]])
-                scores = np.hstack([to_numpy(rows["scores"]), np.take_along_axis(all_scores, top, axis=1)])
-                best = np.argsort(-scores, axis=1)[:, :k]
-                kept = [to_lists(np.take_along_axis(values, best, axis=1)) for values in (found, scores)]
-                yield pa.record_batch([*rows.columns[:2], *kept], names=rows.schema.names)
-
-    return seekers.mapInArrow(improve, seekers.schema)
-
-
-def recommend(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The pairs of `best_matches` with their `score` and their `rank` from 1."""
-    seeker, candidate = seekers.columns[0], candidates.columns[0]
-    pairs = best_matches(seekers, candidates, k)
-    offered = salted_join(pairs, candidates.toDF(candidate, "offered"), [candidate])
-    scored = offered.join(seekers, seeker).select(seeker, candidate, dot("factors", "offered").alias("score"))
-    return top_per_group(scored, [seeker], [F.desc("score"), candidate], k)
+def _best_in_block(seeker: str, candidate: str, k: int, seekers: pa.Table, block: pa.Table) -> pa.Table:
+    """The `ids` and `scores` of each seeker's `k` best candidates in one block."""
+    tastes, ids, vectors = to_numpy(seekers["factors"]), to_numpy(block[candidate]), to_numpy(block["factors"])
+    n_best, step = min(k, len(ids)), max(1, _SCORES_PER_STEP // len(ids))
+    best, scores = np.empty((len(tastes), n_best), np.int64), np.empty((len(tastes), n_best))
+    for start in range(0, len(tastes), step):
+        rows = slice(start, start + step)
+        all_scores = tastes[rows] @ vectors.T
+        best[rows] = np.argpartition(all_scores, -n_best, axis=1)[:, -n_best:]
+        scores[rows] = np.take_along_axis(all_scores, best[rows], axis=1)
+    return pa.table({seeker: seekers[seeker], "ids": to_lists(ids[best]), "scores": to_lists(scores)})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +49,36 @@ def fit_isotonic(totals: DataFrame, pools_per_block: int = POOLS_PER_BLOCK) -> D
 
 
 def _pool_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy(BLOCK).applyInArrow(_pool_adjacent_violators, _POOL_SCHEMA)
-
-
-def _pool_adjacent_violators(block: pa.Table) -> pa.Table:
-    ordered = block.select(["first_x", "last_x", "n", "total"]).sort_by("first_x")
-    pools = []
-    for first_x, last_x, n, total in zip(*(column.to_pylist() for column in ordered.columns), strict=True):
-        while pools and pools[-1][3] / pools[-1][2] >= total / n:
-            first_x, _, earlier_n, earlier_total = pools.pop()
-            n, total = n + earlier_n, total + earlier_total
-        pools.append((first_x, last_x, n, total))
-    return pa.table([list(column) for column in zip(*pools, strict=True)], schema=ordered.schema)
+    return blocks.groupBy(BLOCK).applyInArrow(_pool_block, _POOL_SCHEMA)
+
+
+def _pool_block(block: pa.Table) -> pa.Table:
+    ordered = block.sort_by("first_x")
+    n, total = ordered["n"].to_numpy(), ordered["total"].to_numpy()
+    starts = pool_starts(n, total)
+    ends = {"first_x": ordered["first_x"].take(starts), "last_x": ordered["last_x"].take(np.append(starts[1:], len(n)) - 1)}
+    return pa.table({**ends, "n": np.add.reduceat(n, starts), "total": np.add.reduceat(total, starts)})
+
+
+def pool_starts(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Where the pools of the best non-decreasing curve begin.
+
+    The curve crosses a stretch's mean where the running sum of deviations from that mean is lowest. All stretches
+    are cut there at once, again and again, until no cut leaves a lower mean on its left.
+    """
+    starts = np.zeros(1, np.int64)
+    while True:
+        lengths = np.diff(starts, append=len(n))
+        means = np.add.reduceat(total, starts) / np.add.reduceat(n, starts)
+        running = np.cumsum(total - n * np.repeat(means, lengths))
+        lowest = np.flatnonzero(running == np.repeat(np.minimum.reduceat(running, starts), lengths))
+        cuts = np.append(lowest, len(n))[np.searchsorted(lowest, starts)] + 1
+        tried = np.union1d(starts, cuts[cuts < len(n)])
+        rises = np.diff(np.add.reduceat(total, tried) / np.add.reduceat(n, tried)) > 0
+        accepted = np.union1d(starts, tried[1:][rises])
+        if len(accepted) == len(starts):
+            return starts
+        starts = accepted
 
 
 def apply_steps(values: DataFrame, steps: DataFrame) -> DataFrame:

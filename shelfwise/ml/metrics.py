@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,11 +12,12 @@ from pyspark.sql import functions as F
 from shelfwise.functions.arrays import sorted_set
 from shelfwise.functions.numeric import ratio_or_zero
 from shelfwise.ml.linalg import to_numpy
-from shelfwise.operators.ordered import group_sum, running_sum, scan
+from shelfwise.operators.ordered import group_sum, row_number, running_sum, scan
+from shelfwise.operators.tiles import compare_in_tiles
 from shelfwise.workspace import materialize
 
-# The silhouette compares each point with a summary of every cluster, and those travel with the tasks.
-MAX_CLUSTERS = 100_000
+# Summaries of up to this many clusters travel with the tasks. More stay in a table, in blocks of this size.
+CLUSTERS_PER_BLOCK = 5_000
 
 
 def _f1(precision: Column, recall: Column) -> Column:
@@ -121,42 +124,57 @@ def regression_report(frame: DataFrame, actual: str, predicted: str, copies: Col
     )
 
 
-def silhouette_report(points: DataFrame, cluster: str, size: int) -> DataFrame:
+def silhouette_report(points: DataFrame, cluster: str, size: int, per_block: int = CLUSTERS_PER_BLOCK) -> DataFrame:
     """Per cluster: its size, mean silhouette and cost, with the silhouette of all points; null for one cluster.
 
     Distance is squared Euclidean. A point's mean distance to a cluster then follows from that cluster's
     mean and spread, so no pairs of points are formed.
     """
     entries = [F.col("features")[at] for at in range(size)]
-    clusters = points.groupBy(F.col(cluster).alias("cluster")).agg(
+    points = points.select(F.col(cluster).alias("cluster"), "features")
+    clusters = points.groupBy("cluster").agg(
         F.count("*").alias("n"),
         F.array(*map(F.avg, entries)).alias("mean"),
         sum(map(F.var_pop, entries)).alias("spread"),
     )
-    summaries = [tuple(row) for row in clusters.take(MAX_CLUSTERS + 1)]
-    if len(summaries) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
-
-    def silhouettes(labels: pa.Array, features: pa.Array) -> pa.Array:
-        return pa.array(_silhouettes(to_numpy(labels), to_numpy(features), summaries), from_pandas=True)
-
-    scored = points.select(cluster, F.arrow_udf(silhouettes, "double")(cluster, "features")).toDF("cluster", "score")
-    means = scored.groupBy("cluster").agg(F.avg("score").alias("silhouette"))
+    clusters = materialize(clusters, "clusters")
+    own, other = F.col("own"), F.col("other")
+    score = F.when(other.isNotNull(), F.zeroifnull(F.try_divide(other - own, F.greatest(own, other))))
+    means = _mean_distances(points, clusters, per_block).groupBy("cluster").agg(F.avg(score).alias("silhouette"))
     report = materialize(clusters.join(means, "cluster"), "silhouette")
     overall = report.agg(F.sum(F.col("n") * F.col("silhouette")) / F.sum("n")).scalar()
     cost = F.col("n") * F.col("spread")
     return report.select("cluster", "n", "silhouette", cost.alias("cost"), overall.alias("overall_silhouette"))
 
 
-def _silhouettes(labels: np.ndarray, points: np.ndarray, clusters: list[tuple]) -> np.ndarray:
-    if len(clusters) < 2:
-        return np.full(len(points), np.nan)
-    own, nearest_other = np.zeros(len(points)), np.full(len(points), np.inf)
-    has_company = np.zeros(len(points), dtype=bool)
-    for label, n, mean, spread in clusters:
-        mean_distance, inside = ((points - mean) ** 2).sum(axis=1) + spread, labels == label
-        nearest_other[~inside] = np.minimum(nearest_other, mean_distance)[~inside]
+def _mean_distances(points: DataFrame, clusters: DataFrame, per_block: int) -> DataFrame:
+    """Each point's cluster and its mean distance to the rest of its `own` and to the nearest `other`, or nulls."""
+    n_blocks = math.ceil(clusters.count() / per_block)
+    if n_blocks <= 1:
+        block = clusters.toArrow()
+        return points.mapInArrow(
+            lambda batches: (_against_block(batch, block, "cluster") for batch in batches),
+            f"{points.select('cluster').schema.toDDL()}, own double, other double",
+        )
+    numbered = materialize(points.withColumn("point", F.monotonically_increasing_id()), "points")
+    blocks = scan(clusters, [], ["cluster"], place=row_number())
+    by_block = compare_in_tiles(
+        numbered.withColumn("wanted", F.sequence(F.lit(0), F.lit(n_blocks - 1))),
+        "point",
+        blocks.withColumn("block", F.col("place") % n_blocks),
+        lambda some, block: _against_block(some, block, "point", "cluster"),
+        f"point bigint, cluster {points.schema['cluster'].dataType.simpleString()}, own double, other double",
+    )
+    return by_block.groupBy("point", "cluster").agg(F.max("own").alias("own"), F.min("other").alias("other"))
+
+
+def _against_block(points: pa.Table | pa.RecordBatch, block: pa.Table, *kept: str) -> pa.Table | pa.RecordBatch:
+    labels, vectors = to_numpy(points["cluster"]), to_numpy(points["features"])
+    own, other = np.full((2, len(labels)), np.nan)
+    for label, n, mean, spread in zip(*(to_numpy(block[name]) for name in ("cluster", "n", "mean", "spread"))):
+        distance, inside = ((vectors - mean) ** 2).sum(axis=1) + spread, labels == label
+        other[~inside] = np.fmin(other, distance)[~inside]
         if n > 1:
-            own[inside], has_company[inside] = mean_distance[inside] * n / (n - 1), True
-    larger = np.maximum(own, nearest_other)
-    return np.divide(nearest_other - own, larger, out=np.zeros(len(points)), where=has_company & (larger > 0))
+            own[inside] = distance[inside] * n / (n - 1)
+    found = points.select(kept).append_column("own", pa.array(own, from_pandas=True))
+    return found.append_column("other", pa.array(other, from_pandas=True))

@@ -2,7 +2,8 @@
 
 Each tree halves the points again and again at the median of a random direction, and only points in the
 same leaf are compared. Leaves stay the same size however dense the data is, which fixed-width hash buckets
-don't. The top of each tree is built from a sample and routes points to tasks, which grow the rest.
+don't. The top of each tree is built from a sample and routes points to tasks, which grow the rest. If
+that leaves cells too large for a task, Spark halves them further first.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import top_per_group
-from shelfwise.workspace import materialize
+from shelfwise.workspace import LoopState, materialize
 
 LEAF_SIZE = 512
 POINTS_PER_CELL = 100_000
 # Bounds the sample and the tops of the trees, whatever the size of the table.
-_MAX_DEPTH = 15
+SAMPLED_DEPTH = 15
 _SAMPLES_PER_CELL = 32
 
 
@@ -57,7 +58,8 @@ def nearest_neighbours(points: DataFrame, k: int, radius: float, n_trees: int =
 def _search_forest(locations: DataFrame, k: int, radius: float, n_trees: int, seed: int) -> DataFrame:
     """The distinct (location, other, distance) that are among a location's `k` nearest in some leaf."""
     n = locations.count()
-    depth = min(_MAX_DEPTH, max(1, math.ceil(math.log2(max(n, 1) / POINTS_PER_CELL))))
+    needed = max(1, math.ceil(math.log2(max(n, 1) / POINTS_PER_CELL)))
+    depth = min(SAMPLED_DEPTH, needed)
     share = min(1.0, 2**depth * _SAMPLES_PER_CELL / max(n, 1))
     sample = to_numpy(locations.select("features").sample(share, seed).toArrow()["features"])
     random = np.random.default_rng(seed)
@@ -76,12 +78,23 @@ def _search_forest(locations: DataFrame, k: int, radius: float, n_trees: int, se
         columns = [np.concatenate(pieces) for pieces in zip(*found, strict=True)]
         return pa.table(columns, ["location", "other", "distance"])
 
+    state = LoopState(locations.sparkSession, "cells")
     cell_per_tree = F.arrow_udf(cells, "array<bigint>")("features")
     routed = locations.select("location", "features", F.explode(cell_per_tree).alias("cell"))
+    for _ in range(needed - depth):
+        routed = _halve_cells(state.save(routed), sample.shape[1])
     found = routed.groupBy("cell").applyInArrow(search_cell, "location bigint, other bigint, distance double")
     return found.groupBy("location", "other").agg(F.min("distance").alias("distance"))
 
 
+def _halve_cells(routed: DataFrame, size: int) -> DataFrame:
+    """Split every cell at its median along a direction that is drawn from the cell's number."""
+    position = sum(F.col("features")[at] * F.hash("cell", F.lit(at)) for at in range(size))
+    medians = materialize(routed.groupBy("cell").agg(F.percentile_approx(position, 0.5).alias("median")), "medians")
+    half = 2 * F.col("cell") + (position > F.col("median")).cast("int")
+    return salted_join(routed, medians, ["cell"]).withColumn("cell", half).drop("median")
+
+
 @dataclass(frozen=True)
 class _Tree:
     """A complete binary tree of cuts in heap order."""

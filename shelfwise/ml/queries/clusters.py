@@ -29,10 +29,11 @@ def kmeans_clusters(
     k: int = 2,
     stop_distance: float = 0.001,
     seed: int = 1,
+    starts: int = 3,
 ) -> DataFrame:
     """Every point with its k-means cluster, that cluster's centre and the squared distance to it."""
     points = _vectors(spark, data_dir)
-    centers = fit_kmeans(points, k, stop_distance, seed)
+    centers = fit_kmeans(points, k, stop_distance, seed, starts)
     with publishing(spark, output, "kmeans") as folder:
         store(small_table(spark, enumerate(centers.tolist()), "cluster int, center array<double>"), folder, "centers")
     return with_centers(points.withColumn("cluster", nearest_center("features", centers)), centers)

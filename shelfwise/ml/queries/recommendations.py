@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
-from shelfwise.ml.factors import RatingJoins, factorize, recommend
+from shelfwise.ml.cosine import most_alike
+from shelfwise.ml.factors import RatingJoins, best_matches, factorize
 from shelfwise.ml.ratings import RatingModel
 from shelfwise.ml.training import empty_if_untrainable
 from shelfwise.operators.topk import latest_per_key
@@ -35,8 +36,8 @@ def article_recommendations(spark: SparkSession, data_dir: str, output: str | No
     with publishing(spark, output, "recommendations") as folder:
         store(users, folder, "user_factors")
         store(articles, folder, "article_factors")
-        store(recommend(articles, users, k), folder, "readers_per_article")
-        recommended = store(recommend(users, articles, k), folder, "articles_per_reader")
+        store(best_matches(articles, users, k), folder, "readers_per_article")
+        recommended = store(best_matches(users, articles, k), folder, "articles_per_reader")
     rated = joins.attach(ratings, users.toDF("user_id", "taste"), articles).withColumn("fit", dot("taste", "factors"))
     pairs = rated.join(recommended, _PAIR, "full")
     return pairs.select(*_PAIR, "rating", F.coalesce("score", "fit").alias("score"), "rank")
@@ -49,3 +50,8 @@ def rating_prediction_implicit(spark: SparkSession, data_dir: str, output: str |
     with publishing(spark, output, "rating-model") as folder:
         model = RatingModel.fit(ratings.where(~held_out).drop("review_id"), folder)
     return model.predict(ratings.where(held_out))
+
+
+def co_rated_articles(spark: SparkSession, data_dir: str, k: int = 10, min_cosine: float = 0.1) -> DataFrame:
+    """Each article's `k` neighbours by the cosine of their rating vectors, down to `min_cosine`."""
+    return most_alike(_ratings(spark, data_dir).drop("review_id"), k, min_cosine)

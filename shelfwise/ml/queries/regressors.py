@@ -8,7 +8,6 @@ from pyspark.ml.classification import FMClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from shelfwise.ml.training import (
     empty_if_untrainable,
     fit_and_save,
     for_training,
-    require_rows,
+    split_in_two,
     stack_by_model,
     train_and_test,
     with_categories,
@@ -87,19 +86,12 @@ def linear_regression_tuned(spark: SparkSession, data_dir: str, output: str | No
     grid = Grid(
         {learner.regParam: [0.1, 0.01], learner.fitIntercept: [False, True], learner.elasticNetParam: [0.0, 0.5, 1.0]}
     )
-    search = TrainValidationSplit(
-        estimator=learner,
-        estimatorParamMaps=grid.settings(),
-        evaluator=RegressionEvaluator(labelCol="target", metricName="mse"),
-        trainRatio=0.8,
-        parallelism=6,
-        seed=1,
-    ).fit(require_rows(train, at_least=10))
-
-    best = search.bestModel
+    squared_error = RegressionEvaluator(labelCol="target", metricName="mse")
+    chosen, errors = grid.search(learner, squared_error, [split_in_two(train, "point_id", 0.8)])
+    best = learner.fit(train, chosen)
     with publishing(spark, output, "tuned-regression") as folder:
         columns = "penalty double, has_intercept boolean, l1_share double, mse double"
-        store(grid.report(spark, search.validationMetrics, columns), folder, "settings")
+        store(grid.report(spark, errors, columns), folder, "settings")
         best.save(f"{folder}/model")
     return best.transform(test).select(
         "point_id",

@@ -7,7 +7,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from shelfwise.ml.bayes import NaiveBayes
 from shelfwise.ml.embeddings import article_vectors, learn_word_vectors
 from shelfwise.ml.preprocessing import number_by_frequency
 from shelfwise.ml.similarity import similar_pairs
-from shelfwise.ml.training import Grid, empty_if_untrainable, for_training, is_training_row, require_rows, with_classes
+from shelfwise.ml.training import Grid, empty_if_untrainable, for_training, is_training_row, split_in_two, with_classes
 from shelfwise.operators.skew import salted_join
 from shelfwise.search.queries import index_articles, read_analyzer
 from shelfwise.session import use_all_cores
@@ -26,7 +25,7 @@ from shelfwise.workspace import materialize, publishing, store
 
 def _article_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = use_all_cores(read_table(spark, data_dir, "articles").select("doc_id", "text"))
-    return articles.select("doc_id", read_analyzer(spark, data_dir).terms("text").alias("terms"))
+    return read_analyzer(spark, data_dir).analyze(articles)
 
 
 def tf_idf_weights(spark: SparkSession, data_dir: str, output: str | None = None, min_articles: int = 2) -> DataFrame:
@@ -62,13 +61,13 @@ def article_mean_vectors(spark: SparkSession, data_dir: str, output: str | None
 @empty_if_untrainable("doc_id bigint, topic int, share double, top_terms array<string>")
 def article_topics(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
     """Each article's share of every learned topic, beside that topic's three top terms."""
-    documents = materialize(_article_terms(spark, data_dir), "terms")
-    model = topics.fit_topics(documents, k)
+    articles = use_all_cores(read_table(spark, data_dir, "articles").select("doc_id", "text"))
+    collection = topics.Collection.of(read_analyzer(spark, data_dir).count_terms(articles))
     with publishing(spark, output, "topics") as folder:
-        model.save(f"{folder}/model")
+        model = store(topics.fit_topics(collection, k), folder, "model")
         described = store(topics.describe_topics(model, 3), folder, "topics")
     # There is one description per topic.
-    shares = topics.topic_shares(model, documents, "doc_id").join(F.broadcast(described), "topic")
+    shares = topics.topic_shares(collection, model, k).join(F.broadcast(described), "topic")
     return shares.select("doc_id", "topic", "share", "top_terms")
 
 
@@ -99,23 +98,15 @@ def text_classifier_cross_validated(spark: SparkSession, data_dir: str, output:
     regression = LogisticRegression(labelCol="featured", maxIter=20)
     grid = Grid({hashing.numFeatures: [10, 100, 1000], regression.regParam: [0.1, 0.01]})
 
-    fold = F.pmod(F.hash("doc_id"), F.lit(2)).alias("fold")
-    examples = tokenizer.transform(articles.where(trains)).select("words", "featured", fold)
+    examples = tokenizer.transform(articles.where(trains)).select("doc_id", "words", "featured")
     examples = for_training(with_classes(examples, "featured", 2))
-    require_rows(examples.select("fold").distinct(), at_least=2)
-    search = CrossValidator(
-        estimator=Pipeline(stages=[hashing, regression]),
-        estimatorParamMaps=grid.settings(),
-        evaluator=BinaryClassificationEvaluator(labelCol="featured"),
-        numFolds=2,
-        foldCol="fold",
-        parallelism=6,
-    ).fit(examples)
+    learner, folds = Pipeline(stages=[hashing, regression]), split_in_two(examples, "doc_id", 0.5)
+    chosen, areas = grid.search(learner, BinaryClassificationEvaluator(labelCol="featured"), [folds, folds[::-1]])
 
     with publishing(spark, output, "text-classifier") as folder:
-        scores = grid.report(spark, search.avgMetrics, "slots int, penalty double, mean_roc_area double")
+        scores = grid.report(spark, areas, "slots int, penalty double, mean_roc_area double")
         store(scores, folder, "settings")
-        PipelineModel([tokenizer, *search.bestModel.stages]).save(f"{folder}/model")
+        PipelineModel([tokenizer, *learner.fit(examples, chosen).stages]).save(f"{folder}/model")
     model = PipelineModel.load(f"{folder}/model")
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(articles.where(~trains)).select(

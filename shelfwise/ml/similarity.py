@@ -15,15 +15,15 @@ from shelfwise.operators.skew import HotKeys, salted_join
 from shelfwise.session import use_all_cores
 from shelfwise.workspace import materialize
 
-# The hashes of this many set members are computed at a time, which bounds a task's memory.
-_MEMBERS_PER_STEP = 4096
 
-
-def similar_pairs(sets: DataFrame, max_distance: float, recall: float = 0.95, seed: int = 1) -> DataFrame:
+def similar_pairs(
+    sets: DataFrame, max_distance: float, recall: float = 0.95, rows_per_band: int = 4, seed: int = 1
+) -> DataFrame:
     """(id_a, id_b, distance) for rows of (id, members) whose Jaccard distance is below `max_distance`.
 
     Distances are exact and equal sets are always found. A pair right at the limit is found with
-    probability `recall`, and closer pairs almost surely.
+    probability `recall`, and closer pairs almost surely. Whether it is found depends on the two sets alone.
+    Longer bands let fewer unrelated sets meet by chance, and need more bands, and so more rows, per set.
 
     Equal sets are compared once, as one set. Their copies come back only in the result itself.
     """
@@ -35,14 +35,12 @@ def similar_pairs(sets: DataFrame, max_distance: float, recall: float = 0.95, se
     distinct = rows.groupBy("set").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     originals = materialize(rows.join(distinct.select(F.col("first_id").alias("id"), "copies"), "id"), "distinct-sets")
 
-    rows_per_band = _rows_per_band(originals.count())
     n_bands = math.ceil(math.log(1 - recall) / math.log(1 - (1 - max_distance) ** rows_per_band))
-    candidates = _sharing_a_bucket(_buckets(originals, n_bands, rows_per_band, seed))
+    candidates = materialize(_sharing_a_bucket(_buckets(originals, n_bands, rows_per_band, seed)), "candidates")
     sides = [originals.select("id", "set", "members").toDF(f"id_{s}", f"set_{s}", f"members_{s}") for s in "ab"]
     shared = F.size(F.array_intersect("members_a", "members_b"))
     different = (
-        candidates.join(sides[0], "id_a")
-        .join(sides[1], "id_b")
+        salted_join(salted_join(candidates, sides[0], ["id_a"]), sides[1], ["id_b"], keys_from=candidates)
         .select("set_a", "set_b", (1 - shared / (F.size("members_a") + F.size("members_b") - shared)).alias("distance"))
         .where(F.col("distance") < max_distance)
     )
@@ -50,29 +48,19 @@ def similar_pairs(sets: DataFrame, max_distance: float, recall: float = 0.95, se
     return _for_every_copy(materialize(different.union(equal), "set-pairs"), rows.select("set", "id"))
 
 
-def _rows_per_band(n_sets: int) -> int:
-    """The band length that keeps chance meetings per set from growing with the table.
-
-    Unrelated sets are taken to agree on one hash in twelve.
-    """
-    return max(3, round(math.log(max(n_sets, 1), 12)))
-
-
 def _buckets(sets: DataFrame, n_bands: int, rows_per_band: int, seed: int) -> DataFrame:
     """(id, bucket): for each band, a hash of the set's least values under the band's hash functions."""
     random = np.random.default_rng(seed)
     scramble, combine = random.integers(2**64, size=(2, n_bands * rows_per_band), dtype=np.uint64) | np.uint64(1)
 
-    def band_hashes(members: np.ndarray) -> np.ndarray:
-        steps = range(0, len(members), _MEMBERS_PER_STEP)
-        least = np.min([np.outer(members[at : at + _MEMBERS_PER_STEP], scramble).min(axis=0) for at in steps], axis=0)
-        return (least * combine).reshape(n_bands, rows_per_band).sum(axis=1)
-
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = [band_hashes(members.values.to_numpy().view(np.uint64)) for members in batch["hashes"]]
-            matrix = np.array(bands, dtype=np.uint64).reshape(-1, n_bands).view(np.int64)
-            yield pa.record_batch({"id": batch["id"], "buckets": to_lists(matrix)})
+            members, offsets = batch["hashes"].flatten().to_numpy().view(np.uint64), batch["hashes"].offsets.to_numpy()
+            bands = np.zeros((n_bands, len(batch)), np.uint64)
+            for row, (multiplier, weight) in enumerate(zip(scramble, combine, strict=True)):
+                least = np.minimum.reduceat(members * multiplier, offsets[:-1] - offsets[0])
+                bands[row // rows_per_band] += least * weight
+            yield pa.record_batch({"id": batch["id"], "buckets": to_lists(bands.T.view(np.int64))})
 
     hashed = sets.select("id", F.transform("members", lambda member: F.xxhash64(member)).alias("hashes"))
     banded = use_all_cores(hashed).mapInArrow(hash_batches, "id bigint, buckets array<bigint>")
@@ -80,11 +68,20 @@ def _buckets(sets: DataFrame, n_bands: int, rows_per_band: int, seed: int) -> Da
 
 
 def _sharing_a_bucket(buckets: DataFrame) -> DataFrame:
-    """The distinct (id_a, id_b), lower id first, that meet in a bucket. Nearly all buckets hold one set."""
-    crowded = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(buckets.join(crowded, "bucket", "left_semi"), "shared-buckets")
-    pairs = salted_join(members.withColumnRenamed("id", "id_a"), members.withColumnRenamed("id", "id_b"), ["bucket"])
-    return pairs.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    """Each (id_a, id_b), lower id first, that meets in a bucket, once. Nearly all buckets hold one set.
+
+    Near copies meet in most bands. Buckets with the same sets therefore count as one, and a pair is formed only in
+    the lowest bucket that it shares.
+    """
+    content = F.struct(*(F.bit_xor(F.xxhash64("id", F.lit(half))) for half in range(2))).alias("content")
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n"), content).where("n > 1")
+    different = crowded.groupBy("content").agg(F.min("bucket").alias("bucket"))
+    own = buckets.join(different, "bucket").groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
+    members = materialize(own, "shared-buckets").select("*", F.posexplode("own").alias("at", "bucket"))
+    members = members.select("bucket", "id", F.slice("own", 1, F.col("at")))
+    a, b = (members.toDF("bucket", f"id_{side}", f"lower_{side}") for side in "ab")
+    pairs = salted_join(a, b, ["bucket"]).where("id_a < id_b AND NOT arrays_overlap(lower_a, lower_b)")
+    return pairs.select("id_a", "id_b")
 
 
 def _for_every_copy(set_pairs: DataFrame, copies: DataFrame) -> DataFrame:

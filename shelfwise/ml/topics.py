@@ -1,39 +1,119 @@
-"""Topics of a collection, by latent Dirichlet allocation."""
+"""Topics of a collection, by latent Dirichlet allocation with variational inference (Blei, Ng and Jordan, 2003).
+
+The model is a table with a row of topic weights for every term, so the vocabulary has no limit. Documents are hashed
+into blocks. In each iteration a block is joined with the rows of its own terms, infers its documents' topics, and
+returns expected counts, which are summed by term. Even the commonest term is thus one row per block.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.ml.training import require_rows
-from shelfwise.session import small_table
+from shelfwise.operators.topk import top_per_group
+from shelfwise.workspace import LoopState, materialize
+
+_POSTINGS_PER_BLOCK = 100_000
+_STEPS_PER_DOCUMENT = 25
+
+
+@dataclass(frozen=True)
+class Collection:
+    """Stored (doc_id, term_counts, block) rows, and the distinct (block, term) among them."""
 
-# The model has a weight per topic and term and travels with every task, so its width is fixed.
-VOCABULARY_SIZE = 2**16
+    documents: DataFrame
+    block_terms: DataFrame
 
+    @classmethod
+    def of(cls, counted: DataFrame) -> Collection:
+        """Lay out (doc_id, term_counts) rows, whose lists are (term, tf)."""
+        stored = materialize(counted.select("doc_id", "term_counts"), "term-counts")
+        n_postings = stored.agg(F.sum(F.size("term_counts"))).first()[0] or 0
+        n_blocks = max(n_postings // _POSTINGS_PER_BLOCK, stored.sparkSession.sparkContext.defaultParallelism)
+        documents = stored.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+        block_terms = documents.select("block", F.explode("term_counts.term").alias("term")).distinct()
+        return cls(documents, require_rows(materialize(block_terms, "block-terms")))
 
-def fit_topics(documents: DataFrame, k: int, iterations: int = 20, seed: int = 1) -> PipelineModel:
-    """Learn `k` topics from lists of `terms`, over the most frequent terms that two or more documents use."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=VOCABULARY_SIZE)
-    # MLlib's default offset and batch share suit thousands of iterations; with a few, they learn nothing.
-    allocation = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0)
-    return Pipeline(stages=[counter, allocation]).fit(require_rows(documents.where(F.size("terms") > 0)))
 
+def fit_topics(collection: Collection, k: int, iterations: int = 12, seed: int = 1) -> DataFrame:
+    """(term, weights): for every term, its expected number of occurrences in each of `k` topics, plus a prior."""
+    state = LoopState(collection.documents.sparkSession, "topic-weights")
+    noise = (1 + F.hash("term", F.lit(seed), F.lit(topic)) / 2.0**33 for topic in range(k))
+    model = state.save(collection.block_terms.select("term").distinct().withColumn("weights", F.array(*noise)))
+    for _ in range(iterations):
+        expected = _by_block(collection, model, k, _Inference.expected_counts, "term string, weights array<double>")
+        summed = F.array(*(total + 1 / k for total in _totals(k)))
+        model = state.save(expected.groupBy("term").agg(summed.alias("weights")))
+    return model
 
-def describe_topics(model: PipelineModel, n_terms: int) -> DataFrame:
+
+def describe_topics(model: DataFrame, n_terms: int) -> DataFrame:
     """(topic, top_terms, term_weights) with the `n_terms` heaviest terms of each topic."""
-    counter, allocation = model.stages
-    vocabulary, described = counter.vocabulary, allocation.describeTopics(n_terms)
-    rows = [(topic, [vocabulary[at] for at in indices], weights) for topic, indices, weights in described.collect()]
-    return small_table(described.sparkSession, rows, "topic int, top_terms array<string>, term_weights array<double>")
+    weights = model.select("term", F.posexplode("weights").alias("topic", "weight"))
+    heaviest = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], n_terms).groupBy("topic")
+    listed = heaviest.agg(F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("top"))
+    return listed.select("topic", F.col("top.term").alias("top_terms"), F.col("top.weight").alias("term_weights"))
+
+
+def topic_shares(collection: Collection, model: DataFrame, k: int) -> DataFrame:
+    """(doc_id, topic, share); a document's shares add up to 1, and are even if it has no known term."""
+    mixes = _by_block(collection, model, k, _Inference.shares, "doc_id bigint, shares array<double>")
+    return mixes.select("doc_id", F.posexplode("shares").alias("topic", "share"))
+
+
+def _totals(k: int) -> list[Column]:
+    return [F.sum(F.col("weights")[topic]) for topic in range(k)]
+
+
+def _by_block(
+    collection: Collection, model: DataFrame, k: int, report: Callable[[_Inference], pa.Table], schema: str
+) -> DataFrame:
+    totals = np.array(model.agg(*_totals(k)).first())
+
+    def infer(documents: pa.Table, terms: pa.Table) -> pa.Table:
+        return report(_Inference(documents, terms, totals))
+
+    needed = collection.block_terms.join(model, "term")
+    return collection.documents.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(infer, schema)
+
+
+class _Inference:
+    """The topic mixes of one block of documents. Matrices have one row per topic."""
+
+    def __init__(self, documents: pa.Table, terms: pa.Table, totals: np.ndarray):
+        self.documents, self.terms, k = documents, terms, len(totals)
+        lists = documents["term_counts"].combine_chunks()
+        words, tf = lists.flatten().flatten()
+        places = to_numpy(pc.index_in(words, terms["term"].combine_chunks()).fill_null(-1))
+        owners, tf, self.places = (values[places >= 0] for values in (to_numpy(lists.value_parent_indices()), to_numpy(tf), places))
+        weights = to_numpy(terms["weights"]).reshape(-1, k).T
+        affinity = np.exp(_digamma(weights) - _digamma(totals)[:, None]).take(self.places, axis=1)
+        self.mixes = np.ones((k, len(documents)))
+        for _ in range(_STEPS_PER_DOCUMENT):
+            self.assigned = affinity * np.exp(_digamma(self.mixes)).take(owners, axis=1)
+            self.assigned *= tf / np.maximum(self.assigned.sum(axis=0), 1e-200)
+            self.mixes = 1 / k + self._summed(owners, len(documents))
+
+    def expected_counts(self) -> pa.Table:
+        return pa.table({"term": self.terms["term"], "weights": to_lists(self._summed(self.places, len(self.terms)).T)})
+
+    def shares(self) -> pa.Table:
+        shares = self.mixes / self.mixes.sum(axis=0)
+        return pa.table({"doc_id": self.documents["doc_id"], "shares": to_lists(shares.T)})
+
+    def _summed(self, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        return np.array([np.bincount(groups, topic, n_groups) for topic in self.assigned], np.float64)
 
 
-def topic_shares(model: PipelineModel, documents: DataFrame, key: str) -> DataFrame:
-    """(key, topic, share); a document's shares add up to 1, and are even if it has no known term."""
-    mix = vector_to_array(F.col("topicDistribution"))
-    shares = model.transform(documents).select(key, F.posexplode(mix).alias("topic", "share"))
-    return shares.replace(0.0, 1 / model.stages[-1].getK(), ["share"])
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """For positive values: six steps of the recurrence, then the asymptotic series."""
+    far = x + 6
+    return np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - sum(1 / (x + n) for n in range(6))

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from statistics import fmean
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import IllegalArgumentException, UnknownException
 from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import small_table
+from shelfwise.session import sibling_session, small_table
 from shelfwise.workspace import new_folder
 
 
@@ -73,11 +78,17 @@ def for_training(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "training-rows")
     rows.write.parquet(folder)
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(name):
-            own.conf.set(name, value)
-    return require_rows(own.read.schema(rows.schema).parquet(folder))
+    return require_rows(sibling_session(spark).read.schema(rows.schema).parquet(folder))
+
+
+def split_in_two(rows: DataFrame, key: str, share: float) -> tuple[DataFrame, DataFrame]:
+    """About `share` of the rows by a hash of `key`, and the rest. Neither side is empty: a lone row is on both."""
+    drawn = F.xxhash64(key)
+    lowest, highest = require_rows(rows).agg(F.min(drawn), F.max(drawn)).first()
+    if lowest == highest:
+        return rows, rows
+    cut = min(max(int((share - 0.5) * 2**64), lowest), highest - 1)
+    return rows.where(drawn <= cut), rows.where(drawn > cut)
 
 
 def train_and_test(points: DataFrame, tenths: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -99,6 +110,25 @@ def _side_by_side(spark: SparkSession, fit: Callable[..., Model], cases: Sequenc
         return [future.result() for future in running]
 
 
+def _those_that_succeed(spark: SparkSession, attempt: Callable, cases: Sequence) -> list:
+    """`_side_by_side` for alternatives: one on which the solver fails gives a warning and None, unless all fail."""
+    failures = []
+
+    def guarded(case):
+        try:
+            return attempt(case)
+        except (Py4JJavaError, IllegalArgumentException, UnknownException) as failure:
+            failures.append(failure)
+            return None
+
+    results = _side_by_side(spark, guarded, cases)
+    if len(failures) == len(cases):
+        raise failures[0]
+    if failures:
+        warnings.warn(f"{len(failures)} of {len(cases)} fits failed: {str(failures[0])[:300]}", stacklevel=3)
+    return results
+
+
 def fit_and_save(tasks: Mapping[str, tuple[Estimator, DataFrame]], folder: str) -> dict[str, Model]:
     """Fit each named estimator on its rows and save it as `folder`/models/NAME."""
 
@@ -120,7 +150,7 @@ def best_of_starts(
     def fit(start: int) -> Model:
         return estimator.fit(rows, {estimator.seed: seed + start})
 
-    return min(_side_by_side(rows.sparkSession, fit, range(starts)), key=cost)
+    return min(filter(None, _those_that_succeed(rows.sparkSession, fit, range(starts))), key=cost)
 
 
 def stack_by_model(models: Mapping[str, Model], score: Callable[[Model], DataFrame]) -> DataFrame:
@@ -138,6 +168,20 @@ class Grid:
     def settings(self) -> list[dict[Param, object]]:
         return [dict(zip(self.options, values, strict=True)) for values in itertools.product(*self.options.values())]
 
+    def search(
+        self, estimator: Estimator, evaluator: Evaluator, splits: Sequence[tuple[DataFrame, DataFrame]]
+    ) -> tuple[dict[Param, object], list[float]]:
+        """The best combination, and each one's mean score over (fit, validate) splits; NaN if it can't be fitted."""
+
+        def score(setting: dict[Param, object]) -> float:
+            return fmean(evaluator.evaluate(estimator.fit(seen, setting).transform(unseen)) for seen, unseen in splits)
+
+        settings = self.settings()
+        scores = _those_that_succeed(splits[0][0].sparkSession, score, settings)
+        pick = max if evaluator.isLargerBetter() else min
+        best = pick((at for at, value in enumerate(scores) if value is not None), key=scores.__getitem__)
+        return settings[best], [math.nan if value is None else value for value in scores]
+
     def report(self, spark: SparkSession, scores: Sequence[float], schema: str) -> DataFrame:
         """One row per combination: its values, followed by its score."""
         rows = [(*setting.values(), score) for setting, score in zip(self.settings(), scores, strict=True)]
