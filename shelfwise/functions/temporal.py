@@ -55,11 +55,6 @@ def slot_start(slot: ColumnOrName, length: timedelta) -> Column:
     return from_epoch_micros(as_column(slot) * (length // MICROSECOND))
 
 
-def as_instant(ts: ColumnOrName) -> Column:
-    """A zone-less UTC timestamp as Spark's zoned type, which watermarks require."""
-    return F.timestamp_micros(epoch_micros(ts))
-
-
 def as_utc_clock(instant: ColumnOrName) -> Column:
     """A zoned timestamp as the zone-less time that a UTC clock shows."""
     return from_epoch_micros(F.unix_micros(instant))

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
-from shelfwise.functions.temporal import MICROSECOND, as_instant, as_utc_clock
+from shelfwise.functions.temporal import MICROSECOND, epoch_micros, from_epoch_micros
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob, read_state
 
 EVENT_TIME = "event_time"
 # Spark takes a row at the watermark itself for late, so the least lateness is one tick of its clock.
 IN_ORDER = timedelta(milliseconds=1)
+# Spark's watermark starts in 1970 and drops all before it. Event time runs this far ahead, so the year 1 counts too.
+HEAD_START = timedelta(days=720_000)
 
 
 def interval(length: timedelta) -> str:
@@ -23,9 +25,9 @@ def interval(length: timedelta) -> str:
     return f"{length // MICROSECOND} microseconds"
 
 
-def with_event_time(rows: DataFrame, ts: str, lateness: timedelta | None) -> DataFrame:
-    """Drop rows without `ts` and add it as `EVENT_TIME`. Without a `lateness`, no row is ever too late."""
-    timed = rows.where(not_null(ts)).withColumn(EVENT_TIME, as_instant(ts))
+def with_event_time(rows: DataFrame, ts: str, lateness: timedelta | None, ahead: timedelta = HEAD_START) -> DataFrame:
+    """Drop rows without `ts` and add it, moved `ahead`, as `EVENT_TIME`. Without a `lateness`, none is too late."""
+    timed = rows.where(not_null(ts)).withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros(ts) + ahead // MICROSECOND))
     return timed if lateness is None else timed.withWatermark(EVENT_TIME, interval(lateness))
 
 
@@ -41,12 +43,16 @@ class Windows:
             raise ValueError("the slide must be positive and no longer than the window")
 
     def column(self) -> Column:
-        return F.window(EVENT_TIME, interval(self.length), interval(self.slide or self.length))
+        slide = self.slide or self.length
+        return F.window(EVENT_TIME, interval(self.length), interval(slide), interval(HEAD_START % slide))
 
 
 def unpack_window(rows: DataFrame, name: str = "window") -> DataFrame:
     """Replace a window struct by the leading zone-less columns NAME_start and NAME_end."""
-    bounds = [as_utc_clock(F.col(name)[bound]).alias(f"{name}_{bound}") for bound in ("start", "end")]
+    bounds = [
+        from_epoch_micros(F.unix_micros(F.col(name)[bound]) - HEAD_START // MICROSECOND).alias(f"{name}_{bound}")
+        for bound in ("start", "end")
+    ]
     return rows.select(*bounds, *(column for column in rows.columns if column != name))
 
 

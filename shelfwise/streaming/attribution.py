@@ -16,13 +16,20 @@ _PAIR = ["user_id", "doc_id"]
 
 
 def attribute_reviews(
-    reviews: DataFrame, views: DataFrame, within: timedelta, clock_tolerance: timedelta, folders: Folders
+    reviews: DataFrame,
+    views: DataFrame,
+    within: timedelta,
+    clock_tolerance: timedelta,
+    folders: Folders,
+    salts: int = 4,
 ) -> StreamJob:
     """Pair each review with its reader's views of the article at most `within` before it.
 
     A review without any appears once, with nulls. Rows whose `ts` is more than `clock_tolerance` from their
     arrival are discarded, which bounds how long the others have to be remembered. The results also list
     the reviews that are still waiting for a view.
+
+    The reviews of a busy pair, and so its matches, are spread over `salts` tasks, each with a copy of the views.
     """
     spark = reviews.sparkSession
     reviews, views = (_plausible(rows, clock_tolerance) for rows in (reviews, views))
@@ -32,10 +39,12 @@ def attribute_reviews(
     left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, slot.alias("slot"))
     this_and_next = F.explode(F.array(slot, slot + 1)).alias("slot")
     right = views.where(can_match).select("msg_id", *_PAIR, "ts", EVENT_TIME, this_and_next)
+    left = left.withColumn("salt", F.pmod(F.hash("review_id"), F.lit(salts)))
+    right = right.withColumn("salt", F.explode(F.lit(list(range(salts)))))
     right = right.toDF(*(f"view_{name}" for name in right.columns))
 
     reviewed, viewed = F.col(EVENT_TIME), F.col(f"view_{EVENT_TIME}")
-    same_key = [F.col(name) == F.col(f"view_{name}") for name in (*_PAIR, "slot")]
+    same_key = [F.col(name) == F.col(f"view_{name}") for name in (*_PAIR, "slot", "salt")]
     joined = left.join(right, [*same_key, reviewed >= viewed, reviewed <= viewed + F.lit(within)], "left").select(
         "review_id", F.col("view_msg_id").alias("msg_id"), *_PAIR, millis_between("view_ts", "ts").alias("lag_ms")
     )

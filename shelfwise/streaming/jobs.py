@@ -84,10 +84,15 @@ def read_state(spark: SparkSession, folders: Folders, **options: str) -> DataFra
 
 @dataclass(frozen=True)
 class BatchLog:
-    """One published folder per micro-batch. A batch that is replayed after a stop isn't written again."""
+    """One published folder per micro-batch. A batch that is replayed after a stop isn't written again.
+
+    Every `fan_in` appended batches are also merged into one table, every `fan_in` of those again, and so on. A
+    reader therefore opens a few folders for each such level, however long the job has run.
+    """
 
     spark: SparkSession
     location: str
+    fan_in: int = 32
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been committed."""
@@ -103,18 +108,21 @@ class BatchLog:
             # State is saved only if the batch is computed.
             rows.write.save(format="noop", mode="append")
             return
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         with self.commit(batch_id) as folder:
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows")
+        if (span := self._span(batch_id)) > 1:
+            parts = self._covering(first=batch_id + 1 - span)
+            snapshots.publish(self.spark.read.schema(rows.schema).parquet(*parts), self._merged(batch_id))
 
     def folders(self) -> Iterator[str]:
         """The folders of the committed batches, newest first."""
-        for name in reversed(filesystem.list_names(self.spark, self.location)):
-            if snapshots.is_published(self.spark, f"{self.location}/{name}"):
-                yield snapshots.current_version(self.spark, f"{self.location}/{name}")
+        for batch_id in filter(self.has, self._newest_first()):
+            yield snapshots.current_version(self.spark, self._location(batch_id))
 
     def read(self, schema: StructType | str, table: str = "rows") -> DataFrame:
         """A table's rows from all committed batches."""
-        return self.spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in self.folders()))
+        return self.spark.read.schema(schema).parquet(*self._covering(table=table))
 
     def read_last(self, schema: StructType | str, table: str = "rows") -> DataFrame:
         """A table's rows from the newest committed batch; empty before the first."""
@@ -123,3 +131,28 @@ class BatchLog:
 
     def _location(self, batch_id: int) -> str:
         return f"{self.location}/batch-{batch_id:010d}"
+
+    def _merged(self, last_batch: int) -> str:
+        return f"{self._location(last_batch)}/merged"
+
+    def _newest_first(self) -> list[int]:
+        names = filesystem.list_names(self.spark, self.location)
+        return [int(name.removeprefix("batch-")) for name in reversed(names) if name.startswith("batch-")]
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, ending with this one, are merged: the largest power of `fan_in` that ends here."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _covering(self, first: int = 0, table: str = "rows") -> Iterator[str]:
+        """The fewest tables that hold each batch from `first` on once. A merge that was cut short is passed over."""
+        batch_id = next(iter(self._newest_first()), -1)
+        while batch_id >= first:
+            span, location = self._span(batch_id), self._merged(batch_id)
+            if span == 1 or not snapshots.is_published(self.spark, location):
+                span, location = 1, self._location(batch_id)
+            if folder := next(snapshots.committed_versions(self.spark, location), None):
+                yield f"{folder}/{table}"
+            batch_id -= span

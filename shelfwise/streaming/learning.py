@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -112,6 +113,9 @@ def _absorb(
         # A step of less than a standard error per weight isn't worth another pass.
         if step @ (curvature + hessian) @ step < len(step):
             break
+    else:
+        if outcome.logistic:
+            warnings.warn(f"the model had not settled after {_MAX_NEWTON_STEPS} Newton steps", stacklevel=2)
     return weights, curvature + hessian
 
 

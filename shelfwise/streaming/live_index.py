@@ -114,7 +114,8 @@ class LiveIndex:
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         """Leave out late and repeated changes. Deletes are remembered too, so old text never comes back."""
         version = F.struct(*CHANGE_ORDER)
-        compared = self._versions().select("doc_id", version.alias("stored")).join(changes, "doc_id", "right")
+        earlier = self._read("versions", _VERSIONS_SCHEMA).join(changes.select("doc_id"), "doc_id", "left_semi")
+        compared = earlier.groupBy("doc_id").agg(F.max(version).alias("stored")).join(changes, "doc_id", "right")
         return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 
     def _with_unchanged(self, changed: InvertedIndex, versions: DataFrame) -> tuple[InvertedIndex, DataFrame]:

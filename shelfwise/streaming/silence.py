@@ -17,6 +17,8 @@ from shelfwise.streaming.aggregates import EVENT_TIME, IN_ORDER, with_event_time
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob, read_state
 
 _SECOND = timedelta(seconds=1)
+# Event times pass through pandas here, which ends in 2262, so they get a head start of just a century.
+_HEAD_START = timedelta(days=36_525)
 
 
 def alert_on_silence(events: DataFrame, key: str, limit: timedelta, folders: Folders) -> StreamJob:
@@ -37,13 +39,13 @@ def alert_on_silence(events: DataFrame, key: str, limit: timedelta, folders: Fol
             return
         seen = np.sort(np.concatenate([seen, *(batch["second"] for batch in arrivals)]))
         state.update((int(seen[-1]),))
-        state.setTimeoutTimestamp(int(seen[-1] + limit_seconds) * 1000)
+        state.setTimeoutTimestamp(int(seen[-1] + limit_seconds + _HEAD_START // _SECOND) * 1000)
         yield pd.DataFrame({key: group[0], "second": seen[:-1][np.diff(seen) > limit_seconds]})
 
     ticks = events.where(not_null(key)).select(key, time_slot("arrived_at", _SECOND).alias("second"))
     ticks = ticks.mapInPandas(lambda batches: (batch.drop_duplicates() for batch in batches), schema)
     alerts = (
-        with_event_time(ticks.withColumn("tick", slot_start("second", _SECOND)), "tick", IN_ORDER)
+        with_event_time(ticks.withColumn("tick", slot_start("second", _SECOND)), "tick", IN_ORDER, _HEAD_START)
         .dropDuplicates([key, EVENT_TIME])
         .groupBy(key)
         .applyInPandasWithState(watch, schema, "second bigint", "append", GroupStateTimeout.EventTimeTimeout)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfwise.functions.temporal import millis_between
+from shelfwise.functions.temporal import millis_between, time_slot
 from shelfwise.functions.text import words
+from shelfwise.operators.sessions import number_sessions
 from shelfwise.operators.topk import top_per_group
 from shelfwise.sources import snapshots
 from shelfwise.streaming.aggregates import (
@@ -76,31 +78,41 @@ def windowed_word_counts(
 def word_sessions(lines: DataFrame, gap: timedelta, folders: Folders, lateness: timedelta | None = None) -> StreamJob:
     """Group each word's occurrences by `ts` into sessions.
 
-    Without a `lateness`, any row can still join two sessions, so all of them are kept and published anew
-    after each batch. With one, each session is published once, when it is final, and then forgotten.
+    With a `lateness`, each session is published once, when it is final, and then forgotten. Without one, any row
+    can still join two sessions. The state is then each word's activity per slot of one gap, a batch publishes just
+    the slots that it touched, and neighbouring slots are joined into sessions when the results are read.
     """
-    spark = lines.sparkSession
+    spark, events = lines.sparkSession, _with_words(with_event_time(lines, "ts", lateness))
+    if lateness is None:
+        pieces = events.groupBy("word", time_slot("ts", gap).alias("slot")).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("count")
+        )
+        job = publish_updates(pieces, ["word", "slot"], folders)
+        return replace(job, results=lambda: _described(_joined_pieces(job.results(), gap)))
     log = BatchLog(spark, folders.output)
-    mode, read = ("complete", log.read_last) if lateness is None else ("append", log.read)
-    events = _with_words(with_event_time(lines, "ts", lateness))
     counted = events.groupBy("word", F.session_window(EVENT_TIME, interval(gap))).count()
-    sessions = unpack_window(counted.withColumnRenamed("session_window", "session"), "session").select(
-        "word",
-        "session_start",
-        "session_end",
-        millis_between("session_start", "session_end").alias("duration_ms"),
-        F.col("count").alias("n_events"),
-    )
+    sessions = _described(unpack_window(counted.withColumnRenamed("session_window", "session"), "session"))
     return StreamJob(
         spark,
         folders,
-        sessions.writeStream.outputMode(mode).foreachBatch(log.append),
-        results=lambda: read(sessions.schema),
+        sessions.writeStream.foreachBatch(log.append),
+        results=lambda: log.read(sessions.schema),
         # Each task merges its own rows first, so the most common word is shuffled as a few sessions.
         settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
     )
 
 
+def _joined_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    sessions = number_sessions(pieces, ["word"], "first_ts", "last_ts", gap).groupBy("word", "session_no")
+    end = (F.max("last_ts") + F.lit(gap)).alias("session_end")
+    return sessions.agg(F.min("first_ts").alias("session_start"), end, F.sum("count").alias("count"))
+
+
+def _described(sessions: DataFrame) -> DataFrame:
+    duration = millis_between("session_start", "session_end").alias("duration_ms")
+    return sessions.select("word", "session_start", "session_end", duration, F.col("count").alias("n_events"))
+
+
 def happiest_words(lines: DataFrame, lexicon: DataFrame, slot: timedelta, k: int, folders: Folders) -> StreamJob:
     """For each slot of arrival time, the `k` words with the highest occurrences times sentiment."""
     sentiments = lexicon.where(F.col("sentiment").isNotNull()).select("word", "sentiment")

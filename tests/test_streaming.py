@@ -253,3 +253,29 @@ def test_online_models_predict_held_out_points(spark, data_dir):
         )
     assert r_squared(models["linear"].actual, models["linear"].prediction) >= 0.7
     assert (models["logistic"].actual == models["logistic"].prediction).mean() >= 0.75
+
+
+def test_a_batch_publishes_only_the_session_pieces_that_it_touches(spark, folders):
+    many = [(second(30 * at), f"word{at}") for at in range(200)]
+    source = replay_of(spark, "ts timestamp_ntz, text string", many, [(second(3), "word0")])
+    sessions = run_replay(words.word_sessions(source.stream(), TEN_SECONDS, folders), source)
+    assert_rows(sessions.where("n_events > 1"), [("word0", second(0), second(13), 13_000, 2)])
+    assert_rows(BatchLog(spark, folders.output).read("batch_id bigint").groupBy("batch_id").count(), [(0, 200), (1, 1)])
+
+
+def test_rows_from_before_1970_are_counted_in_windows_of_any_length(spark, folders):
+    times = [datetime(1969, 12, 31, 23, 59, 45), datetime(1969, 12, 31, 23, 59, 59)]
+    source = replay_of(spark, "ts timestamp_ntz", [(times[0],)], [(times[1],)] * 2)
+    job = clicks.view_counts(source.stream(), Windows(timedelta(seconds=7)), TEN_SECONDS, folders)
+    expected = [(datetime(1969, 12, 31, 23, 59, 39), 1), (datetime(1969, 12, 31, 23, 59, 53), 2)]
+    assert_rows(run_replay(job, source).select("window_start", "views"), expected)
+
+
+def test_a_long_batch_log_is_read_from_a_few_merged_tables(spark, folders):
+    log = BatchLog(spark, folders.output, fan_in=2)
+    for batch_id in [*range(7), 3]:
+        log.append(small_table(spark, [(batch_id,)], "n int"), batch_id)
+    rows = log.read("n int")
+    assert_rows(rows, [(n,) for n in range(7)])
+    assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == 3
+    assert_rows(log.read_last("n int"), [(6,)])
