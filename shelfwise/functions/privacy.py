@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import ColumnOrName, as_column
 
+_REDACTION = "spark.sql.redaction.string.regex"
+# How plans print a binary literal of a key's length.
+_KEY_LITERAL = "(?:0x|X')[0-9A-F]{32,64}"
+
 
 def disguises(text: ColumnOrName) -> dict[str, Column]:
     """One-way forms of a text: its shape (X, x and n for letters and digits) and three checksums."""
@@ -17,13 +21,17 @@ def disguises(text: ColumnOrName) -> dict[str, Column]:
 def _key(key: bytes) -> Column:
     if len(key) not in (16, 24, 32):
         raise ValueError("an AES key has 16, 24 or 32 bytes")
+    settings = SparkSession.active().conf
+    patterns = settings.get(_REDACTION, None)
+    if _KEY_LITERAL not in (patterns or ""):
+        settings.set(_REDACTION, f"{patterns}|{_KEY_LITERAL}" if patterns else _KEY_LITERAL)
     return F.lit(key)
 
 
 def seal(text: ColumnOrName, key: bytes) -> Column:
     """AES-GCM with a fresh nonce per row, as one line of Base64: nonce, ciphertext and tag.
 
-    The key is a literal of the plan; set spark.sql.redaction.string.regex to keep it out of event logs.
+    The key is a literal of the plan, so the active session is set to hide such literals in plans and event logs.
     """
     encrypted = F.aes_encrypt(as_column(text), _key(key), F.lit("GCM"))
     return F.translate(F.base64(encrypted), "\r\n", "")

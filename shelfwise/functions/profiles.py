@@ -6,11 +6,14 @@ import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfwise.functions import ColumnOrName
+from shelfwise.functions import ColumnOrName, as_column
+from shelfwise.functions.arrays import bind
+from shelfwise.functions.text import cast_if_matches, fully_matches
 
 _PROFILE = pa.struct(
     {
@@ -21,19 +24,46 @@ _PROFILE = pa.struct(
         "points": pa.int64(),
     }
 )
+_NUMBER = "[0-9]{1,9}"
+_ELEMENTS = "_level string, bio array<string>, badge array<struct<_VALUE string, _points string>>"
+# Printable text that is not just blanks, with the predefined entities and without markup.
+_TEXT = r"(?![\s\p{Z}]+<)(?:[^<>&\p{C}]++|[\t\n]|&(?:amp|lt|gt|quot|apos);)*+"
+_USUAL_PROFILE = (
+    rf'<profile(?: level="\w*")?>(?:<bio>{_TEXT}</bio>|<badge(?: points="\w*")?>{_TEXT}</badge>)*+</profile>'
+)
 
 
 def parse_profile(xml: ColumnOrName) -> Column:
     """A struct of well_formed, level, bio, badges and points; all but the first are null for bad XML.
 
-    Spark's `xpath` functions stop the job at a malformed document, and `from_xml` neither checks the root
-    nor reads to the end, so a strict parser runs over Arrow batches instead.
+    Spark's `from_xml` neither checks the root nor reads to the end. It therefore extracts the profiles that a
+    pattern proves well-formed, which is their usual shape, and only the rest are handed to a strict parser.
     """
 
     def parse_batch(documents: pa.Array) -> pa.Array:
-        return pa.array([_read_profile(document) for document in documents.to_pylist()], _PROFILE)
+        given = documents.is_valid()
+        parsed = pa.array([_read_profile(document) for document in documents.filter(given).to_pylist()], _PROFILE)
+        return parsed.take(pc.if_else(given, pc.subtract(pc.cumulative_sum(given.cast(pa.int64())), 1), None))
+
+    xml = as_column(xml)
+    usual = F.coalesce(fully_matches(xml, _USUAL_PROFILE), F.lit(False))
+    unusual = F.arrow_udf(parse_batch, from_arrow_type(_PROFILE))(F.when(~usual, F.coalesce(xml, F.lit(""))))
+    return F.coalesce(unusual, bind(F.from_xml(xml, _ELEMENTS, {"ignoreSurroundingSpaces": "false"}), _from_elements))
+
+
+def _from_elements(profile: Column) -> Column:
+    def number(text: Column) -> Column:
+        return cast_if_matches(text, _NUMBER, "int")
 
-    return F.arrow_udf(parse_batch, from_arrow_type(_PROFILE))(xml)
+    badges = F.coalesce(profile["badge"], F.array())
+    points = F.aggregate(badges, F.lit(0).cast("bigint"), lambda n, badge: n + F.zeroifnull(number(badge["_points"])))
+    return F.struct(
+        F.lit(True).alias("well_formed"),
+        number(profile["_level"]).alias("level"),
+        F.nullif(F.get(profile["bio"], 0), F.lit("")).alias("bio"),
+        F.filter(badges["_VALUE"], lambda text: text != "").alias("badges"),
+        points.alias("points"),
+    )
 
 
 def _read_profile(document: str | None) -> dict:
@@ -54,4 +84,4 @@ def _read_profile(document: str | None) -> dict:
 
 
 def _small_number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch("[0-9]{1,9}", text) else None
+    return int(text) if text and re.fullmatch(_NUMBER, text) else None

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import random
 import time
+import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.workspace import materialize
+from shelfwise.session import small_table
 
 
 def totals_within(
@@ -17,64 +25,61 @@ def totals_within(
 ) -> DataFrame:
     """Estimate the count, sum and mean of `value`: (measure, estimate, low, high, share_read).
 
-    `scanned` is a filtered scan of files. They are read in random order, in waves sized to the time left,
-    which makes those read a cluster sample of the table. The first wave, a file per core, always runs.
-    Once every file is read, the bounds close on the exact totals.
+    `scanned` is a filtered scan. Its splits are read in random order, in waves sized to the time left, which makes
+    those read a cluster sample of the table. The first wave, a split per core, always runs to its end; a later one
+    that overruns is cancelled and left out. Once every split is read, the bounds close on the exact totals.
     """
-    deadline = time.monotonic() + seconds
-    files = sorted(scanned.inputFiles())
-    random.Random(seed).shuffle(files)
-    wave_size = max(2, scanned.sparkSession.sparkContext.defaultParallelism)
-    n_read, per_file = 0, None
-    while wave_size:
+    spark, deadline = scanned.sparkSession, time.monotonic() + seconds
+    # Only an RDD can run chosen partitions. Each of these yields two numbers.
+    splits = scanned.select(F.col(value).cast("double")).mapInArrow(_split_totals, "count bigint, sum double").rdd
+    order = random.Random(seed).sample(range(splits.getNumPartitions()), splits.getNumPartitions())
+    seen, wave = [], order[: max(2, spark.sparkContext.defaultParallelism)]
+    while wave:
         started = time.monotonic()
-        wave = files[n_read : n_read + wave_size]
-        totals = materialize(_file_totals(scanned, value, wave), "file-totals")
-        per_file = totals if per_file is None else per_file.union(totals)
-        n_read += len(wave)
-        affordable = int(len(wave) * (deadline - time.monotonic()) / (time.monotonic() - started))
-        wave_size = max(0, min(affordable, len(files) - n_read))
-    return _extrapolate(per_file, max(n_read, 1), max(len(files), 1), confidence)
-
-
-def _file_totals(scanned: DataFrame, value: str, files: list[str]) -> DataFrame:
-    """The count and sum in each of the given files. Spark skips all other files unopened."""
-    path = F.col("_metadata.file_path")
-    # A location without a host is listed as scheme:///path but reported as scheme:/path.
-    chosen = scanned.where(path.isin([name.replace(":///", ":/", 1) for name in files]))
-    return chosen.groupBy(path).agg(
-        F.count(value).cast("double").alias("count"), F.zeroifnull(F.sum(value)).cast("double").alias("sum")
-    )
-
-
-def _extrapolate(per_file: DataFrame, n_read: int, n_files: int, confidence: float) -> DataFrame:
-    """Normal bounds for a sample of files without replacement; a file without rows counts as zeros."""
+        seen += _read_splits(spark, splits, wave, deadline - started if seen else None)
+        affordable = len(wave) * (deadline - time.monotonic()) / (time.monotonic() - started)
+        wave = order[len(seen) : len(seen) + max(0, min(int(affordable), 4 * len(wave)))]
+    share_read = len(seen) / len(order) if order else 1.0
+    rows = _extrapolate(np.array(seen or [(0, 0)], np.float64), share_read, confidence)
+    return small_table(spark, rows, "measure string, estimate double, low double, high double, share_read double")
+
+
+def _split_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count, total = 0, 0.0
+    for batch in batches:
+        count, total = count + pc.count(batch[0]).as_py(), total + pc.sum(batch[0], min_count=0).as_py()
+    yield pa.record_batch({"count": [count], "sum": [total]})
+
+
+def _read_splits(spark: SparkSession, splits: RDD, wave: list[int], seconds: float | None) -> list[tuple]:
+    """The totals of a wave's splits, or none of them if time runs out, as the quick ones are no fair sample."""
+    context, tag = spark.sparkContext, f"wave-{uuid.uuid4().hex}"
+
+    def read() -> list[tuple]:
+        context.addJobTag(tag)
+        return context.runJob(splits, lambda rows: map(tuple, rows), wave)
+
+    with ThreadPoolExecutor(1) as pool:
+        reading = pool.submit(inheritable_thread_target(spark)(read))
+        if wait([reading], seconds).done:
+            return reading.result()
+        while not wait([reading], 0.05).done:
+            context.cancelJobsWithTag(tag)
+        return []
+
+
+def _extrapolate(totals: np.ndarray, share_read: float, confidence: float) -> list[tuple]:
+    """Normal bounds for a sample of splits without replacement; the mean is a ratio estimate."""
+    counts, sums = totals.T
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    count, total = F.sum("count"), F.sum("sum")
-    mean = F.try_divide(total, count)
-
-    def products(a: str, b: str) -> Column:
-        return F.sum(F.col(a) * F.col(b))
-
-    def bounds(measure: str, estimate: Column, squared_deviations: Column, scale: Column) -> Column:
-        variance = F.greatest(squared_deviations, F.lit(0.0)) / max(n_read - 1, 1)
-        margin = z * scale * F.sqrt((1 - n_read / n_files) * variance / n_read)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            estimate.alias("estimate"),
-            (estimate - margin).alias("low"),
-            (estimate + margin).alias("high"),
-            F.lit(n_read / n_files).alias("share_read"),
-        )
-
-    def scaled_up(measure: str, seen: Column) -> Column:
-        deviations = products(measure, measure) - seen * seen / n_read
-        return bounds(measure, F.zeroifnull(seen) * (n_files / n_read), deviations, F.lit(n_files))
-
-    residuals = products("sum", "sum") - 2 * mean * products("sum", "count") + mean**2 * products("count", "count")
-    measures = F.array(
-        scaled_up("count", count),
-        scaled_up("sum", total),
-        bounds("mean", mean, residuals, F.try_divide(F.lit(n_read), count)),
-    )
-    return per_file.agg(measures.alias("measures")).select(F.inline("measures"))
+
+    def bounds(measure: str, estimate: float, contributions: np.ndarray) -> tuple:
+        variance = len(totals) * contributions.var(ddof=1) * (1 - share_read) if share_read < 1 else 0.0
+        margin = z * math.sqrt(variance)
+        return measure, estimate, estimate - margin, estimate + margin, share_read
+
+    rows = [bounds(name, seen.sum() / share_read, seen / share_read) for name, seen in (("count", counts), ("sum", sums))]
+    if not counts.any():
+        return [*rows, ("mean", None, None, None, share_read)]
+    mean = sums.sum() / counts.sum()
+    return [*rows, bounds("mean", mean, (sums - mean * counts) / counts.sum())]
