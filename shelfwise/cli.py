@@ -6,6 +6,7 @@ import argparse
 import ast
 import inspect
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ from shelfwise.sources import snapshots
 from shelfwise.streaming.feeds import LiveFeed
 from shelfwise.streaming.jobs import Folders
 from shelfwise.streaming.words import count_words
+from shelfwise.warehouse.scripts import run_script
+from shelfwise.workspace import job_scope
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -37,12 +40,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return
     spark = build_session(master=options.master, cores=options.cores, memory_mb=options.memory_mb)
-    result = options.command(spark, options)
-    if options.save:
-        snapshots.publish(result, options.save)
-        print(f"{snapshots.current_version(spark, options.save)}/rows")
-    else:
-        result.show(options.rows, truncate=60)
+    with job_scope(spark):
+        result = options.command(spark, options)
+        if options.save:
+            snapshots.publish(result, options.save)
+            print(f"{snapshots.current_version(spark, options.save)}/rows")
+        else:
+            result.show(options.rows, truncate=60)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -56,6 +60,13 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return find_queries()[options.query](spark, options.tables, feed, **dict(options.set))
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a file of SQL statements over Parquet tables, and publish the last one's rows."""
+    script = Path(options.script).read_text(encoding="utf-8")
+    tables = dict(table.split("=", 1) for table in options.table)
+    return run_script(spark, script, tables, options.output, dict(options.set), options.share_tables)
+
+
 def _search_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Index the articles, rank all queries and report retrieval quality."""
     return search_job_end_to_end(spark, options.tables, options.output)
@@ -149,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     add_named("run", _run, "", "tables")
     follow = add_named("follow", _follow, "stream_", "tables", "checkpoint", "output")
     follow.add_argument("--every", help=interval_help)
+    sql = add("sql", _sql, "script", "output")
+    sql.add_argument("--table", action="append", default=[], help="a view of Parquet files, as NAME=PATH")
+    sql.add_argument("--set", type=_setting, action="append", default=[], help="a value for :NAME, as NAME=VALUE")
+    sql.add_argument("--share-tables", action="store_true", help="also offer the views as global_temp.NAME")
     add("search-job", _search_job, "tables", "output")
     add("search", _search, "index", "text")
     add("combine-timings", _combine_timings, "folder")

@@ -50,3 +50,14 @@ def weighted_geometric_mean(value: ColumnOrName, weight: ColumnOrName) -> Column
     """Aggregate of positive values. Summing logarithms keeps it finite and lets tasks pre-aggregate."""
     mean = F.exp(F.try_divide(F.sum(as_column(weight) * F.log(value)), F.sum(weight)))
     return F.least(F.greatest(mean, F.min(value)), F.max(value))
+
+
+def exact_sum(value: ColumnOrName) -> Column:
+    """The sum of 64-bit integers as a decimal. Unlike `try_sum`, it is not spoilt by a subtotal that overflows."""
+    return F.sum(as_column(value).cast("decimal(28,0)"))
+
+
+def sum_of_squares_or_null(value: ColumnOrName) -> Column:
+    """The exact sum of the squares of 64-bit integers, or null if it doesn't fit 64 bits."""
+    square = F.try_multiply(value, value)
+    return F.when(F.count(square) == F.count(value), exact_sum(square).try_cast("bigint"))

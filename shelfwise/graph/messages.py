@@ -34,15 +34,18 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency(edges: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Adjacency]:
+def adjacency(
+    edges: DataFrame, lanes: Sequence[str] = (), weigh: Callable[[DataFrame, HotKeys], DataFrame] | None = None
+) -> Iterator[Adjacency]:
     """Cache the edges by source and `lanes` for the length of the block, cutting hubs into pieces.
 
     The cache is built from a written table, so the part that a lost executor held is quickly restored.
+    `weigh` may derive the cached edges from the written ones and their hubs.
     """
     stored = materialize(edges, "edges")
     hubs = HotKeys.find(stored, ["src"])
     keys = ["src", *lanes, SALT]
-    spread = hubs.scatter(stored, ["src"]).repartition(partitions_for(stored), *keys)
+    spread = hubs.scatter(weigh(stored, hubs) if weigh else stored, ["src"]).repartition(partitions_for(stored), *keys)
     cached = spread.sortWithinPartitions(*keys).persist()
     try:
         yield Adjacency(cached, hubs)

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.graph.edges import vertices as vertices_of
 from shelfwise.graph.messages import STEPS_PER_SAVE, adjacency, repeat
-from shelfwise.operators.skew import salted_join
+from shelfwise.operators.skew import HotKeys
 from shelfwise.workspace import LoopState, materialize
 
 DAMPING = 0.85
 
 
-def _shares(links: DataFrame) -> DataFrame:
+def _shares(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """(src, dst, share): the part of its rank that a vertex sends along each of its (src, dst, copies) links."""
-    links = materialize(links, "links")
     totals = links.groupBy("src").agg(F.sum("copies").alias("total"))
-    return salted_join(links, totals, ["src"]).select("src", "dst", (F.col("copies") / F.col("total")).alias("share"))
+    return hubs.join(links, totals, ["src"]).select("src", "dst", (F.col("copies") / F.col("total")).alias("share"))
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst", F.lit(1).alias("copies")).distinct()
 
 
 def rank_links(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -25,11 +31,34 @@ def rank_links(edges: DataFrame, iterations: int = 10) -> DataFrame:
     A vertex that receives nothing in an iteration drops out, and ranks are not normalised.
     """
     rank = 1 - DAMPING + DAMPING * F.sum(F.col("rank") * F.col("share"))
-    with adjacency(_shares(edges.select("src", "dst", F.lit(1).alias("copies")).distinct())) as graph:
+    with adjacency(_distinct_links(edges), weigh=_shares) as graph:
         start = graph.edges.select(F.col("src").alias("vertex"), F.lit(1.0).alias("rank")).distinct()
         return repeat(lambda ranks: graph.send(ranks).groupBy("vertex").agg(rank.alias("rank")), start, iterations)
 
 
+def personalized_ranks(edges: DataFrame, sources: Sequence[int], iterations: int = 10) -> DataFrame:
+    """(source, vertex, rank) for every vertex, as seen from each source that is one; a source's ranks add up to 1.
+
+    All sources advance together over one layout of the links, and only vertices that a source has reached have rows.
+    """
+    vertex = F.col("vertex")
+    with adjacency(_distinct_links(edges), weigh=_shares) as graph:
+        everyone = materialize(vertices_of(graph.edges), "vertices")
+        start = everyone.where(vertex.isin(*sources)).select(vertex.alias("source"), "vertex", F.lit(1.0).alias("value"))
+        start = materialize(start, "sources")
+
+        def step(values: DataFrame) -> DataFrame:
+            sent = graph.send(values).select("source", "vertex", DAMPING * F.col("value") * F.col("share"))
+            restarts = start.withColumn("value", F.lit(1 - DAMPING))
+            return restarts.union(sent).groupBy("source", "vertex").agg(F.sum("value").alias("value"))
+
+        values = repeat(step, start, iterations)
+    totals = values.groupBy("source").agg(F.sum("value").alias("total")).agg(F.collect_list(F.struct("*"))).scalar()
+    pairs = everyone.withColumn("totals", totals).select("vertex", F.inline("totals"))
+    ranked = pairs.join(values, ["source", "vertex"], "left")
+    return ranked.select("source", "vertex", (F.zeroifnull("value") / F.col("total")).alias("rank"))
+
+
 def converged_ranks(vertices: DataFrame, links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """(vertex, rank) for all `vertices`, within a relative `tolerance`, scaled to a mean rank of 1.
 
@@ -38,7 +67,7 @@ def converged_ranks(vertices: DataFrame, links: DataFrame, tolerance: float = 0.
     """
     unranked = materialize(vertices.select("vertex", F.lit(0.0).alias("received")), "vertices")
     state = LoopState(links.sparkSession, "ranks")
-    with adjacency(_shares(links)) as graph:
+    with adjacency(links, weigh=_shares) as graph:
 
         def advance(ranks: DataFrame, steps: int) -> DataFrame:
             for _ in range(steps):

@@ -24,6 +24,13 @@ def graph_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     return pagerank.rank_links(read_follows(spark, data_dir), iterations)
 
 
+def graph_personalized_pagerank(
+    spark: SparkSession, data_dir: str, sources: Sequence[int] = (1, 4, 42), iterations: int = 10
+) -> DataFrame:
+    """PageRank of the follower graph as seen from each of the given vertices."""
+    return pagerank.personalized_ranks(read_follows(spark, data_dir), sources, iterations)
+
+
 def graph_top_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged PageRank among the readers who have a handle and a full name, marking the top five."""
     follows = materialize(merge_repeats(read_follows(spark, data_dir)), "follows")

@@ -12,6 +12,7 @@ from shelfwise.functions.numeric import is_measurement
 from shelfwise.operators.asof import Match, asof_join
 from shelfwise.operators.compare import is_among, reconcile, set_algebra, with_match_count
 from shelfwise.operators.intervals import activity_after, count_overlaps
+from shelfwise.operators.sequencing import first_come_first_served, latest_before
 from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import latest_per_key
 from shelfwise.sources.tables import read_table
@@ -131,3 +132,22 @@ def null_aware_membership(spark: SparkSession, data_dir: str) -> DataFrame:
         is_among(F.col("n_invited"), readers, "invited_by").alias("is_inviter"),
         (~is_among(F.col("n_followers"), follows, "dst")).alias("never_followed"),
     )
+
+
+def reviews_before_change(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The `k` latest reviews of an article before each of its changes; a change without any has rank 0."""
+    changes = read_table(spark, data_dir, "article_changes").select("change_id", "doc_id", "changed_at").distinct()
+    review = F.struct("review_id", "rating").alias("found")
+    history = read_table(spark, data_dir, "reviews").select(F.col("review_id").alias("id"), "doc_id", "ts", review)
+    found = latest_before(changes.toDF("id", "doc_id", "ts"), history, "doc_id", k)
+    return found.select(F.col("id").alias("change_id"), "doc_id", "rank", "found.*")
+
+
+def one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each review with its reader's earliest unclaimed view of the article, and list what stays unpaired."""
+    reviews, views = (
+        read_table(spark, data_dir, name).select(F.col(key).alias("id"), *_PAIR, "ts").where(not_null(*_PAIR, "ts"))
+        for name, key in (("reviews", "review_id"), ("page_views", "msg_id"))
+    )
+    side = F.when(F.isnull("msg_id"), "review_only").when(F.isnull("review_id"), "view_only").otherwise("both")
+    return first_come_first_served(reviews, views, _PAIR).toDF(*_PAIR, "review_id", "msg_id").withColumn("side", side)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import is_finite, is_positive, weighted_geometric_mean
+from shelfwise.functions.numeric import (
+    exact_sum,
+    is_finite,
+    is_positive,
+    sum_of_squares_or_null,
+    weighted_geometric_mean,
+)
 from shelfwise.operators.profiling import describe_relationship, profile_columns
 from shelfwise.operators.reshape import to_long
 from shelfwise.sources.tables import read_table
@@ -80,3 +86,20 @@ def _quotient_to_four_places(dividend: Column, divisor: Column) -> Column:
     """
     remainder = dividend % (divisor * F.lit("0.00001").cast("decimal(5,5)"))
     return F.round((dividend - remainder) / divisor, 4).cast("decimal(28,4)")
+
+
+def overflow_safe_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact totals in cents per supplier and line status, null where they overflow, and the discounts' product."""
+    price, quantity, discount = F.col("l_extendedprice"), F.col("l_quantity"), F.col("l_discount")
+    amount = F.when((F.abs(price) < 1e8) & (F.abs(quantity) < 1e8), F.round(price * quantity * 100).cast("bigint"))
+    total, squares = exact_sum("amount").try_cast("bigint"), sum_of_squares_or_null("amount")
+    product = F.product(F.when(discount.between(0, 1), 1 - discount))
+    lines = read_table(spark, data_dir, "lineitem").withColumn("amount", amount)
+    return lines.groupBy("l_suppkey", "l_linestatus").agg(
+        F.count("amount").alias("n_amounts"),
+        total.alias("total"),
+        squares.alias("total_squares"),
+        ((F.count("amount") > 0) & (total.isNull() | squares.isNull())).alias("overflowed"),
+        F.try_divide(exact_sum("amount").cast("double"), F.count("amount")).alias("mean_amount"),
+        F.when(product < 1e-300, 0.0).otherwise(product).alias("discount_product"),
+    )

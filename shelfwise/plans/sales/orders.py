@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
@@ -164,3 +164,30 @@ def split_orders_without_returns(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy(F.year("o_orderdate").alias("order_year"))
         .agg(F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue"))
     )
+
+
+def returned_then_rebought(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """The parts that customers returned and bought again within `months` further calendar months.
+
+    Lines are totalled per customer, part and day, and a day looks only at the nearest day of the other kind.
+    """
+    star, day = Star(spark, data_dir), F.col("day")
+    orders = star.orders().where(not_null("o_custkey", "o_orderdate"))
+    lines = star.lines().where(not_null("l_partkey") & F.col("l_returnflag").isin("R", "A", "N"))
+    days = (
+        star.join_lines(lines, l_orderkey=orders)
+        .withColumns({"day": F.col("o_orderdate").cast("date"), "is_return": F.col("l_returnflag") == "R"})
+        .groupBy("o_custkey", "l_partkey", "day", "is_return")
+        .agg(F.count("*").alias("lines"), F.sum("l_extendedprice").alias("value"))
+    )
+    # On one day purchases come first, so that they follow no return of that day.
+    history, is_return = Window.partitionBy("o_custkey", "l_partkey"), F.col("is_return")
+    last_return = F.max(F.when(is_return, day)).over(history.orderBy("day", "is_return"))
+    next_purchase = F.min(F.when(~is_return, day)).over(history.orderBy(F.desc("day"), F.desc("is_return")))
+    paired = days.withColumn("paired", next_purchase <= F.last_day(F.add_months(last_return, months))).where("paired")
+    totals = (
+        F.sum(F.when(side, F.col(measure))).alias(f"{name}_{measure}")
+        for measure in ("lines", "value")
+        for name, side in (("returned", is_return), ("rebought", ~is_return))
+    )
+    return paired.groupBy("l_partkey").agg(F.count_distinct("o_custkey").alias("customers"), *totals)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
-from shelfwise.functions.numeric import is_finite, is_measurement
+from shelfwise.functions.numeric import floor_quotient, is_finite, is_measurement
+from shelfwise.functions.temporal import slot_start, time_slot
 from shelfwise.operators import quantiles
 from shelfwise.operators.reshape import crosstab
 from shelfwise.operators.sketches import count_bitmaps, distinct_bitmaps
@@ -121,3 +123,34 @@ def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_dwell",
         F.last("mean_dwell", ignorenulls=True).over(hours_so_far).alias("filled_dwell"),
     )
+
+
+def trending_articles(
+    spark: SparkSession, data_dir: str, window_minutes: int = 60, slide_minutes: int = 15, k: int = 10
+) -> DataFrame:
+    """The `k` articles with the most distinct readers in every sliding window of the stored views.
+
+    Views are first counted per reader in the panes that windows are made of, and only those counts are repeated.
+    """
+    if not 0 < slide_minutes <= window_minutes:
+        raise ValueError("the slide must be positive and no longer than the window")
+    pane_minutes = math.gcd(window_minutes, slide_minutes)
+    views = read_table(spark, data_dir, "page_views").where(not_null("ts", "doc_id"))
+    minute = (time_slot("ts", timedelta(minutes=pane_minutes)) * pane_minutes).alias("minute")
+    first, last = (floor_quotient(F.col("minute") - back, slide_minutes) for back in (window_minutes, 0))
+    articles = (
+        views.groupBy(minute, "doc_id", "user_id")
+        .count()
+        .withColumn("window", F.explode(F.sequence(first + 1, last)))
+        .groupBy("window", "doc_id")
+        .agg(F.count_distinct("user_id").alias("n_readers"), F.sum("count").alias("views"))
+    )
+    start = slot_start("window", timedelta(minutes=slide_minutes))
+    return top_per_group(articles, ["window"], [F.desc("n_readers"), "doc_id"], k).select(
+        start.alias("window_start"),
+        (start + F.lit(timedelta(minutes=window_minutes))).alias("window_end"),
+        "rank",
+        "doc_id",
+        "n_readers",
+        "views",
+    )

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
 from shelfwise.session import use_all_cores
-from shelfwise.sources import codecs, formats, whole_files
+from shelfwise.sources import codecs, csv_lines, filesystem, formats, json_schema, whole_files
 from shelfwise.sources.json_records import parse_records
 from shelfwise.sources.sparse_text import read_sparse_text, write_sparse_text
 from shelfwise.sources.tables import N_FEATURES, SCHEMAS, read_complete_points, read_table
 from shelfwise.sources.topic import Topic
-from shelfwise.workspace import new_folder, publishing, store
+from shelfwise.workspace import materialize, new_folder, publishing, store
 
 PROPS_SCHEMA = "device string, scroll int, screen struct<w int, h int>, tags array<string>"
+TIMING_SCHEMA = "configuration string, operation string, seconds double"
 REVIEW_RECORD = (
     codecs.Field("review_id", "bigint", nullable=False),
     codecs.Field("rating", "int"),
@@ -115,10 +116,40 @@ def binary_record_codec(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def topic_offset_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the page views to a topic keyed by reader, and replay it from the end of its first day."""
+def topic_offset_replay(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str | None = None
+) -> DataFrame:
+    """Publish the page views to a topic keyed by reader, and replay it from the end of its first day.
+
+    A retry with the same `load_id`, by default one for the same input files, publishes nothing again.
+    """
     views = read_table(spark, data_dir, "page_views")
     topic = Topic(spark, output or new_folder(spark, "topics"), "views", partitions=8)
-    topic.append(views.select("user_id", "url", "arrived_at", "msg_id").toDF("key", "value", "sent_at", "message_id"))
+    messages = views.select("user_id", "url", "arrived_at", "msg_id").toDF("key", "value", "sent_at", "message_id")
+    topic.append(messages, load_id or "\n".join(sorted(views.inputFiles())))
     first_arrival = views.agg(F.min("arrived_at")).first()[0]
     return topic.read(start=first_arrival + timedelta(days=1) if first_arrival else "latest")
+
+
+def csv_line_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, schema: str = TIMING_SCHEMA, on_bad: str = "keep"
+) -> DataFrame:
+    """Parse the timing logs' lines as CSV, store the good ones as a typed table and quarantine the bad ones.
+
+    `on_bad` says whether those are also kept in the result, dropped from it, or fail the job before it publishes.
+    """
+    parsed = csv_lines.parse_lines(read_table(spark, data_dir, "run_logs"), "line", schema).drop("line")
+    parsed, state = materialize(parsed, "csv-lines"), F.col("state")
+    result = csv_lines.handle_bad_lines(parsed, on_bad)
+    with publishing(spark, output, "csv-lines") as folder:
+        store(parsed.where(state.isin(*csv_lines.BAD_STATES)), folder, "quarantine")
+        store(parsed.where(state == "ok").drop("state", "corrupt_text"), folder, "rows")
+    return result
+
+
+def json_schema_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every path and kind of value in the page views' JSON properties; the merged schema goes to schema.json."""
+    paths = json_schema.discover_paths(use_all_cores(read_table(spark, data_dir, "page_views").select("props")), "props")
+    with publishing(spark, output, "json-schema") as folder:
+        filesystem.write_text(spark, f"{folder}/schema.json", json_schema.merged_schema(paths).json())
+    return paths

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
+from shelfwise.functions.numeric import is_measurement
+from shelfwise.functions.temporal import moment
 from shelfwise.functions.text import cast_if_matches
 from shelfwise.operators.ordered import leading
 from shelfwise.operators.skew import salted_join
-from shelfwise.session import shuffle_partitions
+from shelfwise.operators.topk import top_per_group
+from shelfwise.session import shuffle_partitions, sibling_session
 from shelfwise.sources import snapshots
 from shelfwise.sources.tables import read_table
 from shelfwise.warehouse import changes, layouts
+from shelfwise.warehouse.audit import load_audited
 from shelfwise.warehouse.catalog import Namespace, adopt_files, gather_statistics
 from shelfwise.warehouse.constraints import TargetColumn, load_checked
 from shelfwise.warehouse.daily import DailyTable
+from shelfwise.warehouse.partitions import PartitionedTable
+from shelfwise.warehouse.scripts import run_script
 from shelfwise.workspace import materialize, new_folder
 
 ACCOUNT_COLUMNS = (
@@ -29,6 +35,21 @@ ACCOUNT_COLUMNS = (
     TargetColumn("credit", "decimal(10,2)", "Account balance", default="0.00"),
 )
 LATE_AFTER = timedelta(minutes=10)
+# Totalling each reader's reviews of an article first leaves a busy reader or article few rows to join.
+RATING_REPORT_SCRIPT = """
+SET spark.sql.adaptive.forceOptimizeSkewedJoin = true;
+
+CREATE TEMPORARY VIEW known_reviews AS
+WITH pairs AS (
+    SELECT user_id, doc_id, count(*) AS n_reviews, sum(rating) AS points
+    FROM IDENTIFIER(:review_files) WHERE rating BETWEEN :low AND :high GROUP BY ALL
+)
+SELECT pairs.*, country, category FROM pairs JOIN readers USING (user_id) JOIN articles USING (doc_id);
+
+SELECT country, category, sum(n_reviews) AS n_reviews, count(DISTINCT user_id) AS n_readers,
+    sum(points) / sum(n_reviews) AS mean_rating
+FROM known_reviews GROUP BY country, category;
+"""
 
 
 def global_sort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -195,3 +216,67 @@ def catalog_table_statistics(spark: SparkSession, data_dir: str, database: str |
     snapshots.publish(totals, namespace.folder("finished_totals"))
     snapshots.publish(namespace.describe(), namespace.folder("objects"))
     return gather_statistics(spark, table, [name for name in orders.columns if name != "o_orderdate"])
+
+
+def sql_script_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, low: int = 1, high: int = 5
+) -> DataFrame:
+    """The ratings from `low` to `high` by reader's country and article's category, as reported by a SQL script."""
+    tables = {name: f"{data_dir}/{name}.parquet" for name in ("readers", "articles")}
+    files = f"parquet.`{data_dir.replace('`', '``')}/reviews.parquet`"
+    parameters = {"review_files": files, "low": low, "high": high}
+    return run_script(spark, RATING_REPORT_SCRIPT, tables, output or new_folder(spark, "report"), parameters)
+
+
+def conditional_overwrite(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: str = "2024-03-09 12:00:00",
+    end: str = "2024-03-10 12:00:00",
+) -> DataFrame:
+    """Store the page views, then replace those from `start` up to `end` by the first delivery of each."""
+    output, views = output or new_folder(spark, "views"), read_table(spark, data_dir, "page_views")
+    snapshots.publish(views.withColumn("load_no", F.lit(1)), output)
+    in_period = (F.col("ts") >= moment(start)) & (F.col("ts") < moment(end))
+    corrected = top_per_group(views.where(in_period), ["view_id"], ["msg_id"], 1).drop("rank")
+    stored = changes.overwrite_where(output, in_period, corrected.withColumn("load_no", F.lit(2)))
+    return stored.select("msg_id", "view_id", "ts", "user_id", "doc_id", "load_no")
+
+
+def audited_table_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the page views that have a time, and report counts and quality figures from that same pass."""
+    accepted, dwell = not_null("ts"), F.col("dwell")
+    figures = {
+        "rows_read": F.count("*"),
+        "rows_rejected": F.count_if(~accepted),
+        "rows_written": F.count_if(accepted),
+        "anonymous_rows": F.count_if(accepted & F.col("user_id").isNull()),
+        "bad_dwell_rows": F.count_if(accepted & dwell.isNotNull() & ~is_measurement(dwell)),
+        "dwell_total": F.sum(F.when(accepted & is_measurement(dwell), dwell)),
+        "first_ts": F.min("ts"),
+        "last_ts": F.max("ts"),
+    }
+    output = output or new_folder(spark, "views")
+    # A session that has observed a query can no longer ship MLlib classifiers, so the caller's is left out of it.
+    load_audited(read_table(sibling_session(spark), data_dir, "page_views"), accepted, figures, output)
+    return spark.read.parquet(f"{snapshots.current_version(spark, output)}/audit")
+
+
+def partition_upkeep(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Keep reviews by tier and day: adopt the last day's folder, archive the first day and empty the second."""
+    table, keys = PartitionedTable(spark, Namespace.open(spark, database).table("tiered_reviews")), ["tier", "day"]
+    reviews = read_table(spark, data_dir, "reviews")
+    reviews = reviews.withColumns({"tier": F.lit("live"), "day": F.col("arrived_at").cast("date")})
+    days = reviews.agg(F.sort_array(F.collect_set("day"))).first()[0]
+    delivered = F.col("day").isin(days[-1:])
+    reviews.where(~delivered).write.saveAsTable(table.name, "parquet", mode="overwrite", partitionBy=keys)
+    if days:
+        reviews.where(delivered).drop(*keys).write.parquet(f"{table.location()}/tier=live/day={days[-1]}")
+        table.discover()
+        table.rename({"tier": "live", "day": days[0]}, {"tier": "archive", "day": days[0]})
+    if len(days) > 1:
+        table.empty({"tier": "live", "day": days[1]})
+    figures = F.count("*").alias("n_rows"), F.min("review_id").alias("first_review"), F.max("review_id").alias("last_review")
+    contents = spark.table(table.name).groupBy(*keys).agg(*figures)
+    return table.partitions().join(contents, keys, "left").fillna(0, ["n_rows"])

@@ -23,6 +23,9 @@ DELICATE_WHEN_EMPTY = (
     "multilabel_metrics",
     "regression_metrics",
     "partition_overwrite",
+    "partition_upkeep",
+    "audited_table_load",
+    "conditional_overwrite",
     "topic_offset_replay",
     "stream_word_count_seeded",
     "stream_page_counts",
@@ -31,7 +34,9 @@ DELICATE_WHEN_EMPTY = (
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, awkward_dir, without_broadcast, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, expected_sql(name))
+    result = QUERIES[name](spark, awkward_dir).toArrow()
+    assert len(result), "two empty results would agree whatever the query does"
+    assert_matches_sql(result, awkward_dir, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", DELICATE_WHEN_EMPTY)

@@ -192,18 +192,23 @@ def test_recommendations_are_the_best_scores_of_the_saved_factors(spark, data_di
     np.testing.assert_allclose(readers.score, -np.sort(-scores.T)[:, :10].ravel())
 
 
-@pytest.mark.parametrize(("n_candidates", "per_pass"), [(60, 25), (4, 2)])
-def test_best_matches_are_exact_over_several_passes(spark, n_candidates, per_pass):
+@pytest.mark.parametrize(("n_candidates", "per_block"), [(60, 25), (4, 2)])
+def test_best_matches_are_exact_over_several_blocks(spark, n_candidates, per_block):
     random = np.random.default_rng(0)
     seekers, candidates = random.normal(size=(30, 3)), random.normal(size=(n_candidates, 3))
     found = best_matches(
         small_table(spark, enumerate(seekers.tolist()), "seeker bigint, factors array<double>"),
         small_table(spark, enumerate(candidates.tolist(), start=2**60), "candidate bigint, factors array<double>"),
         k=5,
-        per_pass=per_pass,
+        per_block=per_block,
     )
     best = np.argsort(-seekers @ candidates.T)[:, :5]
-    assert_rows(found, [(seeker, 2**60 + int(candidate)) for seeker, row in enumerate(best) for candidate in row])
+    expected = [
+        (seeker, 2**60 + int(candidate), float(seekers[seeker] @ candidates[candidate]), rank)
+        for seeker, row in enumerate(best)
+        for rank, candidate in enumerate(row, start=1)
+    ]
+    assert_rows(found, expected)
 
 
 def test_rating_prediction_beats_the_mean(spark, data_dir):
