@@ -7,7 +7,6 @@ and gives the optimiser true sizes to choose joins by.
 from __future__ import annotations
 
 import functools
-import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -24,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
@@ -91,12 +91,18 @@ class Scratch(AbstractContextManager):
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark, self._purpose = spark, purpose
         self._folder = new_folder(spark, purpose)
-        self._names = itertools.count(1)
+        self._tables: list[DataFrame] = []
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once, for use within the block."""
         with scoped_settings(self._spark, _STEP_SETTINGS):
-            return store(frame, self._folder, str(next(self._names)))
+            self._tables.append(store(frame, self._folder, str(len(self._tables))))
+        return self._tables[-1]
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove a result of `store` ahead of the others."""
+        (number,) = (number for number, table in enumerate(self._tables) if table is stored)
+        filesystem.remove_scratch(self._spark, f"{self._folder}/{number}")
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute the job's result, which outlives the block."""
