@@ -55,7 +55,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     with Scratch(spark, "leaks") as scratch:
         index = _index(benchmark, rule, scratch)
         widths = [found.width for found in index.select("width").distinct().collect()]
-        known = spark.sparkContext.broadcast(KeyFilter.of(index))
+        known = spark.sparkContext.broadcast(KeyFilter.of(index, scratch))
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in ragged.slices(batches):

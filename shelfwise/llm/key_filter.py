@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.workspace import Scratch
+
 # At most 2^21 words of 64 bits, or 16 MB. A fuller filter lets more keys through and changes no result.
 _MIN_INDEX_BITS, _MAX_INDEX_BITS = 16, 21
 _PROBE_SHIFTS = (0, 6, 12)
@@ -19,13 +21,14 @@ class KeyFilter(NamedTuple):
     words: np.ndarray
 
     @classmethod
-    def of(cls, stored: DataFrame) -> KeyFilter:
+    def of(cls, stored: DataFrame, scratch: Scratch) -> KeyFilter:
         """The filter of a stored table's `key` column."""
         bits = min(max(stored.count().bit_length(), _MIN_INDEX_BITS), _MAX_INDEX_BITS)
         marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _PROBE_SHIFTS))
-        filled = stored.groupBy(F.shiftrightunsigned("key", 64 - bits).cast("int")).agg(F.bit_or(marks)).toArrow()
+        by_word = stored.groupBy(F.shiftrightunsigned("key", 64 - bits).cast("int").alias("word"))
+        filled = scratch.store(by_word.agg(F.bit_or(marks).alias("marks"))).toArrow()
         words = np.zeros(1 << bits, np.int64)
-        words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
+        words[filled["word"].to_numpy()] = filled["marks"].to_numpy()
         return cls(words.view(np.uint64))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:

@@ -81,17 +81,16 @@ def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = True) ->
         raise ValueError("the order must be 2 at least")
     least = 2 if prune_singletons else 1
     with Scratch(trusted.sparkSession, "ngram-model") as scratch:
-        levels = _count(trusted.select(whole_text().alias("text")), order, least, scratch)
+        counted = scratch.store(_count_top_orders(trusted.select(whole_text().alias("text")), order, least))
+        levels = _levels(counted, order, scratch)
         tallies = {n: _tally(level) for n, level in levels.items()}
         # Each n-gram of the highest order, kept or not, adds one to the count of its suffix.
         tallies[order]["n1"] += tallies[order - 1]["total"] - tallies[order]["n"]
 
-        unigrams = tallies[1]
-        total, kept = max(unigrams["total"], 1), _discounted(unigrams)
-        left_over = 1 - (levels[1].agg(F.sum(kept)).first()[0] or 0) / total
-        floor = left_over / (unigrams["n"] + 1)
-        lower = scratch.store(levels[1].withColumn("p", kept / total + floor))
-        terms = [_terms(lower, 1, F.log(F.col("p") / floor))]
+        own = _discounted(tallies[1]) / max(tallies[1]["total"], 1)
+        floor = (1 - (levels[1].agg(F.sum(own)).first()[0] or 0)) / (tallies[1]["n"] + 1)
+        lower = scratch.store(_rated(levels[1], 1, own, F.lit(floor)))
+        terms = [_keyed(lower, 1)]
 
         for n in range(2, order + 1):
             if n == order:
@@ -99,12 +98,18 @@ def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = True) ->
             else:
                 totals = levels[n].groupBy(*_words(n)[1:]).agg(F.sum("count"))
             grams = levels[n].where(F.col("frequency") >= least).withColumn("kept", _discounted(tallies[n]))
-            lower, contexts = _interpolate(grams, totals.toDF(*_words(n)[1:], "total"), lower, n, scratch)
-            terms += [_terms(lower, n, F.col("gain")), _terms(contexts, n - 1, F.log("backoff"))]
+            shares, contexts = _within_contexts(grams, totals.toDF(*_words(n)[1:], "total"), n, scratch)
+            if n == order:
+                scratch.release(counted)
+            joined = salted_join(shares, lower.select(*_words(n - 1), "p"), _words(n - 1))
+            lower = scratch.store(_rated(joined, n, F.col("own"), F.col("backoff") * F.col("p")))
+            scratch.release(shares)
+            terms += [_keyed(contexts, n - 1), _keyed(lower, n)]
 
-        keyed = reduce(DataFrame.unionByName, terms).groupBy("key")
-        weights = keyed.agg(F.sum("weight").cast("int").alias("weight"), F.max("frequency").alias("frequency"))
-        return NgramModel(order, scratch.keep(weights), math.log(floor))
+        # An n-gram below the highest order has a second term as a context.
+        shorter = reduce(DataFrame.unionByName, terms[:-1]).groupBy("key")
+        shorter = shorter.agg(F.sum("weight").cast("int").alias("weight"), F.max("frequency").alias("frequency"))
+        return NgramModel(order, scratch.keep(shorter.unionByName(terms[-1])), math.log(floor))
 
 
 def _words(n: int) -> list[str]:
@@ -121,37 +126,41 @@ def _discounted(tally: dict[str, int]) -> Column:
     return F.col("count") - F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
 
 
-def _interpolate(
-    grams: DataFrame, totals: DataFrame, lower: DataFrame, n: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The n-grams with their probability `p` and its log `gain` over backing off, and the contexts' `backoff`."""
-    context, suffix = _words(n)[1:], _words(n - 1)
+def _weight(ratio: Column) -> Column:
+    return F.rint(F.log(ratio) * UNITS_PER_NAT).cast("int").alias("weight")
+
+
+def _within_contexts(grams: DataFrame, totals: DataFrame, n: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The n-grams with their `own` share of their context and its `backoff`, and the contexts with their weight."""
+    context = _words(n)[1:]
     claimed = grams.groupBy(*context).agg(F.sum("kept").alias("claimed")).join(totals, context)
-    contexts = scratch.store(claimed.select(*context, "total", F.expr("1 - claimed / total").alias("backoff")))
-    joined = salted_join(salted_join(grams, contexts, context), lower.select(*suffix, "p"), suffix, keys_from=grams)
-    backed_off = F.col("backoff") * F.col("p")
-    p = F.col("kept") / F.col("total") + backed_off
-    rated = scratch.store(joined.select(*_words(n), "frequency", p.alias("p"), F.log(p / backed_off).alias("gain")))
-    return rated, contexts.toDF(*suffix, "frequency", "backoff")
+    contexts = scratch.store(claimed.selectExpr(*context, "total", "float(1 - claimed / total) AS backoff"))
+    joined = salted_join(grams, contexts, context)
+    shares = scratch.store(joined.selectExpr(*_words(n), "frequency", "float(kept / total) AS own", "backoff"))
+    return shares, contexts.toDF(*_words(n - 1), "frequency", "backoff").select("*", _weight(F.col("backoff")))
+
+
+def _rated(grams: DataFrame, n: int, own: Column, backed_off: Column) -> DataFrame:
+    """The n-grams with their probability `p`, and as their `weight` its gain over merely backing off."""
+    p = own + backed_off
+    return grams.select(*_words(n), "frequency", p.cast("float").alias("p"), _weight(p / backed_off))
 
 
-def _terms(grams: DataFrame, n: int, nats: Column) -> DataFrame:
-    """(key, weight, frequency) of n-grams."""
+def _keyed(grams: DataFrame, n: int) -> DataFrame:
+    """(weight, frequency, key) of n-grams."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = ngram_keys([batch[word].to_numpy().view(np.uint32) for word in _words(n)])[-1]
             yield batch.select(["weight", "frequency"]).append_column("key", pa.array(keys.view(np.int64)))
 
-    weighted = grams.select(*_words(n), F.rint(nats * UNITS_PER_NAT).cast("int").alias("weight"), "frequency")
-    return weighted.mapInArrow(keyed, "weight int, frequency bigint, key bigint")
+    return grams.select(*_words(n), "weight", "frequency").mapInArrow(keyed, "weight int, frequency bigint, key bigint")
 
 
-def _count(texts: DataFrame, order: int, least: int, scratch: Scratch) -> dict[int, DataFrame]:
-    """By order, the n-grams with their `frequency` and their Kneser-Ney `count`.
+def _count_top_orders(texts: DataFrame, order: int, least: int) -> DataFrame:
+    """The n-grams of the highest order, and with a null first word those of the next. See `_levels`.
 
-    That count is the frequency at the highest order, and below it the number of different preceding words. The
-    highest order is sharded by suffix, so one shuffle yields both it and the order below.
+    They are sharded by suffix, so one shuffle yields both. A suffix that was `spread` has a row in many shards.
     """
     nominated = texts.mapInArrow(partial(_common_suffixes, order=order), "key bigint, n bigint")
     commonest = nominated.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(_HOT_SUFFIXES)
@@ -179,8 +188,14 @@ def _count(texts: DataFrame, order: int, least: int, scratch: Scratch) -> dict[i
 
     schema = ", ".join(f"{word} int" for word in _words(order)) + ", count bigint, frequency bigint, spread boolean"
     sent = texts.mapInArrow(send, "shard int, grams binary, frequencies binary")
-    counted = scratch.store(sent.groupBy("shard").applyInArrow(gather, schema))
+    return sent.groupBy("shard").applyInArrow(gather, schema)
+
 
+def _levels(counted: DataFrame, order: int, scratch: Scratch) -> dict[int, DataFrame]:
+    """By order, the n-grams with their `frequency` and their Kneser-Ney `count`.
+
+    That count is the frequency at the highest order, and below it the number of different preceding words.
+    """
     first_word, frequency = _words(order)[-1], F.sum("frequency").alias("frequency")
     suffixes = counted.where(F.col(first_word).isNull()).drop(first_word)
     rejoined = suffixes.where("spread").groupBy(*_words(order - 1)).agg(F.sum("count").alias("count"), frequency)
@@ -214,4 +229,4 @@ def _sum_equal(grams: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray,
 
 def _gram_table(grams: np.ndarray, counts: np.ndarray, frequencies: np.ndarray, spread: np.ndarray) -> pa.Table:
     words = dict(zip(_words(grams.shape[1]), grams.T.view(np.int32)))
-    return pa.table({**words, "count": counts, "frequency": frequencies, "spread": spread})
+    return pa.table({**words, "count": counts, "frequency": frequencies, "spread": spread}).sort_by("w0")

@@ -7,17 +7,17 @@ and a cache of the most frequent ones, which would otherwise be its hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import SHARD_KEYS, deal, parts_for, shard_column
+from shelfwise.llm.exchange import SHARD_KEYS, deal, parts_for
 from shelfwise.llm.key_filter import KeyFilter, slots_of
 from shelfwise.llm.kneser_ney import UNITS_PER_NAT, NgramModel, ngram_keys, word_columns
 from shelfwise.llm.rows import keyed_texts, row_key, text_bytes
@@ -73,16 +73,17 @@ def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -
     texts = keyed_texts(docs).select(F.xxhash64("row").alias("doc"), "text")
     n_grams = model.weights.count()
     n_shards = parts_for(spark, max(text_bytes(texts) / 6 * order / 8, n_grams), SHARD_KEYS)
-    sharded = model.weights.withColumn("shard", shard_column(F.col("key"), n_shards))
-    cache = _Cache.of(sharded, 1 << max(min(cache_bits, n_grams.bit_length()), 1))
-    shared = spark.sparkContext.broadcast((KeyFilter.of(model.weights), cache))
+    with Scratch(spark, "ngram-lookups") as scratch:
+        cache = _Cache.of(model.weights, 1 << max(min(cache_bits, n_grams.bit_length()), 1), n_shards, scratch)
+        shared = spark.sparkContext.broadcast((KeyFilter.of(model.weights, scratch), cache))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches):
             yield from _requests(batch, order, *shared.value, n_shards).to_batches()
 
     requests = texts.mapInArrow(ask, "shard int, docs binary, keys binary, sums binary, n_symbols binary")
-    joined = requests.groupBy("shard").cogroup(sharded.drop("frequency").groupBy("shard"))
+    uncached = _model_shards(model.weights.drop("frequency"), n_shards, lambda keys: ~shared.value[1].holds(keys))
+    joined = requests.groupBy("shard").cogroup(uncached)
     partial_sums = joined.applyInArrow(_look_up, "doc bigint, weight bigint, n_symbols bigint")
     # Repeated rows add to the weight and to the symbols alike.
     totals = partial_sums.groupBy("doc").agg(
@@ -105,22 +106,45 @@ class _Cache(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, sharded: DataFrame, n_slots: int) -> _Cache:
+    def of(cls, weights: DataFrame, n_slots: int, n_shards: int, scratch: Scratch) -> _Cache:
         """Shards are ranges of keys, so together they return at most one entry per slot, and one more each."""
 
         def most_frequent(shard: pa.Table) -> pa.Table:
-            keys, weights = shard["key"].to_numpy().view(np.uint64), shard["weight"].to_numpy()
+            keys = _values(shard, "key").view(np.uint64)
             slots = slots_of(keys, n_slots)
-            order = np.lexsort((-shard["frequency"].to_numpy(), slots))
+            order = np.lexsort((-_values(shard, "frequency"), slots))
             best = order[ragged.run_offsets(slots[order])[:-1]]
-            return pa.table({"keys": [keys[best].tobytes()], "weights": [weights[best].tobytes()]})
+            return pa.table({"key": [keys[best].tobytes()], "weight": [_weights(shard)[best].tobytes()]})
 
-        entries = sharded.groupBy("shard").applyInArrow(most_frequent, "keys binary, weights binary").toArrow()
-        cache, keys = cls(np.zeros(n_slots, np.uint64), np.zeros(n_slots, np.int32)), _values(entries, "keys")
+        entries = _model_shards(weights, n_shards).applyInArrow(most_frequent, "key binary, weight binary")
+        entries = scratch.store(entries).toArrow()
+        cache, keys = cls(np.zeros(n_slots, np.uint64), np.zeros(n_slots, np.int32)), _values(entries, "key")
         slots = slots_of(keys.view(np.uint64), n_slots)
-        cache.keys[slots], cache.weights[slots] = keys.view(np.uint64), ragged.unpack(entries["weights"], np.int32)[0]
+        cache.keys[slots], cache.weights[slots] = keys.view(np.uint64), _weights(entries)
         return cache
 
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return self.keys[slots_of(keys, len(self.keys))] == keys
+
+
+def _model_shards(
+    weights: DataFrame, n_shards: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> GroupedData:
+    """The rows of a model, or those whose keys are `wanted`, packed and grouped by shard."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(wanted(batch["key"].to_numpy().view(np.uint64))) if wanted else batch
+            columns = {name: chosen[name].to_numpy() for name in chosen.column_names}
+            yield from deal(columns["key"].view(np.uint64), n_shards, **columns).to_batches()
+
+    schema = ", ".join(["shard int", *(f"{name} binary" for name in weights.columns)])
+    return weights.mapInArrow(send, schema).groupBy("shard")
+
+
+def _weights(grams: pa.Table) -> np.ndarray:
+    return ragged.unpack(grams["weight"], np.int32)[0]
+
 
 def _values(table: pa.Table, column: str) -> np.ndarray:
     return ragged.unpack(table[column], np.int64)[0]
@@ -133,9 +157,8 @@ def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache
     keys = np.column_stack(ngram_keys(columns)).ravel()
     places = np.flatnonzero(known.may_hold(keys))
     keys, by_doc = keys[places], np.searchsorted(places, offsets * order)
-    slots = slots_of(keys, len(cache.keys))
-    cached = cache.keys[slots] == keys
-    sums = ragged.sums(cache.weights[slots] * cached, by_doc)
+    cached = cache.holds(keys)
+    sums = ragged.sums(cache.weights[slots_of(keys, len(cache.keys))] * cached, by_doc)
     asked = deal(keys[~cached], n_shards, docs=np.repeat(docs, np.diff(by_doc))[~cached], keys=keys[~cached])
     settled = deal(docs.view(np.uint64), n_shards, docs=docs, sums=sums, n_symbols=np.diff(offsets))
     return pa.concat_tables([asked, settled], promote_options="default")
@@ -145,10 +168,10 @@ def _look_up(requests: pa.Table, grams: pa.Table) -> pa.Table:
     """One shard's share of each document's weight."""
     is_asked = requests["keys"].is_valid().to_numpy()
     asked, settled = requests.filter(is_asked), requests.filter(~is_asked)
-    found = pc.index_in(pa.array(_values(asked, "keys")), grams["key"].combine_chunks())
+    found = pc.index_in(pa.array(_values(asked, "keys")), pa.array(_values(grams, "key")))
     docs = _values(asked, "docs")
     by_doc = ragged.run_offsets(docs)
-    sums = ragged.sums(grams["weight"].take(found).fill_null(0).to_numpy(), by_doc)
+    sums = ragged.sums(pa.array(_weights(grams)).take(found).fill_null(0).to_numpy(), by_doc)
     looked_up = {"doc": docs[by_doc[:-1]], "weight": sums, "n_symbols": np.zeros_like(sums)}
     passed_on = dict(zip(looked_up, (_values(settled, name) for name in ("docs", "sums", "n_symbols"))))
     return pa.concat_tables([pa.table(looked_up).filter(sums != 0), pa.table(passed_on)])
