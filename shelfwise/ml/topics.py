@@ -22,7 +22,10 @@ from shelfwise.operators.topk import top_per_group
 from shelfwise.workspace import LoopState, materialize
 
 _POSTINGS_PER_BLOCK = 100_000
-_STEPS_PER_DOCUMENT = 25
+# The Dirichlet priors of a document's topics and of a topic's terms.
+_TOPIC_PRIOR, TERM_PRIOR = 1.0, 0.5
+# While topics are still forming, a document that settles its mix would lock into a chance one.
+_STEPS_WHILE_FITTING, _STEPS_TO_SETTLE = 3, 25
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ def fit_topics(collection: Collection, k: int, iterations: int = 12, seed: int =
     model = state.save(collection.block_terms.select("term").distinct().withColumn("weights", F.array(*noise)))
     for _ in range(iterations):
         expected = _by_block(collection, model, k, _Inference.expected_counts, "term string, weights array<double>")
-        summed = F.array(*(total + 1 / k for total in _totals(k)))
+        summed = F.array(*(total + TERM_PRIOR for total in _totals(k)))
         model = state.save(expected.groupBy("term").agg(summed.alias("weights")))
     return model
 
@@ -89,28 +92,37 @@ class _Inference:
     """The topic mixes of one block of documents. Matrices have one row per topic."""
 
     def __init__(self, documents: pa.Table, terms: pa.Table, totals: np.ndarray):
-        self.documents, self.terms, k = documents, terms, len(totals)
+        self.documents, self.terms = documents, terms
         lists = documents["term_counts"].combine_chunks()
         words, tf = lists.flatten().flatten()
-        places = to_numpy(pc.index_in(words, terms["term"].combine_chunks()).fill_null(-1))
-        owners, tf, self.places = (values[places >= 0] for values in (to_numpy(lists.value_parent_indices()), to_numpy(tf), places))
-        weights = to_numpy(terms["weights"]).reshape(-1, k).T
-        affinity = np.exp(_digamma(weights) - _digamma(totals)[:, None]).take(self.places, axis=1)
-        self.mixes = np.ones((k, len(documents)))
-        for _ in range(_STEPS_PER_DOCUMENT):
-            self.assigned = affinity * np.exp(_digamma(self.mixes)).take(owners, axis=1)
-            self.assigned *= tf / np.maximum(self.assigned.sum(axis=0), 1e-200)
-            self.mixes = 1 / k + self._summed(owners, len(documents))
+        places = pc.index_in(words, terms["term"].combine_chunks())
+        postings = pa.table({"owner": lists.value_parent_indices(), "place": places, "tf": tf}).drop_null()
+        self.owners, self.places, self.tf = map(to_numpy, postings.columns)
+        weights = to_numpy(terms["weights"]).reshape(-1, len(totals)).T
+        self.affinity = np.exp(_digamma(weights) - _digamma(totals)[:, None]).take(self.places, axis=1)
 
     def expected_counts(self) -> pa.Table:
-        return pa.table({"term": self.terms["term"], "weights": to_lists(self._summed(self.places, len(self.terms)).T)})
+        counts = _summed(self._assigned(_STEPS_WHILE_FITTING), self.places, len(self.terms))
+        return pa.table({"term": self.terms["term"], "weights": to_lists(counts.T)})
 
     def shares(self) -> pa.Table:
-        shares = self.mixes / self.mixes.sum(axis=0)
-        return pa.table({"doc_id": self.documents["doc_id"], "shares": to_lists(shares.T)})
+        mixes = self._mixes(self._assigned(_STEPS_TO_SETTLE))
+        return pa.table({"doc_id": self.documents["doc_id"], "shares": to_lists((mixes / mixes.sum(axis=0)).T)})
 
-    def _summed(self, groups: np.ndarray, n_groups: int) -> np.ndarray:
-        return np.array([np.bincount(groups, topic, n_groups) for topic in self.assigned], np.float64)
+    def _assigned(self, steps: int) -> np.ndarray:
+        """How much of each posting is due to each topic, starting from even mixes."""
+        assigned = np.zeros_like(self.affinity)
+        for _ in range(steps):
+            assigned = self.affinity * np.exp(_digamma(self._mixes(assigned))).take(self.owners, axis=1)
+            assigned *= self.tf / assigned.sum(axis=0)
+        return assigned
+
+    def _mixes(self, assigned: np.ndarray) -> np.ndarray:
+        return _TOPIC_PRIOR + _summed(assigned, self.owners, len(self.documents))
+
+
+def _summed(assigned: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.array([np.bincount(groups, topic, n_groups) for topic in assigned], np.float64)
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:

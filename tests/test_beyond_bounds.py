@@ -37,7 +37,7 @@ def test_topics_cover_every_term_of_a_large_vocabulary(spark):
     terms = "transform(sequence(0, 699), n -> named_struct('term', concat(id, '-', n), 'tf', 1L)) AS term_counts"
     model = topics.fit_topics(topics.Collection.of(spark.range(100).selectExpr("id AS doc_id", terms)), 3, iterations=1)
     n_terms, total = model.agg(F.count("*"), F.sum(F.expr("weights[0] + weights[1] + weights[2]"))).first()
-    assert n_terms == 70_000 and total == pytest.approx(2 * 70_000)
+    assert n_terms == 70_000 and total == pytest.approx(70_000 * (1 + 3 * topics.TERM_PRIOR))
     assert [len(row.top_terms) for row in topics.describe_topics(model, 3).collect()] == [3, 3, 3]
 
 
