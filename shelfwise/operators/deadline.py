@@ -17,7 +17,10 @@ from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import small_table
+from shelfwise.session import scoped_settings, small_table
+
+# Spark would pack a modest table into one wave of splits, which leaves nothing to stop early.
+_MIN_WAVES = 16
 
 
 def totals_within(
@@ -30,10 +33,12 @@ def totals_within(
     that overruns is cancelled and left out. Once every split is read, the bounds close on the exact totals.
     """
     spark, deadline = scanned.sparkSession, time.monotonic() + seconds
-    # Only an RDD can run chosen partitions. Each of these yields two numbers.
-    splits = scanned.select(F.col(value).cast("double")).mapInArrow(_split_totals, "count bigint, sum double").rdd
+    first_wave = max(2, spark.sparkContext.defaultParallelism)
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": str(_MIN_WAVES * first_wave)}):
+        # Only an RDD can run chosen partitions. Each of these yields two numbers.
+        splits = scanned.select(F.col(value).cast("double")).mapInArrow(_split_totals, "count long, sum double").rdd
     order = random.Random(seed).sample(range(splits.getNumPartitions()), splits.getNumPartitions())
-    seen, wave = [], order[: max(2, spark.sparkContext.defaultParallelism)]
+    seen, wave = [], order[:first_wave]
     while wave:
         started = time.monotonic()
         seen += _read_splits(spark, splits, wave, deadline - started if seen else None)
