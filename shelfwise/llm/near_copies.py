@@ -11,12 +11,14 @@ proposed only where they would connect different groups, so no link that matters
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,6 @@ from shelfwise.workspace import Scratch
 _SETS = f"{ROW}, size int, print_high bigint, print_low bigint, shared binary"
 _PRINT = ["print_high", "print_low"]
 _POSTING = ("set", "size", "rest")
-Set = tuple[int, np.ndarray]
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_orders: int = 3) -> DataFrame:
@@ -80,7 +81,7 @@ def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     return put_back(docs, firsts.withColumn("turn", F.row_number().over(by_content)).where("turn = 1"))
 
 
-def _least_overlap(size, ratio: Fraction):
+def _least_overlap(size: np.ndarray, ratio: Fraction) -> np.ndarray:
     """How many tokens a set of this size shares at least with any set that it links to."""
     return (size * ratio.numerator + ratio.denominator - 1) // ratio.denominator
 
@@ -135,28 +136,41 @@ class _Join:
 
     def components(self) -> DataFrame:
         """(set, label), with equal labels for connected sets."""
-        store = self.scratch.store
-        postings = self.sets.mapInArrow(
-            partial(_prefix_postings, ratio=self.ratio), "token bigint, set bigint, size bigint, rest bigint"
-        )
-        postings = store(postings)
+        store, schema = self.scratch.store, "token bigint, set bigint, size bigint, rest bigint"
+        postings = store(self.sets.mapInArrow(partial(_prefix_postings, ratio=self.ratio), schema))
         hot = HotKeys.find(postings, ["token"])
 
-        typical = F.max(F.struct(F.col("rest") / F.col("size"), "set", "size", "rest")).alias("pivot")
+        stars = self._links(store(self._with_pivots(postings, hot)))
+        labels = merge_linked(self.sets.select("set", F.col("set").alias("label")), stars, self.scratch)
+        bridges = self._links(store(self._across_groups(store(postings.join(labels, "set")), hot)))
+        return merge_linked(labels, bridges.select("label", "other_label").toDF("a", "b"), self.scratch)
+
+    def _with_pivots(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
+        """The candidates of each token with its most typical set: the one that has the least before it."""
+        typical = F.max(F.struct(F.col("rest") / F.col("size"), *_POSTING)).alias("pivot")
         pivots = postings.groupBy("token").agg(typical, F.count("*").alias("n")).where("n > 1")
         pivots = pivots.select("token", *(F.col("pivot")[name].alias(f"other_{name}") for name in _POSTING))
-        stars = store(self._candidates(hot.join(postings, pivots, ["token"]).where("set != other_set")))
-        labels = self.sets.select("set", F.col("set").alias("label"))
-        labels = merge_linked(labels, self._links(stars), self.scratch)
-
-        placed = store(postings.join(labels, "set"))
-        groups = placed.groupBy("token", "label").count().groupBy("token")
-        split = groups.agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n"))
-        strays = hot.join(placed, store(split.where("n > 1").drop("n")), ["token"]).where("label != main")
-        strays = store(strays.withColumnsRenamed({name: f"other_{name}" for name in (*_POSTING, "label")}))
-        apart = hot.join(placed, strays, ["token"]).where("label = main OR label < other_label")
-        bridges = self._links(store(self._candidates(apart, "label", "other_label")))
-        return merge_linked(labels, bridges.select("label", "other_label").toDF("a", "b"), self.scratch)
+        return self._candidates(hot.join(postings, pivots, ["token"]).where("set != other_set"))
+
+    def _across_groups(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
+        """All candidates whose labels differ. A token's largest group is never paired with itself.
+
+        The smaller set of a link meets the other `early`, with enough left to link to a set of its own size. Two
+        late postings are therefore not paired, as those of texts that merely share a long passage.
+        """
+        postings = postings.withColumn("early", self._suffices(F.col("rest"), 2 * F.col("size")))
+        smallest = F.min(F.when(F.col("early"), F.col("size"))).alias("smallest")
+        groups = postings.groupBy("token", "label").agg(F.count("*").alias("n"), smallest).groupBy("token")
+        main = F.max(F.struct("n", "label"))["label"].alias("main")
+        tokens = groups.agg(main, F.min("smallest").alias("smallest"), F.count("*").alias("n_groups"))
+        unsettled = hot.join(postings, self.scratch.store(tokens.where("n_groups > 1").dropna()), ["token"])
+        viable = self.scratch.store(unsettled.where(self._suffices(F.col("rest"), F.col("size") + F.col("smallest"))))
+
+        partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))).alias("partner_early")
+        others = (F.col(name).alias(f"other_{name}") for name in (*_POSTING, "label"))
+        met = hot.join(viable, viable.where("label != main").select("token", partners, *others), ["token"])
+        apart = met.where("early = partner_early AND (label = main OR label < other_label)")
+        return self._candidates(apart, "label", "other_label")
 
     def _candidates(self, met: DataFrame, *carried: str) -> DataFrame:
         """The distinct pairs (a, b) that have enough tokens left from the one at which they meet."""
@@ -168,24 +182,13 @@ class _Join:
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The stored candidates that pass the filters of the other orders, and then the comparison."""
-        ratio, n_orders = self.ratio, self.n_orders
-
-        @F.arrow_udf("boolean")
-        def linked(a_sizes: pa.Array, a_shared: pa.Array, b_sizes: pa.Array, b_shared: pa.Array) -> pa.Array:
-            sides = (
-                zip(sizes.to_pylist(), (np.frombuffer(tokens.as_buffer(), np.uint64) for tokens in shared))
-                for sizes, shared in ((a_sizes, a_shared), (b_sizes, b_shared))
-            )
-            verdicts = [prefixes_meet(a, b, ratio, n_orders) and _similar(a, b, ratio) for a, b in zip(*sides)]
-            return pa.array(verdicts, pa.bool_())
-
         loaded = pairs
         for end in "ab":
             loaded = salted_join(loaded, self.sets.toDF(end, f"{end}_size", f"{end}_shared"), [end], keys_from=pairs)
-        return loaded.where(linked("a_size", "a_shared", "b_size", "b_shared")).select(*pairs.columns)
+        return loaded.mapInArrow(partial(_verified, pairs.columns, self.ratio, self.n_orders), pairs.schema)
 
 
-def _prefix_postings(batches, ratio: Fraction):
+def _prefix_postings(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
     """A row for each shared token in a set's rarest-first prefix, with the number of tokens from it on."""
     for batch in ragged.slices(batches, "shared"):
         tokens, offsets = ragged.unpack(batch["shared"], np.int64)
@@ -196,20 +199,32 @@ def _prefix_postings(batches, ratio: Fraction):
         yield pa.record_batch({"token": tokens[places], "set": owner, "size": size, "rest": end - places})
 
 
-def prefixes_meet(a: Set, b: Set, ratio: Fraction, n_orders: int) -> bool:
-    """Whether two (size, shared tokens) sets share a prefix token under each pseudo-random order after the first."""
+def _verified(
+    kept: list[str], ratio: Fraction, n_orders: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `kept` columns of the pairs that survive each further order in turn, and whose sets are similar."""
+    for pairs in ragged.slices(batches, "a_shared"):
+        for order in range(1, n_orders):
+            pairs = pairs.filter(prefixes_meet(pairs, ratio, order))
+        overlaps = _overlaps(*(ragged.unpack(pairs[f"{end}_shared"], np.uint64) for end in "ab"))
+        unions = pairs["a_size"].to_numpy() - overlaps + pairs["b_size"].to_numpy()
+        yield pairs.select(kept).filter(overlaps * ratio.denominator >= unions * ratio.numerator)
 
-    def prefix(size: int, tokens: np.ndarray, order: int) -> np.ndarray:
-        last = len(tokens) - _least_overlap(size, ratio)
-        return np.partition(tokens * np.uint64(pow(int(GOLDEN), order, 2**64)), last)[: last + 1]
 
-    return all(_overlap(prefix(*a, order), prefix(*b, order)) for order in range(1, n_orders))
+def prefixes_meet(pairs: pa.RecordBatch, ratio: Fraction, order: int) -> np.ndarray:
+    """Whether the two sets of each pair share a prefix token under the pseudo-random order of this number."""
 
+    def prefixes(end: str) -> tuple[np.ndarray, np.ndarray]:
+        tokens, offsets = ragged.unpack(pairs[f"{end}_shared"], np.uint64)
+        ranks = ragged.owners_of(offsets) << 32 | (mix(tokens + np.uint64(order)) >> 32).view(np.int64)
+        lasts = offsets[1:] - _least_overlap(pairs[f"{end}_size"].to_numpy().astype(np.int64), ratio)
+        within = ranks <= np.repeat(np.sort(ranks)[lasts], np.diff(offsets))
+        return tokens[within], ragged.offsets_of(ragged.sums(within, offsets))
 
-def _similar(a: Set, b: Set, ratio: Fraction) -> bool:
-    overlap = _overlap(a[1], b[1])
-    return overlap * ratio.denominator >= (a[0] + b[0] - overlap) * ratio.numerator
+    return _overlaps(prefixes("a"), prefixes("b")) > 0
 
 
-def _overlap(left: np.ndarray, right: np.ndarray) -> int:
-    return len(np.intersect1d(left, right, assume_unique=True))
+def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many tokens each pair of sets has in common. Both sides are (tokens, offsets)."""
+    one, other = (tokens + ragged.owners_of(offsets).view(np.uint64) * GOLDEN for tokens, offsets in (left, right))
+    return ragged.sums(pc.is_in(one, pa.array(other)).to_numpy(zero_copy_only=False), left[1])

@@ -3,8 +3,9 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwise.llm.components import merge_linked
@@ -65,18 +66,27 @@ def test_a_long_chain_spread_over_tasks_becomes_one_component(spark):
         assert sorted(size for _, size in rows_of(sizes)) == [1, 401]
 
 
+def surviving(pairs: list[tuple], ratio: Fraction, n_orders: int) -> int:
+    columns = {}
+    for end, sets in zip("ab", zip(*pairs)):
+        columns[f"{end}_size"] = [len(tokens) for tokens in sets]
+        columns[f"{end}_shared"] = [mix(np.array(list(tokens), np.uint64)).tobytes() for tokens in sets]
+    batch = pa.record_batch(columns)
+    for order in range(1, n_orders):
+        batch = batch.filter(prefixes_meet(batch, ratio, order))
+    return len(batch)
+
+
+@settings(deadline=None)
 @given(st.sets(st.integers(1, 14), min_size=1), st.sets(st.integers(1, 14), min_size=1))
 def test_further_orders_never_reject_a_similar_pair(a, b):
-    if 4 * len(a & b) >= 2 * len(a | b):
-        sets = [(len(tokens), mix(np.array(list(tokens), np.uint64))) for tokens in (a, b)]
-        assert prefixes_meet(*sets, Fraction(1, 2), n_orders=6)
+    if 2 * len(a & b) >= len(a | b):
+        assert surviving([(a, b)], Fraction(1, 2), n_orders=6) == 1
 
 
 def test_further_orders_reject_most_pairs_that_share_little():
-    def pair(start):
-        return [(40, mix(np.arange(first, first + 40, dtype=np.uint64))) for first in (start, start + 38)]
-
-    passing = [sum(prefixes_meet(*pair(100 * at), Fraction(3, 4), n) for at in range(200)) for n in (1, 2, 4)]
+    pairs = [(range(start, start + 40), range(start + 38, start + 78)) for start in range(0, 20_000, 100)]
+    passing = [surviving(pairs, Fraction(3, 4), n_orders) for n_orders in (1, 2, 4)]
     assert passing[0] == 200 and passing[1] < 120 and passing[2] < 40
 
 
