@@ -2,10 +2,14 @@
 
 Every stage takes all that the one before it kept. All but the last return the columns that they were given, and
 an empty table passes through as an empty table. `shelfwise.llm` says how the operators treat odd rows.
+
+    spark-submit corpus_pipeline.py TABLES OUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import kneser_ney
@@ -15,9 +19,10 @@ from shelfwise.llm.near_copies import drop_near_copies
 from shelfwise.llm.perplexity import classify_quality, trusted_documents
 from shelfwise.llm.queries import N_SHARDS
 from shelfwise.llm.rows import without
-from shelfwise.llm.sharding import assign_shards
+from shelfwise.llm.sharding import assign_shards, write_shards
 from shelfwise.llm.tables import read_corpus_table
-from shelfwise.workspace import LoopState
+from shelfwise.session import build_session
+from shelfwise.workspace import LoopState, job_scope, publishing
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish_shards(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Run the pipeline, publish its shards as the next version of `output`, and return their folder."""
+    with job_scope(spark), publishing(spark, output, "shards") as folder:
+        write_shards(run(spark, sf_dir), f"{folder}/shards")
+    return f"{folder}/shards"
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    print(publish_shards(build_session("corpus-pipeline"), options.tables, options.output))

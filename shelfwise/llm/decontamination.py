@@ -19,7 +19,7 @@ from shelfwise.llm import ragged
 from shelfwise.llm.canonical import LITERAL, Tokens, canonicalise
 from shelfwise.llm.hashing import GOLDEN, hash_windows, mix
 from shelfwise.llm.key_filter import KeyFilter
-from shelfwise.llm.rows import ROW, attach, keyed_texts, whole_text, without
+from shelfwise.llm.rows import ROW, attach, keyed_texts, struct_of, whole_text, without
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import Scratch
 
@@ -71,9 +71,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add whether a row is `contaminated`, with which `item_ids`, and whether any of them is `reparameterised`."""
-    leaks = find_leaks(docs, benchmark, rule).groupBy("row")
-    summary = F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("reparameterised").alias("reparameterised")
-    return attach(docs, leaks.agg(*summary)).withColumns(
+    item_ids, changed = F.sort_array(F.collect_set("item_id")), F.max("reparameterised")
+    leaks = find_leaks(docs, benchmark, rule).groupBy("row").agg(item_ids, changed)
+    return attach(docs, leaks.toDF("row", "item_ids", "reparameterised")).withColumns(
         {
             "contaminated": F.col("item_ids").isNotNull(),
             "item_ids": F.coalesce("item_ids", F.array().cast("array<bigint>")),
@@ -150,7 +150,7 @@ def _weigh_evidence(matches: DataFrame, rule: LeakRule) -> DataFrame:
     position, is_literal = F.col("item_position"), F.size("slots") == 0
 
     def binding(was: Column, at: Column) -> Column:
-        return F.struct((position + at).alias("slot"), was.alias("was"), F.xxhash64(was, F.col("slots")[at]).alias("pair"))
+        return struct_of({"slot": position + at, "was": was, "pair": F.xxhash64(was, F.col("slots")[at])})
 
     bindings = F.filter(F.transform("item_slots", binding), lambda bound: bound["was"] != 0)
     aligned = matches.groupBy("row", "family", "item_windows", F.col("position") - position).agg(

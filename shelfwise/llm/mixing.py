@@ -97,8 +97,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 def _histogram(sized: DataFrame, by: Sequence[str], shift: int) -> DataFrame:
     buckets = sized.groupBy(*by, F.shiftright("hash", shift).alias("bucket"))
-    with_words = F.when(F.col("size") > 0, F.col("hash"))
-    return buckets.agg(F.sum("size").alias("size"), F.min(with_words).alias("lowest"), F.max(with_words).alias("highest"))
+    drawn = F.when(F.col("size") > 0, F.col("hash"))
+    return buckets.agg(F.sum("size").alias("size"), F.min(drawn).alias("lowest"), F.max(drawn).alias("highest"))
 
 
 def _cutoffs(sized: DataFrame, histogram: DataFrame, scratch: Scratch) -> DataFrame:

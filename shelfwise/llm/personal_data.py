@@ -53,7 +53,8 @@ class Recognizer:
         for match in regex.finditer(self.pattern, text):
             if self.confirm(match[0]):
                 start, end = match.span()
-                near = set(_LETTERS.findall(f"{text[max(start - _BEFORE, 0) : start]} {text[end : end + _AFTER]}".lower()))
+                context = f"{text[max(start - _BEFORE, 0) : start]} {text[end : end + _AFTER]}"
+                near = set(_LETTERS.findall(context.lower()))
                 lean = bool(near & self.supporting) - bool(near & self.opposing)
                 yield Span(self.kind, start, end, round(min(max(self.score + lean * _CONTEXT_WEIGHT, 0.0), 1.0), 2))
 

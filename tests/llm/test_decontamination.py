@@ -19,7 +19,9 @@ def benchmark(spark, items):
 
 def test_numbers_names_and_units_become_placeholders():
     tokens = canonicalise(pa.array(["If Émile ran 1,200.5km in two hours, 7", "miles 日本"]))
-    assert tokens.kinds.tolist() == [LITERAL, NAME, LITERAL, NUMBER, UNIT, LITERAL, NUMBER, UNIT, NUMBER, *[LITERAL] * 3]
+    assert tokens.kinds.tolist() == [
+        LITERAL, NAME, LITERAL, NUMBER, UNIT, LITERAL, NUMBER, UNIT, NUMBER, *[LITERAL] * 3
+    ]
     assert tokens.offsets.tolist() == [0, 9, 12]
 
 
@@ -40,7 +42,9 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, witho
     rows = [(at, f"{writer.text(40)} {text} {writer.text(40)}") for at, (text, *_) in enumerate(cases)]
     halves = [(50, " ".join(PROSE.split()[:11])), (51, " ".join(PROSE.split()[11:]))]
     clean = halves + odd_rows(writer)
-    flagged = flag_leaks(documents(spark, [*rows, *clean, (None, f"{writer.text(90_000)} {PROSE}")]), benchmark(spark, items))
+    flagged = flag_leaks(
+        documents(spark, [*rows, *clean, (None, f"{writer.text(90_000)} {PROSE}")]), benchmark(spark, items)
+    )
     expected = [(at, bool(ids), ids, changed) for at, (_, ids, changed) in enumerate(cases)]
     expected += [(row[0], False, [], False) for row in clean] + [(None, True, [2], False)]
     assert_rows(flagged.select("doc_id", "contaminated", "item_ids", "reparameterised"), expected)

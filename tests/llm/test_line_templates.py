@@ -8,7 +8,10 @@ from tests.support import assert_rows
 
 def test_variable_fields_are_generalised(spark):
     names = ["Ada", "Bo", "Cy"]
-    rows = [(at, f"Posted by {name} on day {at}\n\nThe story of {name} is {name}ish {name}") for at, name in enumerate(names)]
+    rows = [
+        (at, f"Posted by {name} on day {at}\n\nThe story of {name} is {name}ish {name}")
+        for at, name in enumerate(names)
+    ]
     rows += [(7, "again\nagain\nagain"), (8, "one row"), (8, "one row"), (8, "one row")]
     found = recurring_lines(documents(spark, rows), TemplateTree(min_documents=3))
     assert_rows(

@@ -86,7 +86,9 @@ def test_flattening(html, texts):
 
 
 def test_the_tree_follows_its_labels_and_nothing_is_shuffled(spark):
-    labelled = small_table(spark, [("<p>plain words<p><a href='/'>¶link words</a>" * 3 + "<p>a b<p>c d",)], "html string")
+    labelled = small_table(
+        spark, [("<p>plain words<p><a href='/'>¶link words</a>" * 3 + "<p>a b<p>c d",)], "html string"
+    )
     links_only = train_block_tree(labelled)
     assert links_only == Split("link_density", 0.5, False, True)
     assert extracted(spark, links_only, ["<p>text<p><a href='/'>link</a>"]) == ["link"]

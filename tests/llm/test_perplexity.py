@@ -59,5 +59,7 @@ def test_only_good_and_harmless_documents_are_trusted(spark):
 
 
 def test_without_trusted_text_every_text_with_words_stays(spark):
-    verdicts = classify_quality(documents(spark, [(1, "a b"), (2, "c"), (3, "")]), kneser_ney.train(documents(spark, [])))
+    verdicts = classify_quality(
+        documents(spark, [(1, "a b"), (2, "c"), (3, "")]), kneser_ney.train(documents(spark, []))
+    )
     assert_rows(verdicts.select("doc_id", "kept"), [(1, True), (2, True), (3, False)])

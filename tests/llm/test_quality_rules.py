@@ -38,7 +38,9 @@ def test_each_rule_names_its_failures_and_borders_pass(spark):
         ("".join(f"- the item{at}...\n" for at in range(9)), "en", ["bullet_line_ratio", "ellipsis_line_ratio"]),
     ]
     judged = apply_quality_rules(documents(spark, [(at, text, lang) for at, (text, lang, _) in enumerate(cases)]))
-    assert_rows(judged.select("doc_id", "failed", "kept"), [(at, case[2], not case[2]) for at, case in enumerate(cases)])
+    assert_rows(
+        judged.select("doc_id", "failed", "kept"), [(at, case[2], not case[2]) for at, case in enumerate(cases)]
+    )
 
 
 def test_another_table_gives_other_verdicts_without_python_or_shuffles(spark):

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from shelfwise.expected import expected_sql
 from shelfwise.llm import queries
 from shelfwise.llm.tables import SCHEMAS
 from shelfwise.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
-from tests.support import assert_rows, data_folder, rows_of, select, table_of
+from tests.support import assert_matches_sql, assert_rows, data_folder, rows_of, select, table_of
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,20 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tables):
     assert set(clean) == {row for row in single if not any(item in row[1] for item in items)} != set(single)
     assert set(mixed) < set(clean) and max(Counter(mixed).values()) == 3
     assert Counter(sharded) == Counter(mixed)
+
+
+def test_near_copy_components_match_their_sql(spark, data_dir):
+    assert_matches_sql(queries.near_copy_components(spark, data_dir), data_dir, expected_sql("near_copy_components"))
+
+
+def test_the_mix_meets_the_targets_of_the_given_sources(spark, tables):
+    mixed = table_of(queries.source_mix(spark, tables))
+    sources = mixed.groupby(mixed.doc_id.map(dict(select(tables, "SELECT doc_id, source FROM documents"))))
+    assert (sources["size"].sum() == sources.source_size.first()).all()
+    assert sources.target.first().sum() == pytest.approx(mixed["size"].sum())
+    assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()
+
+
+def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, tables):
+    holders = "SELECT doc_id, EXISTS (FROM benchmark b WHERE contains(d.text, b.text)) FROM documents d"
+    assert_rows(queries.benchmark_leaks(spark, tables).select("doc_id", "contaminated"), select(tables, holders))
