@@ -45,12 +45,16 @@ def test_a_huge_stop_list_is_joined_with_the_same_results(spark):
     analyzer = Analyzer.from_lexicon(spark.range(120_000).selectExpr("concat('w', id) AS word", "id > 0 AS is_stop"))
     articles = small_table(spark, [(1, "b w7 w0 W119999 a b"), (2, "w1"), (3, None)], "doc_id bigint, text string")
     assert_rows(analyzer.analyze(articles), [(1, ["b", "w0", "a", "b"]), (2, []), (3, [])])
-    assert_rows(analyzer.mark_terms(small_table(spark, [("w7",), ("w0",)], "term string")), [("w7", False), ("w0", True)])
+    assert_rows(
+        analyzer.mark_terms(small_table(spark, [("w7",), ("w0",)], "term string")), [("w7", False), ("w0", True)]
+    )
 
 
 def test_silhouettes_in_blocks_equal_those_in_one(spark):
     vectors = np.random.default_rng(0).normal(size=(60, 2)).tolist()
-    points = small_table(spark, [(at % 37, vector) for at, vector in enumerate(vectors)], "c int, features array<double>")
+    points = small_table(
+        spark, [(at % 37, vector) for at, vector in enumerate(vectors)], "c int, features array<double>"
+    )
     assert_rows(silhouette_report(points, "c", 2, per_block=5), rows_of(silhouette_report(points, "c", 2)))
 
 
@@ -88,7 +92,9 @@ def test_a_few_training_rows_still_give_a_prediction(spark, tmp_path, n_training
 
 
 def test_two_training_articles_fill_both_folds(spark, tmp_path):
-    articles = [{"doc_id": at, "text": word, "featured": int(word == "up")} for at, word in [(1, "up"), (3, "no"), (9, "up")]]
+    articles = [
+        {"doc_id": at, "text": word, "featured": int(word == "up")} for at, word in [(1, "up"), (3, "no"), (9, "up")]
+    ]
     predicted = text.text_classifier_cross_validated(spark, write_tables(tmp_path, articles=articles))
     assert_rows(predicted.select("doc_id", "prediction"), [(9, 1)])
 
@@ -114,7 +120,9 @@ def test_pools_give_the_minimax_curve(points):
     starts = pool_starts(n, total)
     fitted = np.repeat(np.add.reduceat(total, starts) / np.add.reduceat(n, starts), np.diff(starts, append=len(n)))
     ends = range(1, len(n) + 1)
-    minimax = [max(min(total[a:b].sum() / n[a:b].sum() for b in ends[at:]) for a in range(at + 1)) for at in range(len(n))]
+    minimax = [
+        max(min(total[a:b].sum() / n[a:b].sum() for b in ends[at:]) for a in range(at + 1)) for at in range(len(n))
+    ]
     np.testing.assert_allclose(fitted, minimax, atol=1e-9)
 
 
@@ -195,7 +203,8 @@ def test_usual_profiles_are_read_without_python_and_agree_with_the_strict_parser
     usual = [
         "<profile></profile>",
         '<profile level="3"><bio> a &amp;amp; é\n&lt; </bio><badge points="4">x</badge><bio>second</bio></profile>',
-        '<profile level=""><bio></bio><bio>b</bio><badge points="9"></badge><badge>null</badge><badge></badge></profile>',
+        '<profile level=""><bio></bio><bio>b</bio><badge points="9"></badge>'
+        '<badge>null</badge><badge></badge></profile>',
         '<profile level="1234567890"><badge points="x">&amp; &gt;</badge><badge points="007"> 1.50 </badge></profile>',
     ]
     unusual = ["<profile><bio> </bio></profile>", "<profile><bio>a<b>c</b></bio></profile>", "<profile>", "", None]

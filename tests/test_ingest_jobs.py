@@ -110,8 +110,12 @@ def test_an_overwrite_without_new_rows_deletes_and_a_failed_one_changes_nothing(
 
 def test_audit_figures_count_only_written_rows(spark, tmp_path):
     early, late = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 3, 11)
-    views = [{"ts": early, "dwell": 2.5, "user_id": 1}, {"ts": late, "dwell": float("nan")}, {"ts": late}, {"dwell": -1.0}]
-    assert_rows(audited_table_load(spark, write_tables(tmp_path, page_views=views)), [(4, 1, 3, 2, 1, 2.5, early, late)])
+    views = [
+        {"ts": early, "dwell": 2.5, "user_id": 1}, {"ts": late, "dwell": float("nan")}, {"ts": late}, {"dwell": -1.0}
+    ]
+    assert_rows(
+        audited_table_load(spark, write_tables(tmp_path, page_views=views)), [(4, 1, 3, 2, 1, 2.5, early, late)]
+    )
 
 
 def test_a_single_day_is_delivered_and_archived(spark, tmp_path):

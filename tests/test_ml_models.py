@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
 
+from shelfwise.ml import ratings as rating_model
 from shelfwise.ml.factors import best_matches
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
 from shelfwise.ml.queries import classifiers, clusters, recommendations, regressors
@@ -237,3 +238,19 @@ def test_constant_features_and_targets_get_no_coefficient(spark, tmp_path, n_poi
     shrunk = slope and slope / (1 + 0.3 / (slope * np.arange(n_points).std()))
     intercept = 0.7 + (slope - shrunk) * (n_points - 1) / 2
     np.testing.assert_allclose(fit.coefficient, [intercept, shrunk] + [0] * 9, atol=1e-9)
+
+
+def test_what_readers_chose_to_rate_lowers_the_error(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(0)
+    pairs = [(user, doc) for user in range(60) for doc in range(20) if random.random() < 0.3 + 0.5 * ((user + doc) % 2)]
+    rated = small_table(
+        spark, [(*pair, 1 + 4 * (sum(pair) % 2)) for pair in pairs], "user_id long, doc_id long, rating int"
+    )
+
+    def squared_error(name: str) -> float:
+        predicted = table_of(rating_model.RatingModel.fit(rated, str(tmp_path / name), rank=2).predict(rated))
+        return ((predicted.rating - predicted.prediction) ** 2).mean()
+
+    with_signals = squared_error("with")
+    monkeypatch.setattr(rating_model, "_SIGNAL_SHRINKAGE", 1e18)
+    assert with_signals < 0.99 * squared_error("without")

@@ -20,7 +20,9 @@ def minute(number: float) -> datetime:
 
 def test_each_review_takes_the_earliest_free_view(spark, tmp_path):
     chance = random.Random(0)
-    reviews, views = ([(chance.choice([1, 1, chance.randrange(60)]), chance.randrange(40), at) for at in range(300)] for _ in "rv")
+    reviews, views = (
+        [(chance.choice([1, 1, chance.randrange(60)]), chance.randrange(40), at) for at in range(300)] for _ in "rv"
+    )
     free, expected = sorted(views), []
     for user, ts, review in sorted(reviews):
         view = next((view for view in free if view[0] == user and view[1] <= ts), None)
@@ -52,7 +54,9 @@ def test_windows_need_not_be_a_multiple_of_their_slide(spark, tmp_path):
 
 def test_alike_articles_with_readers_who_rate_nearly_everything(spark, tmp_path):
     chance = random.Random(1)
-    pairs = [(user, doc) for user in range(150) for doc in range(80) if doc < 2 or chance.random() < 0.9 / (1 + user) ** 1.5]
+    pairs = [
+        (user, doc) for user in range(150) for doc in range(80) if doc < 2 or chance.random() < 0.9 / (1 + user) ** 1.5
+    ]
     reviews = [
         {"review_id": at, "user_id": user, "doc_id": doc, "rating": chance.randint(1, 5)}
         for at, (user, doc) in enumerate(pairs)
@@ -63,7 +67,9 @@ def test_alike_articles_with_readers_who_rate_nearly_everything(spark, tmp_path)
 
 def test_personalized_ranks(spark, tmp_path):
     links = {1: [1, 2, 3], 2: [4], 4: [5], 5: [6], 7: [1]}
-    edges = [{"src": src, "dst": dst} for src, ends in links.items() for dst in ends] + [{"src": 1, "dst": 2}, {"src": 9}]
+    edges = [{"src": src, "dst": dst} for src, ends in links.items() for dst in ends] + [
+        {"src": 1, "dst": 2}, {"src": 9}
+    ]
     expected = []
     for source in (1, 3):
         values = {source: 1.0}
