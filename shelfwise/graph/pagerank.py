@@ -44,8 +44,8 @@ def personalized_ranks(edges: DataFrame, sources: Sequence[int], iterations: int
     vertex = F.col("vertex")
     with adjacency(_distinct_links(edges), weigh=_shares) as graph:
         everyone = materialize(vertices_of(graph.edges), "vertices")
-        start = everyone.where(vertex.isin(*sources)).select(vertex.alias("source"), "vertex", F.lit(1.0).alias("value"))
-        start = materialize(start, "sources")
+        start = everyone.select(vertex.alias("source"), "vertex", F.lit(1.0).alias("value"))
+        start = materialize(start.where(vertex.isin(*sources)), "sources")
 
         def step(values: DataFrame) -> DataFrame:
             sent = graph.send(values).select("source", "vertex", DAMPING * F.col("value") * F.col("share"))

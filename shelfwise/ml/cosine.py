@@ -47,10 +47,11 @@ def _candidates(entries: DataFrame, joins: RatingJoins, k: int, least: float, sc
     the two vectors up to that reader bound the cosine (Bayardo, Ma and Srikant, 2007).
     """
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("user_id", F.struct("squares", "doc_id").alias(name), F.col("share").alias(f"{name}_share"))
+
     def met(one: DataFrame, other: DataFrame) -> DataFrame:
-        columns = ["user_id", F.struct("squares", "doc_id"), "share"]
-        one, other = (side.select(*columns).toDF("user_id", name, f"{name}_share") for side, name in zip((one, other), "xy"))
-        found = joins.users.join(one, other, ["user_id"], spread_by=["x"])
+        found = joins.users.join(side(one, "x"), side(other, "y"), ["user_id"], spread_by=["x"])
         return found.where((F.col("x") != F.col("y")) & (F.col("x_share") * F.col("y_share") >= least**2))
 
     strong = entries.where(F.col("share") >= least**2)

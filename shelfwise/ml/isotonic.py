@@ -56,7 +56,8 @@ def _pool_block(block: pa.Table) -> pa.Table:
     ordered = block.sort_by("first_x")
     n, total = ordered["n"].to_numpy(), ordered["total"].to_numpy()
     starts = pool_starts(n, total)
-    ends = {"first_x": ordered["first_x"].take(starts), "last_x": ordered["last_x"].take(np.append(starts[1:], len(n)) - 1)}
+    lasts = np.append(starts[1:], len(n)) - 1
+    ends = {"first_x": ordered["first_x"].take(starts), "last_x": ordered["last_x"].take(lasts)}
     return pa.table({**ends, "n": np.add.reduceat(n, starts), "total": np.add.reduceat(total, starts)})
 
 

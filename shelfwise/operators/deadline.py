@@ -83,7 +83,7 @@ def _extrapolate(totals: np.ndarray, share_read: float, confidence: float) -> li
         margin = z * math.sqrt(variance)
         return measure, estimate, estimate - margin, estimate + margin, share_read
 
-    rows = [bounds(name, seen.sum() / share_read, seen / share_read) for name, seen in (("count", counts), ("sum", sums))]
+    rows = [bounds(name, scaled.sum(), scaled) for name, scaled in zip(("count", "sum"), totals.T / share_read)]
     if not counts.any():
         return [*rows, ("mean", None, None, None, share_read)]
     mean = sums.sum() / counts.sum()

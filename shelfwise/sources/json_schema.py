@@ -8,17 +8,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from shelfwise.session import scoped_settings
 from shelfwise.sources.json_records import is_one_object
 from shelfwise.workspace import Scratch
 
 # The last of repeated keys counts, and stored numbers keep the form in which they were written.
-_VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.variant.writeShredding.enabled": "false"}
+_VARIANT_SETTINGS = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.writeShredding.enabled": "false",
+}
 # Spark's names for the kinds of JSON values; all others are numbers that fit no bigint.
-_KINDS = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "BIGINT": "bigint", "OBJECT": "struct", "ARRAY": "array"}
-_SCALARS = {"boolean": BooleanType(), "string": StringType(), "bigint": LongType(), "double": DoubleType()}
+_KINDS = dict(VOID="null", BOOLEAN="boolean", STRING="string", BIGINT="bigint", OBJECT="struct", ARRAY="array")
+_SCALARS = {"boolean": T.BooleanType(), "string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
 _STEP = re.compile(r"\[\]|\.(?:\\.|[^.\[\\])*", re.DOTALL)
 
 
@@ -44,7 +47,7 @@ def discover_paths(frame: DataFrame, column: str) -> DataFrame:
         return scratch.keep(counted.withColumn("merged_type", merged.otherwise("string")))
 
 
-def merged_schema(paths: DataFrame) -> StructType:
+def merged_schema(paths: DataFrame) -> T.StructType:
     """The schema that `from_json` and the JSON reader can read the records with."""
     root: dict = {}
     types = dict(paths.select("path", "merged_type").distinct().toLocalIterator())
@@ -67,11 +70,11 @@ def _kind(value: Column) -> Column:
     return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("double"))
 
 
-def _data_type(path: str, steps: dict, types: Mapping[str, str]) -> DataType:
+def _data_type(path: str, steps: dict, types: Mapping[str, str]) -> T.DataType:
     kind = types.get(path, "string")
     if kind == "array":
-        return ArrayType(_data_type(f"{path}[]", steps.get("[]", {}), types))
+        return T.ArrayType(_data_type(f"{path}[]", steps.get("[]", {}), types))
     if kind == "struct":
-        names = {step: re.sub(r"\\(.)", r"\1", step[1:]) for step in sorted(steps)}
-        return StructType([StructField(name, _data_type(path + step, steps[step], types)) for step, name in names.items()])
+        fields = ((re.sub(r"\\(.)", r"\1", step[1:]), _data_type(path + step, steps[step], types)) for step in steps)
+        return T.StructType([T.StructField(*field) for field in sorted(fields)])
     return _SCALARS[kind]

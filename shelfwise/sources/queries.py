@@ -149,7 +149,8 @@ def csv_line_ingest(
 
 def json_schema_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every path and kind of value in the page views' JSON properties; the merged schema goes to schema.json."""
-    paths = json_schema.discover_paths(use_all_cores(read_table(spark, data_dir, "page_views").select("props")), "props")
+    views = use_all_cores(read_table(spark, data_dir, "page_views").select("props"))
+    paths = json_schema.discover_paths(views, "props")
     with publishing(spark, output, "json-schema") as folder:
         filesystem.write_text(spark, f"{folder}/schema.json", json_schema.merged_schema(paths).json())
     return paths

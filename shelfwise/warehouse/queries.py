@@ -277,6 +277,6 @@ def partition_upkeep(spark: SparkSession, data_dir: str, database: str | None =
         table.rename({"tier": "live", "day": days[0]}, {"tier": "archive", "day": days[0]})
     if len(days) > 1:
         table.empty({"tier": "live", "day": days[1]})
-    figures = F.count("*").alias("n_rows"), F.min("review_id").alias("first_review"), F.max("review_id").alias("last_review")
-    contents = spark.table(table.name).groupBy(*keys).agg(*figures)
+    contents = spark.table(table.name).groupBy(*keys).agg(F.count("*"), F.min("review_id"), F.max("review_id"))
+    contents = contents.toDF(*keys, "n_rows", "first_review", "last_review")
     return table.partitions().join(contents, keys, "left").fillna(0, ["n_rows"])

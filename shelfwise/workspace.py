@@ -19,11 +19,12 @@ from shelfwise.session import scoped_settings
 from shelfwise.sources import filesystem, snapshots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Once a step's table is written, nothing reads its shuffle files again, so Spark may drop them right away.
 _STEP_SETTINGS = {
+    # Once a step's table is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
