@@ -84,17 +84,16 @@ def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -
     requests = texts.mapInArrow(ask, "shard int, docs binary, keys binary, sums binary, n_symbols binary")
     uncached = _model_shards(model.weights.drop("frequency"), n_shards, lambda keys: ~shared.value[1].holds(keys))
     joined = requests.groupBy("shard").cogroup(uncached)
-    partial_sums = joined.applyInArrow(_look_up, "doc bigint, weight bigint, n_symbols bigint")
-    # Repeated rows add to the weight and to the symbols alike.
-    totals = partial_sums.groupBy("doc").agg(
-        (F.max("n_symbols") - (order - 1)).alias("n_words"),
-        F.exp(-F.sum("weight") / F.sum("n_symbols") / UNITS_PER_NAT - model.floor).alias("perplexity"),
+    replies = joined.applyInArrow(
+        lambda asked, grams: _look_up(asked, grams, n_shards), "shard int, docs binary, sums binary, n_symbols binary"
     )
+    totals = replies.groupBy("shard").applyInArrow(_add_up, "doc bigint, mean_weight double, n_symbols bigint")
     rows = docs.select(row_key().alias("row"), "lang").join(totals, F.xxhash64("row") == F.col("doc"))
-    perplexity = F.when(F.col("n_words") > 0, F.col("perplexity")).alias("perplexity")
+    n_words = (F.col("n_symbols") - (order - 1)).alias("n_words")
+    perplexity = F.when(n_words > 0, F.exp(-F.col("mean_weight") / UNITS_PER_NAT - model.floor)).alias("perplexity")
     try:
         with Scratch(spark, "perplexity") as scratch:
-            return scratch.keep(rows.select("row.doc_id", "lang", "n_words", perplexity, "row"))
+            return scratch.keep(rows.select("row.doc_id", "lang", n_words, perplexity, "row"))
     finally:
         shared.destroy()
 
@@ -164,14 +163,24 @@ def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache
     return pa.concat_tables([asked, settled], promote_options="default")
 
 
-def _look_up(requests: pa.Table, grams: pa.Table) -> pa.Table:
-    """One shard's share of each document's weight."""
+def _look_up(requests: pa.Table, grams: pa.Table, n_shards: int) -> pa.Table:
+    """One shard's share of each document's weight, dealt out by document."""
     is_asked = requests["keys"].is_valid().to_numpy()
     asked, settled = requests.filter(is_asked), requests.filter(~is_asked)
     found = pc.index_in(pa.array(_values(asked, "keys")), pa.array(_values(grams, "key")))
     docs = _values(asked, "docs")
     by_doc = ragged.run_offsets(docs)
     sums = ragged.sums(pa.array(_weights(grams)).take(found).fill_null(0).to_numpy(), by_doc)
-    looked_up = {"doc": docs[by_doc[:-1]], "weight": sums, "n_symbols": np.zeros_like(sums)}
-    passed_on = dict(zip(looked_up, (_values(settled, name) for name in ("docs", "sums", "n_symbols"))))
-    return pa.concat_tables([pa.table(looked_up).filter(sums != 0), pa.table(passed_on)])
+    looked_up = {"docs": docs[by_doc[:-1]], "sums": sums, "n_symbols": np.zeros_like(sums)}
+    both = {name: np.concatenate((values[sums != 0], _values(settled, name))) for name, values in looked_up.items()}
+    return deal(both["docs"].view(np.uint64), n_shards, **both)
+
+
+def _add_up(replies: pa.Table) -> pa.Table:
+    """Each document's weight per symbol. Repeated rows add to the weight and to the symbols alike."""
+    shares = pa.table({name: _values(replies, name) for name in ("docs", "sums", "n_symbols")})
+    totals = shares.group_by("docs", use_threads=False).aggregate(
+        [("sums", "sum"), ("n_symbols", "sum"), ("n_symbols", "max")]
+    )
+    mean_weights = totals["sums_sum"].to_numpy() / totals["n_symbols_sum"].to_numpy()
+    return pa.table({"doc": totals["docs"], "mean_weight": mean_weights, "n_symbols": totals["n_symbols_max"]})
