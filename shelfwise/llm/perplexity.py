@@ -67,7 +67,7 @@ def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.75,
 def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -> DataFrame:
     """(doc_id, lang, n_words, perplexity, row) for every row; the perplexity is null for a text without words.
 
-    The cache has at most 2^`cache_bits` entries of 12 bytes. Its size does not affect the result.
+    The cache has at most 2^`cache_bits` entries of 8 bytes. Its size does not affect the result.
     """
     spark, order = docs.sparkSession, model.order
     texts = keyed_texts(docs).select(F.xxhash64("row").alias("doc"), "text")
@@ -99,9 +99,12 @@ def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -
 
 
 class _Cache(NamedTuple):
-    """A table with one entry per slot: the most frequent of the n-grams whose keys lead there."""
+    """A table with one entry per slot: the most frequent of the n-grams whose keys lead there.
 
-    keys: np.ndarray
+    A key's high bits are its slot, and its low half is kept as the entry's tag.
+    """
+
+    tags: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -117,13 +120,13 @@ class _Cache(NamedTuple):
 
         entries = _model_shards(weights, n_shards).applyInArrow(most_frequent, "key binary, weight binary")
         entries = scratch.store(entries).toArrow()
-        cache, keys = cls(np.zeros(n_slots, np.uint64), np.zeros(n_slots, np.int32)), _values(entries, "key")
+        cache, keys = cls(np.zeros(n_slots, np.uint32), np.zeros(n_slots, np.int32)), _values(entries, "key")
         slots = slots_of(keys.view(np.uint64), n_slots)
-        cache.keys[slots], cache.weights[slots] = keys.view(np.uint64), _weights(entries)
+        cache.tags[slots], cache.weights[slots] = keys.astype(np.uint32), _weights(entries)
         return cache
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        return self.keys[slots_of(keys, len(self.keys))] == keys
+        return self.tags[slots_of(keys, len(self.tags))] == keys.astype(np.uint32)
 
 
 def _model_shards(
@@ -157,7 +160,7 @@ def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache
     places = np.flatnonzero(known.may_hold(keys))
     keys, by_doc = keys[places], np.searchsorted(places, offsets * order)
     cached = cache.holds(keys)
-    sums = ragged.sums(cache.weights[slots_of(keys, len(cache.keys))] * cached, by_doc)
+    sums = ragged.sums(cache.weights[slots_of(keys, len(cache.tags))] * cached, by_doc)
     asked = deal(keys[~cached], n_shards, docs=np.repeat(docs, np.diff(by_doc))[~cached], keys=keys[~cached])
     settled = deal(docs.view(np.uint64), n_shards, docs=docs, sums=sums, n_symbols=np.diff(offsets))
     return pa.concat_tables([asked, settled], promote_options="default")
