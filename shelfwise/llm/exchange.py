@@ -1,13 +1,15 @@
 """Shuffling billions of small keys as packed arrays.
 
 A corpus has about one shingle or n-gram per word, and a Spark row for each would cost several times the corpus.
-Here a task sends each shard one row with all its keys for that shard, and Spark shuffles and groups those rows.
+Here a sender makes one row with all its keys for a shard, and Spark shuffles and groups those rows. With very many
+shards such rows would again hold a key or two, so the keys then travel in hops, from coarse shards to fine ones.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -23,10 +25,68 @@ from shelfwise.llm.rows import text_bytes
 # A task holds one block of texts, or one shard of keys, at a time. These sizes bound its memory.
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 1 << 20
+# In one hop, a sender writes to at most this many shards.
+FAN_OUT = 2048
+
+
+def parts_for(spark: SparkSession, amount: float, per_part: int) -> int:
+    """Into how many parts to cut `amount`, so that they stay small and every core gets one."""
+    return max(math.ceil(amount / per_part), spark.sparkContext.defaultParallelism)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Ranges of 64-bit hashes, or routes. `hops` has the number of ranges that each hop tells apart."""
+
+    hops: tuple[int, ...]
+
+    @classmethod
+    def for_keys(cls, spark: SparkSession, n_keys: float) -> Shards:
+        """Enough shards for this many keys, reached in as few hops as `FAN_OUT` allows."""
+        needed = parts_for(spark, n_keys, SHARD_KEYS)
+        n_hops = max(math.ceil(math.log(needed, FAN_OUT)), 1)
+        return cls(tuple(math.ceil(needed ** (1 / n_hops)) ** hop for hop in range(1, n_hops + 1)))
+
+    @property
+    def finer(self) -> Shards | None:
+        """The hops after the first, if there are any."""
+        return Shards(self.hops[1:]) if self.hops[1:] else None
+
+    def schema(self, *columns: str) -> str:
+        """The schema of what `deal` makes of these columns."""
+        return ", ".join(["shard bigint", *(f"{name} binary" for name in columns + ("routes",) * bool(self.finer))])
+
+    def deal(self, routes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """One row for each shard of the first hop, with its share of every column packed in the given order."""
+        shards = ((routes >> 32) * np.uint64(self.hops[0]) >> 32).astype(np.min_scalar_type(self.hops[0]))
+        order = np.argsort(shards, kind="stable")
+        offsets = ragged.run_offsets(shards[order])
+        sent = columns | {"routes": routes} if self.finer else columns
+        packed = {name: ragged.pack(values[order], offsets) for name, values in sent.items()}
+        return pa.table({"shard": shards[order[offsets[:-1]]].astype(np.int64), **packed})
+
+    def receivers(self, dealt: DataFrame, sender: Column) -> GroupedData:
+        """Dealt rows by the `node` that takes them. A coarse shard is shared by several, each for some senders."""
+        lanes = self.hops[-1] // self.hops[0]
+        lane = F.pmod(F.xxhash64(sender), F.lit(lanes)) if self.finer else 0
+        return dealt.withColumn("node", F.col("shard") * lanes + lane).groupBy("node")
+
+    def gather(self, dealt: DataFrame) -> GroupedData:
+        """Take dealt rows through all further hops, and group them by their final shard."""
+        received, finer = self.receivers(dealt, F.spark_partition_id()), self.finer
+        if not finer:
+            return received
+        names = dealt.drop("shard", "routes").columns
+
+        def relay(rows: pa.Table) -> pa.Table:
+            routes = ragged.unpack(rows["routes"], np.uint64)[0]
+            return finer.deal(routes, **{name: ragged.unpack(rows[name])[0].reshape(len(routes), -1) for name in names})
+
+        return finer.gather(received.applyInArrow(relay, finer.schema(*names)))
 
 
 class Keys(NamedTuple):
-    """Keys to count. `routes` are 64-bit hashes that pick the shard; `tags` tell a shard's keys apart."""
+    """Keys to count. `routes` pick the shard, and `tags` tell a shard's keys apart."""
 
     routes: np.ndarray
     tags: np.ndarray
@@ -49,74 +109,88 @@ class Block(Protocol):
         """The result for these rows."""
 
 
-def parts_for(spark: SparkSession, amount: float, per_part: int) -> int:
-    """Into how many parts to cut `amount`, so that they stay small and every core gets one."""
-    return max(math.ceil(amount / per_part), spark.sparkContext.defaultParallelism)
-
-
-def shard_column(route: Column, n_shards: int) -> Column:
-    """The shard that `deal` picks for a route. Each shard is one range of the unsigned routes."""
-    return F.shiftright(F.shiftrightunsigned(route, 32) * n_shards, 32).cast("int")
-
-
-def deal(routes: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.Table:
-    """One row for each shard that a route picks, with its share of every column packed in the given order."""
-    shards = ((routes >> 32) * np.uint64(n_shards) >> 32).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    offsets = ragged.run_offsets(shards[order])
-    packed = {name: ragged.pack(values[order], offsets) for name, values in columns.items()}
-    return pa.table({"shard": shards[order[offsets[:-1]]].astype(np.int32), **packed})
-
-
 def with_corpus_counts(
     texts: DataFrame, analyse: Callable[[pa.Table], Block], schema: str, tag_type: type, bytes_per_key: float
 ) -> DataFrame:
     """Let blocks of (row, text, ...) rows learn how often their keys occur in all blocks, and return their results.
 
     Rows with the same `row` share a block. Each block sums its own repeats first, so even a key that every
-    document has reaches its shard only once per block. Shards answer only for keys whose total is not one.
-    `analyse` runs twice on each block, which is cheaper than storing its keys.
+    document has reaches its shard only once per sender. Shards answer only for keys whose total is not one, and
+    totals stop at 2^32 - 1. `analyse` runs twice on each block, which is cheaper than storing its keys.
     """
     spark, size = texts.sparkSession, text_bytes(texts)
-    n_blocks, n_shards = parts_for(spark, size, BLOCK_BYTES), parts_for(spark, size / bytes_per_key, SHARD_KEYS)
+    block = F.pmod(F.xxhash64("row"), F.lit(parts_for(spark, size, BLOCK_BYTES)))
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def ask(rows: pa.Table) -> pa.Table:
-        routes, tags, weights = analyse(rows).keys
-        order, offsets = _group_equal(routes)
-        once = order[offsets[:-1]]
-        subtotals = np.diff(offsets) if weights is None else ragged.sums(weights[order], offsets)
-        dealt = deal(routes[once], n_shards, tags=tags[once].astype(tag_type), subtotals=subtotals.astype(np.uint32))
-        firsts = ragged.unpack(dealt["tags"], tag_type)[1][:-1]
-        return dealt.append_column("first", [firsts]).append_column("block", pa.repeat(rows["block"][0], len(dealt)))
-
-    def answer(requests: pa.Table) -> pa.Table:
-        requests = requests.sort_by("block")
-        tags, by_request = ragged.unpack(requests["tags"], tag_type)
-        order, offsets = _group_equal(tags)
-        totals = ragged.sums(ragged.unpack(requests["subtotals"], np.uint32)[0][order], offsets)
-        counts = _spread(Counts(totals, np.ones(len(totals), bool)), order, offsets)
-        told = np.flatnonzero(counts.totals != 1)
-        by_reply = np.searchsorted(told, by_request)
-        places = told + np.repeat(requests["first"].to_numpy() - by_request[:-1], np.diff(by_reply))
-        columns = {"places": places.astype(np.uint32), "totals": counts.totals[told], "chosen": counts.chosen[told]}
-        return pa.table({"block": requests["block"]} | {name: ragged.pack(v, by_reply) for name, v in columns.items()})
+    def blocks() -> GroupedData:
+        return texts.withColumn("node", block).groupBy("node")
 
     def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block = analyse(rows)
-        order, offsets = _group_equal(block.keys.routes)
-        counts = Counts(np.ones(len(offsets) - 1, np.uint32), np.ones(len(offsets) - 1, bool))
-        places = ragged.unpack(replies["places"], np.uint32)[0]
-        counts.totals[places] = ragged.unpack(replies["totals"], np.uint32)[0]
-        counts.chosen[places] = ragged.unpack(replies["chosen"], bool)[0]
-        return block.finish(_spread(counts, order, offsets)).cast(result_schema)
+        analysed = analyse(rows)
+        return analysed.finish(_learnt(analysed.keys, replies)).cast(result_schema)
 
-    def blocks() -> GroupedData:
-        return texts.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)).cast("int")).groupBy("block")
+    replies = _ask(blocks, lambda rows: analyse(rows).keys, Shards.for_keys(spark, size / bytes_per_key), tag_type)
+    return blocks().cogroup(replies).applyInArrow(conclude, schema)
+
+
+def _ask(
+    askers: Callable[[], GroupedData], keys_of: Callable[[pa.Table], Keys], shards: Shards, tag_type: type
+) -> GroupedData:
+    """The replies to every asking node. A node of a coarse shard asks finer ones in turn, and passes theirs back."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        keys = keys_of(rows)
+        order, offsets = _group_equal(keys.routes)
+        once, subtotals = order[offsets[:-1]], _totals(keys, order, offsets)
+        dealt = shards.deal(keys.routes[once], tags=keys.tags[once].astype(tag_type), subtotals=subtotals)
+        firsts = ragged.unpack(dealt["tags"], tag_type)[1][:-1]
+        return dealt.append_column("first", [firsts]).append_column("asker", pa.repeat(rows["node"][0], len(dealt)))
+
+    def asked_keys(requests: pa.Table) -> Keys:
+        requests = requests.sort_by("asker")
+        tags = ragged.unpack(requests["tags"], tag_type)[0]
+        routes = ragged.unpack(requests["routes"], np.uint64)[0] if shards.finer else tags
+        return Keys(routes, tags, ragged.unpack(requests["subtotals"], np.uint32)[0])
 
-    requests = blocks().applyInArrow(ask, "shard int, tags binary, subtotals binary, first bigint, block int")
-    replies = requests.groupBy("shard").applyInArrow(answer, "block int, places binary, totals binary, chosen binary")
-    return blocks().cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    def answer(requests: pa.Table) -> pa.Table:
+        keys = asked_keys(requests)
+        order, offsets = _group_equal(keys.tags)
+        totals = _totals(keys, order, offsets)
+        return _replies(requests, _spread(Counts(totals, np.ones(len(totals), bool)), order, offsets))
+
+    def pass_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
+        return _replies(requests, _learnt(asked_keys(requests), replies))
+
+    def receivers() -> GroupedData:
+        return shards.receivers(sent, F.col("asker"))
+
+    sent = askers().applyInArrow(ask, f"{shards.schema('tags', 'subtotals')}, first bigint, asker bigint")
+    schema = "node bigint, places binary, totals binary, chosen binary"
+    if not shards.finer:
+        return receivers().applyInArrow(answer, schema).groupBy("node")
+    further = _ask(receivers, asked_keys, shards.finer, tag_type)
+    return receivers().cogroup(further).applyInArrow(pass_back, schema).groupBy("node")
+
+
+def _replies(requests: pa.Table, counts: Counts) -> pa.Table:
+    """For each request, the counts other than one, by their places among the asker's sorted distinct keys."""
+    requests = requests.select(["asker", "first", "subtotals"]).sort_by("asker")
+    by_request = ragged.unpack(requests["subtotals"], np.uint32)[1]
+    told = np.flatnonzero(counts.totals != 1)
+    by_reply = np.searchsorted(told, by_request)
+    places = told + np.repeat(requests["first"].to_numpy() - by_request[:-1], np.diff(by_reply))
+    columns = {"places": places.astype(np.uint32), "totals": counts.totals[told], "chosen": counts.chosen[told]}
+    return pa.table({"node": requests["asker"]} | {name: ragged.pack(v, by_reply) for name, v in columns.items()})
+
+
+def _learnt(keys: Keys, replies: pa.Table) -> Counts:
+    """The counts of an asker's keys."""
+    order, offsets = _group_equal(keys.routes)
+    counts = Counts(np.ones(len(offsets) - 1, np.uint32), np.ones(len(offsets) - 1, bool))
+    places = ragged.unpack(replies["places"], np.uint32)[0]
+    counts.totals[places] = ragged.unpack(replies["totals"], np.uint32)[0]
+    counts.chosen[places] = ragged.unpack(replies["chosen"], bool)[0]
+    return _spread(counts, order, offsets)
 
 
 def _group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +199,14 @@ def _group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ragged.run_offsets(values[order])
 
 
+def _totals(keys: Keys, order: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    totals = np.diff(offsets) if keys.weights is None else ragged.sums(keys.weights[order], offsets)
+    return np.minimum(totals, 2**32 - 1).astype(np.uint32)
+
+
 def _spread(groups: Counts, order: np.ndarray, offsets: np.ndarray) -> Counts:
-    """Give all members of a group its total, which stops at 2^32 - 1, and choose the earliest of a chosen group."""
+    """Give all members of a group its total, and choose the earliest member of a chosen group."""
     members = Counts(np.empty(len(order), np.uint32), np.zeros(len(order), bool))
-    members.totals[order] = np.repeat(np.minimum(groups.totals, 2**32 - 1), np.diff(offsets))
+    members.totals[order] = np.repeat(groups.totals, np.diff(offsets))
     members.chosen[np.minimum.reduceat(order, offsets[:-1])] = groups.chosen
     return members

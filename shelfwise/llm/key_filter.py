@@ -31,6 +31,10 @@ class KeyFilter(NamedTuple):
         words[filled["word"].to_numpy()] = filled["marks"].to_numpy()
         return cls(words.view(np.uint64))
 
+    def false_positive_rate(self) -> float:
+        """The share of absent keys that pass."""
+        return float(np.mean((np.bitwise_count(self.words) / 64) ** len(_PROBE_SHIFTS)))
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False only for unsigned keys that the table does not have."""
         words, found = self.words[slots_of(keys, len(self.words))], np.uint64(1)

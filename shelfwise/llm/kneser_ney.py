@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import SHARD_KEYS, deal, parts_for
+from shelfwise.llm.exchange import Shards
 from shelfwise.llm.hashing import GOLDEN, mix, split_words
 from shelfwise.llm.rows import text_bytes, whole_text
 from shelfwise.operators.skew import salted_join
@@ -165,7 +165,8 @@ def _count_top_orders(texts: DataFrame, order: int, least: int) -> DataFrame:
     nominated = texts.mapInArrow(partial(_common_suffixes, order=order), "key bigint, n bigint")
     commonest = nominated.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(_HOT_SUFFIXES)
     hot = np.array([suffix.key for suffix in commonest.collect()], np.int64).view(np.uint64)
-    n_shards = parts_for(texts.sparkSession, text_bytes(texts) / 6, SHARD_KEYS // 2)
+    # A word has about six bytes, and an n-gram takes the room of two keys.
+    shards = Shards.for_keys(texts.sparkSession, 2 * text_bytes(texts) / 6)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches):
@@ -173,9 +174,9 @@ def _count_top_orders(texts: DataFrame, order: int, least: int) -> DataFrame:
             grams, _, frequencies = _sum_equal(grams, np.ones(len(grams), np.int64))
             *_, suffixes, keys = ngram_keys(grams.T)
             routes = np.where(_among(suffixes, hot), keys, suffixes)
-            yield from deal(routes, n_shards, grams=grams, frequencies=frequencies.astype(np.uint32)).to_batches()
+            yield from shards.deal(routes, grams=grams, frequencies=frequencies.astype(np.uint32)).to_batches()
 
-    def gather(shard: pa.Table) -> pa.Table:
+    def count(shard: pa.Table) -> pa.Table:
         grams = ragged.unpack(shard["grams"], np.uint32)[0].reshape(-1, order)
         grams, _, frequencies = _sum_equal(grams, ragged.unpack(shard["frequencies"], np.uint32)[0].astype(np.int64))
         suffixes, n_before, suffix_frequencies = _sum_equal(grams[:, :-1], frequencies)
@@ -187,8 +188,7 @@ def _count_top_orders(texts: DataFrame, order: int, least: int) -> DataFrame:
         return pa.concat_tables(tables, promote_options="default")
 
     schema = ", ".join(f"{word} int" for word in _words(order)) + ", count bigint, frequency bigint, spread boolean"
-    sent = texts.mapInArrow(send, "shard int, grams binary, frequencies binary")
-    return sent.groupBy("shard").applyInArrow(gather, schema)
+    return shards.gather(texts.mapInArrow(send, shards.schema("grams", "frequencies"))).applyInArrow(count, schema)
 
 
 def _levels(counted: DataFrame, order: int, scratch: Scratch) -> dict[int, DataFrame]:

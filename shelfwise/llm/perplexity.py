@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import SHARD_KEYS, deal, parts_for
+from shelfwise.llm.exchange import Shards
 from shelfwise.llm.key_filter import KeyFilter, slots_of
 from shelfwise.llm.kneser_ney import UNITS_PER_NAT, NgramModel, ngram_keys, word_columns
 from shelfwise.llm.rows import keyed_texts, row_key, text_bytes
@@ -28,6 +28,8 @@ from shelfwise.workspace import Scratch
 _MAX_BROADCAST_IDS = 2_000_000
 # Quantiles are read from a histogram of log perplexities with this many bins per nat.
 _BINS_PER_NAT = 1000
+# A word has about six bytes, and about every fifth ends a known n-gram that the cache lacks.
+_WORD_BYTES, _UNCACHED_PER_WORD = 6, 0.2
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -72,22 +74,22 @@ def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -
     spark, order = docs.sparkSession, model.order
     texts = keyed_texts(docs).select(F.xxhash64("row").alias("doc"), "text")
     n_grams = model.weights.count()
-    n_shards = parts_for(spark, max(text_bytes(texts) / 6 * order / 8, n_grams), SHARD_KEYS)
     with Scratch(spark, "ngram-lookups") as scratch:
-        cache = _Cache.of(model.weights, 1 << max(min(cache_bits, n_grams.bit_length()), 1), n_shards, scratch)
-        shared = spark.sparkContext.broadcast((KeyFilter.of(model.weights, scratch), cache))
+        cache = _Cache.of(model.weights, n_grams, cache_bits, scratch)
+        known = KeyFilter.of(model.weights, scratch)
+    shared = spark.sparkContext.broadcast((known, cache))
+    lookups_per_word = _UNCACHED_PER_WORD + order * known.false_positive_rate()
+    shards = Shards.for_keys(spark, max(text_bytes(texts) / _WORD_BYTES * lookups_per_word, n_grams))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches):
-            yield from _requests(batch, order, *shared.value, n_shards).to_batches()
+            yield from _requests(batch, order, *shared.value, shards).to_batches()
 
-    requests = texts.mapInArrow(ask, "shard int, docs binary, keys binary, sums binary, n_symbols binary")
-    uncached = _model_shards(model.weights.drop("frequency"), n_shards, lambda keys: ~shared.value[1].holds(keys))
-    joined = requests.groupBy("shard").cogroup(uncached)
-    replies = joined.applyInArrow(
-        lambda asked, grams: _look_up(asked, grams, n_shards), "shard int, docs binary, sums binary, n_symbols binary"
-    )
-    totals = replies.groupBy("shard").applyInArrow(_add_up, "doc bigint, mean_weight double, n_symbols bigint")
+    schema = shards.schema("docs", "values", "n_symbols")
+    uncached = _model_shards(model.weights.drop("frequency"), shards, lambda keys: ~shared.value[1].holds(keys))
+    joined = shards.gather(texts.mapInArrow(ask, schema)).cogroup(uncached)
+    replies = joined.applyInArrow(lambda requests, grams: _look_up(requests, grams, shards), schema)
+    totals = shards.gather(replies).applyInArrow(_add_up, "doc bigint, mean_weight double, n_symbols bigint")
     rows = docs.select(row_key().alias("row"), "lang").join(totals, F.xxhash64("row") == F.col("doc"))
     n_words = (F.col("n_symbols") - (order - 1)).alias("n_words")
     perplexity = F.when(n_words > 0, F.exp(-F.col("mean_weight") / UNITS_PER_NAT - model.floor)).alias("perplexity")
@@ -108,8 +110,10 @@ class _Cache(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, weights: DataFrame, n_slots: int, n_shards: int, scratch: Scratch) -> _Cache:
+    def of(cls, weights: DataFrame, n_grams: int, max_bits: int, scratch: Scratch) -> _Cache:
         """Shards are ranges of keys, so together they return at most one entry per slot, and one more each."""
+        n_slots = 1 << max(min(max_bits, n_grams.bit_length()), 1)
+        shards = Shards.for_keys(weights.sparkSession, n_grams)
 
         def most_frequent(shard: pa.Table) -> pa.Table:
             keys = _values(shard, "key").view(np.uint64)
@@ -118,7 +122,7 @@ class _Cache(NamedTuple):
             best = order[ragged.run_offsets(slots[order])[:-1]]
             return pa.table({"key": [keys[best].tobytes()], "weight": [_weights(shard)[best].tobytes()]})
 
-        entries = _model_shards(weights, n_shards).applyInArrow(most_frequent, "key binary, weight binary")
+        entries = _model_shards(weights, shards).applyInArrow(most_frequent, "key binary, weight binary")
         entries = scratch.store(entries).toArrow()
         cache, keys = cls(np.zeros(n_slots, np.uint32), np.zeros(n_slots, np.int32)), _values(entries, "key")
         slots = slots_of(keys.view(np.uint64), n_slots)
@@ -130,7 +134,7 @@ class _Cache(NamedTuple):
 
 
 def _model_shards(
-    weights: DataFrame, n_shards: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+    weights: DataFrame, shards: Shards, wanted: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> GroupedData:
     """The rows of a model, or those whose keys are `wanted`, packed and grouped by shard."""
 
@@ -138,10 +142,9 @@ def _model_shards(
         for batch in batches:
             chosen = batch.filter(wanted(batch["key"].to_numpy().view(np.uint64))) if wanted else batch
             columns = {name: chosen[name].to_numpy() for name in chosen.column_names}
-            yield from deal(columns["key"].view(np.uint64), n_shards, **columns).to_batches()
+            yield from shards.deal(columns["key"].view(np.uint64), **columns).to_batches()
 
-    schema = ", ".join(["shard int", *(f"{name} binary" for name in weights.columns)])
-    return weights.mapInArrow(send, schema).groupBy("shard")
+    return shards.gather(weights.mapInArrow(send, shards.schema(*weights.columns)))
 
 
 def _weights(grams: pa.Table) -> np.ndarray:
@@ -152,8 +155,8 @@ def _values(table: pa.Table, column: str) -> np.ndarray:
     return ragged.unpack(table[column], np.int64)[0]
 
 
-def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache, n_shards: int) -> pa.Table:
-    """Rows with the `keys` that shards are to look up for `docs`, and rows with what the cache has settled."""
+def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache, shards: Shards) -> pa.Table:
+    """The `values` of `docs`: keys to look up, and beside a document's `n_symbols`, what the cache has settled."""
     docs = batch["doc"].to_numpy()
     columns, offsets = word_columns(batch["text"], order)
     keys = np.column_stack(ngram_keys(columns)).ravel()
@@ -161,29 +164,29 @@ def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache
     keys, by_doc = keys[places], np.searchsorted(places, offsets * order)
     cached = cache.holds(keys)
     sums = ragged.sums(cache.weights[slots_of(keys, len(cache.tags))] * cached, by_doc)
-    asked = deal(keys[~cached], n_shards, docs=np.repeat(docs, np.diff(by_doc))[~cached], keys=keys[~cached])
-    settled = deal(docs.view(np.uint64), n_shards, docs=docs, sums=sums, n_symbols=np.diff(offsets))
-    return pa.concat_tables([asked, settled], promote_options="default")
+    asking = np.repeat(docs, np.diff(by_doc))[~cached]
+    asked = shards.deal(keys[~cached], docs=asking, values=keys[~cached], n_symbols=np.zeros(len(asking), np.int32))
+    settled = shards.deal(docs.view(np.uint64), docs=docs, values=sums, n_symbols=np.diff(offsets).astype(np.int32))
+    return pa.concat_tables([asked, settled])
+
 
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _values(rows, "docs"), _values(rows, "values"), ragged.unpack(rows["n_symbols"], np.int32)[0]
 
-def _look_up(requests: pa.Table, grams: pa.Table, n_shards: int) -> pa.Table:
+
+def _look_up(requests: pa.Table, grams: pa.Table, shards: Shards) -> pa.Table:
     """One shard's share of each document's weight, dealt out by document."""
-    is_asked = requests["keys"].is_valid().to_numpy()
-    asked, settled = requests.filter(is_asked), requests.filter(~is_asked)
-    found = pc.index_in(pa.array(_values(asked, "keys")), pa.array(_values(grams, "key")))
-    docs = _values(asked, "docs")
-    by_doc = ragged.run_offsets(docs)
-    sums = ragged.sums(pa.array(_weights(grams)).take(found).fill_null(0).to_numpy(), by_doc)
-    looked_up = {"docs": docs[by_doc[:-1]], "sums": sums, "n_symbols": np.zeros_like(sums)}
-    both = {name: np.concatenate((values[sums != 0], _values(settled, name))) for name, values in looked_up.items()}
-    return deal(both["docs"].view(np.uint64), n_shards, **both)
+    docs, values, n_symbols = _entries(requests)
+    found = pa.array(_weights(grams)).take(pc.index_in(values, pa.array(_values(grams, "key"))))
+    weights = np.where(n_symbols > 0, values, found.fill_null(0).to_numpy())
+    by_doc = np.union1d(ragged.run_offsets(docs), np.flatnonzero(n_symbols))
+    docs, n_symbols = docs[by_doc[:-1]], n_symbols[by_doc[:-1]]
+    return shards.deal(docs.view(np.uint64), docs=docs, values=ragged.sums(weights, by_doc), n_symbols=n_symbols)
 
 
 def _add_up(replies: pa.Table) -> pa.Table:
     """Each document's weight per symbol. Repeated rows add to the weight and to the symbols alike."""
-    shares = pa.table({name: _values(replies, name) for name in ("docs", "sums", "n_symbols")})
-    totals = shares.group_by("docs", use_threads=False).aggregate(
-        [("sums", "sum"), ("n_symbols", "sum"), ("n_symbols", "max")]
-    )
-    mean_weights = totals["sums_sum"].to_numpy() / totals["n_symbols_sum"].to_numpy()
-    return pa.table({"doc": totals["docs"], "mean_weight": mean_weights, "n_symbols": totals["n_symbols_max"]})
+    shares = pa.table(list(_entries(replies)), ["doc", "weight", "n"]).group_by("doc", use_threads=False)
+    totals = shares.aggregate([("weight", "sum"), ("n", "sum"), ("n", "max")])
+    mean_weights = totals["weight_sum"].to_numpy() / totals["n_sum"].to_numpy()
+    return pa.table({"doc": totals["doc"], "mean_weight": mean_weights, "n_symbols": totals["n_max"].cast(pa.int64())})

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
 from shelfwise.llm.burrows_wheeler import repeated_windows
-from shelfwise.llm.exchange import BLOCK_BYTES, Counts, Keys, parts_for, shard_column, with_corpus_counts
+from shelfwise.llm.exchange import BLOCK_BYTES, Counts, Keys, parts_for, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, eight_bytes_at, mix
 from shelfwise.llm.rows import ROW, attach, keyed_texts, unused_name, whole_text, with_fields
 from shelfwise.workspace import Scratch
@@ -189,7 +189,7 @@ def _single_by_transform(pieces: DataFrame, length: int) -> DataFrame:
         return pa.concat_tables(transforms(shard.sort_by("anchor")))
 
     size = pieces.agg(F.sum(F.col("end") - F.col("start") + length)).first()[0] or 0
-    shard = shard_column(F.col("anchor"), parts_for(pieces.sparkSession, size, BLOCK_BYTES // 4))
+    shard = F.pmod("anchor", F.lit(parts_for(pieces.sparkSession, size, BLOCK_BYTES // 4)))
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(examine, f"{ROW}, start int, end int")
 
 

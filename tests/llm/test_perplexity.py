@@ -13,7 +13,9 @@ from tests.support import assert_rows, table_of
 
 
 @pytest.mark.parametrize("order, prune, cache_bits", [(3, True, 22), (2, False, 1), (4, False, 6)])
-def test_perplexities_equal_those_of_the_recursion(spark, order, prune, cache_bits):
+def test_perplexities_equal_those_of_the_recursion(spark, request, order, prune, cache_bits):
+    if order == 2:
+        request.getfixturevalue("several_hops")
     writer = Writer(n_words=400)
     trusted = [writer.text(1 + at * 2) for at in range(80)] + [None, "Same words", "same WORDS"]
     rows = [*enumerate([*trusted[::9], *(writer.text(30) for _ in range(20))]), *odd_rows(writer, long_words=5000)]
