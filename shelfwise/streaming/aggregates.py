@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
-from shelfwise.functions.temporal import MICROSECOND, epoch_micros, from_epoch_micros
+from shelfwise.functions.temporal import MICROSECOND, as_instant, as_utc_clock
 from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob, read_state
 
 EVENT_TIME = "event_time"
@@ -27,7 +27,7 @@ def interval(length: timedelta) -> str:
 
 def with_event_time(rows: DataFrame, ts: str, lateness: timedelta | None, ahead: timedelta = HEAD_START) -> DataFrame:
     """Drop rows without `ts` and add it, moved `ahead`, as `EVENT_TIME`. Without a `lateness`, none is too late."""
-    timed = rows.where(not_null(ts)).withColumn(EVENT_TIME, F.timestamp_micros(epoch_micros(ts) + ahead // MICROSECOND))
+    timed = rows.where(not_null(ts)).withColumn(EVENT_TIME, as_instant(F.col(ts) + F.lit(ahead)))
     return timed if lateness is None else timed.withWatermark(EVENT_TIME, interval(lateness))
 
 
@@ -49,10 +49,7 @@ class Windows:
 
 def unpack_window(rows: DataFrame, name: str = "window") -> DataFrame:
     """Replace a window struct by the leading zone-less columns NAME_start and NAME_end."""
-    bounds = [
-        from_epoch_micros(F.unix_micros(F.col(name)[bound]) - HEAD_START // MICROSECOND).alias(f"{name}_{bound}")
-        for bound in ("start", "end")
-    ]
+    bounds = [(as_utc_clock(F.col(name)[end]) - F.lit(HEAD_START)).alias(f"{name}_{end}") for end in ("start", "end")]
     return rows.select(*bounds, *(column for column in rows.columns if column != name))
 
 
