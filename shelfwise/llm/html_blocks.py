@@ -17,6 +17,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 _WITHIN_BLOCK = _INLINE | _UNSEEN
+# Elements that lay out a page, and the share of its prose that makes one of them central.
+_BOXES, _CENTRAL_SHARE = frozenset("article div main td".split()), 0.55
 
 # Elements, roles, and words of class names and ids by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -35,7 +37,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class TextBlock(NamedTuple):
-    """Text between two block-level tags. `marking` runs from 0 to 3 with how surely it lies in the article."""
+    """Text between two block-level tags.
+
+    `marking` runs from 0 to 3 with how surely the markup puts it in the article. Where one box holds most of a
+    page's prose, `central` is 1 for that stretch of blocks and -1 for the others.
+    """
 
     text: str
     words: int
@@ -43,6 +49,7 @@ class TextBlock(NamedTuple):
     furniture: int
     marking: int
     headline: int
+    central: int = 0
 
 
 class _Scope(NamedTuple):
@@ -55,6 +62,7 @@ class _Scope(NamedTuple):
     marking: int = 0
     headline: bool = False
     block_tag: str = ""
+    box: object = None
 
 
 def flatten(html: str) -> list[TextBlock]:
@@ -64,7 +72,18 @@ def flatten(html: str) -> list[TextBlock]:
     parser.feed(f"{html}<!--'\"-->")
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return _with_central(parser.blocks, parser.boxes)
+
+
+def _with_central(blocks: list[TextBlock], boxes: list[object]) -> list[TextBlock]:
+    prose = Counter()
+    for block, box in zip(blocks, boxes, strict=True):
+        prose[box] += block.words * (1 - block.link_density) * (1 - block.furniture)
+    least = _CENTRAL_SHARE * prose.total()
+    places = [at for at, box in enumerate(boxes) if prose[box] > least]
+    if len(places) < 2:
+        return blocks
+    return [block._replace(central=1 if places[0] <= at <= places[-1] else -1) for at, block in enumerate(blocks)]
 
 
 @lru_cache(maxsize=4096)
@@ -90,6 +109,7 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
         max(marking, outer.marking),
         outer.headline or tag == "h1",
         outer.block_tag if tag in _INLINE else tag,
+        object() if tag in _BOXES else outer.box,
     )
 
 
@@ -99,6 +119,7 @@ class _Flattener(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[TextBlock] = []
+        self.boxes: list[object] = []
         self._scopes, self._open = [_Scope()], Counter()
         self._runs: list[tuple[str, _Scope]] = []
 
@@ -134,6 +155,7 @@ class _Flattener(HTMLParser):
             scope = max(runs, key=lambda run: len(run[0].strip()))[1]
             flags = int(bool(scope.furniture)), scope.marking, int(scope.headline)
             self.blocks.append(TextBlock(" ".join(words), len(words), min(linked / len(words), 1.0), *flags))
+            self.boxes.append(scope.box)
 
     def _breaks_block(self, tag: str) -> bool:
         return tag not in _WITHIN_BLOCK and not self._scopes[-1].unseen

@@ -1,7 +1,7 @@
 """Extracting the article from a web page, by shallow features of its text blocks (Kohlschütter et al., 2010).
 
 Pages are flattened to blocks. Each block is described by its own and its neighbours' word counts and link
-densities, and by what the markup around it claims. A decision tree, trained on a few labelled pages and compiled
+densities, and by where it lies in the markup. A decision tree, trained on a few labelled pages and compiled
 to one expression, picks the blocks inside each row, so nothing is shuffled.
 """
 
@@ -16,10 +16,12 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from shelfwise.functions.arrays import bind
 from shelfwise.llm import ragged
-from shelfwise.llm.html_blocks import TextBlock, flatten
+from shelfwise.llm.html_blocks import flatten
 from shelfwise.llm.rows import struct_of, whole_text
 from shelfwise.session import small_table
 
@@ -34,12 +36,13 @@ FEATURES = (
     "inside",
     "outside",
     "headline",
+    "central",
 )
 # In labelled pages, every block of the article starts with this sign.
 ARTICLE_MARK = "¶"
 # A page's marking of its article is believed if it holds this share of the words outside the furniture.
 _MIN_MARKED_SHARE = 0.1
-_BLOCK = "struct<text string, words int, link_density double, furniture int, marking int, headline int>"
+_BLOCK = "struct<text string, words int, link_density double, furniture int, marking int, headline int, central int>"
 
 
 class Split(NamedTuple):
@@ -80,10 +83,11 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
 
 
 def _blocks_of(column: str) -> Column:
-    @F.arrow_udf(f"array<{_BLOCK}>")
+    listed = DataType.fromDDL(f"array<{_BLOCK}>")
+    kind = to_arrow_type(listed)
+
+    @F.arrow_udf(listed)
     def blocks(pages: pa.Array) -> pa.Array:
-        types = (pa.string(), pa.int32(), pa.float64(), pa.int32(), pa.int32(), pa.int32())
-        kind = pa.list_(pa.struct(zip(TextBlock._fields, types)))
         parts = (part["html"].to_pylist() for part in ragged.slices([pa.record_batch({"html": pages})], "html"))
         return pa.concat_arrays([pa.array([flatten(page) for page in part], kind) for part in parts])
 
@@ -109,6 +113,7 @@ def _described(page: Column) -> Column:
 
 def _features(block: Column, blocks: Column, at: Column, surest: Column) -> dict[str, Column]:
     own = {name: block[name] for name in ("text", "words", "link_density", "furniture", "headline")}
+    own["central"] = F.when(surest == 0, block["central"]).otherwise(0)
     neighbours = {
         f"{side}_{name}": F.coalesce(F.get(blocks, at + step)[name], F.lit(0))
         for side, step in (("previous", -1), ("next", 1))

@@ -191,7 +191,7 @@ def find_personal_data(
         fields = zip(Span._fields, (pa.string(), pa.int32(), pa.int32(), pa.float64()))
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    return docs.withColumn("spans", spans(whole_text()))
+    return docs.withColumn("spans", spans(F.make_valid_utf8(whole_text())))
 
 
 def _add_spans(earlier: list[Span], recognizer: Recognizer, text: str, min_score: float) -> list[Span]:
@@ -213,7 +213,7 @@ def redact(found: DataFrame) -> DataFrame:
         pairs = zip(texts.filter(touched).to_pylist(), spans.filter(touched).to_pylist())
         return pc.replace_with_mask(texts, touched, pa.array([_replace_spans(*pair) for pair in pairs], texts.type))
 
-    return found.withColumn("text", redacted("text", "spans"))
+    return found.withColumn("text", redacted(F.make_valid_utf8("text"), "spans"))
 
 
 def _replace_spans(text: str, spans: list[dict]) -> str:

@@ -21,6 +21,7 @@ MARKED_LAYOUTS = [
 UNMARKED_LAYOUTS = [
     "<div>Site name</div><div>{menu}</div><div>{article}</div><div>{menu}</div><div>All rights kept</div>",
     "<table><tr><td>{menu}</td><td>{article}</td></tr></table><p><a href='/'>Home</a></p>",
+    "<div class='a'>{noise}</div>{menu}<div class='b'>{article}</div><div class='c'><p>{noise}</p></div>",
 ]
 
 
@@ -63,6 +64,7 @@ def test_odd_pages(spark, tree):
         "": "",
         f"<nav>{MENU}</nav><footer>Only furniture here</footer>": "",
         f"<article>{'<div>' * 5000}{long_text}": long_text,
+        f"<article>{'short ' * 30}</article><div><p>{'unnamed ' * 40}<p>{'box ' * 40}</div>": ("short " * 30).strip(),
         "<article><p>twice<p>twice</article>": "twice\ntwice",
     }
     assert extracted(spark, tree, [*pages, *pages]) == [*pages.values()] * 2
