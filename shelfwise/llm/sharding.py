@@ -32,16 +32,16 @@ _HEAVY_LANE = -1
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
-    importance: Sequence[float] = (8, 1, 1),
+    importance: Sequence[float] = (500, 1, 1),
     max_group_rows: int = 500_000,
     lane_groups: int = 50_000,
 ) -> DataFrame:
     """Add each row's `size` in bytes, its `shard`, and its `slot` there, which counts from 0 without gaps.
 
-    `importance` weighs bytes, tokens (words) and rows in the dot product. Equal texts share a shard and have
-    neighbouring slots, unless they alone would overfill it or are more than `max_group_rows`; then they are split
-    by id. A null text equals an empty one, and repeated rows each get a slot. Reruns agree however `docs` is
-    partitioned.
+    `importance` weighs bytes, tokens (words) and rows in the dot product; by default bytes prevail where not all
+    three can be even. Equal texts share a shard and have neighbouring slots, unless they alone would overfill it or
+    are more than `max_group_rows`; then they are split by id. A null text equals an empty one, and repeated rows
+    each get a slot. Reruns agree however `docs` is partitioned.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

@@ -32,6 +32,12 @@ def test_all_loads_are_even_and_only_oversized_groups_are_split(spark, without_b
     assert again[["shard", "slot"]].equals(placed[["shard", "slot"]])
 
 
+def test_bytes_stay_even_beside_a_group_of_many_empty_texts(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "if(id < 120, NULL, repeat('ab ', int(id))) AS text")
+    sizes = table_of(assign_shards(docs, 8)).groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() / sizes.min() < 1.02
+
+
 def test_odd_rows_survive_a_round_trip_through_the_files(spark, tmp_path):
     docs = documents(spark, odd_rows(Writer()))
     sharded = assign_shards(docs.withColumn("shard", F.lit("replaced")), 24)
