@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import squared_distance
 from shelfwise.ml.training import as_vectors, best_of_starts
+from shelfwise.workspace import Scratch
 
 
 def fit_kmeans(
@@ -23,12 +24,9 @@ def fit_kmeans(
         different = [row.features for row in examined.distinct().take(k)]
         if len(different) == k:
             learner = KMeans(k=k, tol=stop_distance, maxIter=max_iterations)
-            # MLlib caches a copy of its input for each fit, unless it is cached already.
-            shared = as_vectors(vectors).persist()
-            try:
-                best = best_of_starts(learner, shared, lambda model: model.summary.trainingCost, seed, starts)
-            finally:
-                shared.unpersist()
+            with Scratch(points.sparkSession, "vectors") as scratch:
+                stored = as_vectors(scratch.store(vectors))
+                best = best_of_starts(learner, stored, lambda model: model.summary.trainingCost, seed, starts)
             if best.summary.numIter >= max_iterations:
                 warnings.warn(f"k-means had not settled after {max_iterations} iterations", stacklevel=2)
             return np.array(best.clusterCenters())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
@@ -58,8 +59,12 @@ class StreamJob:
             return self._launch(self.writer.option("checkpointLocation", self.folders.checkpoint).trigger(**trigger))
 
     def run_available(self) -> None:
-        """Process what has arrived since the last run, then stop."""
-        self.start().awaitTermination()
+        """Process what has arrived since the last run, then stop. Warns if rows came too late to count."""
+        query = self.start()
+        query.awaitTermination()
+        operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            warnings.warn("some rows arrived after their window had closed and were dropped", stacklevel=2)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start()

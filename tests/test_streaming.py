@@ -279,3 +279,10 @@ def test_a_long_batch_log_is_read_from_a_few_merged_tables(spark, folders):
     assert_rows(rows, [(n,) for n in range(7)])
     assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == 3
     assert_rows(log.read_last("n int"), [(6,)])
+
+
+def test_rows_for_a_closed_window_are_dropped_with_a_warning(spark, folders):
+    source = replay_of(spark, "ts timestamp_ntz", *([(second(at),)] for at in (100, 101, 5)))
+    with pytest.warns(UserWarning, match="after their window had closed"):
+        counts = run_replay(clicks.view_counts(source.stream(), Windows(TEN_SECONDS), TEN_SECONDS, folders), source)
+    assert_rows(counts.select("window_start", "views"), [(second(100), 2)])
