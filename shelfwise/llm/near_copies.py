@@ -185,7 +185,9 @@ class _Join:
         loaded = pairs
         for end in "ab":
             loaded = salted_join(loaded, self.sets.toDF(end, f"{end}_size", f"{end}_shared"), [end], keys_from=pairs)
-        return loaded.mapInArrow(partial(_verified, pairs.columns, self.ratio, self.n_orders), pairs.schema)
+        verify = partial(_verified, pairs.columns, self.ratio, self.n_orders)
+        # Stored, so that the next step does not start a second Python worker in each of these tasks.
+        return self.scratch.store(loaded.mapInArrow(verify, pairs.schema))
 
 
 def _prefix_postings(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:

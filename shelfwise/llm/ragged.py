@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Temporary arrays take some tens of bytes per byte of text, so texts are taken about this many bytes at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
