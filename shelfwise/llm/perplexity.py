@@ -28,6 +28,8 @@ from shelfwise.workspace import Scratch
 _MAX_BROADCAST_IDS = 2_000_000
 # Quantiles are read from a histogram of log perplexities with this many bins per nat.
 _BINS_PER_NAT = 1000
+# A mass of near copies can put two quantiles in one bin, so their distance counts as a quarter of a nat at least.
+_MIN_DISTANCE = _BINS_PER_NAT // 4
 # A word has about six bytes, and about every fifth ends a known n-gram that the cache lacks.
 _WORD_BYTES, _UNCACHED_PER_WORD = 6, 0.2
 
@@ -43,17 +45,18 @@ def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.75,
 
     Each language's threshold is the `quantile` of its documents' log perplexities, plus `margin` times that
     quantile's distance from their median. With no margin a fixed share of each language goes; with one, only
-    outliers do, so a clean corpus loses next to nothing. Ties at the threshold stay. A null or blank text has
-    no perplexity and goes, and a null language has a threshold of its own.
+    outliers do, so a clean corpus loses next to nothing. Equal texts count once, and ties at the threshold stay. A
+    null or blank text has no perplexity and goes, and a null language has a threshold of its own.
     """
     with Scratch(docs.sparkSession, "quality") as scratch:
         scored = score_perplexity(docs, model).withColumn("language", F.struct("lang"))
         scored = scored.withColumn("bin", F.ceil(F.log("perplexity") * _BINS_PER_NAT))
         language = Window.partitionBy("language")
-        histogram = scored.where(F.col("bin").isNotNull()).groupBy("language", "bin").count()
+        texts = scored.where(F.col("bin").isNotNull()).select("language", "bin", "row.text_hash").distinct()
+        histogram = texts.groupBy("language", "bin").count()
         reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
         middle, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in (0.5, quantile))
-        limit = (upper + margin * F.abs(upper - middle)).alias("limit")
+        limit = (upper + margin * F.greatest(upper - middle, F.lit(_MIN_DISTANCE))).alias("limit")
         limits = scratch.keep(histogram.withColumn("reached", reached).groupBy("language").agg(limit))
     return salted_join(scored, limits, ["language"], "left", spread_by=["row"]).select(
         "doc_id",

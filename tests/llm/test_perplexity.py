@@ -53,6 +53,14 @@ def test_each_language_has_its_own_threshold(spark):
     assert (strict.kept == (strict.perplexity <= strict.threshold)).all()
 
 
+def test_a_mass_of_copies_does_not_push_other_texts_out(spark):
+    writer = Writer(n_words=300)
+    model = kneser_ney.train(documents(spark, [(0, writer.text(300)) for _ in range(30)]))
+    copied = writer.text(300)
+    texts = [*(writer.text(300) for _ in range(40)), *[copied] * 100, *(writer.edited(copied, 1) for _ in range(100))]
+    assert classify_quality(documents(spark, enumerate(texts)), model).where("NOT kept").isEmpty()
+
+
 def test_only_good_and_harmless_documents_are_trusted(spark):
     marks = [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None), (None, 1, 0)]
     labels = small_table(spark, marks, "doc_id bigint, quality int, toxic int")
