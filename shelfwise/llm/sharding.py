@@ -27,6 +27,8 @@ _GROUP = ["text_hash", "part"]
 # A group is heavy from this share of a shard on, so at most 3 * 256 groups per shard are.
 _HEAVY_SHARE = 1 / 256
 _HEAVY_LANE = -1
+# Up to this many copies are not split just to even out tokens or rows.
+_FEW_COPIES = 1000
 
 
 def assign_shards(
@@ -53,7 +55,8 @@ def assign_shards(
         sized = scratch.store(docs.select(*identity, size, word_count().alias("words")))
         capacity = np.array([max(total or 0, 1) / n_shards for total in sized.agg(*loads).first()])
         share = F.greatest(*(F.col(name) / float(room) for name, room in zip(_LOADS, capacity)))
-        n_parts = F.greatest(F.when(share > 1, share / _HEAVY_SHARE), F.col("rows") / max_group_rows)
+        overfills = (F.col("bytes") > float(capacity[0])) | ((share > 1) & (F.col("rows") > _FEW_COPIES))
+        n_parts = F.greatest(F.when(overfills, share / _HEAVY_SHARE), F.col("rows") / max_group_rows)
         texts = sized.groupBy("text_hash").agg(*loads).where((F.col("rows") > 1) & (n_parts > 1))
         oversized = scratch.keep(texts.select("text_hash", F.ceil(n_parts).alias("n_parts")))
         hot = HotKeys.for_join(sized, ["text_hash"], oversized)
@@ -87,9 +90,11 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 250_000) ->
 def pack_vectors(vectors: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The bin of each vector. Longer vectors go first, and ties go to the earlier vector and the lower bin."""
     residual, bins = capacity.astype(float), np.empty(len(vectors), np.int32)
+    # A bin that one vector overfills by far in one dimension should still be filled in the others.
+    least = -capacity.mean(axis=0) / 4
     for number in np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable"):
         bins[number] = best = (residual @ vectors[number]).argmax()
-        residual[best] -= vectors[number]
+        residual[best] = np.maximum(residual[best] - vectors[number], least)
     return bins
 
 

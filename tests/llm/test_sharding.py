@@ -33,9 +33,11 @@ def test_all_loads_are_even_and_only_oversized_groups_are_split(spark, without_b
 
 
 def test_bytes_stay_even_beside_a_group_of_many_empty_texts(spark):
-    docs = spark.range(1000).selectExpr("id AS doc_id", "if(id < 120, NULL, repeat('ab ', int(id))) AS text")
-    sizes = table_of(assign_shards(docs, 8)).groupby("shard")["size"].sum()
+    docs = spark.range(1000).selectExpr("id AS doc_id", "if(id < 200, NULL, repeat('ab ', int(id))) AS text")
+    placed = table_of(assign_shards(docs, 8))
+    sizes = placed.groupby("shard")["size"].sum()
     assert len(sizes) == 8 and sizes.max() / sizes.min() < 1.02
+    assert placed.shard[placed.text.isna()].nunique() == 1
 
 
 def test_odd_rows_survive_a_round_trip_through_the_files(spark, tmp_path):
