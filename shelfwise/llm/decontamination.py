@@ -21,7 +21,7 @@ from shelfwise.llm.hashing import GOLDEN, hash_windows, mix
 from shelfwise.llm.key_filter import KeyFilter
 from shelfwise.llm.rows import ROW, attach, keyed_texts, struct_of, whole_text, without
 from shelfwise.operators.skew import salted_join
-from shelfwise.workspace import Scratch
+from shelfwise.workspace import Scratch, materialize
 
 _WINDOW = "key bigint, position int, width int, slots array<bigint>"
 
@@ -73,7 +73,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """Add whether a row is `contaminated`, with which `item_ids`, and whether any of them is `reparameterised`."""
     item_ids, changed = F.sort_array(F.collect_set("item_id")), F.max("reparameterised")
     leaks = find_leaks(docs, benchmark, rule).groupBy("row").agg(item_ids, changed)
-    return attach(docs, leaks.toDF("row", "item_ids", "reparameterised")).withColumns(
+    return attach(docs, materialize(leaks.toDF("row", "item_ids", "reparameterised"), "leaks")).withColumns(
         {
             "contaminated": F.col("item_ids").isNotNull(),
             "item_ids": F.coalesce("item_ids", F.array().cast("array<bigint>")),

@@ -21,12 +21,15 @@ from pyspark.sql.types import StructType
 
 from shelfwise.llm import ragged
 from shelfwise.llm.rows import text_bytes
+from shelfwise.workspace import Scratch
 
 # A task holds one block of texts, or one shard of keys, at a time. These sizes bound its memory.
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 1 << 20
 # In one hop, a sender writes to at most this many shards.
 FAN_OUT = 2048
+# Besides its text, a row takes these bytes in a block.
+_KEY_BYTES = 16
 
 
 def parts_for(spark: SparkSession, amount: float, per_part: int) -> int:
@@ -109,14 +112,29 @@ class Block(Protocol):
         """The result for these rows."""
 
 
+def thin_repeats(texts: DataFrame, copies: int = 1) -> DataFrame:
+    """(row, text) with at most `copies` of each row, or `texts` itself if no row's repeats would overfill a block.
+
+    Repeats of a row hash alike, so no block size spreads them. Here they are combined before the shuffle. This is
+    for operators that decide the same for any number of repeats from `copies` on.
+    """
+    size = F.octet_length("text") + _KEY_BYTES
+    repeats = texts.groupBy(F.xxhash64("row").alias("key")).agg((F.sum(size) - F.max(size)).alias("bytes"))
+    with Scratch(texts.sparkSession, "repeated-rows") as scratch:
+        if scratch.store(repeats.where(F.col("bytes") > BLOCK_BYTES)).isEmpty():
+            return texts
+        kept = F.array_repeat("text", F.least("count", F.lit(copies)).cast("int"))
+        return scratch.keep(texts.groupBy("row", "text").count().select("row", F.explode(kept).alias("text")))
+
+
 def with_corpus_counts(
     texts: DataFrame, analyse: Callable[[pa.Table], Block], schema: str, tag_type: type, bytes_per_key: float
 ) -> DataFrame:
     """Let blocks of (row, text, ...) rows learn how often their keys occur in all blocks, and return their results.
 
-    Rows with the same `row` share a block. Each block sums its own repeats first, so even a key that every
-    document has reaches its shard only once per sender. Shards answer only for keys whose total is not one, and
-    totals stop at 2^32 - 1. `analyse` runs twice on each block, which is cheaper than storing its keys.
+    Rows with the same `row` share a block; see `thin_repeats`. Each block sums its own repeats first, so even a key
+    that every document has reaches its shard only once per sender. Shards answer only for keys whose total is not
+    one, and totals stop at 2^32 - 1. `analyse` runs twice on each block, which is cheaper than storing its keys.
     """
     spark, size = texts.sparkSession, text_bytes(texts)
     block = F.pmod(F.xxhash64("row"), F.lit(parts_for(spark, size, BLOCK_BYTES)))

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import bind
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import Counts, Keys, with_corpus_counts
+from shelfwise.llm.exchange import Counts, Keys, thin_repeats, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, hash_ranges, mix, split_words
 from shelfwise.llm.rows import ROW, attach, keyed_texts, unused_name
-from shelfwise.workspace import Scratch
+from shelfwise.workspace import Scratch, materialize
 
 WILDCARD = "<*>"
 _LINES = f"{ROW}, line_number int, text string"
@@ -49,7 +49,7 @@ class TemplateTree:
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """(row, line_number, template, n_documents) of the lines whose template recurs. Lines count from 0."""
     with Scratch(docs.sparkSession, "line-templates") as scratch:
-        lines = keyed_texts(docs)
+        lines = thin_repeats(keyed_texts(docs))
         for step, bytes_per_key in ((_Leaves, 40), (_Fields, 5)):
             lines = scratch.store(with_corpus_counts(lines, partial(step, tree=tree), _LINES, np.uint64, bytes_per_key))
         schema = f"{ROW}, line_number int, template string, n_documents bigint"
@@ -72,7 +72,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
     cleaned = bind(F.split("text", "\n"), rejoined)
     changes = {"text": F.when(n_dropped > 0, cleaned).otherwise(F.col("text")), "n_dropped_lines": n_dropped}
-    return attach(docs, dropped).withColumns(changes).drop(name)
+    return attach(docs, materialize(dropped, "dropped-lines")).withColumns(changes).drop(name)
 
 
 def _once_per_document(keys: np.ndarray, owners: np.ndarray, rows: pa.ChunkedArray) -> Keys:

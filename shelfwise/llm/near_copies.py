@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
 from shelfwise.llm.components import merge_linked
-from shelfwise.llm.exchange import Counts, Keys, with_corpus_counts
+from shelfwise.llm.exchange import Counts, Keys, thin_repeats, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, hash_windows, mix, split_words
 from shelfwise.llm.rows import ROW, keyed_texts, put_back, row_key, set_aside
 from shelfwise.operators.skew import HotKeys, salted_join
@@ -43,28 +43,16 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: i
     `threshold`. `component_id` is the lowest id that links lead to, null only if all are null, and `is_first`
     marks that row and its repeats. A null or blank text has no shingles and links with nothing.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1 or n_orders < 1:
-        raise ValueError("the threshold must be in (0, 1], and shingle_words and n_orders positive")
-    ratio = Fraction(str(threshold)).limit_denominator(10**6)
+    ratio = _checked_ratio(threshold, shingle_words, n_orders)
     with Scratch(docs.sparkSession, "near-copies") as scratch:
-        analyse = partial(_Shingles, width=shingle_words, ratio=ratio)
-        rows = scratch.store(with_corpus_counts(keyed_texts(docs), analyse, _SETS, np.uint32, bytes_per_key=6))
-        linkable = rows.where(F.col("print_high").isNotNull())
-        # Null ids come last.
-        rank = F.struct(F.col("row.doc_id").isNull(), "row")
-        distinct = linkable.groupBy(*_PRINT, "size").agg(F.min(rank).alias("first"), F.first("shared").alias("shared"))
-        sets = scratch.store(distinct.withColumn("set", F.monotonically_increasing_id()))
-
-        labels = _Join(sets, ratio, n_orders, scratch).components()
-        labelled = scratch.store(sets.select("set", "first", *_PRINT).join(labels, "set"))
+        corpus = _Corpus(docs, ratio, shingle_words, scratch)
+        labels = _Join(corpus.sets, ratio, n_orders, scratch).components()
+        labelled = scratch.store(corpus.sets.select("set", "first", *_PRINT).join(labels, "set"))
         leaders = scratch.store(labelled.groupBy("label").agg(F.min("first")["row"].alias("leader")))
-        led = scratch.store(salted_join(labelled, leaders, ["label"]).select(*_PRINT, "leader"))
-        members = salted_join(linkable.drop("shared"), led, _PRINT, spread_by=["row"]).select("row", "size", "leader")
-        alone = rows.where(F.col("print_high").isNull()).select("row", "size", F.col("row").alias("leader"))
         return scratch.keep(
-            members.unionByName(alone).select(
+            corpus.members(salted_join(labelled, leaders, ["label"])).select(
                 "row.doc_id",
-                F.col("size").cast("bigint").alias("n_shingles"),
+                "n_shingles",
                 F.col("leader.doc_id").alias("component_id"),
                 (F.col("row") == F.col("leader")).alias("is_first"),
                 "row",
@@ -74,11 +62,45 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: i
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each group of `group_near_copies`: the one with the lowest id, once."""
-    copies = group_near_copies(docs, **options).where("NOT is_first").select("row")
-    firsts = set_aside(docs, row_key().alias("row")).join(copies, "row", "left_anti")
-    # Rows with one id and text may still differ in other columns, which then decide.
-    by_content = Window.partitionBy("row").orderBy(F.xxhash64(*(F.col(name).cast("string") for name in firsts.columns)))
-    return put_back(docs, firsts.withColumn("turn", F.row_number().over(by_content)).where("turn = 1"))
+    groups, rows = group_near_copies(docs, **options), set_aside(docs, row_key().alias("row"))
+    if not groups.groupBy("row").count().where("count > 1").isEmpty():
+        # Rows with one id and text may still differ in other columns, which then decide.
+        content = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns))
+        rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("row").orderBy(content)))
+        rows = rows.where("turn = 1")
+    return put_back(docs, rows.join(groups.where("NOT is_first").select("row"), "row", "left_anti"))
+
+
+def _checked_ratio(threshold: float, shingle_words: int, n_orders: int) -> Fraction:
+    if not 0 < threshold <= 1 or shingle_words < 1 or n_orders < 1:
+        raise ValueError("the threshold must be in (0, 1], and shingle_words and n_orders positive")
+    return Fraction(str(threshold)).limit_denominator(10**6)
+
+
+class _Corpus:
+    """The shingled `rows` of a corpus, and its distinct `sets` that can link, each with its `first` row."""
+
+    def __init__(self, docs: DataFrame, ratio: Fraction, shingle_words: int, scratch: Scratch):
+        self.texts, self.scratch = keyed_texts(docs), scratch
+        self.thinned = thin_repeats(self.texts)
+        analyse = partial(_Shingles, width=shingle_words, ratio=ratio)
+        self.rows = scratch.store(with_corpus_counts(self.thinned, analyse, _SETS, np.uint32, bytes_per_key=6))
+        self.linkable = self.rows.where(F.col("print_high").isNotNull())
+        # Null ids come last.
+        first = F.min(F.struct(F.col("row.doc_id").isNull(), "row")).alias("first")
+        distinct = self.linkable.groupBy(*_PRINT, "size").agg(first, F.first("shared").alias("shared"))
+        self.sets = scratch.store(distinct.withColumn("set", F.monotonically_increasing_id()))
+
+    def members(self, led_sets: DataFrame) -> DataFrame:
+        """(row, n_shingles, leader) of every document, from the `leader` of each set. Other rows lead themselves."""
+        led = self.scratch.store(led_sets.select(*_PRINT, "leader"))
+        linked = salted_join(self.linkable.drop("shared"), led, _PRINT, spread_by=["row"])
+        alone = self.rows.where(F.col("print_high").isNull()).drop("shared").withColumn("leader", F.col("row"))
+        members = linked.unionByName(alone).select("row", F.col("size").cast("bigint").alias("n_shingles"), "leader")
+        if self.thinned is self.texts:
+            return members
+        places = self.scratch.store(self.texts.select("row", F.monotonically_increasing_id().alias("place")))
+        return salted_join(places, self.scratch.store(members), ["row"], spread_by=["place"]).drop("place")
 
 
 def _least_overlap(size: np.ndarray, ratio: Fraction) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import Shards
+from shelfwise.llm.exchange import Shards, thin_repeats
 from shelfwise.llm.key_filter import KeyFilter, slots_of
 from shelfwise.llm.kneser_ney import UNITS_PER_NAT, NgramModel, ngram_keys, word_columns
 from shelfwise.llm.rows import keyed_texts, row_key, text_bytes
@@ -75,7 +75,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -
     The cache has at most 2^`cache_bits` entries of 8 bytes. Its size does not affect the result.
     """
     spark, order = docs.sparkSession, model.order
-    texts = keyed_texts(docs).select(F.xxhash64("row").alias("doc"), "text")
+    texts = thin_repeats(keyed_texts(docs)).select(F.xxhash64("row").alias("doc"), "text")
     n_grams = model.weights.count()
     with Scratch(spark, "ngram-lookups") as scratch:
         cache = _Cache.of(model.weights, n_grams, cache_bits, scratch)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
 from shelfwise.llm.burrows_wheeler import repeated_windows
-from shelfwise.llm.exchange import BLOCK_BYTES, Counts, Keys, parts_for, with_corpus_counts
+from shelfwise.llm.exchange import BLOCK_BYTES, Counts, Keys, parts_for, thin_repeats, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, eight_bytes_at, mix
 from shelfwise.llm.rows import ROW, attach, keyed_texts, unused_name, whole_text, with_fields
 from shelfwise.workspace import Scratch
@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_anchor_pieces: int
         raise ValueError("min_bytes must be 2 at least")
     with Scratch(docs.sparkSession, "repeats") as scratch:
         analyse = partial(_Pieces, length=min_bytes, max_anchor_pieces=max_anchor_pieces)
-        marks = scratch.store(with_corpus_counts(keyed_texts(docs), analyse, _MARKS, np.uint64, min_bytes / 6))
+        texts = thin_repeats(keyed_texts(docs), copies=2)
+        marks = scratch.store(with_corpus_counts(texts, analyse, _MARKS, np.uint64, min_bytes / 6))
         pieces = marks.where(F.col("bytes").isNotNull())
         single = _single_by_transform(pieces.where("NOT crowded"), min_bytes).unionByName(
             _single_by_hash(pieces.where("crowded"), min_bytes)

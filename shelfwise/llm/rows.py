@@ -70,7 +70,10 @@ def put_back(docs: DataFrame, worked: DataFrame, *added: str) -> DataFrame:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of `results`, which has at most one row per `row`; they are null where it has none."""
+    """Add the columns of `results`, which has at most one row per `row`; they are null where it has none.
+
+    `results` should be a stored table, for only then can adaptive execution split a row that is repeated very often.
+    """
     joined = set_aside(docs, row_key().alias("row")).join(results, "row", "left")
     return put_back(docs, joined, *results.drop("row").columns)
 
