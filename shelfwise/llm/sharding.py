@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.llm.rows import put_back, set_aside, whole_text, word_count
-from shelfwise.operators.skew import HotKeys
-from shelfwise.workspace import Scratch
+from shelfwise.operators.ordered import row_number, scan
+from shelfwise.operators.skew import salted_join
+from shelfwise.workspace import Scratch, materialize
 
 # Besides its text, a stored row takes these bytes.
 ROW_OVERHEAD = 8
@@ -42,30 +43,26 @@ def assign_shards(
 
     `importance` weighs bytes, tokens (words) and rows in the dot product; by default bytes prevail where not all
     three can be even. Equal texts share a shard and have neighbouring slots, unless they alone would overfill it or
-    are more than `max_group_rows`; then they are split by id. A null text equals an empty one, and repeated rows
-    each get a slot. Reruns agree however `docs` is partitioned.
+    are more than `max_group_rows`; then they are split evenly, even if their ids are null or equal. A null text
+    equals an empty one, and repeated rows each get a slot. Reruns agree however `docs` is partitioned.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     size = (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD).alias("size")
-    identity = ["doc_id", F.xxhash64(whole_text()).alias("text_hash")]
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
     loads = [F.sum("size").alias("bytes"), F.sum("words").alias("tokens"), F.count("*").alias("rows")]
 
     with Scratch(docs.sparkSession, "shards") as scratch:
-        sized = scratch.store(docs.select(*identity, size, word_count().alias("words")))
-        capacity = np.array([max(total or 0, 1) / n_shards for total in sized.agg(*loads).first()])
+        sized = docs.select(text_hash, size, word_count().alias("words"))
+        texts = scratch.store(sized.groupBy("text_hash").agg(*loads))
+        capacity = np.array([max(total or 0, 1) / n_shards for total in texts.groupBy().sum(*_LOADS).first()])
         share = F.greatest(*(F.col(name) / float(room) for name, room in zip(_LOADS, capacity)))
         overfills = (F.col("bytes") > float(capacity[0])) | ((share > 1) & (F.col("rows") > _FEW_COPIES))
         n_parts = F.greatest(F.when(overfills, share / _HEAVY_SHARE), F.col("rows") / max_group_rows)
-        texts = sized.groupBy("text_hash").agg(*loads).where((F.col("rows") > 1) & (n_parts > 1))
-        oversized = scratch.keep(texts.select("text_hash", F.ceil(n_parts).alias("n_parts")))
-        hot = HotKeys.for_join(sized, ["text_hash"], oversized)
+        texts = texts.withColumn("n_parts", F.least(F.ceil(n_parts), "rows"))
+        oversized = scratch.keep(texts.where("n_parts > 1").select("text_hash", "n_parts"))
 
-        def grouped(rows: DataFrame) -> DataFrame:
-            joined = hot.join(rows, oversized, ["text_hash"], "left", spread_by=["doc_id"])
-            return joined.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1))))
-
-        groups = scratch.store(grouped(sized).groupBy(*_GROUP).agg(*loads))
+        groups = _parts_of(texts)
         scale = np.sqrt(importance) / capacity
         heavy = groups.where(share >= _HEAVY_SHARE).withColumn("lane", F.lit(_HEAVY_LANE))
         heavy = scratch.store(_pack_lanes(heavy, np.tile(capacity, (n_shards, 1)), scale))
@@ -76,7 +73,7 @@ def assign_shards(
         light = scratch.store(_pack_lanes(groups.where(share < _HEAVY_SHARE).withColumn("lane", lane), room, scale))
         placements = scratch.keep(_first_slots(heavy.unionByName(light)))
 
-    placed = grouped(set_aside(docs, *identity, size)).join(placements, _GROUP)
+    placed = _with_part(set_aside(docs, "doc_id", text_hash, size), oversized).join(placements, _GROUP)
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy(*_GROUP).orderBy("doc_id")) - 1
     return put_back(docs, placed.withColumn("slot", slot), "size", "shard", "slot")
 
@@ -98,6 +95,26 @@ def pack_vectors(vectors: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return bins
 
 
+def _parts_of(texts: DataFrame) -> DataFrame:
+    """The loads of each `part` of a text, when its copies are dealt to `n_parts` in turn."""
+    parts = texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    parts = parts.withColumn("dealt", F.expr("(rows - part - 1) DIV n_parts + 1"))
+    return parts.select(*_GROUP, *(F.expr(f"({name} DIV rows) * dealt").alias(name) for name in _LOADS))
+
+
+def _with_part(rows: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Deal the copies of `oversized` texts to their parts in the order of their ids. All other rows are in part 0."""
+    whole = rows.withColumn("part", F.lit(0).cast("bigint"))
+    if oversized.isEmpty():
+        return whole
+    copies = salted_join(rows, oversized, ["text_hash"], spread_by=["doc_id"])
+    # Only its place in a stored table tells a row from its repeats, and does so alike on every retry.
+    copies = materialize(copies.withColumn("place", F.monotonically_increasing_id()), "oversized-groups")
+    numbered = scan(copies, ["text_hash"], ["doc_id", "place"], number=row_number())
+    dealt = numbered.withColumn("part", (F.col("number") - 1) % F.col("n_parts")).select(*whole.columns)
+    return salted_join(whole, oversized, ["text_hash"], "left_anti", spread_by=["doc_id"]).unionByName(dealt)
+
+
 def _pack_lanes(groups: DataFrame, room: np.ndarray, scale: np.ndarray) -> DataFrame:
     """Add `shard`. Each lane fills the shards in proportion to their `room`."""
     room = np.maximum(room, 1e-9)

@@ -1,6 +1,7 @@
 """Balance, groups and slots of the shards."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.rows import word_count
@@ -32,6 +33,17 @@ def test_all_loads_are_even_and_only_oversized_groups_are_split(spark, without_b
     assert again[["shard", "slot"]].equals(placed[["shard", "slot"]])
 
 
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_a_row_that_fills_a_third_of_the_table_is_split(spark, without_broadcast, doc_id):
+    docs = spark.range(3000).selectExpr(
+        f"if(id % 3 = 0, {doc_id}, id) AS doc_id", "concat(if(id % 3 = 0, 0, id), repeat(' ab', 30)) AS text"
+    )
+    placed = table_of(assign_shards(docs, 8))
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(placed) == 3000 and len(sizes) == 8 and sizes.max() / sizes.min() < 1.02
+    assert_slots_are_gapless(placed)
+
+
 def test_bytes_stay_even_beside_a_group_of_many_empty_texts(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "if(id < 200, NULL, repeat('ab ', int(id))) AS text")
     placed = table_of(assign_shards(docs, 8))
