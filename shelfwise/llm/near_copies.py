@@ -4,9 +4,10 @@ Two sets that are similar enough share a token among their first few, however al
 come from those prefixes under one order, rarest first, and must also meet under further, independent orders
 before their sets are compared (Rong et al., 2013, "Efficient and scalable processing of string similarity join").
 
-A group of near copies is never expanded into its pairs. Equal sets are one vertex. Each prefix token first
-proposes only the pairs with its most typical set, which joins almost all of a group. The remaining pairs are
-proposed only where they would connect different groups, so no link that matters is lost.
+Equal sets are one vertex. `find_links` returns every link between different sets. `group_near_copies` needs only
+the components, and never expands a group into its pairs. Each prefix token first proposes only the pairs with its
+most typical set, which joins almost all of a group. The remaining pairs are proposed only where they would connect
+different groups, so no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.llm import ragged
 from shelfwise.llm.components import merge_linked
@@ -35,6 +38,38 @@ _PRINT = ["print_high", "print_low"]
 _POSTING = ("set", "size", "rest")
 
 
+class Links(NamedTuple):
+    """The result of a similarity join. Texts with equal sets form a class, named by its lowest id.
+
+    pairs:   (class_id, other_class_id, similarity), once for each two linked classes, with the lower id first.
+    members: (doc_id, n_shingles, class_id) for every row.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def find_links(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_orders: int = 3) -> Links:
+    """Every link between different sets, with its Jaccard similarity. Sets and odd rows are as in `group_near_copies`.
+
+    Exact copies add no pairs, but n texts that all resemble each other have n * (n - 1) / 2 links. To remove copies,
+    use `group_near_copies`, whose work stays linear in such a group.
+    """
+    ratio = _checked_ratio(threshold, shingle_words, n_orders)
+    with Scratch(docs.sparkSession, "similar-pairs") as scratch:
+        corpus = _Corpus(docs, ratio, shingle_words, scratch)
+        named = links = _Join(corpus.sets, ratio, n_orders, scratch).all_links()
+        for end in "ab":
+            ids = corpus.sets.select("set", "first.row.doc_id").toDF(end, f"{end}_id")
+            named = salted_join(named, ids, [end], keys_from=links)
+        lower, higher = (F.array_sort(F.array("a_id", "b_id"))[at] for at in (0, 1))
+        members = corpus.members(corpus.sets.withColumn("leader", F.col("first.row")))
+        return Links(
+            scratch.keep(named.select(lower.alias("class_id"), higher.alias("other_class_id"), "similarity")),
+            scratch.keep(members.select("row.doc_id", "n_shingles", F.col("leader.doc_id").alias("class_id"))),
+        )
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_orders: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id, is_first, row) for every row of `docs`.
 
@@ -158,15 +193,24 @@ class _Join:
 
     def components(self) -> DataFrame:
         """(set, label), with equal labels for connected sets."""
-        store, schema = self.scratch.store, "token bigint, set bigint, size bigint, rest bigint"
-        postings = store(self.sets.mapInArrow(partial(_prefix_postings, ratio=self.ratio), schema))
-        hot = HotKeys.find(postings, ["token"])
-
+        store, (postings, hot) = self.scratch.store, self._postings()
         stars = self._links(store(self._with_pivots(postings, hot)))
         labels = merge_linked(self.sets.select("set", F.col("set").alias("label")), stars, self.scratch)
         bridges = self._links(store(self._across_groups(store(postings.join(labels, "set")), hot)))
         return merge_linked(labels, bridges.select("label", "other_label").toDF("a", "b"), self.scratch)
 
+    def all_links(self) -> DataFrame:
+        """(a, b, similarity), once for each two linked sets."""
+        postings, hot = self._postings()
+        met = self._across_groups(postings.withColumn("label", F.col("set")), hot)
+        return self._links(self.scratch.store(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()))
+
+    def _postings(self) -> tuple[DataFrame, HotKeys]:
+        """The stored prefixes under the first order, and their hot tokens."""
+        schema = "token bigint, set bigint, size bigint, rest bigint"
+        postings = self.scratch.store(self.sets.mapInArrow(partial(_prefix_postings, ratio=self.ratio), schema))
+        return postings, HotKeys.find(postings, ["token"])
+
     def _with_pivots(self, postings: DataFrame, hot: HotKeys) -> DataFrame:
         """The candidates of each token with its most typical set: the one that has the least before it."""
         typical = F.max(F.struct(F.col("rest") / F.col("size"), *_POSTING)).alias("pivot")
@@ -203,13 +247,13 @@ class _Join:
         return overlap * (self.ratio.numerator + self.ratio.denominator) >= both_sizes * self.ratio.numerator
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        """The stored candidates that pass the filters of the other orders, and then the comparison."""
+        """The stored candidates that pass the other orders and then the comparison, with their `similarity`."""
         loaded = pairs
         for end in "ab":
             loaded = salted_join(loaded, self.sets.toDF(end, f"{end}_size", f"{end}_shared"), [end], keys_from=pairs)
         verify = partial(_verified, pairs.columns, self.ratio, self.n_orders)
         # Stored, so that the next step does not start a second Python worker in each of these tasks.
-        return self.scratch.store(loaded.mapInArrow(verify, pairs.schema))
+        return self.scratch.store(loaded.mapInArrow(verify, StructType([*pairs.schema]).add("similarity", "double")))
 
 
 def _prefix_postings(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
@@ -232,7 +276,8 @@ def _verified(
             pairs = pairs.filter(prefixes_meet(pairs, ratio, order))
         overlaps = _overlaps(*(ragged.unpack(pairs[f"{end}_shared"], np.uint64) for end in "ab"))
         unions = pairs["a_size"].to_numpy() - overlaps + pairs["b_size"].to_numpy()
-        yield pairs.select(kept).filter(overlaps * ratio.denominator >= unions * ratio.numerator)
+        rated = pairs.select(kept).append_column("similarity", pa.array(overlaps / unions))
+        yield rated.filter(overlaps * ratio.denominator >= unions * ratio.numerator)
 
 
 def prefixes_meet(pairs: pa.RecordBatch, ratio: Fraction, order: int) -> np.ndarray:

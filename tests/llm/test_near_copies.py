@@ -1,6 +1,7 @@
 """The Jaccard join and its components, against all pairs."""
 
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from shelfwise.llm.components import merge_linked
 from shelfwise.llm.hashing import mix
-from shelfwise.llm.near_copies import drop_near_copies, group_near_copies, prefixes_meet
+from shelfwise.llm.near_copies import drop_near_copies, find_links, group_near_copies, prefixes_meet
 from shelfwise.workspace import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
@@ -43,6 +44,22 @@ def test_groups_equal_those_from_all_pairs(spark, without_broadcast):
     assert_rows(group_near_copies(documents(spark, rows)).select(*RESULT), brute_force.near_copy_groups(rows))
 
 
+def test_links_equal_those_from_all_pairs_of_different_sets(spark, without_broadcast):
+    texts = [*tangled_texts(Writer()), None, " "]
+    sets = [frozenset(brute_force.shingles_of(text)) for text in texts]
+    classes = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    overlapping = ((a, b) for a, b in combinations(sorted(set(classes)), 2) if sets[a] & sets[b])
+    rated = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in overlapping]
+
+    links = find_links(documents(spark, [*enumerate(texts), (None, texts[0])]))
+    assert_rows(links.pairs, [pair for pair in rated if pair[2] >= 0.75])
+    assert_rows(links.members, [*zip(range(len(sets)), map(len, sets), classes), (None, len(sets[0]), 0)])
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert [table.collect() for table in find_links(documents(spark, []))] == [[], []]
+
+
 def test_other_parameters_on_texts_with_few_words(spark):
     writer = Writer(seed=1, n_words=14)
     rows = [(doc_id, writer.text(3 + doc_id % 8)) for doc_id in range(150)]
