@@ -2,7 +2,8 @@
 
 Lines are parsed like log messages, by a tree of fixed depth (He et al., 2017, "Drain"). Its first level is the
 number of tokens and the next ones are the leading tokens. Within a leaf, a token that many documents have in the
-same place is constant, and any other is a variable field.
+same place is constant, and any other is a variable field. In a large corpus the values of a field recur too, so a
+line has a second, wider template, in which tokens that are much rarer than the rest of the line are fields as well.
 
 The tree is never built in one place. A node is the hash of its path, and its support is counted over the whole
 corpus, so the templates do not depend on the order of the lines and no leaf has to fit in a task.
@@ -38,12 +39,15 @@ class TemplateTree:
     depth:          how many leading tokens choose the leaf.
     min_constant:   the least share of a line's plain tokens that must be constant, or the line stands for itself.
     field_bytes:    tokens with one of these characters are variable from the start, and not plain.
+    min_share:      in the wider template, a constant has this share of the support that `min_constant` of the line's
+                    plain tokens reach. A share of the whole leaf would hide a small template beside a large one.
     """
 
     min_documents: int = 5
     depth: int = 2
     min_constant: float = 0.6
     field_bytes: bytes = b"0123456789@"
+    min_share: float = 0.5
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -75,10 +79,14 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return attach(docs, materialize(dropped, "dropped-lines")).withColumns(changes).drop(name)
 
 
+def _document_hashes(rows: pa.ChunkedArray) -> np.ndarray:
+    ids, text_hashes = (field.fill_null(0).to_numpy().view(np.uint64) for field in rows.flatten())
+    return mix(mix(ids) + text_hashes)
+
+
 def _once_per_document(keys: np.ndarray, owners: np.ndarray, rows: pa.ChunkedArray) -> Keys:
     """Keys whose totals will be numbers of documents."""
-    ids, text_hashes = (field.fill_null(0).to_numpy().view(np.uint64) for field in rows.flatten())
-    pairs = keys + mix(mix(ids) + text_hashes)[owners]
+    pairs = keys + _document_hashes(rows)[owners]
     order = np.argsort(pairs)
     weights = np.zeros(len(keys), np.uint8)
     weights[order[ragged.run_offsets(pairs[order])[:-1]]] = 1
@@ -123,7 +131,7 @@ class _Leaves:
 
 
 class _Fields:
-    """Replaces lines by their templates."""
+    """Replaces lines by their templates, one row for each."""
 
     def __init__(self, lines: pa.Table, tree: TemplateTree):
         self.lines, self.tree = lines, tree
@@ -134,21 +142,39 @@ class _Fields:
         self.keys = _once_per_document(nodes[parsed.plain], owners[parsed.plain], lines["row"])
 
     def finish(self, counts: Counts) -> pa.Table:
-        parsed, words = self.parsed, self.parsed.words
-        constant = parsed.plain.copy()
-        constant[parsed.plain] = counts.totals >= self.tree.min_documents
-        n_constant, n_plain = ragged.sums(constant, words.offsets), ragged.sums(parsed.plain, words.offsets)
-        general = (n_constant > 0) & (n_constant >= self.tree.min_constant * n_plain)
-
-        sizes = words.ends - words.starts
-        tokens = ragged.pack(parsed.data[ragged.ranges(words.starts, sizes)], ragged.offsets_of(sizes))
-        fields = pc.if_else(np.repeat(general, parsed.lengths) & ~constant, WILDCARD, tokens.view(pa.string()))
-        templates = pc.binary_join(ragged.lists(fields, words.offsets), " ")
-        return self.lines.select(["row", "line_number"]).append_column("text", templates)
+        parsed, tree, offsets = self.parsed, self.tree, self.parsed.words.offsets
+        support = np.zeros(len(parsed.plain), np.int64)
+        support[parsed.plain] = counts.totals
+        core = np.repeat(self._core_support(support), parsed.lengths)
+        general = core >= tree.min_documents
+        rare = general & (support < tree.min_documents)
+        minor = general & ~rare & (support < tree.min_share * core)
+        templates = [
+            self._templates(np.arange(len(self.lines)), rare),
+            self._templates(np.flatnonzero(ragged.sums(minor, offsets)), rare | minor),
+        ]
+        return pa.concat_tables(templates)
+
+    def _core_support(self, support: np.ndarray) -> np.ndarray:
+        """For each line, the number of documents that `min_constant` of its plain tokens reach."""
+        offsets = self.parsed.words.offsets
+        n_needed = np.ceil(self.tree.min_constant * ragged.sums(self.parsed.plain, offsets)).astype(np.int64)
+        ascending = np.sort(ragged.owners_of(offsets) << 32 | support).astype(np.uint32)
+        return ascending[offsets[1:] - np.maximum(n_needed, 1)]
+
+    def _templates(self, lines: np.ndarray, variable: np.ndarray) -> pa.Table:
+        """These lines, with wildcards for the `variable` tokens."""
+        words, lengths = self.parsed.words, self.parsed.lengths[lines]
+        places = ragged.ranges(words.offsets[lines], lengths)
+        starts, sizes = words.starts[places], words.ends[places] - words.starts[places]
+        tokens = ragged.pack(self.parsed.data[ragged.ranges(starts, sizes)], ragged.offsets_of(sizes))
+        fields = pc.if_else(variable[places], WILDCARD, tokens.view(pa.string()))
+        templates = pc.binary_join(ragged.lists(fields, ragged.offsets_of(lengths)), " ")
+        return self.lines.select(["row", "line_number"]).take(lines).append_column("text", templates)
 
 
 class _Templates:
-    """Keeps the templates that enough documents have."""
+    """Keeps the templates that enough documents have, and of each line the commonest."""
 
     def __init__(self, lines: pa.Table, tree: TemplateTree):
         self.lines, self.tree = lines, tree
@@ -159,4 +185,7 @@ class _Templates:
     def finish(self, counts: Counts) -> pa.Table:
         templates = self.lines.select(["row", "line_number", "text"]).rename_columns({"text": "template"})
         counted = templates.append_column("n_documents", pa.array(counts.totals, pa.int64()))
-        return counted.filter(counts.totals >= self.tree.min_documents)
+        recurring = counted.filter(counts.totals >= self.tree.min_documents)
+        recurring = recurring.sort_by([("n_documents", "descending"), ("template", "ascending")])
+        lines = mix(_document_hashes(recurring["row"]) + recurring["line_number"].to_numpy().astype(np.uint64))
+        return recurring.take(np.unique(lines, return_index=True)[1])

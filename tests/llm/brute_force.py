@@ -112,18 +112,25 @@ def without_template_lines(rows: list[tuple], min_documents: int, depth: int = 2
         for node in enumerate(masked(line)):
             support[leaf(line), node].add(row)
 
-    def template(line: str) -> tuple:
-        tokens = masked(line)
-        fields = [node[1] if len(support[leaf(line), node]) >= min_documents else None for node in enumerate(tokens)]
-        n_constant, n_plain = (sum(token is not None for token in each) for each in (fields, tokens))
-        return leaf(line), *(fields if n_constant and n_constant >= 0.6 * n_plain else words_of(line))
+    def templates(line: str) -> list[tuple]:
+        counted = [(node[1], len(support[leaf(line), node])) for node in enumerate(masked(line))]
+        plain = sorted((n for token, n in counted if token is not None), reverse=True)
+        core = plain[math.ceil(0.6 * len(plain)) - 1] if plain else 0
+        if core < min_documents:
+            return [tuple(words_of(line))]
+        bounds = (min_documents, max(min_documents, core / 2))
+        return [tuple(token if n >= least else None for token, n in counted) for least in bounds]
+
+    def recurs(line: str) -> bool:
+        return any(len(holders[template]) >= min_documents for template in templates(line))
 
     for row, line in lines:
-        holders[template(line)].add(row)
+        for template in templates(line):
+            holders[template].add(row)
     results = []
     for doc_id, text in rows:
         own = (text or "").split("\n")
-        staying = [line for line in own if not words_of(line) or len(holders[template(line)]) < min_documents]
+        staying = [line for line in own if not words_of(line) or not recurs(line)]
         results.append((doc_id, text and "\n".join(staying), len(own) - len(staying)))
     return results
 

@@ -1,5 +1,7 @@
 """Dropping lines by their template, against a tree of dictionaries."""
 
+import pytest
+
 from shelfwise.llm.line_templates import TemplateTree, drop_template_lines, recurring_lines
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
@@ -34,3 +36,22 @@ def test_texts_equal_those_of_the_plain_tree(spark):
     assert_rows(cleaned.select("doc_id", "text", "n_dropped_lines"), expected)
     assert not any("Page" in (text or "") or "love" in (text or "") for _, text, _ in expected)
     assert_extra_columns_untouched(cleaned)
+
+
+def bylines(n: int) -> list[str]:
+    """Made-up lines of one template, with 300 names and 300 places."""
+    writer = Writer(n_words=600)
+    names, places = (writer.random.choices(writer.vocabulary[half::2], k=n) for half in range(2))
+    return [f"Posted by {name} in {place} and filed under general news" for name, place in zip(names, places)]
+
+
+@pytest.mark.parametrize("n_documents", [100, 5000])
+def test_a_template_is_found_however_often_its_values_recur(spark, n_documents):
+    assert recurring_lines(documents(spark, enumerate(bylines(n_documents)))).count() == n_documents
+
+
+def test_a_small_template_is_found_in_the_leaf_of_a_large_one(spark):
+    small = [f"Posted by our staff on day {day} after careful checks" for day in range(5)]
+    prose = "Posted by mistake the letter never reached her old aunt"
+    cleaned = drop_template_lines(documents(spark, enumerate([prose, *small, *bylines(1000)])))
+    assert_rows(cleaned.where("text != ''").select("text"), [(prose,)])
