@@ -27,8 +27,9 @@ from shelfwise.workspace import LoopState, job_scope, publishing
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, and those that a model of the well-labelled ones finds too surprising."""
-    model = kneser_ney.train(trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels")))
-    return without(docs, classify_quality(docs, model).where("NOT kept"))
+    trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
+    model = kneser_ney.train(trusted, prune_singletons=False)
+    return without(docs, classify_quality(docs, model, trained_on=trusted).where("NOT kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,24 +40,28 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.75, margin: float = 3.0) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, model: NgramModel, quantile: float = 0.75, margin: float = 3.0, trained_on: DataFrame | None = None
+) -> DataFrame:
     """(doc_id, lang, n_words, perplexity, threshold, kept, row) for every row of `docs`.
 
     Each language's threshold is the `quantile` of its documents' log perplexities, plus `margin` times that
     quantile's distance from their median. With no margin a fixed share of each language goes; with one, only
     outliers do, so a clean corpus loses next to nothing. Equal texts count once, and ties at the threshold stay. A
     null or blank text has no perplexity and goes, and a null language has a threshold of its own.
+
+    An unpruned model knows the texts that it was `trained_on` by heart. They pull the median down and so widen the
+    margin, so a threshold is never higher than the one that the language's other texts give by themselves.
     """
     with Scratch(docs.sparkSession, "quality") as scratch:
         scored = score_perplexity(docs, model).withColumn("language", F.struct("lang"))
         scored = scored.withColumn("bin", F.ceil(F.log("perplexity") * _BINS_PER_NAT))
-        language = Window.partitionBy("language")
         texts = scored.where(F.col("bin").isNotNull()).select("language", "bin", "row.text_hash").distinct()
-        histogram = texts.groupBy("language", "bin").count()
-        reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-        middle, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in (0.5, quantile))
-        limit = (upper + margin * F.greatest(upper - middle, F.lit(_MIN_DISTANCE))).alias("limit")
-        limits = scratch.keep(histogram.withColumn("reached", reached).groupBy("language").agg(limit))
+        limits = _limits(texts, quantile, margin)
+        if trained_on is not None:
+            seen = trained_on.select(row_key().alias("row")).select("row.text_hash").distinct()
+            limits = limits.unionByName(_limits(texts.join(seen, "text_hash", "left_anti"), quantile, margin))
+        limits = scratch.keep(limits.groupBy("language").agg(F.min("limit").alias("limit")))
     return salted_join(scored, limits, ["language"], "left", spread_by=["row"]).select(
         "doc_id",
         "lang",
@@ -69,6 +73,16 @@ def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.75,
     )
 
 
+def _limits(texts: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """(language, limit): the highest bin that stays, by the bins of these texts."""
+    language = Window.partitionBy("language")
+    histogram = texts.groupBy("language", "bin").count()
+    reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
+    middle, upper = (F.min(F.when(F.col("reached") >= share, F.col("bin"))) for share in (0.5, quantile))
+    limit = (upper + margin * F.greatest(upper - middle, F.lit(_MIN_DISTANCE))).alias("limit")
+    return histogram.withColumn("reached", reached).groupBy("language").agg(limit)
+
+
 def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -> DataFrame:
     """(doc_id, lang, n_words, perplexity, row) for every row; the perplexity is null for a text without words.
 

@@ -25,7 +25,9 @@ N_SHARDS = 24
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a trigram model of the well-labelled ones, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return classify_quality(docs, kneser_ney.train(trusted_documents(docs, labels))).drop("row")
+    trusted = trusted_documents(docs, labels)
+    model = kneser_ney.train(trusted, prune_singletons=False)
+    return classify_quality(docs, model, trained_on=trusted).drop("row")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
