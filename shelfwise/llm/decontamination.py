@@ -2,7 +2,8 @@
 
 Items and documents are cut into windows of tokens, both as they stand and as templates (see `canonical`), and
 the windows are joined by hash. A template match counts only if its slots are consistent: where the item uses one
-value twice, the document must use one value too.
+value twice, the document must use one value too. A window that is mostly placeholders says little by itself, so it
+counts only in line with one that is not, or as part of the item's whole template.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shelfwise.llm.rows import ROW, attach, keyed_texts, struct_of, whole_text,
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import Scratch, materialize
 
-_WINDOW = "key bigint, position int, width int, slots array<bigint>"
+_WINDOW = "key bigint, position int, width int, n_slots int, slots array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class LeakRule:
     width:           tokens per window. A shorter item is one window of its own length.
     min_tokens:      shorter items are too unspecific to look for.
     min_windows:     how many of an item's windows must match, or all that it has; six in a row are 13 tokens.
+                     All the windows of its template are enough too, however few they are.
     min_consistency: the least share of an item's repeated slots that the document must repeat too.
     max_sharing:     a window of more templates than this is stock phrasing, such as an instruction, and is no
                      evidence for an item that has any other window.
@@ -63,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
                     yield pa.record_batch({"row": batch["row"].take(owners), **windows})
 
         texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-        probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width"))
+        probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width", "n_slots"))
         known.destroy()
         items = index.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
         return scratch.keep(_weigh_evidence(salted_join(probes, items, ["key"], spread_by=["row"]), rule))
@@ -93,7 +95,7 @@ def _windows(
     """The texts that windows come from, and the windows' columns.
 
     A literal window has no `slots`. A template window has one per token, 0 for a literal one, and exists only
-    where it has placeholders but is at least half literal.
+    where it has both placeholders and literal tokens.
     """
     is_slot = tokens.kinds != LITERAL
     slots_before = ragged.offsets_of(is_slot)
@@ -104,10 +106,10 @@ def _windows(
             owners = np.searchsorted(tokens.offsets, starts, "right") - 1
             fits = starts + width <= tokens.offsets[owners + 1]
             starts, owners = starts[fits], owners[fits]
+            n_slots = slots_before[starts + width] - slots_before[starts]
             if as_template:
-                n_slots = slots_before[starts + width] - slots_before[starts]
-                telling = (n_slots > 0) & (2 * n_slots <= width)
-                starts, owners = starts[telling], owners[telling]
+                mixed = (n_slots > 0) & (n_slots < width)
+                starts, owners, n_slots = starts[mixed], owners[mixed], n_slots[mixed]
             lengths = np.full(len(starts), width * as_template)
             places = ragged.ranges(starts, lengths)
             slots = (tokens.values[places] * is_slot[places]).view(np.int64)
@@ -115,11 +117,17 @@ def _windows(
                 "key": keys[starts].view(np.int64),
                 "position": (starts - tokens.offsets[owners]).astype(np.int32),
                 "width": np.full(len(starts), width, np.int32),
+                "n_slots": n_slots.astype(np.int32),
                 "slots": ragged.lists(slots, ragged.offsets_of(lengths)),
             }
             yield owners, columns
 
 
+def _in_template() -> Column:
+    """Whether a window stays the same when the item's values change."""
+    return (F.size("slots") > 0) | (F.col("n_slots") == 0)
+
+
 def _index(benchmark: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
     """The windows to look for, once per `family` of items with one template, with how many the family has."""
 
@@ -136,13 +144,20 @@ def _index(benchmark: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     windows = items.mapInArrow(cut, f"family bigint, item_id bigint, {_WINDOW}")
-    first = F.min(F.struct("item_id", "position", "width", "slots")).alias("first")
+    first = F.min(F.struct("item_id", "position", "width", "n_slots", "slots")).alias("first")
     windows = scratch.store(windows.groupBy("family", "key").agg(first).select("family", "key", "first.*"))
     stock = scratch.store(windows.groupBy("key").count().where(F.col("count") > rule.max_sharing))
     family, is_own = Window.partitionBy("family"), F.col("count").isNull()
     telling = salted_join(windows, stock, ["key"], "left").withColumn("telling", is_own | ~F.max(is_own).over(family))
-    telling = telling.where("telling").withColumn("rank", F.dense_rank().over(family.orderBy("position")))
-    return scratch.store(telling.select(*windows.columns, F.max("rank").over(family).alias("item_windows")))
+    return scratch.store(_with_totals(telling.where("telling").select(*windows.columns)))
+
+
+def _with_totals(windows: DataFrame) -> DataFrame:
+    """Add at how many positions the family has windows, and how many windows its template has."""
+    family = Window.partitionBy("family")
+    rank = F.dense_rank().over(family.orderBy("position"))
+    totals = {"item_windows": F.max("rank").over(family), "template_windows": F.count_if("in_template").over(family)}
+    return windows.withColumns({"rank": rank, "in_template": _in_template()}).withColumns(totals).drop("rank")
 
 
 def _weigh_evidence(matches: DataFrame, rule: LeakRule) -> DataFrame:
@@ -153,14 +168,18 @@ def _weigh_evidence(matches: DataFrame, rule: LeakRule) -> DataFrame:
         return struct_of({"slot": position + at, "was": was, "pair": F.xxhash64(was, F.col("slots")[at])})
 
     bindings = F.filter(F.transform("item_slots", binding), lambda bound: bound["was"] != 0)
+    n_template = F.size(F.collect_set(F.when(F.col("in_template"), F.col("key"))))
     aligned = matches.groupBy("row", "family", "item_windows", F.col("position") - position).agg(
         F.max("item_id").alias("item_id"),
         F.collect_set(F.when(is_literal, position)).alias("literal"),
         F.collect_set(position).alias("matched"),
         F.flatten(F.collect_set(bindings)).alias("bindings"),
+        F.max(is_literal | (2 * F.col("n_slots") <= F.col("width"))).alias("anchored"),
+        ((n_template > 0) & (n_template == F.max("template_windows"))).alias("whole"),
     )
     n_slots, n_values, n_pairs = (F.size(F.array_distinct(f"bindings.{name}")) for name in ("slot", "was", "pair"))
     consistent = n_slots - n_pairs >= rule.min_consistency * (n_slots - n_values)
+    stands = consistent & (F.col("anchored") | F.col("whole"))
 
     def n_distinct(positions: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
@@ -168,9 +187,11 @@ def _weigh_evidence(matches: DataFrame, rule: LeakRule) -> DataFrame:
     evidence = aligned.groupBy("row", "family", "item_windows").agg(
         F.max("item_id").alias("item_id"),
         n_distinct(F.col("literal")).alias("n_literal"),
-        n_distinct(F.when(consistent, F.col("matched")).otherwise(F.col("literal"))).alias("n_windows"),
+        n_distinct(F.when(stands, F.col("matched")).otherwise(F.col("literal"))).alias("n_windows"),
+        F.max(consistent & F.col("whole")).alias("whole"),
     )
-    return evidence.where(F.col("n_windows") >= F.least("item_windows", F.lit(rule.min_windows))).select(
+    enough = F.col("n_windows") >= F.least("item_windows", F.lit(rule.min_windows))
+    return evidence.where(enough | F.col("whole")).select(
         "row",
         "item_id",
         "n_windows",

@@ -51,6 +51,31 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, witho
     assert_extra_columns_untouched(flagged)
 
 
+def test_rewrites_of_items_dense_in_values_are_caught(spark):
+    items = [
+        (1, "If Tom drives 60 miles in 2 hours, how far in 5 hours?"),
+        (2, "Ada 3 kg, Bo 4 kg and Ada 5 kg, Bo 6 kg: total?"),
+        (3, "find the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19, 21"),
+        (4, "2 4 8 16 32 64"),
+    ]
+    cases = [
+        ("If Ann drives 80 km in 3 hours, how far in 7 hours?", [1], True),
+        ("If Ann drives 80 km in 3 hours, how far in 7 days?", [], False),
+        ("km in 3 hours, how far in 7", [], False),
+        ("Cy 7 lb, Dee 8 lb and Cy 9 lb, Dee 2 lb: total?", [2], True),
+        ("Cy 7 lb, Dee 8 oz and Eli 9 g, Flo 2 mg: total?", [], False),
+        ("Cy 7 lb, Dee 8 lb and Cy 9 lb, Dee 2 lb", [], False),
+        ("find the mean of 2, 4, 6, 8, 10, 12, 14, 16, 18, 20", [3], True),
+        ("2 4 8 16 32 64", [4], False),
+        ("1 2 3 4 5 6", [], False),
+    ]
+    writer = Writer()
+    rows = [(at, f"{writer.text(20)} {text} {writer.text(20)}") for at, (text, *_) in enumerate(cases)]
+    flagged = flag_leaks(documents(spark, rows), benchmark(spark, items))
+    expected = [(at, ids, changed) for at, (_, ids, changed) in enumerate(cases)]
+    assert_rows(flagged.select("doc_id", "item_ids", "reparameterised"), expected)
+
+
 def test_stock_phrasing_alone_is_no_leak(spark):
     writer = Writer(seed=3)
     items = [(None if at == 0 else at, f"{PROSE} {writer.vocabulary[-at - 1]} {writer.text(12)}") for at in range(6)]
