@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ class LeakRule:
     min_windows:     how many of an item's windows must match, or all that it has; six in a row are 13 tokens.
                      All the windows of its template are enough too, however few they are.
     min_consistency: the least share of an item's repeated slots that the document must repeat too.
-    max_sharing:     a window of more templates than this is stock phrasing, such as an instruction, and is no
-                     evidence for an item that has any other window.
+    max_sharing:     a window of more templates than this is stock phrasing, such as an instruction. For an item
+                     that has any other window, it is evidence only as part of a passage.
+    passage_windows: this many stock windows in a row are a passage, such as a text with many questions on it, and
+                     this many of a passage's windows must match; 25 in a row are 32 tokens.
     """
 
     width: int = 8
@@ -45,30 +48,27 @@ class LeakRule:
     min_windows: int = 6
     min_consistency: float = 0.6
     max_sharing: int = 50
+    passage_windows: int = 25
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """(row, item_id, n_windows, coverage, reparameterised) for each document and item (item_id, text) in it.
 
     Case, punctuation and line breaks are ignored. Items with one template are reported once, under the id that
-    fits the document's words best. Null and blank texts match nothing, on either side.
+    fits the document's words best. Null and blank texts match nothing, on either side. A passage is reported for every
+    item that has it; where nothing else of the item matches, the windows and the coverage are the passage's.
     """
-    spark = docs.sparkSession
-    with Scratch(spark, "leaks") as scratch:
-        index = _index(benchmark, rule, scratch)
-        widths = [found.width for found in index.select("width").distinct().collect()]
-        known = spark.sparkContext.broadcast(KeyFilter.of(index, scratch))
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in ragged.slices(batches):
-                for owners, windows in _windows(canonicalise(batch["text"]), widths, known.value):
-                    yield pa.record_batch({"row": batch["row"].take(owners), **windows})
-
-        texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-        probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width", "n_slots"))
-        known.destroy()
-        items = index.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
-        return scratch.keep(_weigh_evidence(salted_join(probes, items, ["key"], spread_by=["row"]), rule))
+    with Scratch(docs.sparkSession, "leaks") as scratch:
+        found, shared = _search(docs, benchmark, rule, scratch)
+        if shared:
+            copied = shared.found.drop("item_id").withColumnRenamed("family", "passage")
+            copied = salted_join(copied, shared.members, ["passage"], spread_by=["row"]).drop("passage")
+            both = found.withColumn("own", F.lit(True)).unionByName(copied.withColumn("own", F.lit(False)))
+            best = F.max(F.struct("own", "n_windows", "n_literal", "item_windows", "item_id")).alias("best")
+            found = both.groupBy("row", "family").agg(best).select("row", "best.*")
+        coverage = (F.col("n_windows") / F.col("item_windows")).alias("coverage")
+        changed = (F.col("n_windows") > F.col("n_literal")).alias("reparameterised")
+        return scratch.keep(found.select("row", "item_id", "n_windows", coverage, changed))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -86,7 +86,53 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that hold no benchmark item."""
-    return without(docs, find_leaks(docs, benchmark, rule))
+    with Scratch(docs.sparkSession, "leaks") as scratch:
+        found, shared = _search(docs, benchmark, rule, scratch)
+        return without(docs, scratch.keep((found.unionByName(shared.found) if shared else found).select("row")))
+
+
+class _Passages(NamedTuple):
+    """The matches whose `family` is a passage, and the `members` (passage, family, item_id) that share each."""
+
+    found: DataFrame
+    members: DataFrame
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule, scratch: Scratch
+) -> tuple[DataFrame, _Passages | None]:
+    """The matches with families of items, and those with passages if the benchmark has any stock phrasing."""
+    windows = _item_windows(benchmark, rule)
+    index, stock = _index(windows, rule, scratch)
+    enough = F.col("whole") | (F.col("n_windows") >= F.least("item_windows", F.lit(rule.min_windows)))
+    if stock.isEmpty():
+        return _weigh_evidence(_probes(docs, index, scratch), index, rule).where(enough), None
+
+    passages, members = _index_passages(salted_join(windows, stock, ["key"], "left_semi"), rule, scratch)
+    probes = _probes(docs, index.unionByName(passages), scratch)
+    # An instruction may open many passages, so documents with too few windows for any of them skip that join.
+    keys = scratch.store(passages.select("key").distinct())
+    hits = scratch.store(salted_join(probes, keys, ["key"], "left_semi", spread_by=["row"]))
+    counted = hits.groupBy("row").agg(F.count_distinct("position").alias("n"))
+    hits = hits.join(counted.where(F.col("n") >= rule.passage_windows), "row", "left_semi")
+    copied = _weigh_evidence(hits, passages, rule).where(F.col("n_windows") >= rule.passage_windows)
+    return _weigh_evidence(probes, index, rule).where(enough), _Passages(scratch.store(copied), members)
+
+
+def _probes(docs: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+    """The windows of the documents that may be in `index`."""
+    widths = [found.width for found in index.select("width").distinct().collect()]
+    known = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(index, scratch))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ragged.slices(batches):
+            for owners, windows in _windows(canonicalise(batch["text"]), widths, known.value):
+                yield pa.record_batch({"row": batch["row"].take(owners), **windows})
+
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width", "n_slots"))
+    known.destroy()
+    return probes
 
 
 def _windows(
@@ -128,8 +174,8 @@ def _in_template() -> Column:
     return (F.size("slots") > 0) | (F.col("n_slots") == 0)
 
 
-def _index(benchmark: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
-    """The windows to look for, once per `family` of items with one template, with how many the family has."""
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Every window of every item. Items with one template are a `family`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches):
@@ -143,13 +189,39 @@ def _index(benchmark: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
                 yield pa.record_batch(items | windows).filter(widths[owners] == windows["width"])
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
-    windows = items.mapInArrow(cut, f"family bigint, item_id bigint, {_WINDOW}")
-    first = F.min(F.struct("item_id", "position", "width", "n_slots", "slots")).alias("first")
-    windows = scratch.store(windows.groupBy("family", "key").agg(first).select("family", "key", "first.*"))
+    return items.mapInArrow(cut, f"family bigint, item_id bigint, {_WINDOW}")
+
+
+def _index(windows: DataFrame, rule: LeakRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The windows that tell each family apart, and the keys of the stock windows."""
+    windows = scratch.store(_once_per_family(windows))
     stock = scratch.store(windows.groupBy("key").count().where(F.col("count") > rule.max_sharing))
     family, is_own = Window.partitionBy("family"), F.col("count").isNull()
     telling = salted_join(windows, stock, ["key"], "left").withColumn("telling", is_own | ~F.max(is_own).over(family))
-    return scratch.store(_with_totals(telling.where("telling").select(*windows.columns)))
+    return scratch.store(_with_totals(telling.where("telling").select(*windows.columns))), stock
+
+
+def _index_passages(stock_windows: DataFrame, rule: LeakRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The windows of each passage as one family, however many items share it, and (passage, family, item_id)."""
+    rank = F.dense_rank().over(Window.partitionBy("family").orderBy("position"))
+    runs = scratch.store(stock_windows.withColumn("run", F.col("position") - rank))
+    item_id, key = F.min("item_id").alias("item_id"), F.max_by("key", F.struct(_in_template(), "key")).alias("key")
+    places = runs.groupBy("family", "run", "position").agg(item_id, key)
+    members = places.groupBy("family", "run").agg(
+        item_id,
+        F.min("position").alias("start"),
+        F.count("*").alias("length"),
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("position", "key")))["key"]).alias("passage"),
+    )
+    members = scratch.store(members.where(F.col("length") >= rule.passage_windows))
+    as_passage = {"family": F.col("passage"), "position": F.col("position") - F.col("start")}
+    windows = runs.join(members.drop("item_id"), ["family", "run"]).withColumns(as_passage)
+    return scratch.store(_with_totals(_once_per_family(windows))), members.select("passage", "family", "item_id")
+
+
+def _once_per_family(windows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("item_id", "position", "width", "n_slots", "slots")).alias("first")
+    return windows.groupBy("family", "key").agg(first).select("family", "key", "first.*")
 
 
 def _with_totals(windows: DataFrame) -> DataFrame:
@@ -160,8 +232,10 @@ def _with_totals(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"rank": rank, "in_template": _in_template()}).withColumns(totals).drop("rank")
 
 
-def _weigh_evidence(matches: DataFrame, rule: LeakRule) -> DataFrame:
+def _weigh_evidence(probes: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
     """Check the slots of each alignment of an item with a document, and count the windows that stand."""
+    items = index.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
+    matches = salted_join(probes, items, ["key"], spread_by=["row"])
     position, is_literal = F.col("item_position"), F.size("slots") == 0
 
     def binding(was: Column, at: Column) -> Column:
@@ -184,17 +258,9 @@ def _weigh_evidence(matches: DataFrame, rule: LeakRule) -> DataFrame:
     def n_distinct(positions: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
 
-    evidence = aligned.groupBy("row", "family", "item_windows").agg(
+    return aligned.groupBy("row", "family", "item_windows").agg(
         F.max("item_id").alias("item_id"),
         n_distinct(F.col("literal")).alias("n_literal"),
         n_distinct(F.when(stands, F.col("matched")).otherwise(F.col("literal"))).alias("n_windows"),
         F.max(consistent & F.col("whole")).alias("whole"),
     )
-    enough = F.col("n_windows") >= F.least("item_windows", F.lit(rule.min_windows))
-    return evidence.where(enough | F.col("whole")).select(
-        "row",
-        "item_id",
-        "n_windows",
-        (F.col("n_windows") / F.col("item_windows")).alias("coverage"),
-        (F.col("n_windows") > F.col("n_literal")).alias("reparameterised"),
-    )

@@ -1,6 +1,7 @@
 """Finding made-up benchmark questions in made-up documents."""
 
 import pyarrow as pa
+import pytest
 
 from shelfwise.llm.canonical import LITERAL, NAME, NUMBER, UNIT, canonicalise
 from shelfwise.llm.decontamination import LeakRule, drop_leaks, flag_leaks
@@ -83,5 +84,26 @@ def test_stock_phrasing_alone_is_no_leak(spark):
     assert_rows(drop_leaks(docs, benchmark(spark, items), LeakRule(max_sharing=5)).select("doc_id"), [(1,)])
 
 
+@pytest.mark.parametrize("n_questions", [50, 51])
+def test_a_passage_is_a_leak_however_many_questions_share_it(spark, n_questions):
+    writer = Writer(seed=4)
+    opening, ending = writer.text(40), writer.text(40)
+    passage, asked = f"{opening} {ITEM} {ending}", list(range(100, 100 + n_questions))
+    questions = {at: f"{writer.vocabulary[-at - 1]} {writer.text(12)}" for at in [*range(60), *asked]}
+    items = benchmark(spark, [(at, f"{PROSE} {passage * (at in asked)} {text}") for at, text in questions.items()])
+    cases = [
+        (passage, asked, False),
+        (f"{PROSE} {passage} {questions[107]}", asked, False),
+        (passage.replace("Ada", "Cy"), asked, True),
+        (" ".join(ending.split()[:32]), asked, False),
+        (f"{PROSE} {questions[7]}", [7], False),
+        (f"{PROSE} {PROSE} {PROSE}", [], False),
+    ]
+    docs = documents(spark, [(at, text) for at, (text, *_) in enumerate(cases)])
+    expected = [(at, ids, changed) for at, (_, ids, changed) in enumerate(cases)]
+    assert_rows(flag_leaks(docs, items).select("doc_id", "item_ids", "reparameterised"), expected)
+    assert_rows(drop_leaks(docs, items).select("doc_id"), [(5,)])
+
+
 def test_an_empty_benchmark_leaves_everything(spark):
     assert drop_leaks(documents(spark, [(1, ITEM), (2, None)]), benchmark(spark, [])).count() == 2
