@@ -41,6 +41,8 @@ class TemplateTree:
     field_bytes:    tokens with one of these characters are variable from the start, and not plain.
     min_share:      in the wider template, a constant has this share of the support that `min_constant` of the line's
                     plain tokens reach. A share of the whole leaf would hide a small template beside a large one.
+    long_tokens:    a line of this many tokens does not recur word for word by chance.
+    min_copies:     how many documents must share such a line, token for token, for it to go.
     """
 
     min_documents: int = 5
@@ -48,16 +50,22 @@ class TemplateTree:
     min_constant: float = 0.6
     field_bytes: bytes = b"0123456789@"
     min_share: float = 0.5
+    long_tokens: int = 13
+    min_copies: int = 2
+
+    def copies_needed(self, lengths: np.ndarray) -> np.ndarray:
+        """How many documents must have a line of each length, token for token, for it to go."""
+        return np.where(lengths >= self.long_tokens, min(self.min_copies, self.min_documents), self.min_documents)
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """(row, line_number, template, n_documents) of the lines whose template recurs. Lines count from 0."""
     with Scratch(docs.sparkSession, "line-templates") as scratch:
         lines = thin_repeats(keyed_texts(docs))
-        for step, bytes_per_key in ((_Leaves, 40), (_Fields, 5)):
-            lines = scratch.store(with_corpus_counts(lines, partial(step, tree=tree), _LINES, np.uint64, bytes_per_key))
+        for step, schema, bytes_per_key in ((_Leaves, _LINES, 40), (_Fields, f"{_LINES}, needed bigint", 5)):
+            lines = scratch.store(with_corpus_counts(lines, partial(step, tree=tree), schema, np.uint64, bytes_per_key))
         schema = f"{ROW}, line_number int, template string, n_documents bigint"
-        return scratch.keep(with_corpus_counts(lines, partial(_Templates, tree=tree), schema, np.uint64, 20))
+        return scratch.keep(with_corpus_counts(lines, _Templates, schema, np.uint64, 20))
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -115,23 +123,24 @@ class _Leaves:
     """Splits documents into lines, and keeps those whose leaf enough documents reach."""
 
     def __init__(self, docs: pa.Table, tree: TemplateTree):
-        self.rows, self.tree = docs["row"], tree
+        self.rows = docs["row"]
         split = pc.split_pattern(docs["text"].combine_chunks(), "\n")
         self.lines, self.offsets = split.flatten(), split.offsets.to_numpy()
         parsed = _Parsed(self.lines, tree)
         self.filled = np.flatnonzero(parsed.lengths)
+        self.needed = tree.copies_needed(parsed.lengths[self.filled])
         self.owners = ragged.owners_of(self.offsets)[self.filled]
         self.keys = _once_per_document(parsed.leaves[self.filled], self.owners, self.rows)
 
     def finish(self, counts: Counts) -> pa.Table:
-        busy = counts.totals >= self.tree.min_documents
+        busy = counts.totals >= self.needed
         lines, owners = self.filled[busy], self.owners[busy]
         numbers = (lines - self.offsets[owners]).astype(np.int32)
         return pa.table({"row": self.rows.take(owners), "line_number": numbers, "text": self.lines.take(lines)})
 
 
 class _Fields:
-    """Replaces lines by their templates, one row for each."""
+    """Replaces lines by their templates, one row for each. A long line also stands for itself."""
 
     def __init__(self, lines: pa.Table, tree: TemplateTree):
         self.lines, self.tree = lines, tree
@@ -149,8 +158,10 @@ class _Fields:
         general = core >= tree.min_documents
         rare = general & (support < tree.min_documents)
         minor = general & ~rare & (support < tree.min_share * core)
+        has_fields = ragged.sums(rare, offsets) > 0
         templates = [
-            self._templates(np.arange(len(self.lines)), rare),
+            self._templates(np.flatnonzero(~has_fields | (parsed.lengths >= tree.long_tokens)), np.zeros_like(rare)),
+            self._templates(np.flatnonzero(has_fields), rare),
             self._templates(np.flatnonzero(ragged.sums(minor, offsets)), rare | minor),
         ]
         return pa.concat_tables(templates)
@@ -163,21 +174,24 @@ class _Fields:
         return ascending[offsets[1:] - np.maximum(n_needed, 1)]
 
     def _templates(self, lines: np.ndarray, variable: np.ndarray) -> pa.Table:
-        """These lines, with wildcards for the `variable` tokens."""
+        """These lines, with wildcards for the `variable` tokens, and the documents `needed` for each to go."""
         words, lengths = self.parsed.words, self.parsed.lengths[lines]
         places = ragged.ranges(words.offsets[lines], lengths)
         starts, sizes = words.starts[places], words.ends[places] - words.starts[places]
         tokens = ragged.pack(self.parsed.data[ragged.ranges(starts, sizes)], ragged.offsets_of(sizes))
         fields = pc.if_else(variable[places], WILDCARD, tokens.view(pa.string()))
         templates = pc.binary_join(ragged.lists(fields, ragged.offsets_of(lengths)), " ")
-        return self.lines.select(["row", "line_number"]).take(lines).append_column("text", templates)
+        verbatim = ragged.sums(variable[places], ragged.offsets_of(lengths)) == 0
+        needed = np.where(verbatim, self.tree.copies_needed(lengths), self.tree.min_documents)
+        chosen = self.lines.select(["row", "line_number"]).take(lines)
+        return chosen.append_column("text", templates).append_column("needed", pa.array(needed))
 
 
 class _Templates:
     """Keeps the templates that enough documents have, and of each line the commonest."""
 
-    def __init__(self, lines: pa.Table, tree: TemplateTree):
-        self.lines, self.tree = lines, tree
+    def __init__(self, lines: pa.Table):
+        self.lines = lines
         data, offsets = ragged.unpack(lines["text"])
         hashes = mix(hash_ranges(data, offsets[:-1], offsets[1:]))
         self.keys = _once_per_document(hashes, np.arange(len(lines)), lines["row"])
@@ -185,7 +199,7 @@ class _Templates:
     def finish(self, counts: Counts) -> pa.Table:
         templates = self.lines.select(["row", "line_number", "text"]).rename_columns({"text": "template"})
         counted = templates.append_column("n_documents", pa.array(counts.totals, pa.int64()))
-        recurring = counted.filter(counts.totals >= self.tree.min_documents)
+        recurring = counted.filter(counts.totals >= self.lines["needed"].to_numpy())
         recurring = recurring.sort_by([("n_documents", "descending"), ("template", "ascending")])
         lines = mix(_document_hashes(recurring["row"]) + recurring["line_number"].to_numpy().astype(np.uint64))
         return recurring.take(np.unique(lines, return_index=True)[1])

@@ -107,8 +107,9 @@ def without_template_lines(rows: list[tuple], min_documents: int, depth: int = 2
         return len(masked(line)), *masked(line)[:depth]
 
     lines = [(row, line) for row in rows for line in (row[1] or "").split("\n") if words_of(line)]
-    support, holders = defaultdict(set), defaultdict(set)
+    support, holders, copies = defaultdict(set), defaultdict(set), defaultdict(set)
     for row, line in lines:
+        copies[tuple(words_of(line))].add(row)
         for node in enumerate(masked(line)):
             support[leaf(line), node].add(row)
 
@@ -122,7 +123,8 @@ def without_template_lines(rows: list[tuple], min_documents: int, depth: int = 2
         return [tuple(token if n >= least else None for token, n in counted) for least in bounds]
 
     def recurs(line: str) -> bool:
-        return any(len(holders[template]) >= min_documents for template in templates(line))
+        copied = len(words_of(line)) >= 13 and len(copies[tuple(words_of(line))]) >= 2
+        return copied or any(len(holders[template]) >= min_documents for template in templates(line))
 
     for row, line in lines:
         for template in templates(line):

@@ -55,3 +55,14 @@ def test_a_small_template_is_found_in_the_leaf_of_a_large_one(spark):
     prose = "Posted by mistake the letter never reached her old aunt"
     cleaned = drop_template_lines(documents(spark, enumerate([prose, *small, *bylines(1000)])))
     assert_rows(cleaned.where("text != ''").select("text"), [(prose,)])
+
+
+def test_a_long_line_goes_once_two_documents_have_it_word_for_word(spark):
+    writer = Writer()
+    long, short, own, body = writer.text(13), writer.text(12), writer.text(60), writer.text(30)
+    copied = [(1, f"{long}\n{short}\n{own}\n{own}"), (2, f"{short}\n{long}"), (3, f"{body} x 1"), (4, f"{body} x 1")]
+    # With these, `body` and x are constant, but no template with a field is in five documents.
+    copied += [(at, f"{body} x y") for at in range(5, 10)]
+    similar = [(10, f"{body} x 2"), (11, f"{own} 1"), (12, f"{own} 2")]
+    cleaned = drop_template_lines(documents(spark, copied + similar)).select("doc_id", "text")
+    assert_rows(cleaned, [(1, f"{short}\n{own}\n{own}"), (2, short), *((at, "") for at in range(3, 10)), *similar])
