@@ -6,16 +6,14 @@ and gives the optimiser true sizes to choose joins by.
 
 from __future__ import annotations
 
-import functools
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfwise.session import scoped_settings
+from shelfwise.session import scoped_settings, shuffle_partitions
 from shelfwise.sources import filesystem, snapshots
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,8 +23,11 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # A row may hold megabytes of packed values, and Parquet would buffer a hundred before it looks at their size.
+    "parquet.page.size.row.check.min": "2",
 }
-_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+# A property of the calling thread. Unlike a variable of this module, it never travels with a task's code.
+_JOB_FOLDER = "shelfwise.jobFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,17 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder().name
-
-
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="shelfwise-", ignore_cleanup_errors=True)
+    return SparkFiles.getRootDirectory()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the current job's, or else the application's, part of the shared folder."""
-    parent = _job_folder.get() or f"{shared_folder(spark)}/shelfwise-{spark.sparkContext.applicationId}"
+    context = spark.sparkContext
+    parent = context.getLocalProperty(_JOB_FOLDER) or f"{shared_folder(spark)}/shelfwise-{context.applicationId}"
     return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -56,12 +53,12 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
 
     Results may be backed by scratch tables, so show or save them before the block ends.
     """
-    folder = new_folder(spark, "job")
-    outer = _job_folder.set(folder)
+    folder, outer = new_folder(spark, "job"), spark.sparkContext.getLocalProperty(_JOB_FOLDER)
+    spark.sparkContext.setLocalProperty(_JOB_FOLDER, folder)
     try:
         yield
     finally:
-        _job_folder.reset(outer)
+        spark.sparkContext.setLocalProperty(_JOB_FOLDER, outer)
         filesystem.remove_scratch(spark, folder)
 
 
@@ -86,6 +83,19 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return store(frame, new_folder(frame.sparkSession, purpose), "rows")
 
 
+def materialize_by(frame: DataFrame, key: str, purpose: str) -> DataFrame:
+    """`materialize` in buckets of `key`, so that joins and groupings on that column need not shuffle the result."""
+    spark, name = frame.sparkSession, f"shelfwise_{uuid.uuid4().hex}"
+    with scoped_settings(spark, _STEP_SETTINGS):
+        writer = frame.write.bucketBy(shuffle_partitions(spark), key)
+        writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, new_folder(spark, purpose)))
+    try:
+        return spark.table(name)
+    finally:
+        # The plan keeps the layout, and dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE {name}")
+
+
 class Scratch(AbstractContextManager):
     """The intermediate tables of one job, which are removed when its `with` block ends."""
 
