@@ -118,17 +118,34 @@ def thin_repeats(texts: DataFrame, copies: int = 1) -> DataFrame:
     Repeats of a row hash alike, so no block size spreads them. Here they are combined before the shuffle. This is
     for operators that decide the same for any number of repeats from `copies` on.
     """
-    size = F.octet_length("text") + _KEY_BYTES
-    repeats = texts.groupBy(F.xxhash64("row").alias("key")).agg((F.sum(size) - F.max(size)).alias("bytes"))
     with Scratch(texts.sparkSession, "repeated-rows") as scratch:
-        if scratch.store(repeats.where(F.col("bytes") > BLOCK_BYTES)).isEmpty():
+        if not _repeats_overfill(texts, scratch):
             return texts
         kept = F.array_repeat("text", F.least("count", F.lit(copies)).cast("int"))
         return scratch.keep(texts.groupBy("row", "text").count().select("row", F.explode(kept).alias("text")))
 
 
+def count_repeats(texts: DataFrame) -> DataFrame:
+    """(row, text, copies): `thin_repeats` for operators that count every repeat. A row's `copies` add up to them."""
+    with Scratch(texts.sparkSession, "repeated-rows") as scratch:
+        if not _repeats_overfill(texts, scratch):
+            return texts.withColumn("copies", F.lit(1).cast("bigint"))
+        return scratch.keep(texts.groupBy("row", "text").agg(F.count("*").alias("copies")))
+
+
+def _repeats_overfill(texts: DataFrame, scratch: Scratch) -> bool:
+    size = F.octet_length("text") + _KEY_BYTES
+    repeats = texts.groupBy(F.xxhash64("row").alias("key")).agg((F.sum(size) - F.max(size)).alias("bytes"))
+    return not scratch.store(repeats.where(F.col("bytes") > BLOCK_BYTES)).isEmpty()
+
+
 def with_corpus_counts(
-    texts: DataFrame, analyse: Callable[[pa.Table], Block], schema: str, tag_type: type, bytes_per_key: float
+    texts: DataFrame,
+    analyse: Callable[[pa.Table], Block],
+    schema: str,
+    tag_type: type,
+    bytes_per_key: float,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Let blocks of (row, text, ...) rows learn how often their keys occur in all blocks, and return their results.
 
@@ -137,7 +154,7 @@ def with_corpus_counts(
     one, and totals stop at 2^32 - 1. `analyse` runs twice on each block, which is cheaper than storing its keys.
     """
     spark, size = texts.sparkSession, text_bytes(texts)
-    block = F.pmod(F.xxhash64("row"), F.lit(parts_for(spark, size, BLOCK_BYTES)))
+    block = F.pmod(F.xxhash64("row"), F.lit(parts_for(spark, size, block_bytes)))
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def blocks() -> GroupedData:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import kneser_ney
+from shelfwise.llm.alignment import align_tokens, count_links, group_notation, score_links
 from shelfwise.llm.decontamination import flag_leaks
 from shelfwise.llm.line_templates import drop_template_lines
 from shelfwise.llm.main_text import bundled_labelled_pages, extract_main_text, train_block_tree
+from shelfwise.llm.minhash import group_by_minhash
 from shelfwise.llm.mixing import count_copies, cycling_weights, plan_mix
 from shelfwise.llm.near_copies import group_near_copies
 from shelfwise.llm.perplexity import classify_quality, trusted_documents
@@ -17,9 +22,13 @@ from shelfwise.llm.quality_rules import apply_quality_rules
 from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.rows import whole_text, word_count
 from shelfwise.llm.sharding import assign_shards
+from shelfwise.llm.stratified_search import StratifiedIndex
 from shelfwise.llm.tables import read_corpus_table
+from shelfwise.llm.vocabularies import Vocabulary
+from shelfwise.workspace import Scratch
 
 N_SHARDS = 24
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +130,30 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
     return flag_leaks(docs, benchmark).select("doc_id", "contaminated", "reparameterised", items)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus.
+
+    The vocabulary files are in `tokenizer_dir`, by default the folder that the variable TOKENIZER_DIR names.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    vocabularies = (Vocabulary.read(folder / name) for name in ALIGNED_VOCABULARIES)
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(group_notation("alignment"), 256)).otherwise("")
+    with Scratch(spark, "alignments") as scratch:
+        aligned = scratch.store(align_tokens(docs, *vocabularies).drop("text"))
+        scored = score_links(aligned.withColumn("groups_sha256", digest), count_links(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard similarity of 0.8 on word pairs, and whether it leads it."""
+    grouped = group_by_minhash(read_corpus_table(spark, data_dir, "documents"), threshold=0.8, shingle_words=2)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 in whole numbers."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return StratifiedIndex.build(docs).search(benchmark, k=10)

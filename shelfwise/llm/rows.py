@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import salted_join
+
 ROW = "row struct<doc_id bigint, text_hash bigint>"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -78,6 +80,13 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return put_back(docs, joined, *results.drop("row").columns)
 
 
+def attach_evenly(docs: DataFrame, results: DataFrame, rows_from: DataFrame | None = None) -> DataFrame:
+    """`attach`, with the repeats of a row spread over many tasks. `rows_from` is a cheaper table of the same `row`s."""
+    rows = set_aside(docs, row_key().alias("row"), F.spark_partition_id().alias("_origin"))
+    joined = salted_join(rows, results, ["row"], "left", keys_from=rows_from, spread_by=["_origin"])
+    return put_back(docs, joined, *results.drop("row").columns)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `row` is not in `rejected`."""
     return put_back(docs, set_aside(docs, row_key().alias("row")).join(rejected.select("row"), "row", "left_anti"))

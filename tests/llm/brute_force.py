@@ -7,7 +7,10 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import accumulate, combinations, pairwise, product
+
+import sentencepiece
+import tokenizers
 
 
 def words_of(text: str | None) -> list[str]:
@@ -163,3 +166,72 @@ def rule_counts(text: str | None) -> tuple[int, ...]:
     repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+class Alignment:
+    """Whole texts through both tokenizers, aligned with dictionaries from ends to indexes."""
+
+    def __init__(self, a_path: str, b_path: str):
+        self.a = tokenizers.Tokenizer.from_file(a_path)
+        self.a.encode_special_tokens = True
+        self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
+
+    def _b_bytes(self, number: int) -> bytes:
+        piece = self.b.id_to_piece(number)
+        return bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("\u2581", " ").encode()
+
+    def groups(self, text: str | None) -> list[tuple[list[int], list[int]]]:
+        b_ids = self.b.encode(text or "")
+        if not text or b"".join(map(self._b_bytes, b_ids)) != f" {text}".encode():
+            return []
+        # A byte-level entry has one character per byte, and spells any text.
+        a = self.a.encode(f" {text}", add_special_tokens=False)
+        a_ids = a.ids
+        a_index = {end: at for at, end in enumerate(accumulate(map(len, a.tokens), initial=0))}
+        b_index = {end: at for at, end in enumerate(accumulate((len(self._b_bytes(n)) for n in b_ids), initial=0))}
+        cuts = pairwise(sorted(a_index.keys() & b_index.keys()))
+        return [(a_ids[a_index[start] : a_index[end]], b_ids[b_index[start] : b_index[end]]) for start, end in cuts]
+
+    def rows(self, rows: list[tuple]) -> list[tuple]:
+        """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, notation)."""
+        grouped, linked = [self.groups(row[1]) for row in rows], [Counter() for _ in rows]
+        for groups, links in zip(grouped, linked):
+            for group in groups:
+                links.update({(a, b): m * n for (a, m), (b, n) in product(*(Counter(ids).items() for ids in group))})
+        counts, highest = Counter(pair for links in linked for pair in links), Counter()
+        for (a, _), count in counts.items():
+            highest[a] = max(highest[a], count)
+        return [
+            (
+                row[0],
+                *(sum(len(group[side]) for group in groups) for side in (0, 1)),
+                len(groups),
+                links.total(),
+                sum(n for pair, n in links.items() if counts[pair] == highest[pair[0]]),
+                sum(n * counts[pair] for pair, n in links.items()),
+                ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups),
+            )
+            for row, groups, links in zip(rows, grouped, linked)
+        ]
+
+
+def ranked_documents(docs: list[tuple], items: list[tuple], k: int) -> list[tuple]:
+    """(item_id, rank, doc_id, score), from every item against every document."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    counted = [(doc_id, terms(text)) for doc_id, text, *_ in docs if terms(text)]
+    n, length = len(counted), sum(own.total() for _, own in counted)
+    holders = Counter(term for _, own in counted for term in own)
+    weights = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * df + 1))) for term, df in holders.items()}
+
+    def score(asked: Counter, own: Counter) -> int:
+        m = 10 + 90 * own.total() * n // length
+        return sum(weights[term] * (10**9 * own[term] // (1000 * own[term] + 8 * m)) for term in asked if term in own)
+
+    ranked = []
+    for item_id, text in items:
+        scores = sorted((-score(terms(text), own), doc_id is None, doc_id or 0, doc_id) for doc_id, own in counted)
+        ranked += [(item_id, at + 1, hit[3], -hit[0]) for at, hit in enumerate(scores[:k]) if hit[0]]
+    return ranked
