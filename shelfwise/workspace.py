@@ -83,17 +83,25 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return store(frame, new_folder(frame.sparkSession, purpose), "rows")
 
 
-def materialize_by(frame: DataFrame, key: str, purpose: str) -> DataFrame:
-    """`materialize` in buckets of `key`, so that joins and groupings on that column need not shuffle the result."""
-    spark, name = frame.sparkSession, f"shelfwise_{uuid.uuid4().hex}"
-    with scoped_settings(spark, _STEP_SETTINGS):
-        writer = frame.write.bucketBy(shuffle_partitions(spark), key)
-        writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, new_folder(spark, purpose)))
-    try:
-        return spark.table(name)
-    finally:
-        # The plan keeps the layout, and dropping an external table leaves its files.
-        spark.sql(f"DROP TABLE {name}")
+class BucketedScratch:
+    """A growing scratch table in buckets of `key`, which joins and groupings on that column need not shuffle."""
+
+    def __init__(self, spark: SparkSession, key: str, purpose: str):
+        self._folder = filesystem.qualified(spark, new_folder(spark, purpose))
+        self._layout = f"CLUSTERED BY ({key}) INTO {shuffle_partitions(spark)} BUCKETS"
+
+    def append(self, frame: DataFrame) -> DataFrame:
+        """Store more rows, and return all so far."""
+        spark, name = frame.sparkSession, f"shelfwise_{uuid.uuid4().hex}"
+        columns = frame.schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {self._layout} LOCATION {{path}}", path=self._folder)
+        try:
+            with scoped_settings(spark, _STEP_SETTINGS):
+                frame.write.insertInto(name)
+            return spark.table(name)
+        finally:
+            # The plan keeps the layout, and dropping an external table leaves its files.
+            spark.sql(f"DROP TABLE {name}")
 
 
 class Scratch(AbstractContextManager):
