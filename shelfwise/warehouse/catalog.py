@@ -48,6 +48,19 @@ class Namespace:
         """A path for files that belong with this database's tables."""
         return f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name}"
 
+    def drop(self, with_tables: bool = False) -> None:
+        """Take the database out of the catalog. One that has tables or views is refused, unless they may go too.
+
+        Its folder, and so the files of external tables, are left for the storage's retention rules to expire.
+        """
+        held = [table.name for table in self.spark.catalog.listTables(self.name) if not table.isTemporary]
+        if held and not with_tables:
+            raise ValueError(f"the database {self.name} still has tables: {', '.join(held)}")
+        # Spark would empty the database's folder, whatever else is in it, so the database is given an unused one.
+        unused = new_folder(self.spark, "dropped-database")
+        self.spark.sql(f"ALTER DATABASE {_identifier(self.name)} SET LOCATION {{folder}}", folder=unused)
+        self.spark.sql(f"DROP DATABASE {self.name} {'CASCADE' if with_tables else 'RESTRICT'}")
+
     def describe(self) -> DataFrame:
         """One row per column of every table and view: object_name, object_type, column_name, data_type."""
         catalog = self.spark.catalog
