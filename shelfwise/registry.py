@@ -17,6 +17,7 @@ QUERY_MODULES = (
     "streaming.queries",
     "graph.queries",
     "plans.accounts",
+    "plans.custom",
     "plans.enrichment",
     "plans.estimates",
     "plans.histories",

@@ -6,7 +6,9 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.udtf import UserDefinedTableFunction
 
+from shelfwise.functions.key_terms import key_terms_function
 from shelfwise.session import sibling_session
 from shelfwise.sources import snapshots
 
@@ -36,12 +38,14 @@ def run_script(
     output: str,
     parameters: Mapping[str, object] | None = None,
     share_tables: bool = False,
+    table_functions: Mapping[str, UserDefinedTableFunction] | None = None,
 ) -> DataFrame:
     """Run the statements in order, publish the last one's rows at `output`, and return them.
 
     `tables` gives the Parquet location behind each temporary view, and a statement may also name files directly,
     as in parquet.`path`. `:name` stands for one of the `parameters`. With `share_tables`, other sessions of the
-    application can read the views too, as global_temp.NAME, until the script ends.
+    application can read the views too, as global_temp.NAME, until the script ends. It can call the caller's
+    `table_functions` by their names, and `key_terms`.
 
     The script has a session of its own, so its temporary views and settings neither touch nor outlast the caller's.
     """
@@ -49,6 +53,8 @@ def run_script(
     if not statements:
         raise ValueError("the script has no statement")
     own, shared = sibling_session(spark), []
+    for name, function in {"key_terms": key_terms_function(), **(table_functions or {})}.items():
+        own.udtf.register(name, function)
     try:
         for name, location in tables.items():
             table = own.read.parquet(location)
