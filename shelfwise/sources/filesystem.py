@@ -24,6 +24,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def without_wildcards(location: str) -> str:
+    """The pattern that matches only `location`, for readers that would expand its special characters."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
     system, path = _resolve(spark, folder)
@@ -34,8 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def folders_with(spark: SparkSession, parent: str, name: str) -> list[str]:
     """The sorted folders directly inside `parent` that hold a file called `name`, found with one call."""
-    literal_parent = re.sub(r"[][{}*?\\]", r"\\\g<0>", parent)
-    system, pattern = _resolve(spark, f"{literal_parent}/*/{name}")
+    system, pattern = _resolve(spark, f"{without_wildcards(parent)}/*/{name}")
     return sorted(f"{parent}/{status.getPath().getParent().getName()}" for status in system.globStatus(pattern) or ())
 
 
@@ -55,6 +59,16 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of one small text file."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to an unused path."""
     system, source_path = _resolve(spark, source)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.topk import latest_per_key
-from shelfwise.sources import snapshots
 
 # A later time wins, and at equal times the higher id, whenever the change arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -27,9 +26,14 @@ def invalid_changes(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", _problem()).where(F.col("reason").isNotNull())
 
 
+def valid_changes(feed: DataFrame) -> DataFrame:
+    """The rows of an article change feed that can be applied."""
+    return feed.where(_problem().isNull())
+
+
 def winning_changes(feed: DataFrame) -> DataFrame:
     """The last valid change of each article."""
-    return latest_per_key(feed.where(_problem().isNull()), ["doc_id"], CHANGE_ORDER).drop("versions")
+    return latest_per_key(valid_changes(feed), ["doc_id"], CHANGE_ORDER).drop("versions")
 
 
 def merge_rows(target: DataFrame, changes: DataFrame, key: str, deletes: Column, assigns: Sequence[str]) -> DataFrame:
@@ -58,12 +62,3 @@ def delete_rows(table: DataFrame, condition: Column) -> DataFrame:
 def update_rows(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """The table with `values` set in the rows that meet `condition`."""
     return table.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
-
-
-def overwrite_where(location: str, condition: Column, new_rows: DataFrame) -> DataFrame:
-    """Replace the rows of a published table that meet `condition` by `new_rows`, in one change, and return it.
-
-    Until the change is complete, readers see the table as it was.
-    """
-    stored = snapshots.read_published(new_rows.sparkSession, location)
-    return snapshots.publish(delete_rows(stored, condition).unionByName(new_rows), location)

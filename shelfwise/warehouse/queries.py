@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
 from shelfwise.functions.numeric import is_measurement
-from shelfwise.functions.temporal import moment
 from shelfwise.functions.text import cast_if_matches
 from shelfwise.operators.ordered import leading
 from shelfwise.operators.skew import salted_join
@@ -17,13 +18,17 @@ from shelfwise.operators.topk import top_per_group
 from shelfwise.session import shuffle_partitions, sibling_session
 from shelfwise.sources import snapshots
 from shelfwise.sources.tables import read_table
-from shelfwise.warehouse import changes, layouts
+from shelfwise.warehouse import changes, evolution, layouts, transforms
 from shelfwise.warehouse.audit import load_audited
 from shelfwise.warehouse.catalog import Namespace, adopt_files, gather_statistics
+from shelfwise.warehouse.compaction import compact
 from shelfwise.warehouse.constraints import TargetColumn, load_checked
 from shelfwise.warehouse.daily import DailyTable
+from shelfwise.warehouse.history import publish_history
+from shelfwise.warehouse.listed import ListedTable
 from shelfwise.warehouse.partitions import PartitionedTable
 from shelfwise.warehouse.scripts import run_script
+from shelfwise.warehouse.transforms import EVERYTHING, Filter, IsNull, OneOf, Within
 from shelfwise.workspace import materialize, new_folder
 
 ACCOUNT_COLUMNS = (
@@ -35,6 +40,21 @@ ACCOUNT_COLUMNS = (
     TargetColumn("credit", "decimal(10,2)", "Account balance", default="0.00"),
 )
 LATE_AFTER = timedelta(minutes=10)
+REVIEW_MIGRATION = (
+    evolution.Rename("rating", "stars"),
+    evolution.Widen("stars", "bigint"),
+    evolution.Drop("text"),
+    evolution.Add("text", "string"),
+)
+VIEW_LAYOUT = (transforms.hours("ts"), transforms.buckets("user_id", 4))
+_PERIOD, _READER = Within("ts", "2024-03-09 22:30:00", "2024-03-10 02:00:00"), OneOf("user_id", [7])
+VIEW_LOOKUPS = {
+    "period": _PERIOD,
+    "reader": _READER,
+    "both": _PERIOD & _READER,
+    "undated": IsNull("ts"),
+    "all": EVERYTHING,
+}
 # Totalling each reader's reviews of an article first leaves a busy reader or article few rows to join.
 RATING_REPORT_SCRIPT = """
 SET spark.sql.adaptive.forceOptimizeSkewedJoin = true;
@@ -235,12 +255,15 @@ def conditional_overwrite(
     start: str = "2024-03-09 12:00:00",
     end: str = "2024-03-10 12:00:00",
 ) -> DataFrame:
-    """Store the page views, then replace those from `start` up to `end` by the first delivery of each."""
+    """Store the page views, then replace those from `start` up to `end` by the first delivery of each.
+
+    Only the files that hold such a view are rewritten.
+    """
     output, views = output or new_folder(spark, "views"), read_table(spark, data_dir, "page_views")
-    snapshots.publish(views.withColumn("load_no", F.lit(1)), output)
-    in_period = (F.col("ts") >= moment(start)) & (F.col("ts") < moment(end))
-    corrected = top_per_group(views.where(in_period), ["view_id"], ["msg_id"], 1).drop("rank")
-    stored = changes.overwrite_where(output, in_period, corrected.withColumn("load_no", F.lit(2)))
+    table = ListedTable.create(views.withColumn("load_no", F.lit(1)), output, [transforms.days("ts")])
+    period = Within("ts", start, end)
+    corrected = top_per_group(table.read(period), ["view_id"], ["msg_id"], 1).drop("rank")
+    stored = table.overwrite(period, corrected.withColumn("load_no", F.lit(2))).read()
     return stored.select("msg_id", "view_id", "ts", "user_id", "doc_id", "load_no")
 
 
@@ -280,3 +303,72 @@ def partition_upkeep(spark: SparkSession, data_dir: str, database: str | None =
     contents = spark.table(table.name).groupBy(*keys).agg(F.count("*"), F.min("review_id"), F.max("review_id"))
     contents = contents.toDF(*keys, "n_rows", "first_review", "last_review")
     return table.partitions().join(contents, keys, "left").fillna(0, ["n_rows"])
+
+
+def table_column_changes(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Store the earlier reviews, change the table's columns and name without rewriting a file, and load the rest."""
+    reviews, day = read_table(spark, data_dir, "reviews"), F.col("arrived_at").cast("date")
+    reviews = reviews.withColumn("load_no", F.when(day < reviews.agg(F.max(day)).first()[0], 1).otherwise(2))
+    reviews = reviews.select("review_id", "doc_id", "rating", "text", "load_no")
+    table = evolution.EvolvingTable.create(Namespace.open(spark, database), "reviews", reviews.where("load_no = 1"))
+    table.alter(REVIEW_MIGRATION)
+    table = table.rename("star_ratings")
+    table.append(reviews.where("load_no = 2").withColumnRenamed("rating", "stars"))
+    return table.read().select("review_id", "doc_id", "stars", "text", "load_no")
+
+
+def derived_partition_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    layout: Sequence[transforms.Transform] = VIEW_LAYOUT,
+    lookups: Mapping[str, Filter] = VIEW_LOOKUPS,
+) -> DataFrame:
+    """Store the page views by hour and bucket of readers; answer filters on plain columns from few partitions."""
+    table = ListedTable.create(read_table(spark, data_dir, "page_views"), output or new_folder(spark, "views"), layout)
+
+    def answer(name: str, where: Filter) -> DataFrame:
+        figures = table.read(where).agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("doc_id").alias("n_articles"),
+            F.min("msg_id").alias("first_msg"),
+            F.max("msg_id").alias("last_msg"),
+        )
+        opened = table.partitions(where).groupBy().count().scalar()
+        return figures.select(F.lit(name).alias("lookup"), "*", opened.alias("partitions_read"))
+
+    return functools.reduce(DataFrame.union, (answer(name, where) for name, where in lookups.items()))
+
+
+def small_file_compaction(
+    spark: SparkSession, data_dir: str, output: str | None = None, target_bytes: int | None = None
+) -> DataFrame:
+    """Store the page views as a backfill of the first day and then hourly loads, compact them, and trace each row.
+
+    The default target is twice the largest file, so that files are merged up to the size of the backfill and beyond.
+    """
+    output, day = output or new_folder(spark, "views"), F.col("day")
+    views = read_table(spark, data_dir, "page_views").withColumn("day", F.col("arrived_at").cast("date"))
+    backfill = day.eqNullSafe(views.agg(F.min(day)).first()[0])
+    table = ListedTable.create(views.where(backfill), output, [transforms.values("day")])
+    table = table.append(views.where(~backfill), file_per=F.hour("arrived_at"))
+    target_bytes = target_bytes or 2 * (table.files().agg(F.max("bytes")).first()[0] or 1)
+
+    before = table.read(file_column="before").select("msg_id", "before")
+    after = compact(spark, output, target_bytes).read(file_column="after")
+    return after.join(before, "msg_id").select(
+        "msg_id",
+        "day",
+        "user_id",
+        "url",
+        F.col("before.path").alias("file_before"),
+        F.col("after.path").alias("file_after"),
+        F.col("before.bytes").alias("bytes_before"),
+        F.lit(target_bytes).cast("bigint").alias("target_bytes"),
+    )
+
+
+def article_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version that each article has had, with the time from which and up to which it was current."""
+    articles, feed = read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_changes")
+    return publish_history(articles, feed, output or new_folder(spark, "history"))

@@ -13,9 +13,10 @@ from shelfwise.cli import main
 from shelfwise.session import small_table
 from shelfwise.sources import snapshots
 from shelfwise.sources.queries import csv_line_ingest, json_schema_discovery
-from shelfwise.warehouse.changes import overwrite_where
+from shelfwise.warehouse.listed import ListedTable
 from shelfwise.warehouse.queries import audited_table_load, partition_upkeep
 from shelfwise.warehouse.scripts import run_script, split_statements
+from shelfwise.warehouse.transforms import EVERYTHING, Where
 from tests.support import assert_rows, published, write_tables
 
 # Made-up lines, some of them deliberately broken.
@@ -102,10 +103,10 @@ def test_the_sql_command(spark, tmp_path, capsys):
 
 def test_an_overwrite_without_new_rows_deletes_and_a_failed_one_changes_nothing(spark, tmp_path):
     rows, location = small_table(spark, [(1,), (2,), (None,)], "n int"), str(tmp_path)
-    snapshots.publish(rows, location)
+    table = ListedTable.create(rows, location)
     with pytest.raises(Exception, match="stopped"):
-        overwrite_where(location, F.lit(True), rows.select(F.raise_error("stopped").cast("int").alias("n")))
-    assert_rows(overwrite_where(location, F.col("n") > 1, rows.limit(0)), [(1,), (None,)])
+        table.overwrite(EVERYTHING, rows.select(F.raise_error("stopped").cast("int").alias("n")))
+    assert_rows(ListedTable.open(spark, location).overwrite(Where("n > 1"), rows.limit(0)).read(), [(1,), (None,)])
 
 
 def test_audit_figures_count_only_written_rows(spark, tmp_path):
