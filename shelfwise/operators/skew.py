@@ -47,7 +47,7 @@ class HotKeys:
 
         def described(column: str, keys: Sequence[str]) -> HotKeys:
             shares = {key.item: key.share for key in found if key.column_name == column}
-            # Powers of two keep the cases in `_pieces` few.
+            # Powers of two keep the cases in `pieces` few.
             salts = (2 ** math.ceil(math.log2(share * tasks * _PIECES_PER_TASK)) for share in shares.values())
             return cls(tuple(shares), tuple(salts), tuple(frame.schema[key].dataType for key in keys))
 
@@ -74,13 +74,14 @@ class HotKeys:
         A retried task must give the same salts, so the columns must not be floating-point aggregates.
         """
         hashed = spread_by or [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
-        return frame.withColumn(SALT, F.pmod(F.xxhash64(*keys, *hashed), self._pieces(keys)).cast("int"))
+        return frame.withColumn(SALT, F.pmod(F.xxhash64(*keys, *hashed), self.pieces(keys)).cast("int"))
 
     def replicate(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces(keys) - 1)))
+        return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.pieces(keys) - 1)))
 
-    def _pieces(self, keys: Sequence[str]) -> Column:
+    def pieces(self, keys: Sequence[str]) -> Column:
+        """How many salts a row's key has."""
         if not self.hashes:
             return F.lit(1)
         key_hash = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, self.types, strict=True)))

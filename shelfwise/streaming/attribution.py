@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,19 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
 from shelfwise.functions.temporal import millis_between, time_slot
+from shelfwise.operators.skew import SALT, HotKeys
+from shelfwise.sources import filesystem, snapshots
 from shelfwise.streaming.aggregates import EVENT_TIME, IN_ORDER, with_event_time
 from shelfwise.streaming.jobs import Folders, StreamJob, read_state
 
 _PAIR = ["user_id", "doc_id"]
+# A time slot is this many times as long as a review looks back, so that few reviews need a copy in the slot before.
+_SLOT_LENGTHS = 4
+
+
+def busy_pairs(stored_views: DataFrame) -> HotKeys:
+    """The pairs of a reader and an article that have too many of these views for one task."""
+    return HotKeys.find(stored_views.where(not_null(*_PAIR)), _PAIR)
 
 
 def attribute_reviews(
@@ -21,7 +31,7 @@ def attribute_reviews(
     within: timedelta,
     clock_tolerance: timedelta,
     folders: Folders,
-    salts: int = 4,
+    busy: HotKeys = HotKeys(),
 ) -> StreamJob:
     """Pair each review with its reader's views of the article at most `within` before it.
 
@@ -29,39 +39,53 @@ def attribute_reviews(
     arrival are discarded, which bounds how long the others have to be remembered. The results also list
     the reviews that are still waiting for a view.
 
-    The reviews of a busy pair, and so its matches, are spread over `salts` tasks, each with a copy of the views.
+    The views of the `busy` pairs (see `busy_pairs`) are split over several tasks, each with a copy of the pair's
+    reviews. Every view is remembered once. A job keeps the busy pairs that it was first started with. Each copy
+    that meets no view is written to the output, and a review has no match only if all its `copies` are there.
     """
     spark = reviews.sparkSession
     reviews, views = (_plausible(rows, clock_tolerance) for rows in (reviews, views))
     can_match = not_null("user_id", "doc_id")
-    slot = time_slot("ts", within)
-    # The time slot in the join key splits a busy pair, and spares each row a scan of the pair's history.
-    left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, slot.alias("slot"))
-    this_and_next = F.explode(F.array(slot, slot + 1)).alias("slot")
-    right = views.where(can_match).select("msg_id", *_PAIR, "ts", EVENT_TIME, this_and_next)
-    left = left.withColumn("salt", F.pmod(F.hash("review_id"), F.lit(salts)))
-    right = right.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    slot = time_slot("ts", _SLOT_LENGTHS * within)
+    busy = _settled(busy, views, f"{folders.checkpoint}/busy-pairs")
+    # The time slot in the join key splits a pair further, and spares each row a scan of the pair's history.
+    right = views.where(can_match).select("msg_id", *_PAIR, "ts", EVENT_TIME, slot.alias("slot"))
+    right = busy.scatter(right, _PAIR, spread_by=["msg_id"])
     right = right.toDF(*(f"view_{name}" for name in right.columns))
+    slots = F.sequence(time_slot(F.col("ts") - F.lit(within), _SLOT_LENGTHS * within), slot)
+    copies = (F.size(slots) * busy.pieces(_PAIR)).alias("copies")
+    left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, copies, F.explode(slots).alias("slot"))
+    left = busy.replicate(left, _PAIR)
 
     reviewed, viewed = F.col(EVENT_TIME), F.col(f"view_{EVENT_TIME}")
-    same_key = [F.col(name) == F.col(f"view_{name}") for name in (*_PAIR, "slot", "salt")]
-    joined = left.join(right, [*same_key, reviewed >= viewed, reviewed <= viewed + F.lit(within)], "left").select(
-        "review_id", F.col("view_msg_id").alias("msg_id"), *_PAIR, millis_between("view_ts", "ts").alias("lag_ms")
-    )
-    rows = joined.unionByName(reviews.where(~can_match).select("review_id", *_PAIR), allowMissingColumns=True)
+    same_key = [F.col(name) == F.col(f"view_{name}") for name in (*_PAIR, "slot", SALT)]
+    joined = left.join(right, [*same_key, reviewed >= viewed, reviewed <= viewed + F.lit(within)], "left")
+    lag = millis_between("view_ts", "ts").alias("lag_ms")
+    joined = joined.select("review_id", F.col("view_msg_id").alias("msg_id"), *_PAIR, lag, "copies")
+    keyless = reviews.where(~can_match).select("review_id", *_PAIR, F.lit(1).alias("copies"))
+    rows = joined.unionByName(keyless, allowMissingColumns=True)
 
     def results() -> DataFrame:
-        written = spark.read.schema(rows.schema).parquet(folders.output)
-        state = read_state(spark, folders, joinSide="left")
-        if state is None:
-            return written
-        remembered = state.select("value.review_id", "value.user_id", "value.doc_id")
-        waiting = remembered.join(written.select("review_id").distinct(), "review_id", "left_anti")
-        return written.unionByName(waiting, allowMissingColumns=True)
+        written = spark.read.schema(rows.schema).parquet(folders.output).drop("copies")
+        matches, others = written.where(not_null("lag_ms")), written.where("lag_ms IS NULL").select("review_id", *_PAIR)
+        if (state := read_state(spark, folders, joinSide="left")) is not None:
+            others = others.union(state.select("value.review_id", "value.user_id", "value.doc_id"))
+        unmatched = others.distinct().join(matches.select("review_id").distinct(), "review_id", "left_anti")
+        return matches.unionByName(unmatched, allowMissingColumns=True)
 
     return StreamJob(spark, folders, rows.writeStream.format("parquet").option("path", folders.output), results)
 
 
+def _settled(busy: HotKeys, views: DataFrame, location: str) -> HotKeys:
+    """The busy pairs stored at `location`, which on a first start are the given ones. State is laid out by them."""
+    spark = views.sparkSession
+    if not snapshots.is_published(spark, location):
+        with snapshots.new_version(spark, location) as folder:
+            filesystem.write_text(spark, f"{folder}/pairs.json", json.dumps([busy.hashes, busy.salts]))
+    hashes, salts = json.loads(filesystem.read_text(spark, f"{snapshots.current_version(spark, location)}/pairs.json"))
+    return HotKeys(tuple(hashes), tuple(salts), tuple(views.schema[name].dataType for name in _PAIR))
+
+
 def _plausible(rows: DataFrame, clock_tolerance: timedelta) -> DataFrame:
     """Of two rows in arrival order, the later can be behind in `ts` by twice the tolerance at most."""
     near_arrival = F.abs(F.col("ts") - F.col("arrived_at")) <= F.lit(clock_tolerance)

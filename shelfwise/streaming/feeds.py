@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,15 +26,17 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) ->
 class Replay:
     """A table cut into deliveries, which are moved one at a time into a watched folder.
 
-    A delivery is written and read by as many tasks as its size calls for.
+    A delivery is written and read by as many tasks as its size calls for. The `scheduled` numbers take their turn even
+    without rows, which keeps several replays in step.
     """
 
-    def __init__(self, table: DataFrame, delivery_no: Column):
+    def __init__(self, table: DataFrame, delivery_no: Column, scheduled: Iterable[int] = ()):
         self._spark, self._schema = table.sparkSession, table.schema
         root = new_folder(self._spark, "replay")
         self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
         table.withColumn(_PART, delivery_no).write.partitionBy(_PART).parquet(self._waiting)
-        filesystem.make_folder(self._spark, self._inbox)
+        for folder in (self._inbox, *(f"{self._waiting}/{_PART}={number}" for number in scheduled)):
+            filesystem.make_folder(self._spark, folder)
         names = [name for name in filesystem.list_names(self._spark, self._waiting) if name.startswith(_PART)]
         self._pending = sorted(names, key=lambda name: int(name.partition("=")[2]))
 

@@ -18,24 +18,28 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import is_finite_vector
 from shelfwise.functions.numeric import finite_or_null, is_measurement
+from shelfwise.functions.temporal import moment
 from shelfwise.ml.training import is_training_row
 from shelfwise.search.queries import read_analyzer
 from shelfwise.session import small_table
 from shelfwise.sources.tables import N_FEATURES, read_complete_points, read_table
 from shelfwise.streaming import clicks, words
 from shelfwise.streaming.aggregates import Windows, publish_updates
-from shelfwise.streaming.attribution import attribute_reviews
+from shelfwise.streaming.attribution import attribute_reviews, busy_pairs
 from shelfwise.streaming.dedup import append_once
+from shelfwise.streaming.drift import HalfLife, follow_clusters
 from shelfwise.streaming.experiments import running_welch_test
-from shelfwise.streaming.feeds import Feed, Replay, replay_feed
+from shelfwise.streaming.feeds import Feed, Replay, ReplayFeed, replay_feed
 from shelfwise.streaming.learning import Outcome, online_kmeans, online_regression
 from shelfwise.streaming.live_index import LiveIndex
 from shelfwise.streaming.monitoring import read_progress, recording_progress
+from shelfwise.streaming.multi_feed import FeedCounter
 from shelfwise.streaming.sessions import track_sessions
 from shelfwise.streaming.silence import alert_on_silence
 from shelfwise.warehouse.catalog import Namespace
 
 _DASHBOARD_REFRESH = timedelta(seconds=2)
+_REPLAY_DAYS = ("2024-03-09", "2024-03-10", "2024-03-11")
 _INITIAL_WORD_COUNTS = {"hello": 1, "world": 1}
 
 
@@ -154,7 +158,8 @@ def stream_view_review_join(spark: SparkSession, data_dir: str, feed: Feed | Non
     feed = feed or replay_feed(spark, data_dir)
     reviews = feed.stream("reviews", "arrived_at", "review_id", "ts", "user_id", "doc_id")
     views = feed.stream("page_views", "arrived_at", "msg_id", "ts", "user_id", "doc_id")
-    return feed.run(attribute_reviews(reviews, views, timedelta(minutes=10), timedelta(hours=1), feed.folders))
+    busy = busy_pairs(read_table(spark, data_dir, "page_views"))
+    return feed.run(attribute_reviews(reviews, views, timedelta(minutes=10), timedelta(hours=1), feed.folders, busy))
 
 
 def stream_reader_sessions(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
@@ -237,3 +242,42 @@ def stream_online_regression(spark: SparkSession, data_dir: str, feed: Feed | No
         for name, weights in models
     ]
     return functools.reduce(DataFrame.union, predictions)
+
+
+def stream_drifting_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed | None = None,
+    start: Sequence[Sequence[float]] = ((0.0,) * N_FEATURES,) * 2,
+    half_life: float = 1.0,
+    unit: str = "batches",
+) -> DataFrame:
+    """Cluster centres that forget, after every batch. A replay drifts: it has three batches of each class in turn."""
+    feed = feed or replay_feed(spark, data_dir)
+    known, turn = F.col("class_label").isin(0, 1, 2), 3 * F.col("class_label") + F.pmod("point_id", F.lit(3))
+    columns = ("point_id", "features", "class_label")
+    points = feed.stream("labeled_points", *columns, cut=lambda table: Replay(table.where(known), turn)).where(known)
+    batch_no = turn if isinstance(feed, ReplayFeed) else None
+    return feed.run(follow_clusters(points, start, HalfLife(half_life, unit), feed.folders, batch_no))
+
+
+def stream_stalled_feed(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Feed | None = None,
+    policies: Sequence[str] = ("min", "max"),
+    view_lateness_minutes: float = 10,
+    review_lateness_minutes: float = 10,
+) -> DataFrame:
+    """Counted and dropped views and reviews per hour, when the slower or the faster feed closes the hours.
+
+    A replay has a batch per day, and holds back the reviews from the second day on until the views have ended.
+    """
+    feed = feed or replay_feed(spark, data_dir)
+    day_no = sum(((F.col("arrived_at") >= moment(day)).cast("int") for day in _REPLAY_DAYS), F.lit(1))
+    batches = range(1, len(_REPLAY_DAYS) + 3)
+    deliveries = {"page_views": day_no, "reviews": F.when(day_no == 1, 1).otherwise(batches[-1])}
+    cuts = {name: functools.partial(Replay, delivery_no=no, scheduled=batches) for name, no in deliveries.items()}
+    streams = {name: feed.stream(name, "arrived_at", "ts", cut=cut) for name, cut in cuts.items()}
+    lateness = {"page_views": _lateness(view_lateness_minutes), "reviews": _lateness(review_lateness_minutes)}
+    return feed.run(FeedCounter(spark, feed.folders, lateness, policies).follow(streams))
