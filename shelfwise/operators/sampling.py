@@ -6,6 +6,7 @@ split or ordered, so a rerun or a retried task picks the same rows.
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import math
 from collections.abc import Mapping, Sequence
@@ -14,11 +15,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MANTISSA_BITS = 53
+# The wait-list of an exact sample is wide enough in all but one of e^10 runs, which then take another pass.
+_CONFIDENCE = 10
 
 
 def uniform_draw(key: Sequence[str], seed: int) -> Column:
     """A number in [0, 1) that depends only on the key columns and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+    return _whole_draw(key, seed) / float(2**_MANTISSA_BITS)
+
+
+def _whole_draw(key: Sequence[str], seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - _MANTISSA_BITS)
+
+
+def sample_exactly(frame: DataFrame, key: Sequence[str], n: int, seed: int, max_waiting: int = 100_000) -> DataFrame:
+    """Exactly `n` rows, or all if there are fewer, with every choice equally likely. A smaller `n` gives a subset.
+
+    They are the rows with the lowest draws, found without sorting the table (Meng, 2013, "Scalable simple random
+    sampling and stratified sampling"). Draws below one threshold are accepted, those above another are rejected, and
+    only the wait-list between them is ranked. It holds some ten times the root of `n` rows, and is narrowed in the
+    same way until they are `max_waiting` at most. `frame` is read a few times, mostly for its key alone.
+    """
+    if n < 0 or max_waiting < 1:
+        raise ValueError("n must not be negative, and max_waiting must be positive")
+    draw, low, high = _whole_draw(key, seed), 0, 2**_MANTISSA_BITS
+    n_waiting, n_needed = frame.count(), n
+    if n >= n_waiting:
+        return frame
+    while n_needed and n_waiting > max_waiting:
+        if high - low == 1:
+            raise ValueError(f"{n_waiting} rows have the same {', '.join(key)}; choose a key that tells rows apart")
+        slack = min(math.sqrt(2 * _CONFIDENCE * n_needed) + _CONFIDENCE, n_waiting / 4)
+        offsets = (int((high - low) * (n_needed + sign * slack) / n_waiting) for sign in (-1, 1))
+        bounds = [low, *(low + min(max(offset, 1), high - low - 1) for offset in offsets), high]
+        below = frame.agg(*(F.count_if((draw >= low) & (draw < bound)) for bound in bounds)).first()
+        at = bisect.bisect_left(below, n_needed)
+        low, high, n_waiting, n_needed = bounds[at - 1], bounds[at], below[at] - below[at - 1], n_needed - below[at - 1]
+    waiting = frame.where((draw >= low) & (draw < high))
+    return frame.where(draw < low).union(waiting.orderBy(draw).limit(n_needed))
+
+
+def sample_bucket(frame: DataFrame, key: Sequence[str], bucket: int, out_of: int, seed: int = 0) -> DataFrame:
+    """The rows whose key falls into bucket number `bucket`, from 1, of `out_of`.
+
+    The buckets are disjoint and cover the table. Equal keys of one type share a bucket, in every table, so samples
+    of two tables can be joined; so do null keys. Bucket 1 of 8 is half of bucket 1 of 4.
+    """
+    if not 1 <= bucket <= out_of:
+        raise ValueError("the bucket must be from 1 to the number of buckets")
+    return frame.where(_whole_draw(key, seed) % out_of == bucket - 1)
 
 
 def sample_by_class(

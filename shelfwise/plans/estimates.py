@@ -76,6 +76,25 @@ def sample_with_replacement(spark: SparkSession, data_dir: str, fraction: float
     return sampling.resample_rows(views, ["msg_id"], fraction, seed)
 
 
+def exact_size_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of exactly `n` page views, as for a fixed labelling budget."""
+    views = read_table(spark, data_dir, "page_views").select("msg_id", "user_id", "url")
+    return sampling.sample_exactly(views, ["msg_id"], n, seed)
+
+
+def reader_bucket_sample(spark: SparkSession, data_dir: str, bucket: int = 1, out_of: int = 8) -> DataFrame:
+    """A panel of readers with all their views and reviews counted, from the same bucket of each of three tables."""
+
+    def sampled(table: str) -> DataFrame:
+        known = read_table(spark, data_dir, table).where(not_null("user_id"))
+        return sampling.sample_bucket(known, ["user_id"], bucket, out_of)
+
+    panel = sampled("readers").select("user_id", "country")
+    for table, name in (("page_views", "n_views"), ("reviews", "n_reviews")):
+        panel = panel.join(sampled(table).groupBy("user_id").agg(F.count("*").alias(name)), "user_id", "left")
+    return panel.fillna(0, ["n_views", "n_reviews"])
+
+
 def random_split(
     spark: SparkSession,
     data_dir: str,
