@@ -15,17 +15,20 @@ from shelfwise.graph.pagerank import rank_links
 from shelfwise.graph.queries import publish_neighbours
 from shelfwise.logs.access import ingest_requests, rollup_requests
 from shelfwise.logs.timings import combine_timings, read_log_folder
+from shelfwise.ml.sql_features import score_table
 from shelfwise.plans.prose import count_line_words
 from shelfwise.registry import find_queries
 from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.index import open_index
 from shelfwise.search.job import search_job_end_to_end
 from shelfwise.search.ranking import rank_articles
+from shelfwise.search.tuning import read_choice
 from shelfwise.session import build_session, small_table
 from shelfwise.sources import snapshots
 from shelfwise.streaming.feeds import LiveFeed
 from shelfwise.streaming.jobs import Folders
 from shelfwise.streaming.words import count_words
+from shelfwise.warehouse.compaction import TARGET_BYTES, compact
 from shelfwise.warehouse.scripts import run_script
 from shelfwise.workspace import job_scope
 
@@ -76,10 +79,21 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the articles of a published index for one search text."""
     query = small_table(spark, [(0, options.text)], "query_id bigint, text string")
     # Stop words aren't in the index, so they need not be removed from the query.
-    ranking = rank_articles(open_index(spark, options.index), query, Analyzer(), k=options.rows)
+    index, model = open_index(spark, options.index), read_choice(spark, options.tuning)
+    ranking = rank_articles(index, query, Analyzer(), options.rows, model)
     return ranking.drop("query_id").orderBy("rank")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a stored table, and list its partitions."""
+    return compact(spark, options.table, options.target_bytes).partitions()
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score the raw rows of a Parquet table with a published model, and publish them."""
+    return score_table(spark, options.model, options.table, options.output)
+
+
 def _combine_timings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge a folder of timing logs into one CSV table inside that folder."""
     return combine_timings(read_log_folder(spark, options.folder), options.folder)
@@ -165,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--set", type=_setting, action="append", default=[], help="a value for :NAME, as NAME=VALUE")
     sql.add_argument("--share-tables", action="store_true", help="also offer the views as global_temp.NAME")
     add("search-job", _search_job, "tables", "output")
-    add("search", _search, "index", "text")
+    add("search", _search, "index", "text").add_argument("--tuning", help="the output of search_parameter_tuning")
+    add("compact", _compact, "table").add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    add("score", _score, "model", "table", "output")
     add("combine-timings", _combine_timings, "folder")
     add("word-count", _word_count, "text")
     add("access-rollup", _access_rollup, "log")

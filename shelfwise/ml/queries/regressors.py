@@ -14,20 +14,33 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numeric import is_finite, is_positive
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
 from shelfwise.ml.preprocessing import without_constant_features
+from shelfwise.ml.sql_features import fit_with_features, publish_model, score_table
 from shelfwise.ml.training import (
     Grid,
     as_vectors,
     empty_if_untrainable,
     fit_and_save,
     for_training,
+    is_training_row,
     split_in_two,
     stack_by_model,
     train_and_test,
     with_categories,
 )
 from shelfwise.session import small_table
-from shelfwise.sources.tables import read_complete_points, read_table
-from shelfwise.workspace import materialize, publishing, store
+from shelfwise.sources.tables import N_FEATURES, read_complete_points, read_table
+from shelfwise.workspace import materialize, new_folder, publishing, store
+
+INTERACTION_FEATURES = f"""
+SELECT *, v1 + v2 AS v3, v1 * v2 AS v4
+FROM (
+    SELECT *,
+        size(features) = {N_FEATURES} AND forall(features, x -> abs(x) < double('Infinity')) AS usable,
+        if(usable, features[3], NULL) AS v1,
+        if(usable, features[4], NULL) AS v2
+    FROM __THIS__
+)
+"""
 
 
 def _with_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +183,14 @@ def isotonic_regression(spark: SparkSession, data_dir: str, output: str | None =
     with publishing(spark, output, "isotonic") as folder:
         steps = store(fit_isotonic(totals), folder, "steps")
     return apply_steps(totals.select("x", "n"), steps)
+
+
+def sql_feature_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a SQL feature step and a least-squares fit as one model, then score the raw points from what was saved."""
+    output, trains = output or new_folder(spark, "sql-model"), is_training_row("point_id")
+    points = read_table(spark, data_dir, "labeled_points")
+    model = fit_with_features(points, INTERACTION_FEATURES, ["v1", "v3", "v4"], "target", trains)
+    publish_model(spark, model, f"{output}/model")
+    scored = score_table(spark, f"{output}/model", f"{data_dir}/labeled_points.parquet", f"{output}/scored")
+    trained = trains & is_finite("target") & is_finite("v3") & is_finite("v4")
+    return scored.select("point_id", trained.alias("trained"), "v3", "v4", "prediction")

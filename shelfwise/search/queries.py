@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.database import audit_index, load_index
 from shelfwise.search.evaluation import check_judgements, query_metrics, relevant_pairs, write_judgements
 from shelfwise.search.index import InvertedIndex, build_index, publish_index
-from shelfwise.search.ranking import rank_articles
+from shelfwise.search.ranking import Bm25, rank_articles
+from shelfwise.search.tuning import compare_models, read_choice, write_choice
 from shelfwise.session import use_all_cores
 from shelfwise.sources.jdbc import Database, embedded_database
 from shelfwise.sources.tables import read_table
@@ -68,11 +71,14 @@ def search_index_database_load(spark: SparkSession, data_dir: str, url: str | No
     return materialize(audit_index(database), "database-audit")
 
 
-def search_bm25_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten articles with the best BM25 score for every search query."""
-    analyzer = read_analyzer(spark, data_dir)
+def search_bm25_top10(spark: SparkSession, data_dir: str, tuning: str | None = None) -> DataFrame:
+    """The ten articles with the best BM25 score for every search query.
+
+    `tuning` is the output of `search_parameter_tuning`, whose constants then apply.
+    """
+    analyzer, model = read_analyzer(spark, data_dir), read_choice(spark, tuning)
     index = build_index(read_table(spark, data_dir, "articles"), analyzer)
-    return rank_articles(index, read_table(spark, data_dir, "search_queries"), analyzer, k=10)
+    return rank_articles(index, read_table(spark, data_dir, "search_queries"), analyzer, k=10, model=model)
 
 
 def search_query_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +91,19 @@ def search_relevance_load(spark: SparkSession, data_dir: str, output: str | None
     """Publish the usable relevance pairs, quarantine the others, and return every pair's verdict."""
     with publishing(spark, output, "relevance") as folder:
         return write_judgements(_checked_judgements(spark, data_dir), folder)
+
+
+def search_parameter_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k1_values: Sequence[float] = (0.6, 1.2, 2.0),
+    b_values: Sequence[float] = (0.25, 0.5, 0.75),
+) -> DataFrame:
+    """The retrieval quality of every pair of BM25 constants; the best pair is published for ranking to use."""
+    models = [Bm25(float(k1), float(b)) for k1 in sorted(set(k1_values)) for b in sorted(set(b_values))]
+    index, queries = index_articles(spark, data_dir), read_table(spark, data_dir, "search_queries")
+    relevant = relevant_pairs(_checked_judgements(spark, data_dir))
+    qualities = compare_models(index, queries, relevant, read_analyzer(spark, data_dir), models)
+    with publishing(spark, output, "tuning") as folder:
+        return write_choice(qualities, folder)

@@ -46,14 +46,27 @@ def rank_articles(
 
     A term counts once however often the query repeats it; ties go to the lowest doc_id.
     """
-    collection = index.statistics()
-    analyzed = analyzer.analyze(queries, "query_id")
-    query_terms = analyzed.select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
+    collection, query_terms = index.statistics(), distinct_terms(queries, analyzer)
     strength = model.strength(F.col("tf"), F.col("doc_length"), collection.avg_length)
-    wanted = index.postings.join(query_terms.select("term").distinct(), "term", "left_semi")
-    tier = F.floor(strength * _TIERS_PER_UNIT)
-    postings = materialize(wanted.select("term", "doc_id", strength.alias("strength"), tier.alias("tier")), "postings")
-    terms = materialize(salted_join(query_terms, _term_bounds(postings, collection, k), ["term"]), "query-terms")
+    return best_matches(postings_for(index, query_terms).withColumn("strength", strength), query_terms, collection, k)
+
+
+def distinct_terms(queries: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """(query_id, term) for each different term of each query."""
+    return analyzer.analyze(queries, "query_id").select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
+
+
+def postings_for(index: InvertedIndex, query_terms: DataFrame) -> DataFrame:
+    """The postings of the terms that any query has."""
+    return index.postings.join(query_terms.select("term").distinct(), "term", "left_semi")
+
+
+def best_matches(rated: DataFrame, query_terms: DataFrame, collection: CollectionStatistics, k: int) -> DataFrame:
+    """`rank_articles` for all postings (term, doc_id, strength) of the terms in (query_id, term)."""
+    tier = F.floor(F.col("strength") * _TIERS_PER_UNIT)
+    postings = materialize(rated.select("term", "doc_id", "strength", tier.alias("tier")), "postings")
+    bounded = salted_join(query_terms, _term_bounds(postings, collection, k), ["term"], spread_by=["query_id"])
+    terms = materialize(bounded, "query-terms")
 
     n_pairs, n_postings = terms.agg(F.zeroifnull(F.sum("doc_freq"))).first()[0], postings.count()
     if n_pairs <= MAX_FAN_OUT * n_postings:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
+from shelfwise.functions.numeric import exact_sum
 from shelfwise.session import use_all_cores
 from shelfwise.sources import codecs, csv_lines, filesystem, formats, json_schema, whole_files
 from shelfwise.sources.json_records import parse_records
@@ -121,13 +122,13 @@ def topic_offset_replay(
 ) -> DataFrame:
     """Publish the page views to a topic keyed by reader, and replay it from the end of its first day.
 
-    A retry with the same `load_id`, by default one for the same input files, publishes nothing again.
+    A retry with the same `load_id`, by default a fingerprint of the messages, publishes nothing again.
     """
     views = read_table(spark, data_dir, "page_views")
     topic = Topic(spark, output or new_folder(spark, "topics"), "views", partitions=8)
     messages = views.select("user_id", "url", "arrived_at", "msg_id").toDF("key", "value", "sent_at", "message_id")
-    topic.append(messages, load_id or "\n".join(sorted(views.inputFiles())))
-    first_arrival = views.agg(F.min("arrived_at")).first()[0]
+    first_arrival, fingerprint = messages.agg(F.min("sent_at"), exact_sum(F.xxhash64(*messages.columns))).first()
+    topic.append(messages, load_id or str(fingerprint))
     return topic.read(start=first_arrival + timedelta(days=1) if first_arrival else "latest")
 
 

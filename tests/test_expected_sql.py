@@ -29,6 +29,12 @@ DELICATE_WHEN_EMPTY = (
     "topic_offset_replay",
     "stream_word_count_seeded",
     "stream_page_counts",
+    "table_column_changes",
+    "article_version_history",
+    "user_aggregate_price_frontier",
+    "user_window_trimmed_mean",
+    "stream_stalled_feed",
+    "search_parameter_tuning",
 )
 
 
