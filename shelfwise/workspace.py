@@ -87,7 +87,7 @@ class BucketedScratch:
     """A growing scratch table in buckets of `key`, which joins and groupings on that column need not shuffle."""
 
     def __init__(self, spark: SparkSession, key: str, purpose: str):
-        self._folder = filesystem.qualified(spark, new_folder(spark, purpose))
+        self._spark, self._folder = spark, filesystem.qualified(spark, new_folder(spark, purpose))
         self._layout = f"CLUSTERED BY ({key}) INTO {shuffle_partitions(spark)} BUCKETS"
 
     def append(self, frame: DataFrame) -> DataFrame:
@@ -103,6 +103,10 @@ class BucketedScratch:
             # The plan keeps the layout, and dropping an external table leaves its files.
             spark.sql(f"DROP TABLE {name}")
 
+    def close(self) -> None:
+        """Remove the stored rows."""
+        filesystem.remove_scratch(self._spark, self._folder)
+
 
 class Scratch(AbstractContextManager):
     """The intermediate tables of one job, which are removed when its `with` block ends."""
