@@ -26,6 +26,8 @@ from shelfwise.workspace import Scratch
 # A task holds one block of texts, or one shard of keys, at a time. These sizes bound its memory.
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 1 << 20
+# A further pass is worth its jobs from this much text per core on.
+PASS_BYTES = 1 << 20
 # In one hop, a sender writes to at most this many shards.
 FAN_OUT = 2048
 # Besides its text, a row takes these bytes in a block.
@@ -37,6 +39,11 @@ def parts_for(spark: SparkSession, amount: float, per_part: int) -> int:
     return max(math.ceil(amount / per_part), spark.sparkContext.defaultParallelism)
 
 
+def passes_for(spark: SparkSession, n_bytes: int, wanted: int) -> int:
+    """The `wanted` number of passes over some text, or fewer if there is too little text to be worth as many."""
+    return min(wanted, n_bytes // (PASS_BYTES * spark.sparkContext.defaultParallelism) + 1)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Ranges of 64-bit hashes, or routes. `hops` has the number of ranges that each hop tells apart."""
@@ -59,9 +66,13 @@ class Shards:
         """The schema of what `deal` makes of these columns."""
         return ", ".join(["shard bigint", *(f"{name} binary" for name in columns + ("routes",) * bool(self.finer))])
 
+    def of(self, routes: np.ndarray, hop: int = 0) -> np.ndarray:
+        """The shard of each route at one of the hops."""
+        return ((routes >> 32) * np.uint64(self.hops[hop]) >> 32).astype(np.min_scalar_type(self.hops[hop]))
+
     def deal(self, routes: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """One row for each shard of the first hop, with its share of every column packed in the given order."""
-        shards = ((routes >> 32) * np.uint64(self.hops[0]) >> 32).astype(np.min_scalar_type(self.hops[0]))
+        shards = self.of(routes)
         order = np.argsort(shards, kind="stable")
         offsets = ragged.run_offsets(shards[order])
         sent = columns | {"routes": routes} if self.finer else columns

@@ -1,65 +1,138 @@
-"""Estimating an interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) as a table.
+"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), kept as a sharded table of counts.
 
-Words are runs of anything but white space, with A to Z in lower case, hashed to 32 bits. Each text stands between
-`order - 1` boundary symbols, and those after it are predicted too. Every context is then also an n-gram that
-was counted, and the log probability of a text is a plain sum of one weight per n-gram in it, of any order.
+Words are runs of anything but white space, with A to Z in lower case. Each text stands between `order - 1` boundary
+symbols, and those after it are predicted too. Every context is then also an n-gram that was counted, so one entry
+per n-gram, under a 64-bit key, holds all that the model needs. Nothing is pruned.
 
-In the tables here `w0` is the predicted word, `w1` the one before it, and so on.
+Because the table holds counts and not probabilities, a text's own share can be taken out of them again, which gives
+the probability that a model of all the other texts would assign.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import Shards
+from shelfwise.llm.count_table import REPLIES, CountTable, Entries, answers
+from shelfwise.llm.exchange import BLOCK_BYTES, count_repeats, parts_for, passes_for
 from shelfwise.llm.hashing import GOLDEN, mix, split_words
-from shelfwise.llm.rows import text_bytes, whole_text
-from shelfwise.operators.skew import salted_join
-from shelfwise.workspace import Scratch
-
-# Weights are whole numbers of these, so their sums do not depend on the order of addition.
-UNITS_PER_NAT = 1 << 20
-BOUNDARY = 0
+from shelfwise.llm.rows import keyed_texts, text_bytes
+from shelfwise.session import shuffle_partitions, small_table
+from shelfwise.workspace import BucketedScratch, Scratch
+
+# What is counted of an n-gram. Its own COUNT is its frequency at the highest order, and below it the number of
+# different words before it. As a context, it has n-grams of the counts 1, 2 and more after it, and their TOTAL.
+STATISTICS = COUNT, N_ONCE, N_TWICE, N_MORE, TOTAL = range(5)
+# Of the blocks that hold an n-gram, this one reports it to the order below.
+_SPEAKER = len(STATISTICS)
 # The discounts of counts 1, 2 and more, for a text too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The n-grams that end in one of this many commonest suffixes are spread over all shards.
-_HOT_SUFFIXES = 2048
+WORD_BYTES = 6
+_BOUNDARY = 0
+# The counts of one order are summed in this many passes, which divides the room that their shuffle takes.
+_PASSES = 2
+
+
+class Grams(NamedTuple):
+    """`keys[n]` has the n-gram that ends at each predicted symbol, and `offsets` where each text's symbols begin."""
+
+    keys: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray, order: int) -> Grams:
+        words = [split_words(some["text"]) for some in ragged.slices(pa.table({"text": texts}).to_batches())]
+        lengths = np.concatenate([np.diff(some.offsets) for some in words])
+        borders = np.repeat(ragged.offsets_of(lengths), order - 1)
+        stream = np.insert(np.concatenate([some.hashes for some in words]), borders, _BOUNDARY)
+        keys = np.full((order + 1, len(stream) - order + 1), GOLDEN)
+        for back in range(order):
+            keys[back + 1] = mix(keys[back] + stream[order - 1 - back : len(stream) - back])
+        return cls(keys, ragged.offsets_of(lengths + order - 1))
+
+    def text_keys(self) -> np.ndarray:
+        """A key for each whole text. Its TOTAL in the model says how many copies of the text were trained on."""
+        return mix(ragged.sums(self.keys[-1], self.offsets))
+
+    def neighbours(self, step: int) -> np.ndarray:
+        """The place of each symbol's successor (1) or predecessor (-1). A text ends with the context that opens it."""
+        places = np.arange(self.offsets[-1]) + step
+        ends, across = (self.offsets[1:] - 1, self.offsets[:-1])[::step]
+        places[ends] = across
+        return places
+
+    def hand_down(self, counts: np.ndarray) -> np.ndarray:
+        """What n-grams of these counts add to the `STATISTICS` of the shorter ones. Each must have one place only."""
+        following = counts[self.neighbours(1)]
+        return np.stack((counts > 0, following == 1, following == 2, following > 2, following))
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """The constants of a model: three `discounts` per order, and the `STATISTICS` of the empty context."""
+
+    discounts: tuple[tuple[float, ...], ...]
+    root: tuple[int, ...]
+
+    def log_probabilities(self, grams: Grams, statistics: Sequence[np.ndarray]) -> np.ndarray:
+        """The log probability of each text, from the `STATISTICS` of `grams.keys`."""
+        previous = grams.neighbours(-1)
+        probability = 1 / (statistics[0][N_ONCE:TOTAL].sum(axis=0) + 1)
+        for discount, context, gram in zip(self.discounts, statistics, statistics[1:]):
+            spared = sum(share * context[kind] for share, kind in zip(discount, (N_ONCE, N_TWICE, N_MORE)))
+            own = gram[COUNT] - np.array([0, *discount]).take(gram[COUNT], mode="clip")
+            total = context[TOTAL][previous]
+            np.divide(own + spared[previous] * probability, total, out=probability, where=total > 0)
+        return np.add.reduceat(np.log(probability), grams.offsets[:-1])
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """`weights` has (key, weight, frequency) per n-gram. `floor` is the log probability of an unknown word."""
+class NgramModel(AbstractContextManager):
+    """A trained model. As a context manager, it frees the scratch space of its `counts` in the end."""
 
     order: int
-    weights: DataFrame
-    floor: float
+    counts: CountTable
+    smoothing: Smoothing
 
+    def __exit__(self, *error) -> None:
+        self.counts.close()
 
-def word_columns(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns w0, w1, ... of every predicted symbol, and the offsets of each text's symbols."""
-    words = split_words(texts)
-    ids = np.maximum(words.hashes.astype(np.uint32), BOUNDARY + 1)
-    stream = np.insert(ids, np.repeat(words.offsets, order - 1), BOUNDARY)
-    columns = [stream[order - 1 - back : len(stream) - back] for back in range(order)]
-    return columns, ragged.offsets_of(np.diff(words.offsets) + order - 1)
 
+def train(trusted: DataFrame, order: int = 3) -> NgramModel:
+    """Estimate a model from every row of `trusted`. Without any, all texts are equally probable.
 
-def ngram_keys(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The 64-bit keys of the unigrams, the bigrams and so on that end in w0."""
-    keys = [np.full(len(columns[0]), GOLDEN)]
-    for column in columns:
-        keys.append(mix(keys[-1] + column))
-    return keys[1:]
+    The orders are counted from the highest down. For each, blocks of texts look up the counts of their n-grams
+    one order higher, and send on what those add to their contexts and their suffixes.
+    """
+    if order < 2:
+        raise ValueError("the order must be 2 at least")
+    spark, texts = trusted.sparkSession, count_repeats(keyed_texts(trusted))
+    size = text_bytes(texts)
+    node = F.pmod(F.xxhash64("row"), F.lit(parts_for(spark, size, BLOCK_BYTES))).alias("node")
+    counts, tallies = CountTable(spark, (order - 1) * size / WORD_BYTES), {}
+    with closing(BucketedScratch(spark, "node", "trusted-texts")) as store:
+        blocks = store.append(texts.select(node, "text", "copies").repartition(shuffle_partitions(spark), "node"))
+        for n in range(order, 0, -1):
+            with Scratch(spark, "longer-ngrams") as scratch:
+                longer = small_table(spark, [], REPLIES)
+                if n < order:
+                    keys_of = partial(_keys, order=order, n=n + 1)
+                    longer = scratch.store(counts.look_up(blocks.groupBy("node"), keys_of, [COUNT, _SPEAKER]))
+                informed = blocks.groupBy("node").cogroup(longer.groupBy("node"))
+                entries_of, passes = partial(_entries, order=order, n=n), passes_for(spark, size, _PASSES)
+                tallies[n] = _Tally(*counts.add(f"order {n}", informed, entries_of, _Tally.of, passes))
+    words = tallies[1]
+    root = (0, words.n1, words.n2, words.n3 + words.n4 + words.n_more, words.total)
+    return NgramModel(order, counts, Smoothing(tuple(discounts(tallies[n][:4]) for n in sorted(tallies)), root))
 
 
 def discounts(count_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -71,162 +144,55 @@ def discounts(count_of_counts: Sequence[int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = True) -> NgramModel:
-    """Estimate a model from every text of `trusted`. Without any, all texts are equally probable.
-
-    With `prune_singletons`, n-grams of two or more words that occur once still count towards the discounts and
-    the lower orders, but leave their own probability to the lower orders and take no room in the model.
-    """
-    if order < 2:
-        raise ValueError("the order must be 2 at least")
-    least = 2 if prune_singletons else 1
-    with Scratch(trusted.sparkSession, "ngram-model") as scratch:
-        counted = scratch.store(_count_top_orders(trusted.select(whole_text().alias("text")), order, least))
-        levels = _levels(counted, order, scratch)
-        tallies = {n: _tally(level) for n, level in levels.items()}
-        # Each n-gram of the highest order, kept or not, adds one to the count of its suffix.
-        tallies[order]["n1"] += tallies[order - 1]["total"] - tallies[order]["n"]
-
-        own = _discounted(tallies[1]) / max(tallies[1]["total"], 1)
-        floor = (1 - (levels[1].agg(F.sum(own)).first()[0] or 0)) / (tallies[1]["n"] + 1)
-        lower = scratch.store(_rated(levels[1], 1, own, F.lit(floor)))
-        terms = [_keyed(lower, 1)]
-
-        for n in range(2, order + 1):
-            if n == order:
-                totals = levels[n - 1].where(F.col("frequency") >= least).select(*_words(n - 1), "frequency")
-            else:
-                totals = levels[n].groupBy(*_words(n)[1:]).agg(F.sum("count"))
-            grams = levels[n].where(F.col("frequency") >= least).withColumn("kept", _discounted(tallies[n]))
-            shares, contexts = _within_contexts(grams, totals.toDF(*_words(n)[1:], "total"), n, scratch)
-            if n == order:
-                scratch.release(counted)
-            joined = salted_join(shares, lower.select(*_words(n - 1), "p"), _words(n - 1))
-            lower = scratch.store(_rated(joined, n, F.col("own"), F.col("backoff") * F.col("p")))
-            scratch.release(shares)
-            terms += [_keyed(contexts, n - 1), _keyed(lower, n)]
-
-        # An n-gram below the highest order has a second term as a context.
-        shorter = reduce(DataFrame.unionByName, terms[:-1]).groupBy("key")
-        shorter = shorter.agg(F.sum("weight").cast("int").alias("weight"), F.max("frequency").alias("frequency"))
-        return NgramModel(order, scratch.keep(shorter.unionByName(terms[-1])), math.log(floor))
-
-
-def _words(n: int) -> list[str]:
-    return [f"w{back}" for back in range(n)]
-
-
-def _tally(level: DataFrame) -> dict[str, int]:
-    rare = (F.count_if(F.col("count") == k).alias(f"n{k}") for k in range(1, 5))
-    return level.agg(F.count("*").alias("n"), F.sum("count").alias("total"), *rare).fillna(0).first().asDict()
-
-
-def _discounted(tally: dict[str, int]) -> Column:
-    one, two, more = discounts([tally[f"n{k}"] for k in range(1, 5)])
-    return F.col("count") - F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
-
-
-def _weight(ratio: Column) -> Column:
-    return F.rint(F.log(ratio) * UNITS_PER_NAT).cast("int").alias("weight")
-
-
-def _within_contexts(grams: DataFrame, totals: DataFrame, n: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The n-grams with their `own` share of their context and its `backoff`, and the contexts with their weight."""
-    context = _words(n)[1:]
-    claimed = grams.groupBy(*context).agg(F.sum("kept").alias("claimed")).join(totals, context)
-    contexts = scratch.store(claimed.selectExpr(*context, "total", "float(1 - claimed / total) AS backoff"))
-    joined = salted_join(grams, contexts, context)
-    shares = scratch.store(joined.selectExpr(*_words(n), "frequency", "float(kept / total) AS own", "backoff"))
-    return shares, contexts.toDF(*_words(n - 1), "frequency", "backoff").select("*", _weight(F.col("backoff")))
-
-
-def _rated(grams: DataFrame, n: int, own: Column, backed_off: Column) -> DataFrame:
-    """The n-grams with their probability `p`, and as their `weight` its gain over merely backing off."""
-    p = own + backed_off
-    return grams.select(*_words(n), "frequency", p.cast("float").alias("p"), _weight(p / backed_off))
-
-
-def _keyed(grams: DataFrame, n: int) -> DataFrame:
-    """(weight, frequency, key) of n-grams."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = ngram_keys([batch[word].to_numpy().view(np.uint32) for word in _words(n)])[-1]
-            yield batch.select(["weight", "frequency"]).append_column("key", pa.array(keys.view(np.int64)))
-
-    return grams.select(*_words(n), "weight", "frequency").mapInArrow(keyed, "weight int, frequency bigint, key bigint")
-
-
-def _count_top_orders(texts: DataFrame, order: int, least: int) -> DataFrame:
-    """The n-grams of the highest order, and with a null first word those of the next. See `_levels`.
-
-    They are sharded by suffix, so one shuffle yields both. A suffix that was `spread` has a row in many shards.
-    """
-    nominated = texts.mapInArrow(partial(_common_suffixes, order=order), "key bigint, n bigint")
-    commonest = nominated.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(_HOT_SUFFIXES)
-    hot = np.array([suffix.key for suffix in commonest.collect()], np.int64).view(np.uint64)
-    # A word has about six bytes, and an n-gram takes the room of two keys.
-    shards = Shards.for_keys(texts.sparkSession, 2 * text_bytes(texts) / 6)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.slices(batches):
-            grams = np.column_stack(word_columns(batch["text"], order)[0])
-            grams, _, frequencies = _sum_equal(grams, np.ones(len(grams), np.int64))
-            *_, suffixes, keys = ngram_keys(grams.T)
-            routes = np.where(_among(suffixes, hot), keys, suffixes)
-            yield from shards.deal(routes, grams=grams, frequencies=frequencies.astype(np.uint32)).to_batches()
-
-    def count(shard: pa.Table) -> pa.Table:
-        grams = ragged.unpack(shard["grams"], np.uint32)[0].reshape(-1, order)
-        grams, _, frequencies = _sum_equal(grams, ragged.unpack(shard["frequencies"], np.uint32)[0].astype(np.int64))
-        suffixes, n_before, suffix_frequencies = _sum_equal(grams[:, :-1], frequencies)
-        kept = frequencies >= least
-        tables = [
-            _gram_table(grams[kept], frequencies[kept], frequencies[kept], np.zeros(kept.sum(), bool)),
-            _gram_table(suffixes, n_before, suffix_frequencies, _among(ngram_keys(suffixes.T)[-1], hot)),
-        ]
-        return pa.concat_tables(tables, promote_options="default")
-
-    schema = ", ".join(f"{word} int" for word in _words(order)) + ", count bigint, frequency bigint, spread boolean"
-    return shards.gather(texts.mapInArrow(send, shards.schema("grams", "frequencies"))).applyInArrow(count, schema)
-
-
-def _levels(counted: DataFrame, order: int, scratch: Scratch) -> dict[int, DataFrame]:
-    """By order, the n-grams with their `frequency` and their Kneser-Ney `count`.
-
-    That count is the frequency at the highest order, and below it the number of different preceding words.
-    """
-    first_word, frequency = _words(order)[-1], F.sum("frequency").alias("frequency")
-    suffixes = counted.where(F.col(first_word).isNull()).drop(first_word)
-    rejoined = suffixes.where("spread").groupBy(*_words(order - 1)).agg(F.sum("count").alias("count"), frequency)
-    levels = {
-        order: counted.where(F.col(first_word).isNotNull()).drop("spread"),
-        order - 1: suffixes.where("NOT spread").drop("spread").unionByName(scratch.store(rejoined)),
-    }
-    for n in range(order - 2, 0, -1):
-        levels[n] = scratch.store(levels[n + 1].groupBy(*_words(n)).agg(F.count("*").alias("count"), frequency))
-    return levels
-
-
-def _common_suffixes(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in ragged.slices(batches):
-        keys, counts = np.unique(ngram_keys(word_columns(batch["text"], order)[0][:-1])[-1], return_counts=True)
-        common = np.argsort(-counts, kind="stable")[:_HOT_SUFFIXES]
-        yield pa.record_batch({"key": keys[common].view(np.int64), "n": counts[common]})
-
-
-def _among(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(keys), pa.array(chosen)).to_numpy(zero_copy_only=False)
-
-
-def _sum_equal(grams: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows of `grams`, how many rows each stands for, and their total frequency."""
-    keys = ngram_keys(grams.T)[-1]
-    order = np.argsort(keys)
-    offsets = ragged.run_offsets(keys[order])
-    return grams[order[offsets[:-1]]], np.diff(offsets), ragged.sums(frequencies[order], offsets)
-
-
-def _gram_table(grams: np.ndarray, counts: np.ndarray, frequencies: np.ndarray, spread: np.ndarray) -> pa.Table:
-    words = dict(zip(_words(grams.shape[1]), grams.T.view(np.int32)))
-    return pa.table({**words, "count": counts, "frequency": frequencies, "spread": spread}).sort_by("w0")
+def without_own_counts(grams: Grams, statistics: Sequence[np.ndarray], copies: np.ndarray) -> list[np.ndarray]:
+    """The `STATISTICS` that each text would find had the model not been trained on its `copies`."""
+    owners = ragged.owners_of(grams.offsets)
+    lost, salt = np.zeros_like(statistics[-1]), mix(owners.view(np.uint64))
+    lost[COUNT] = copies[owners]
+    left = []
+    for keys, whole in zip(grams.keys[::-1], statistics[::-1]):
+        distinct, own_gram = np.unique(keys + salt, return_inverse=True)
+        speaks = _at_one_place(np.ones(len(distinct), bool), own_gram)
+        left.append(whole - np.stack([np.bincount(own_gram, kind).astype(np.int64)[own_gram] for kind in lost]))
+        lost = grams.hand_down(whole[COUNT] * speaks) - grams.hand_down(left[-1][COUNT] * speaks)
+    return left[::-1]
+
+
+class _Tally(NamedTuple):
+    """How many n-grams of one order have each count, and the total of their counts."""
+
+    n1: int = 0
+    n2: int = 0
+    n3: int = 0
+    n4: int = 0
+    n_more: int = 0
+    total: int = 0
+
+    @staticmethod
+    def of(counts: np.ndarray) -> list[int]:
+        return [*np.bincount(np.minimum(counts[COUNT], 5), minlength=6)[1:], counts[COUNT].sum()]
+
+
+def _keys(block: pa.Table, order: int, n: int) -> np.ndarray:
+    return Grams.of(block["text"], order).keys[n]
+
+
+def _entries(block: pa.Table, replies: pa.Table, order: int, n: int) -> Entries:
+    """A block's share in the counts of order `n`. The `replies` tell it those of its n-grams one order higher."""
+    grams, node, copies = Grams.of(block["text"], order), block["node"][0].as_py(), block["copies"].to_numpy()
+    if n == order:
+        keys = np.concatenate((grams.text_keys(), grams.keys[n]))
+        shares = np.zeros((len(STATISTICS), len(keys)), np.int64)
+        shares[TOTAL, : len(copies)], shares[COUNT, len(copies) :] = copies, np.repeat(copies, np.diff(grams.offsets))
+    else:
+        (counts, speakers), places = answers(grams.keys[n + 1], replies)
+        keys, shares = grams.keys[n], grams.hand_down(_at_one_place(counts * (speakers == node), places))
+    return Entries(keys, np.vstack((shares, np.full(len(keys), node))))
+
+
+def _at_one_place(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]`, but with zeros for all repeats of a place."""
+    chosen, spread = np.empty(len(values), np.int64), np.zeros(len(places), values.dtype)
+    chosen[places] = np.arange(len(places))
+    spread[chosen] = values
+    return spread

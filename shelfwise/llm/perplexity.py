@@ -1,37 +1,41 @@
 """A quality classifier: documents go when a model of trusted text finds them unusually surprising.
 
-The model stays a table, sharded by key, and the documents' n-grams are joined with it shard by shard. Two
-broadcasts of fixed size keep that join small and even: a filter that holds back n-grams which the model lacks,
-and a cache of the most frequent ones, which would otherwise be its hot keys.
+The model stays a table, sharded by key. Blocks of documents ask the shards for the counts of their n-grams and work
+out the probabilities themselves. No text is judged by a model that has seen it: a trusted text's own counts are
+taken out first, so the thresholds do not depend on how much of the corpus is trusted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwise.llm import ragged
-from shelfwise.llm.exchange import Shards, thin_repeats
-from shelfwise.llm.key_filter import KeyFilter, slots_of
-from shelfwise.llm.kneser_ney import UNITS_PER_NAT, NgramModel, ngram_keys, word_columns
-from shelfwise.llm.rows import keyed_texts, row_key, text_bytes
+from shelfwise.llm.count_table import answers
+from shelfwise.llm.exchange import BLOCK_BYTES, parts_for, passes_for, thin_repeats
+from shelfwise.llm.kneser_ney import STATISTICS, TOTAL, WORD_BYTES, Grams, NgramModel, Smoothing, without_own_counts
+from shelfwise.llm.rows import ROW, attach_evenly, keyed_texts, put_back, row_key, set_aside, text_bytes
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import Scratch
 
+# The requests and replies for a text take about five times its stored size, so a corpus is scored in this many slices.
+SLICES = 10
 # Up to this many trusted ids, about 64 MB as a hash table, are broadcast. More are joined by a shuffle.
 _MAX_BROADCAST_IDS = 2_000_000
 # Quantiles are read from a histogram of log perplexities with this many bins per nat.
 _BINS_PER_NAT = 1000
 # A mass of near copies can put two quantiles in one bin, so their distance counts as a quarter of a nat at least.
 _MIN_DISTANCE = _BINS_PER_NAT // 4
-# A word has about six bytes, and about every fifth ends a known n-gram that the cache lacks.
-_WORD_BYTES, _UNCACHED_PER_WORD = 6, 0.2
+# Temporary arrays take some hundred bytes per symbol, so a block is scored about this many symbols at a time.
+_SYMBOLS_AT_ONCE = 1 << 15
+_SCORES = f"{ROW}, n_words bigint, perplexity double, held_out_perplexity double"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -40,37 +44,67 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
+def score_perplexity(docs: DataFrame, model: NgramModel, slices: int = SLICES) -> DataFrame:
+    """Add `n_words`, `perplexity` and `held_out_perplexity`; a text without words has neither perplexity.
+
+    The held-out one is that of a model with the same discounts which was trained on no copy of the text. For texts
+    that the model has not seen, the two are equal. Each of the `slices` reads `docs` again and scores some of them;
+    their number trades reading for scratch space and does not affect the result.
+    """
+    with Scratch(docs.sparkSession, "perplexity") as scratch:
+        return attach_evenly(docs, scratch.keep(_scores(docs, model, slices, scratch)))
+
+
 def classify_quality(
-    docs: DataFrame, model: NgramModel, quantile: float = 0.75, margin: float = 3.0, trained_on: DataFrame | None = None
+    docs: DataFrame, model: NgramModel, quantile: float = 0.75, margin: float = 3.0, slices: int = SLICES
 ) -> DataFrame:
-    """(doc_id, lang, n_words, perplexity, threshold, kept, row) for every row of `docs`.
+    """Add the columns of `score_perplexity`, the `threshold` of the row's `lang`, and whether the row is `kept`.
 
-    Each language's threshold is the `quantile` of its documents' log perplexities, plus `margin` times that
+    Each language's threshold is the `quantile` of its documents' log held-out perplexities, plus `margin` times that
     quantile's distance from their median. With no margin a fixed share of each language goes; with one, only
     outliers do, so a clean corpus loses next to nothing. Equal texts count once, and ties at the threshold stay. A
     null or blank text has no perplexity and goes, and a null language has a threshold of its own.
-
-    An unpruned model knows the texts that it was `trained_on` by heart. They pull the median down and so widen the
-    margin, so a threshold is never higher than the one that the language's other texts give by themselves.
     """
+    verdicts, rows = _verdicts(docs, model, quantile, margin, slices)
+    return put_back(docs, _joined(docs, verdicts, rows, "left"), *verdicts.drop(*rows.columns).columns)
+
+
+def drop_surprising(
+    docs: DataFrame, model: NgramModel, quantile: float = 0.75, margin: float = 3.0, slices: int = SLICES
+) -> DataFrame:
+    """The rows that `classify_quality` keeps, with just their own columns."""
+    verdicts, rows = _verdicts(docs, model, quantile, margin, slices)
+    with Scratch(docs.sparkSession, "surprising") as scratch:
+        rejected = scratch.keep(verdicts.where("NOT kept").select(*rows.columns))
+    return put_back(docs, _joined(docs, rejected, rows, "left_anti"))
+
+
+def _identity() -> list[Column]:
+    """What a verdict depends on. In a struct, a null language equals itself."""
+    return [row_key().alias("row"), F.struct("lang").alias("language")]
+
+
+def _joined(docs: DataFrame, verdicts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    working = set_aside(docs, *_identity(), F.spark_partition_id().alias("origin"))
+    return salted_join(working, verdicts, rows.columns, how, keys_from=rows, spread_by=["origin"])
+
+
+def _verdicts(
+    docs: DataFrame, model: NgramModel, quantile: float, margin: float, slices: int
+) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each different (row, language), and those two columns of all rows."""
     with Scratch(docs.sparkSession, "quality") as scratch:
-        scored = score_perplexity(docs, model).withColumn("language", F.struct("lang"))
-        scored = scored.withColumn("bin", F.ceil(F.log("perplexity") * _BINS_PER_NAT))
+        scores, rows = _scores(docs, model, slices, scratch), scratch.keep(docs.select(*_identity()))
+        binned = scores.withColumn("bin", F.ceil(F.log("held_out_perplexity") * _BINS_PER_NAT))
+        scored = scratch.store(rows.distinct().join(binned, "row"))
         texts = scored.where(F.col("bin").isNotNull()).select("language", "bin", "row.text_hash").distinct()
-        limits = _limits(texts, quantile, margin)
-        if trained_on is not None:
-            seen = trained_on.select(row_key().alias("row")).select("row.text_hash").distinct()
-            limits = limits.unionByName(_limits(texts.join(seen, "text_hash", "left_anti"), quantile, margin))
-        limits = scratch.keep(limits.groupBy("language").agg(F.min("limit").alias("limit")))
-    return salted_join(scored, limits, ["language"], "left", spread_by=["row"]).select(
-        "doc_id",
-        "lang",
-        "n_words",
-        "perplexity",
-        F.exp(F.col("limit") / _BINS_PER_NAT).alias("threshold"),
-        F.coalesce(F.col("bin") <= F.col("limit"), F.lit(False)).alias("kept"),
-        "row",
-    )
+        limits = scratch.store(_limits(texts, quantile, margin))
+        decided = {
+            "threshold": F.exp(F.col("limit") / _BINS_PER_NAT),
+            "kept": F.coalesce(F.col("bin") <= F.col("limit"), F.lit(False)),
+        }
+        verdicts = salted_join(scored, limits, ["language"], "left", spread_by=["row"]).withColumns(decided)
+        return scratch.keep(verdicts.drop("bin", "limit")), rows
 
 
 def _limits(texts: DataFrame, quantile: float, margin: float) -> DataFrame:
@@ -83,127 +117,60 @@ def _limits(texts: DataFrame, quantile: float, margin: float) -> DataFrame:
     return histogram.withColumn("reached", reached).groupBy("language").agg(limit)
 
 
-def score_perplexity(docs: DataFrame, model: NgramModel, cache_bits: int = 22) -> DataFrame:
-    """(doc_id, lang, n_words, perplexity, row) for every row; the perplexity is null for a text without words.
-
-    The cache has at most 2^`cache_bits` entries of 8 bytes. Its size does not affect the result.
-    """
-    spark, order = docs.sparkSession, model.order
-    texts = thin_repeats(keyed_texts(docs)).select(F.xxhash64("row").alias("doc"), "text")
-    n_grams = model.weights.count()
-    with Scratch(spark, "ngram-lookups") as scratch:
-        cache = _Cache.of(model.weights, n_grams, cache_bits, scratch)
-        known = KeyFilter.of(model.weights, scratch)
-    shared = spark.sparkContext.broadcast((known, cache))
-    lookups_per_word = _UNCACHED_PER_WORD + order * known.false_positive_rate()
-    shards = Shards.for_keys(spark, max(text_bytes(texts) / _WORD_BYTES * lookups_per_word, n_grams))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.slices(batches):
-            yield from _requests(batch, order, *shared.value, shards).to_batches()
-
-    schema = shards.schema("docs", "values", "n_symbols")
-    uncached = _model_shards(model.weights.drop("frequency"), shards, lambda keys: ~shared.value[1].holds(keys))
-    joined = shards.gather(texts.mapInArrow(ask, schema)).cogroup(uncached)
-    replies = joined.applyInArrow(lambda requests, grams: _look_up(requests, grams, shards), schema)
-    totals = shards.gather(replies).applyInArrow(_add_up, "doc bigint, mean_weight double, n_symbols bigint")
-    rows = docs.select(row_key().alias("row"), "lang").join(totals, F.xxhash64("row") == F.col("doc"))
-    n_words = (F.col("n_symbols") - (order - 1)).alias("n_words")
-    perplexity = F.when(n_words > 0, F.exp(-F.col("mean_weight") / UNITS_PER_NAT - model.floor)).alias("perplexity")
-    try:
-        with Scratch(spark, "perplexity") as scratch:
-            return scratch.keep(rows.select("row.doc_id", "lang", n_words, perplexity, "row"))
-    finally:
-        shared.destroy()
-
-
-class _Cache(NamedTuple):
-    """A table with one entry per slot: the most frequent of the n-grams whose keys lead there.
-
-    A key's high bits are its slot, and its low half is kept as the entry's tag.
-    """
-
-    tags: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, weights: DataFrame, n_grams: int, max_bits: int, scratch: Scratch) -> _Cache:
-        """Shards are ranges of keys, so together they return at most one entry per slot, and one more each."""
-        n_slots = 1 << max(min(max_bits, n_grams.bit_length()), 1)
-        shards = Shards.for_keys(weights.sparkSession, n_grams)
-
-        def most_frequent(shard: pa.Table) -> pa.Table:
-            keys = _values(shard, "key").view(np.uint64)
-            slots = slots_of(keys, n_slots)
-            order = np.lexsort((-_values(shard, "frequency"), slots))
-            best = order[ragged.run_offsets(slots[order])[:-1]]
-            return pa.table({"key": [keys[best].tobytes()], "weight": [_weights(shard)[best].tobytes()]})
-
-        entries = _model_shards(weights, shards).applyInArrow(most_frequent, "key binary, weight binary")
-        entries = scratch.store(entries).toArrow()
-        cache, keys = cls(np.zeros(n_slots, np.uint32), np.zeros(n_slots, np.int32)), _values(entries, "key")
-        slots = slots_of(keys.view(np.uint64), n_slots)
-        cache.tags[slots], cache.weights[slots] = keys.astype(np.uint32), _weights(entries)
-        return cache
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        return self.tags[slots_of(keys, len(self.tags))] == keys.astype(np.uint32)
-
-
-def _model_shards(
-    weights: DataFrame, shards: Shards, wanted: Callable[[np.ndarray], np.ndarray] | None = None
-) -> GroupedData:
-    """The rows of a model, or those whose keys are `wanted`, packed and grouped by shard."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = batch.filter(wanted(batch["key"].to_numpy().view(np.uint64))) if wanted else batch
-            columns = {name: chosen[name].to_numpy() for name in chosen.column_names}
-            yield from shards.deal(columns["key"].view(np.uint64), **columns).to_batches()
+def _scores(docs: DataFrame, model: NgramModel, slices: int, scratch: Scratch) -> DataFrame:
+    """`_SCORES` of each different row. A slice's shuffles are released as soon as its scores are stored."""
+    spark, order, smoothing = docs.sparkSession, model.order, model.smoothing
+    texts = thin_repeats(keyed_texts(docs))
+    size = text_bytes(texts)
+    slices = passes_for(spark, size, slices)
+    n_blocks = slices * parts_for(spark, size / slices, BLOCK_BYTES)
+    model.counts.make_room(order * size / slices / WORD_BYTES)
+    schema = to_arrow_schema(StructType.fromDDL(_SCORES))
 
-    return shards.gather(weights.mapInArrow(send, shards.schema(*weights.columns)))
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return _score_block(_each_row_once(block), replies, order, smoothing).cast(schema)
 
+    def scored(turn: int) -> DataFrame:
+        node = F.pmod(F.xxhash64("row"), F.lit(n_blocks))
+        asking, scoring = (texts.withColumn("node", node).where(F.col("node") % slices == turn) for _ in range(2))
+        replies = model.counts.look_up(asking.groupBy("node"), partial(_needed_keys, order=order), STATISTICS)
+        return scoring.groupBy("node").cogroup(replies.groupBy("node")).applyInArrow(score, _SCORES)
 
-def _weights(grams: pa.Table) -> np.ndarray:
-    return ragged.unpack(grams["weight"], np.int32)[0]
+    return reduce(DataFrame.unionByName, [scratch.store(scored(turn)) for turn in range(slices)])
 
 
-def _values(table: pa.Table, column: str) -> np.ndarray:
-    return ragged.unpack(table[column], np.int64)[0]
+def _each_row_once(block: pa.Table) -> pa.Table:
+    keys = block.select(["row"]).flatten()
+    numbered = keys.append_column("place", [np.arange(len(block))]).group_by(keys.column_names, use_threads=False)
+    return block.take(numbered.aggregate([("place", "min")])["place_min"])
 
 
-def _requests(batch: pa.RecordBatch, order: int, known: KeyFilter, cache: _Cache, shards: Shards) -> pa.Table:
-    """The `values` of `docs`: keys to look up, and beside a document's `n_symbols`, what the cache has settled."""
-    docs = batch["doc"].to_numpy()
-    columns, offsets = word_columns(batch["text"], order)
-    keys = np.column_stack(ngram_keys(columns)).ravel()
-    places = np.flatnonzero(known.may_hold(keys))
-    keys, by_doc = keys[places], np.searchsorted(places, offsets * order)
-    cached = cache.holds(keys)
-    sums = ragged.sums(cache.weights[slots_of(keys, len(cache.tags))] * cached, by_doc)
-    asking = np.repeat(docs, np.diff(by_doc))[~cached]
-    asked = shards.deal(keys[~cached], docs=asking, values=keys[~cached], n_symbols=np.zeros(len(asking), np.int32))
-    settled = shards.deal(docs.view(np.uint64), docs=docs, values=sums, n_symbols=np.diff(offsets).astype(np.int32))
-    return pa.concat_tables([asked, settled])
+def _needed_keys(block: pa.Table, order: int) -> np.ndarray:
+    return _keys_of(Grams.of(block["text"], order))
 
 
-def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return _values(rows, "docs"), _values(rows, "values"), ragged.unpack(rows["n_symbols"], np.int32)[0]
+def _keys_of(grams: Grams) -> np.ndarray:
+    return np.concatenate((grams.text_keys(), *grams.keys[1:]))
 
 
-def _look_up(requests: pa.Table, grams: pa.Table, shards: Shards) -> pa.Table:
-    """One shard's share of each document's weight, dealt out by document."""
-    docs, values, n_symbols = _entries(requests)
-    found = pa.array(_weights(grams)).take(pc.index_in(values, pa.array(_values(grams, "key"))))
-    weights = np.where(n_symbols > 0, values, found.fill_null(0).to_numpy())
-    by_doc = np.union1d(ragged.run_offsets(docs), np.flatnonzero(n_symbols))
-    docs, n_symbols = docs[by_doc[:-1]], n_symbols[by_doc[:-1]]
-    return shards.deal(docs.view(np.uint64), docs=docs, values=ragged.sums(weights, by_doc), n_symbols=n_symbols)
+def _score_block(block: pa.Table, replies: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
+    grams = Grams.of(block["text"], order)
+    counts, places = answers(_keys_of(grams), replies)
+    copies, places = counts[TOTAL, places[: len(block)]], places[len(block) :].reshape(order, -1)
+    n_symbols = np.diff(grams.offsets)
 
+    def log_probabilities(texts: np.ndarray, held_out: bool) -> np.ndarray:
+        symbols = ragged.ranges(grams.offsets[texts], n_symbols[texts])
+        some = Grams(grams.keys.take(symbols, axis=1), ragged.offsets_of(n_symbols[texts]))
+        root = np.broadcast_to(np.array(smoothing.root)[:, None], (len(STATISTICS), len(symbols)))
+        statistics = [root, *(counts.take(of_order[symbols], axis=1) for of_order in places)]
+        if held_out:
+            statistics = without_own_counts(some, statistics, copies[texts])
+        return smoothing.log_probabilities(some, statistics)
 
-def _add_up(replies: pa.Table) -> pa.Table:
-    """Each document's weight per symbol. Repeated rows add to the weight and to the symbols alike."""
-    shares = pa.table(list(_entries(replies)), ["doc", "weight", "n"]).group_by("doc", use_threads=False)
-    totals = shares.aggregate([("weight", "sum"), ("n", "sum"), ("n", "max")])
-    mean_weights = totals["weight_sum"].to_numpy() / totals["n_sum"].to_numpy()
-    return pa.table({"doc": totals["doc"], "mean_weight": mean_weights, "n_symbols": totals["n_max"].cast(pa.int64())})
+    logs, columns = np.empty(len(block)), {"row": block["row"], "n_words": n_symbols - (order - 1)}
+    for name, texts in {"perplexity": np.arange(len(block)), "held_out_perplexity": np.flatnonzero(copies)}.items():
+        for start, end in pairwise(ragged.run_offsets(ragged.offsets_of(n_symbols[texts])[:-1] // _SYMBOLS_AT_ONCE)):
+            logs[texts[start:end]] = log_probabilities(texts[start:end], held_out=name != "perplexity")
+        columns[name] = pa.array(np.exp(-logs / n_symbols), mask=columns["n_words"] == 0)
+    return pa.table(columns)

@@ -34,9 +34,9 @@ ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a trigram model of the well-labelled ones, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    trusted = trusted_documents(docs, labels)
-    model = kneser_ney.train(trusted, prune_singletons=False)
-    return classify_quality(docs, model, trained_on=trusted).drop("row")
+    with kneser_ney.train(trusted_documents(docs, labels)) as model:
+        verdicts = classify_quality(docs, model)
+    return verdicts.select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept", "held_out_perplexity")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,22 +57,23 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple[bytes, l
 class KneserNey:
     """The textbook recursion on dictionaries."""
 
-    def __init__(self, texts: list[str | None], order: int, prune_singletons: bool):
-        self.order = order
-        top = Counter(gram for text in texts for gram in self.grams(text))
-        self.counts, frequency = {order: top}, Counter()
+    def __init__(self, texts: list[str | None], order: int, discounts: dict | None = None):
+        self.texts, self.order = texts, order
+        self.counts = {order: Counter(gram for text in texts for gram in self.grams(text))}
         for n in range(order - 1, 0, -1):
             self.counts[n] = Counter(gram[1:] for gram in self.counts[n + 1])
-        for gram, count in top.items():
-            frequency.update({gram[start:]: count for start in range(order)})
+        self.discounts = discounts or {n: self._discounts(Counter(some.values())) for n, some in self.counts.items()}
         self.kept, self.total, self.claimed = {}, Counter(), Counter()
         for n, counts in self.counts.items():
-            discount = self._discounts(Counter(counts.values()))
             for gram, count in counts.items():
+                self.kept[gram] = count - self.discounts[n][min(count, 3) - 1]
                 self.total[gram[:-1]] += count
-                if n == 1 or frequency[gram] > prune_singletons:
-                    self.kept[gram] = count - discount[min(count, 3) - 1]
-                    self.claimed[gram[:-1]] += self.kept[gram]
+                self.claimed[gram[:-1]] += self.kept[gram]
+
+    def without(self, text: str | None) -> KneserNey:
+        """The model trained again, with the same discounts, on all but the copies of `text`."""
+        others = [other for other in self.texts if folded_words(other) != folded_words(text)]
+        return self if len(others) == len(self.texts) else KneserNey(others, self.order, self.discounts)
 
     @staticmethod
     def _discounts(n: Counter) -> list[float]:

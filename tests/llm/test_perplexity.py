@@ -4,33 +4,38 @@ import math
 
 import pytest
 
-from shelfwise.llm import kneser_ney
-from shelfwise.llm.perplexity import classify_quality, score_perplexity, trusted_documents
+from shelfwise.llm import exchange, kneser_ney
+from shelfwise.llm.perplexity import classify_quality, drop_surprising, score_perplexity, trusted_documents
 from shelfwise.session import small_table
 from tests.llm import brute_force
-from tests.llm.corpora import Writer, documents, odd_rows
+from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
 from tests.support import assert_rows, table_of
 
 
-@pytest.mark.parametrize("order, prune, cache_bits", [(3, True, 22), (2, False, 1), (4, False, 6)])
-def test_perplexities_equal_those_of_the_recursion(spark, request, order, prune, cache_bits):
+@pytest.mark.parametrize("order, slices", [(3, 1), (2, 2), (4, 3)])
+def test_perplexities_equal_those_of_the_recursion(spark, request, monkeypatch, order, slices):
+    monkeypatch.setattr(exchange, "PASS_BYTES", 1 if slices > 1 else exchange.PASS_BYTES)
     if order == 2:
         request.getfixturevalue("several_hops")
     writer = Writer(n_words=400)
-    trusted = [writer.text(1 + at * 2) for at in range(80)] + [None, "Same words", "same WORDS"]
-    rows = [*enumerate([*trusted[::9], *(writer.text(30) for _ in range(20))]), *odd_rows(writer, long_words=5000)]
-    model = kneser_ney.train(documents(spark, enumerate(trusted)), order, prune)
-    plain = brute_force.KneserNey(trusted, order, prune)
-    expected = [(doc_id, len(brute_force.words_of(text)), plain.perplexity(text)) for doc_id, text, *_ in rows]
-    scored = score_perplexity(documents(spark, rows), model, cache_bits)
-    assert_rows(scored.select("doc_id", "n_words", "perplexity"), expected, tolerance=1e-5)
-
-
-@pytest.mark.parametrize("prune", [False, True])
-def test_the_recursion_is_a_distribution_in_every_context(prune):
+    trusted = [writer.text(1 + at * 2) for at in range(80)] + [None, "Same words", "same WORDS", "la " * 300]
+    texts = [*trusted[::9], *trusted[-3:], *(writer.text(30) for _ in range(20))]
+    rows = [*enumerate(texts), *odd_rows(writer, long_words=5000)]
+    plain = brute_force.KneserNey([*trusted, trusted[9]], order)
+    with kneser_ney.train(documents(spark, [*enumerate(trusted), (9, trusted[9])]), order) as model:
+        scored = score_perplexity(documents(spark, rows), model, slices)
+    expected = [
+        (doc_id, len(brute_force.words_of(text)), plain.perplexity(text), plain.without(text).perplexity(text))
+        for doc_id, text, *_ in rows
+    ]
+    assert_rows(scored.select("doc_id", "n_words", "perplexity", "held_out_perplexity"), expected, tolerance=1e-9)
+    assert_extra_columns_untouched(scored)
+
+
+def test_the_recursion_is_a_distribution_in_every_context():
     writer = Writer(n_words=60)
     texts = [writer.text(40) for _ in range(30)]
-    plain = brute_force.KneserNey(texts, 3, prune)
+    plain = brute_force.KneserNey(texts, 3)
     for context in [("", ""), ("never", "seen"), *(gram[:2] for gram in plain.grams(texts[0]))]:
         following = [*plain.counts[1], ("unknown word",)]
         assert sum(plain.probability(context + word) for word in following) == pytest.approx(1)
@@ -44,8 +49,8 @@ def test_each_language_has_its_own_threshold(spark):
     rows += [(100, "x1 $$$ " * 50, None), (101, writers[None].text(150), "en"), (102, None, "en"), (103, " ", "xx")]
     model, docs = kneser_ney.train(documents(spark, trusted)), documents(spark, rows)
 
-    verdicts = table_of(classify_quality(docs, model, margin=6).drop("row"))
-    assert sorted(verdicts.doc_id[~verdicts.kept]) == [100, 101, 102, 103]
+    verdicts = table_of(classify_quality(docs, model, margin=6))
+    assert sorted(verdicts.doc_id[~verdicts.kept]) == [100, 101, 102, 103] and set(verdicts.row) == {"mine"}
 
     strict = table_of(classify_quality(docs, model, quantile=0.8, margin=0).where("lang = 'en' AND n_words > 0"))
     at_quantile = sorted(strict.perplexity)[math.ceil(0.8 * len(strict)) - 1]
@@ -61,6 +66,17 @@ def test_a_mass_of_copies_does_not_push_other_texts_out(spark):
     assert classify_quality(documents(spark, enumerate(texts)), model).where("NOT kept").isEmpty()
 
 
+def test_good_unseen_text_stays_when_most_of_the_corpus_is_trusted(spark):
+    writer = Writer(n_words=3000)
+    # Made-up junk, once among the trusted texts and once outside them.
+    junk = [(at, " ".join(f"x{at}y{word}" for word in range(200))) for at in (-1, 300)]
+    docs = documents(spark, [*((at, writer.text(200)) for at in range(300)), *junk])
+    with kneser_ney.train(docs.where("doc_id < 240")) as model:
+        kept = drop_surprising(docs, model)
+    assert_rows(kept.select("doc_id"), [(at,) for at in range(300)])
+    assert kept.columns == docs.columns
+
+
 def test_only_good_and_harmless_documents_are_trusted(spark):
     marks = [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 0, 0), (4, None, 0), (5, 1, None), (None, 1, 0)]
     labels = small_table(spark, marks, "doc_id bigint, quality int, toxic int")

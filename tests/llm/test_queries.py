@@ -43,7 +43,7 @@ def sha256(data: bytes) -> str:
 def test_perplexities_are_those_of_the_whole_model(spark, tables, texts):
     good = "SELECT doc_id FROM labels WHERE quality = 1 AND toxic IS DISTINCT FROM 1"
     trusted = [text for (text,) in select(tables, f"SELECT text FROM documents WHERE doc_id IN ({good})")]
-    plain = brute_force.KneserNey(trusted, 3, prune_singletons=False)
+    plain = brute_force.KneserNey(trusted, 3)
     scored = queries.perplexity_verdicts(spark, tables).select("doc_id", "perplexity")
     assert_rows(scored, [(doc_id, plain.perplexity(text)) for doc_id, text in texts], tolerance=1e-5)
 
@@ -53,10 +53,12 @@ def test_the_quality_stage_learns_from_phrases_seen_once(spark, tmp_path):
     trusted = [" ".join(words[at : at + 50]) for at in range(0, 2000, 50)]
     labels = {"doc_id": range(40), "quality": [1] * 40, "toxic": [0] * 40}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    excerpts = [" ".join(words[at + 5 : at + 45]) for at in range(0, 2000, 50)]
     # Made-up junk: known words in an order that no trusted text has.
-    docs = documents(spark, enumerate([*trusted, " ".join(reversed(words[:50]))]))
+    judged = enumerate([*excerpts, " ".join(reversed(words[5:45]))], start=40)
+    docs = documents(spark, [*((at, text, "xx") for at, text in enumerate(trusted)), *judged])
     kept = corpus_pipeline.keep_fluent(spark, docs, str(tmp_path))
-    assert_rows(kept.select("doc_id"), [(at,) for at in range(40)])
+    assert_rows(kept.select("doc_id"), [(at,) for at in range(80)])
 
 
 def test_personal_data_digests(spark, tables, texts):

@@ -40,7 +40,7 @@ def test_repeats_are_combined_only_where_they_would_overfill_a_block(spark, docs
 
 
 def test_every_repeat_gets_its_perplexity(spark, docs):
-    plain = brute_force.KneserNey([text for _, text in OTHERS], 2, True)
+    plain = brute_force.KneserNey([text for _, text in OTHERS], 2)
     scored = score_perplexity(docs, kneser_ney.train(documents(spark, OTHERS), order=2))
     expected = [(doc_id, plain.perplexity(text)) for doc_id, text in ROWS]
     assert_rows(scored.select("doc_id", "perplexity"), with_repeats(expected), tolerance=1e-5)
