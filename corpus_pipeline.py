@@ -16,9 +16,8 @@ from shelfwise.llm import kneser_ney
 from shelfwise.llm.decontamination import drop_leaks
 from shelfwise.llm.mixing import cycling_weights, mix_sources, plan_mix
 from shelfwise.llm.near_copies import drop_near_copies
-from shelfwise.llm.perplexity import classify_quality, trusted_documents
+from shelfwise.llm.perplexity import drop_surprising, trusted_documents
 from shelfwise.llm.queries import N_SHARDS
-from shelfwise.llm.rows import without
 from shelfwise.llm.sharding import assign_shards, write_shards
 from shelfwise.llm.tables import read_corpus_table
 from shelfwise.session import build_session
@@ -27,9 +26,8 @@ from shelfwise.workspace import LoopState, job_scope, publishing
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, and those that a model of the well-labelled ones finds too surprising."""
-    trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    model = kneser_ney.train(trusted, prune_singletons=False)
-    return without(docs, classify_quality(docs, model, trained_on=trusted).where("NOT kept"))
+    with kneser_ney.train(trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))) as model:
+        return drop_surprising(docs, model)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
