@@ -34,7 +34,7 @@ _PAIR_MASK = (1 << 2 * _ID_BITS) - 1
 # A group with more links than this is expanded by its different ids, since it may be a whole repetitive text.
 _SMALL_GROUP = 1024
 # A task counts this many pairs at a time before it passes the counts on.
-_PAIRS_PER_TALLY = 6_000_000
+_PAIRS_PER_TALLY = 2_000_000
 
 
 def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
@@ -71,12 +71,12 @@ def token_groups(alignment: Column | str) -> Column:
 
 def group_notation(alignment: Column | str) -> Column:
     """The groups of an alignment as text, such as `1,2|7;3|8,9`; empty without tokens."""
+    write = _Notation()
 
+    # Of the same kind as the function in `score_links`, so that one Python worker serves both.
     @F.arrow_udf("string")
-    def notation(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        write = _Notation()
-        for alignments in batches:
-            yield _in_slices(write, alignments, alignments.field("a"))
+    def notation(alignments: pa.Array) -> pa.Array:
+        return _in_slices(write, alignments, alignments.field("a"))
 
     return notation(alignment)
 
