@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +21,27 @@ _BEFORE, _AFTER = 48, 16
 _CONTEXT_WEIGHT = 0.35
 _LETTERS = regex.compile(r"\p{L}+")
 _NOT_DIGITS = regex.compile(r"[^0-9]+")
+# The countries whose international bank account numbers have each length.
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 class Span(NamedTuple):
@@ -88,6 +111,19 @@ def _is_address(dotted: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def _account_pattern() -> str:
+    """An account number ends where its country's length says, whatever follows it."""
+    countries = {length: "|".join(codes.split()) for length, codes in _ACCOUNT_LENGTHS.items()}
+    forms = (f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in countries.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(forms)})\b"
+
+
+def _looks_random(token: str) -> bool:
+    """Letters and digits in turn, with three bits of entropy per character at least."""
+    shares = [n / len(token) for n in Counter(token).values()]
+    return len(_NOT_DIGITS.findall(token)) > 2 and -sum(share * math.log2(share) for share in shares) >= 3
+
+
 def _is_social_security_number(number: str) -> bool:
     area, group, serial = map(int, number.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -100,7 +136,9 @@ _CARD_WORDS = frozenset("amex card carte credit debit karte kreditkarte masterca
 _PHONE_WORDS = frozenset("call cell fax mobile móvil phone tel telefon teléfono telephone téléphone".split())
 _BANK_WORDS = frozenset("account banco bank banque compte cuenta iban konto transfer".split())
 _SOCIAL_WORDS = frozenset("security social ssn taxpayer".split())
-# Words that introduce numbers of other things.
+_SECRET_WORDS = frozenset("api apikey authorization bearer clave key passwd password passwort secret token".split())
+# Words that introduce digests, and numbers of other things.
+_DIGEST_WORDS = frozenset("checksum commit digest hash md revision sha".split())
 _OTHER_NUMBER_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
 
 # `++(*SKIP)` goes on after a run that led to no match. No match can start inside it, and retrying is quadratic.
@@ -144,7 +182,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
+        _account_pattern(),
         clue="[A-Z]{2}[0-9]{2}",
         score=0.65,
         confirm=passes_mod_97,
@@ -168,6 +206,29 @@ RECOGNIZERS = (
         supporting=_PHONE_WORDS,
         opposing=_OTHER_NUMBER_WORDS,
     ),
+    Recognizer(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        clue="PRIVATE KEY-----",
+        score=1.0,
+    ),
+    # Cloud access keys, tokens of code hosts, chat and payment services, and signed web tokens, by their prefixes.
+    Recognizer(
+        "secret",
+        r"(?<![\w-])(?:A[KS]IA[A-Z0-9]{16}\b|(?:gh[opsu]_|xox[abps]-|sk_live_)[\w-]{20,}|eyJ[\w-]++\.[\w-]++\.[\w-]++)",
+        clue="A[KS]IA|gh[opsu]_|xox[abps]-|sk_live_|eyJ",
+        score=0.65,
+        supporting=_SECRET_WORDS,
+    ),
+    Recognizer(
+        "secret",
+        r"(?<![\w+/-])[A-Za-z0-9_+/-]{20,}+={0,2}",
+        clue="[0-9][A-Za-z_+/-]+[0-9]",
+        score=0.3,
+        confirm=_looks_random,
+        supporting=_SECRET_WORDS,
+        opposing=_DIGEST_WORDS,
+    ),
 )
 
 
