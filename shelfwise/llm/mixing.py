@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import put_back, row_key, set_aside, word_count
+from shelfwise.llm.rows import number_rows, put_back, row_key, set_aside, word_count
 from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import salted_join
-from shelfwise.workspace import Scratch
+from shelfwise.workspace import Scratch, materialize
 
 _HASH_BITS, _BUCKET_BITS = 60, 12
 
@@ -33,14 +33,15 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budgets: Sequence[float] = (1.0,), max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """(budget, source, source_size, target, epochs, cutoff, seed), one row per budget and source.
+    """(budget, source, source_size, target, epochs, cutoff, n_tied, seed), one row per budget and source.
 
     A budget is a share of all words, divided by the (source, weight) table. No target exceeds `max_epochs` times
     its source's size; the excess is shared out again, and is lost only when every source is full. Documents are
     taken whole, and the one on the boundary is taken if that comes closer to the target.
 
     A null source is a source like any other. One without a positive weight, or without words, gets nothing.
-    Repeated rows have one hash and are taken together.
+    Repeated rows have one hash. Where that is the `cutoff`, just `n_tied` of them are taken, so a source still ends
+    within half a document of its target.
     """
     with Scratch(docs.sparkSession, "mix-plan") as scratch:
         key, drawn = F.struct("source").alias("key"), _draw(F.lit(seed), row_key()).alias("hash")
@@ -55,8 +56,9 @@ def plan_mix(
         targets = targets.withColumn("epochs", epochs.cast("int"))
         rest = targets.select("key", "budget", F.expr("target - epochs * source_size").alias("wanted"))
         cutoffs = _cutoffs(sized, histogram.join(rest, "key"), scratch)
-        plan = targets.join(cutoffs, ["key", "budget"], "left").fillna(0, ["cutoff"]).withColumn("seed", F.lit(seed))
-        return scratch.keep(plan.select("budget", "key.source", "source_size", "target", "epochs", "cutoff", "seed"))
+        plan = targets.join(cutoffs, ["key", "budget"], "left").fillna(0, ["cutoff", "n_tied"])
+        plan = plan.select("budget", "key.source", "source_size", "target", "epochs", "cutoff", "n_tied")
+        return scratch.keep(plan.withColumn("seed", F.lit(seed)))
 
 
 def count_copies(docs: DataFrame, plan: DataFrame, budget: float = 1.0) -> DataFrame:
@@ -74,8 +76,17 @@ def _with_copies(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     shares = plan.where(F.col("budget") == budget).withColumn("key", F.struct("source"))
     rows = set_aside(docs, F.struct("source").alias("key"), row_key().alias("row"))
     joined = salted_join(rows, shares, ["key"], "left", spread_by=["row"])
-    drawn = (_draw(F.col("seed"), F.col("row")) < F.col("cutoff")).cast("int")
-    return joined.withColumn("copies", F.coalesce(F.col("epochs") + drawn, F.lit(0)))
+    drawn = _draw(F.col("seed"), F.col("row"))
+
+    def copies(once_more: Column) -> Column:
+        return F.coalesce(F.col("epochs") + once_more.cast("int"), F.lit(0))
+
+    counted = joined.withColumn("copies", copies(drawn < F.col("cutoff")))
+    if shares.where("n_tied > 0").isEmpty():
+        return counted
+    is_tied = F.coalesce((F.col("n_tied") > 0) & (drawn == F.col("cutoff")), F.lit(False))
+    tied = number_rows(counted.where(is_tied), ["source"]).withColumn("copies", copies(F.expr("number < n_tied")))
+    return counted.where(~is_tied).unionByName(materialize(tied.drop("number"), "tied-rows"))
 
 
 def _draw(seed: Column, row: Column) -> Column:
@@ -98,18 +109,19 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 def _histogram(sized: DataFrame, by: Sequence[str], shift: int) -> DataFrame:
     buckets = sized.groupBy(*by, F.shiftright("hash", shift).alias("bucket"))
     drawn = F.when(F.col("size") > 0, F.col("hash"))
-    return buckets.agg(F.sum("size").alias("size"), F.min(drawn).alias("lowest"), F.max(drawn).alias("highest"))
+    figures = {"size": F.sum("size"), "n": F.count(drawn), "lowest": F.min(drawn), "highest": F.max(drawn)}
+    return buckets.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def _cutoffs(sized: DataFrame, histogram: DataFrame, scratch: Scratch) -> DataFrame:
-    """(key, budget, cutoff), from a first histogram that says how many words are still `wanted` of each."""
+    """(key, budget, cutoff, n_tied), from a first histogram that says how many words are still `wanted` of each."""
     found = []
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         before = F.sum("size").over(Window.partitionBy("key", "budget").orderBy("bucket")) - F.col("size")
         remaining = histogram.withColumn("wanted", F.col("wanted") - before)
         boundary = scratch.store(remaining.where("wanted > 0 AND wanted <= size"))
-        cutoff = F.col("lowest") + (2 * F.col("wanted") >= F.col("size")).cast("int")
-        found.append(boundary.where("lowest = highest").select("key", "budget", cutoff.alias("cutoff")))
+        alone = boundary.where("lowest = highest").withColumn("taken", F.expr("floor(wanted * n / size + 0.5D)"))
+        found.append(alone.selectExpr("key", "budget", "lowest + taken DIV n AS cutoff", "taken % n AS n_tied"))
         coarse = boundary.where("lowest < highest").select("key", "budget", "bucket", "wanted")
         if coarse.isEmpty():
             break

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import salted_join
+from shelfwise.workspace import materialize
 
 ROW = "row struct<doc_id bigint, text_hash bigint>"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -89,4 +91,13 @@ def attach_evenly(docs: DataFrame, results: DataFrame, rows_from: DataFrame | No
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `row` is not in `rejected`."""
-    return put_back(docs, set_aside(docs, row_key().alias("row")).join(rejected.select("row"), "row", "left_anti"))
+    rows = set_aside(docs, row_key().alias("row"), F.spark_partition_id().alias("_origin"))
+    return put_back(docs, salted_join(rows, rejected.select("row"), ["row"], "left_anti", spread_by=["_origin"]))
+
+
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Add each row's `number` in its group, from 0. Groups may be huge, and rows equal in every column."""
+    # Only its place in a stored table tells a row from its repeats, and does so alike on every retry.
+    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
+    numbered = scan(placed, by, [*order, "_place"], number=row_number())
+    return numbered.withColumn("number", F.col("number") - 1).drop("_place")

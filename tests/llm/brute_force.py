@@ -236,3 +236,67 @@ def ranked_documents(docs: list[tuple], items: list[tuple], k: int) -> list[tupl
         scores = sorted((-score(terms(text), own), doc_id is None, doc_id or 0, doc_id) for doc_id, own in counted)
         ranked += [(item_id, at + 1, hit[3], -hit[0]) for at, hit in enumerate(scores[:k]) if hit[0]]
     return ranked
+
+
+def main_text(blocks: list, tree: tuple | bool) -> str:
+    """Describe each block of a page and walk the tree."""
+
+    def words(marking: int) -> int:
+        return sum(block.words for block in blocks if block.hint < 2 and block.marking >= marking)
+
+    surest, kept = next((marking for marking in (3, 2, 1) if words(marking) > 0.1 * words(0)), 0), []
+    for before, block, after in zip([None, *blocks], blocks, [*blocks[1:], None]):
+        place = {"inside": 0 < surest <= block.marking, "outside": block.marking < surest}
+        features = block._asdict() | place | {"central": 0 if surest else block.central}
+        for (side, other), name in product((("previous", before), ("next", after)), ("words", "link_density")):
+            features[f"{side}_{name}"] = getattr(other, name, 0)
+        node = tree
+        while not isinstance(node, bool):
+            node = node.at_most if features[node.feature] <= node.threshold else node.above
+        kept += [block.text] * node
+    return "\n".join(kept)
+
+
+def holds_item(text: str, item: str, width: int = 8, min_windows: int = 6, min_consistency: float = 0.6) -> bool:
+    """Try every alignment. Both texts are plain words, numbers and single capitalised names, between spaces."""
+
+    def windows(tokens: list[str]) -> list[tuple]:
+        return [tuple(tokens[at : at + width]) for at in range(len(tokens) - width + 1)]
+
+    def template(tokens: list[str]) -> list[str]:
+        return ["#" if token.isdigit() else "@" if token.istitle() else token for token in tokens]
+
+    own, other = item.split(), text.split()
+    width = min(width, len(own))
+    verbatim, wanted, offered = set(windows(own)), windows(template(own)), windows(template(other))
+    if len(verbatim.intersection(windows(other))) >= min(min_windows, len(verbatim)):
+        return True
+    places, standing = {wanted.index(window) for window in wanted if set(window) - {"#", "@"}}, set()
+    for shift in range(-len(own), len(other)):
+        matched = {at for at in places if 0 <= at + shift < len(offered) and wanted[at] == offered[at + shift]}
+        slots = {at: {at + step for step, token in enumerate(wanted[at]) if token in "#@"} for at in matched}
+        pairs = [(own[slot], other[slot + shift]) for slot in set().union(*slots.values())]
+        repeats, kept = len(pairs) - len({was for was, _ in pairs}), len(pairs) - len(set(pairs))
+        if kept >= min_consistency * repeats and (matched == places or any(2 * len(s) <= width for s in slots.values())):
+            standing |= matched
+    return bool(places) and len(standing) >= min(min_windows, len(places))
+
+
+def taken_in_order(sizes: list[int], wanted: float) -> int:
+    """The words of the first documents, as many of them as come closest to `wanted`; the larger sum on a tie."""
+    return min(accumulate(sizes, initial=0), key=lambda total: (abs(total - wanted), -total))
+
+
+def packed_bins(vectors: list[tuple], n_bins: int, importance: tuple) -> list[int]:
+    """The bin of each vector, by one packer that sees them all."""
+    capacity = [sum(loads) / n_bins for loads in zip(*vectors)]
+    shares = [[load / room for load, room in zip(vector, capacity)] for vector in vectors]
+
+    def dot(one: list[float], other: list[float]) -> float:
+        return sum(weight * a * b for weight, a, b in zip(importance, one, other))
+
+    left, bins = [[1.0] * len(capacity) for _ in range(n_bins)], {}
+    for at in sorted(range(len(vectors)), key=lambda at: -dot(shares[at], shares[at])):
+        bins[at] = best = max(range(n_bins), key=lambda number: dot(left[number], shares[at]))
+        left[best] = [max(room - share, -0.25) for room, share in zip(left[best], shares[at])]
+    return [bins[at] for at in range(len(vectors))]

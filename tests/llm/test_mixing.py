@@ -1,10 +1,12 @@
 """Targets worked out by hand, and the documents that are drawn to meet them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.mixing import count_copies, cycling_weights, mix_sources, plan_mix
-from shelfwise.llm.rows import word_count
+from shelfwise.llm.rows import row_key, word_count
 from shelfwise.session import small_table
+from tests.llm import brute_force
 from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
 from tests.support import assert_rows, physical_plan, table_of
 
@@ -43,6 +45,21 @@ def test_mixes_are_nested_and_within_half_a_document_of_their_targets(spark, wit
         smaller = mixed.copies
 
 
+def test_the_cutoffs_take_what_sorting_and_summing_does_even_among_many_repeats(spark):
+    writer = Writer()
+    rows = [(at, writer.text(1 + at % 50), "en", "ab"[at % 2]) for at in range(200)] + [(7, "w " * 55, "en", "a")] * 300
+    docs, budgets = documents(spark, rows), [0.3, 1.0]
+    plan = plan_mix(docs, weights_of(spark, {"a": 3, "b": 1}), budgets)
+    assert not plan.where("n_tied > 0").isEmpty()
+    drawn = {"words": word_count(), "hash": F.shiftrightunsigned(F.xxhash64(F.lit(0).cast("bigint"), row_key()), 4)}
+    for budget in budgets:
+        mixed = table_of(count_copies(docs, plan, budget).withColumns(drawn), "hash")
+        assert len(mixed) == len(rows)
+        for _, source in mixed.groupby("source"):
+            expected = brute_force.taken_in_order(source.words.tolist() * 3, source.target.iloc[0])
+            assert (source.words * source.copies).sum() == expected
+
+
 def test_odd_rows_are_mixed_without_sorting(spark):
     docs = documents(spark, odd_rows(Writer()))
     plan = plan_mix(docs, cycling_weights(docs))
