@@ -13,38 +13,38 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import put_back, set_aside, whole_text, word_count
+from shelfwise.llm.rows import number_rows, put_back, set_aside, unused_name, whole_text, word_count
 from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import salted_join
-from shelfwise.workspace import Scratch, materialize
+from shelfwise.workspace import Scratch
 
 # Besides its text, a stored row takes these bytes.
 ROW_OVERHEAD = 8
 _LOADS = ("bytes", "tokens", "rows")
-_GROUP = ["text_hash", "part"]
+_GROUP, _CHUNK = ["text_hash", "part"], ["text_hash", "chunk"]
 # A group is heavy from this share of a shard on, so at most 3 * 256 groups per shard are.
 _HEAVY_SHARE = 1 / 256
 _HEAVY_LANE = -1
-# Up to this many copies are not split just to even out tokens or rows.
-_FEW_COPIES = 1000
 
 
 def assign_shards(
     docs: DataFrame,
     n_shards: int,
     importance: Sequence[float] = (500, 1, 1),
-    max_group_rows: int = 500_000,
+    chunk_rows: int = 100_000,
     lane_groups: int = 50_000,
 ) -> DataFrame:
     """Add each row's `size` in bytes, its `shard`, and its `slot` there, which counts from 0 without gaps.
 
     `importance` weighs bytes, tokens (words) and rows in the dot product; by default bytes prevail where not all
-    three can be even. Equal texts share a shard and have neighbouring slots, unless they alone would overfill it or
-    are more than `max_group_rows`; then they are split evenly, even if their ids are null or equal. A null text
-    equals an empty one, and repeated rows each get a slot. Reruns agree however `docs` is partitioned.
+    three can be even. Equal texts share a shard, however many they are, unless their bytes alone would overfill it;
+    then they are dealt evenly to as few shards as hold them. Slots follow a hash of the text and the copy's number,
+    so a reader does not meet copies back to back. A null text equals an empty one, and repeated rows each get a slot.
+
+    Reruns agree however `docs` is partitioned. One task takes at most `chunk_rows` copies, which changes no result.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
@@ -57,31 +57,34 @@ def assign_shards(
         texts = scratch.store(sized.groupBy("text_hash").agg(*loads))
         capacity = np.array([max(total or 0, 1) / n_shards for total in texts.groupBy().sum(*_LOADS).first()])
         share = F.greatest(*(F.col(name) / float(room) for name, room in zip(_LOADS, capacity)))
-        overfills = (F.col("bytes") > float(capacity[0])) | ((share > 1) & (F.col("rows") > _FEW_COPIES))
-        n_parts = F.greatest(F.when(overfills, share / _HEAVY_SHARE), F.col("rows") / max_group_rows)
-        texts = texts.withColumn("n_parts", F.least(F.ceil(n_parts), "rows"))
-        oversized = scratch.keep(texts.where("n_parts > 1").select("text_hash", "n_parts"))
 
-        groups = _parts_of(texts)
+        groups = _parts_of(texts, float(capacity[0]))
         scale = np.sqrt(importance) / capacity
         heavy = groups.where(share >= _HEAVY_SHARE).withColumn("lane", F.lit(_HEAVY_LANE))
         heavy = scratch.store(_pack_lanes(heavy, np.tile(capacity, (n_shards, 1)), scale))
         room = np.tile(capacity, (n_shards, 1))
         for shard, *used in heavy.groupBy("shard").sum(*_LOADS).collect():
             room[shard] -= used
-        lane = F.pmod(F.xxhash64(*_GROUP), F.lit(groups.count() // lane_groups + 1)).cast("int")
+        lane = F.pmod(F.xxhash64(*_GROUP), F.lit(texts.count() // lane_groups + 1)).cast("int")
         light = scratch.store(_pack_lanes(groups.where(share < _HEAVY_SHARE).withColumn("lane", lane), room, scale))
-        placements = scratch.keep(_first_slots(heavy.unionByName(light)))
+        seats = scratch.keep(_seats(heavy.unionByName(light), chunk_rows, scratch))
+        crowded = scratch.keep(texts.where(F.col("rows") > chunk_rows).select("text_hash"))
 
-    placed = _with_part(set_aside(docs, "doc_id", text_hash, size), oversized).join(placements, _GROUP)
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy(*_GROUP).orderBy("doc_id")) - 1
-    return put_back(docs, placed.withColumn("slot", slot), "size", "shard", "slot")
+    rows = _with_chunk(set_aside(docs, "doc_id", text_hash, size), crowded, chunk_rows)
+    turn = F.row_number().over(Window.partitionBy(*_CHUNK).orderBy("doc_id")) - 1
+    seat = F.col("seats")[F.col("turn")]
+    placed = rows.withColumn("turn", turn).join(seats, _CHUNK)
+    return put_back(docs, placed.withColumns({"shard": seat["shard"], "slot": seat["slot"]}), "size", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
-    """Write the result of `assign_shards` to a new folder, as shard=S/file=F with the rows in slot order."""
-    filed = sharded.withColumn("file", F.floor(F.col("slot") / rows_per_file)).repartition("shard", "file")
-    filed.sortWithinPartitions("shard", "file", "slot").write.partitionBy("shard", "file").parquet(path)
+    """Write the result of `assign_shards` to a new folder, as shard=S/file=F with the rows in slot order.
+
+    If the rows have a column `file` of their own, it stays, and the folders are named file_=F.
+    """
+    file = unused_name(sharded, "file")
+    filed = sharded.withColumn(file, F.floor(F.col("slot") / rows_per_file)).repartition("shard", file)
+    filed.sortWithinPartitions("shard", file, "slot").write.partitionBy("shard", file).parquet(path)
 
 
 def pack_vectors(vectors: np.ndarray, capacity: np.ndarray) -> np.ndarray:
@@ -95,24 +98,24 @@ def pack_vectors(vectors: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     return bins
 
 
-def _parts_of(texts: DataFrame) -> DataFrame:
-    """The loads of each `part` of a text, when its copies are dealt to `n_parts` in turn."""
-    parts = texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+def _parts_of(texts: DataFrame, shard_bytes: float) -> DataFrame:
+    """The loads of each `part` of a text, when its copies are dealt in turn to the fewest parts that fit a shard."""
+    fitting = F.greatest(F.floor(shard_bytes / F.expr("bytes DIV rows")), F.lit(1))
+    parts = texts.withColumn("n_parts", F.ceil(F.col("rows") / fitting))
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     parts = parts.withColumn("dealt", F.expr("(rows - part - 1) DIV n_parts + 1"))
     return parts.select(*_GROUP, *(F.expr(f"({name} DIV rows) * dealt").alias(name) for name in _LOADS))
 
 
-def _with_part(rows: DataFrame, oversized: DataFrame) -> DataFrame:
-    """Deal the copies of `oversized` texts to their parts in the order of their ids. All other rows are in part 0."""
-    whole = rows.withColumn("part", F.lit(0).cast("bigint"))
-    if oversized.isEmpty():
+def _with_chunk(rows: DataFrame, crowded: DataFrame, chunk_rows: int) -> DataFrame:
+    """Cut the copies of `crowded` texts into chunks in the order of their ids. All other rows are in chunk 0."""
+    whole = rows.withColumn("chunk", F.lit(0).cast("bigint"))
+    if crowded.isEmpty():
         return whole
-    copies = salted_join(rows, oversized, ["text_hash"], spread_by=["doc_id"])
-    # Only its place in a stored table tells a row from its repeats, and does so alike on every retry.
-    copies = materialize(copies.withColumn("place", F.monotonically_increasing_id()), "oversized-groups")
-    numbered = scan(copies, ["text_hash"], ["doc_id", "place"], number=row_number())
-    dealt = numbered.withColumn("part", (F.col("number") - 1) % F.col("n_parts")).select(*whole.columns)
-    return salted_join(whole, oversized, ["text_hash"], "left_anti", spread_by=["doc_id"]).unionByName(dealt)
+    few = salted_join(whole, crowded, ["text_hash"], "left_anti", spread_by=["doc_id"])
+    many = salted_join(whole, crowded, ["text_hash"], "left_semi", spread_by=["doc_id"])
+    chunked = number_rows(many, ["text_hash"], ["doc_id"]).withColumn("chunk", F.expr(f"number DIV {chunk_rows}"))
+    return few.unionByName(chunked.drop("number"))
 
 
 def _pack_lanes(groups: DataFrame, room: np.ndarray, scale: np.ndarray) -> DataFrame:
@@ -131,13 +134,15 @@ def _pack_lanes(groups: DataFrame, room: np.ndarray, scale: np.ndarray) -> DataF
     return groups.groupBy("lane").applyInArrow(pack, f"{columns}, shard int")
 
 
-def _first_slots(packed: DataFrame) -> DataFrame:
-    """(text_hash, part, shard, first_slot). A shard holds its lanes one after another."""
-
-    def rows_before(window: WindowSpec) -> Column:
-        return F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")
-
-    lanes = packed.groupBy("shard", "lane").agg(F.sum("rows").alias("rows"))
-    lanes = lanes.select("shard", "lane", rows_before(Window.partitionBy("shard").orderBy("lane")).alias("lane_start"))
-    first_slot = F.col("lane_start") + rows_before(Window.partitionBy("shard", "lane").orderBy(*_GROUP))
-    return packed.join(lanes, ["shard", "lane"]).select(*_GROUP, "shard", first_slot.alias("first_slot"))
+def _seats(packed: DataFrame, chunk_rows: int, scratch: Scratch) -> DataFrame:
+    """(text_hash, chunk, seats): the shard and the slot of each copy in a chunk."""
+    shards = F.sort_array(F.collect_list(F.struct("part", "shard")))["shard"].alias("shards")
+    texts = packed.groupBy("text_hash").agg(shards, F.sum("rows").alias("rows"))
+    chunks = texts.selectExpr("*", f"posexplode(sequence(0L, rows - 1, {chunk_rows}L)) AS (chunk, first)")
+    copy = F.expr(f"explode(sequence(first, least(first + {chunk_rows}, rows) - 1))")
+    copies = chunks.repartition(*_CHUNK).withColumn("copy", copy)
+    drawn = ["shards[int(copy % size(shards))] AS shard", "xxhash64(text_hash, copy) AS draw"]
+    copies = scratch.store(copies.selectExpr(*_CHUNK, "copy", *drawn))
+    ranked = scan(copies, ["shard"], ["draw", "text_hash", "copy"], rank=row_number())
+    seat = F.struct("copy", "shard", (F.col("rank") - 1).cast("bigint").alias("slot"))
+    return ranked.groupBy(*_CHUNK).agg(F.sort_array(F.collect_list(seat)).alias("seats"))

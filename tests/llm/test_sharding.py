@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.rows import word_count
 from shelfwise.llm.sharding import assign_shards, pack_vectors, write_shards
+from tests.llm import brute_force
 from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
 from tests.support import assert_rows, rows_of, table_of
 
@@ -19,20 +20,40 @@ def test_vectors_go_where_their_own_dimension_has_room():
     assert pack_vectors(vectors, np.array([[6, 5], [5, 6]])).tolist() == [0, 0, 1, 1]
 
 
-def test_all_loads_are_even_and_only_oversized_groups_are_split(spark, without_broadcast):
-    text = """CASE WHEN id % 3 = 0 THEN 'a third of all rows' WHEN id % 100 = 1 THEN 'a small group'
+def test_all_loads_are_even_and_groups_stay_whole(spark, without_broadcast):
+    text = """CASE WHEN id % 100 = 1 THEN 'a small group'
         WHEN id % 2 = 0 THEN concat(id, repeat('x', int(id % 997))) ELSE concat(id, repeat(' y', int(id % 89))) END"""
     docs = spark.range(12_000).selectExpr("id AS doc_id", f"{text} AS text")
     placed = table_of(assign_shards(docs, 8, lane_groups=1500).withColumn("words", word_count()), "doc_id")
     loads = placed.groupby("shard").agg({"size": "sum", "words": "sum", "doc_id": "count"})
     assert len(loads) == 8 and (loads.max() / loads.min() < 1.02).all()
-    spread = placed.groupby("text").shard.nunique()
-    assert spread[spread > 1].to_dict() == {"a third of all rows": 8}
+    assert (placed.groupby("text").shard.nunique() == 1).all()
     assert_slots_are_gapless(placed)
     again = table_of(assign_shards(docs.repartition(7), 8, lane_groups=1500), "doc_id")
     assert again[["shard", "slot"]].equals(placed[["shard", "slot"]])
 
 
+def test_heavy_groups_go_where_one_plain_packer_puts_them(spark):
+    writer, importance = Writer(), (3, 2, 1)
+    groups = {writer.text(100 + 3 * at): 1 + at % 4 for at in range(60)}
+    vectors = [(n * (len(text.encode()) + 8), n * len(text.split()), n) for text, n in groups.items()]
+    docs = documents(spark, [(None, text) for text, n in groups.items() for _ in range(n)])
+    placed = assign_shards(docs, 5, importance).select("text", "shard").distinct()
+    assert_rows(placed, list(zip(groups, brute_force.packed_bins(vectors, 5, importance))))
+
+
+@pytest.mark.parametrize("n_copies", [1000, 1001])
+def test_copies_whose_bytes_fit_share_one_shard_and_are_not_read_back_to_back(spark, n_copies):
+    text = f"if(id < {n_copies}, 'short', concat(id DIV 2, repeat(' ab', int(id DIV 2 % 300))))"
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"{text} AS text")
+    placed = table_of(assign_shards(docs, 24, chunk_rows=1000), "doc_id")
+    sizes, by_text = placed.groupby("shard")["size"].sum(), placed.groupby("text")
+    assert (by_text.shard.nunique() == 1).all() and sizes.max() / sizes.min() < 1.02
+    assert (by_text.slot.max() - by_text.slot.min() == 1).mean() < 0.1
+    assert_slots_are_gapless(placed)
+    assert table_of(assign_shards(docs, 24, chunk_rows=70), "doc_id").equals(placed)
+
+
 @pytest.mark.parametrize("doc_id", ["NULL", "7"])
 def test_a_row_that_fills_a_third_of_the_table_is_split(spark, without_broadcast, doc_id):
     docs = spark.range(3000).selectExpr(
@@ -41,6 +62,7 @@ def test_a_row_that_fills_a_third_of_the_table_is_split(spark, without_broadcast
     placed = table_of(assign_shards(docs, 8))
     sizes = placed.groupby("shard")["size"].sum()
     assert len(placed) == 3000 and len(sizes) == 8 and sizes.max() / sizes.min() < 1.02
+    assert placed.shard[placed.text.str.startswith("0 ")].nunique() == 3
     assert_slots_are_gapless(placed)
 
 
@@ -53,11 +75,12 @@ def test_bytes_stay_even_beside_a_group_of_many_empty_texts(spark):
 
 
 def test_odd_rows_survive_a_round_trip_through_the_files(spark, tmp_path):
-    docs = documents(spark, odd_rows(Writer()))
+    docs = documents(spark, odd_rows(Writer())).withColumn("file", F.lit("crawl-1.warc"))
     sharded = assign_shards(docs.withColumn("shard", F.lit("replaced")), 24)
     assert_extra_columns_untouched(sharded)
     write_shards(sharded, str(tmp_path / "shards"), rows_per_file=2)
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert_slots_are_gapless(table_of(stored))
+    assert_rows(stored.select("file").distinct(), [("crawl-1.warc",)])
     expected = [(*row, len((row[1] or "").encode()) + 8) for row in rows_of(docs.select("doc_id", "text", "source"))]
     assert_rows(stored.select("doc_id", "text", "source", "size"), expected)
