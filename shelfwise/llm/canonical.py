@@ -1,9 +1,8 @@
-"""Turning texts into templates, in which numbers, names and units are typed placeholders."""
+"""Turning texts into templates, in which numbers, names, units and pronouns are typed placeholders."""
 
 from __future__ import annotations
 
 import unicodedata
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow.compute as pc
 from shelfwise.llm import ragged
 from shelfwise.llm.hashing import hash_ranges, mix
 
-LITERAL, NUMBER, NAME, UNIT = range(4)
+LITERAL, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
 # English words for numbers, and for units of measure; a word is a unit only right after a number.
 NUMBER_WORDS = (
@@ -28,84 +27,111 @@ UNIT_WORDS = (
 )
 # Words that are no names even with a capital, as they often begin a sentence.
 COMMON_WORDS = (
-    "a after all an and are as at before but by calculate can did do does each every find for from he her his how i "
-    "if in is it its of on she so that the their then there these they this to was we what when where which who why "
-    "with you"
+    "a after all an and are as at before but by calculate can did do does each every find for from how i if in is it "
+    "its of on so that the then there these this to was we what when where which who why with you"
 )
+# The forms of each pronoun that changes with a name.
+PRONOUNS = ("he him his himself", "she her hers herself", "they them their theirs themselves")
 
-# The classes of characters. An ideograph is a token by itself.
-_OTHER, _SEPARATOR, _DIGIT, _LOWER, _UPPER, _IDEOGRAPH = range(6)
-_LAST_CODE = 0xFFFF
+# The classes of characters. A link joins the words of one name or number, and an ideograph is a token by itself.
+_OTHER, _LINK, _SEPARATOR, _DIGIT, _LOWER, _UPPER, _IDEOGRAPH = range(7)
+
+
+class Template(NamedTuple):
+    """Tokens with one `symbol` for all placeholders of a kind, and in `slots` what fills them, or 0 for a literal."""
+
+    symbols: np.ndarray
+    slots: np.ndarray
+    offsets: np.ndarray
 
 
 class Tokens(NamedTuple):
-    """The hash of each token in lower case, its kind, and the offsets of each text's tokens."""
+    """The hash of each token in lower case, its kind, and the offsets of each text's tokens.
+
+    `stems` has one hash for all forms of a pronoun. An `unlisted` word could be a name, and a `linked` one could
+    continue the name or number before it.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     offsets: np.ndarray
+    stems: np.ndarray
+    unlisted: np.ndarray
+    linked: np.ndarray
+
+    def verbatim(self) -> Template:
+        """The tokens as they stand."""
+        return Template(self.values, np.zeros_like(self.values), self.offsets)
 
-    def template(self) -> np.ndarray:
-        """The hashes, with one and the same for all placeholders of a kind."""
-        return np.where(self.kinds == LITERAL, self.values, mix(np.arange(4, dtype=np.uint64)).take(self.kinds))
+    def template(self, is_name: np.ndarray | None = None) -> Template:
+        """The words of one name or number fill one slot. `is_name` tells names in place of their capitals."""
+        kinds = self.kinds if is_name is None else np.where(self.unlisted, is_name * np.uint8(NAME), self.kinds)
+        continues = self.linked & (kinds == np.roll(kinds, 1)) & ((kinds == NAME) | (kinds == NUMBER))
+        borders = np.flatnonzero(np.append(~continues, True))
+        values, kinds = ragged.sums(self.stems, borders), kinds[borders[:-1]]
+        slots, placeholders = values * (kinds != LITERAL), mix(np.arange(PRONOUN + 1, dtype=np.uint64))
+        # Inverted, a template's literals differ from the same words as they stand.
+        return Template(~(values - slots + placeholders.take(kinds)), slots, np.searchsorted(borders, self.offsets))
 
 
 def canonicalise(texts: pa.Array) -> Tokens:
     """Split texts into words and numbers, dropping punctuation, and tell which are placeholders.
 
-    A number is digits, with points and commas between them, or a number word. A name is any other word with a
-    capital that is not one of `COMMON_WORDS`.
+    A number is digits, with points and commas between them, or a number word. A name is any word with a capital
+    that is in none of the lists above.
     """
-    values, classes, offsets = _split(texts.to_pylist())
-    hashes, listed_kinds = _lexicon()
-    listed = listed_kinds.take(pc.index_in(pa.array(values), hashes).fill_null(-1).to_numpy())
+    values, classes, offsets, linked = _split(texts.to_pylist())
+    lexicon, _, by_list, _ = _split([NUMBER_WORDS, UNIT_WORDS, COMMON_WORDS, *PRONOUNS])
+    entries = pc.index_in(pa.array(values), pa.array(lexicon)).fill_null(-1).to_numpy()
+    lists = np.append(ragged.owners_of(by_list), -1).take(entries)
+    listed = np.array([NUMBER, UNIT, LITERAL, *[PRONOUN] * len(PRONOUNS), LITERAL], np.uint8).take(lists)
     is_number = (classes == _DIGIT) | (listed == NUMBER)
     after_number = np.concatenate(([False], is_number))
     after_number[offsets] = False
 
-    kinds = ((classes == _UPPER) & (listed != LITERAL)) * np.uint8(NAME)
-    kinds[(listed == UNIT) & after_number[:-1]] = UNIT
+    unlisted, stems = (lists < 0) & ~is_number, values.copy()
+    kinds = listed * ((listed != UNIT) | after_number[:-1])
+    kinds[unlisted & (classes == _UPPER)] = NAME
     kinds[is_number] = NUMBER
-    return Tokens(values, kinds, offsets)
+    stems[kinds == PRONOUN] = lexicon[by_list[lists[kinds == PRONOUN]]]
+    return Tokens(values, kinds, offsets, stems, unlisted, linked & (classes != _DIGIT))
 
 
-def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens' hashes, the classes of their first characters, and the offsets of each text's tokens."""
-    class_of, lower_of = _character_tables()
+def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' hashes and first classes, each text's offset, and whether at most a link precedes each token."""
     offsets = ragged.offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
-    codes = np.frombuffer("".join(f"{text}\n" for text in texts).encode("utf-32-le"), np.uint32)
-    codes = np.minimum(codes, _LAST_CODE).astype(np.intp)
+    codes = np.frombuffer("".join(f"{text}\n" for text in texts).encode("utf-32-le"), np.uint32).astype(np.intp)
+    class_of, lower_of = _character_tables(codes)
     classes = class_of.take(codes)
     numeric = classes == _DIGIT
     numeric[1:-1] |= (classes[1:-1] == _SEPARATOR) & numeric[:-2] & numeric[2:]
     alone = classes == _IDEOGRAPH
     borders = np.flatnonzero((numeric[1:] != numeric[:-1]) | alone[1:] | alone[:-1]) + 1
     starts, ends = ragged.true_runs(numeric | (classes >= _LOWER), borders)
-    hashes = hash_ranges(lower_of.take(codes).view(np.uint8), 2 * starts, 2 * ends)
-    return hashes, classes[starts], np.searchsorted(starts, offsets)
-
-
-@cache
-def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """The class and the lower case of every character of the basic plane."""
-
-    def classify(character: str) -> int:
-        category = unicodedata.category(character)
-        if category == "Nd":
-            return _DIGIT
-        if category[0] not in "LM":
-            return _SEPARATOR if character in ".," else _OTHER
-        if unicodedata.east_asian_width(character) == "W":
-            return _IDEOGRAPH
-        return _UPPER if character.isupper() else _LOWER
-
-    characters = [chr(code) for code in range(_LAST_CODE + 1)]
-    lower = [ord(character.lower()[0]) for character in characters]
-    return np.array([classify(character) for character in characters], np.uint8), np.array(lower, np.uint16)
-
-
-@cache
-def _lexicon() -> tuple[pa.Array, np.ndarray]:
-    """The hashes of the listed words and their kinds, followed by the kind that an unlisted word may have."""
-    hashes, _, offsets = _split([NUMBER_WORDS, UNIT_WORDS, COMMON_WORDS])
-    return pa.array(hashes), np.append(np.repeat([NUMBER, UNIT, LITERAL], np.diff(offsets)), NAME).astype(np.uint8)
+    linked = np.zeros(len(starts), bool)
+    linked[1:] = starts[1:] == ends[:-1] + (classes[ends[:-1]] == _LINK)
+
+    lowered = np.frombuffer(lower_of.take(codes).tobytes().decode("utf-32-le").encode(), np.uint8)
+    byte_at = np.flatnonzero((lowered & 0xC0) != 0x80)
+    hashes = hash_ranges(lowered, byte_at[starts], byte_at[ends])
+    return hashes, classes[starts], np.searchsorted(starts, offsets), linked
+
+
+def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By code point, the class and the lower case of the characters that occur."""
+    present = np.flatnonzero(np.bincount(codes))
+    class_of, lower_of = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint32)
+    class_of[present] = [_classify(chr(code)) for code in present]
+    lower_of[present] = [ord(chr(code).lower()[0]) for code in present]
+    return class_of, lower_of
+
+
+def _classify(character: str) -> int:
+    category = unicodedata.category(character)
+    if category == "Nd":
+        return _DIGIT
+    if category[0] not in "LM":
+        return _SEPARATOR if character in ".," else _LINK if character in " -" else _OTHER
+    if unicodedata.east_asian_width(character) == "W":
+        return _IDEOGRAPH
+    return _UPPER if character.isupper() else _LOWER

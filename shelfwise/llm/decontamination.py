@@ -4,28 +4,33 @@ Items and documents are cut into windows of tokens, both as they stand and as te
 the windows are joined by hash. A template match counts only if its slots are consistent: where the item uses one
 value twice, the document must use one value too. A window that is mostly placeholders says little by itself, so it
 counts only in line with one that is not, or as part of the item's whole template.
+
+A document's capitals cannot be relied on, so it is read as two templates: in one the names are the words with a
+capital, and in the other they are the words that no item has as a literal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
-from shelfwise.llm.canonical import LITERAL, Tokens, canonicalise
+from shelfwise.llm.canonical import LITERAL, Template, canonicalise
 from shelfwise.llm.hashing import GOLDEN, hash_windows, mix
 from shelfwise.llm.key_filter import KeyFilter
-from shelfwise.llm.rows import ROW, attach, keyed_texts, struct_of, whole_text, without
+from shelfwise.llm.rows import ROW, attach_evenly, keyed_texts, struct_of, whole_text, without
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import Scratch, materialize
 
-_WINDOW = "key bigint, position int, width int, n_slots int, slots array<bigint>"
+_WINDOW = "key bigint, reading int, position int, width int, slots array<bigint>"
+_VERBATIM = 0
+# The verbatim windows of a family of items are counted apart from those of its template.
+_TARGET = ["family", "verbatim"]
 
 
 @dataclass(frozen=True)
@@ -33,234 +38,211 @@ class LeakRule:
     """When a document counts as holding an item.
 
     width:           tokens per window. A shorter item is one window of its own length.
-    min_tokens:      shorter items are too unspecific to look for.
-    min_windows:     how many of an item's windows must match, or all that it has; six in a row are 13 tokens.
-                     All the windows of its template are enough too, however few they are.
+    min_tokens:      shorter items are too unspecific to be leaks. They match only verbatim and are reported apart.
+    min_windows:     how many different windows of an item must match, or all that it has; six in a row are 13 tokens.
     min_consistency: the least share of an item's repeated slots that the document must repeat too.
-    max_sharing:     a window of more templates than this is stock phrasing, such as an instruction. For an item
-                     that has any other window, it is evidence only as part of a passage.
-    passage_windows: this many stock windows in a row are a passage, such as a text with many questions on it, and
-                     this many of a passage's windows must match; 25 in a row are 32 tokens.
+    ignore:          phrases, such as instructions, that are cut out of the items. Any other text counts for every
+                     item that has it, however many those are.
     """
 
     width: int = 8
     min_tokens: int = 5
     min_windows: int = 6
     min_consistency: float = 0.6
-    max_sharing: int = 50
-    passage_windows: int = 25
+    ignore: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if self.min_tokens > self.width:
+            raise ValueError("min_tokens must not exceed the width of a window")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """(row, item_id, n_windows, coverage, reparameterised) for each document and item (item_id, text) in it.
+    """(row, item_id, n_windows, coverage, reparameterised, short) for each document and item (item_id, text) in it.
 
-    Case, punctuation and line breaks are ignored. Items with one template are reported once, under the id that
-    fits the document's words best. Null and blank texts match nothing, on either side. A passage is reported for every
-    item that has it; where nothing else of the item matches, the windows and the coverage are the passage's.
+    Case, punctuation and line breaks are ignored. Items that differ only in their values are a family, which is
+    reported once, under the id that fits the document's words best. Null and blank texts match nothing, on either side.
     """
     with Scratch(docs.sparkSession, "leaks") as scratch:
-        found, shared = _search(docs, benchmark, rule, scratch)
-        if shared:
-            copied = shared.found.drop("item_id").withColumnRenamed("family", "passage")
-            copied = salted_join(copied, shared.members, ["passage"], spread_by=["row"]).drop("passage")
-            both = found.withColumn("own", F.lit(True)).unionByName(copied.withColumn("own", F.lit(False)))
-            best = F.max(F.struct("own", "n_windows", "n_literal", "item_windows", "item_id")).alias("best")
-            found = both.groupBy("row", "family").agg(best).select("row", "best.*")
-        coverage = (F.col("n_windows") / F.col("item_windows")).alias("coverage")
-        changed = (F.col("n_windows") > F.col("n_literal")).alias("reparameterised")
-        return scratch.keep(found.select("row", "item_id", "n_windows", coverage, changed))
+        items = _items(benchmark, rule)
+        index = _index(items, rule, scratch)
+        return scratch.keep(_weigh_evidence(_promising_windows(docs, items, index, scratch), index, rule))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Add whether a row is `contaminated`, with which `item_ids`, and whether any of them is `reparameterised`."""
-    item_ids, changed = F.sort_array(F.collect_set("item_id")), F.max("reparameterised")
-    leaks = find_leaks(docs, benchmark, rule).groupBy("row").agg(item_ids, changed)
-    return attach(docs, materialize(leaks.toDF("row", "item_ids", "reparameterised"), "leaks")).withColumns(
-        {
-            "contaminated": F.col("item_ids").isNotNull(),
-            "item_ids": F.coalesce("item_ids", F.array().cast("array<bigint>")),
-            "reparameterised": F.coalesce("reparameterised", F.lit(False)),
-        }
-    )
+    """Add whether a row is `contaminated`, with which `item_ids`, and whether any of them is `reparameterised`.
 
+    `short_item_ids` lists the items under `min_tokens` that the row holds; they do not make it contaminated.
+    """
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows that hold no benchmark item."""
-    with Scratch(docs.sparkSession, "leaks") as scratch:
-        found, shared = _search(docs, benchmark, rule, scratch)
-        return without(docs, scratch.keep((found.unionByName(shared.found) if shared else found).select("row")))
+    def ids_of(chosen: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(chosen, F.col("item_id"))))
 
+    short, no_ids = F.col("short"), F.array().cast("array<bigint>")
+    columns = {
+        "item_ids": (ids_of(~short), no_ids),
+        "reparameterised": (F.max("reparameterised"), F.lit(False)),
+        "contaminated": (F.max(~short), F.lit(False)),
+        "short_item_ids": (ids_of(short), no_ids),
+    }
+    by_row = find_leaks(docs, benchmark, rule).groupBy("row")
+    leaks = materialize(by_row.agg(*(value.alias(name) for name, (value, _) in columns.items())), "leaks")
+    clean = {name: F.coalesce(name, default) for name, (_, default) in columns.items()}
+    return attach_evenly(docs, leaks).withColumns(clean)
 
-class _Passages(NamedTuple):
-    """The matches whose `family` is a passage, and the `members` (passage, family, item_id) that share each."""
 
-    found: DataFrame
-    members: DataFrame
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The rows that `flag_leaks` does not call contaminated.
 
+    One item is enough here. Each verbatim window therefore first meets just one of the families that have it, which
+    settles a passage that thousands of items share. Only the documents that are left meet them all.
+    """
+    with Scratch(docs.sparkSession, "leaks") as scratch:
+        items = _items(benchmark, rule)
+        index = _index(items, rule, scratch).where(F.col("width") >= rule.min_tokens)
+        windows = _promising_windows(docs, items, index, scratch)
+        firsts = index.where("verbatim").groupBy("key").agg(F.min_by(F.struct(*index.columns), "family").alias("first"))
+        copied = scratch.store(_weigh_evidence(windows, firsts.select("first.*"), rule).select("row").distinct())
+        others = _weigh_evidence(windows.join(copied, "row", "left_anti"), index, rule).select("row").distinct()
+        return without(docs, scratch.keep(copied.unionByName(others)))
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule, scratch: Scratch
-) -> tuple[DataFrame, _Passages | None]:
-    """The matches with families of items, and those with passages if the benchmark has any stock phrasing."""
-    windows = _item_windows(benchmark, rule)
-    index, stock = _index(windows, rule, scratch)
-    enough = F.col("whole") | (F.col("n_windows") >= F.least("item_windows", F.lit(rule.min_windows)))
-    if stock.isEmpty():
-        return _weigh_evidence(_probes(docs, index, scratch), index, rule).where(enough), None
 
-    passages, members = _index_passages(salted_join(windows, stock, ["key"], "left_semi"), rule, scratch)
-    probes = _probes(docs, index.unionByName(passages), scratch)
-    # An instruction may open many passages, so documents with too few windows for any of them skip that join.
-    keys = scratch.store(passages.select("key").distinct())
-    hits = scratch.store(salted_join(probes, keys, ["key"], "left_semi", spread_by=["row"]))
-    counted = hits.groupBy("row").agg(F.count_distinct("position").alias("n"))
-    hits = hits.join(counted.where(F.col("n") >= rule.passage_windows), "row", "left_semi")
-    copied = _weigh_evidence(hits, passages, rule).where(F.col("n_windows") >= rule.passage_windows)
-    return _weigh_evidence(probes, index, rule).where(enough), _Passages(scratch.store(copied), members)
+def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    text = F.make_valid_utf8(whole_text())
+    for phrase in rule.ignore:
+        text = F.replace(text, F.lit(phrase), F.lit("\n"))
+    return benchmark.select(F.col("item_id").cast("bigint"), text.alias("text"))
 
 
-def _probes(docs: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
-    """The windows of the documents that may be in `index`."""
-    widths = [found.width for found in index.select("width").distinct().collect()]
-    known = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(index, scratch))
+def _windows(
+    template: Template, reading: int, widths: Sequence[int], known: KeyFilter | None = None
+) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]]:
+    """The texts that windows come from, and the windows' columns. A window must have a literal token.
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.slices(batches):
-            for owners, windows in _windows(canonicalise(batch["text"]), widths, known.value):
-                yield pa.record_batch({"row": batch["row"].take(owners), **windows})
+    A template's window has one of its `slots` per token. A verbatim one has none, and comes only once per text.
+    """
+    literals_before = ragged.offsets_of(template.slots == 0)
+    for width in widths:
+        keys = hash_windows(template.symbols, width)
+        starts = np.flatnonzero(known.may_hold(keys)) if known else np.arange(len(keys))
+        owners = np.searchsorted(template.offsets, starts, "right") - 1
+        chosen = np.flatnonzero(starts + width <= template.offsets[owners + 1])
+        chosen = chosen[literals_before[starts[chosen] + width] > literals_before[starts[chosen]]]
+        if reading == _VERBATIM:
+            chosen = chosen[np.unique(keys[starts[chosen]] + mix(owners[chosen].view(np.uint64)), return_index=True)[1]]
+        starts, owners = starts[chosen], owners[chosen]
+        lengths = np.full(len(starts), width * (reading != _VERBATIM))
+        slots = template.slots[ragged.ranges(starts, lengths)].view(np.int64)
+        columns = {
+            "key": keys[starts].view(np.int64),
+            "reading": np.full(len(starts), reading, np.int32),
+            "position": (starts - template.offsets[owners]).astype(np.int32),
+            "width": np.full(len(starts), width, np.int32),
+            "slots": ragged.lists(slots, ragged.offsets_of(lengths)),
+        }
+        yield owners, columns
 
-    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width", "n_slots"))
-    known.destroy()
-    return probes
 
+def _families(template: Template) -> np.ndarray:
+    """A hash of each text's template, and of which of its slots hold one value."""
+    owners, lengths = ragged.owners_of(template.offsets), np.diff(template.offsets)
+    places = ragged.ranges(np.zeros_like(lengths), lengths).view(np.uint64)
+    _, firsts, same = np.unique(template.slots + mix(owners.view(np.uint64)), return_index=True, return_inverse=True)
+    described = mix(template.symbols + places * GOLDEN) + places[firsts[same]]
+    return ragged.sums(mix(described), template.offsets).view(np.int64)
 
-def _windows(
-    tokens: Tokens, widths: Sequence[int], known: KeyFilter | None = None
-) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]]:
-    """The texts that windows come from, and the windows' columns.
 
-    A literal window has no `slots`. A template window has one per token, 0 for a literal one, and exists only
-    where it has both placeholders and literal tokens.
-    """
-    is_slot = tokens.kinds != LITERAL
-    slots_before = ragged.offsets_of(is_slot)
-    for as_template, stream in enumerate((tokens.values, tokens.template())):
-        for width in widths:
-            keys = hash_windows(stream, width)
-            starts = np.flatnonzero(known.may_hold(keys)) if known else np.arange(len(keys))
-            owners = np.searchsorted(tokens.offsets, starts, "right") - 1
-            fits = starts + width <= tokens.offsets[owners + 1]
-            starts, owners = starts[fits], owners[fits]
-            n_slots = slots_before[starts + width] - slots_before[starts]
-            if as_template:
-                mixed = (n_slots > 0) & (n_slots < width)
-                starts, owners, n_slots = starts[mixed], owners[mixed], n_slots[mixed]
-            lengths = np.full(len(starts), width * as_template)
-            places = ragged.ranges(starts, lengths)
-            slots = (tokens.values[places] * is_slot[places]).view(np.int64)
-            columns = {
-                "key": keys[starts].view(np.int64),
-                "position": (starts - tokens.offsets[owners]).astype(np.int32),
-                "width": np.full(len(starts), width, np.int32),
-                "n_slots": n_slots.astype(np.int32),
-                "slots": ragged.lists(slots, ragged.offsets_of(lengths)),
-            }
-            yield owners, columns
-
-
-def _in_template() -> Column:
-    """Whether a window stays the same when the item's values change."""
-    return (F.size("slots") > 0) | (F.col("n_slots") == 0)
-
-
-def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every window of every item. Items with one template are a `family`."""
+def _index(items: DataFrame, rule: LeakRule, scratch: Scratch) -> DataFrame:
+    """The different windows of each family, with the `item_windows` of its shortest item and how many are `needed`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.slices(batches):
             tokens = canonicalise(batch["text"])
-            lengths = np.diff(tokens.offsets)
-            places = ragged.ranges(np.zeros_like(lengths), lengths).view(np.uint64)
-            families = ragged.sums(mix(tokens.template() + places * GOLDEN), tokens.offsets).view(np.int64)
-            widths = np.minimum(lengths, rule.width) * (lengths >= rule.min_tokens)
-            for owners, windows in _windows(tokens, np.unique(widths[widths > 0]).tolist()):
-                items = {"family": families[owners], "item_id": batch["item_id"].take(owners)}
-                yield pa.record_batch(items | windows).filter(widths[owners] == windows["width"])
-
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
-    return items.mapInArrow(cut, f"family bigint, item_id bigint, {_WINDOW}")
-
-
-def _index(windows: DataFrame, rule: LeakRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The windows that tell each family apart, and the keys of the stock windows."""
-    windows = scratch.store(_once_per_family(windows))
-    stock = scratch.store(windows.groupBy("key").count().where(F.col("count") > rule.max_sharing))
-    family, is_own = Window.partitionBy("family"), F.col("count").isNull()
-    telling = salted_join(windows, stock, ["key"], "left").withColumn("telling", is_own | ~F.max(is_own).over(family))
-    return scratch.store(_with_totals(telling.where("telling").select(*windows.columns))), stock
-
-
-def _index_passages(stock_windows: DataFrame, rule: LeakRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The windows of each passage as one family, however many items share it, and (passage, family, item_id)."""
-    rank = F.dense_rank().over(Window.partitionBy("family").orderBy("position"))
-    runs = scratch.store(stock_windows.withColumn("run", F.col("position") - rank))
-    item_id, key = F.min("item_id").alias("item_id"), F.max_by("key", F.struct(_in_template(), "key")).alias("key")
-    places = runs.groupBy("family", "run", "position").agg(item_id, key)
-    members = places.groupBy("family", "run").agg(
-        item_id,
-        F.min("position").alias("start"),
-        F.count("*").alias("length"),
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("position", "key")))["key"]).alias("passage"),
-    )
-    members = scratch.store(members.where(F.col("length") >= rule.passage_windows))
-    as_passage = {"family": F.col("passage"), "position": F.col("position") - F.col("start")}
-    windows = runs.join(members.drop("item_id"), ["family", "run"]).withColumns(as_passage)
-    return scratch.store(_with_totals(_once_per_family(windows))), members.select("passage", "family", "item_id")
+            template = tokens.template()
+            families = _families(template)
+            variable = ragged.sums(template.slots != 0, template.offsets) > 0
+            usable = [True, variable & (np.diff(template.offsets) >= rule.min_tokens)]
+            for reading, read in enumerate((tokens.verbatim(), template)):
+                widths = np.minimum(np.diff(read.offsets), rule.width) * usable[reading]
+                for owners, windows in _windows(read, reading, np.unique(widths[widths > 0]).tolist()):
+                    source = {name: batch[name].take(owners) for name in ("item", "item_id")}
+                    columns = {"family": families[owners], **source, **windows}
+                    yield pa.record_batch(columns).filter(widths[owners] == windows["width"])
+
+    schema = f"family bigint, item bigint, item_id bigint, {_WINDOW}"
+    windows = items.withColumn("item", F.xxhash64("text")).mapInArrow(cut, schema)
+    windows = scratch.store(windows.withColumn("verbatim", F.col("reading") == _VERBATIM))
+    per_item = windows.groupBy(*_TARGET, "item").agg(F.count_distinct("key").alias("n"))
+    totals = per_item.groupBy(*_TARGET).agg(F.min("n").alias("item_windows"))
+    first = F.min(F.struct("item_id", "position", "width", "slots")).alias("first")
+    distinct = windows.groupBy(*_TARGET, "key").agg(first).select(*_TARGET, "key", "first.*")
+    index = salted_join(distinct, totals, _TARGET, keys_from=windows, spread_by=["key"])
+    return scratch.store(index.withColumn("needed", F.least("item_windows", F.lit(rule.min_windows))))
+
+
+def _promising_windows(docs: DataFrame, items: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+    """The indexed windows of the documents that have enough of them for some item.
+
+    A stock phrase that is too short to be a leak therefore never meets the many items that have it.
+    """
 
+    def literals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ragged.slices(batches):
+            tokens = canonicalise(batch["text"])
+            yield pa.record_batch({"key": np.unique(tokens.values[tokens.kinds == LITERAL]).view(np.int64)})
 
-def _once_per_family(windows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("item_id", "position", "width", "n_slots", "slots")).alias("first")
-    return windows.groupBy("family", "key").agg(first).select("family", "key", "first.*")
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed, literal = filters.value
+        for batch in ragged.slices(batches):
+            tokens = canonicalise(batch["text"])
+            readings = tokens.verbatim(), tokens.template(), tokens.template(~literal.may_hold(tokens.values))
+            for reading, read in enumerate(readings):
+                for owners, windows in _windows(read, reading, widths, indexed):
+                    yield pa.record_batch({"row": batch["row"].take(owners), **windows})
 
+    widths = [found.width for found in index.select("width").distinct().collect()]
+    vocabulary = scratch.store(items.mapInArrow(literals, "key bigint"))
+    filters = docs.sparkSession.sparkContext.broadcast([KeyFilter.of(keys, scratch) for keys in (index, vocabulary)])
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width").distinct())
+    filters.destroy()
 
-def _with_totals(windows: DataFrame) -> DataFrame:
-    """Add at how many positions the family has windows, and how many windows its template has."""
-    family = Window.partitionBy("family")
-    rank = F.dense_rank().over(family.orderBy("position"))
-    totals = {"item_windows": F.max("rank").over(family), "template_windows": F.count_if("in_template").over(family)}
-    return windows.withColumns({"rank": rank, "in_template": _in_template()}).withColumns(totals).drop("rank")
+    fewest = F.min("needed").alias("needed")
+    hits = salted_join(probes, index.groupBy("key", "verbatim").agg(fewest), ["key"], spread_by=["row"])
+    counted = hits.groupBy("row", "verbatim").agg(F.count_distinct("key").alias("n"), fewest)
+    return scratch.store(probes.join(counted.where("n >= needed"), "row", "left_semi"))
 
 
-def _weigh_evidence(probes: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
-    """Check the slots of each alignment of an item with a document, and count the windows that stand."""
+def _weigh_evidence(windows: DataFrame, index: DataFrame, rule: LeakRule) -> DataFrame:
+    """Check the slots of each alignment of a family with a document, and count the windows that stand."""
     items = index.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
-    matches = salted_join(probes, items, ["key"], spread_by=["row"])
-    position, is_literal = F.col("item_position"), F.size("slots") == 0
+    matches = salted_join(windows, items, ["key"], spread_by=["row"])
+    verbatim, position = F.col("verbatim"), F.col("item_position")
 
     def binding(was: Column, at: Column) -> Column:
         return struct_of({"slot": position + at, "was": was, "pair": F.xxhash64(was, F.col("slots")[at])})
 
     bindings = F.filter(F.transform("item_slots", binding), lambda bound: bound["was"] != 0)
-    n_template = F.size(F.collect_set(F.when(F.col("in_template"), F.col("key"))))
-    aligned = matches.groupBy("row", "family", "item_windows", F.col("position") - position).agg(
-        F.max("item_id").alias("item_id"),
-        F.collect_set(F.when(is_literal, position)).alias("literal"),
-        F.collect_set(position).alias("matched"),
+    target = ["row", *_TARGET, "item_windows", "needed"]
+    carried = [F.max(name).alias(name) for name in ("item_id", "width")]
+    aligned = matches.groupBy(*target, "reading", F.when(~verbatim, F.col("position") - position)).agg(
+        *carried,
+        F.collect_set("key").alias("keys"),
         F.flatten(F.collect_set(bindings)).alias("bindings"),
-        F.max(is_literal | (2 * F.col("n_slots") <= F.col("width"))).alias("anchored"),
-        ((n_template > 0) & (n_template == F.max("template_windows"))).alias("whole"),
+        F.max(2 * F.size(bindings) <= F.col("width")).alias("anchored"),
+        F.max(F.col("slots") != F.col("item_slots")).alias("changed"),
     )
     n_slots, n_values, n_pairs = (F.size(F.array_distinct(f"bindings.{name}")) for name in ("slot", "was", "pair"))
     consistent = n_slots - n_pairs >= rule.min_consistency * (n_slots - n_values)
-    stands = consistent & (F.col("anchored") | F.col("whole"))
-
-    def n_distinct(positions: Column) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(positions))))
+    standing = aligned.where(consistent & (F.col("anchored") | (F.size("keys") == F.col("item_windows"))))
 
-    return aligned.groupBy("row", "family", "item_windows").agg(
+    n_windows = F.size(F.array_distinct(F.flatten(F.collect_set("keys")))).alias("n_windows")
+    counted = standing.groupBy(*target).agg(*carried, n_windows, F.max("changed").alias("changed"))
+    enough, coverage = F.col("n_windows") >= F.col("needed"), F.expr("least(n_windows / item_windows, 1D)")
+    found = counted.groupBy("row", "family").agg(
         F.max("item_id").alias("item_id"),
-        n_distinct(F.col("literal")).alias("n_literal"),
-        n_distinct(F.when(stands, F.col("matched")).otherwise(F.col("literal"))).alias("n_windows"),
-        F.max(consistent & F.col("whole")).alias("whole"),
+        F.max(F.when(enough, F.col("n_windows"))).alias("n_windows"),
+        F.max(coverage).alias("coverage"),
+        (F.max(enough & F.col("changed")) & ~F.max(verbatim & (coverage == 1))).alias("reparameterised"),
+        (F.max("width") < rule.min_tokens).alias("short"),
     )
+    return found.where(F.col("n_windows").isNotNull()).drop("family")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.workspace import Scratch
 
-# At most 2^21 words of 64 bits, or 16 MB. A fuller filter lets more keys through and changes no result.
+# At most 2^21 words of 64 bits, or 16 MB. With a million keys, about one absent key in 5,000 passes.
 _MIN_INDEX_BITS, _MAX_INDEX_BITS = 16, 21
 _PROBE_SHIFTS = (0, 6, 12)
 
@@ -37,12 +37,12 @@ class KeyFilter(NamedTuple):
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False only for unsigned keys that the table does not have."""
-        words, found = self.words[slots_of(keys, len(self.words))], np.uint64(1)
+        words, found = self.words[_slots_of(keys, len(self.words))], np.uint64(1)
         for shift in _PROBE_SHIFTS:
             found = found & words >> (keys >> shift & 63)
         return found.astype(bool)
 
 
-def slots_of(keys: np.ndarray, n_slots: int) -> np.ndarray:
+def _slots_of(keys: np.ndarray, n_slots: int) -> np.ndarray:
     """The high bits of unsigned hashes, as indexes into a table whose size is a power of two."""
     return (keys >> (65 - n_slots.bit_length())).view(np.int64)

@@ -6,6 +6,7 @@ import pytest
 from shelfwise.llm.canonical import LITERAL, NAME, NUMBER, UNIT, canonicalise
 from shelfwise.llm.decontamination import LeakRule, drop_leaks, flag_leaks
 from shelfwise.session import small_table
+from tests.llm import brute_force
 from tests.llm.corpora import Writer, assert_extra_columns_untouched, documents, odd_rows
 from tests.support import assert_rows
 
@@ -77,16 +78,54 @@ def test_rewrites_of_items_dense_in_values_are_caught(spark):
     assert_rows(flagged.select("doc_id", "item_ids", "reparameterised"), expected)
 
 
-def test_stock_phrasing_alone_is_no_leak(spark):
+def test_long_names_pronouns_and_lost_capitals_hide_no_rewrite(spark):
+    question = "{} bought {} apples at the market in {} and gave half of {} apples away, so how many does {} have now?"
+    rewrites = [("Mary Ann", "twenty five", "New York", "her", "she"), ("John", 9, "May", "his", "he")]
+    texts = [case(question.format(*values)) for values in rewrites for case in (str, str.lower, str.upper)]
+    items = benchmark(spark, [(1, question.format("Maria", 12, "June", "her", "she"))])
+    flagged = flag_leaks(documents(spark, enumerate(f"Some preamble. {text} The end." for text in texts)), items)
+    assert_rows(flagged.select("item_ids", "reparameterised"), [([1], True)] * len(texts))
+
+
+def test_short_items_and_other_planes_are_found(spark):
+    gothic = " ".join(chr(0x10330 + at) * 3 for at in range(9))
+    items = benchmark(spark, [(1, "Name the largest planet"), (2, gothic)])
+    docs = documents(spark, enumerate(["name the largest planet!", "Name the largest", gothic, gothic[::-1]]))
+    expected = [(0, False, [], [1]), (1, False, [], []), (2, True, [2], []), (3, False, [], [])]
+    assert_rows(flag_leaks(docs, items).select("doc_id", "contaminated", "item_ids", "short_item_ids"), expected)
+    assert_rows(drop_leaks(docs, items, LeakRule(min_tokens=4)).select("doc_id"), [(1,), (3,)])
+
+
+def test_leaks_equal_those_of_trying_every_alignment(spark):
+    writer, names = Writer(seed=6, n_words=60), ["Ada", "Bo", "Cy", "Dee"]
+    chance = writer.random
+
+    def value(like: str) -> str:
+        return chance.choice(names) if like.istitle() else str(chance.randint(1, 4)) if like.isdigit() else like
+
+    def rewritten(item: str) -> str:
+        alike, start = {token: value(token) for token in item.split()}, chance.choice([0, 0, 3, 9])
+        tokens = [value(token) if chance.random() < 0.3 else alike[token] for token in item.split()[start:]]
+        return " ".join(token if chance.random() < 0.97 else writer.vocabulary[0] for token in tokens)
+
+    items = [" ".join(f"{writer.text(2)} {value(chance.choice('A1a'))}" for _ in range(n)) for n in range(2, 14)]
+    texts = [f"{rewritten(chance.choice(items))} {rewritten(chance.choice(items))}" for _ in range(150)]
+    expected = [[at for at, item in enumerate(items) if brute_force.holds_item(text, item)] for text in texts]
+    assert {len(ids) for ids in expected} == {0, 1, 2}
+    flagged = flag_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert_rows(flagged.select("doc_id", "item_ids"), list(enumerate(expected)))
+
+
+def test_an_instruction_alone_is_no_leak_once_it_is_named(spark):
     writer = Writer(seed=3)
     items = [(None if at == 0 else at, f"{PROSE} {writer.vocabulary[-at - 1]} {writer.text(12)}") for at in range(6)]
     docs = documents(spark, [(1, PROSE), (2, items[0][1]), (3, items[4][1])])
-    assert_rows(drop_leaks(docs, benchmark(spark, items), LeakRule(max_sharing=5)).select("doc_id"), [(1,)])
+    assert_rows(drop_leaks(docs, benchmark(spark, items), LeakRule(ignore=(PROSE,))).select("doc_id"), [(1,)])
 
 
 @pytest.mark.parametrize("n_questions", [50, 51])
 def test_a_passage_is_a_leak_however_many_questions_share_it(spark, n_questions):
-    writer = Writer(seed=4)
+    writer, rule = Writer(seed=4), LeakRule(ignore=(PROSE,))
     opening, ending = writer.text(40), writer.text(40)
     passage, asked = f"{opening} {ITEM} {ending}", list(range(100, 100 + n_questions))
     questions = {at: f"{writer.vocabulary[-at - 1]} {writer.text(12)}" for at in [*range(60), *asked]}
@@ -95,14 +134,15 @@ def test_a_passage_is_a_leak_however_many_questions_share_it(spark, n_questions)
         (passage, asked, False),
         (f"{PROSE} {passage} {questions[107]}", asked, False),
         (passage.replace("Ada", "Cy"), asked, True),
-        (" ".join(ending.split()[:32]), asked, False),
+        (" ".join(ending.split()[:13]), asked, False),
         (f"{PROSE} {questions[7]}", [7], False),
         (f"{PROSE} {PROSE} {PROSE}", [], False),
+        (" ".join(ending.split()[:12]), [], False),
     ]
     docs = documents(spark, [(at, text) for at, (text, *_) in enumerate(cases)])
     expected = [(at, ids, changed) for at, (_, ids, changed) in enumerate(cases)]
-    assert_rows(flag_leaks(docs, items).select("doc_id", "item_ids", "reparameterised"), expected)
-    assert_rows(drop_leaks(docs, items).select("doc_id"), [(5,)])
+    assert_rows(flag_leaks(docs, items, rule).select("doc_id", "item_ids", "reparameterised"), expected)
+    assert_rows(drop_leaks(docs, items, rule).select("doc_id"), [(5,), (6,)])
 
 
 def test_an_empty_benchmark_leaves_everything(spark):
