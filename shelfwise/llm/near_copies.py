@@ -4,7 +4,7 @@ Two sets that are similar enough share a token among their first few, however al
 come from those prefixes under one order, rarest first, and must also meet under further, independent orders
 before their sets are compared (Rong et al., 2013, "Efficient and scalable processing of string similarity join").
 
-Equal sets are one vertex. `find_links` returns every link between different sets. `group_near_copies` needs only
+Equal sets are one vertex. `find_links` returns every link between different sets. `near_copy_groups` needs only
 the components, and never expands a group into its pairs. Each prefix token first proposes only the pairs with its
 most typical set, which joins almost all of a group. The remaining pairs are proposed only where they would connect
 different groups, so no link that matters is lost.
@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,9 @@ from shelfwise.llm import ragged
 from shelfwise.llm.components import merge_linked
 from shelfwise.llm.exchange import Counts, Keys, thin_repeats, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, hash_windows, mix, split_words
-from shelfwise.llm.rows import ROW, keyed_texts, put_back, row_key, set_aside
+from shelfwise.llm.rows import ROW, attach_evenly, keyed_texts, put_back, row_key, set_aside, without
 from shelfwise.operators.skew import HotKeys, salted_join
-from shelfwise.workspace import Scratch
+from shelfwise.workspace import Scratch, materialize
 
 _SETS = f"{ROW}, size int, print_high bigint, print_low bigint, shared binary"
 _PRINT = ["print_high", "print_low"]
@@ -50,10 +50,10 @@ class Links(NamedTuple):
 
 
 def find_links(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_orders: int = 3) -> Links:
-    """Every link between different sets, with its Jaccard similarity. Sets and odd rows are as in `group_near_copies`.
+    """Every link between different sets, with its Jaccard similarity. Sets and odd rows are as in `near_copy_groups`.
 
     Exact copies add no pairs, but n texts that all resemble each other have n * (n - 1) / 2 links. To remove copies,
-    use `group_near_copies`, whose work stays linear in such a group.
+    use `near_copy_groups`, whose work stays linear in such a group.
     """
     ratio = _checked_ratio(threshold, shingle_words, n_orders)
     with Scratch(docs.sparkSession, "similar-pairs") as scratch:
@@ -70,7 +70,7 @@ def find_links(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5,
         )
 
 
-def group_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_orders: int = 3) -> DataFrame:
+def near_copy_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, n_orders: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id, is_first, row) for every row of `docs`.
 
     A text's set holds its distinct runs of `shingle_words` words, with A to Z in lower case and each run as a
@@ -95,15 +95,25 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: i
         )
 
 
+def group_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """Add the `n_shingles`, `component_id` and `is_first` of `near_copy_groups` to the rows themselves."""
+    groups = near_copy_groups(docs, **options)
+    return attach_evenly(docs, groups.drop("doc_id").distinct(), rows_from=groups)
+
+
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each group of `group_near_copies`: the one with the lowest id, once."""
-    groups, rows = group_near_copies(docs, **options), set_aside(docs, row_key().alias("row"))
-    if not groups.groupBy("row").count().where("count > 1").isEmpty():
-        # Rows with one id and text may still differ in other columns, which then decide.
-        content = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns))
-        rows = rows.withColumn("turn", F.row_number().over(Window.partitionBy("row").orderBy(content)))
-        rows = rows.where("turn = 1")
-    return put_back(docs, rows.join(groups.where("NOT is_first").select("row"), "row", "left_anti"))
+    """Keep one row of each of the `near_copy_groups`: the one with the lowest id, once."""
+    counted = near_copy_groups(docs, **options).groupBy("row", "is_first").count()
+    doubled = materialize(counted.where("count > 1 OR NOT is_first"), "doubled-rows")
+    repeated = doubled.where("is_first").select("row")
+    if repeated.isEmpty():
+        return without(docs, doubled)
+    rows = set_aside(docs, row_key().alias("row"), F.spark_partition_id().alias("origin"))
+    own = rows.drop("row", "origin").columns
+    # Rows with one id and text may still differ in other columns, which then decide.
+    first = F.min_by(F.struct(*own), F.xxhash64(*(F.col(name).cast("string") for name in own))).alias("first")
+    once = salted_join(rows, repeated, ["row"], "left_semi", spread_by=["origin"]).groupBy("row").agg(first)
+    return without(docs, doubled).union(put_back(docs, once.select("first.*")))
 
 
 def _checked_ratio(threshold: float, shingle_words: int, n_orders: int) -> Fraction:

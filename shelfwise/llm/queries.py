@@ -15,7 +15,7 @@ from shelfwise.llm.line_templates import drop_template_lines
 from shelfwise.llm.main_text import bundled_labelled_pages, extract_main_text, train_block_tree
 from shelfwise.llm.minhash import group_by_minhash
 from shelfwise.llm.mixing import count_copies, cycling_weights, plan_mix
-from shelfwise.llm.near_copies import group_near_copies
+from shelfwise.llm.near_copies import near_copy_groups
 from shelfwise.llm.perplexity import classify_quality, trusted_documents
 from shelfwise.llm.personal_data import RECOGNIZERS, find_personal_data
 from shelfwise.llm.quality_rules import apply_quality_rules
@@ -55,12 +55,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*firm)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         F.array_join(F.col("spans.score").cast("array<string>"), ",").alias("scores"),
+        (F.size("spans") > 0).alias("has_personal_data"),
     )
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard similarity of 0.75 on five-word shingles."""
-    groups = group_near_copies(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_copy_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
@@ -128,8 +129,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, word for word or with other numbers, names and units."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    items = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items")
-    return flag_leaks(docs, benchmark).select("doc_id", "contaminated", "reparameterised", items)
+    listed = {"items": "item_ids", "short_items": "short_item_ids"}
+    items = (F.array_join(F.col(ids).cast("array<string>"), ",").alias(name) for name, ids in listed.items())
+    return flag_leaks(docs, benchmark).select("doc_id", "contaminated", "reparameterised", *items)
 
 
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
