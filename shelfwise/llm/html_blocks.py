@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,50 +17,74 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 _WITHIN_BLOCK = _INLINE | _UNSEEN
+_HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 # Elements that lay out a page, and the share of its prose that makes one of them central.
 _BOXES, _CENTRAL_SHARE = frozenset("article div main td".split()), 0.55
 
-# Elements, roles, and words of class names and ids by which pages mark what surrounds their article.
+# How strongly the markup suggests that an element is furniture, which surrounds an article.
+NO_HINT, WEAK_HINT, STRONG_HINT = range(3)
+# Elements, roles, and words of class names and ids by which pages mark their furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header legal login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
+    "consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header legal login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe tags "
+    "toolbar topbar widget".split()
+)
+# Words that add nothing to a name. Any other word, as in "legal-history", leaves the name only a weak hint.
+_FILLER_WORDS = frozenset(
+    "area bar block bottom box buttons container form item left links list posts right section site slot thread top "
+    "unit user wrap wrapper".split()
 )
 # How surely an element, or such a word, marks the article.
 _CONTENT_TAGS = {"main": 2, "article": 3}
 _CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # Class names such as "has-sidebar" describe the layout, and not the element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class TextBlock(NamedTuple):
     """Text between two block-level tags.
 
-    `marking` runs from 0 to 3 with how surely the markup puts it in the article. Where one box holds most of a
-    page's prose, `central` is 1 for that stretch of blocks and -1 for the others.
+    `hint` says how strongly the markup makes it furniture, and `marking`, from 0 to 3, how surely it puts it in the
+    article. `heading` is 2 for a headline and 1 for a lower one. Where one box holds most of a page's prose,
+    `central` is 1 for that stretch of blocks and -1 for the others, as it always is under a strong hint.
     """
 
     text: str
     words: int
     link_density: float
-    furniture: int
     marking: int
-    headline: int
+    heading: int
+    hint: int = NO_HINT
     central: int = 0
 
 
+@dataclass(eq=False)
+class _Zone:
+    """The whole page, or an element with a hint, less the zones inside it."""
+
+    outer: _Zone | None = None
+    hint: int = NO_HINT
+    doubt: float = 0
+    prose: float = 0
+    titled: bool = False
+    marked: bool = False
+
+
 class _Scope(NamedTuple):
-    """What holds inside an open element. `furniture` is the tag that made it so, if any did."""
+    """What holds inside an open element. An `inset` is furniture within a block."""
 
+    zone: _Zone
     tag: str = ""
     unseen: bool = False
     link: bool = False
-    furniture: str = ""
+    inset: bool = False
     marking: int = 0
-    headline: bool = False
+    heading: int = 0
     block_tag: str = ""
     box: object = None
 
@@ -72,59 +96,70 @@ def flatten(html: str) -> list[TextBlock]:
     parser.feed(f"{html}<!--'\"-->")
     parser.close()
     parser.end_block()
-    return _with_central(parser.blocks, parser.boxes)
+    hints = _hints(parser.zones)
+    blocks = [block._replace(hint=hints[scope.zone]) for block, scope in zip(parser.blocks, parser.scopes, strict=True)]
+    return _with_central(blocks, [scope.box for scope in parser.scopes])
+
+
+def _hints(zones: list[_Zone]) -> dict[_Zone, int]:
+    """The strongest hint on or around each zone, but none from elements that turn out to wrap the article.
+
+    A zone is taken for the article's if its headline, its marking and its having the most prose outweigh its doubt.
+    """
+    most = max(zone.prose for zone in zones)
+
+    def evidence(zone: _Zone) -> float:
+        return (zone.titled + zone.marked + (zone.prose == most)) * (zone.prose > 0) - zone.doubt
+
+    hints, wrapper = {}, max(zones, key=evidence)
+    while wrapper:
+        hints[wrapper], wrapper = NO_HINT, wrapper.outer
+    for zone in zones[1:]:
+        hints.setdefault(zone, max(zone.hint, hints[zone.outer]))
+    return hints
 
 
 def _with_central(blocks: list[TextBlock], boxes: list[object]) -> list[TextBlock]:
     prose = Counter()
     for block, box in zip(blocks, boxes, strict=True):
-        prose[box] += block.words * (1 - block.link_density) * (1 - block.furniture)
+        prose[box] += block.words * (1 - block.link_density) * (block.hint < STRONG_HINT)
     least = _CENTRAL_SHARE * prose.total()
     places = [at for at, box in enumerate(boxes) if prose[box] > least]
-    if len(places) < 2:
-        return blocks
-    return [block._replace(central=1 if places[0] <= at <= places[-1] else -1) for at, block in enumerate(blocks)]
-
-
-@lru_cache(maxsize=4096)
-def _name_words(names: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_NAME.sub("", names)))
-
-
-def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
-    words, hidden = frozenset(), False
-    if attributes and tag not in ("html", "body"):
-        words = _name_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")))
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    marking = _CONTENT_TAGS.get(tag, int(bool(words & _CONTENT_WORDS)))
-    # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-    furniture = "" if tag == "main" or (marking and outer.furniture == "form") else outer.furniture
-    if tag != "main" and (tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
-        furniture = furniture or tag
-    return _Scope(
-        tag,
-        outer.unseen or hidden or tag in _UNSEEN,
-        outer.link or (tag == "a" and "href" in attributes),
-        furniture,
-        max(marking, outer.marking),
-        outer.headline or tag == "h1",
-        outer.block_tag if tag in _INLINE else tag,
-        object() if tag in _BOXES else outer.box,
-    )
+
+    def centrality(at: int) -> int:
+        if blocks[at].hint == STRONG_HINT:
+            return -1
+        return 0 if len(places) < 2 else 1 if places[0] <= at <= places[-1] else -1
+
+    return [block._replace(central=centrality(at)) for at, block in enumerate(blocks)]
+
+
+def _read_names(attributes: dict[str, str | None]) -> tuple[int, int]:
+    """The hint and the marking that an element's names give it."""
+    names = _LAYOUT_NAME.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")))
+    hint, marking = NO_HINT, 0
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if words & _FURNITURE_WORDS:
+            hint = max(hint, WEAK_HINT if words - _FURNITURE_WORDS - _FILLER_WORDS else STRONG_HINT)
+        elif words & _CONTENT_WORDS:
+            marking = 1
+    return hint, marking
 
 
 class _Flattener(HTMLParser):
-    """Collects blocks, and tolerates missing and stray end tags as browsers do."""
+    """Collects blocks with their scopes, and tolerates missing and stray end tags as browsers do."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[TextBlock] = []
-        self.boxes: list[object] = []
-        self._scopes, self._open = [_Scope()], Counter()
+        self.scopes: list[_Scope] = []
+        self.zones = [_Zone()]
+        self._stack, self._open = [_Scope(self.zones[0])], Counter()
         self._runs: list[tuple[str, _Scope]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        around = self._scopes[-1].block_tag
+        around = self._stack[-1].block_tag
         if tag == "a" or (tag == around and tag in _SELF_ENDING):
             self._close(tag)
         elif around == "p" and tag != "br" and tag not in _WITHIN_BLOCK:
@@ -132,7 +167,7 @@ class _Flattener(HTMLParser):
         if self._breaks_block(tag):
             self.end_block()
         if tag not in _VOID:
-            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs)))
+            self._stack.append(self._enter(self._stack[-1], tag, dict(attrs)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,28 +176,58 @@ class _Flattener(HTMLParser):
             self.end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._scopes[-1].unseen:
-            self._runs.append((data, self._scopes[-1]))
+        if not self._stack[-1].unseen:
+            self._runs.append((data, self._stack[-1]))
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         return self.parse_bogus_comment(start)
 
     def end_block(self) -> None:
-        """Finish the current block, which takes its markings from its longest run of text."""
+        """Finish the current block, less its insets. It takes its markings from its longest run of text."""
         runs, self._runs = self._runs, []
-        if words := runs and "".join(text for text, _ in runs).split():
-            linked = sum(len(text.split()) for text, scope in runs if scope.link)
-            scope = max(runs, key=lambda run: len(run[0].strip()))[1]
-            flags = int(bool(scope.furniture)), scope.marking, int(scope.headline)
-            self.blocks.append(TextBlock(" ".join(words), len(words), min(linked / len(words), 1.0), *flags))
-            self.boxes.append(scope.box)
+        if not (filled := [run for run in runs if run[0].strip()]):
+            return
+        if not all(scope.inset for _, scope in filled):
+            runs = [run for run in runs if not run[1].inset]
+        words = "".join(text for text, _ in runs).split()
+        linked = min(sum(len(text.split()) for text, scope in runs if scope.link), len(words))
+        scope = max(runs, key=lambda run: len(run[0].strip()))[1]
+        self.blocks.append(TextBlock(" ".join(words), len(words), linked / len(words), scope.marking, scope.heading))
+        self.scopes.append(scope)
+        scope.zone.prose += len(words) - linked
+        scope.zone.titled |= scope.heading == _HEADINGS["h1"]
+        scope.zone.marked |= scope.marking > 0
+
+    def _enter(self, outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
+        hint, marking, hidden = NO_HINT, 0, False
+        if attributes and tag not in ("html", "body"):
+            hint, marking = _read_names(attributes)
+            hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        if tag in _FURNITURE_TAGS:
+            hint = max(hint, WEAK_HINT if tag == "header" and outer.marking else STRONG_HINT)
+        zone = outer.zone
+        if hint and tag != "main":
+            # Sites often wrap a whole page in a form, or in an element with a name like "content-sidebar-wrap".
+            doubt = 0.5 if hint == WEAK_HINT else 1.5 if tag == "form" else 2.5
+            self.zones.append(zone := _Zone(zone, hint, max(doubt, zone.doubt)))
+        return _Scope(
+            zone,
+            tag,
+            outer.unseen or hidden or tag in _UNSEEN,
+            outer.link or (tag == "a" and "href" in attributes),
+            tag in _INLINE and (outer.inset or hint == STRONG_HINT),
+            max(_CONTENT_TAGS.get(tag, marking), outer.marking),
+            _HEADINGS.get(tag, outer.heading),
+            outer.block_tag if tag in _INLINE else tag,
+            object() if tag in _BOXES else outer.box,
+        )
 
     def _breaks_block(self, tag: str) -> bool:
-        return tag not in _WITHIN_BLOCK and not self._scopes[-1].unseen
+        return tag not in _WITHIN_BLOCK and not self._stack[-1].unseen
 
     def _close(self, tag: str) -> None:
         while self._open[tag]:
-            closed = self._scopes.pop().tag
+            closed = self._stack.pop().tag
             self._open[closed] -= 1
             if closed == tag:
                 break

@@ -3,6 +3,9 @@
 Pages are flattened to blocks. Each block is described by its own and its neighbours' word counts and link
 densities, and by where it lies in the markup. A decision tree, trained on a few labelled pages and compiled
 to one expression, picks the blocks inside each row, so nothing is shuffled.
+
+Markup is often missing or misleading. The tree therefore also sees every labelled page with all its names and
+sectioning elements taken away, where only the counts can decide, and with names that point the wrong way.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql.types import DataType
 
 from shelfwise.functions.arrays import bind
 from shelfwise.llm import ragged
-from shelfwise.llm.html_blocks import flatten
+from shelfwise.llm.html_blocks import STRONG_HINT, flatten
 from shelfwise.llm.rows import struct_of, whole_text
 from shelfwise.session import small_table
 
@@ -32,17 +35,17 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "furniture",
+    "hint",
     "inside",
     "outside",
-    "headline",
+    "heading",
     "central",
 )
 # In labelled pages, every block of the article starts with this sign.
 ARTICLE_MARK = "¶"
 # A page's marking of its article is believed if it holds this share of the words outside the furniture.
 _MIN_MARKED_SHARE = 0.1
-_BLOCK = "struct<text string, words int, link_density double, furniture int, marking int, headline int, central int>"
+_BLOCK = "struct<text string, words int, link_density double, marking int, heading int, hint int, central int>"
 
 
 class Split(NamedTuple):
@@ -60,15 +63,28 @@ def bundled_labelled_pages(spark: SparkSession) -> DataFrame:
     return small_table(spark, [(page,) for page in re.split("<!-- page: .*-->", source)[1:]], "html string")
 
 
-def train_block_tree(labelled_pages: DataFrame, max_depth: int = 7) -> Split | bool:
-    """Fit the tree to the blocks of labelled pages. Without any block, it keeps everything."""
-    blocks = labelled_pages.select(F.inline(_described(_blocks_of("html"))))
-    examples = blocks.withColumn("label", F.col("text").startswith(ARTICLE_MARK).cast("double"))
+def train_block_tree(labelled_pages: DataFrame, max_depth: int = 8, leaf_cost: float = 0.003) -> Split | bool:
+    """Fit the tree to the blocks of labelled pages. Without any block, it keeps everything.
+
+    Each further leaf must set right the share `leaf_cost` of all blocks, or it is pruned. A page whose article lies
+    outside its main stretch of prose, such as a short note above long comments, is used only where markup tells so.
+    """
+    variants = labelled_pages.select(F.explode(F.array(*_variants(F.col("html")))).alias("html"))
+
+    def in_article(block: Column) -> Column:
+        return block["text"].startswith(ARTICLE_MARK)
+
+    def instructive(blocks: Column) -> Column:
+        return F.when(~F.exists(blocks, lambda block: in_article(block) & (block["central"] < 0)), blocks)
+
+    blocks = variants.select(F.explode(bind(_described(_blocks_of("html")), instructive)).alias("block"))
+    examples = blocks.select("block.*", in_article(F.col("block")).cast("double").alias("label"))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples).persist()
     try:
-        if examples.isEmpty():
+        if not (n_examples := examples.count()):
             return True
-        return _read_node(DecisionTreeClassifier(maxDepth=max_depth, seed=0).fit(examples)._java_obj.rootNode())
+        model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, seed=0).fit(examples)
+        return _pruned(model._java_obj.rootNode(), leaf_cost * n_examples)[0]
     finally:
         examples.unpersist()
 
@@ -76,12 +92,20 @@ def train_block_tree(labelled_pages: DataFrame, max_depth: int = 7) -> Split | b
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Add `text`: the article blocks of each whole `html` in page order, one per line.
 
-    A null or empty page, and one without an article, give an empty text.
+    A null or empty page, and one without an article, give an empty text. Repeated rows each get theirs, and a column
+    `text` that `pages` already has is replaced. A page takes some tens of times its size in memory while it is parsed.
     """
     chosen = F.filter(_described(_blocks_of("html")), lambda block: _decide(tree, block))
     return pages.withColumn("text", F.array_join(chosen["text"], "\n"))
 
 
+def _variants(html: Column) -> list[Column]:
+    """A page as it is, without telling markup, and inside an element whose name makes it look like furniture."""
+    unnamed = F.regexp_replace(html, r"""\s(?:class|id|role|itemprop)=(?:"[^"]*"|'[^']*')""", "")
+    stripped = F.regexp_replace(unnamed, r"<(/?)(?:article|aside|footer|form|header|main|nav|section)\b", "<$1div")
+    return [html, stripped, F.concat(F.lit('<div class="layout sidebar-closed">'), html)]
+
+
 def _blocks_of(column: str) -> Column:
     listed = DataType.fromDDL(f"array<{_BLOCK}>")
     kind = to_arrow_type(listed)
@@ -99,7 +123,7 @@ def _described(page: Column) -> Column:
 
     def surest_marking(blocks: Column) -> Column:
         def words(marking: int) -> Column:
-            within = F.filter(blocks, lambda block: (block["furniture"] == 0) & (block["marking"] >= marking))
+            within = F.filter(blocks, lambda block: (block["hint"] < STRONG_HINT) & (block["marking"] >= marking))
             return F.aggregate(within["words"], F.lit(0), lambda total, n: total + n)
 
         believed = (F.when(words(marking) > _MIN_MARKED_SHARE * words(0), marking) for marking in (3, 2, 1))
@@ -112,7 +136,7 @@ def _described(page: Column) -> Column:
 
 
 def _features(block: Column, blocks: Column, at: Column, surest: Column) -> dict[str, Column]:
-    own = {name: block[name] for name in ("text", "words", "link_density", "furniture", "headline")}
+    own = {name: block[name] for name in ("text", "words", "link_density", "hint", "heading")}
     own["central"] = F.when(surest == 0, block["central"]).otherwise(0)
     neighbours = {
         f"{side}_{name}": F.coalesce(F.get(blocks, at + step)[name], F.lit(0))
@@ -123,12 +147,15 @@ def _features(block: Column, blocks: Column, at: Column, surest: Column) -> dict
     return own | neighbours | {name: flag.cast("int") for name, flag in place.items()}
 
 
-def _read_node(node) -> Split | bool:
+def _pruned(node, leaf_cost: float) -> tuple[Split | bool, float]:
+    """The subtree of an MLlib node with the least errors plus cost of leaves (Breiman et al., 1984), and that sum."""
+    counts = list(node.impurityStats().stats())
+    leaf = node.prediction() == 1.0, sum(counts) - max(counts) + leaf_cost
     if node.numDescendants() == 0:
-        return node.prediction() == 1.0
-    test = node.split()
-    children = _read_node(node.leftChild()), _read_node(node.rightChild())
-    return Split(FEATURES[test.featureIndex()], test.threshold(), *children)
+        return leaf
+    children, costs = zip(*(_pruned(child, leaf_cost) for child in (node.leftChild(), node.rightChild())))
+    split = Split(FEATURES[node.split().featureIndex()], node.split().threshold(), *children)
+    return leaf if leaf[1] <= sum(costs) else (split, sum(costs))
 
 
 def _decide(node: Split | bool, block: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.html_blocks import flatten
 from shelfwise.llm.main_text import Split, bundled_labelled_pages, extract_main_text, train_block_tree
 from shelfwise.session import small_table
+from tests.llm import brute_force
 from tests.llm.corpora import Writer
-from tests.support import physical_plan
+from tests.support import data_folder, physical_plan, select
 
 MENU = "<ul>" + "<li><a href='/x'>Some link</a>" * 5 + "</ul>"
 MARKED_LAYOUTS = [
@@ -54,7 +55,39 @@ def test_unmarked_articles_are_found_by_word_counts_and_link_densities(spark, tr
     pages = filled(UNMARKED_LAYOUTS, [4, 12, 25, 30, 60, 200])
     found = [set(text.split("\n")) for text in extracted(spark, tree, pages)]
     n_right = sum(len(blocks.intersection(wanted)) for blocks, wanted in zip(found, pages.values()))
-    assert n_right / sum(map(len, found)) > 0.95 and n_right / sum(map(len, pages.values())) > 0.8
+    assert n_right / sum(map(len, found)) > 0.95 and n_right / sum(map(len, pages.values())) > 0.9
+
+
+def test_misleading_and_unusual_names(spark, tree):
+    writer = Writer(seed=5)
+    first, second, third, remark = (writer.text(n) for n in (45, 30, 25, 60))
+    body, kept = f"<p>{first}<p>{second}</p>", [first, second]
+    pages = {
+        f"<nav>{MENU}</nav><div class='content-sidebar-wrap'><article>{body}</article><aside>{remark}</aside>": kept,
+        f"<div class='content-sidebar-wrap'>{body}</div><div class='sidebar'>{remark}</div>": kept,
+        f"<div class='page header-fixed'>{MENU}<div>{body}</div><footer>{remark}</footer></div>": kept,
+        f"<article class='post comments-open'>{body}</article><div class='comments'>{remark * 9}</div>": kept,
+        f"<div class='sidebar-left'><article><h1>Title</h1>{body}</article></div>": ["Title", *kept],
+        f"<article>{body}<section id='legal-history'><h2>Law</h2><p>{third}</section></article>": [*kept, "Law", third],
+        f"<article><header><h1>A title here</h1></header>{body}</article>": ["A title here", *kept],
+        f"<article><p>{first}<p><a href='/r'>the whole report</a><p>{second}": [first, "the whole report", second],
+        f"<main>{body}<div id='disqus_thread'><p>{remark}</div></main>": kept,
+        f"<article>{body}</article><section id='responses'><article><p>{remark * 3}</article></section>": kept,
+        f"<article><p>{first} <span class='ad'>{remark}</span><p>{second}</article>": kept,
+    }
+    assert extracted(spark, tree, pages) == ["\n".join(blocks) for blocks in pages.values()]
+
+
+def test_the_neighbours_decide_about_a_link(spark, tree):
+    prose, link = f"<p>{Writer().text(40)}", "<p><a href='/r'>the same four words</a>"
+    among_prose, among_links = (f"<article>{prose}{around}{link}{around}{prose}" for around in ("", MENU))
+    assert ["same four" in text for text in extracted(spark, tree, [among_prose, among_links])] == [True, False]
+
+
+def test_the_compiled_tree_agrees_with_walking_it_page_by_page(spark, tree):
+    given = [html for (html,) in select(data_folder("sf0.001"), "SELECT html FROM pages")]
+    pages = [*given, *filled(MARKED_LAYOUTS + UNMARKED_LAYOUTS, [1, 4, 12, 60])]
+    assert extracted(spark, tree, pages) == [brute_force.main_text(flatten(page), tree) for page in pages]
 
 
 def test_odd_pages(spark, tree):

@@ -20,12 +20,14 @@ def test_vectors_go_where_their_own_dimension_has_room():
     assert pack_vectors(vectors, np.array([[6, 5], [5, 6]])).tolist() == [0, 0, 1, 1]
 
 
-def test_all_loads_are_even_and_groups_stay_whole(spark, without_broadcast):
-    text = """CASE WHEN id % 100 = 1 THEN 'a small group'
-        WHEN id % 2 = 0 THEN concat(id, repeat('x', int(id % 997))) ELSE concat(id, repeat(' y', int(id % 89))) END"""
+@pytest.mark.parametrize("groups, even", [(False, ["size", "words", "doc_id"]), (True, ["size"])])
+def test_all_loads_are_even_unless_whole_groups_leave_only_the_bytes(spark, without_broadcast, groups, even):
+    copies = "WHEN id % 3 = 0 THEN 'a third of all rows' WHEN id % 100 = 1 THEN 'a small group'" * groups
+    text = f"""CASE {copies} WHEN id % 2 = 0 THEN concat(id, repeat('x', int(id % 997)))
+        ELSE concat(id, repeat(' y', int(id % 89))) END"""
     docs = spark.range(12_000).selectExpr("id AS doc_id", f"{text} AS text")
     placed = table_of(assign_shards(docs, 8, lane_groups=1500).withColumn("words", word_count()), "doc_id")
-    loads = placed.groupby("shard").agg({"size": "sum", "words": "sum", "doc_id": "count"})
+    loads = placed.groupby("shard").agg({"size": "sum", "words": "sum", "doc_id": "count"})[even]
     assert len(loads) == 8 and (loads.max() / loads.min() < 1.02).all()
     assert (placed.groupby("text").shard.nunique() == 1).all()
     assert_slots_are_gapless(placed)
