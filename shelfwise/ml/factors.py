@@ -1,32 +1,19 @@
-"""Factor models of (user_id, doc_id, rating) rows, and exact top-k recommendations from them."""
+"""Factor models of (user_id, doc_id, rating) rows."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import dot
-from shelfwise.functions.numeric import whole_quotient
-from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.ml.training import require_rows
 from shelfwise.operators.ordered import row_number, scan
 from shelfwise.operators.skew import HotKeys
-from shelfwise.operators.tiles import compare_in_tiles
-from shelfwise.operators.topk import top_per_group
 from shelfwise.session import partitions_for
 from shelfwise.workspace import materialize
 
-CANDIDATES_PER_BLOCK = 20_000
-# At most this many scores are held in a task's memory at a time.
-_SCORES_PER_STEP = 4_000_000
-
 
 @dataclass(frozen=True)
 class RatingJoins:
@@ -70,48 +57,3 @@ def factorize(
 def _numbered(ratings: DataFrame, key: str, number: str) -> DataFrame:
     numbered = scan(materialize(ratings.select(key).distinct(), "ids"), [], [key], place=row_number())
     return materialize(numbered.select(key, F.col("place").cast("int").alias(number)), "id-numbers")
-
-
-def best_matches(seekers: DataFrame, candidates: DataFrame, k: int, per_block: int = CANDIDATES_PER_BLOCK) -> DataFrame:
-    """For each seeker, the `k` candidates with the highest dot product: the two ids, `score` and `rank` from 1.
-
-    Both are stored tables of (id, factors). Candidates are cut into blocks from the longest vector down, and every
-    seeker tries the first block. No score exceeds the product of two lengths, so in a second and last step it tries
-    only the blocks that can still beat its `k`th best (Teflioudi, Gemulla and Mykytiuk, 2015). The result is exact.
-    """
-    seeker, candidate = seekers.columns[0], candidates.columns[0]
-    ranked = scan(candidates.withColumn("shortness", -_length()), [], ["shortness", candidate], place=row_number())
-    blocks = materialize(ranked.withColumn("block", whole_quotient(F.col("place") - 1, per_block)), "candidates")
-
-    def tried(askers: DataFrame) -> DataFrame:
-        schema = f"{seeker} bigint, ids array<bigint>, scores array<double>"
-        return compare_in_tiles(askers, seeker, blocks, partial(_best_in_block, seeker, candidate, k), schema)
-
-    first = materialize(tried(seekers.withColumn("wanted", F.array(F.lit(0)))), "first-matches")
-    later = blocks.where("block > 0").groupBy("block").agg((-F.min("shortness")).alias("longest"))
-    to_beat = F.when(F.size("scores") == k, F.array_min("scores")).otherwise(-math.inf)
-    bounded = seekers.join(first, seeker).withColumns(
-        {"length": _length(), "to_beat": to_beat, "later": later.agg(F.collect_list(F.struct("*"))).scalar()}
-    )
-    promising = F.filter("later", lambda block: block["longest"] * F.col("length") > F.col("to_beat"))["block"]
-    hopeful = bounded.select(seeker, "factors", promising.alias("wanted")).where(F.size("wanted") > 0)
-
-    found = first.union(tried(materialize(hopeful, "hopeful"))).select(seeker, F.inline(F.arrays_zip("ids", "scores")))
-    return top_per_group(found.toDF(seeker, candidate, "score"), [seeker], [F.desc("score"), candidate], k)
-
-
-def _length() -> Column:
-    return F.sqrt(dot("factors", "factors"))
-
-
-def _best_in_block(seeker: str, candidate: str, k: int, seekers: pa.Table, block: pa.Table) -> pa.Table:
-    """The `ids` and `scores` of each seeker's `k` best candidates in one block."""
-    tastes, ids, vectors = to_numpy(seekers["factors"]), to_numpy(block[candidate]), to_numpy(block["factors"])
-    n_best, step = min(k, len(ids)), max(1, _SCORES_PER_STEP // len(ids))
-    best, scores = np.empty((len(tastes), n_best), np.int64), np.empty((len(tastes), n_best))
-    for start in range(0, len(tastes), step):
-        rows = slice(start, start + step)
-        all_scores = tastes[rows] @ vectors.T
-        best[rows] = np.argpartition(all_scores, -n_best, axis=1)[:, -n_best:]
-        scores[rows] = np.take_along_axis(all_scores, best[rows], axis=1)
-    return pa.table({seeker: seekers[seeker], "ids": to_lists(ids[best]), "scores": to_lists(scores)})

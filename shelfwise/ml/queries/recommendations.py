@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import dot
 from shelfwise.ml.cosine import most_alike
-from shelfwise.ml.factors import RatingJoins, best_matches, factorize
+from shelfwise.ml.factors import RatingJoins, factorize
+from shelfwise.ml.inner_product import best_matches
 from shelfwise.ml.ratings import RatingModel
 from shelfwise.ml.training import empty_if_untrainable
 from shelfwise.operators.topk import latest_per_key
@@ -36,8 +37,8 @@ def article_recommendations(spark: SparkSession, data_dir: str, output: str | No
     with publishing(spark, output, "recommendations") as folder:
         store(users, folder, "user_factors")
         store(articles, folder, "article_factors")
-        store(best_matches(articles, users, k), folder, "readers_per_article")
-        recommended = store(best_matches(users, articles, k), folder, "articles_per_reader")
+        store(best_matches(articles, users, k).best, folder, "readers_per_article")
+        recommended = store(best_matches(users, articles, k).best, folder, "articles_per_reader")
     rated = joins.attach(ratings, users.toDF("user_id", "taste"), articles).withColumn("fit", dot("taste", "factors"))
     pairs = rated.join(recommended, _PAIR, "full")
     return pairs.select(*_PAIR, "rating", F.coalesce("score", "fit").alias("score"), "rank")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
 
 from shelfwise.ml import ratings as rating_model
-from shelfwise.ml.factors import best_matches
+from shelfwise.ml.inner_product import best_matches
 from shelfwise.ml.isotonic import apply_steps, fit_isotonic
 from shelfwise.ml.queries import classifiers, clusters, recommendations, regressors
 from shelfwise.session import small_table
@@ -209,7 +209,7 @@ def test_best_matches_are_exact_over_several_blocks(spark, n_candidates, per_blo
         for seeker, row in enumerate(best)
         for rank, candidate in enumerate(row, start=1)
     ]
-    assert_rows(found, expected)
+    assert_rows(found.best, expected)
 
 
 def test_rating_prediction_beats_the_mean(spark, data_dir):
