@@ -20,12 +20,7 @@ def most_alike(ratings: DataFrame, k: int, min_cosine: float) -> DataFrame:
     Cosines are compared at nine decimals, and ties go to the lowest id.
     """
     with Scratch(ratings.sparkSession, "alike-articles") as scratch:
-        joins, square = RatingJoins.of(ratings), F.col("rating") * F.col("rating")
-        users = ratings.groupBy("user_id").agg((-F.count("*")).alias("idleness"))
-        articles = scratch.store(ratings.groupBy("doc_id").agg(F.sum(square).alias("squares")))
-        entries = scratch.store(joins.attach(ratings, users, articles).withColumn("share", square / F.col("squares")))
-        pairs = scratch.store(_candidates(entries, joins, k, max(min_cosine - 10.0**-_DECIMALS, 0.0), scratch))
-
+        pairs = candidate_pairs(ratings, k, min_cosine, scratch)
         of_a = salted_join(pairs, ratings.select(F.col("doc_id").alias("a"), "user_id", "rating"), ["a"])
         of_b = ratings.select(F.col("doc_id").alias("b"), "user_id", F.col("rating").alias("other_rating"))
         cosine = F.sum(F.col("rating") * F.col("other_rating")) / F.max("lengths")
@@ -39,13 +34,18 @@ def most_alike(ratings: DataFrame, k: int, min_cosine: float) -> DataFrame:
         return scratch.keep(best.select("doc_id", "rank", "neighbour_id", "cosine", "shared_readers"))
 
 
-def _candidates(entries: DataFrame, joins: RatingJoins, k: int, least: float, scratch: Scratch) -> DataFrame:
+def candidate_pairs(ratings: DataFrame, k: int, min_cosine: float, scratch: Scratch) -> DataFrame:
     """The distinct (a, b, lengths) that can be neighbours; `a` has the shorter vector.
 
-    A neighbour through one reader alone is among that reader's k + 1 articles of most weight. Other pairs are formed
-    through the least busy of their shared readers. That is the busiest reader of neither article, and the parts of
-    the two vectors up to that reader bound the cosine (Bayardo, Ma and Srikant, 2007).
+    An article's readers are taken from the busiest down, and a pair is formed through the last reader that it shares.
+    Its cosine then follows from the two lengths and from the two vectors up to that reader, which also bound it
+    (Bayardo, Ma and Srikant, 2007). Of the articles that are rated alike up to a reader, only the k + 1 shortest can
+    be neighbours through that reader, so a few very busy readers cause work in proportion to their ratings.
     """
+    least, square = max(min_cosine - 10.0**-_DECIMALS, 0.0), F.col("rating") * F.col("rating")
+    joins, users = RatingJoins.of(ratings), ratings.groupBy("user_id").agg((-F.count("*")).alias("idleness"))
+    articles = scratch.store(ratings.groupBy("doc_id").agg(F.sum(square).alias("squares")))
+    entries = scratch.store(joins.attach(ratings, users, articles).withColumn("share", square / F.col("squares")))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("user_id", F.struct("squares", "doc_id").alias(name), F.col("share").alias(f"{name}_share"))
@@ -54,12 +54,15 @@ def _candidates(entries: DataFrame, joins: RatingJoins, k: int, least: float, sc
         found = joins.users.join(side(one, "x"), side(other, "y"), ["user_id"], spread_by=["x"])
         return found.where((F.col("x") != F.col("y")) & (F.col("x_share") * F.col("y_share") >= least**2))
 
+    # A neighbour through one reader alone is among that reader's k + 1 articles of most weight.
     strong = entries.where(F.col("share") >= least**2)
     strongest = top_per_group(strong, ["user_id"], [F.desc("share"), "doc_id"], k + 1)
-    summed = scan(entries, ["doc_id"], ["idleness", "user_id"], so_far=running_sum(F.col("rating") * F.col("rating")))
+    pattern = running_sum(F.xxhash64("user_id", "rating").cast("decimal(20,0)"))
+    summed = scan(entries, ["doc_id"], ["idleness", "user_id"], so_far=running_sum(square), pattern=pattern)
     later = summed.where("so_far > rating * rating").withColumn("share", F.col("so_far") / F.col("squares"))
     later = scratch.store(later.where(F.col("share") >= least**2))
-    pairs = met(strong, strongest).union(met(later, later).where("x < y"))
+    shortest = scratch.store(top_per_group(later, ["user_id", "pattern"], ["squares", "doc_id"], k + 1))
+    pairs = met(strong, strongest).union(met(later, shortest))
     a, b = F.least("x", "y"), F.greatest("x", "y")
     lengths = F.sqrt(a["squares"]) * F.sqrt(b["squares"])
-    return pairs.select(a["doc_id"].alias("a"), b["doc_id"].alias("b"), lengths.alias("lengths")).distinct()
+    return scratch.store(pairs.select(a["doc_id"], b["doc_id"], lengths).toDF("a", "b", "lengths").distinct())

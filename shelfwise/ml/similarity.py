@@ -1,87 +1,144 @@
-"""Pairs of similar sets, by MinHash banding (Broder, 1997) and an exact check of the candidates."""
+"""Pairs of similar sets, by MinHash banding (Broder, 1997) and an exact check of the candidates.
+
+With bands alone, the pairs that meet by chance grow with the square of the table. Two steps from Christiani, Pagh and
+Sivertsen (2018) hold them down: a crowded bucket is split by further min-hashes for as long as that saves comparisons,
+and two sets that meet become a candidate only if their one-bit sketches agree about as often as similar sets' do.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.ml.linalg import to_lists
 from shelfwise.operators.skew import HotKeys, salted_join
 from shelfwise.session import use_all_cores
-from shelfwise.workspace import materialize
+from shelfwise.workspace import Scratch
 
+# Up to this many sets, comparing a bucket's sketches is cheaper than splitting it.
+BUCKET_SETS = 250
+# A sketch has this many words of 64 bits, and may differ from another by this many deviations more than expected.
+_SKETCH_WORDS, _SKETCH_DEVIATIONS = 12, 3
+# A split must bring a bucket's pairs down to this share.
+_WORTHWHILE = 0.9
 
-def similar_pairs(
-    sets: DataFrame, max_distance: float, recall: float = 0.95, rows_per_band: int = 4, seed: int = 1
-) -> DataFrame:
-    """(id_a, id_b, distance) for rows of (id, members) whose Jaccard distance is below `max_distance`.
 
-    Distances are exact and equal sets are always found. A pair right at the limit is found with
-    probability `recall`, and closer pairs almost surely. Whether it is found depends on the two sets alone.
-    Longer bands let fewer unrelated sets meet by chance, and need more bands, and so more rows, per set.
+def similar_pairs(sets: DataFrame, max_distance: float, **options) -> DataFrame:
+    """(id_a, id_b, distance) for rows of (id, members) whose Jaccard distance is below `max_distance`.
 
+    Distances are exact, equal sets are always found, and empty ones never. See `candidate_pairs` for the others.
     Equal sets are compared once, as one set. Their copies come back only in the result itself.
     """
+    canonical = sets.select("id", F.sort_array(F.array_distinct("members")).alias("members"))
+    with Scratch(sets.sparkSession, "similar-sets") as scratch:
+        rows = scratch.store(canonical.withColumn("set", F.unhex(F.md5(F.to_json("members")))))
+        rows = rows.where(F.size("members") > 0)
+        distinct = rows.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        originals = scratch.store(rows.join(distinct.drop("set"), "id"))
+
+        candidates = candidate_pairs(originals, max_distance, **options)
+        sides = [originals.select("id", "set", "members").toDF(f"id_{s}", f"set_{s}", f"members_{s}") for s in "ab"]
+        shared = F.size(F.array_intersect("members_a", "members_b"))
+        distance = (1 - shared / (F.size("members_a") + F.size("members_b") - shared)).alias("distance")
+        loaded = salted_join(salted_join(candidates, sides[0], ["id_a"]), sides[1], ["id_b"], keys_from=candidates)
+        different = loaded.select("set_a", "set_b", distance).where(F.col("distance") < max_distance)
+        equal = originals.where(F.col("copies") > 1).select("set", "set", F.lit(0.0))
+        return _for_every_copy(scratch.keep(different.union(equal)), scratch.keep(rows.select("set", "id")))
+
+
+def candidate_pairs(
+    sets: DataFrame,
+    max_distance: float,
+    recall: float = 0.95,
+    rows_per_band: int = 4,
+    bucket_sets: int = BUCKET_SETS,
+    seed: int = 1,
+) -> DataFrame:
+    """The (id_a, id_b), lower id first, worth comparing in a stored table of (id, members) without empty sets.
+
+    A pair right at `max_distance` shares a bucket with probability `recall`, and closer pairs almost surely. Splits
+    leave it together in three of four shared buckets at worst, and the sketches lose about one such pair in 700.
+    """
     if not 0 < max_distance < 1:
         raise ValueError("max_distance must lie between 0 and 1")
-    canonical = sets.select("id", F.sort_array(F.array_distinct("members")).alias("members"))
-    digest = F.unhex(F.md5(F.to_json("members")))
-    rows = materialize(canonical.withColumn("set", digest), "sets").where(F.size("members") > 0)
-    distinct = rows.groupBy("set").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    originals = materialize(rows.join(distinct.select(F.col("first_id").alias("id"), "copies"), "id"), "distinct-sets")
-
-    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - (1 - max_distance) ** rows_per_band))
-    candidates = materialize(_sharing_a_bucket(_buckets(originals, n_bands, rows_per_band, seed)), "candidates")
-    sides = [originals.select("id", "set", "members").toDF(f"id_{s}", f"set_{s}", f"members_{s}") for s in "ab"]
-    shared = F.size(F.array_intersect("members_a", "members_b"))
-    different = (
-        salted_join(salted_join(candidates, sides[0], ["id_a"]), sides[1], ["id_b"], keys_from=candidates)
-        .select("set_a", "set_b", (1 - shared / (F.size("members_a") + F.size("members_b") - shared)).alias("distance"))
-        .where(F.col("distance") < max_distance)
-    )
-    equal = originals.where(F.col("copies") > 1).select("set", "set", F.lit(0.0))
-    return _for_every_copy(materialize(different.union(equal), "set-pairs"), rows.select("set", "id"))
-
-
-def _buckets(sets: DataFrame, n_bands: int, rows_per_band: int, seed: int) -> DataFrame:
-    """(id, bucket): for each band, a hash of the set's least values under the band's hash functions."""
-    random = np.random.default_rng(seed)
-    scramble, combine = random.integers(2**64, size=(2, n_bands * rows_per_band), dtype=np.uint64) | np.uint64(1)
-
-    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    similarity, n_bits = 1 - max_distance, 64 * _SKETCH_WORDS
+    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows_per_band))
+    differing = n_bits * max_distance / 2
+    tolerated = differing + _SKETCH_DEVIATIONS * math.sqrt(differing * (1 - max_distance / 2))
+    with Scratch(sets.sparkSession, "candidates") as scratch:
+        signed = scratch.store(_signed(sets, n_bands, rows_per_band, seed))
+        banded = signed.select("id", F.explode("buckets").alias("bucket"))
+        buckets = _shared_buckets(banded, sets, math.ceil(1.6 / similarity), bucket_sets, scratch)
+        return scratch.keep(_meeting(buckets, signed.select("id", "sketch"), tolerated, scratch))
+
+
+def _signed(sets: DataFrame, n_bands: int, rows_per_band: int, seed: int) -> DataFrame:
+    """(id, buckets, sketch). A bucket hashes the min-hashes of one band, and the sketch has one bit of each."""
+    n_banded, n_bits = n_bands * rows_per_band, 64 * _SKETCH_WORDS
+    multipliers = np.random.default_rng(seed).integers(2**64, size=(max(n_banded, n_bits), 2), dtype=np.uint64) | 1
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members, offsets = batch["hashes"].flatten().to_numpy().view(np.uint64), batch["hashes"].offsets.to_numpy()
-            bands = np.zeros((n_bands, len(batch)), np.uint64)
-            for row, (multiplier, weight) in enumerate(zip(scramble, combine, strict=True)):
-                least = np.minimum.reduceat(members * multiplier, offsets[:-1] - offsets[0])
-                bands[row // rows_per_band] += least * weight
-            yield pa.record_batch({"id": batch["id"], "buckets": to_lists(bands.T.view(np.int64))})
+            bands, sketch = (np.zeros((n, len(batch)), np.uint64) for n in (n_bands, _SKETCH_WORDS))
+            for row, (order, scramble) in enumerate(multipliers):
+                least = np.minimum.reduceat(members * order, offsets[:-1] - offsets[0]) * scramble
+                if row < n_banded:
+                    bands[row // rows_per_band] += least
+                if row < n_bits:
+                    sketch[row // 64] |= least >> 63 << row % 64
+            columns = [to_lists(values.T.view(np.int64)) for values in (bands, sketch)]
+            yield pa.record_batch([batch["id"], *columns], ["id", "buckets", "sketch"])
 
     hashed = sets.select("id", F.transform("members", lambda member: F.xxhash64(member)).alias("hashes"))
-    banded = use_all_cores(hashed).mapInArrow(hash_batches, "id bigint, buckets array<bigint>")
-    return materialize(banded, "bands").select("id", F.explode("buckets").alias("bucket"))
+    return use_all_cores(hashed).mapInArrow(sign, "id bigint, buckets array<bigint>, sketch array<bigint>")
 
 
-def _sharing_a_bucket(buckets: DataFrame) -> DataFrame:
-    """Each (id_a, id_b), lower id first, that meets in a bucket, once. Nearly all buckets hold one set.
+def _shared_buckets(buckets: DataFrame, sets: DataFrame, n_branches: int, most: int, scratch: Scratch) -> DataFrame:
+    """(id, bucket) for the buckets of several sets, after those with over `most` have been split where that pays.
 
-    Near copies meet in most bands. Buckets with the same sets therefore count as one, and a pair is formed only in
-    the lowest bucket that it shares.
+    In a split, every set goes on to `n_branches` buckets by one more min-hash each. A group of near copies would only
+    be multiplied, and stays. Such copies meet in most bands, so buckets with the same sets count as one.
     """
+
+    def branch(number: int) -> Column:
+        return F.array_min(F.transform("members", lambda member: F.xxhash64("parent", F.lit(number), member)))
+
     content = F.struct(*(F.bit_xor(F.xxhash64("id", F.lit(half))) for half in range(2))).alias("content")
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n"), content).where("n > 1")
-    different = crowded.groupBy("content").agg(F.min("bucket").alias("bucket"))
-    own = buckets.join(different, "bucket").groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))
-    members = materialize(own, "shared-buckets").select("*", F.posexplode("own").alias("at", "bucket"))
-    members = members.select("bucket", "id", F.slice("own", 1, F.col("at")))
-    a, b = (members.toDF("bucket", f"id_{side}", f"lower_{side}") for side in "ab")
-    pairs = salted_join(a, b, ["bucket"]).where("id_a < id_b AND NOT arrays_overlap(lower_a, lower_b)")
-    return pairs.select("id_a", "id_b")
+    n_pairs, settled = F.expr("double(n) * (n - 1)"), []
+    while True:
+        shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), content).where("n > 1")
+        shared = scratch.store(shared.groupBy("content", "n").agg(F.min("bucket").alias("bucket")).drop("content"))
+        sized = salted_join(buckets, shared, ["bucket"])
+        settled.append(sized.where(F.col("n") <= most))
+        if shared.where(F.col("n") > most).isEmpty():
+            return reduce(DataFrame.unionByName, settled).drop("n")
+        crowded = scratch.store(sized.where(F.col("n") > most))
+        parents = crowded.select("id", F.col("bucket").alias("parent"), n_pairs.alias("before")).join(sets, "id")
+        branches = F.explode(F.array(*map(branch, range(n_branches)))).alias("bucket")
+        children = scratch.store(parents.select("id", "parent", "before", branches))
+        after = children.groupBy("parent", "before", "bucket").agg(F.count("*").alias("n"))
+        after = after.groupBy("parent", "before").agg(F.sum(n_pairs).alias("after"))
+        split = scratch.store(after.where(F.col("after") <= _WORTHWHILE * F.col("before")).select("parent"))
+        settled.append(salted_join(crowded, split.toDF("bucket"), ["bucket"], "left_anti"))
+        buckets = salted_join(children, split, ["parent"], "left_semi").select("id", "bucket")
+
+
+def _meeting(buckets: DataFrame, sketches: DataFrame, tolerated: float, scratch: Scratch) -> DataFrame:
+    """The pairs whose sketches differ in at most `tolerated` bits, each formed only in the lowest bucket it shares."""
+    own = buckets.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("own")).join(sketches, "id")
+    members = scratch.store(own).select("*", F.posexplode("own").alias("at", "bucket"))
+    members = members.select("bucket", "id", "sketch", F.slice("own", 1, F.col("at")))
+    a, b = (members.toDF("bucket", f"id_{side}", f"sketch_{side}", f"lower_{side}") for side in "ab")
+    differing = " + ".join(f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in range(_SKETCH_WORDS))
+    alike = f"id_a < id_b AND {differing} <= {int(tolerated)} AND NOT arrays_overlap(lower_a, lower_b)"
+    return salted_join(a, b, ["bucket"]).where(alike).select("id_a", "id_b")
 
 
 def _for_every_copy(set_pairs: DataFrame, copies: DataFrame) -> DataFrame:
