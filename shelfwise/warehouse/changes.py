@@ -36,8 +36,15 @@ def winning_changes(feed: DataFrame) -> DataFrame:
     return latest_per_key(valid_changes(feed), ["doc_id"], CHANGE_ORDER).drop("versions")
 
 
-def merge_rows(target: DataFrame, changes: DataFrame, key: str, deletes: Column, assigns: Sequence[str]) -> DataFrame:
-    """Apply one change per key, and add the `action` taken: 'updated', 'inserted' or 'kept'.
+def merge_rows(
+    target: DataFrame,
+    changes: DataFrame,
+    key: str,
+    deletes: Column,
+    assigns: Sequence[str],
+    action_column: str | None = "action",
+) -> DataFrame:
+    """Apply one change per key. An `action_column` says what became of each row: 'updated', 'inserted' or 'kept'.
 
     A change that meets `deletes` removes its row. Any other sets the `assigns` columns, inserting the row
     with nulls elsewhere if it is new. Two changes for one key would be ambiguous and fail the job.
@@ -51,7 +58,7 @@ def merge_rows(target: DataFrame, changes: DataFrame, key: str, deletes: Column,
     values = {name: F.when(unchanged, F.col(name)).otherwise(F.col("_change.values")[name]) for name in assigns}
     action = F.when(unchanged, "kept").when(F.col("_existed"), "updated").otherwise("inserted")
     merged = delete_rows(joined, F.col("_change.deletes")).withColumns(values)
-    return merged.select(*target.columns, action.alias("action"))
+    return merged.select(*target.columns, *([action.alias(action_column)] if action_column else []))
 
 
 def delete_rows(table: DataFrame, condition: Column) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.operators.skew import salted_join
 from shelfwise.sources import filesystem, snapshots
-from shelfwise.warehouse.changes import delete_rows, update_rows
+from shelfwise.warehouse.changes import delete_rows, merge_rows, update_rows
 from shelfwise.warehouse.transforms import EVERYTHING, Filter, Layout, Transform, column, values
 from shelfwise.workspace import Scratch
 
@@ -124,6 +125,14 @@ class ListedTable:
         """Set columns of the matching rows, which then move to the partitions that they belong in."""
         return self._rewrite(where, lambda touched, matches: update_rows(touched, matches, assigned))
 
+    def merge(self, changes: DataFrame, key: str, deletes: Column, assigns: Sequence[str]) -> ListedTable:
+        """Apply one change per key, as `changes.merge_rows` does. Only files with a changed key are rewritten."""
+        with Scratch(self.spark, "merged-changes") as scratch:
+            changes = scratch.store(changes)
+            stored = self.read(file_column=_FILE)
+            matched = salted_join(stored, changes.select(key), [key], "left_semi", spread_by=[_FILE])
+            return self._rewrite_files(matched, lambda rows: merge_rows(rows, changes, key, deletes, assigns, None))
+
     def replace_files(self, old: DataFrame | None, write: Callable[[str], None]) -> ListedTable:
         """Swap the files in the `path` column of `old` for those that `write` puts under the folder that it is given.
 
@@ -163,11 +172,14 @@ class ListedTable:
         placed.hint("rebalance", *map(column, levels)).write.partitionBy(*levels).parquet(folder)
 
     def _rewrite(self, where: Filter, change: Callable[[DataFrame, Column], DataFrame]) -> ListedTable:
-        """Apply `change` to the rows of just those files that do hold a match."""
+        return self._rewrite_files(self.read(where, _FILE), lambda rows: change(rows, where.rows(self.layout)))
+
+    def _rewrite_files(self, matched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> ListedTable:
+        """Apply `change` to the rows of just those files that hold one of the `matched` rows."""
         with Scratch(self.spark, "touched-files") as scratch:
-            matched = self.read(where, _FILE).select(f"{_FILE}.path").distinct()
-            touched = scratch.store(self.files().join(matched, "path", "left_semi").select("path", "adopted"))
-            rows = change(self.read_files(touched.collect()), where.rows(self.layout))
+            paths = matched.select(f"{_FILE}.path").distinct()
+            touched = scratch.store(self.files().join(paths, "path", "left_semi").select("path", "adopted"))
+            rows = change(self.read_files(touched.collect()))
             return self.replace_files(touched, lambda folder: self._write(rows, folder))
 
     def _commit(self, added: Callable[[str], DataFrame], old: DataFrame | None = None) -> ListedTable:

@@ -146,3 +146,17 @@ def test_a_plain_folder_is_compacted_safely_and_goes_on_receiving_files(spark, t
     assert len(paths_of(table)) == 2 and table.read(OneOf("kind", ["a:b/c"])).count() == 60
     for stored in (table.read(), spark.read.parquet(location)):
         assert_rows(stored, rows_of(rows) * 2)
+
+
+def test_a_merge_rewrites_only_the_files_with_a_changed_key(spark, tmp_path):
+    rows = small_table(spark, [(key, key // 2, "old") for key in range(6)], "key int, part int, value string")
+    table = ListedTable.create(rows, str(tmp_path), [transforms.values("part")])
+    changes = [(0, 0, "new", False), (2, None, None, True), (8, None, None, True), (9, 2, "added", False)]
+    changes = small_table(spark, changes, "key int, part int, value string, gone boolean")
+    merged = table.merge(changes, "key", F.col("gone"), ["part", "value"])
+    assert_rows(merged.read(), [(0, 0, "new"), *((key, key // 2, "old") for key in (1, 3, 4, 5)), (9, 2, "added")])
+    assert paths_of(table) & paths_of(merged) == {table.files(OneOf("part", [2])).first().path}
+
+    with pytest.raises(Exception, match="several changes for key"):
+        merged.merge(changes.union(changes), "key", F.col("gone"), ["value"])
+    assert ListedTable.open(spark, str(tmp_path)).version == merged.version
