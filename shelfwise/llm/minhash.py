@@ -26,6 +26,7 @@ from shelfwise.llm.components import merge_linked
 from shelfwise.llm.exchange import BLOCK_BYTES, parts_for
 from shelfwise.llm.hamming_join import PART_ROWS, HammingJoin, MultiIndex
 from shelfwise.llm.hashing import GOLDEN, hash_windows, mix, split_words
+from shelfwise.llm.key_filter import KeyFilter
 from shelfwise.llm.rows import ROW, attach_evenly, keyed_texts
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import Scratch
@@ -78,7 +79,7 @@ def group_by_minhash(
 
         join = HammingJoin(sets, index, scratch)
         suspects = sets.join(join.postings.select("set").distinct(), "set").select("set", "first.row")
-        suspects = scratch.store(_texts_of(scratch.store(suspects), texts, signed))
+        suspects = _texts_of(scratch.store(suspects), texts, signed, scratch)
         confirm = partial(_confirmed, suspects, ratio, shingle_words, scratch)
         labels = sets.select("set", F.col("set").alias("label"))
         labels = merge_linked(labels, confirm(join.likeliest_pairs()), scratch)
@@ -135,11 +136,22 @@ def _signed(width: int, index: MultiIndex, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch(columns | {"signature": packed})
 
 
-def _texts_of(suspects: DataFrame, texts: DataFrame, signed: DataFrame) -> DataFrame:
-    """(set, text, size) for the (set, row) of `suspects`, once however often that row is repeated."""
-    spread = texts.withColumn("origin", F.spark_partition_id())
-    found = salted_join(spread, suspects, ["row"], keys_from=signed, spread_by=["origin"])
-    return found.select("set", "text", F.octet_length("text").alias("size")).distinct()
+def _texts_of(suspects: DataFrame, texts: DataFrame, signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """(set, text, size) for the (set, row) of `suspects`, once however often that row is repeated.
+
+    A filter of bounded size keeps nearly all other texts out of the join.
+    """
+    key = F.xxhash64("row").alias("key")
+    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(suspects.select(key), scratch))
+
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(wanted.value.may_hold(batch["key"].to_numpy().view(np.uint64))) for batch in batches)
+
+    keyed = texts.select("*", key, F.spark_partition_id().alias("origin"))
+    found = salted_join(keyed.mapInArrow(sieve, keyed.schema), suspects, ["row"], keys_from=signed, spread_by=["origin"])
+    stored = scratch.store(found.select("set", "text", F.octet_length("text").alias("size")).distinct())
+    wanted.destroy()
+    return stored
 
 
 def _confirmed(texts: DataFrame, ratio: Fraction, width: int, scratch: Scratch, pairs: DataFrame) -> DataFrame:
