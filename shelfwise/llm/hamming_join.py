@@ -15,6 +15,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,11 @@ from shelfwise.workspace import Scratch
 
 # A key's bucket is cut into parts of about this many signatures, and a task compares one part with another.
 PART_ROWS = 1000
-_KEYS_PER_BLOCK, _ROWS_PER_NODE, _PAIRS_AT_ONCE = 1 << 20, 20_000, 1 << 13
+# Pairs are handed on in batches, as places in the batch's `sets`. Either side of a batch has about this much weight.
+BATCH, BATCH_WEIGHT = "batch bigint, sets array<bigint>, pairs binary, weight bigint", 1 << 19
+_KEYS_PER_BLOCK, _ROWS_PER_NODE, _PAIRS_AT_ONCE, _PAIRS_HELD = 1 << 20, 20_000, 1 << 13, 1 << 19
+# Buckets that each hold this share of one group, and little else, are merged. Their members belong to no one chunk.
+_GROUP_SHARE, _ANY_CHUNK = 1 / 8, -1
 
 
 @dataclass(frozen=True)
@@ -69,17 +74,17 @@ class MultiIndex:
 
 
 class HammingJoin:
-    """The self-join of a stored table (set, signature), whose `set` is unique.
+    """The self-join of a stored table (set, signature, weight), whose `set` is unique.
 
-    Each pair comes with a `tile`, and the pairs of one tile involve about twice `PART_ROWS` sets at most.
+    The `weight` says how much a later step must load to look at a set, and so how many sets fit in one `BATCH`.
     """
 
     def __init__(self, signatures: DataFrame, index: MultiIndex, scratch: Scratch):
-        self.signatures, self.index, self.scratch = signatures.select("set", "signature"), index, scratch
+        self.signatures, self.index, self.scratch = signatures.select("set", "signature", "weight"), index, scratch
         # Nearly all keys belong to one signature alone. They are counted as packed arrays and never become rows.
         key_bytes = index.chunk_length * index.dtype.itemsize / math.comb(index.chunk_length, index.errors)
         postings = with_corpus_counts(
-            self.signatures.toDF("row", "text"),
+            self.signatures.drop("weight").toDF("row", "text"),
             partial(_SharedKeys, index=index),
             "key bigint, chunk int, set bigint, typicality bigint",
             np.uint32,
@@ -89,10 +94,10 @@ class HammingJoin:
         self.postings = scratch.store(postings)
         self.hot = HotKeys.find(self.postings, ["key"])
 
-    def likeliest_pairs(self, per_set: int = 2) -> DataFrame:
-        """A few (a, b, tile) within the radius for each set: with the most typical sets of the buckets that it is in.
+    def likeliest_batches(self, per_set: int = 2) -> DataFrame:
+        """A few pairs within the radius for each set: with the most typical sets of the buckets that it is in.
 
-        Settling these first joins up nearly all of a large group, whose pairs `pairs_across` then need not form.
+        Settling these first joins up nearly all of a large group, whose pairs `batches_across` then skips.
         """
         pivot = F.max_by("set", F.col("typicality") + F.pmod(F.xxhash64("set"), F.lit(1 << 20)) / (1 << 20))
         pivots = self.scratch.store(self.postings.groupBy("key").agg(pivot.alias("b")))
@@ -100,28 +105,68 @@ class HammingJoin:
         votes = met.groupBy(F.col("set").alias("a"), "b").count()
         pairs = loaded = self.scratch.store(top_per_group(votes, ["a"], [F.desc("count"), "b"], per_set))
         for end in "ab":
-            loaded = salted_join(loaded, self.signatures.toDF(end, f"{end}_signature"), [end], keys_from=pairs)
-        close = loaded.mapInArrow(partial(_within_radius, self.index), "a bigint, b bigint")
-        return self.scratch.store(close.withColumn("tile", F.col("a")))
+            side = self.signatures.toDF(end, f"{end}_signature", f"{end}_weight")
+            loaded = salted_join(loaded, side, [end], keys_from=pairs)
+        return self.scratch.store(loaded.mapInArrow(partial(_within_radius, self.index), BATCH))
 
     def pairs_across(self, labels: DataFrame) -> DataFrame:
-        """Every (a, b, tile) within the radius whose `label` in (set, label) differs, once, with a below b.
+        """Every (a, b) within the radius whose `label` in (set, label) differs, once, with a below b."""
+        pairs = self.batches_across(labels).mapInArrow(lambda some: map(unpack_pairs, some), "a bigint, b bigint")
+        return pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
-        The signatures of a bucket are compared inside tasks, so only the pairs that pass become rows. A large bucket
-        is spread over many tasks, and its largest group is never compared with itself.
+    def batches_across(self, labels: DataFrame) -> DataFrame:
+        """The pairs of `pairs_across` as `BATCH` rows, in which a pair may occur a few times.
+
+        The signatures of a bucket are compared inside tasks. A large bucket is spread over many tasks, and its largest
+        group is never compared with itself. Such a group fills a bucket for nearly every key, with much the same
+        outsiders in each, so those buckets are compared as one.
         """
-        store = self.scratch.store
-        postings = store(self.postings.drop("typicality").join(labels.select("set", "label"), "set"))
-        groups = postings.groupBy("key", "label").count().groupBy("key")
-        buckets = groups.agg(F.max_by("label", "count"), F.max("count"), F.sum("count"))
-        buckets = store(buckets.toDF("key", "main", "n_main", "n").where("n > n_main"))
+        store, index, labels = self.scratch.store, self.index, labels.select("set", "label")
+        postings = store(self.postings.drop("typicality").join(labels, "set"))
+        sized = salted_join(store(_mixed(postings)), labels.groupBy(F.col("label").alias("main")).count(), ["main"])
+        merged = (2 * F.col("n_main") > F.col("n")) & (F.col("n_main") >= _GROUP_SHARE * F.col("count"))
+        key = F.when(merged, F.xxhash64("main")).otherwise(F.col("key")).alias("key")
+        chunk = F.when(merged, _ANY_CHUNK).otherwise(F.col("chunk")).alias("chunk")
+        postings = self.hot.join(postings, sized, ["key"], spread_by=["set"]).select(key, chunk, "set", "label")
+        postings = store(postings.distinct())
+
+        buckets = store(_mixed(postings))
         n_copies = F.sum(F.col("n") * (1 + 2 * F.floor((F.col("n") - F.col("n_main")) / PART_ROWS)))
         n_nodes = parts_for(labels.sparkSession, buckets.agg(n_copies).first()[0] or 0, _ROWS_PER_NODE)
-        members = self.hot.join(postings, buckets, ["key"], spread_by=["set"]).join(self.signatures, "set")
+        members = salted_join(postings, buckets, ["key"], spread_by=["set"]).join(self.signatures, "set")
         nodes = _tiled(members).groupBy(F.pmod("tile", F.lit(n_nodes)))
-        index = self.index
-        close = nodes.applyInArrow(lambda rows: _close_pairs(rows, index), "a bigint, b bigint, tile bigint")
-        return store(close.groupBy("a", "b").agg(F.min("tile").alias("tile")))
+        return store(nodes.applyInArrow(lambda rows: pa.Table.from_batches(_close_pairs(rows, index)), BATCH))
+
+
+def unpack_pairs(batches: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    """(a, b) for every pair in some `BATCH` rows."""
+    places, offsets = ragged.unpack(batches["pairs"], np.uint16)
+    firsts = ragged.offsets_of(pc.list_value_length(batches["sets"]).to_numpy())[:-1]
+    ends = pc.list_flatten(batches["sets"]).to_numpy()[places + np.repeat(firsts, np.diff(offsets))]
+    return pa.record_batch({"a": ends[0::2], "b": ends[1::2]})
+
+
+def _batched(names: np.ndarray, ends: np.ndarray, sets: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """One `BATCH` for each different name. The two `ends` of a pair are places in `sets` and `weights`."""
+    order = np.argsort(names, kind="stable")
+    by_name = ragged.run_offsets(names[order])
+    numbers = ragged.owners_of(by_name)[:, None]
+    members, places = np.unique(numbers * len(sets) + ends[order], return_inverse=True)
+    by_batch, rows = np.searchsorted(members, np.arange(len(by_name)) * len(sets)), members % len(sets)
+    columns = {
+        "batch": names[order[by_name[:-1]]],
+        "sets": ragged.lists(sets[rows], by_batch),
+        "pairs": ragged.pack((places.reshape(-1, 2) - by_batch[numbers]).astype(np.uint16), by_name),
+        "weight": ragged.sums(weights[rows], by_batch),
+    }
+    return pa.record_batch(columns)
+
+
+def _mixed(postings: DataFrame) -> DataFrame:
+    """The buckets with several labels: their `key`, their size `n`, and their `main` label with its `n_main` sets."""
+    groups = postings.groupBy("key", "label").count().groupBy("key")
+    buckets = groups.agg(F.max_by("label", "count"), F.max("count"), F.sum("count"))
+    return buckets.toDF("key", "main", "n_main", "n").where("n > n_main")
 
 
 class _SharedKeys:
@@ -141,7 +186,9 @@ class _SharedKeys:
 def _within_radius(index: MultiIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         distances = (index.unpack(pairs["a_signature"]) != index.unpack(pairs["b_signature"])).sum(axis=1)
-        yield pairs.select(["a", "b"]).filter(distances <= index.radius)
+        sets, weights = (np.concatenate([pairs[end + kind].to_numpy() for end in "ab"]) for kind in ("", "_weight"))
+        close = np.flatnonzero(distances <= index.radius)
+        yield _batched(sets[close], np.column_stack((close, close + len(pairs))), sets, weights)
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -158,10 +205,10 @@ def _tiled(members: DataFrame) -> DataFrame:
     copies = members.withColumn("part", part).withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     tile = F.xxhash64("key", F.least("part", "partner"), F.greatest("part", "partner")).alias("tile")
     side = F.when(F.col("part") == F.col("partner"), F.col("label")).otherwise(F.col("part")).alias("side")
-    return copies.select(tile, side, "chunk", "set", "label", "signature")
+    return copies.select(tile, side, "chunk", "set", "label", "signature", "weight")
 
 
-def _close_pairs(rows: pa.Table, index: MultiIndex) -> pa.Table:
+def _close_pairs(rows: pa.Table, index: MultiIndex) -> Iterator[pa.RecordBatch]:
     """The pairs within the radius in some tiles. A pair is reported only for the first chunk that finds it."""
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
     tiles, sides, chunks, sets, labels = (rows[name].to_numpy() for name in ("tile", "side", "chunk", "set", "label"))
@@ -169,6 +216,8 @@ def _close_pairs(rows: pa.Table, index: MultiIndex) -> pa.Table:
     by_side = np.union1d(by_tile, ragged.run_offsets(sides))
     first_partner = np.repeat(by_side[1:], np.diff(by_side))
     n_partners = np.repeat(by_tile[1:], np.diff(by_tile)) - first_partner
+    weights = rows["weight"].to_numpy()
+    pieces = np.cumsum(weights) // BATCH_WEIGHT
     found = []
     for start, end in pairwise(ragged.run_offsets(np.cumsum(n_partners) // _PAIRS_AT_ONCE)):
         one = np.repeat(np.arange(start, end), n_partners[start:end])
@@ -176,7 +225,10 @@ def _close_pairs(rows: pa.Table, index: MultiIndex) -> pa.Table:
         differ = signatures.take(one, axis=0) != signatures.take(other, axis=0)
         distances = np.bitwise_count(np.packbits(differ, axis=1)).sum(axis=1)
         close = np.flatnonzero((distances <= index.radius) & (labels[one] != labels[other]))
-        errors = differ[close].reshape(-1, index.n_chunks, index.chunk_length).sum(axis=2)
-        close = close[(errors <= index.errors).argmax(axis=1) == chunks[one[close]]]
-        found.append([*np.sort([sets[one[close]], sets[other[close]]], axis=0), tiles[one[close]]])
-    return pa.table(list(np.concatenate(found, axis=1)), ["a", "b", "tile"])
+        errors, chunk = differ[close].reshape(-1, index.n_chunks, index.chunk_length).sum(axis=2), chunks[one[close]]
+        close = close[(chunk == _ANY_CHUNK) | (chunk == (errors <= index.errors).argmax(axis=1))]
+        found.append(np.column_stack((one[close], other[close])))
+        if end == len(rows) or sum(map(len, found)) >= _PAIRS_HELD:
+            ends, found = np.concatenate(found), []
+            names = tiles[ends[:, 0]] + (pieces[ends[:, 0]] << 32) + pieces[ends[:, 1]]
+            yield _batched(names, ends, sets, weights)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import ragged
 from shelfwise.llm.components import merge_linked
-from shelfwise.llm.exchange import BLOCK_BYTES, parts_for
-from shelfwise.llm.hamming_join import PART_ROWS, HammingJoin, MultiIndex
+from shelfwise.llm.exchange import parts_for
+from shelfwise.llm.hamming_join import BATCH_WEIGHT, HammingJoin, MultiIndex, unpack_pairs
 from shelfwise.llm.hashing import GOLDEN, hash_windows, mix, split_words
 from shelfwise.llm.key_filter import KeyFilter
 from shelfwise.llm.rows import ROW, attach_evenly, keyed_texts
@@ -74,7 +74,8 @@ def group_by_minhash(
         signed = scratch.store(texts.mapInArrow(partial(_signed, shingle_words, index), schema))
         # Null ids come last.
         first = F.min(F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row")).alias("first")
-        sets = signed.where("n_shingles > 0").groupBy(*_PRINT).agg(first, F.first("signature").alias("signature"))
+        signature, weight = F.first("signature").alias("signature"), F.first("n_shingles").alias("weight")
+        sets = signed.where("n_shingles > 0").groupBy(*_PRINT).agg(first, signature, weight)
         sets = scratch.store(sets.withColumn("set", F.monotonically_increasing_id()))
 
         join = HammingJoin(sets, index, scratch)
@@ -82,14 +83,14 @@ def group_by_minhash(
         suspects = _texts_of(scratch.store(suspects), texts, signed, scratch)
         confirm = partial(_confirmed, suspects, ratio, shingle_words, scratch)
         labels = sets.select("set", F.col("set").alias("label"))
-        labels = merge_linked(labels, confirm(join.likeliest_pairs()), scratch)
-        bridges = confirmed = confirm(join.pairs_across(labels))
+        labels = merge_linked(labels, confirm(join.likeliest_batches()), scratch)
+        bridges = confirmed = confirm(join.batches_across(labels))
         for end in "ab":
             named = labels.select("set", "label").toDF(end, f"{end}_label")
             bridges = salted_join(bridges, named, [end], keys_from=confirmed)
         labels = merge_linked(labels, bridges.select("a_label", "b_label").toDF("a", "b"), scratch)
 
-        labelled = scratch.store(sets.drop("signature").join(labels, "set"))
+        labelled = scratch.store(sets.drop("signature", "weight").join(labels, "set"))
         leaders = scratch.store(labelled.groupBy("label").agg(F.min("first")["row"].alias("leader")))
         led = scratch.store(salted_join(labelled, leaders, ["label"]).select(*_PRINT, "leader"))
         rows = signed.drop("signature").distinct()
@@ -137,7 +138,7 @@ def _signed(width: int, index: MultiIndex, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _texts_of(suspects: DataFrame, texts: DataFrame, signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """(set, text, size) for the (set, row) of `suspects`, once however often that row is repeated.
+    """(set, text) for the (set, row) of `suspects`, once however often that row is repeated.
 
     A filter of bounded size keeps nearly all other texts out of the join.
     """
@@ -148,34 +149,24 @@ def _texts_of(suspects: DataFrame, texts: DataFrame, signed: DataFrame, scratch:
         return (batch.filter(wanted.value.may_hold(batch["key"].to_numpy().view(np.uint64))) for batch in batches)
 
     keyed = texts.select("*", key, F.spark_partition_id().alias("origin"))
-    found = salted_join(keyed.mapInArrow(sieve, keyed.schema), suspects, ["row"], keys_from=signed, spread_by=["origin"])
-    stored = scratch.store(found.select("set", "text", F.octet_length("text").alias("size")).distinct())
+    passed = keyed.mapInArrow(sieve, keyed.schema)
+    found = salted_join(passed, suspects, ["row"], keys_from=signed, spread_by=["origin"])
+    stored = scratch.store(found.select("set", "text").distinct())
     wanted.destroy()
     return stored
 
 
-def _confirmed(texts: DataFrame, ratio: Fraction, width: int, scratch: Scratch, pairs: DataFrame) -> DataFrame:
-    """Those of the stored pairs (a, b, tile) whose full sets are similar enough.
-
-    The pairs of a tile are compared in one batch, which gets each of their (set, text, size) once. A tile of long
-    texts is cut into several batches.
-    """
-    if pairs.isEmpty():
-        return pairs
-    sized = pairs
-    for end in "ab":
-        sized = salted_join(sized, texts.select("set", "size").toDF(end, f"{end}_size"), [end], keys_from=pairs)
-    pieces = (F.pmod(F.xxhash64(end), F.ceil(F.col(f"{end}_size") / (BLOCK_BYTES // PART_ROWS))) for end in "ab")
-    batched = scratch.store(sized.withColumn("batch", F.xxhash64("tile", *pieces)))
-    needs = scratch.store(batched.selectExpr("batch", "stack(2, a, a_size, b, b_size) AS (set, size)").distinct())
-    node = F.pmod("batch", F.lit(parts_for(pairs.sparkSession, needs.agg(F.sum("size")).first()[0], BLOCK_BYTES)))
-    loaded = needs.select(node.alias("node"), "set").distinct().join(texts.drop("size"), "set")
-    both = batched.select(node.alias("node"), "a", "b").groupBy("node").cogroup(loaded.groupBy("node"))
+def _confirmed(texts: DataFrame, ratio: Fraction, width: int, scratch: Scratch, batches: DataFrame) -> DataFrame:
+    """The pairs (a, b) in stored `BATCH` rows whose full sets are similar enough. A task gets each text once."""
+    n_nodes = parts_for(batches.sparkSession, batches.agg(F.sum("weight")).first()[0] or 0, BATCH_WEIGHT)
+    placed, needs = (batches.withColumn("node", F.pmod(F.xxhash64("batch"), F.lit(n_nodes))) for _ in range(2))
+    loaded = needs.select("node", F.explode("sets").alias("set")).distinct().join(texts, "set")
+    both = placed.groupBy("node").cogroup(loaded.groupBy("node"))
     return scratch.store(both.applyInArrow(lambda some, own: _similar(some, own, ratio, width), "a bigint, b bigint"))
 
 
-def _similar(pairs: pa.Table, texts: pa.Table, ratio: Fraction, width: int) -> pa.Table:
-    pairs, texts = pairs.select(["a", "b"]).sort_by("a"), texts.sort_by("set")
+def _similar(batches: pa.Table, texts: pa.Table, ratio: Fraction, width: int) -> pa.Table:
+    pairs, texts = pa.table(unpack_pairs(batches)).sort_by("a"), texts.sort_by("set")
     shingles, offsets = shingle_sets(texts["text"], width)
     (distinct, numbers), sizes = np.unique(shingles, return_inverse=True), np.diff(offsets)
     one, other = (np.searchsorted(texts["set"].to_numpy(), pairs[end].to_numpy()) for end in "ab")

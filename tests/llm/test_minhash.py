@@ -23,11 +23,11 @@ def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, without_broad
     noise = draw.integers(1 << index.bits, size=(150, index.length))
     matrix = np.where(draw.random(noise.shape) < 0.35, noise, 0).astype(index.dtype)
     labels = [0 if at < 70 else at // 2 for at in range(len(matrix))]
-    rows = [(at, labels[at], row.tobytes()) for at, row in enumerate(matrix)]
+    rows = [(at, labels[at], row.tobytes(), at * 1000) for at, row in enumerate(matrix)]
     apart = {(a, b): (matrix[a] != matrix[b]).sum() for a, b in combinations(range(150), 2) if labels[a] != labels[b]}
     assert {index.radius, index.radius + 1} <= set(apart.values())
     with Scratch(spark, "test") as scratch:
-        table = scratch.store(small_table(spark, rows, "set bigint, label bigint, signature binary"))
+        table = scratch.store(small_table(spark, rows, "set bigint, label bigint, signature binary, weight bigint"))
         found = HammingJoin(table, index, scratch).pairs_across(table)
         assert_rows(found, [pair for pair, distance in apart.items() if distance <= index.radius])
 
