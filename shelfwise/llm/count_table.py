@@ -40,15 +40,16 @@ class Entries(NamedTuple):
         keys = np.concatenate([_unpack_keys(cell) for cell in rows["keys"]])
         return cls(keys, np.hstack([_unpack_counts(cell) for cell in rows["counts"]]))
 
-    def take(self, places: np.ndarray | slice) -> Entries:
-        return Entries(self.keys[places], self.counts[:, places])
-
-    def combined(self) -> Entries:
-        """One entry per key, in ascending order."""
-        keys, counts = self.take(np.argsort(self.keys))
-        lasts = ragged.run_offsets(keys)[1:] - 1
-        sums = np.diff(np.cumsum(counts[:-1], axis=1)[:, lasts], prepend=0)
-        return Entries(keys[lasts], np.vstack((sums, counts[-1, lasts])))
+    def combined(self, chosen: np.ndarray | None = None) -> Entries:
+        """One entry per key, in ascending order, from all entries or from those at the `chosen` places."""
+        order = np.argsort(self.keys) if chosen is None else chosen[np.argsort(self.keys[chosen])]
+        keys = self.keys[order]
+        offsets = ragged.run_offsets(keys)
+        counts = np.zeros((len(self.counts), len(offsets) - 1), np.int64)
+        for kind in np.flatnonzero(self.counts[:-1].any(axis=1)):
+            counts[kind] = ragged.sums(self.counts[kind].take(order), offsets)
+        counts[-1] = self.counts[-1].take(order[offsets[:-1]])
+        return Entries(keys[offsets[:-1]], counts)
 
 
 class CountTable:
@@ -77,7 +78,7 @@ class CountTable:
             def send(rows: pa.Table, replies: pa.Table) -> pa.Table:
                 entries = entries_of(rows, replies)
                 due = np.flatnonzero(shards.of(entries.keys, hop=-1) % passes == turn)
-                return _deal(shards, rows, entries.take(due).combined())
+                return _deal(shards, rows, entries.combined(due))
 
             return send
 
@@ -146,7 +147,9 @@ def _look_up(
             keys = _unpack_keys(packed_keys)
             places = np.searchsorted(keys[:-1], asked)
             known = np.flatnonzero(keys[places] == asked)
-            found[:, known] = _unpack_counts(packed_counts)[np.ix_(kinds, places[known])]
+            counts, places = _unpack_counts(packed_counts), places[known]
+            for row, kind in zip(found, kinds):
+                row[known] = counts[kind].take(places)
         return _replies(requests, found, offsets)
 
     def pass_back(requests: pa.Table, replies: pa.Table) -> pa.Table:
@@ -168,7 +171,7 @@ def _deal(shards: Shards, rows: pa.Table, entries: Entries) -> pa.Table:
     """What the node of `rows` sends of its combined entries to each shard."""
     targets = shards.of(entries.keys)
     offsets = ragged.run_offsets(targets)
-    shares = [entries.take(slice(*span)) for span in pairwise(offsets)]
+    shares = [Entries(entries.keys[start:end], entries.counts[:, start:end]) for start, end in pairwise(offsets)]
     return pa.table(
         {
             "shard": targets[offsets[:-1]].astype(np.int64),
@@ -202,13 +205,13 @@ def _unpack_keys(cell: pa.Scalar) -> np.ndarray:
 
 def _pack_counts(counts: np.ndarray) -> bytes:
     shape, small = np.array(counts.shape, np.int64), np.minimum(counts, _LARGE).astype(np.uint8)
-    return _compress(shape.tobytes() + small.tobytes() + counts[small == _LARGE].tobytes())
+    return _compress(shape.tobytes() + small.tobytes() + counts[small == _LARGE].astype(np.int64).tobytes())
 
 
 def _unpack_counts(cell: pa.Scalar) -> np.ndarray:
     shape, data = np.split(_expand(cell), [16])
     small, large = np.split(data, [shape.view(np.int64).prod()])
-    counts = small.astype(np.int64)
+    counts = small.astype(np.int32 if large.view(np.int64).max(initial=0) < 2**31 else np.int64)
     counts[small == _LARGE] = large.view(np.int64)
     return counts.reshape(shape.view(np.int64))
 

@@ -38,7 +38,7 @@ _SPEAKER = len(STATISTICS)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 WORD_BYTES = 6
 _BOUNDARY = 0
-# The counts of one order are summed in this many passes, which divides the room that their shuffle takes.
+# The middle orders need the most room, beside the stored highest one, and are summed in this many passes.
 _PASSES = 2
 
 
@@ -128,7 +128,8 @@ def train(trusted: DataFrame, order: int = 3) -> NgramModel:
                     keys_of = partial(_keys, order=order, n=n + 1)
                     longer = scratch.store(counts.look_up(blocks.groupBy("node"), keys_of, [COUNT, _SPEAKER]))
                 informed = blocks.groupBy("node").cogroup(longer.groupBy("node"))
-                entries_of, passes = partial(_entries, order=order, n=n), passes_for(spark, size, _PASSES)
+                entries_of = partial(_entries, order=order, n=n)
+                passes = passes_for(spark, size, _PASSES if 1 < n < order else 1)
                 tallies[n] = _Tally(*counts.add(f"order {n}", informed, entries_of, _Tally.of, passes))
     words = tallies[1]
     root = (0, words.n1, words.n2, words.n3 + words.n4 + words.n_more, words.total)
@@ -147,7 +148,7 @@ def discounts(count_of_counts: Sequence[int]) -> tuple[float, ...]:
 def without_own_counts(grams: Grams, statistics: Sequence[np.ndarray], copies: np.ndarray) -> list[np.ndarray]:
     """The `STATISTICS` that each text would find had the model not been trained on its `copies`."""
     owners = ragged.owners_of(grams.offsets)
-    lost, salt = np.zeros_like(statistics[-1]), mix(owners.view(np.uint64))
+    lost, salt = np.zeros(statistics[-1].shape, np.int64), mix(owners.view(np.uint64))
     lost[COUNT] = copies[owners]
     left = []
     for keys, whole in zip(grams.keys[::-1], statistics[::-1]):
@@ -182,12 +183,14 @@ def _entries(block: pa.Table, replies: pa.Table, order: int, n: int) -> Entries:
     grams, node, copies = Grams.of(block["text"], order), block["node"][0].as_py(), block["copies"].to_numpy()
     if n == order:
         keys = np.concatenate((grams.text_keys(), grams.keys[n]))
-        shares = np.zeros((len(STATISTICS), len(keys)), np.int64)
+        shares = np.zeros((_SPEAKER + 1, len(keys)), np.int64)
         shares[TOTAL, : len(copies)], shares[COUNT, len(copies) :] = copies, np.repeat(copies, np.diff(grams.offsets))
     else:
         (counts, speakers), places = answers(grams.keys[n + 1], replies)
-        keys, shares = grams.keys[n], grams.hand_down(_at_one_place(counts * (speakers == node), places))
-    return Entries(keys, np.vstack((shares, np.full(len(keys), node))))
+        keys, shares = grams.keys[n], np.empty((_SPEAKER + 1, len(places)), counts.dtype)
+        shares[:_SPEAKER] = grams.hand_down(_at_one_place(counts * (speakers == node), places))
+    shares[_SPEAKER] = node
+    return Entries(keys, shares)
 
 
 def _at_one_place(values: np.ndarray, places: np.ndarray) -> np.ndarray:

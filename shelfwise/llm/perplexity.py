@@ -157,13 +157,13 @@ def _score_block(block: pa.Table, replies: pa.Table, order: int, smoothing: Smoo
     grams = Grams.of(block["text"], order)
     counts, places = answers(_keys_of(grams), replies)
     copies, places = counts[TOTAL, places[: len(block)]], places[len(block) :].reshape(order, -1)
-    n_symbols = np.diff(grams.offsets)
+    n_symbols, by_key = np.diff(grams.offsets), np.ascontiguousarray(counts.T)
 
     def log_probabilities(texts: np.ndarray, held_out: bool) -> np.ndarray:
         symbols = ragged.ranges(grams.offsets[texts], n_symbols[texts])
         some = Grams(grams.keys.take(symbols, axis=1), ragged.offsets_of(n_symbols[texts]))
         root = np.broadcast_to(np.array(smoothing.root)[:, None], (len(STATISTICS), len(symbols)))
-        statistics = [root, *(counts.take(of_order[symbols], axis=1) for of_order in places)]
+        statistics = [root, *(by_key.take(of_order[symbols], axis=0).T for of_order in places)]
         if held_out:
             statistics = without_own_counts(some, statistics, copies[texts])
         return smoothing.log_probabilities(some, statistics)
