@@ -6,7 +6,7 @@ import pytest
 
 from shelfwise.session import build_session
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import data_folder
+from tests.support import assert_rows, data_folder, write_tables
 
 
 def pytest_addoption(parser):
@@ -44,6 +44,12 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return write_empty_tables(data_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def check(spark, tmp_path):
+    """Assert that a query gives the expected rows on tables that are given as lists of records."""
+    return lambda query, expected, **tables: assert_rows(query(spark, write_tables(tmp_path, **tables)), expected)
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Plan joins as they would be if both sides were large."""

@@ -3,14 +3,11 @@
 import math
 from datetime import datetime, timedelta
 
-import pytest
-
 from shelfwise.graph import queries as graph
 from shelfwise.ml.queries import analysis, evaluation, text
 from shelfwise.search import queries as search
 from shelfwise.streaming import queries as streaming
 from shelfwise.warehouse import queries as warehouse
-from tests.support import assert_rows, write_tables
 
 LEXICON = [{"word": "the", "is_stop": True}, {"word": "cat", "is_stop": False}]
 
@@ -31,11 +28,6 @@ def arriving(seconds, **more):
     return {"arrived_at": at(seconds), "ts": at(seconds), **more}
 
 
-@pytest.fixture
-def check(spark, tmp_path):
-    return lambda query, expected, **tables: assert_rows(query(spark, write_tables(tmp_path, **tables)), expected)
-
-
 def test_a_vertex_that_nobody_links_to_loses_its_rank(check):
     edges = records("src dst", (1, 2), (1, 2), (2, 2), (3, 4), (5, None))
     check(graph.graph_pagerank, [(2, 1 + 0.85**10)], follow_edges=edges)
