@@ -6,7 +6,7 @@ anchor form a *piece*. Equal windows have equal anchors, so a Burrows-Wheeler tr
 anchors finds all repeats of their windows (see `burrows_wheeler`).
 
 Counting comes first and keeps the transforms small. A piece whose anchor occurs once has nothing to be compared
-with, and equal pieces enter as one string with a weight, if their anchor has any other piece.
+with, and equal pieces enter as one string with a weight.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ from shelfwise.llm.burrows_wheeler import repeated_windows
 from shelfwise.llm.exchange import BLOCK_BYTES, Counts, Keys, parts_for, thin_repeats, with_corpus_counts
 from shelfwise.llm.hashing import GOLDEN, eight_bytes_at, mix
 from shelfwise.llm.rows import ROW, attach, keyed_texts, unused_name, whole_text, with_fields
+from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import Scratch
 
 # A mark is a range of window starts. Those without `bytes` may repeat; those with them are pieces to look into.
-_MARKS = f"{ROW}, start int, end int, anchor bigint, weight int, crowded boolean, bytes binary"
+_MARKS = f"{ROW}, start int, end int, anchor bigint, weight int, frequent boolean, bytes binary"
 # Arrays of these many bytes stay in the processor's cache.
 _SCAN_BYTES = 1 << 15
 _TRANSFORM_BYTES = 1 << 17
@@ -42,8 +43,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_anchor_pieces: int
     (start, end). All occurrences go: overlapping ones, those within one text, and those in repeated rows.
     Matches never cross texts. A null, empty or short text loses nothing.
 
-    An anchor with over `max_anchor_pieces` pieces would overload one task. Its windows are spread over all tasks
-    and compared by their own 128-bit hashes, so this bound does not affect the result.
+    An anchor with over `max_anchor_pieces` different pieces would overload one task. Its windows are spread over all
+    tasks and compared by their own 128-bit hashes, so this bound does not affect the result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be 2 at least")
@@ -52,9 +53,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_anchor_pieces: int
         texts = thin_repeats(keyed_texts(docs), copies=2)
         marks = scratch.store(with_corpus_counts(texts, analyse, _MARKS, np.uint64, min_bytes / 6))
         pieces = marks.where(F.col("bytes").isNotNull())
-        single = _single_by_transform(pieces.where("NOT crowded"), min_bytes).unionByName(
-            _single_by_hash(pieces.where("crowded"), min_bytes)
-        )
+        frequent = pieces.where("frequent")
+        crowded = scratch.store(frequent.groupBy("anchor").count().where(F.col("count") > max_anchor_pieces))
+        sparse, dense = (salted_join(frequent, crowded, ["anchor"], how) for how in ("left_anti", "left_semi"))
+        single = _single_by_transform(pieces.where("NOT frequent").unionByName(sparse), min_bytes)
+        single = single.unionByName(_single_by_hash(dense, min_bytes))
         suspected = marks.where(F.col("bytes").isNull()).select("row", "start", "end")
         both = suspected.withColumn("repeats", F.lit(True)).unionByName(single.withColumn("repeats", F.lit(False)))
         name = unused_name(docs, "_marks")
@@ -91,14 +94,14 @@ class _Pieces:
         suspect = (anchor_totals > 1) | (copies > 1)
         suspected = self._marks(*_merge_touching(self.starts[suspect], self.ends[suspect]))
 
-        sent = chosen & (anchor_totals > copies)
+        sent = chosen & suspect
         sizes = (self.ends - self.starts)[sent] + self.length - 1
         pieces = self._marks(
             self.starts[sent],
             self.ends[sent],
             anchor=self.anchors[sent].view(np.int64),
             weight=np.minimum(copies[sent], 2).astype(np.int32),
-            crowded=anchor_totals[sent] > self.max_anchor_pieces,
+            frequent=anchor_totals[sent] > self.max_anchor_pieces,
             bytes=ragged.pack(self.data[ragged.ranges(self.starts[sent], sizes)], ragged.offsets_of(sizes)),
         )
         return pa.concat_tables([suspected, pieces], promote_options="default")
