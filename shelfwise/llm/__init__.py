@@ -5,5 +5,7 @@ The operators take a table of documents with at least `doc_id` and `text`, and a
 - A null text is an empty text. A null id, language or source is a value like any other.
 - A row is identified by its id together with its text, so ids may repeat. Every input row gets its own result.
 - Other columns pass through untouched, except that one named like a result column is replaced by it.
+- A text is never cut or split, however long. One task works on it whole and needs up to a hundred times its size
+  meanwhile, so 1 GB of memory per core carries texts of about 10 MB.
 - An empty table gives an empty result with the usual columns.
 """

@@ -99,7 +99,9 @@ class CountTable:
         self.close()
         self._shards, self._store, self._rows = shards, store, rows
 
-    def look_up(self, askers: GroupedData, keys_of: Callable[[pa.Table], np.ndarray], kinds: Sequence[int]) -> DataFrame:
+    def look_up(
+        self, askers: GroupedData, keys_of: Callable[[pa.Table], np.ndarray], kinds: Sequence[int]
+    ) -> DataFrame:
         """The `REPLIES` to blocks that are grouped by `node`, with these kinds of counts. See `answers`."""
         return _look_up(self._rows.select("node", "keys", "counts"), self._shards, askers, keys_of, list(kinds))
 
@@ -222,4 +224,5 @@ def _compress(data: bytes) -> bytes:
 
 def _expand(cell: pa.Scalar) -> np.ndarray:
     packed = memoryview(cell.as_buffer())
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), np.uint8)
+    size = int.from_bytes(packed[:8], "little")
+    return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint8)

@@ -277,7 +277,8 @@ def holds_item(text: str, item: str, width: int = 8, min_windows: int = 6, min_c
         slots = {at: {at + step for step, token in enumerate(wanted[at]) if token in "#@"} for at in matched}
         pairs = [(own[slot], other[slot + shift]) for slot in set().union(*slots.values())]
         repeats, kept = len(pairs) - len({was for was, _ in pairs}), len(pairs) - len(set(pairs))
-        if kept >= min_consistency * repeats and (matched == places or any(2 * len(s) <= width for s in slots.values())):
+        anchored = any(2 * len(s) <= width for s in slots.values())
+        if kept >= min_consistency * repeats and (matched == places or anchored):
             standing |= matched
     return bool(places) and len(standing) >= min(min_windows, len(places))
 

@@ -41,7 +41,9 @@ def test_groups_equal_those_from_all_pairs(spark, without_broadcast):
     texts = tangled_texts(writer)
     writer.random.shuffle(texts)
     rows = [*enumerate(texts), *(row[:2] for row in odd_rows(writer)), (None, texts[0])]
-    assert_rows(group_near_copies(documents(spark, rows)).select(*RESULT), brute_force.near_copy_groups(rows))
+    grouped = group_near_copies(documents(spark, rows))
+    assert_rows(grouped.select(*RESULT), brute_force.near_copy_groups(rows))
+    assert_extra_columns_untouched(grouped)
 
 
 def test_links_equal_those_from_all_pairs_of_different_sets(spark, without_broadcast):

@@ -95,11 +95,19 @@ def test_shard_rows_carry_their_checksum(spark, tables, texts):
 @pytest.mark.parametrize(
     "query",
     [
+        queries.perplexity_verdicts,
         queries.personal_data_spans,
+        queries.near_copy_components,
         queries.texts_without_template_lines,
         queries.repeated_passages,
         queries.page_main_texts,
         queries.quality_rule_verdicts,
+        queries.source_mix,
+        queries.balanced_shards,
+        queries.benchmark_leaks,
+        queries.token_alignments,
+        queries.minhash_components,
+        queries.benchmark_neighbours,
         corpus_pipeline.run,
     ],
 )
