@@ -66,6 +66,8 @@ def apply_to_frames(
     in_block = Window.partitionBy(*by, BLOCK).orderBy(*order, _VALUE)
     split = rows.where(blocks.is_split).select(*dict.fromkeys([*by, *order]), _VALUE, BLOCK)
     rows = rows.unionByName(_overlaps(split, by, in_block, max(-start, 0), max(end, 0)), allowMissingColumns=True)
+    # Without this, rows that come partitioned by their group would stay so, and a hot group in one task.
+    rows = rows.repartition(*by, BLOCK)
     placed = rows.withColumn(_PLACE, F.row_number().over(in_block)).sortWithinPartitions(*by, BLOCK, *order, _VALUE)
 
     passed = frame.drop("frame_rows", *rules)
