@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ _VARIANT_SETTINGS = {
 # Spark's names for the kinds of JSON values; all others are numbers that fit no bigint.
 _KINDS = dict(VOID="null", BOOLEAN="boolean", STRING="string", BIGINT="bigint", OBJECT="struct", ARRAY="array")
 _SCALARS = {"boolean": T.BooleanType(), "string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
-_STEP = re.compile(r"\[\]|\.(?:\\.|[^.\[\\])*", re.DOTALL)
+_STEP = r"\[\]|\.(?:\\.|[^.\[\\]++)*+"
 
 
 def discover_paths(frame: DataFrame, column: str) -> DataFrame:
@@ -47,13 +47,36 @@ def discover_paths(frame: DataFrame, column: str) -> DataFrame:
         return scratch.keep(counted.withColumn("merged_type", merged.otherwise("string")))
 
 
-def merged_schema(paths: DataFrame) -> T.StructType:
-    """The schema that `from_json` and the JSON reader can read the records with."""
-    root: dict = {}
-    types = dict(paths.select("path", "merged_type").distinct().toLocalIterator())
-    for path in types:
-        reduce(lambda node, step: node.setdefault(step, {}), _STEP.findall(path), root)
-    return _data_type("$", root, {**types, "$": "struct"})
+def merged_schema(paths: DataFrame, max_fields: int = 10_000) -> T.StructType | T.MapType:
+    """The schema that `from_json` can read the records with, as can the JSON reader if it is a struct.
+
+    Keys that are data, such as ids, would make it grow with the table. Level by level, objects therefore get their
+    fields from the narrowest on while `max_fields` lasts, and the others become maps from key to the value's text.
+    """
+    last_step = rf"(?s)^(\$(?:{_STEP})*)({_STEP})\z"
+    parent, step = (F.regexp_extract("path", last_step, group) for group in (1, 2))
+    typed = paths.select(parent.alias("parent"), step, "merged_type").distinct()
+    members, wide, opened, room = defaultdict(dict), set(), {"$": "struct"}, max_fields
+    while opened:
+        level = typed.where(F.col("parent").isin(*opened))
+        for n_members, path in sorted(level.groupBy("parent").count().select("count", "parent").collect()):
+            if opened[path] == "struct" and (room := room - n_members) < 0:
+                wide.add(path)
+        found = level.where(~F.col("parent").isin(*wide)).collect()
+        for path, name, kind in found:
+            members[path][name] = kind
+        opened = {path + name: kind for path, name, kind in found if kind in ("struct", "array")}
+
+    def data_type(path: str, kind: str) -> T.DataType:
+        if path in wide:
+            return T.MapType(T.StringType(), T.StringType())
+        inner = {name: data_type(path + name, its_kind) for name, its_kind in members[path].items()}
+        if kind == "struct":
+            fields = sorted((re.sub(r"\\(.)", r"\1", name[1:]), of_field) for name, of_field in inner.items())
+            return T.StructType([T.StructField(*field) for field in fields])
+        return T.ArrayType(inner.get("[]", T.StringType())) if kind == "array" else _SCALARS[kind]
+
+    return data_type("$", "struct")
 
 
 def _members(containers: DataFrame) -> DataFrame:
@@ -68,13 +91,3 @@ def _members(containers: DataFrame) -> DataFrame:
 def _kind(value: Column) -> Column:
     names = F.create_map(*(F.lit(name) for pair in _KINDS.items() for name in pair))
     return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("double"))
-
-
-def _data_type(path: str, steps: dict, types: Mapping[str, str]) -> T.DataType:
-    kind = types.get(path, "string")
-    if kind == "array":
-        return T.ArrayType(_data_type(f"{path}[]", steps.get("[]", {}), types))
-    if kind == "struct":
-        fields = ((re.sub(r"\\(.)", r"\1", step[1:]), _data_type(path + step, steps[step], types)) for step in steps)
-        return T.StructType([T.StructField(*field) for field in sorted(fields)])
-    return _SCALARS[kind]

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shelfwise.cli import main
 from shelfwise.session import small_table
 from shelfwise.sources import snapshots
+from shelfwise.sources.json_schema import discover_paths, merged_schema
 from shelfwise.sources.queries import csv_line_ingest, json_schema_discovery
 from shelfwise.warehouse.listed import ListedTable
 from shelfwise.warehouse.queries import audited_table_load, partition_upkeep
@@ -122,3 +123,11 @@ def test_audit_figures_count_only_written_rows(spark, tmp_path):
 def test_a_single_day_is_delivered_and_archived(spark, tmp_path):
     tables = write_tables(tmp_path, reviews=[{"review_id": 5, "arrived_at": datetime(2024, 3, 9, 23, 59)}])
     assert_rows(partition_upkeep(spark, tables), [("archive", date(2024, 3, 9), 1, 5, 5)])
+
+
+def test_an_object_whose_keys_are_ids_becomes_a_map(spark):
+    records = [(json.dumps({"size": {"w": at}, "seen": [{f"id.{at}": {"n": at}}]}),) for at in range(50)]
+    table = small_table(spark, records, "props string")
+    schema = merged_schema(discover_paths(table, "props"), max_fields=20)
+    assert schema.simpleString() == "struct<seen:array<map<string,string>>,size:struct<w:bigint>>"
+    assert table.select(F.from_json("props", schema)).first()[0].seen == [{"id.0": '{"n":0}'}]
