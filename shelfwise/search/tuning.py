@@ -68,4 +68,5 @@ def read_choice(spark: SparkSession, location: str | None) -> Bm25:
     """The model that the last tuning published at `location` chose; without a location, the default one."""
     if location is None:
         return Bm25()
-    return Bm25(**json.loads(filesystem.read_text(spark, f"{snapshots.current_version(spark, location)}/constants.json")))
+    version = snapshots.current_version(spark, location)
+    return Bm25(**json.loads(filesystem.read_text(spark, f"{version}/constants.json")))

@@ -54,7 +54,8 @@ def attribute_reviews(
     right = right.toDF(*(f"view_{name}" for name in right.columns))
     slots = F.sequence(time_slot(F.col("ts") - F.lit(within), _SLOT_LENGTHS * within), slot)
     copies = (F.size(slots) * busy.pieces(_PAIR)).alias("copies")
-    left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, copies, F.explode(slots).alias("slot"))
+    each_slot = F.explode(slots).alias("slot")
+    left = reviews.where(can_match).select("review_id", *_PAIR, "ts", EVENT_TIME, copies, each_slot)
     left = busy.replicate(left, _PAIR)
 
     reviewed, viewed = F.col(EVENT_TIME), F.col(f"view_{EVENT_TIME}")

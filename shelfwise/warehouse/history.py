@@ -24,7 +24,8 @@ def publish_history(articles: DataFrame, feed: DataFrame, location: str) -> Data
     and the article's next change ends it, also a delete. Of the valid changes at one moment only the highest id
     counts. An article with a third of all changes is numbered by many tasks.
     """
-    changes = valid_changes(feed).select("doc_id", F.col("changed_at").alias("valid_from"), "change_id", "op", *_CONTENT)
+    valid_from = F.col("changed_at").alias("valid_from")
+    changes = valid_changes(feed).select("doc_id", valid_from, "change_id", "op", *_CONTENT)
     counted = latest_per_key(changes, ["doc_id", "valid_from"], ["change_id"]).drop("versions")
     originals = articles.select("doc_id", F.lit("upsert").alias("op"), *_CONTENT)
     starts = F.col("op") == "upsert"

@@ -37,9 +37,12 @@ def paths_of(table: ListedTable) -> set[str]:
     return {path for (path,) in rows_of(table.files().select("path"))}
 
 
-@pytest.mark.parametrize("unit, n_partitions, n_opened", [("years", 4, 1), ("months", 5, 2), ("days", 6, 2), ("hours", 7, 2)])
+@pytest.mark.parametrize(
+    "unit, n_partitions, n_opened", [("years", 4, 1), ("months", 5, 2), ("days", 6, 2), ("hours", 7, 2)]
+)
 def test_a_filter_on_time_opens_only_the_partitions_that_can_match(spark, tmp_path, unit, n_partitions, n_opened):
-    table = ListedTable.create(timed_rows(spark, TIMES), f"{tmp_path}/odd [name] 100%", [getattr(transforms, unit)("ts")])
+    layout = [getattr(transforms, unit)("ts")]
+    table = ListedTable.create(timed_rows(spark, TIMES), f"{tmp_path}/odd [name] 100%", layout)
     period = table.read(Within("ts", date(2024, 1, 1), "2024-03-10 03:00:00"))
     assert_rows(period, [(2, TIMES[2]), (3, TIMES[3])])
     assert (table.partitions().count(), len(period.inputFiles())) == (n_partitions, n_opened)

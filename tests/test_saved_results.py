@@ -55,7 +55,11 @@ def test_the_first_best_constants_are_chosen_and_ranking_accepts_them(spark, tmp
     tables = write_tables(tmp_path, articles=articles, search_queries=queries, qrels=qrels, lexicon=[])
     tuned = search_parameter_tuning(spark, tables, f"{tmp_path}/tuned", k1_values=[2], b_values=[0.75, 0.25, 0.5])
     second = 1 / math.log2(3)
-    expected = [(1, 2.0, 0.25, second, 1.0, False), (2, 2.0, 0.5, 1.0, second, True), (3, 2.0, 0.75, 1.0, second, False)]
+    expected = [
+        (1, 2.0, 0.25, second, 1.0, False),
+        (2, 2.0, 0.5, 1.0, second, True),
+        (3, 2.0, 0.75, 1.0, second, False),
+    ]
     assert_rows(tuned, expected)
     best = search_bm25_top10(spark, tables, tuning=f"{tmp_path}/tuned").where("query_id = 2 AND rank = 1").first()
     assert best.score == pytest.approx(math.log(1.2) * 3 / (1 + 2 * (0.5 + 0.5 / 5.5)))
@@ -70,7 +74,8 @@ def test_the_collection_can_be_read_as_of_any_time(spark, tmp_path):
     ]
     tables = write_tables(tmp_path, articles=[{"doc_id": 1, "text": "first"}], article_changes=changes)
     history = article_version_history(spark, tables, f"{tmp_path}/history").drop("doc_id", "category")
-    assert_rows(history, [(1, None, None, noon[0], "first"), (2, 2, *noon[:2], "edited"), (3, 4, noon[2], None, "back")])
+    versions = [(1, None, None, noon[0], "first"), (2, 2, *noon[:2], "edited"), (3, 4, noon[2], None, "back")]
+    assert_rows(history, versions)
     for time, texts in {"2000-01-01": ["first"], noon[0]: ["edited"], noon[1]: [], noon[2]: ["back"]}.items():
         assert_rows(collection_as_of(spark, f"{tmp_path}/history", time), [(1, text, None) for text in texts])
 

@@ -64,7 +64,8 @@ def test_the_replayed_points_equal_a_plain_recurrence(spark, awkward_dir):
         nearest = ((own[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
         counts = np.bincount(nearest, minlength=2).tolist()
         for at in np.flatnonzero(counts):
-            centers[at] = (weights[at] / 2 * centers[at] + own[nearest == at].sum(axis=0)) / (weights[at] / 2 + counts[at])
+            arrived = own[nearest == at].sum(axis=0)
+            centers[at] = (weights[at] / 2 * centers[at] + arrived) / (weights[at] / 2 + counts[at])
         weights = [weight / 2 + count for weight, count in zip(weights, counts)]
         if min(weights) < 1e-8 * max(weights):
             heavy = np.argmax(weights)

@@ -62,7 +62,8 @@ def test_stored_frontiers_cover_earlier_lines_in_a_later_run(spark, tmp_path_fac
 def test_a_frontier_column_keeps_its_type_through_parquet_and_a_shuffle(spark, tmp_path):
     aggregator = frontier_aggregator()
     for offer in [(1.0, 5.0), (2.0, 6.0), (1.0, 7.0)]:
-        states = accumulate(small_table(spark, [offer], "n double, price double"), aggregator, ["n", "price"], {"all": []})
+        one_offer = small_table(spark, [offer], "n double, price double")
+        states = accumulate(one_offer, aggregator, ["n", "price"], {"all": []})
         states.write.parquet(str(tmp_path), mode="append")
     stored = spark.read.parquet(str(tmp_path)).repartition(2)
     assert stored.schema["state"].dataType == FrontierType()
@@ -91,7 +92,8 @@ def test_a_callers_aggregate_ignores_how_a_hot_key_is_divided(spark, partitions,
         states = accumulate(rows, divisors, [F.col("id") * 2], {"key": ["key"], "all": []}, fan_in=fan_in)
         assert physical_plan(states).count("Exchange") == n_shuffles
         groups = [(3.0, "6 of 100"), (math.nan, "10 of 40"), (None, "14 of 22"), (1.0, "2 of 138")]
-        assert_rows(finish_states(states, divisors), [*(("key", *group) for group in groups), ("all", None, "2 of 300")])
+        finished = finish_states(states, divisors)
+        assert_rows(finished, [*(("key", *group) for group in groups), ("all", None, "2 of 300")])
     assert aggregate(rows.limit(0), divisors, ["id"], {"all": []}).isEmpty()
 
 

@@ -162,7 +162,8 @@ def test_the_calendar_follows_the_readers_clock(check):
 
 
 def test_a_review_belongs_to_the_visit_that_was_still_open(check):
-    views = [arriving(seconds, msg_id=key, view_id=key, user_id=1, url=f"/{key}") for key, seconds in enumerate((0, HOUR))]
+    starts = enumerate((0, HOUR))
+    views = [arriving(seconds, msg_id=key, view_id=key, user_id=1, url=f"/{key}") for key, seconds in starts]
     reviews = [arriving(seconds, review_id=key, user_id=1) for key, seconds in enumerate((-1, 599, 601, HOUR))]
     expected = [(1, 1, 1, "/0", 599_000), (3, 1, 2, "/1", 0)]
     check(histories.reviews_within_visits, expected, page_views=views, reviews=reviews)
@@ -199,7 +200,8 @@ def test_gaps_get_the_mean_the_lower_median_and_the_lowest_mode(check):
 
 
 def test_the_rarest_segment_has_no_indicator(check):
-    points = records("point_id segment hour_of_day features", *((key, name, 7, ten(2)) for key, name in enumerate("bbaB")))
+    rows = ((key, name, 7, ten(2)) for key, name in enumerate("bbaB"))
+    points = records("point_id segment hour_of_day features", *rows)
     coded = {"b": (0, [1.0, 0.0]), "B": (1, [0.0, 1.0]), "a": (2, [0.0, 0.0])}
     expected = [(key, coded[name][0], name, None, [*coded[name][1], 7.0, *ten(2)]) for key, name in enumerate("bbaB")]
     check(features.category_design_matrix, expected, labeled_points=points)
@@ -208,10 +210,12 @@ def test_the_rarest_segment_has_no_indicator(check):
 def test_a_constant_vector_has_one_cosine_coefficient(check):
     powers = [-2.0, 4.0, -8.0, -2.0, 4.0, -8.0, 4.0, -8.0, -8.0]
     expected = [(1, [-0.1] * 10, [-2.0 * i for i in range(10)], ten(round(-2 * math.sqrt(10), 9)), powers, [4.0] * 9)]
-    check(features.vector_transforms, expected, labeled_points=records("point_id features", (1, [-2.0] * 10), (2, [1.0])))
+    points = records("point_id features", (1, [-2.0] * 10), (2, [1.0]))
+    check(features.vector_transforms, expected, labeled_points=points)
 
 
 def test_unseen_terms_leave_the_prior_and_ties_go_to_the_first_category(check):
-    rows = records("doc_id text category", (1, "cat cat", "b"), (2, "the dog", "a"), (6, "cat cat", "a"), (7, "eel", None))
+    rows = records("doc_id text category", (1, "cat cat", "b"), (2, "the dog", "a"))
+    rows += records("doc_id text category", (6, "cat cat", "a"), (7, "eel", None))
     expected = [(6, "a", "b", math.log(1 / 2 * (3 / 4) ** 2)), (7, None, "a", math.log(1 / 2))]
     check(text.article_category_bayes, expected, articles=rows, lexicon=LEXICON)
