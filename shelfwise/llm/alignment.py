@@ -50,6 +50,9 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
         encoder = BatchEncoder([a, b])
         for texts in batches:
             yield _in_slices(lambda part: _align(*encoder.encode(part)), texts, texts)
+        # The worker lives on for later stages, and Arrow would hold on to the room of the encoder's words.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     return with_fields(docs, aligned(F.try_validate_utf8(whole_text())))
 
