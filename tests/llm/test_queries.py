@@ -67,7 +67,9 @@ def test_personal_data_digests(spark, tables, texts):
         kinds, listed = Counter(span[0] for span in spans), ",".join(":".join(map(str, span)) for span in spans)
         return doc_id, kinds["email"], kinds["ip"], kinds["card"], kinds["phone"], sha256(listed.encode())
 
-    assert_rows(queries.personal_data_spans(spark, tables).drop("spans", "scores"), [row(*doc) for doc in texts])
+    found = queries.personal_data_spans(spark, tables)
+    assert_rows(found.drop("spans", "scores", "has_personal_data"), [row(*doc) for doc in texts])
+    assert found.where("has_personal_data != (spans != '')").isEmpty()
 
 
 def test_repeated_passage_digests(spark, tables, texts):
