@@ -1,9 +1,9 @@
 """The exact highest dot products between two large tables of vectors, without scoring all pairs.
 
-Candidates are grouped into cones of like direction, and a cone is cut into blocks from its longest vector down. No
-score in a block exceeds the two lengths times the cosine of the angle to the cone's nearest edge (Ram and Gray, 2012).
-A seeker first tries its most promising blocks, and then only those that can still beat its k-th best. More candidates
-make more and narrower cones, so the share of the pairs that are scored falls as the tables grow.
+Candidates are grouped into shells of like length, and each shell into cones of like direction. No score in a cone
+exceeds the two lengths times the cosine of the angle to its nearest edge (Ram and Gray, 2012; Teflioudi, Gemulla and
+Mykytiuk, 2015). A seeker first tries the most promising cones, and then only those that can still beat its k-th best.
+More candidates make more and narrower cones, so the share of the pairs that are scored falls as the tables grow.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from shelfwise.workspace import Scratch
 CANDIDATES_PER_BLOCK = 5_000
 # Bounds the sample and the table of bounds that tasks get, whatever the number of candidates.
 MAX_CONES = 4096
-_SAMPLES_PER_CONE, _AXIS_ITERATIONS, _FIRST_TRIES = 32, 8, 2
+_SAMPLES_PER_CONE, _AXIS_ITERATIONS, _FIRST_TRIES = 32, 8, 3
+# Lengths within this ratio count as equal when shells are laid out.
+_SHELL_RATIO = 1.02
 # At most this many scores are held in a task's memory at a time.
 _SCORES_PER_STEP = 2_000_000
 # An angle near zero is known only to about this, so cones are widened by it.
@@ -46,12 +48,13 @@ def best_matches(seekers: DataFrame, candidates: DataFrame, k: int, per_block: i
     """For each seeker, the `k` candidates with the highest dot product; among equal scores, any.
 
     Both are stored tables of (id, factors), with finite vectors of one length. A zero vector scores 0 with all others.
+    A cone has about `per_block` candidates, and one with over twice as many is cut into blocks.
     """
     seeker, candidate, n_candidates = seekers.columns[0], candidates.columns[0], candidates.count()
     with Scratch(seekers.sparkSession, "matches") as scratch:
-        axes = _cone_axes(candidates, n_candidates, min(math.ceil(n_candidates / per_block), MAX_CONES))
-        blocks = scratch.store(_in_blocks(scratch.store(_in_cones(candidates, axes)), per_block))
-        bounds = _Bounds.of(blocks, axes)
+        cones = _Cones.of(candidates, n_candidates, min(math.ceil(n_candidates / per_block), MAX_CONES))
+        blocks = scratch.store(_in_blocks(scratch.store(cones.place(candidates)), 2 * per_block))
+        bounds = _Bounds.of(blocks, cones.axes)
         schema, work = f"{seeker} bigint, {candidate} bigint, score double", []
 
         def tried(askers: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -89,12 +92,13 @@ class _Bounds(NamedTuple):
         return cls(axes[to_numpy(tiers["cone"])], *map(to_numpy, tiers.columns[2:]))
 
     def most_promising(self, tastes: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
-        """For each seeker, flags for the tiers whose longest vector would score best if it lay on the axis."""
+        """For each seeker, flags for the longest tiers, and for those that would score best along their axis."""
         # Unlike a matrix product, this sum comes out the same in whichever batch a seeker arrives.
         promise = sum(np.multiply.outer(taste, axis) for taste, axis in zip(tastes.T, self.axes.T)) * self.longest
         n_tried = min(_FIRST_TRIES, len(self.sizes))
         chosen = np.zeros(promise.shape, bool)
         np.put_along_axis(chosen, np.argpartition(-promise, n_tried - 1, axis=1)[:, :n_tried], True, axis=1)
+        chosen[:, np.argsort(self.longest)[-n_tried:]] = True
         return chosen
 
     def still_hopeful(self, tastes: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
@@ -140,13 +144,51 @@ def _nearest(directions: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.concatenate([(directions[rows] @ axes.T).argmax(axis=1) for rows in _steps(len(directions), len(axes))])
 
 
-def _cone_axes(candidates: DataFrame, n_candidates: int, n_cones: int) -> np.ndarray:
-    """Unit vectors from spherical k-means on a sample. They affect how much is scored, but not the result."""
-    share = min(n_cones * _SAMPLES_PER_CONE / max(n_candidates, 1), 1.0)
-    drawn = candidates.sample(share, seed=0).union(candidates.limit(1))
-    lengths, directions = _polar(to_numpy(drawn.select("factors").toArrow()["factors"]))
-    directions = np.vstack((directions[lengths > 0], np.eye(1, directions.shape[1])))
-    axes = np.random.default_rng(0).permutation(directions)[: max(n_cones, 1)]
+class _Cones(NamedTuple):
+    """The lengths at which shells part, the `axes` of all cones, and the number of each shell's first cone."""
+
+    borders: np.ndarray
+    axes: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, candidates: DataFrame, n_candidates: int, n_cones: int) -> _Cones:
+        """About `n_cones`, from a sample. They affect how much is scored, but not the result.
+
+        From the longest vectors down, each shell holds twice as many as the one before, unless they are equally long.
+        """
+        share = min(n_cones * _SAMPLES_PER_CONE / max(n_candidates, 1), 1.0)
+        drawn = candidates.sample(share, seed=0).union(candidates.limit(1))
+        lengths, directions = _polar(to_numpy(drawn.select("factors").toArrow()["factors"]))
+        descending, per_cone = -np.sort(-lengths[lengths > 0]), max(len(lengths) // max(n_cones, 1), 1)
+        cuts = descending[per_cone * (2 ** np.arange(1, (len(descending) // per_cone).bit_length()) - 1)]
+        borders = np.unique(_SHELL_RATIO ** (np.rint(np.log(cuts) / math.log(_SHELL_RATIO)) - 0.5))
+        shells = np.where(lengths > 0, np.searchsorted(borders, lengths), -1)
+        axes = [_spherical_means(directions[shells == shell], per_cone) for shell in range(len(borders) + 1)]
+        return cls(borders, np.vstack(axes), np.cumsum([0, *map(len, axes)]))
+
+    def place(self, candidates: DataFrame) -> DataFrame:
+        """Add each candidate's `cone`, its `angle` to that cone's axis, and its `length`."""
+
+        @F.arrow_udf("cone bigint, angle double, length double")
+        def placed(factors: pa.Array) -> pa.Array:
+            lengths, directions = _polar(to_numpy(factors))
+            shells = np.searchsorted(self.borders, lengths)
+            cones = self.firsts[shells]
+            for shell in np.unique(shells):
+                own = self.axes[self.firsts[shell] : self.firsts[shell + 1]]
+                cones[shells == shell] += _nearest(directions[shells == shell], own)
+            angles = np.arccos(np.clip((directions * self.axes[cones]).sum(axis=1), -1, 1))
+            return pa.StructArray.from_arrays([cones, angles, lengths], ["cone", "angle", "length"])
+
+        return candidates.withColumn("placed", placed("factors")).select(*candidates.columns, "placed.*")
+
+
+def _spherical_means(directions: np.ndarray, per_axis: int) -> np.ndarray:
+    """Unit vectors by k-means, one for about `per_axis` of the unit vectors given, and at least one."""
+    if not len(directions):
+        return np.eye(1, directions.shape[1])
+    axes = np.random.default_rng(0).permutation(directions)[: max(round(len(directions) / per_axis), 1)]
     for _ in range(_AXIS_ITERATIONS):
         sums = np.zeros_like(axes)
         np.add.at(sums, _nearest(directions, axes), directions)
@@ -155,19 +197,8 @@ def _cone_axes(candidates: DataFrame, n_candidates: int, n_cones: int) -> np.nda
     return axes
 
 
-def _in_cones(candidates: DataFrame, axes: np.ndarray) -> DataFrame:
-    @F.arrow_udf("cone bigint, angle double, length double")
-    def placed(factors: pa.Array) -> pa.Array:
-        lengths, directions = _polar(to_numpy(factors))
-        cones = _nearest(directions, axes)
-        angles = np.arccos(np.clip((directions * axes[cones]).sum(axis=1), -1, 1))
-        return pa.StructArray.from_arrays([cones, angles, lengths], ["cone", "angle", "length"])
-
-    return candidates.withColumn("placed", placed("factors")).select(*candidates.columns, "placed.*")
-
-
 def _in_blocks(in_cones: DataFrame, per_block: int) -> DataFrame:
-    """Add `block`, whose numbers are consecutive within a cone, and `tier`."""
+    """Add `block`, whose numbers run on within a cone from its longest vectors down, and `tier`."""
     by_length = in_cones.withColumn("shortness", -F.col("length"))
     ranked = scan(by_length, ["cone"], ["shortness", in_cones.columns[0]], place=row_number())
     number = whole_quotient(F.col("place") - 1, per_block)

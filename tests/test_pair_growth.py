@@ -28,6 +28,16 @@ def test_the_share_of_scored_pairs_falls_even_where_all_vectors_are_equally_long
     assert shares[1] < shares[0] / 4 and shares[1] < 0.1
 
 
+def test_short_vectors_are_passed_over(spark):
+    random = np.random.default_rng(3)
+    seekers = random.normal(size=(50, 10))
+    candidates = random.normal(size=(8000, 10)) * random.lognormal(size=(8000, 1))
+    found = best_matches(vectors(spark, "seeker", seekers), vectors(spark, "candidate", candidates), 3, 50)
+    best = table_of(found.best, "seeker", "rank")
+    assert best.candidate.tolist() == [*np.argsort(-seekers @ candidates.T)[:, :3].flat]
+    assert found.share_scored < 0.1
+
+
 def test_nothing_matches_without_candidates(spark):
     found = best_matches(vectors(spark, "seeker", np.eye(2)), vectors(spark, "candidate", np.zeros((0, 2))), 3)
     assert found.best.isEmpty() and found.share_scored == 0
