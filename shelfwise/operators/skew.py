@@ -49,7 +49,7 @@ class HotKeys:
             shares = {key.item: key.share for key in found if key.column_name == column}
             # Powers of two keep the cases in `pieces` few.
             salts = (2 ** math.ceil(math.log2(share * tasks * _PIECES_PER_TASK)) for share in shares.values())
-            return cls(tuple(shares), tuple(salts), tuple(frame.schema[key].dataType for key in keys))
+            return cls(tuple(shares), tuple(salts), tuple(frame.schema.toNullable()[key].dataType for key in keys))
 
         return [described(column, keys) for column, keys in zip(hashed.columns, key_sets, strict=True)]
 
