@@ -191,7 +191,7 @@ def _promising_windows(docs: DataFrame, items: DataFrame, index: DataFrame, scra
             yield pa.record_batch({"key": np.unique(tokens.values[tokens.kinds == LITERAL]).view(np.int64)})
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexed, literal = filters.value
+        indexed, literal = map(KeyFilter, filters.value)
         for batch in ragged.slices(batches):
             tokens = canonicalise(batch["text"])
             readings = tokens.verbatim(), tokens.template(), tokens.template(~literal.may_hold(tokens.values))
@@ -201,7 +201,8 @@ def _promising_windows(docs: DataFrame, items: DataFrame, index: DataFrame, scra
 
     widths = [found.width for found in index.select("width").distinct().collect()]
     vocabulary = scratch.store(items.mapInArrow(literals, "key bigint"))
-    filters = docs.sparkSession.sparkContext.broadcast([KeyFilter.of(keys, scratch) for keys in (index, vocabulary)])
+    context = docs.sparkSession.sparkContext
+    filters = context.broadcast([KeyFilter.of(keys, scratch).words for keys in (index, vocabulary)])
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     probes = scratch.store(texts.mapInArrow(probe, f"{ROW}, {_WINDOW}").drop("width").distinct())
     filters.destroy()

@@ -143,10 +143,11 @@ def _texts_of(suspects: DataFrame, texts: DataFrame, signed: DataFrame, scratch:
     A filter of bounded size keeps nearly all other texts out of the join.
     """
     key = F.xxhash64("row").alias("key")
-    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(suspects.select(key), scratch))
+    wanted = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(suspects.select(key), scratch).words)
 
     def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(wanted.value.may_hold(batch["key"].to_numpy().view(np.uint64))) for batch in batches)
+        suspected = KeyFilter(wanted.value)
+        return (batch.filter(suspected.may_hold(batch["key"].to_numpy().view(np.uint64))) for batch in batches)
 
     keyed = texts.select("*", key, F.spark_partition_id().alias("origin"))
     passed = keyed.mapInArrow(sieve, keyed.schema)

@@ -110,7 +110,7 @@ class StratifiedIndex:
         narrowed = scratch.store(self.segments.mapInArrow(partial(_narrowed, wanted), _SEGMENT))
         weights = _weights(narrowed, wanted)[terms]
         offsets = np.searchsorted(owners, np.arange(len(rows) + 1))
-        queries = context.broadcast(_Queries(rows["query"].to_numpy(), vocabulary[terms], weights, offsets))
+        queries = context.broadcast(tuple(_Queries(rows["query"].to_numpy(), vocabulary[terms], weights, offsets)))
 
         def best(floors: np.ndarray, max_visits: int | None) -> DataFrame:
             hits = narrowed.mapInArrow(partial(_hits, queries, floors, k, max_visits), _HITS)
@@ -118,7 +118,7 @@ class StratifiedIndex:
 
         floors = np.ones(len(rows), np.int64)
         last = best(floors, 1).where(F.col("rank") == k).toArrow()
-        floors[np.searchsorted(queries.value.numbers, last["query"].to_numpy())] = last["score"].to_numpy()
+        floors[np.searchsorted(rows["query"].to_numpy(), last["query"].to_numpy())] = last["score"].to_numpy()
         found = scratch.store(best(floors, None))
         scratch.release(narrowed)
         wanted.destroy()
@@ -279,7 +279,7 @@ def _hits(
     shared: Broadcast, floors: np.ndarray, k: int, max_visits: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The documents that reach their query's floor and, when they are met, the task's best k scores so far."""
-    queries, segments = shared.value, _Segment.each(batches)
+    queries, segments = _Queries(*shared.value), _Segment.each(batches)
     leading = np.repeat(floors[:, None], k, axis=1)
     while held := list(islice(segments, _SEGMENTS_AT_ONCE)):
         hits = []

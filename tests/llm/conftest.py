@@ -1,6 +1,9 @@
 """Fixtures of the corpus tests."""
 
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 from shelfwise.llm import exchange
 
@@ -10,3 +13,15 @@ def several_hops(monkeypatch):
     """Send keys to their shards as for a huge corpus."""
     monkeypatch.setattr(exchange, "SHARD_KEYS", 500)
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
+
+
+@pytest.fixture(autouse=True)
+def plain_broadcasts(monkeypatch):
+    """Fail on broadcasting a class of this package. Unlike task code it goes by name, and executors may lack it."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"shelfwise." not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
