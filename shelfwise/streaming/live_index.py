@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.operators.topk import latest_per_key
 from shelfwise.search.analyzer import Analyzer
 from shelfwise.search.index import (
@@ -86,7 +87,8 @@ class LiveIndex:
         return self._current(unpack_postings(self._read("postings", PACKED_SCHEMA))).select("term", "doc_id", "tf")
 
     def _write(self, segment: int, index: InvertedIndex, versions: DataFrame, complete: bool) -> None:
-        tables = {"postings": pack_postings(index.postings), "lengths": index.lengths, "versions": versions}
+        by_article = versions.orderBy("doc_id")
+        tables = {"postings": pack_postings(index.postings), "lengths": index.lengths, "versions": by_article}
         with self._segments.commit(segment) as folder:
             for name, rows in tables.items():
                 rows.withColumn("segment", F.lit(segment).cast("bigint")).write.parquet(f"{folder}/{name}")
@@ -112,9 +114,13 @@ class LiveIndex:
         return rows.join(last_change, "doc_id", "left").where(is_current).drop("segment", "last")
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
-        """Leave out late and repeated changes. Deletes are remembered too, so old text never comes back."""
-        version = F.struct(*CHANGE_ORDER)
-        earlier = self._read("versions", _VERSIONS_SCHEMA).join(changes.select("doc_id"), "doc_id", "left_semi")
+        """Leave out late and repeated changes. Deletes are remembered too, so old text never comes back.
+
+        Versions are stored in the order of their ids, so only the pages within the batch's id ranges are read.
+        """
+        version, doc_id = F.struct(*CHANGE_ORDER), F.col("doc_id")
+        nearby = self._read("versions", _VERSIONS_SCHEMA).where(KeyRanges.of(changes, doc_id).hold(doc_id))
+        earlier = nearby.join(changes.select("doc_id"), "doc_id", "left_semi")
         compared = earlier.groupBy("doc_id").agg(F.max(version).alias("stored")).join(changes, "doc_id", "right")
         return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 
