@@ -29,7 +29,9 @@ from shelfwise.streaming.feeds import LiveFeed
 from shelfwise.streaming.jobs import Folders
 from shelfwise.streaming.words import count_words
 from shelfwise.warehouse.compaction import TARGET_BYTES, compact
+from shelfwise.warehouse.listed import ListedTable
 from shelfwise.warehouse.scripts import run_script
+from shelfwise.warehouse.versions import describe_versions, row_changes
 from shelfwise.workspace import job_scope
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -89,6 +91,21 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return compact(spark, options.table, options.target_bytes).partitions()
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the versions of a stored table, newest first."""
+    return describe_versions(ListedTable.open(spark, options.table)).orderBy("version", ascending=False)
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the rows that a stored table has gained and lost since an earlier version."""
+    return row_changes(*(ListedTable.open(spark, options.table, number) for number in (options.version, options.to)))
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give a stored table the contents of an earlier version again, and list its partitions."""
+    return ListedTable.open(spark, options.table).restore(options.version).partitions()
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score the raw rows of a Parquet table with a published model, and publish them."""
     return score_table(spark, options.model, options.table, options.output)
@@ -181,6 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     add("search-job", _search_job, "tables", "output")
     add("search", _search, "index", "text").add_argument("--tuning", help="the output of search_parameter_tuning")
     add("compact", _compact, "table").add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    add("versions", _versions, "table")
+    changes = add("changes", _changes, "table")
+    changes.add_argument("version", type=int)
+    changes.add_argument("--to", type=int, help="the later version; by default the newest")
+    add("restore", _restore, "table").add_argument("version", type=int)
     add("score", _score, "model", "table", "output")
     add("combine-timings", _combine_timings, "folder")
     add("word-count", _word_count, "text")

@@ -57,6 +57,19 @@ def current_version(spark: SparkSession, location: str) -> str:
     raise FileNotFoundError(f"nothing has been published at {location}")
 
 
+def numbered_version(spark: SparkSession, location: str, number: int) -> str:
+    """The folder of the committed version with this number. Versions count from 1, and a stopped job leaves a gap."""
+    folder = f"{location}/v{number:08d}"
+    if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
+        raise FileNotFoundError(f"no version {number} has been published at {location}")
+    return folder
+
+
+def number_of(folder: str) -> int:
+    """The number of the version in `folder`."""
+    return int(folder.rpartition("/v")[2])
+
+
 def publish(frame: DataFrame, location: str) -> DataFrame:
     """Make `frame` the current contents of the table at `location` and return the stored rows."""
     with new_version(frame.sparkSession, location) as folder:

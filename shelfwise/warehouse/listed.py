@@ -16,8 +16,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.operators.skew import salted_join
 from shelfwise.sources import filesystem, snapshots
 from shelfwise.warehouse.changes import delete_rows, merge_rows, update_rows
@@ -55,9 +56,12 @@ class ListedTable:
         return table.append(rows)
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> ListedTable:
-        """The newest version."""
-        version = snapshots.current_version(spark, f"{location}/{_VERSIONS}")
+    def open(cls, spark: SparkSession, location: str, number: int | None = None) -> ListedTable:
+        """The newest version, or the one with this `number`. An earlier one can be read, but not changed."""
+        if number is None:
+            version = snapshots.current_version(spark, f"{location}/{_VERSIONS}")
+        else:
+            version = snapshots.numbered_version(spark, f"{location}/{_VERSIONS}", number)
         stored = json.loads(filesystem.read_text(spark, f"{version}/layout.json"))
         transforms = tuple(Transform(**level) for level in stored["transforms"])
         layout = Layout(StructType.fromJson(stored["schema"]), transforms, tuple(stored["tracked"]))
@@ -86,10 +90,36 @@ class ListedTable:
             raise ValueError(f"delivered files have columns that the table lacks: {sorted(added)}")
         return table._commit(lambda _: table._described(table._plain(delivered), adopted=True))
 
+    @property
+    def number(self) -> int:
+        """The number by which `open` and `restore` know this version."""
+        return snapshots.number_of(self.version)
+
+    def versions(self) -> list[str]:
+        """The folders of all versions up to this one, oldest first."""
+        committed = snapshots.all_versions(self.spark, f"{self.location}/{_VERSIONS}")
+        return [version for version in committed if version <= self.version]
+
     def files(self, where: Filter = EVERYTHING) -> DataFrame:
         """(path, bytes, n_rows, partition_..., range_..., adopted) of the files that can hold a match."""
         return self._list().where("current").where(where.files(self.layout)).drop("current")
 
+    def files_with_keys(self, keys: DataFrame, key: str) -> DataFrame:
+        """The `files` that can hold a value of the column `key` of `keys`, other than null.
+
+        Files are ruled out by the partitions that are derived from that column and, for integers, by their ranges.
+        """
+        files, source, given = self.files(), self.layout.type_of(key), keys.select(column(key)).schema[0].dataType
+        are_integers = isinstance(source, IntegralType) and isinstance(given, IntegralType)
+        levels = [level for level in self.layout.transforms if level.column == key]
+        if levels and (are_integers or given == source):
+            wanted = keys.select(*(level.of(column(key), source).alias(level.name) for level in levels)).distinct()
+            files = files.join(wanted, wanted.columns, "left_semi").select(*map(column, files.columns))
+        if are_integers and key in self.layout.ranged:
+            extent = column(f"range_{key}")
+            files = files.where(KeyRanges.of(keys, column(key)).overlap(extent["low"], extent["high"]))
+        return files
+
     def partitions(self, where: Filter = EVERYTHING) -> DataFrame:
         """The partitions of those files, each with its `n_files`, `bytes` and `n_rows`."""
         files = self.files(where)
@@ -126,13 +156,27 @@ class ListedTable:
         return self._rewrite(where, lambda touched, matches: update_rows(touched, matches, assigned))
 
     def merge(self, changes: DataFrame, key: str, deletes: Column, assigns: Sequence[str]) -> ListedTable:
-        """Apply one change per key, as `changes.merge_rows` does. Only files with a changed key are rewritten."""
+        """Apply one change per key, as `changes.merge_rows` does.
+
+        Only the `files_with_keys` are searched, and of those only the ones with a changed key are rewritten.
+        """
         with Scratch(self.spark, "merged-changes") as scratch:
             changes = scratch.store(changes)
-            stored = self.read(file_column=_FILE)
+            stored = self.read_files(self.files_with_keys(changes, key).select("path", "adopted").collect(), _FILE)
             matched = salted_join(stored, changes.select(key), [key], "left_semi", spread_by=[_FILE])
             return self._rewrite_files(matched, lambda rows: merge_rows(rows, changes, key, deletes, assigns, None))
 
+    def restore(self, number: int) -> ListedTable:
+        """Undo all changes since an earlier version by listing its files again, which must not have been expired."""
+        earlier = self.open(self.spark, self.location, number)
+        if earlier.layout != self.layout:
+            raise ValueError(f"version {number} has another layout than the table has now")
+        returning = earlier.files().join(self.files().select("path"), "path", "left_anti")
+        # Planning a scan fails if one of its files is gone, before anything is published.
+        earlier.read_files(returning.select("path", "adopted").collect())
+        leaving = self.files().join(earlier.files().select("path"), "path", "left_anti")
+        return self._commit(lambda _: returning.withColumn("current", F.lit(True)), leaving)
+
     def replace_files(self, old: DataFrame | None, write: Callable[[str], None]) -> ListedTable:
         """Swap the files in the `path` column of `old` for those that `write` puts under the folder that it is given.
 
@@ -148,8 +192,7 @@ class ListedTable:
 
     def superseded_files(self) -> DataFrame:
         """(path, bytes) of the files that earlier versions list and this one does not."""
-        versions = snapshots.all_versions(self.spark, f"{self.location}/{_VERSIONS}")
-        lists = (filesystem.without_wildcards(f"{version}/files") for version in versions if version < self.version)
+        lists = (filesystem.without_wildcards(f"{version}/files") for version in self.versions()[:-1])
         listed = self.spark.read.schema("path string, bytes bigint").parquet(*lists)
         return listed.distinct().join(self.files(), "path", "left_anti")
 
