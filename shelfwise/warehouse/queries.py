@@ -28,7 +28,9 @@ from shelfwise.warehouse.history import publish_history
 from shelfwise.warehouse.listed import ListedTable
 from shelfwise.warehouse.partitions import PartitionedTable
 from shelfwise.warehouse.scripts import run_script
+from shelfwise.warehouse.summaries import Summary
 from shelfwise.warehouse.transforms import EVERYTHING, Filter, IsNull, OneOf, Within
+from shelfwise.warehouse.versions import row_changes
 from shelfwise.workspace import materialize, new_folder
 
 ACCOUNT_COLUMNS = (
@@ -55,6 +57,7 @@ VIEW_LOOKUPS = {
     "undated": IsNull("ts"),
     "all": EVERYTHING,
 }
+RATING_TOTALS = Summary(["doc_id"], {"rating": "CASE WHEN rating BETWEEN 1 AND 5 THEN rating END"})
 # Totalling each reader's reviews of an article first leaves a busy reader or article few rows to join.
 RATING_REPORT_SCRIPT = """
 SET spark.sql.adaptive.forceOptimizeSkewedJoin = true;
@@ -372,3 +375,38 @@ def article_version_history(spark: SparkSession, data_dir: str, output: str | No
     """Store every version that each article has had, with the time from which and up to which it was current."""
     articles, feed = read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_changes")
     return publish_history(articles, feed, output or new_folder(spark, "history"))
+
+
+def article_merge_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the change feed into the stored collection, and list what copies of it elsewhere must take back and add.
+
+    A row that went has -1 `copies` and one that came has 1. A change that leaves its article as it was has no row.
+    """
+    articles, feed = read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "article_changes")
+    output, layout = output or new_folder(spark, "collection"), transforms.buckets("doc_id", shuffle_partitions(spark))
+    snapshots.publish(changes.invalid_changes(feed), f"{output}/quarantine")
+    before = ListedTable.create(articles, f"{output}/articles", [layout])
+    after = before.merge(changes.winning_changes(feed), "doc_id", F.col("op") == "delete", ["text", "category"])
+    return row_changes(before, after)
+
+
+def rolling_rating_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_days: int = 3
+) -> DataFrame:
+    """Load the reviews day by day into a table of the last `keep_days` days, and keep each article's ratings totalled.
+
+    After each load, the totals take in the new day and give up the expired ones. Reviews without an arrival time are
+    loaded first and never expire, and ratings outside 1 to 5 count in `n_rows` only.
+    """
+    if keep_days < 1:
+        raise ValueError("keep_days must be positive")
+    output, reviews = output or new_folder(spark, "recent-reviews"), read_table(spark, data_dir, "reviews")
+    day = F.col("arrived_at").cast("date")
+    table = ListedTable.create(reviews.where(day.isNull()), f"{output}/reviews", [transforms.days("arrived_at")])
+    totals = RATING_TOTALS.refresh(table, f"{output}/totals")
+    for today in reviews.agg(F.sort_array(F.collect_set(day))).first()[0]:
+        tomorrow = today + timedelta(days=1)
+        arrived = reviews.where(Within("arrived_at", today, tomorrow).rows(table.layout))
+        table = table.overwrite(Within("arrived_at", end=tomorrow - timedelta(days=keep_days)), arrived)
+        totals = RATING_TOTALS.refresh(table, f"{output}/totals")
+    return totals.withColumn("mean_rating", F.try_divide("rating_sum", "rating_count"))

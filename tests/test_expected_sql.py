@@ -31,6 +31,8 @@ DELICATE_WHEN_EMPTY = (
     "stream_page_counts",
     "table_column_changes",
     "article_version_history",
+    "article_merge_changes",
+    "rolling_rating_totals",
     "user_aggregate_price_frontier",
     "user_window_trimmed_mean",
     "stream_stalled_feed",
