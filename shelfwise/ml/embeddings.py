@@ -10,18 +10,18 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import bind, dot
-from shelfwise.ml.linalg import gram_matrix, leading_eigenvectors, project, to_lists
+from shelfwise.ml.linalg import gram_matrix, leading_eigenvectors, project, to_lists, to_numpy
+from shelfwise.operators.blocks import block_of, count_blocks, look_up_in_blocks
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import materialize
 
 # Contexts are hashed, with random signs, into this many columns per dimension before the factorisation.
 _SKETCH_COLUMNS_PER_DIMENSION = 4
+_POSTINGS_PER_BLOCK = 2_000_000
 
 
 def learn_word_vectors(documents: DataFrame, size: int = 100, window: int = 5, min_count: int = 5) -> DataFrame:
@@ -97,7 +97,24 @@ def nearest_terms(vectors: DataFrame, term: str, k: int = 5) -> DataFrame:
 
 
 def article_vectors(postings: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(doc_id, vector): the mean vector of the known term occurrences in (doc_id, term, tf) rows."""
-    mean = Summarizer.mean(array_to_vector(F.col("vector")), F.col("tf").cast("double"))
-    known = salted_join(postings, vectors.select("term", "vector"), ["term"])
-    return known.groupBy("doc_id").agg(vector_to_array(mean).alias("vector"))
+    """(doc_id, vector): the mean vector of the known term occurrences in (doc_id, term, tf) rows.
+
+    Articles are averaged in blocks, and a term's vector travels once to each block that has the term.
+    """
+
+    def average(block: pa.Table, terms: pa.Table) -> pa.Table:
+        places = pa.table({"term": terms["term"], "place": np.arange(len(terms))})
+        known = block.select(["doc_id", "term", "tf"]).join(places, "term", join_type="inner", use_threads=False)
+        articles = known["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        owners, place, tf = map(to_numpy, (articles.indices.cast("int64"), known["place"], known["tf"]))
+        matrix, shares = to_numpy(terms["vector"]), tf / np.bincount(owners, tf)[owners]
+        means = np.empty((len(articles.dictionary), matrix.shape[1]))
+        for at, dimension in enumerate(matrix.T):
+            means[:, at] = np.bincount(owners, dimension.take(place) * shares)
+        return pa.table({"doc_id": articles.dictionary, "vector": to_lists(means)})
+
+    n_blocks = count_blocks(postings.sparkSession, postings.count(), _POSTINGS_PER_BLOCK)
+    blocked = postings.where("tf != 0").select(block_of("doc_id", n_blocks).alias("block"), "doc_id", "term", "tf")
+    wanted, schema = blocked.select("block", "term").distinct(), postings.select("doc_id").schema.toNullable().toDDL()
+    lookup = vectors.select("term", "vector")
+    return look_up_in_blocks(blocked, n_blocks, wanted, lookup, average, f"{schema}, vector array<double>")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -99,6 +100,28 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """The figures that the session keeps of the stages that `work` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 def select(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over the tables of a folder."""
     return database(data_dir).sql(statement).fetchall()
