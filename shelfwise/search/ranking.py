@@ -1,18 +1,28 @@
 """Exact BM25 top-k for a whole table of queries.
 
-Joining every query to every posting of its terms costs (queries x articles) for a common term. When that
-join would be large, score bounds decide which postings could lift an article into a query's top k, as in
-the MaxScore method of Turtle and Flood (1995). Only the articles of those postings are scored, each on all
-the query's terms, so the result is that of the full join.
+Joining every query to every posting of its terms costs (queries x articles) for a common term, so those pairs are
+never shuffled. Articles are hashed into blocks and queries into lanes. Each lane meets each block in one task, which
+passes on only the k best articles of a query. There, score bounds decide which postings could lift an article into
+the top k, as in the MaxScore method of Turtle and Flood (1995). Only the articles of those postings are scored, each
+on all the query's terms, so the result is that of the full join.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shelfwise.operators.blocks import block_of, by_block
+from shelfwise.operators.runs import expand, stretches
 from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import top_per_group
 from shelfwise.search.analyzer import Analyzer
@@ -21,10 +31,9 @@ from shelfwise.workspace import materialize
 
 # Scores are compared at this precision, so that the order of a floating-point sum cannot break a tie.
 SCORE_DECIMALS = 6
-# The full join is used while it meets each posting with no more than this many queries on average.
+# Copies of an article are left in while each posting meets no more than this many queries on average.
 MAX_FAN_OUT = 4
-# Postings are binned by strength into this many tiers per unit; the bounds are the edges of tiers.
-_TIERS_PER_UNIT = 32
+POSTINGS_PER_BLOCK, TERMS_PER_LANE, PAIRS_AT_A_TIME = 3_000_000, 200_000, 200_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,9 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
-    def strength(self, tf: Column, doc_length: Column, avg_length: float) -> Column:
+    def strength(
+        self, tf: Column | np.ndarray, doc_length: Column | np.ndarray, avg_length: float
+    ) -> Column | np.ndarray:
         """What a posting adds to a score per unit of idf; it lies between 0 and k1 + 1."""
         return tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * doc_length / avg_length))
 
@@ -47,8 +58,7 @@ def rank_articles(
     A term counts once however often the query repeats it; ties go to the lowest doc_id.
     """
     collection, query_terms = index.statistics(), distinct_terms(queries, analyzer)
-    strength = model.strength(F.col("tf"), F.col("doc_length"), collection.avg_length)
-    return best_matches(postings_for(index, query_terms).withColumn("strength", strength), query_terms, collection, k)
+    return best_matches(postings_for(index, query_terms), query_terms, collection, k, [model]).drop("model")
 
 
 def distinct_terms(queries: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -61,66 +71,121 @@ def postings_for(index: InvertedIndex, query_terms: DataFrame) -> DataFrame:
     return index.postings.join(query_terms.select("term").distinct(), "term", "left_semi")
 
 
-def best_matches(rated: DataFrame, query_terms: DataFrame, collection: CollectionStatistics, k: int) -> DataFrame:
-    """`rank_articles` for all postings (term, doc_id, strength) of the terms in (query_id, term)."""
-    tier = F.floor(F.col("strength") * _TIERS_PER_UNIT)
-    postings = materialize(rated.select("term", "doc_id", "strength", tier.alias("tier")), "postings")
-    bounded = salted_join(query_terms, _term_bounds(postings, collection, k), ["term"], spread_by=["query_id"])
-    terms = materialize(bounded, "query-terms")
-
-    n_pairs, n_postings = terms.agg(F.zeroifnull(F.sum("doc_freq"))).first()[0], postings.count()
-    if n_pairs <= MAX_FAN_OUT * n_postings:
-        matches = salted_join(postings, terms, ["term"])
-    else:
-        contenders = _without_surplus_twins(postings, k)
-        candidates = salted_join(contenders, _promising_tiers(terms), ["term", "tier"], keys_from=postings)
-        pairs = candidates.select("query_id", "doc_id").distinct()
-        matches = salted_join(pairs, terms, ["query_id"]).join(postings, ["term", "doc_id"])
+def best_matches(
+    postings: DataFrame, query_terms: DataFrame, collection: CollectionStatistics, k: int, models: Sequence[Bm25]
+) -> DataFrame:
+    """`rank_articles` under each `model`, numbered from 0, for all postings of the terms in (query_id, term).
 
-    scores = matches.groupBy("query_id", "doc_id").agg(F.sum(F.col("idf") * F.col("strength")).alias("score"))
-    best_first = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
-    return top_per_group(scores, ["query_id"], best_first, k).select("query_id", "rank", "doc_id", "score")
+    The models share the shuffled postings, so one more of them adds only its own results.
+    """
+    postings = materialize(postings.select("term", "doc_id", "tf", "doc_length"), "postings")
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("doc_freq"))
+    terms = materialize(salted_join(query_terms, frequencies, ["term"], spread_by=["query_id"]), "query-terms")
+    n_postings, (n_terms, n_pairs) = postings.count(), terms.agg(F.count("*"), F.zeroifnull(F.sum("doc_freq"))).first()
+    contenders = postings if n_pairs <= MAX_FAN_OUT * n_postings else _without_surplus_twins(postings, k)
+
+    n_blocks, n_cores = n_postings // POSTINGS_PER_BLOCK + 1, postings.sparkSession.sparkContext.defaultParallelism
+    n_lanes = max(n_terms // TERMS_PER_LANE + 1, math.ceil(n_cores / n_blocks))
+    block, lane = block_of("doc_id", n_blocks).alias("block"), block_of("query_id", n_lanes).alias("lane")
+    asking = terms.select(lane, "query_id", "term", collection.idf(F.col("doc_freq")).alias("idf"))
+    lanes, blocks = asking.select("lane", "term").distinct(), postings.select(block, "term").distinct()
+    offered = salted_join(contenders.select(block, "*"), lanes, ["term"], keys_from=postings)
+    asked = salted_join(asking, blocks, ["term"], spread_by=["query_id"])
+
+    keys = StructType([terms.schema["query_id"], postings.schema["doc_id"]]).toNullable()
+    schema = keys.add("score", "double").add("model", "integer")
+
+    def score(queries: pa.Table, articles: pa.Table) -> pa.Table:
+        found = _Tile(queries, articles).best(models, collection.avg_length, k) if len(articles) else []
+        return pa.Table.from_batches(found, to_arrow_schema(schema))
+
+    tile = F.col("lane") * n_blocks + F.col("block")
+    one, other = (by_block(side.withColumn("tile", tile), n_lanes * n_blocks, "tile") for side in (asked, offered))
+    scores = one.cogroup(other).applyInArrow(score, schema)
+    best = top_per_group(scores, ["model", "query_id"], [F.round("score", SCORE_DECIMALS).desc(), "doc_id"], k)
+    return best.select("model", "query_id", "rank", "doc_id", "score")
 
 
 def _without_surplus_twins(postings: DataFrame, k: int) -> DataFrame:
     """Articles with the same postings tie in every query, so only the first k of them can ever be ranked."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "term", "strength")) for half in range(2)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "term", "tf", "doc_length")) for half in range(2)]
     fingerprints = postings.groupBy("doc_id").agg(F.struct(*halves).alias("fingerprint"))
     return postings.join(top_per_group(fingerprints, ["fingerprint"], ["doc_id"], k), "doc_id", "left_semi")
 
 
-def _term_bounds(postings: DataFrame, collection: CollectionStatistics, k: int) -> DataFrame:
-    """Per term: its frequency, idf and tiers, the most it adds to any score, and what it adds to at least k."""
-    histogram = postings.groupBy("term", "tier").agg(F.count("*").alias("articles"))
-    at_or_above = F.sum("articles").over(Window.partitionBy("term").orderBy(F.desc("tier")))
-    idf = collection.idf(F.sum("articles"))
-    kth_tier = F.max(F.when(F.col("at_or_above") >= k, F.col("tier")).otherwise(0))
-    return (
-        histogram.withColumn("at_or_above", at_or_above)
-        .groupBy("term")
-        .agg(
-            F.sum("articles").alias("doc_freq"),
-            idf.alias("idf"),
-            F.collect_list("tier").alias("tiers"),
-            (idf * (F.max("tier") + 1) / _TIERS_PER_UNIT).alias("at_most"),
-            (idf * kth_tier / _TIERS_PER_UNIT).alias("assured"),
-        )
-    )
-
-
-def _promising_tiers(bounded_terms: DataFrame) -> DataFrame:
-    """The (query_id, term, tier) whose articles may reach the query's top k.
-
-    At least k articles score `threshold`. With a query's terms ordered from strongest to weakest, an
-    article scores at most its posting for the first term it holds plus the best of all weaker terms.
-    """
-    query = Window.partitionBy("query_id")
-    weaker = query.orderBy("at_most", "term").rowsBetween(Window.unboundedPreceding, -1)
-    threshold = F.max("assured").over(query) - 2 * 10.0**-SCORE_DECIMALS
-    needed = threshold - F.coalesce(F.sum("at_most").over(weaker), F.lit(0.0))
-    return (
-        bounded_terms.withColumn("needed", needed)
-        .withColumn("tier", F.explode("tiers"))
-        .where(F.col("idf") * (F.col("tier") + 1) / _TIERS_PER_UNIT >= F.col("needed"))
-        .select("query_id", "term", "tier")
-    )
+def _numbered(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in Spark's ascending order, and each value's place among them."""
+    distinct = pc.unique(values).sort(null_placement="at_start")
+    return distinct, pc.index_in(values, distinct).to_numpy().astype(np.int64)
+
+
+class _Tile:
+    """The postings of a block, in order of term and article, and the terms that a lane asks for, in order of query."""
+
+    def __init__(self, asked: pa.Table, postings: pa.Table):
+        (vocabulary, terms), (self.doc_ids, docs) = _numbered(postings["term"]), _numbered(postings["doc_id"])
+        self.tf, self.doc_length = postings["tf"].to_numpy(), postings["doc_length"].to_numpy()
+        self.keys, self.posting_of_row = np.unique(terms * len(self.doc_ids) + docs, return_inverse=True)
+        self.terms, self.docs = np.divmod(self.keys, len(self.doc_ids))
+        self.term_starts = self.terms.searchsorted(np.arange(len(vocabulary) + 1))
+
+        asked = asked.filter(pc.is_in(asked["term"], vocabulary)).sort_by("query_id", null_placement="at_start")
+        self.query_ids, self.queries = _numbered(asked["query_id"])
+        self.query_starts = self.queries.searchsorted(np.arange(len(self.query_ids) + 1))
+        self.asked, self.idf = pc.index_in(asked["term"], vocabulary).to_numpy(), np.zeros(len(vocabulary))
+        self.idf[self.asked] = asked["idf"].to_numpy()
+        self.lengths = np.diff(self.term_starts)[self.asked]
+
+    def best(self, models: Sequence[Bm25], avg_length: float, k: int) -> Iterator[pa.RecordBatch]:
+        """(query_id, doc_id, score, model) of each query's `k` best articles in the block."""
+        for number, model in enumerate(models):
+            strengths = np.bincount(self.posting_of_row, model.strength(self.tf, self.doc_length, avg_length))
+            weights = self.idf[self.terms] * strengths
+            strongest = np.lexsort((-weights, self.terms))
+            thresholds, taken, costs = self._promising(weights[strongest], k)
+            for some in stretches(costs, PAIRS_AT_A_TIME):
+                entries = slice(self.query_starts[some.start], self.query_starts[some.stop])
+                query, doc, score = self._scores(entries, taken[entries], weights, strongest)
+                best = np.flatnonzero(score >= thresholds[query])
+                best = best[np.lexsort((-score[best].round(SCORE_DECIMALS), query[best]))]
+                best = best[np.arange(len(best)) - query[best].searchsorted(query[best]) < k]
+                ids = {"query_id": self.query_ids.take(query[best]), "doc_id": self.doc_ids.take(doc[best])}
+                yield pa.record_batch(ids | {"score": score[best], "model": np.full(len(best), number, np.int32)})
+
+    def _promising(self, falling: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's threshold, how many postings of each asked term may reach it, and each query's pairs.
+
+        `falling` has each term's weights from the highest down. At least k articles score the threshold. With a
+        query's terms ordered from strongest to weakest, an article scores at most its posting for the first term
+        it holds plus the best of all weaker terms.
+        """
+        starts, firsts = self.term_starts[self.asked], self.query_starts[:-1]
+        at_most, assured = falling[starts], np.where(self.lengths >= k, falling.take(starts + k - 1, mode="clip"), 0)
+        thresholds = np.maximum.reduceat(assured, firsts) - 2 * 10.0**-SCORE_DECIMALS
+        weakest_first, weaker = np.lexsort((at_most, self.queries)), np.empty(len(at_most))
+        so_far = np.cumsum(at_most[weakest_first]) - at_most[weakest_first]
+        weaker[weakest_first] = so_far - so_far[firsts][self.queries]
+        # Complex numbers are ordered as pairs, so this is one binary search within each term.
+        needed = self.asked - 1j * (thresholds[self.queries] - weaker)
+        taken = (self.terms - 1j * falling).searchsorted(needed, "right") - starts
+        n_taken, n_cut, n_all = (np.add.reduceat(n, firsts) for n in (taken, taken < self.lengths, self.lengths))
+        pruned = n_taken * (1 + n_cut)
+        return thresholds, np.where((pruned < n_all)[self.queries], taken, self.lengths), np.minimum(pruned, n_all)
+
+    def _scores(
+        self, entries: slice, taken: np.ndarray, weights: np.ndarray, strongest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, article, whole score), in that order, for the articles of the `taken` strongest postings."""
+        queries, terms, n_docs = self.queries[entries], self.asked[entries].astype(np.int64), len(self.doc_ids)
+        is_cut, (entry, place) = taken < self.lengths[entries], expand(taken)
+        postings = strongest[self.term_starts[terms][entry] + place]
+        pairs, pair = np.unique(queries[entry] * n_docs + self.docs[postings], return_inverse=True)
+        (query, doc), scores = np.divmod(pairs, n_docs), np.bincount(pair, weights[postings] * ~is_cut[entry])
+
+        # A term whose postings were not all taken is looked up for each of the query's articles.
+        first = query.searchsorted(queries)
+        entry, place = expand((query.searchsorted(queries, "right") - first) * is_cut)
+        pair = first[entry] + place
+        wanted = terms[entry] * n_docs + doc[pair]
+        postings = np.minimum(self.keys.searchsorted(wanted), len(self.keys) - 1)
+        return query, doc, scores + np.bincount(pair, weights[postings] * (self.keys[postings] == wanted), len(pairs))

@@ -28,26 +28,24 @@ def compare_models(
     """One row of `QUALITY_SCHEMA` per model, numbered from 1: its mean NDCG at 10 on each half of the judged queries.
 
     Those with an even id tune, and the others are held out. The first model with the best tuning quality is `chosen`;
-    without tuning queries none is. All models are ranked in one job, each as if it had terms and queries of its own,
-    so the index is read once however many there are.
+    without tuning queries none is. All models are ranked in one job, so the index is read and shuffled once however
+    many there are.
     """
     if not models:
         raise ValueError("give at least one model")
     relevant, collection = materialize(relevant, "relevant"), index.statistics()
     terms = distinct_terms(queries.join(relevant.select("query_id").distinct(), "query_id"), analyzer)
 
-    def per_model(rows: DataFrame, *keys: str) -> DataFrame:
-        copies = rows.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
-        return copies.withColumns({key: F.struct("model", F.col(key).alias("id")) for key in keys})
+    def per_model(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("query_id", F.struct("model", F.col("query_id").alias("id"))).drop("model")
 
     def mean_ndcg(parity: int) -> Column:
         return F.avg(F.when(F.pmod("query_id.id", F.lit(2)) == parity, F.col("ndcg_at_10")))
 
-    strengths = (model.strength(F.col("tf"), F.col("doc_length"), collection.avg_length) for model in models)
-    strength = F.coalesce(*(F.when(F.col("model") == at, own) for at, own in enumerate(strengths)))
-    postings = per_model(postings_for(index, terms), "term").withColumn("strength", strength)
-    ranking = best_matches(postings, per_model(terms, "term", "query_id").drop("model"), collection, k=10)
-    metrics = query_metrics(ranking, per_model(relevant, "query_id").drop("model"), k=10)
+    ranking = best_matches(postings_for(index, terms), terms, collection, 10, models)
+    judged = relevant.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))))
+    # Spark takes the copies for as small as one of them, and would broadcast them all.
+    metrics = query_metrics(per_model(ranking), per_model(judged).hint("merge"), k=10)
     means = {at: halves for at, *halves in metrics.groupBy("query_id.model").agg(mean_ndcg(0), mean_ndcg(1)).collect()}
 
     tuned = [at for at, (tuning, _) in sorted(means.items()) if tuning is not None]
