@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,13 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import not_null
 from shelfwise.functions.temporal import MICROSECOND, as_instant, as_utc_clock
-from shelfwise.streaming.jobs import BatchLog, Folders, StreamJob, read_state
+from shelfwise.operators.blocks import count_blocks
+from shelfwise.streaming.jobs import LATE_ROWS, BatchLog, Folders, StreamJob, read_state
 
 EVENT_TIME = "event_time"
 # Spark takes a row at the watermark itself for late, so the least lateness is one tick of its clock.
 IN_ORDER = timedelta(milliseconds=1)
 # Spark's watermark starts in 1970 and drops all before it. Event time runs this far ahead, so the year 1 counts too.
 HEAD_START = timedelta(days=720_000)
+_COUNTS_PER_TASK = 1_000_000
 
 
 def interval(length: timedelta) -> str:
@@ -46,6 +50,12 @@ class Windows:
         slide = self.slide or self.length
         return F.window(EVENT_TIME, interval(self.length), interval(slide), interval(HEAD_START % slide))
 
+    def pane(self) -> Column:
+        """`EVENT_TIME` rounded down to a grid that has all the windows' edges, so that it stays in the same windows."""
+        step = math.gcd(self.length // MICROSECOND, (self.slide or self.length) // MICROSECOND)
+        micros = F.unix_micros(EVENT_TIME)
+        return F.timestamp_micros(micros - F.pmod(micros - HEAD_START // MICROSECOND, F.lit(step)))
+
 
 def unpack_window(rows: DataFrame, name: str = "window") -> DataFrame:
     """Replace a window struct by the leading zone-less columns NAME_start and NAME_end."""
@@ -83,9 +93,11 @@ def count_in_windows(
     `report` receives whole windows as (window_start, window_end, keys, count) and may be any batch query.
     The results also cover the windows that are still open, read from the job's state.
     """
+    if keys:
+        return _count_per_key(events, windows, keys, report, folders)
     spark = events.sparkSession
     log = BatchLog(spark, folders.output)
-    counts = events.groupBy(windows.column(), *keys).count()
+    counts = events.groupBy(windows.column()).count()
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         log.append(report(unpack_window(closed)), batch_id)
@@ -97,3 +109,52 @@ def count_in_windows(
         return log.read(provisional.schema).union(provisional)
 
     return StreamJob(spark, folders, counts.writeStream.foreachBatch(publish), results)
+
+
+def _count_per_key(
+    events: DataFrame, windows: Windows, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folders: Folders
+) -> StreamJob:
+    """Spark's watermark lags a batch behind, so its state store would hold every window and key of a large batch.
+
+    Here a batch is counted by a plain aggregation and closes its own windows. Only the counts of the open ones are
+    carried on, in a table that is committed together with the batch's results.
+    """
+    spark, delay_ms = events.sparkSession, events.schema[EVENT_TIME].metadata.get("spark.watermarkDelayMs")
+    if delay_ms is None:
+        raise ValueError("the events need a lateness, or no window would ever close")
+    log, end = BatchLog(spark, folders.output), F.unix_micros("window.end")
+    key_columns = events.select(*keys).schema.toNullable().toDDL()
+    carried = f"window struct<start timestamp, end timestamp>, {key_columns}, count bigint, watermark bigint"
+    overlap = math.ceil(windows.length / (windows.slide or windows.length))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if log.has(batch_id):
+            return
+        before = BatchLog(batch.sparkSession, folders.output).read_last(carried, "open")
+        earlier = before.agg(F.max("watermark")).first()[0] or 0
+        micros = F.unix_micros(EVENT_TIME)
+        n_events, oldest, newest = batch.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+        watermark = max(earlier, (newest or 0) - 1000 * delay_ms)
+
+        n_tasks = count_blocks(spark, overlap * n_events, _COUNTS_PER_TASK)
+        panes = batch.groupBy(windows.pane().alias(EVENT_TIME), *keys).count()
+
+        def in_windows(some: DataFrame) -> DataFrame:
+            return some.select(windows.column().alias("window"), *keys, "count")
+
+        def summed(some: DataFrame, which: Column) -> DataFrame:
+            parts = in_windows(some).where(end > earlier).union(before.drop("watermark")).where(which)
+            groups = parts.repartition(n_tasks, "window", *keys).groupBy("window", *keys)
+            return groups.agg(F.sum("count").alias("count"))
+
+        if n_events and oldest < earlier and not in_windows(panes).where(end <= earlier).isEmpty():
+            warnings.warn(LATE_ROWS, stacklevel=2)
+        recent = panes.where(micros > watermark - windows.length // MICROSECOND)
+        still_open = summed(recent, end > watermark).withColumn("watermark", F.lit(watermark).cast("bigint"))
+        log.append(report(unpack_window(summed(panes, end <= watermark))), batch_id, open=still_open)
+
+    def results() -> DataFrame:
+        provisional = report(unpack_window(log.read_last(carried, "open").drop("watermark")))
+        return log.read(provisional.schema).union(provisional)
+
+    return StreamJob(spark, folders, events.select(EVENT_TIME, *keys).writeStream.foreachBatch(publish), results)
