@@ -3,25 +3,38 @@
 The model is a table with a row of topic weights for every term, so the vocabulary has no limit. Documents are hashed
 into blocks. In each iteration a block is joined with the rows of its own terms, infers its documents' topics, and
 returns expected counts, which are summed by term. Even the commonest term is thus one row per block.
+The blocks are laid out once, with numbers in place of terms, and no iteration moves them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 
 from shelfwise.ml.linalg import to_lists, to_numpy
 from shelfwise.ml.training import require_rows
+from shelfwise.operators.blocks import block_of, count_blocks
 from shelfwise.operators.topk import top_per_group
-from shelfwise.workspace import LoopState, materialize
-
-_POSTINGS_PER_BLOCK = 100_000
+from shelfwise.workspace import BucketedScratch, LoopState, Scratch, materialize
+
+# The larger a block, the more of its postings share one row of the model. Inference takes it a piece at a time.
+POSTINGS_PER_BLOCK, POSTINGS_PER_PIECE = 6_000_000, 20_000
+_PIECES = (
+    StructType()
+    .add("block", LongType())
+    .add("doc_ids", ArrayType(LongType()))
+    .add("postings", BinaryType())
+    .add("first_place", IntegerType())
+    .add("new_terms", ArrayType(StringType()))
+)
 # The Dirichlet priors of a document's topics and of a topic's terms.
 _TOPIC_PRIOR, TERM_PRIOR = 1.0, 0.5
 # While topics are still forming, a document that settles its mix would lock into a chance one.
@@ -30,27 +43,54 @@ _STEPS_WHILE_FITTING, _STEPS_TO_SETTLE = 3, 25
 
 @dataclass(frozen=True)
 class Collection:
-    """Stored (doc_id, term_counts, block) rows, and the distinct (block, term) among them."""
+    """Stored `pieces` of whole documents in buckets of their `block`, and each term's `uses` as (block, place)."""
 
-    documents: DataFrame
-    block_terms: DataFrame
+    pieces: DataFrame
+    terms: DataFrame
 
     @classmethod
     def of(cls, counted: DataFrame) -> Collection:
         """Lay out (doc_id, term_counts) rows, whose lists are (term, tf)."""
-        stored = materialize(counted.select("doc_id", "term_counts"), "term-counts")
-        n_postings = stored.agg(F.sum(F.size("term_counts"))).first()[0] or 0
-        n_blocks = max(n_postings // _POSTINGS_PER_BLOCK, stored.sparkSession.sparkContext.defaultParallelism)
-        documents = stored.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-        block_terms = documents.select("block", F.explode("term_counts.term").alias("term")).distinct()
-        return cls(documents, require_rows(materialize(block_terms, "block-terms")))
+        spark = counted.sparkSession
+        with Scratch(spark, "term-counts") as scratch:
+            stored = scratch.store(counted.select("doc_id", "term_counts"))
+            n_blocks = count_blocks(spark, stored.agg(F.sum(F.size("term_counts"))).first()[0] or 0, POSTINGS_PER_BLOCK)
+            blocks = stored.withColumn("block", block_of("doc_id", n_blocks)).groupBy("block")
+            pieces = BucketedScratch(spark, "block", "topic-blocks").append(blocks.applyInArrow(_lay_out, _PIECES))
+        placed = pieces.select("block", "first_place", F.posexplode("new_terms").alias("at", "term"))
+        use = F.struct("block", (F.col("first_place") + F.col("at")).alias("place"))
+        terms = materialize(placed.groupBy("term").agg(F.collect_list(use).alias("uses")), "block-terms")
+        return cls(pieces.select("block", "doc_ids", "postings"), require_rows(terms))
+
+
+def _lay_out(documents: pa.Table) -> pa.Table:
+    """A block as `_PIECES`, whose postings are three rows of numbers: the document, the term's place and its count.
+
+    Terms are placed in order of appearance, and each piece names those that are new.
+    """
+    lists, pieces, n_placed = documents["term_counts"].combine_chunks(), [], 0
+    words, tf = lists.flatten().flatten()
+    terms = words.dictionary_encode(null_encoding="encode")
+    owners, places, tf = map(to_numpy, (lists.value_parent_indices(), terms.indices, tf.fill_null(0).cast("int32")))
+    for first, end in pairwise(np.unique([0, *owners[::POSTINGS_PER_PIECE], len(documents)])):
+        own = slice(*owners.searchsorted([first, end]))
+        first_place, n_placed = n_placed, int(places[own].max(initial=n_placed - 1)) + 1
+        piece = {
+            "block": documents["block"][0].as_py(),
+            "doc_ids": documents["doc_id"][first:end].to_pylist(),
+            "postings": np.stack([owners[own] - first, places[own], tf[own]]).astype("<i4").tobytes(),
+            "first_place": first_place,
+            "new_terms": terms.dictionary[first_place:n_placed].to_pylist(),
+        }
+        pieces.append(piece)
+    return pa.Table.from_pylist(pieces, to_arrow_schema(_PIECES))
 
 
 def fit_topics(collection: Collection, k: int, iterations: int = 12, seed: int = 1) -> DataFrame:
     """(term, weights): for every term, its expected number of occurrences in each of `k` topics, plus a prior."""
-    state = LoopState(collection.documents.sparkSession, "topic-weights")
+    state = LoopState(collection.pieces.sparkSession, "topic-weights")
     noise = (1 + F.hash("term", F.lit(seed), F.lit(topic)) / 2.0**33 for topic in range(k))
-    model = state.save(collection.block_terms.select("term").distinct().withColumn("weights", F.array(*noise)))
+    model = state.save(collection.terms.select("term").withColumn("weights", F.array(*noise)))
     for _ in range(iterations):
         expected = _by_block(collection, model, k, _Inference.expected_counts, "term string, weights array<double>")
         summed = F.array(*(total + TERM_PRIOR for total in _totals(k)))
@@ -81,44 +121,50 @@ def _by_block(
 ) -> DataFrame:
     totals = np.array(model.agg(*_totals(k)).first())
 
-    def infer(documents: pa.Table, terms: pa.Table) -> pa.Table:
-        return report(_Inference(documents, terms, totals))
+    def infer(pieces: pa.Table, terms: pa.Table) -> pa.Table:
+        return report(_Inference(pieces, terms, totals))
 
-    needed = collection.block_terms.join(model, "term")
-    return collection.documents.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(infer, schema)
+    needed = collection.terms.join(model, "term").select(F.inline("uses"), "term", "weights")
+    return collection.pieces.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(infer, schema)
 
 
 class _Inference:
     """The topic mixes of one block of documents. Matrices have one row per topic."""
 
-    def __init__(self, documents: pa.Table, terms: pa.Table, totals: np.ndarray):
-        self.documents, self.terms = documents, terms
-        lists = documents["term_counts"].combine_chunks()
-        words, tf = lists.flatten().flatten()
-        places = pc.index_in(words, terms["term"].combine_chunks())
-        postings = pa.table({"owner": lists.value_parent_indices(), "place": places, "tf": tf}).drop_null()
-        self.owners, self.places, self.tf = map(to_numpy, postings.columns)
+    def __init__(self, pieces: pa.Table, terms: pa.Table, totals: np.ndarray):
+        self.pieces, self.terms = pieces, terms
         weights = to_numpy(terms["weights"]).reshape(-1, len(totals)).T
-        self.affinity = np.exp(_digamma(weights) - _digamma(totals)[:, None]).take(self.places, axis=1)
+        self.affinity = np.ascontiguousarray(np.exp(_digamma(weights) - _digamma(totals)[:, None]))
+        # The column of each place, or -1 for a term that the model lacks. The last entry stands for all later places.
+        places = to_numpy(terms["place"])
+        self.columns = np.full(places.max(initial=0) + 2, -1)
+        self.columns[places] = np.arange(len(places))
 
     def expected_counts(self) -> pa.Table:
-        counts = _summed(self._assigned(_STEPS_WHILE_FITTING), self.places, len(self.terms))
+        counts = np.zeros_like(self.affinity)
+        for columns, assigned, _ in self._settled(_STEPS_WHILE_FITTING):
+            for total, part in zip(counts, assigned, strict=True):
+                np.add.at(total, columns, part)
         return pa.table({"term": self.terms["term"], "weights": to_lists(counts.T)})
 
     def shares(self) -> pa.Table:
-        mixes = self._mixes(self._assigned(_STEPS_TO_SETTLE))
-        return pa.table({"doc_id": self.documents["doc_id"], "shares": to_lists((mixes / mixes.sum(axis=0)).T)})
-
-    def _assigned(self, steps: int) -> np.ndarray:
-        """How much of each posting is due to each topic, starting from even mixes."""
-        assigned = np.zeros_like(self.affinity)
-        for _ in range(steps):
-            assigned = self.affinity * np.exp(_digamma(self._mixes(assigned))).take(self.owners, axis=1)
-            assigned *= self.tf / assigned.sum(axis=0)
-        return assigned
-
-    def _mixes(self, assigned: np.ndarray) -> np.ndarray:
-        return _TOPIC_PRIOR + _summed(assigned, self.owners, len(self.documents))
+        mixes = np.hstack([mixes for *_, mixes in self._settled(_STEPS_TO_SETTLE)])
+        doc_ids = self.pieces["doc_ids"].combine_chunks().flatten()
+        return pa.table({"doc_id": doc_ids, "shares": to_lists((mixes / mixes.sum(axis=0)).T)})
+
+    def _settled(self, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per piece: its postings' columns, how much of each is due to each topic, and the mixes, which start even."""
+        for doc_ids, packed in zip(self.pieces["doc_ids"], self.pieces["postings"], strict=True):
+            owners, places, tf = np.frombuffer(packed.as_py(), "<i4").reshape(3, -1).astype(np.intp)
+            columns = self.columns.take(places, mode="clip")
+            owners, tf, columns = (values[columns >= 0] for values in (owners, tf, columns))
+            affinity = self.affinity.take(columns, axis=1)
+            mixes = np.full((len(affinity), len(doc_ids)), _TOPIC_PRIOR)
+            for _ in range(steps):
+                assigned = affinity * np.exp(_digamma(mixes)).take(owners, axis=1)
+                assigned *= tf / assigned.sum(axis=0)
+                mixes = _TOPIC_PRIOR + _summed(assigned, owners, len(doc_ids))
+            yield columns, assigned, mixes
 
 
 def _summed(assigned: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
