@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.ml.factors import RatingJoins
+from shelfwise.ml.linalg import to_numpy
+from shelfwise.operators.blocks import block_of, by_block, count_blocks
 from shelfwise.operators.ordered import running_sum, scan
+from shelfwise.operators.runs import expand, stretches
 from shelfwise.operators.skew import salted_join
 from shelfwise.operators.topk import top_per_group
 from shelfwise.workspace import Scratch
 
 _DECIMALS = 9
+RATINGS_PER_BLOCK, _PAIRS_PER_TILE, LOOKUPS_AT_A_TIME = 2_000_000, 3_000_000, 200_000
 
 
 def most_alike(ratings: DataFrame, k: int, min_cosine: float) -> DataFrame:
@@ -20,13 +29,7 @@ def most_alike(ratings: DataFrame, k: int, min_cosine: float) -> DataFrame:
     Cosines are compared at nine decimals, and ties go to the lowest id.
     """
     with Scratch(ratings.sparkSession, "alike-articles") as scratch:
-        pairs = candidate_pairs(ratings, k, min_cosine, scratch)
-        of_a = salted_join(pairs, ratings.select(F.col("doc_id").alias("a"), "user_id", "rating"), ["a"])
-        of_b = ratings.select(F.col("doc_id").alias("b"), "user_id", F.col("rating").alias("other_rating"))
-        cosine = F.sum(F.col("rating") * F.col("other_rating")) / F.max("lengths")
-        scored = of_a.join(of_b, ["b", "user_id"]).groupBy("a", "b")
-        scored = scored.agg(cosine.alias("cosine"), F.count("*").alias("shared_readers"))
-
+        scored = _with_cosines(candidate_pairs(ratings, k, min_cosine, scratch), ratings)
         rounded = F.round("cosine", _DECIMALS)
         ends = (F.struct(F.col(one).alias("doc_id"), F.col(other).alias("neighbour_id")) for one, other in ("ab", "ba"))
         both_ways = scored.where(rounded >= min_cosine).select(F.inline(F.array(*ends)), "cosine", "shared_readers")
@@ -34,6 +37,44 @@ def most_alike(ratings: DataFrame, k: int, min_cosine: float) -> DataFrame:
         return scratch.keep(best.select("doc_id", "rank", "neighbour_id", "cosine", "shared_readers"))
 
 
+def _with_cosines(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(a, b, cosine, shared_readers) for stored (a, b, lengths).
+
+    Articles are hashed into blocks, and the pairs between two blocks form a tile. An article's ratings travel once to
+    each tile that has it, however many pairs it is in there, and the shorter vector is looked up in the longer.
+    """
+
+    def multiply(some: pa.Table, rated: pa.Table) -> pa.Table:
+        articles, readers = (rated[name].combine_chunks().dictionary_encode() for name in ("doc_id", "user_id"))
+        n_readers = len(readers.dictionary)
+        keys = to_numpy(articles.indices).astype(np.int64) * n_readers + to_numpy(readers.indices)
+        order, some = np.argsort(keys), some.sort_by("b")
+        keys, values, reader = keys[order], to_numpy(rated["rating"])[order], to_numpy(readers.indices)[order]
+        a, b = (to_numpy(pc.index_in(some[end], articles.dictionary)).astype(np.int64) for end in "ab")
+        starts = keys.searchsorted(np.arange(len(articles.dictionary) + 1) * n_readers)
+        sizes, products, shared = np.diff(starts)[a], np.zeros(len(some)), np.zeros(len(some), np.int64)
+        for part in stretches(sizes, LOOKUPS_AT_A_TIME):
+            pair, place = expand(sizes[part])
+            of_a = starts[a[part]][pair] + place
+            wanted = b[part][pair] * n_readers + reader[of_a]
+            of_b = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
+            both = np.flatnonzero(keys[of_b] == wanted)
+            np.add.at(products[part], pair[both], values[of_a[both]] * values[of_b[both]])
+            np.add.at(shared[part], pair[both], 1)
+        cosines = products / to_numpy(some["lengths"])
+        return pa.table({"a": some["a"], "b": some["b"], "cosine": cosines, "shared_readers": shared})
+
+    known = ratings.select("doc_id", "user_id", F.col("rating").cast("double")).dropna()
+    n_tiles = count_blocks(pairs.sparkSession, pairs.count(), _PAIRS_PER_TILE)
+    n_blocks = max(known.count() // RATINGS_PER_BLOCK + 1, math.isqrt(2 * n_tiles))
+    ends = [block_of(end, n_blocks) for end in "ab"]
+    tiled = pairs.withColumn("tile", F.least(*ends) * n_blocks + F.greatest(*ends))
+    rated = salted_join(known, tiled.select("tile", F.explode(F.array(*"ab")).alias("doc_id")).distinct(), ["doc_id"])
+    one, other = (by_block(side, n_blocks**2, "tile") for side in (tiled, rated))
+    schema = f"{pairs.select('a', 'b').schema.toDDL()}, cosine double, shared_readers bigint"
+    return one.cogroup(other).applyInArrow(multiply, schema)
+
+
 def candidate_pairs(ratings: DataFrame, k: int, min_cosine: float, scratch: Scratch) -> DataFrame:
     """The distinct (a, b, lengths) that can be neighbours; `a` has the shorter vector.
 
