@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.arrays import bind, dot
+from shelfwise.functions.arrays import dot
+from shelfwise.ml.cooccurrence import sketch_contexts
 from shelfwise.ml.linalg import gram_matrix, leading_eigenvectors, project, to_lists, to_numpy
+from shelfwise.ml.preprocessing import number_by_frequency
 from shelfwise.operators.blocks import block_of, count_blocks, look_up_in_blocks
-from shelfwise.operators.skew import salted_join
-from shelfwise.workspace import materialize
+from shelfwise.workspace import Scratch
 
 # Contexts are hashed, with random signs, into this many columns per dimension before the factorisation.
 _SKETCH_COLUMNS_PER_DIMENSION = 4
@@ -27,61 +27,14 @@ _POSTINGS_PER_BLOCK = 2_000_000
 def learn_word_vectors(documents: DataFrame, size: int = 100, window: int = 5, min_count: int = 5) -> DataFrame:
     """(term, occurrences, vector) for the terms that occur at least `min_count` times in lists of `terms`."""
     counts = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("occurrences"))
-    # Pairs are by far the largest table, so terms go through it as 64-bit hashes.
     frequent = counts.where(F.col("occurrences") >= min_count).withColumn("word", F.xxhash64("term"))
-    vocabulary = materialize(frequent, "vocabulary")
-    # Every term is a context of itself, so one that always stands alone still gets a direction.
-    itself = vocabulary.select("word", F.col("word").alias("context"), F.lit(1.0).alias("association"))
     width = size * _SKETCH_COLUMNS_PER_DIMENSION
-    sketches = materialize(_sketch(_associations(documents, vocabulary, window).union(itself), width), "contexts")
-    _, directions = leading_eigenvectors(gram_matrix(sketches, "sketch", width), size)
-    return vocabulary.join(sketches.select("word", project("sketch", directions).alias("vector")), "word").drop("word")
-
-
-def _associations(documents: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """(word, context, association): the positive pointwise mutual information of terms that stand close."""
-
-    def with_followers(words: Column) -> Column:
-        return F.transform(
-            words, lambda word, at: F.struct(word.alias("one"), F.slice(words, at + 2, window).alias("others"))
-        )
-
-    pairs = (
-        documents.select(F.inline(bind(F.transform("terms", lambda term: F.xxhash64(term)), with_followers)))
-        .select("one", F.explode("others").alias("other"))
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .count()
-    )
-    occurrences = vocabulary.select("word", "occurrences")
-    n_occurrences = vocabulary.agg(F.sum("occurrences")).first()[0] or 0
-    by_chance = F.col("of_a") * (F.col("of_b") * (2 * window / max(n_occurrences, 1)))
-    both_ways = [F.struct(F.col(one).alias("word"), F.col(other).alias("context")) for one, other in ("ab", "ba")]
-    counted = pairs = materialize(pairs, "word-pairs")
-    for word in "ab":
-        counted = salted_join(counted, occurrences.toDF(word, f"of_{word}"), [word], keys_from=pairs)
-    return (
-        counted.where(F.col("count") > by_chance)
-        .select(F.inline(F.array(*both_ways)), F.log(F.col("count") / by_chance).alias("association"))
-    )
-
-
-def _sketch(associations: DataFrame, width: int) -> DataFrame:
-    """(word, sketch): each term's associations as a unit vector of `width` numbers."""
-
-    def densify(cells: pa.Array) -> pa.Array:
-        rows, entries = np.zeros((len(cells), width)), cells.flatten()
-        owner = np.repeat(np.arange(len(cells)), pc.list_value_length(cells))
-        rows[owner, entries.field("column").to_numpy()] = entries.field("value").to_numpy()
-        return to_lists(rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny))
-
-    hashed = F.xxhash64("context")
-    return (
-        associations.groupBy("word", F.pmod(hashed, F.lit(width)).alias("column"))
-        .agg(F.sum(F.when(hashed < 0, -1).otherwise(1) * F.col("association")).alias("value"))
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("column", "value")).alias("cells"))
-        .select("word", F.arrow_udf(densify, "array<double>")("cells").alias("sketch"))
-    )
+    with Scratch(documents.sparkSession, "word-vectors") as scratch:
+        vocabulary = scratch.store(number_by_frequency(frequent, "word", "occurrences", "number"))
+        sketches = sketch_contexts(documents, vocabulary, window, width, scratch)
+        _, directions = leading_eigenvectors(gram_matrix(sketches, "sketch", width), size)
+        vectors = sketches.select("number", project("sketch", directions).alias("vector"))
+        return scratch.keep(vocabulary.join(vectors, "number").select("term", "occurrences", "vector"))
 
 
 def _cosine(left: str, right: str) -> Column:
