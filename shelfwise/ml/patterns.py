@@ -5,19 +5,23 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arrays import sorted_set
+from shelfwise.ml.sequences import grow_patterns
 from shelfwise.operators.skew import salted_join
 from shelfwise.workspace import materialize
 
 
+def _least_count(min_support: float, n: int) -> int:
+    return math.ceil(Fraction(str(min_support)) * n)
+
+
 def _safe_support(min_support: float, n: int) -> float:
     """A share that MLlib turns into the right least count. It takes ceil(share * n), and 0.07 * 100 exceeds 7."""
-    least = math.ceil(Fraction(str(min_support)) * n)
-    return max(least - 0.5, 0) / max(n, 1)
+    return max(_least_count(min_support, n) - 0.5, 0) / max(n, 1)
 
 
 def find_itemsets(baskets: DataFrame, items: str, min_support: float) -> DataFrame:
@@ -65,10 +69,9 @@ def find_sequences(
 
     An actor's sequence has one set per period, however many events they have.
     """
+    if min_support < 0 or max_items < 1:
+        raise ValueError("min_support must not be negative, and max_items must be positive")
     periods = events.groupBy(actor, period).agg(F.collect_set(item).alias("items"))
     in_order = F.sort_array(F.collect_list(F.struct(period, "items")))["items"]
     sequences = materialize(periods.groupBy(actor).agg(in_order.alias("sequence")), "sequences")
-    miner = PrefixSpan(minSupport=_safe_support(min_support, sequences.count()), maxPatternLength=max_items)
-    return miner.findFrequentSequentialPatterns(sequences).select(
-        F.transform("sequence", lambda items: F.sort_array(items)).alias("pattern"), F.col("freq").alias("actors")
-    )
+    return grow_patterns(sequences, _least_count(min_support, sequences.count()), max_items)
