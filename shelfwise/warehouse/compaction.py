@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.blocks import count_blocks
 from shelfwise.warehouse.listed import ListedTable
 from shelfwise.warehouse.transforms import EVERYTHING, Filter, column
 from shelfwise.workspace import Scratch
@@ -18,6 +19,7 @@ from shelfwise.workspace import Scratch
 TARGET_BYTES = 128 << 20
 # Every group is a job of one task, and this many at most are submitted at a time.
 _MAX_JOBS = 256
+TRACED_ROWS_PER_TASK = 250_000
 
 
 def pack_sizes(sizes: Sequence[int], capacity: int) -> list[int]:
@@ -80,3 +82,22 @@ def compact(
                 list(jobs.map(merge, range(len(groups)), groups))
 
         return table.replace_files(plan.select(F.inline("files")), write)
+
+
+def trace_rows(before: ListedTable, after: ListedTable, key: str) -> DataFrame:
+    """The rows of `after`, each with the (path, bytes) of the file that held its `key` `before` and `after`.
+
+    A path is longer than most rows, yet compresses so well that Spark would crowd far too many into one task. Rows
+    are therefore matched with a hash of their path, in tasks of a fixed size, and get the paths themselves last.
+    """
+    n_tasks = count_blocks(after.spark, after.files().agg(F.sum("n_rows")).first()[0] or 0, TRACED_ROWS_PER_TASK)
+
+    def placed(table: ListedTable, name: str) -> DataFrame:
+        rows = table.read(file_column=name).withColumn(f"_{name}", F.xxhash64(f"{name}.path"))
+        return rows.drop(name).repartition(n_tasks, key)
+
+    traced = placed(after, "after").join(placed(before, "before").select(key, "_before"), key)
+    for name, table in {"before": before, "after": after}.items():
+        files = table.files().select(F.xxhash64("path").alias(f"_{name}"), F.struct("path", "bytes").alias(name))
+        traced = traced.join(F.broadcast(files), f"_{name}", "left").drop(f"_{name}")
+    return traced

@@ -21,7 +21,7 @@ from shelfwise.sources.tables import read_table
 from shelfwise.warehouse import changes, evolution, layouts, transforms
 from shelfwise.warehouse.audit import load_audited
 from shelfwise.warehouse.catalog import Namespace, adopt_files, gather_statistics
-from shelfwise.warehouse.compaction import compact
+from shelfwise.warehouse.compaction import compact, trace_rows
 from shelfwise.warehouse.constraints import TargetColumn, load_checked
 from shelfwise.warehouse.daily import DailyTable
 from shelfwise.warehouse.history import publish_history
@@ -357,9 +357,7 @@ def small_file_compaction(
     table = table.append(views.where(~backfill), file_per=F.hour("arrived_at"))
     target_bytes = target_bytes or 2 * (table.files().agg(F.max("bytes")).first()[0] or 1)
 
-    before = table.read(file_column="before").select("msg_id", "before")
-    after = compact(spark, output, target_bytes).read(file_column="after")
-    return after.join(before, "msg_id").select(
+    return trace_rows(table, compact(spark, output, target_bytes), "msg_id").select(
         "msg_id",
         "day",
         "user_id",
