@@ -44,10 +44,11 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     UTF-8, or if the tokens of either side stand for other bytes than its own. Nothing is shuffled. A text is aligned
     whole, and takes about a hundred times its size in memory meanwhile.
     """
+    contents = docs.sparkSession.sparkContext.broadcast([a.content, b.content])
 
     @F.arrow_udf(f"alignment struct<a binary, b binary>, {', '.join(f'{name} bigint' for name in _SIZES)}")
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BatchEncoder([a, b])
+        encoder = BatchEncoder([Vocabulary(content) for content in contents.value])
         for texts in batches:
             yield _in_slices(lambda part: _align(*encoder.encode(part)), texts, texts)
         # The worker lives on for later stages, and Arrow would hold on to the room of the encoder's words.

@@ -131,14 +131,22 @@ def _shared_buckets(buckets: DataFrame, sets: DataFrame, n_branches: int, most:
 
 
 def _meeting(buckets: DataFrame, sketches: DataFrame, tolerated: float, scratch: Scratch) -> DataFrame:
-    """The pairs whose sketches differ in at most `tolerated` bits, each formed only in the lowest bucket it shares."""
-    own = buckets.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("own")).join(sketches, "id")
-    members = scratch.store(own).select("*", F.posexplode("own").alias("at", "bucket"))
-    members = members.select("bucket", "id", "sketch", F.slice("own", 1, F.col("at")))
-    a, b = (members.toDF("bucket", f"id_{side}", f"sketch_{side}", f"lower_{side}") for side in "ab")
+    """The pairs that share a bucket and whose sketches differ in at most `tolerated` bits."""
     differing = " + ".join(f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in range(_SKETCH_WORDS))
-    alike = f"id_a < id_b AND {differing} <= {int(tolerated)} AND NOT arrays_overlap(lower_a, lower_b)"
-    return salted_join(a, b, ["bucket"]).where(alike).select("id_a", "id_b")
+    alike = f"{differing} <= {int(tolerated)}"
+    return _sharing_a_bucket(buckets, alike, lambda sets: scratch.store(sets.join(sketches, "id")))
+
+
+def _sharing_a_bucket(
+    buckets: DataFrame, condition: str = "true", describe: Callable[[DataFrame], DataFrame] = lambda sets: sets
+) -> DataFrame:
+    """The (id_a, id_b) that meet a `condition` on what `describe` adds, each formed in the lowest bucket it shares."""
+    own = describe(buckets.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("own")))
+    members, columns = own.select("*", F.posexplode("own").alias("at", "bucket")), own.drop("own").columns
+    members = members.select("bucket", *columns, F.slice("own", 1, F.col("at")))
+    a, b = (members.toDF("bucket", *(f"{name}_{side}" for name in [*columns, "lower"])) for side in "ab")
+    once = f"id_a < id_b AND {condition} AND NOT arrays_overlap(lower_a, lower_b)"
+    return salted_join(a, b, ["bucket"]).where(once).select("id_a", "id_b")
 
 
 def _for_every_copy(set_pairs: DataFrame, copies: DataFrame) -> DataFrame:
